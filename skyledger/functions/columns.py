@@ -1,0 +1,53 @@
+"""Small helpers for building column expressions."""
+
+import operator
+from collections.abc import Iterable, Mapping
+from functools import reduce
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+ColumnOrName = Column | str
+
+
+def as_column(value: ColumnOrName) -> Column:
+    return F.col(value) if isinstance(value, str) else value
+
+
+def any_of(conditions: Iterable[Column]) -> Column:
+    return reduce(operator.or_, conditions)
+
+
+def sum_of(terms: Iterable[Column]) -> Column:
+    return reduce(operator.add, terms)
+
+
+def first_match(cases: Mapping[str, Column]) -> Column:
+    """The name of the first case whose condition is true; null if there is none, or chain ``otherwise``."""
+    (name, condition), *later = cases.items()
+    return reduce(lambda chain, case: chain.when(case[1], case[0]), later, F.when(condition, name))
+
+
+def computed_once(value: Column) -> Column:
+    """``value`` as a one-row generator, which the optimizer cannot copy into later filters and projections."""
+    return F.explode(F.array(value))
+
+
+def ids_after(highest_id: int) -> Column:
+    """Distinct ids above ``highest_id``, with gaps, assigned without any coordination between tasks.
+
+    Use it in the stage that writes the rows: a retried task then replaces all of its own ids.
+    """
+    return F.monotonically_increasing_id() + (highest_id + 1)
+
+
+def one_row_each(label: str, variants: Mapping[object, Mapping[str, Column]]) -> Column:
+    """A generator with one row per variant: its name under ``label``, then its columns.
+
+    Unlike ``DataFrame.unpivot`` this carries several values per row and keeps the input's partitioning.
+    """
+    rows = [
+        F.struct(F.lit(name).alias(label), *[value.alias(column) for column, value in columns.items()])
+        for name, columns in variants.items()
+    ]
+    return F.inline(F.array(*rows))
