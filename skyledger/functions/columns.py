@@ -22,6 +22,11 @@ def sum_of(terms: Iterable[Column]) -> Column:
     return reduce(operator.add, terms)
 
 
+def quotient(dividend: ColumnOrName, divisor: Column | int) -> Column:
+    """Integer division, exact for values of any size."""
+    return F.call_function("div", as_column(dividend), F.lit(divisor))
+
+
 def first_match(cases: Mapping[str, Column]) -> Column:
     """The name of the first case whose condition is true; null if there is none, or chain ``otherwise``."""
     (name, condition), *later = cases.items()

@@ -1,8 +1,8 @@
 """Calendar and clock expressions on zone-less timestamps.
 
 Observation times are wall-clock times at UTC+3 and load times are UTC; both are ``TIMESTAMP_NTZ``.
-Nothing here passes through a zoned timestamp (as ``date_trunc`` or a Python ``datetime`` literal would),
-so the session's time zone and its daylight-saving gaps cannot shift a result.
+Nothing here passes through a zoned timestamp (as ``date_trunc``, ``timestamp_diff`` or a Python ``datetime``
+literal would), so the session's time zone and its daylight-saving gaps cannot shift a result.
 """
 
 from datetime import date, timedelta
@@ -10,7 +10,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from skyledger.functions.columns import ColumnOrName, as_column
+from skyledger.functions.columns import ColumnOrName, as_column, quotient
 
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_HOUR = 3600 * MICROS_PER_SECOND
@@ -83,7 +83,11 @@ def observed_utc(recorded_at: ColumnOrName) -> Column:
 
 
 def micros_between(start: ColumnOrName, end: ColumnOrName) -> Column:
-    return F.timestamp_diff("MICROSECOND", start, end)
+    return quotient(as_column(end) - as_column(start), F.expr("INTERVAL '0.000001' SECOND"))
+
+
+def whole_hours_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+    return quotient(micros_between(start, end), MICROS_PER_HOUR)
 
 
 def hours_between(start: ColumnOrName, end: ColumnOrName) -> Column:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from skyledger.functions.columns import quotient
 from skyledger.functions.times import MICROS_PER_HOUR, epoch_micros, micros_between
 
 
@@ -16,8 +17,7 @@ def in_time_blocks(readings: DataFrame, hours_back: int = 0, hours_ahead: int =
     """
 
     def block_at(hours: int) -> Column:
-        shifted = F.col("instant") + hours * MICROS_PER_HOUR
-        return F.call_function("div", shifted, F.lit(block_days * 24 * MICROS_PER_HOUR))
+        return quotient(F.col("instant") + hours * MICROS_PER_HOUR, block_days * 24 * MICROS_PER_HOUR)
 
     return (
         readings.withColumn("instant", epoch_micros("recorded_at"))

@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.times import add_hours, clock_hour, date_of, fetch_window_start, year_month
+from skyledger.functions.times import add_hours, clock_hour, date_of, fetch_window_start, whole_hours_between, year_month
 from skyledger.operators.versions import has_hour_key
 
 _WHOLE_DAY = 2**24 - 1
@@ -51,7 +51,7 @@ def monthly_completeness(staged: DataFrame) -> DataFrame:
     ).withColumn("month", F.explode(F.sequence("since", "until", F.make_ym_interval(months=F.lit(1)))))
 
     month_end = F.timestamp_add("MONTH", F.lit(1), "month")
-    expected = F.timestamp_diff("HOUR", F.greatest("month", "span_start"), F.least(month_end, "span_end"))
+    expected = whole_hours_between(F.greatest("month", "span_start"), F.least(month_end, "span_end"))
     is_stored = F.col("month") == F.col("since")
     return calendar.select(
         "city",
@@ -89,7 +89,7 @@ def find_gaps(readings: DataFrame, next_run: date) -> DataFrame:
             "city",
             "gap_start",
             add_hours("first_hour", -1).alias("gap_end"),
-            F.timestamp_diff("HOUR", "gap_start", "first_hour").alias("missing_hours"),
+            whole_hours_between("gap_start", "first_hour").alias("missing_hours"),
             (date_of("gap_start") < fetch_window_start(next_run)).alias("needs_backfill"),
         )
     )
