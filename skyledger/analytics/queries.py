@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger.analytics import baselines, climate, geography, interpolation, rainfall, risk, sketches
 from skyledger.marts.daily import read_daily
 from skyledger.marts.extreme import find_extreme_days
-from skyledger.marts.staging import read_staged
+from skyledger.marts.staging import stage_by_city
 from skyledger.marts.weekly import trend_weeks
-from skyledger.sources.inputs import read_input
+from skyledger.sources.inputs import read_cities, read_raw
 
 
 def latest_day_vs_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +42,7 @@ def seasonal_normals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def diurnal_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's typical day, hour by hour."""
-    return climate.typical_day(read_staged(spark, data_dir))
+    return stage_by_city(read_raw(spark, data_dir), climate.typical_day)
 
 
 def monthly_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +62,7 @@ def condition_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """A regular hourly temperature series for each city, with gaps of up to five hours bridged."""
-    return interpolation.fill_short_gaps(read_staged(spark, data_dir))
+    return stage_by_city(read_raw(spark, data_dir), interpolation.fill_short_gaps)
 
 
 def severity_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,39 +87,39 @@ def dry_and_wet_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rain_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rainy hours grouped into events, with their totals and peaks."""
-    return rainfall.group_rain_events(read_staged(spark, data_dir))
+    return stage_by_city(read_raw(spark, data_dir), rainfall.group_rain_events)
 
 
 def peak_rain_accumulations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flash-flood risk: each city's greatest rainfall within any 1, 3, 6, 24 and 72 hours."""
-    return rainfall.peak_accumulations(read_staged(spark, data_dir))
+    return stage_by_city(read_raw(spark, data_dir), rainfall.peak_accumulations)
 
 
 def nearest_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listed city's five nearest neighbours within 150 km."""
-    return geography.find_neighbours(read_input(spark, data_dir, "cities"))
+    return geography.find_neighbours(read_cities(spark, data_dir))
 
 
 def neighbour_temperature_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's daily temperature checked against nearby cities, whose median can also stand in for it."""
-    return geography.compare_with_neighbours(read_daily(spark, data_dir), read_input(spark, data_dir, "cities"))
+    return geography.compare_with_neighbours(read_daily(spark, data_dir), read_cities(spark, data_dir))
 
 
 def regional_rain_systems(spark: SparkSession, data_dir: str) -> DataFrame:
     """Heavy-rain days of nearby cities and adjacent dates linked into systems, so one storm is one incident."""
-    return geography.rain_systems(read_daily(spark, data_dir), read_input(spark, data_dir, "cities"))
+    return geography.rain_systems(read_daily(spark, data_dir), read_cities(spark, data_dir))
 
 
 def approx_metric_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate percentiles of every hourly metric per country and month, for reviewing alert thresholds."""
-    return sketches.metric_percentiles(read_staged(spark, data_dir))
+    return sketches.metric_percentiles(stage_by_city(read_raw(spark, data_dir)))
 
 
 def approx_version_overhead(spark: SparkSession, data_dir: str) -> DataFrame:
     """A cheap estimate of the versions per hour in each raw month, to see which months need compaction."""
-    return sketches.version_overhead(read_input(spark, data_dir, "raw_weather"))
+    return sketches.version_overhead(read_raw(spark, data_dir))
 
 
 def approx_dominant_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most frequent hourly condition and weather code per country and month."""
-    return sketches.dominant_conditions(read_staged(spark, data_dir))
+    return sketches.dominant_conditions(stage_by_city(read_raw(spark, data_dir)))

@@ -1,11 +1,18 @@
 """Which marts exist and what each is built from."""
 
+from pyspark.sql import DataFrame
+
 from skyledger.marts.daily import DAILY
 from skyledger.marts.extreme import EXTREME, find_extreme_days
 from skyledger.marts.profile import PROFILE, profile_cities
 from skyledger.marts.weekly import WEEKLY, trend_weeks
+from skyledger.sources.tables import Warehouse
 
 # The marts that are computed from daily rows, each with the function that does it.
 DERIVED_MARTS = {PROFILE: profile_cities, EXTREME: find_extreme_days, WEEKLY: trend_weeks}
 
 MARTS = (DAILY, *DERIVED_MARTS)
+
+
+def stored_marts(warehouse: Warehouse) -> dict[str, DataFrame]:
+    return {mart.name: warehouse[mart].read() for mart in MARTS}

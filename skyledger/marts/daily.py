@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from skyledger.functions.conditions import dominant_label
 from skyledger.functions.exact import exact_sum, round_exact, round_float, rounded_mean
 from skyledger.functions.times import iso_day_of_week, timestamp_literal
-from skyledger.marts.staging import describe_readings, read_staged
+from skyledger.marts.staging import describe_readings, stage_by_city
+from skyledger.operators.skew import per_city
 from skyledger.operators.versions import latest_versions
 from skyledger.schemas import DATE, DAY_KEY, DOUBLE, INT, LONG, STRING, schema
-from skyledger.sources.tables import Layout
+from skyledger.sources.inputs import read_raw
+from skyledger.sources.tables import Layout, Warehouse
 
 DAILY = Layout(
     name="daily_summary",
@@ -71,21 +73,26 @@ def summarise_days(staged: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     return days.withColumns(derived).select(*per, *DAILY.schema.names)
 
 
+def daily_from_raw(raw: DataFrame) -> DataFrame:
+    return stage_by_city(raw, summarise_days)
+
+
 def read_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily rows as a lazy plan, so that a query pays only for the aggregates it uses."""
-    return summarise_days(read_staged(spark, data_dir))
+    """The stored daily mart if ``data_dir`` is a warehouse that has one, else the days of its raw table."""
+    stored = Warehouse(spark, data_dir)[DAILY]
+    return stored.read() if stored.exists() else daily_from_raw(read_raw(spark, data_dir))
 
 
 def summarise_days_as_of(raw: DataFrame, moments: Sequence[datetime]) -> DataFrame:
     """The daily mart as the versions stored by each UTC moment had it, all moments in one scan."""
     as_of = F.explode(F.array(*[timestamp_literal(moment) for moment in sorted(set(moments))]))
-    visible = (
-        raw.where(F.col("ingested_at") <= timestamp_literal(max(moments)))
-        .withColumn("as_of", as_of)
-        .where(F.col("ingested_at") <= F.col("as_of"))
-    )
-    staged = describe_readings(latest_versions(visible, per=["as_of"]), keep=["as_of"])
-    return summarise_days(staged, per=["as_of"])
+
+    def summarise(versions: DataFrame) -> DataFrame:
+        visible = versions.withColumn("as_of", as_of).where(F.col("ingested_at") <= F.col("as_of"))
+        staged = describe_readings(latest_versions(visible, per=["as_of"]), keep=["as_of"])
+        return summarise_days(staged, per=["as_of"])
+
+    return per_city(raw.where(F.col("ingested_at") <= timestamp_literal(max(moments))), summarise)
 
 
 def is_rainy_day() -> Column:

@@ -8,12 +8,12 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.marts.daily import DAILY, read_daily, summarise_days_as_of
+from skyledger.marts.daily import DAILY, daily_from_raw, read_daily, summarise_days_as_of
 from skyledger.marts.extreme import EXTREME, find_extreme_days
 from skyledger.marts.profile import PROFILE, profile_cities
 from skyledger.marts.staging import publish_staging, stage_window
 from skyledger.marts.weekly import WEEKLY, trend_weeks
-from skyledger.sources.inputs import read_input
+from skyledger.sources.inputs import read_raw
 from skyledger.sources.tables import Warehouse
 
 WINDOW_END = date(2025, 2, 15)
@@ -22,26 +22,26 @@ AS_OF_MOMENTS = (datetime(2025, 2, 1), datetime(2025, 2, 15), datetime(2025, 2,
 
 def staged_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the staging view: the current, cleaned and labelled version of each city and hour."""
-    return publish_staging(read_input(spark, data_dir, "raw_weather"))
+    return publish_staging(read_raw(spark, data_dir))
 
 
 def rolling_window_extract(
     spark: SparkSession, data_dir: str, end_date: date = WINDOW_END, start_date: date | None = None
 ) -> DataFrame:
     """Stage only the readings from a start date, by default 30 days earlier, up to an end date."""
-    return stage_window(read_input(spark, data_dir, "raw_weather"), end_date, start_date)
+    return stage_window(read_raw(spark, data_dir), end_date, start_date)
 
 
 def daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the daily mart: temperature, humidity, rain, wind, dominant weather and heat index per date."""
-    return Warehouse.in_scratch(spark).publish(DAILY, read_daily(spark, data_dir))
+    return Warehouse.in_scratch(spark).publish(DAILY, daily_from_raw(read_raw(spark, data_dir)))
 
 
 def daily_summary_as_of(
     spark: SparkSession, data_dir: str, moments: Sequence[datetime] = AS_OF_MOMENTS
 ) -> DataFrame:
     """Daily figures as they stood at past moments, untouched by later loads."""
-    return summarise_days_as_of(read_input(spark, data_dir, "raw_weather"), moments)
+    return summarise_days_as_of(read_raw(spark, data_dir), moments)
 
 
 def city_profile(spark: SparkSession, data_dir: str) -> DataFrame:

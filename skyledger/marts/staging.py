@@ -3,15 +3,15 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.conditions import weather_label
 from skyledger.functions.exact import round_float
 from skyledger.functions.times import date_of, fetch_window_start, iso_day_of_week, on_dates, year_month
+from skyledger.operators.skew import Transform, per_city
 from skyledger.operators.versions import latest_versions
 from skyledger.schemas import METRICS
-from skyledger.sources.inputs import read_input
 from skyledger.sources.tables import MONTH
 
 STAGING_VIEW = "staged_readings"
@@ -21,13 +21,14 @@ def stage(raw: DataFrame) -> DataFrame:
     """Clean hourly readings from the raw store.
 
     Versions are resolved on every read, so the marts are right whether or not the store was compacted.
+    The result is partitioned by city and hour, which suits joins on that key.
     """
     return describe_readings(latest_versions(raw))
 
 
-def read_staged(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Staged readings as a lazy plan, for queries that build on them."""
-    return stage(read_input(spark, data_dir, "raw_weather"))
+def stage_by_city(raw: DataFrame, then: Transform = lambda staged: staged) -> DataFrame:
+    """``then(stage(raw))`` in a single shuffle, for further work that treats each city on its own."""
+    return per_city(raw, lambda rows: then(stage(rows)))
 
 
 def describe_readings(readings: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.marts.daily import read_daily
 from skyledger.marts.profile import profile_cities
-from skyledger.marts.staging import read_staged
+from skyledger.marts.staging import stage_by_city
 from skyledger.models.clusters import cluster_climates
 from skyledger.models.country_index import temperature_index
 from skyledger.models.features import FEATURES, add_features
 from skyledger.models.labelling import propose_labels
 from skyledger.models.next_day import forecast_extremes, forecast_temperature
 from skyledger.models.outliers import score_combinations
+from skyledger.sources.inputs import read_raw
 from skyledger.sources.tables import Warehouse
 
 SPLIT_DATE = date(2025, 2, 15)
@@ -35,7 +36,7 @@ def next_day_extreme_model(spark: SparkSession, data_dir: str, split_date: date
 
 def unknown_condition_model(spark: SparkSession, data_dir: str, split_date: date = SPLIT_DATE) -> DataFrame:
     """Propose a label for every 'Unknown' hour and, as a test, for every hour from the split date on."""
-    return propose_labels(read_staged(spark, data_dir), split_date)
+    return propose_labels(stage_by_city(read_raw(spark, data_dir)), split_date)
 
 
 def climate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,3 +9,13 @@ from pyspark.sql import DataFrame
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, matched by column name; a column that a part lacks is null in its rows."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
+
+
+def within(rows: DataFrame, scope: DataFrame) -> DataFrame:
+    """The rows that equal some row of ``scope`` in all of its columns."""
+    return rows.join(scope, scope.columns, "left_semi").select(*rows.columns)
+
+
+def outside(rows: DataFrame, scope: DataFrame) -> DataFrame:
+    """The rows that :func:`within` leaves out."""
+    return rows.join(scope, scope.columns, "left_anti").select(*rows.columns)

@@ -1,54 +1,46 @@
-"""Turning timestamped versions into periods of validity, also for keys with enormous numbers of versions."""
+"""Following each key through its versions, which are rows with an ``ingested_at`` and a struct of ``values``.
+
+A key has at most one version per ``ingested_at``. Each operator comes in two forms with the same result: one
+that gives a key to one task, and one for keys with enormous numbers of versions, which works minute by minute
+and looks across a whole key at only one row per minute.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.functions.columns import quotient
 from skyledger.functions.times import MICROS_PER_SECOND, epoch_micros
 
-KEY_BUCKETS = 4096
-MIN_CROWDED_ROWS = 200_000
-MIN_CROWDED_SHARE = 0.001
 
+def with_previous(versions: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Add the ``previous`` version's values, which are null for a key's first version."""
+    return versions.withColumn("previous", F.lag("values").over(Window.partitionBy(*key).orderBy("ingested_at")))
 
-def crowded_keys(rows: DataFrame, key: Sequence[str]) -> Column | None:
-    """A condition that holds for every key with too many rows for one task, or None if there is no such key.
 
-    Rows are counted per hash bucket of the key, so the scan shuffles and collects only ``KEY_BUCKETS`` counts.
-    """
-    bucket = F.pmod(F.xxhash64(*key), F.lit(KEY_BUCKETS))
-    counts = dict(rows.groupBy(bucket).count().collect())
-    limit = max(MIN_CROWDED_ROWS, MIN_CROWDED_SHARE * sum(counts.values()))
-    crowded = [number for number, count in counts.items() if count > limit]
-    return bucket.isin(crowded) if crowded else None
+def with_previous_by_minute(versions: DataFrame, key: Sequence[str]) -> DataFrame:
+    in_order = Window.partitionBy(*key, "minute").orderBy("ingested_at")
+    closing = F.last("values").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    linked = with_previous(_with_minute(versions), (*key, "minute")).withColumn("closing", closing)
+    carried_over = F.lag("closing").over(Window.partitionBy(*key).orderBy("minute"))
+    openers = linked.where(F.col("previous").isNull()).withColumn("previous", carried_over)
+    return linked.where(F.col("previous").isNotNull()).unionByName(openers).drop("minute", "closing")
 
 
-def validity_periods(versions: DataFrame, key: Sequence[str], crowded: Column | None = None) -> DataFrame:
-    """One row per key and maximal run of successive versions with equal ``values``.
+def validity_periods(versions: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row per key and maximal run of successive versions with equal values.
 
-    ``versions`` has one row per key and ``ingested_at``. The result numbers the runs as ``revision`` and
-    gives their ``valid_from``, ``valid_to`` (null for the last) and ``load_count``. Keys that meet the
-    ``crowded`` condition are worked on minute by minute and stitched together; the result is the same.
+    The runs are numbered as ``revision`` and have a ``valid_from``, a ``valid_to`` (null for the last) and
+    the ``load_count`` of their versions.
     """
-    if crowded is None:
-        return _runs(versions, key)
-    minute = F.call_function("div", epoch_micros("ingested_at"), F.lit(60 * MICROS_PER_SECOND))
-    pieces = _runs(versions.where(crowded).withColumn("slice", minute), (*key, "slice"))
-    return _runs(versions.where(~crowded), key).unionByName(_stitch(pieces, key))
-
-
-def _runs(versions: DataFrame, key: Sequence[str]) -> DataFrame:
     in_order = Window.partitionBy(*key).orderBy("ingested_at")
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    openers = versions.select(
-        *key,
-        "ingested_at",
-        "values",
-        F.row_number().over(in_order).alias("position"),
-        F.count("*").over(whole).alias("total"),
-        F.lag("values").over(in_order).alias("previous"),
-    ).where(~F.col("values").eqNullSafe(F.col("previous")))
+    openers = (
+        with_previous(versions, key)
+        .withColumns({"position": F.row_number().over(in_order), "total": F.count("*").over(whole)})
+        .where(~F.col("values").eqNullSafe(F.col("previous")))
+    )
     next_position = F.coalesce(F.lead("position").over(in_order), F.col("total") + 1)
     return openers.select(
         *key,
@@ -60,28 +52,32 @@ def _runs(versions: DataFrame, key: Sequence[str]) -> DataFrame:
     )
 
 
-def _stitch(pieces: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Join up the runs of successive slices, looking across a whole key at only one row per slice."""
-    slices = pieces.groupBy(*key, "slice").agg(
+def validity_periods_by_minute(versions: DataFrame, key: Sequence[str]) -> DataFrame:
+    pieces = validity_periods(_with_minute(versions), (*key, "minute"))
+    minutes = pieces.groupBy(*key, "minute").agg(
         F.count("*").alias("runs"),
         F.min("valid_from").alias("starts_at"),
         F.min_by("values", "valid_from").alias("opening"),
         F.max_by("values", "valid_from").alias("closing"),
     )
-    in_order = Window.partitionBy(*key).orderBy("slice")
+    in_order = Window.partitionBy(*key).orderBy("minute")
     continues = F.col("opening").eqNullSafe(F.lag("closing").over(in_order))
-    offsets = slices.withColumn("new_runs", F.col("runs") - continues.cast("int")).select(
+    offsets = minutes.withColumn("new_runs", F.col("runs") - continues.cast("int")).select(
         *key,
-        "slice",
+        "minute",
         (F.sum("new_runs").over(in_order) - F.col("runs")).alias("offset"),
-        F.lead("starts_at").over(in_order).alias("next_slice_at"),
+        F.lead("starts_at").over(in_order).alias("next_minute_at"),
     )
     return (
-        pieces.join(offsets, [*key, "slice"])
+        pieces.join(offsets, [*key, "minute"])
         .groupBy(*key, (F.col("revision") + F.col("offset")).cast("int").alias("revision"), "values")
         .agg(
             F.min("valid_from").alias("valid_from"),
-            F.max_by(F.coalesce("valid_to", "next_slice_at"), "valid_from").alias("valid_to"),
+            F.max_by(F.coalesce("valid_to", "next_minute_at"), "valid_from").alias("valid_to"),
             F.sum("load_count").alias("load_count"),
         )
     )
+
+
+def _with_minute(versions: DataFrame) -> DataFrame:
+    return versions.withColumn("minute", quotient(epoch_micros("ingested_at"), 60 * MICROS_PER_SECOND))

@@ -1,0 +1,40 @@
+"""Working through all cities in a single shuffle, without letting a much-polled one overload a task.
+
+Most jobs resolve versions by city and hour, aggregate by city and day, and go on to windows over each city.
+Left alone, Spark shuffles before each of these steps, and the first shuffle scatters a day's hours so that
+the second cannot combine them. One shuffle by city serves all the steps, but only cities of a checked size
+may take it.
+"""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+Transform = Callable[[DataFrame], DataFrame]
+
+# The most rows of one city that are sent to a single task: some 28 years of hours with one version each.
+MAX_CITY_ROWS = 250_000
+
+# With more crowded cities than this, all cities are treated as crowded rather than listed by name.
+MAX_LISTED_CITIES = 1000
+
+
+def per_city(rows: DataFrame, work: Transform, if_crowded: Transform | None = None) -> DataFrame:
+    """``work(rows)``, for work that treats each city on its own and ignores rows without a city.
+
+    Ordinary cities are shuffled by name first, which makes every shuffle inside ``work`` unnecessary.
+    Crowded cities are left as they lie and go through the finer shuffles and map-side combining of
+    ``work`` itself, or of ``if_crowded``, which must compute the same. Finding them costs one scan of the
+    city column, which runs at once.
+    """
+    if_crowded = if_crowded or work
+    rows = rows.where(F.col("city").isNotNull())
+    oversized = rows.groupBy("city").count().where(F.col("count") > MAX_CITY_ROWS)
+    crowded = [row.city for row in oversized.orderBy("city").take(MAX_LISTED_CITIES + 1)]
+    if not crowded:
+        return work(rows.repartition("city"))
+    if len(crowded) > MAX_LISTED_CITIES:
+        return if_crowded(rows)
+    is_crowded = F.col("city").isin(crowded)
+    return work(rows.where(~is_crowded).repartition("city")).unionByName(if_crowded(rows.where(is_crowded)))

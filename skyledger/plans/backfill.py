@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.times import on_dates
 from skyledger.marts.daily import DAILY
-from skyledger.plans.incremental import refresh_marts, touched_days
+from skyledger.operators.days import CITY_DAY, touched_days
+from skyledger.plans.incremental import refresh_marts
 from skyledger.plans.ingest import append_to_raw, insert_into_audit, quarantine_rejected
+from skyledger.plans.rebuild import transform
 from skyledger.session import cached, concurrently, materialize
 from skyledger.sources.responses import accepted_readings, check_responses
 from skyledger.sources.stores import RAW
@@ -28,21 +30,22 @@ def backfill(
     load_id = f"backfill-{start_date}-{end_date}"
     with cached(check_responses(responses, cities)) as checked:
         readings = accepted_readings(checked).where(on_dates("recorded_at", start_date, end_date))
-        quarantine_rejected(warehouse, checked, load_id)
-        days, _ = concurrently(
+        days, *_ = concurrently(
             warehouse.spark,
             lambda: materialize(_mark_new_days(warehouse, readings), "backfilled-days"),
+            lambda: quarantine_rejected(warehouse, checked, load_id),
             lambda: insert_into_audit(warehouse, readings, load_id),
         )
         append_to_raw(warehouse, readings, load_id)
 
-    refresh_marts(warehouse, days.drop("is_new_day"))
-    daily = warehouse[DAILY]
-    refreshed = daily.read(daily.partitions_of(days)).join(days, ["city", "record_date"])
-    return refreshed.select(*DAILY.schema.names, "is_new_day")
+    if warehouse[DAILY].exists():
+        refresh_marts(warehouse, days.drop("is_new_day"))
+    else:
+        transform(warehouse)
+    return warehouse[DAILY].read_dates(days).join(days, CITY_DAY).select(*DAILY.schema.names, "is_new_day")
 
 
 def _mark_new_days(warehouse: Warehouse, readings: DataFrame) -> DataFrame:
     raw = warehouse[RAW].prepare()
     known = touched_days(raw.read(raw.partitions_of(readings))).withColumn("is_new_day", F.lit(False))
-    return touched_days(readings).join(known, ["city", "record_date"], "left").fillna({"is_new_day": True})
+    return touched_days(readings).join(known, CITY_DAY, "left").fillna({"is_new_day": True})

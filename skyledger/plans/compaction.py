@@ -9,7 +9,7 @@ from skyledger.operators.versions import has_hour_key, merge_versions
 from skyledger.schemas import HOUR_KEY, LONG, RAW_READINGS, schema, types_of
 from skyledger.session import concurrently
 from skyledger.sources.stores import RAW, SET_ASIDE
-from skyledger.sources.tables import MONTH, Layout, Warehouse
+from skyledger.sources.tables import Layout, Warehouse
 
 COMPACTED = Layout(
     "raw_compacted", schema(**types_of(RAW_READINGS), merged_rows=LONG), order_by=HOUR_KEY, split_on="recorded_at"
@@ -28,11 +28,11 @@ def write_compacted_copy(warehouse: Warehouse, raw: DataFrame, run_id: str) -> N
 def compact_in_place(warehouse: Warehouse, run_id: str, months: Sequence[int] | None = None) -> None:
     """Compact the given months (``yyyymm``) of the warehouse's raw store, or all of it.
 
-    All versions of an hour lie in one month, so months are independent. The old files stay until the new
-    ones are complete, and the staged readings are the same before and after.
+    All versions of an hour lie in one month, so months are independent. The store switches to the new
+    files only when they are complete, and the staged readings are the same before and after.
     """
     raw = warehouse[RAW].prepare()
-    partitions = None if months is None else [f"{MONTH}={month}" for month in sorted(set(months))]
+    partitions = None if months is None else [RAW.partition_name(month) for month in months]
     stored = raw.read(partitions)
     _set_aside_keyless(warehouse, stored, run_id)
     raw.replace(merge_versions(stored), partitions)

@@ -10,18 +10,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import on_dates
+from skyledger.marts.catalog import MARTS, stored_marts
 from skyledger.marts.daily import DAILY
 from skyledger.marts.extreme import EXTREME
 from skyledger.marts.profile import PROFILE
 from skyledger.marts.weekly import WEEKLY
 from skyledger.operators.combine import union_all
+from skyledger.operators.days import touched_days
+from skyledger.plans.incremental import refresh_marts
 from skyledger.plans.ingest import QUARANTINE, append_to_raw, insert_into_audit, quarantine_rejected
-from skyledger.plans.rebuild import stored_models, transform
+from skyledger.plans.rebuild import transform
 from skyledger.quality.suite import record_results
 from skyledger.schemas import DATE, LONG, PLACE, schema
-from skyledger.session import cached
+from skyledger.session import cached, materialize
 from skyledger.sources.files import Folder
-from skyledger.sources.inputs import read_input
+from skyledger.sources.inputs import read_cities, read_responses
 from skyledger.sources.responses import accepted_readings, check_responses
 from skyledger.sources.stores import AUDIT, RAW
 from skyledger.sources.tables import Layout, Warehouse
@@ -51,12 +54,16 @@ class DailyRun:
 
     A step is noted as finished in the warehouse only after its writes are complete, and every step can be
     repeated safely. So any process can restart the run, and triggering a finished run does nothing.
+
+    The marts are rebuilt whole. With ``incremental``, marts that exist and reflect all earlier loads are
+    updated for just the days that this run touches, which gives the same rows.
     """
 
     spark: SparkSession
     data_dir: str
     warehouse_dir: str
     run_date: date | None = None
+    incremental: bool = False
     retries: int = 2
     retry_pause_seconds: float = 180.0
 
@@ -74,32 +81,32 @@ class DailyRun:
         A step that still fails after its retries stops the later ones. Rejected responses and failed
         quality tests are results, not failures: see :meth:`failed_tests`.
         """
-        progress = self._progress()
+        runs = self._runs_folder()
         if again:
-            for step in reversed(STEPS):
-                progress.write_note(step, {"finished": False})
-        due = [step for step in STEPS[: STEPS.index(stop_after) + 1] if not progress.read_note(step).get("finished")]
+            runs.write_note(self.run_id, {})
+        finished = runs.read_note(self.run_id)
+        due = [step for step in STEPS[: STEPS.index(stop_after) + 1] if step not in finished]
         if not due:
             return
 
         warehouse = self.warehouse
-        with cached(check_responses(self._responses(), read_input(self.spark, self.data_dir, "cities"))) as checked:
+        with cached(check_responses(self._responses(), read_cities(self.spark, self.data_dir))) as checked:
             readings = accepted_readings(checked)
             actions = {
                 "quarantine": lambda: quarantine_rejected(warehouse, checked, self.run_id),
                 "audit": lambda: insert_into_audit(warehouse, readings, self.run_id),
                 "raw": lambda: append_to_raw(warehouse, readings, self.run_id),
-                "transform": lambda: transform(warehouse),
-                "test": lambda: record_results(warehouse, stored_models(warehouse)).failed_tests,
+                "transform": lambda: self._transform(readings),
+                "test": lambda: record_results(warehouse, warehouse[RAW].read(), stored_marts(warehouse)).failed_tests,
             }
             for step in due:
-                result = self._with_retries(step, actions[step])
-                progress.write_note(step, {"finished": True, "result": result})
+                finished[step] = self._with_retries(step, actions[step])
+                runs.write_note(self.run_id, finished)
                 log.info("%s: finished step %s", self.run_id, step)
 
     def failed_tests(self) -> int | None:
         """How many quality tests failed; 0 means that the run passed, None that it has not got that far."""
-        return self._progress().read_note("test").get("result")
+        return self._runs_folder().read_note(self.run_id).get("test")
 
     def log_row_counts(self) -> None:
         """Add to the run log how this run's responses fared, and how many rows the main tables hold now."""
@@ -118,7 +125,9 @@ class DailyRun:
             (F.sum("responses") - F.sum("responses_rejected")).alias("responses_loaded"),
             *[F.sum(name).alias(name) for name in counted if name != "responses"],
         )
-        warehouse[RUN_LOG].append_once(entry, self.run_id)
+        run_log = warehouse[RUN_LOG].prepare()
+        other_runs = run_log.read().where(~F.col("run_date").eqNullSafe(self.run_date))
+        run_log.replace(other_runs.unionByName(entry))
 
     def city_report(self) -> DataFrame:
         """One row per city and country with key figures from all four stored marts."""
@@ -139,14 +148,23 @@ class DailyRun:
             report = report.join(part, list(PLACE), "left")
         return report.fillna(0, "extreme_day_count").withColumn("failed_tests", F.lit(self.failed_tests()).cast("long"))
 
+    def _transform(self, readings: DataFrame) -> None:
+        warehouse = self.warehouse
+        if self.incremental and all(warehouse[mart].exists() for mart in MARTS):
+            transform(warehouse, layers=["staging"])
+            refresh_marts(warehouse, materialize(touched_days(readings), "touched-days"))
+        else:
+            transform(warehouse)
+
     def _responses(self) -> DataFrame:
-        responses = read_input(self.spark, self.data_dir, "api_responses")
+        responses = read_responses(self.spark, self.data_dir)
         if self.run_date is None:
             return responses
         return responses.where(on_dates("fetched_at", self.run_date, self.run_date))
 
-    def _progress(self) -> Folder:
-        return Folder(self.spark, f"{self.warehouse_dir}/_runs/{self.run_id}")
+    def _runs_folder(self) -> Folder:
+        """It holds a note per run with the result of each finished step."""
+        return Folder(self.spark, f"{self.warehouse_dir}/_runs")
 
     def _with_retries(self, step: str, action: Callable[[], int | None]) -> int | None:
         for _ in range(self.retries):

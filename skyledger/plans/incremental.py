@@ -5,53 +5,40 @@ maxima and labels, handles rows of any age, and makes an update safe to repeat a
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.columns import first_match
-from skyledger.functions.times import date_of, week_start
-from skyledger.marts.daily import DAILY, summarise_days
+from skyledger.functions.times import week_start
+from skyledger.marts.daily import DAILY, daily_from_raw
 from skyledger.marts.extreme import EXTREME, find_extreme_days
 from skyledger.marts.profile import PROFILE, profile_cities
-from skyledger.marts.staging import stage
 from skyledger.marts.weekly import WEEK_KEY, WEEKLY, add_trends, summarise_weeks
 from skyledger.operators.changes import diff, upserts
-from skyledger.operators.versions import has_hour_key
+from skyledger.operators.combine import outside, within
+from skyledger.operators.days import recompute_days
 from skyledger.schemas import DAY_KEY, PLACE
-from skyledger.session import materialize
+from skyledger.session import concurrently, materialize
 from skyledger.sources.stores import RAW
 from skyledger.sources.tables import Layout, Table, Warehouse
 
 
-def touched_days(readings: DataFrame) -> DataFrame:
-    """The distinct ``city`` and ``record_date`` of a load. Country is left out, as a revision can change it."""
-    return readings.where(has_hour_key()).select("city", date_of("recorded_at").alias("record_date")).distinct()
-
-
-def readings_on(readings: DataFrame, days: DataFrame) -> DataFrame:
-    """The readings that fall on the given city-days."""
-    return _within(readings.withColumn("record_date", date_of("recorded_at")), days).drop("record_date")
-
-
-def stored_readings_on(store: Table, days: DataFrame) -> DataFrame:
-    """:func:`readings_on` for a stored table, of which only the partitions with such days are read."""
-    return readings_on(store.read(store.partitions_of(days, "record_date")), days)
-
-
 def refresh_marts(warehouse: Warehouse, days: DataFrame, raw: DataFrame | None = None) -> dict[Layout, DataFrame]:
     """Update every mart that the warehouse has for the touched ``days``, and return each one's diff.
 
-    ``raw``, by default the warehouse's raw store, must hold the load already. The weekly and profile marts
-    are updated from the stored daily mart.
+    ``raw``, by default the warehouse's raw store, must hold the load already. The daily mart goes first, as
+    the weekly and profile marts are updated from its stored rows.
     """
-    hours = stored_readings_on(warehouse[RAW], days) if raw is None else readings_on(raw, days)
-    fresh_days = materialize(summarise_days(stage(hours)), "fresh-days")
-    updates = {DAILY: _update_daily, EXTREME: _update_extreme, WEEKLY: _update_weekly, PROFILE: _update_profile}
-    stored = [mart for mart in updates if warehouse[mart].exists()]
-    for mart in stored:
-        warehouse[mart].prepare()
-    return {mart: updates[mart](warehouse, days, fresh_days) for mart in stored}
+    if raw is None:
+        raw = warehouse[RAW].read_dates(days)
+    fresh_days = materialize(recompute_days(raw, days, daily_from_raw), "fresh-days")
+    diffs = {}
+    for tier in ({DAILY: _update_daily, EXTREME: _update_extreme}, {WEEKLY: _update_weekly, PROFILE: _update_profile}):
+        due = {mart: partial(update, warehouse, days, fresh_days) for mart, update in tier.items() if warehouse[mart].exists()}
+        diffs.update(zip(due, concurrently(warehouse.spark, *due.values())))
+    return diffs
 
 
 def alert_changes(extreme_diff: DataFrame) -> DataFrame:
@@ -88,16 +75,16 @@ def _update_weekly(warehouse: Warehouse, days: DataFrame, _fresh_days: DataFrame
     week_days = weeks.select("city", F.explode(F.sequence(monday, F.date_add(monday, 6))).alias("record_date"))
     fresh_weeks = summarise_weeks(warehouse[DAILY].read_matching(week_days))
 
-    before = _within(warehouse[WEEKLY].read(), days.select("city").distinct())
-    other_weeks = before.join(weeks, weeks.columns, "left_anti").select(*fresh_weeks.columns)
+    before = within(warehouse[WEEKLY].read(), days.select("city").distinct())
+    other_weeks = outside(before, weeks).select(*fresh_weeks.columns)
     return _apply(warehouse[WEEKLY], before, add_trends(other_weeks.unionByName(fresh_weeks)), WEEK_KEY)
 
 
 def _update_profile(warehouse: Warehouse, days: DataFrame, _fresh_days: DataFrame) -> DataFrame:
     """A revision can take back an all-time record, so touched cities are profiled again from their daily rows."""
     cities = days.select("city").distinct()
-    after = profile_cities(_within(warehouse[DAILY].read(), cities))
-    return _apply(warehouse[PROFILE], _within(warehouse[PROFILE].read(), cities), after, PLACE)
+    after = profile_cities(within(warehouse[DAILY].read(), cities))
+    return _apply(warehouse[PROFILE], within(warehouse[PROFILE].read(), cities), after, PLACE)
 
 
 def _apply(mart: Table, before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -105,7 +92,3 @@ def _apply(mart: Table, before: DataFrame, after: DataFrame, key: Sequence[str])
     changes = materialize(diff(before, after, key), f"{mart.layout.name}-changes")
     mart.merge(upserts(changes, key), changes.select(*key))
     return changes
-
-
-def _within(rows: DataFrame, scope: DataFrame) -> DataFrame:
-    return rows.join(scope, scope.columns, "left_semi")

@@ -5,15 +5,22 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.columns import ids_after
 from skyledger.schemas import RESPONSES
+from skyledger.session import materialize
+from skyledger.sources.files import Folder
+from skyledger.sources.inputs import input_path, read_responses
 from skyledger.sources.service import WeatherService, fetch
-from skyledger.sources.tables import Layout, Table
-
-LANDED = Layout("api_responses.parquet", RESPONSES, order_by=("response_id",))
 
 
 def land_responses(requests: DataFrame, service: WeatherService, data_dir: str) -> DataFrame:
-    """Append one response per request to ``api_responses`` in ``data_dir`` and return them as landed."""
-    landed = Table(requests.sparkSession, data_dir, LANDED).prepare()
-    highest_id = landed.read().agg(F.max("response_id")).first()[0] or 0
-    load_id = landed.append(fetch(requests, service).withColumn("response_id", ids_after(highest_id)))
-    return landed.read_load(load_id)
+    """Append one response per request to ``api_responses`` in ``data_dir`` and return them as landed.
+
+    The answers are saved in scratch space first, so a failure while landing them does not ask the service again.
+    """
+    spark, landing = requests.sparkSession, input_path(data_dir, "api_responses")
+    highest_id = 0
+    if Folder(spark, landing).matching("*"):
+        highest_id = read_responses(spark, data_dir).agg(F.max("response_id")).first()[0] or 0
+    answers = fetch(requests, service).withColumn("response_id", ids_after(highest_id))
+    responses = materialize(answers.select(*RESPONSES.names), "responses")
+    responses.write.mode("append").parquet(landing)
+    return responses

@@ -4,29 +4,29 @@ Each works in a new warehouse in scratch space, into which the stores it starts
 returns what it wrote. The data folder is only read.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import date_of, timestamp_literal
-from skyledger.marts.daily import DAILY, read_daily, summarise_days
+from skyledger.marts.daily import DAILY, daily_from_raw
 from skyledger.marts.extreme import EXTREME, find_extreme_days
 from skyledger.marts.profile import PROFILE
-from skyledger.marts.staging import stage
 from skyledger.marts.weekly import WEEK_KEY, WEEKLY
 from skyledger.operators.changes import with_change_type
+from skyledger.operators.days import touched_days
 from skyledger.plans import ingest
 from skyledger.plans.backfill import backfill
 from skyledger.plans.compaction import COMPACTED, write_compacted_copy
 from skyledger.plans.daily_job import RUN_LOG, DailyRun
-from skyledger.plans.incremental import alert_changes, refresh_marts, touched_days
-from skyledger.plans.rebuild import model_coverage, rebuild_marts, stored_models, transform
+from skyledger.plans.incremental import alert_changes, refresh_marts
+from skyledger.plans.rebuild import model_coverage, rebuild_marts, transform
 from skyledger.plans.recovery import derive_audit_trail, rebuild_from_audit, repair_raw
 from skyledger.schemas import AUDIT_READINGS, DAY_KEY, PLACE, RAW_READINGS
 from skyledger.session import cached, concurrently, materialize
-from skyledger.sources.inputs import read_input
+from skyledger.sources.inputs import read_audit, read_cities, read_raw, read_responses
 from skyledger.sources.responses import accepted_readings, check_responses
 from skyledger.sources.stores import AUDIT, RAW, import_audit, import_raw, was_loaded
 from skyledger.sources.tables import MONTH, Layout, Warehouse
@@ -53,7 +53,7 @@ def response_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_insert_ignore(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit trail after the landed readings were offered to it; ``inserted`` marks those it took."""
     warehouse = Warehouse.in_scratch(spark)
-    import_audit(warehouse, read_input(spark, data_dir, "audit_weather"))
+    import_audit(warehouse, read_audit(spark, data_dir))
     with cached(check_responses(*_landed(spark, data_dir))) as checked:
         ingest.insert_into_audit(warehouse, accepted_readings(checked), LOAD)
     return warehouse[AUDIT].scan().select(*AUDIT_READINGS.names, was_loaded().alias("inserted"))
@@ -62,7 +62,7 @@ def audit_insert_ignore(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_versioned_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The month-split raw store after every landed reading was appended as a new version."""
     warehouse = Warehouse.in_scratch(spark)
-    import_raw(warehouse, read_input(spark, data_dir, "raw_weather"))
+    import_raw(warehouse, read_raw(spark, data_dir))
     ingest.append_to_raw(warehouse, response_readings(spark, data_dir), LOAD)
     return warehouse[RAW].scan().select(*RAW_READINGS.names, MONTH)
 
@@ -86,9 +86,9 @@ def first_run_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def marts_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish staging, rebuild the four marts and show the rows and dates that each model has per city."""
-    warehouse, raw = Warehouse.in_scratch(spark), read_input(spark, data_dir, "raw_weather")
+    warehouse, raw = Warehouse.in_scratch(spark), read_raw(spark, data_dir)
     transform(warehouse, raw)
-    return model_coverage(stored_models(warehouse, raw))
+    return model_coverage(warehouse, raw)
 
 
 def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +106,7 @@ def daily_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     must equal those of a run that was never disturbed.
     """
     warehouse = _warehouse_with_stores(spark, data_dir)
-    fetch_dates = read_input(spark, data_dir, "api_responses").select(date_of("fetched_at")).distinct()
+    fetch_dates = read_responses(spark, data_dir).select(date_of("fetched_at")).distinct()
     run_dates = sorted(run_date for (run_date,) in fetch_dates.collect())
     for run_date in run_dates:
         run = DailyRun(spark, data_dir, warehouse.root, run_date, retry_pause_seconds=RETRY_PAUSE_SECONDS)
@@ -126,7 +126,7 @@ def history_backfill(
     concurrently(
         spark,
         lambda: _import_stores(warehouse, data_dir),
-        lambda: warehouse[DAILY].replace(read_daily(spark, data_dir)),
+        lambda: warehouse[DAILY].replace(daily_from_raw(read_raw(spark, data_dir))),
     )
     return backfill(warehouse, *_landed(spark, data_dir), start_date, end_date)
 
@@ -134,28 +134,28 @@ def history_backfill(
 def raw_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the raw table merged down to the latest version of each hour, with the rows each one replaces."""
     warehouse = Warehouse.in_scratch(spark)
-    write_compacted_copy(warehouse, read_input(spark, data_dir, "raw_weather"), run_id="compaction")
+    write_compacted_copy(warehouse, read_raw(spark, data_dir), run_id="compaction")
     return warehouse[COMPACTED].scan().select(*RAW_READINGS.names, MONTH, "merged_rows")
 
 
 def first_version_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive an audit trail from the raw versions: the earliest of each hour, in fixed precision."""
-    raw = read_input(spark, data_dir, "raw_weather")
+    raw = read_raw(spark, data_dir)
     return derive_audit_trail(Warehouse.in_scratch(spark), raw, load_id="first-versions")
 
 
 def audit_reprocess(spark: SparkSession, data_dir: str, run_time: datetime = RECOVERY_TIME) -> DataFrame:
     """Rebuild the raw store and the marts from the audit trail alone, and return the daily mart."""
     warehouse = Warehouse.in_scratch(spark)
-    rebuild_from_audit(warehouse, read_input(spark, data_dir, "audit_weather"), run_time)
+    rebuild_from_audit(warehouse, read_audit(spark, data_dir), run_time)
     return warehouse[DAILY].read()
 
 
 def store_repair(spark: SparkSession, data_dir: str, run_time: datetime = RECOVERY_TIME) -> DataFrame:
     """Copy the hours that only the audit trail has into the raw store, and return them."""
     warehouse = Warehouse.in_scratch(spark)
-    import_raw(warehouse, read_input(spark, data_dir, "raw_weather"))
-    return repair_raw(warehouse, read_input(spark, data_dir, "audit_weather"), run_time)
+    import_raw(warehouse, read_raw(spark, data_dir))
+    return repair_raw(warehouse, read_audit(spark, data_dir), run_time)
 
 
 def daily_summary_incremental(spark: SparkSession, data_dir: str, cutoff: datetime = LOAD_CUTOFF) -> DataFrame:
@@ -175,28 +175,31 @@ def city_profile_incremental(spark: SparkSession, data_dir: str, cutoff: datetim
 
 def extreme_days_incremental(spark: SparkSession, data_dir: str, cutoff: datetime = LOAD_CUTOFF) -> DataFrame:
     """The alerts that the loads from ``cutoff`` on raise, withdraw, escalate or ease in the extreme-day mart."""
-    warehouse, raw = Warehouse.in_scratch(spark), read_input(spark, data_dir, "raw_weather")
-    staged_before, days = _split_at(raw, cutoff)
-    warehouse[EXTREME].replace(find_extreme_days(summarise_days(staged_before)))
+    warehouse, raw = Warehouse.in_scratch(spark), read_raw(spark, data_dir)
+    days = _start_from(raw, cutoff, lambda old: warehouse[EXTREME].replace(find_extreme_days(daily_from_raw(old))))
     return alert_changes(refresh_marts(warehouse, days, raw)[EXTREME])
 
 
 def _updated_mart(spark: SparkSession, data_dir: str, cutoff: datetime, mart: Layout, key: Sequence[str]) -> DataFrame:
-    warehouse, raw = Warehouse.in_scratch(spark), read_input(spark, data_dir, "raw_weather")
-    staged_before, days = _split_at(raw, cutoff)
-    rebuild_marts(warehouse, staged_before, derived=[] if mart == DAILY else [mart])
+    warehouse, raw = Warehouse.in_scratch(spark), read_raw(spark, data_dir)
+    days = _start_from(raw, cutoff, lambda old: rebuild_marts(warehouse, old, [] if mart == DAILY else [mart]))
     changes = refresh_marts(warehouse, days, raw)[mart]
     return with_change_type(warehouse[mart].read(), changes, key)
 
 
-def _split_at(raw: DataFrame, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
-    """Staging as it was just before ``cutoff``, and the days that later loads touch."""
+def _start_from(raw: DataFrame, cutoff: datetime, build_marts: Callable[[DataFrame], None]) -> DataFrame:
+    """Build marts from the versions loaded before ``cutoff``, and return the days that the later ones touch."""
     is_old = F.col("ingested_at") < timestamp_literal(cutoff)
-    return stage(raw.where(is_old)), materialize(touched_days(raw.where(~is_old)), "touched-days")
+    days, _ = concurrently(
+        raw.sparkSession,
+        lambda: materialize(touched_days(raw.where(~is_old)), "touched-days"),
+        lambda: build_marts(raw.where(is_old)),
+    )
+    return days
 
 
 def _landed(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_input(spark, data_dir, "api_responses"), read_input(spark, data_dir, "cities")
+    return read_responses(spark, data_dir), read_cities(spark, data_dir)
 
 
 def _warehouse_with_stores(spark: SparkSession, data_dir: str) -> Warehouse:
@@ -209,6 +212,6 @@ def _import_stores(warehouse: Warehouse, data_dir: str) -> None:
     spark = warehouse.spark
     concurrently(
         spark,
-        lambda: import_audit(warehouse, read_input(spark, data_dir, "audit_weather")),
-        lambda: import_raw(warehouse, read_input(spark, data_dir, "raw_weather")),
+        lambda: import_audit(warehouse, read_audit(spark, data_dir)),
+        lambda: import_raw(warehouse, read_raw(spark, data_dir)),
     )

@@ -1,16 +1,16 @@
 """The transformation job: publish staging and rebuild the marts whole, in dependency order."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.marts.catalog import DERIVED_MARTS, MARTS
-from skyledger.marts.daily import DAILY, summarise_days
+from skyledger.marts.catalog import DERIVED_MARTS, stored_marts
+from skyledger.marts.daily import DAILY, daily_from_raw
 from skyledger.marts.extreme import EXTREME
 from skyledger.marts.profile import PROFILE
-from skyledger.marts.staging import STAGING_VIEW, publish_staging, stage
+from skyledger.marts.staging import STAGING_VIEW, publish_staging, stage_by_city
 from skyledger.marts.weekly import WEEKLY
 from skyledger.operators.combine import union_all
 from skyledger.session import concurrently
@@ -34,14 +34,15 @@ def transform(warehouse: Warehouse, raw: DataFrame | None = None, layers: Sequen
     if not set(layers) <= set(LAYERS):
         raise ValueError(f"Layers must be among {LAYERS}, not {layers!r}.")
     raw = warehouse[RAW].read() if raw is None else raw
-    staged = publish_staging(raw) if "staging" in layers else stage(raw)
+    if "staging" in layers:
+        publish_staging(raw)
     if "marts" in layers:
-        rebuild_marts(warehouse, staged)
+        rebuild_marts(warehouse, raw)
 
 
-def rebuild_marts(warehouse: Warehouse, staged: DataFrame, derived: Sequence[Layout] = tuple(DERIVED_MARTS)) -> None:
+def rebuild_marts(warehouse: Warehouse, raw: DataFrame, derived: Sequence[Layout] = tuple(DERIVED_MARTS)) -> None:
     """Replace the daily mart, then the ``derived`` marts from the stored days, so hours are read only once."""
-    daily = warehouse.publish(DAILY, summarise_days(staged))
+    daily = warehouse.publish(DAILY, daily_from_raw(raw))
 
     def rebuild(mart: Layout) -> None:
         warehouse[mart].replace(DERIVED_MARTS[mart](daily))
@@ -49,14 +50,9 @@ def rebuild_marts(warehouse: Warehouse, staged: DataFrame, derived: Sequence[Lay
     concurrently(warehouse.spark, *[partial(rebuild, mart) for mart in derived])
 
 
-def stored_models(warehouse: Warehouse, raw: DataFrame | None = None) -> dict[str, DataFrame]:
-    """Staging and the four stored marts, by name."""
-    staged = stage(warehouse[RAW].read() if raw is None else raw)
-    return {STAGING_VIEW: staged, **{mart.name: warehouse[mart].read() for mart in MARTS}}
-
-
-def model_coverage(models: Mapping[str, DataFrame]) -> DataFrame:
-    """The number of rows and the range of dates that each model holds for each city."""
+def model_coverage(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
+    """The number of rows and the range of dates that staging and each stored mart hold for each city."""
+    models = {STAGING_VIEW: stage_by_city(raw), **stored_marts(warehouse)}
     return union_all(
         models[name]
         .groupBy(F.lit(name).alias("model"), "city")

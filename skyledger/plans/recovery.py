@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.columns import any_of, first_match
 from skyledger.functions.exact import round_float
 from skyledger.functions.payloads import overflows_audit_type
+from skyledger.operators.combine import outside
 from skyledger.operators.ranking import keep_first
 from skyledger.operators.versions import has_hour_key
 from skyledger.plans.rebuild import transform
@@ -32,8 +33,7 @@ def repair_raw(warehouse: Warehouse, audit: DataFrame, run_time: datetime) -> Da
     """Append the hours that reached the audit trail but not the raw store, and return them as stored."""
     raw = warehouse[RAW].prepare()
     stored_hours = raw.read().select(*HOUR_KEY).distinct()
-    load_id = raw.append(audit_as_raw(audit.join(stored_hours, list(HOUR_KEY), "left_anti"), run_time))
-    return raw.read_load(load_id)
+    return raw.append(audit_as_raw(outside(audit, stored_hours), run_time), load_id="repair")
 
 
 def derive_audit_trail(warehouse: Warehouse, raw: DataFrame, load_id: str) -> DataFrame:

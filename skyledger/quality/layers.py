@@ -3,8 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.combine import union_all
+from skyledger.marts.daily import summarise_days
+from skyledger.marts.staging import stage
+from skyledger.operators.combine import union_all, within
 from skyledger.operators.ranking import first_rows
+from skyledger.operators.versions import has_hour_key
 from skyledger.schemas import DAY_KEY
 
 
@@ -29,13 +32,24 @@ def count_layers(audit: DataFrame, raw: DataFrame, daily: DataFrame) -> DataFram
     return layers.groupBy("city").agg(*side_by_side).fillna(0)
 
 
-def label_frequencies(staged: DataFrame, limit: int) -> DataFrame:
-    """The first counts of weather labels, by city and falling frequency."""
-    counts = staged.groupBy("city", "weather_description").agg(F.count("*").alias("n"))
+def label_frequencies(raw: DataFrame, limit: int) -> DataFrame:
+    """The first counts of weather labels in staging, by city and falling frequency."""
+    counts = _stage_leading_cities(raw, limit).groupBy("city", "weather_description").agg(F.count("*").alias("n"))
     return first_rows(counts, ["city", F.desc("n"), "weather_description"], limit)
 
 
-def newest_days(daily: DataFrame, limit: int) -> DataFrame:
+def newest_days(raw: DataFrame, limit: int) -> DataFrame:
     """The first daily rows by city, newest date first."""
+    daily = summarise_days(_stage_leading_cities(raw, limit))
     shown = daily.select(*DAY_KEY, "avg_temp_c", "total_precipitation_mm", "dominant_weather")
     return first_rows(shown, ["city", F.desc("record_date"), "country"], limit)
+
+
+def _stage_leading_cities(raw: DataFrame, limit: int) -> DataFrame:
+    """Staging for the only cities that can reach the first ``limit`` rows of a report ordered by city.
+
+    Every city with a usable version gives at least one row, so a look at a few rows needs one narrow pass
+    over the whole store instead of a shuffle of it.
+    """
+    leading = raw.where(has_hour_key()).select("city").distinct().orderBy("city").limit(limit)
+    return stage(within(raw, F.broadcast(leading)))

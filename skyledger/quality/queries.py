@@ -6,14 +6,14 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.marts.catalog import DERIVED_MARTS
-from skyledger.marts.daily import DAILY, read_daily, summarise_days
+from skyledger.marts.daily import DAILY, read_daily
 from skyledger.marts.profile import profile_cities
-from skyledger.marts.staging import STAGING_VIEW, read_staged
+from skyledger.marts.staging import stage, stage_by_city
 from skyledger.marts.weekly import summarise_weeks
 from skyledger.quality import coverage, findings, freshness, layers, reconciliation, revisions
 from skyledger.quality.suite import record_results
 from skyledger.session import materialize
-from skyledger.sources.inputs import read_input
+from skyledger.sources.inputs import read_audit, read_cities, read_raw
 from skyledger.sources.tables import Warehouse
 
 CHECK_TIMES = (datetime(2025, 3, 1, 6), datetime(2025, 3, 2, 6), datetime(2025, 3, 3, 6))
@@ -22,10 +22,9 @@ NEXT_RUN = date(2025, 3, 1)
 
 def quality_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the 22 declared tests over staging and the four marts, and store and log their results."""
-    staged = read_staged(spark, data_dir)
-    daily = materialize(summarise_days(staged), DAILY.name)
-    marts = {mart.name: build(daily) for mart, build in DERIVED_MARTS.items()}
-    return record_results(Warehouse.in_scratch(spark), {STAGING_VIEW: staged, DAILY.name: daily, **marts}).results
+    daily = materialize(read_daily(spark, data_dir), DAILY.name)
+    marts = {DAILY.name: daily, **{mart.name: build(daily) for mart, build in DERIVED_MARTS.items()}}
+    return record_results(Warehouse.in_scratch(spark), read_raw(spark, data_dir), marts).results
 
 
 def quality_failing_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,71 +35,71 @@ def quality_failing_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_freshness(spark: SparkSession, data_dir: str, check_times: Sequence[datetime] = CHECK_TIMES) -> DataFrame:
     """The age of the raw table's last load at each check time: warn after 25 hours, error after 49."""
-    return freshness.table_freshness(read_input(spark, data_dir, "raw_weather"), check_times)
+    return freshness.table_freshness(read_raw(spark, data_dir), check_times)
 
 
 def city_freshness(spark: SparkSession, data_dir: str, check_time: datetime = CHECK_TIMES[0]) -> DataFrame:
     """The age of each city's last load, listed cities that were never loaded included."""
-    raw, cities = read_input(spark, data_dir, "raw_weather"), read_input(spark, data_dir, "cities")
+    raw, cities = read_raw(spark, data_dir), read_cities(spark, data_dir)
     return freshness.freshness_by_city(raw, cities, check_time)
 
 
 def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts and time ranges of each city in both stores and the daily mart, side by side."""
-    audit, raw = read_input(spark, data_dir, "audit_weather"), read_input(spark, data_dir, "raw_weather")
+    audit, raw = read_audit(spark, data_dir), read_raw(spark, data_dir)
     return layers.count_layers(audit, raw, read_daily(spark, data_dir))
 
 
 def label_frequency_top(spark: SparkSession, data_dir: str, limit: int = 20) -> DataFrame:
     """Spot check of staging: the first counts of weather labels, by city and falling frequency."""
-    return layers.label_frequencies(read_staged(spark, data_dir), limit)
+    return layers.label_frequencies(read_raw(spark, data_dir), limit)
 
 
 def latest_daily_rows(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
     """Spot check of the daily mart: the first rows by city, newest date first."""
-    return layers.newest_days(read_daily(spark, data_dir), limit)
+    return layers.newest_days(read_raw(spark, data_dir), limit)
 
 
 def unknown_code_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which weather codes are labelled 'Unknown', how often and in how many cities, per month."""
-    return findings.unknown_codes(read_staged(spark, data_dir))
+    return findings.unknown_codes(stage_by_city(read_raw(spark, data_dir)))
 
 
 def suspect_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly values that are implausible, one-hour spikes or stuck, and could raise false alerts."""
-    return findings.suspect_values(read_staged(spark, data_dir))
+    return stage_by_city(read_raw(spark, data_dir), findings.suspect_values)
 
 
 def city_identity_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cities stored under several spellings, countries or positions, which split or collide in the marts."""
-    return findings.identity_conflicts(read_input(spark, data_dir, "raw_weather"))
+    return findings.identity_conflicts(read_raw(spark, data_dir))
 
 
 def store_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per city and month, the hours that either store lacks and those revised since their first write."""
-    return reconciliation.reconcile_stores(read_input(spark, data_dir, "audit_weather"), read_staged(spark, data_dir))
+    return reconciliation.reconcile_stores(read_audit(spark, data_dir), stage(read_raw(spark, data_dir)))
 
 
 def forecast_error_by_lead(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bias and size of the error of first-written forecasts, by metric and hours of lead."""
-    return reconciliation.forecast_errors(read_input(spark, data_dir, "audit_weather"), read_staged(spark, data_dir))
+    return reconciliation.forecast_errors(read_audit(spark, data_dir), stage(read_raw(spark, data_dir)))
 
 
 def revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history of each hour: one row for each period in which its values stood unchanged."""
-    return revisions.value_history(read_input(spark, data_dir, "raw_weather"))
+    return revisions.value_history(read_raw(spark, data_dir))
 
 
 def load_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each load date was new, revised, resent or late, to judge the overlap of the fetches."""
-    return revisions.changes_by_load_date(read_input(spark, data_dir, "raw_weather"))
+    return revisions.changes_by_load_date(read_raw(spark, data_dir))
 
 
 def metric_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each city and month, how many of the expected hours have a reading and each metric."""
-    return coverage.monthly_completeness(read_staged(spark, data_dir))
+    return stage_by_city(read_raw(spark, data_dir), coverage.monthly_completeness)
 
 
 def missing_hour_gaps(spark: SparkSession, data_dir: str, next_run: date = NEXT_RUN) -> DataFrame:
     """Each stretch of missing hours, and whether it needs a backfill because the next fetch will miss it."""
-    return coverage.find_gaps(read_input(spark, data_dir, "raw_weather"), next_run)
+    return coverage.find_gaps(read_raw(spark, data_dir), next_run)

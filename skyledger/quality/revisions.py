@@ -5,14 +5,19 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.exact import round_float
 from skyledger.functions.times import FETCH_WINDOW_DAYS, date_of
-from skyledger.operators.history import crowded_keys, validity_periods
+from skyledger.operators import history
+from skyledger.operators.skew import per_city
 from skyledger.operators.versions import has_hour_key, latest_versions
 from skyledger.schemas import HOUR_KEY, METRICS
 
 
 def value_history(raw: DataFrame) -> DataFrame:
     """One row per city, hour and period in which the hour's values stood unchanged."""
-    periods = validity_periods(_one_version_per_load(raw), HOUR_KEY, crowded_keys(raw.where(has_hour_key()), HOUR_KEY))
+    periods = per_city(
+        raw,
+        lambda rows: history.validity_periods(_one_version_per_load(rows), HOUR_KEY),
+        if_crowded=lambda rows: history.validity_periods_by_minute(_one_version_per_load(rows), HOUR_KEY),
+    )
     return periods.select(*HOUR_KEY, "revision", "valid_from", "valid_to", "load_count", "values.*")
 
 
@@ -21,32 +26,29 @@ def changes_by_load_date(raw: DataFrame) -> DataFrame:
 
     A version is late if its date had already left the fetch window.
     """
-    load_date = date_of("ingested_at")
+    load_date, values, previous = date_of("ingested_at"), F.col("values"), F.col("previous")
     stored = raw.groupBy(load_date.alias("load_date")).agg(
         F.count("*").alias("total_rows"), F.count_if(~has_hour_key()).alias("unusable_rows")
     )
-    is_late = F.datediff(load_date, date_of("recorded_at")) > FETCH_WINDOW_DAYS
-    versions = (
-        _one_version_per_load(raw)
-        .groupBy(load_date.alias("load_date"))
-        .agg(F.count("*").alias("versions"), F.count_if(is_late).alias("late_versions"))
+    versions = per_city(
+        raw,
+        lambda rows: history.with_previous(_one_version_per_load(rows), HOUR_KEY),
+        if_crowded=lambda rows: history.with_previous_by_minute(_one_version_per_load(rows), HOUR_KEY),
     )
-    is_first = F.col("revision") == 1
-    changes = (
-        value_history(raw)
-        .groupBy(date_of("valid_from").alias("load_date"))
-        .agg(F.count_if(is_first).alias("first_versions"), F.count_if(~is_first).alias("revised_versions"))
+    kinds = {
+        "first_versions": previous.isNull(),
+        "unchanged_versions": values == previous,
+        "revised_versions": values != previous,
+        "late_versions": F.datediff(load_date, date_of("recorded_at")) > FETCH_WINDOW_DAYS,
+    }
+    counted = versions.groupBy(load_date.alias("load_date")).agg(
+        F.count("*").alias("versions"), *[F.count_if(condition).alias(name) for name, condition in kinds.items()]
     )
-    counts = stored.join(versions, "load_date", "left").join(changes, "load_date", "left").fillna(0)
-    return counts.select(
-        "load_date",
-        "total_rows",
-        "unusable_rows",
-        (F.col("total_rows") - F.col("unusable_rows") - F.col("versions")).alias("surplus_rows"),
-        "first_versions",
-        (F.col("versions") - F.col("first_versions") - F.col("revised_versions")).alias("unchanged_versions"),
-        "revised_versions",
-        "late_versions",
+    surplus = F.col("total_rows") - F.col("unusable_rows") - F.col("versions")
+    return (
+        stored.join(counted, "load_date", "left")
+        .fillna(0)
+        .select("load_date", "total_rows", "unusable_rows", surplus.alias("surplus_rows"), *kinds)
     )
 
 

@@ -7,13 +7,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.functions.columns import any_of
 from skyledger.functions.conditions import LABELS
 from skyledger.marts.daily import DAILY
 from skyledger.marts.extreme import EXTREME, LEVELS
 from skyledger.marts.profile import PROFILE
-from skyledger.marts.staging import STAGING_VIEW
+from skyledger.marts.staging import STAGING_VIEW, describe_readings, stage
 from skyledger.marts.weekly import WEEKLY
 from skyledger.operators.combine import union_all
+from skyledger.operators.versions import usable_versions
 from skyledger.schemas import LONG, STRING, schema
 from skyledger.sources.tables import Layout, Warehouse
 
@@ -32,6 +34,14 @@ class Check:
     columns: tuple[str, ...]
     values: tuple[str, ...] = ()
 
+    @property
+    def judges_single_rows(self) -> bool:
+        return self.kind != "unique"
+
+    def row_fails(self) -> Column:
+        value = F.col(self.columns[0])
+        return value.isNull() if self.kind == "not_null" else ~value.isin(*self.values)
+
 
 def not_null(column: str) -> Check:
     """Fails once for every row with a null."""
@@ -101,33 +111,46 @@ def run_suite(models: Mapping[str, DataFrame], suite: Mapping[str, Sequence[Chec
     """
     parts = []
     for name, checks in suite.items():
-        value_checks = {check: _bad_values(check) for check in checks if check.kind != "unique"}
+        value_checks = {check: _bad_values(check) for check in checks if check.judges_single_rows}
         if value_checks:
             parts.append(_count_failures(name, models[name], value_checks))
         for check in checks:
-            if check.kind == "unique":
+            if not check.judges_single_rows:
                 combinations = models[name].groupBy(*check.columns).count()
                 parts.append(_count_failures(name, combinations, {check: F.count_if(F.col("count") > 1)}))
     return union_all(parts).withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail"))
 
 
-def record_results(warehouse: Warehouse, models: Mapping[str, DataFrame]) -> SuiteOutcome:
-    """Run the declared tests, store their results, and log each of them and the verdict on the suite."""
-    results = warehouse.publish(RESULTS, run_suite(models))
+def record_results(warehouse: Warehouse, raw: DataFrame, marts: Mapping[str, DataFrame]) -> SuiteOutcome:
+    """Test staging over ``raw`` and the marts, store the results, and log each one and the overall verdict."""
+    results = warehouse.publish(RESULTS, run_suite({STAGING_VIEW: staging_to_test(raw), **marts}))
     tests = results.collect()
-    for test in tests:
-        level = logging.WARNING if test.failures else logging.INFO
-        log.log(level, "%s: %s(%s) on %s, %d failures", test.status, test.test, test.column_names, test.model, test.failures)
+    for model, test, columns, failures, status in tests:
+        level = logging.WARNING if failures else logging.INFO
+        log.log(level, "%s: %s(%s) on %s, %d failures", status, test, columns, model, failures)
     outcome = SuiteOutcome(results, failed_tests=sum(test.failures > 0 for test in tests))
-    log.info("Suite %s: %d of %d tests failed", "passed" if outcome.passed else "failed", outcome.failed_tests, len(tests))
+    verdict = "passed" if outcome.passed else "failed"
+    log.info("Suite %s: %d of %d tests failed", verdict, outcome.failed_tests, len(tests))
     return outcome
 
 
+def staging_to_test(raw: DataFrame, checks: Sequence[Check] = SUITE[STAGING_VIEW]) -> DataFrame:
+    """Rows that give ``checks`` the same failures as staging over ``raw`` does.
+
+    Every staged row is one of the described versions. If no version at all fails a test of single rows, no
+    winner can, and one narrow scan has done the work of resolving the versions of the whole store.
+    """
+    if all(check.judges_single_rows for check in checks):
+        versions = describe_readings(usable_versions(raw))
+        if versions.where(any_of(check.row_fails() for check in checks)).count() == 0:
+            return versions.limit(0)
+    return stage(raw)
+
+
 def _bad_values(check: Check) -> Column:
-    value = F.col(check.columns[0])
     if check.kind == "not_null":
-        return F.count_if(value.isNull())
-    return F.count_distinct(F.when(~value.isin(*check.values), value))
+        return F.count_if(check.row_fails())
+    return F.count_distinct(F.when(check.row_fails(), F.col(check.columns[0])))
 
 
 def _count_failures(model: str, rows: DataFrame, counters: Mapping[Check, Column]) -> DataFrame:

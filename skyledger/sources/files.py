@@ -6,37 +6,51 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder on any Hadoop-compatible file system."""
+    """A folder on any Hadoop-compatible file system.
+
+    A note is a small JSON object. It is kept in two files that are written in turns, so a writer that is
+    stopped halfway leaves the previous content readable, also where renaming is not atomic.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
-        self._jvm = spark._jvm
-        self._hadoop_path = self._jvm.org.apache.hadoop.fs.Path
+        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._file_system = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
-
-    def has(self, name: str) -> bool:
-        return self._file_system.exists(self._child(name))
+        if self._file_system.getUri().getScheme() == "file":
+            # The local file system keeps checksums in a second file, which a stop could leave out of step.
+            self._file_system = self._file_system.getRawFileSystem()
 
     def matching(self, pattern: str) -> list[str]:
-        """The names of the entries directly inside the folder that match a glob pattern."""
-        return [entry.getPath().getName() for entry in self._file_system.globStatus(self._child(pattern)) or ()]
+        """The paths, relative to the folder, that match a glob pattern."""
+        depth = pattern.count("/") + 1
+        found = self._file_system.globStatus(self._child(pattern)) or ()
+        return ["/".join(entry.getPath().toString().split("/")[-depth:]) for entry in found]
+
+    def read_note(self, name: str) -> dict:
+        """The last completely written content of a note; empty if there is none."""
+        return self._newest(name)["content"]
 
-    def write_note(self, name: str, content: dict | None = None) -> None:
-        stream = self._file_system.create(self._child(name), True)
+    def write_note(self, name: str, content: dict) -> None:
+        turn = self._newest(name)["turn"] + 1
+        stream = self._file_system.create(self._child(f"{name}.{turn % 2}.json"), True)
         try:
-            stream.write(json.dumps(content or {}).encode())
+            stream.write(json.dumps({"turn": turn, "content": content}, indent=1).encode())
         finally:
             stream.close()
 
-    def read_note(self, name: str) -> dict:
-        """The content of a note; empty if it is missing or its writer was stopped halfway."""
-        if not self.has(name):
-            return {}
-        stream = self._file_system.open(self._child(name))
+    def _newest(self, name: str) -> dict:
+        copies = filter(None, (self._read_json(f"{name}.{slot}.json") for slot in (0, 1)))
+        return max(copies, key=lambda copy: copy["turn"], default={"turn": 0, "content": {}})
+
+    def _read_json(self, name: str) -> dict | None:
+        path = self._child(name)
+        if not self._file_system.exists(path):
+            return None
+        stream = self._file_system.open(path)
         try:
             return json.loads(bytes(stream.readAllBytes()))
         except json.JSONDecodeError:
-            return {}
+            return None
         finally:
             stream.close()
 

@@ -3,20 +3,45 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger import schemas
+from skyledger.sources.stores import AUDIT, RAW
+from skyledger.sources.tables import MONTH, Table
 
 INPUT_SCHEMAS = {
     "cities": schemas.CITIES,
     "api_responses": schemas.RESPONSES,
     "reading_feed": schemas.FEED,
-    "raw_weather": schemas.RAW_READINGS,
-    "audit_weather": schemas.AUDIT_READINGS,
+    RAW.name: schemas.RAW_READINGS,
+    AUDIT.name: schemas.AUDIT_READINGS,
 }
 
+_STORES = {RAW.name: RAW, AUDIT.name: AUDIT}
+
 
 def input_path(data_dir: str, table: str) -> str:
     return f"{data_dir}/{table}.parquet"
 
 
 def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read an input table with its fixed schema; partition columns, if it has any, follow the others."""
+    """Read an input table with its fixed schema; partition columns, if it has any, follow the others.
+
+    Where the data folder is also a warehouse, its two stores take the place of the files of their names.
+    """
+    if table in _STORES and (store := Table(spark, data_dir, _STORES[table])).exists():
+        return store.scan().select(*INPUT_SCHEMAS[table].names, MONTH)
     return spark.read.schema(INPUT_SCHEMAS[table]).parquet(input_path(data_dir, table))
+
+
+def read_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_input(spark, data_dir, RAW.name)
+
+
+def read_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_input(spark, data_dir, AUDIT.name)
+
+
+def read_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_input(spark, data_dir, "cities")
+
+
+def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_input(spark, data_dir, "api_responses")

@@ -1,17 +1,25 @@
 """Partitioned Parquet tables whose writes can be repeated after a stop at any point.
 
-The tables are plain folders that any Parquet reader understands. Each has one writer at a time.
+Spark writes every load into a new folder, such as
+
+    raw_weather/load_id=run-2025-03-01/attempt=5f0c19aa/record_yyyymm=202502/
+
+and the folder counts only once the table's note of current folders names it. So readers never see half a
+write, a failed job leaves the table as it was, and no stored data file is ever changed or deleted. Each table
+has one writer at a time.
 """
 
+import re
 import secrets
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skyledger.functions.times import year_month
+from skyledger.operators.combine import outside, within
 from skyledger.schemas import INT, STRING, schema, types_of
 from skyledger.session import scratch_path
 from skyledger.sources.files import Folder
@@ -20,13 +28,13 @@ MONTH = "record_yyyymm"
 DAY = "record_day"
 LOAD_ID = "load_id"
 
+_ATTEMPT = "attempt"
+_CURRENT = "_current"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_CREATED = "_created"
-_PENDING = "_pending"
 
 
-class TableNotReady(RuntimeError):
-    """The table was never completely written, or a rewrite of it is under way or was interrupted."""
+class MissingTable(RuntimeError):
+    """No write to the table has finished yet."""
 
 
 @dataclass(frozen=True)
@@ -34,7 +42,7 @@ class Layout:
     """How a table is stored.
 
     Rows are ordered by ``order_by`` within each file. If ``split_on`` names a date or timestamp column,
-    there is one folder per month of it, and with ``by_day`` one per day inside each month.
+    there is one partition per month of it, and with ``by_day`` one per day inside each month.
     """
 
     name: str
@@ -53,6 +61,11 @@ class Layout:
         parts = {MONTH: year_month, DAY: F.dayofmonth}
         return [parts[name](time_column or self.split_on).alias(name) for name in self.partition_columns]
 
+    def partition_name(self, *values: int | str | None) -> str:
+        """Partitions are named by their folders, such as ``record_yyyymm=202502``."""
+        pairs = zip(self.partition_columns, values)
+        return "/".join(f"{name}={_NULL_PARTITION if value is None else value}" for name, value in pairs)
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """The declared columns of ``rows``, in the declared order and types."""
         casts = [f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in self.schema]
@@ -60,43 +73,43 @@ class Layout:
 
 
 class Table:
-    """One table of a warehouse. Partitions are named by their folders, such as ``record_yyyymm=202502``."""
+    """One table of a warehouse."""
 
     def __init__(self, spark: SparkSession, root: str, layout: Layout):
         self.spark = spark
         self.layout = layout
         self.folder = Folder(spark, f"{root}/{layout.name}")
-        self._staging_path = f"{root}/_staging/{layout.name}"
 
     def exists(self) -> bool:
-        return self.folder.has(_CREATED) or bool(self._staging.read_note(_PENDING))
+        return bool(self.folder.read_note(_CURRENT))
 
     def prepare(self) -> "Table":
-        """Create the table empty if it is missing and finish an interrupted rewrite; stored rows stay."""
-        self._publish_staged()
-        self._mark_created()
+        """Create the table, empty, if it is missing; stored rows stay."""
+        if not self.exists():
+            self._switch_folders(added=[])
         return self
 
     def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
         """The declared columns of the whole table, or of some partitions without listing the others."""
-        return self.scan(partitions).select(*self.layout.schema.names)
+        return self.scan(partitions).drop(LOAD_ID, *self.layout.partition_columns)
 
     def scan(self, partitions: Sequence[str] | None = None) -> DataFrame:
-        """Like :meth:`read`, with the id of the load that appended each row and the partition columns."""
-        if not self.folder.has(_CREATED) or self._staging.read_note(_PENDING):
-            raise TableNotReady(f"{self.folder.path} is not completely written; run its job first.")
-        if partitions is None:
-            return self._load(self.folder.path, [self.folder.path])
-        stored = [f"{self.folder.path}/{partition}" for partition in partitions if self.folder.has(partition)]
-        return self._load(self.folder.path, stored)
+        """Like :meth:`read`, with the id of the load that wrote each row and the partition columns."""
+        if not self.exists():
+            raise MissingTable(f"{self.folder.path} has not been written; run its job first.")
+        return self._load(self.current_folders(partitions))
 
     def read_matching(self, scope: DataFrame) -> DataFrame:
         """The stored rows that match a row of ``scope``, as in :meth:`merge`."""
-        return self.read(self.partitions_of(scope)).join(scope, scope.columns, "left_semi")
+        return within(self.read(self.partitions_of(scope)), scope)
+
+    def read_dates(self, days: DataFrame) -> DataFrame:
+        """The whole partitions that hold the ``record_date`` of any row of ``days``."""
+        return self.read(self.partitions_of(days, "record_date"))
 
     def read_load(self, load_id: str) -> DataFrame:
         """The rows that one load appended, with the partition columns."""
-        return self.scan().where(F.col(LOAD_ID) == load_id).drop(LOAD_ID)
+        return self._load(self._folders_of_load(load_id)).drop(LOAD_ID)
 
     def partitions_of(self, rows: DataFrame, time_column: str | None = None) -> list[str] | None:
         """The partitions that the times in ``rows`` fall into, or None if the table is not split.
@@ -106,111 +119,77 @@ class Table:
         if self.layout.split_on is None:
             return None
         periods = rows.select(*self.layout.partition_values(time_column)).distinct().collect()
-        return sorted(self._partition_name(period) for period in periods)
-
-    def append(self, rows: DataFrame, load_id: str | None = None) -> str:
-        """Add rows in new files, without a shuffle and without touching stored ones; returns the load id."""
-        load_id = load_id or secrets.token_hex(16)
-        # A stopped job leaves finished task files under its attempt id, and the next job with the same
-        # id would commit them along with its own.
-        attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
-        tagged = self._with_partition_columns(rows).withColumn(LOAD_ID, F.lit(load_id))
-        self._ordered_writer(tagged).options(**attempt).mode("append").parquet(self.folder.path)
-        self._mark_created()
-        return load_id
+        return sorted(self.layout.partition_name(*period) for period in periods)
+
+    def append(self, rows: DataFrame, load_id: str) -> DataFrame:
+        """Add rows, without a shuffle, and return them as stored, with the partition columns."""
+        added = self._write(self._with_partition_columns(rows), load_id)
+        self._switch_folders(added)
+        return self._load(added).drop(LOAD_ID)
 
     def append_once(self, rows: DataFrame, load_id: str) -> None:
-        """Append a load exactly once: a repeated attempt adds only the rows that earlier ones left out."""
-        self._publish_staged()
-        attempted = f"_loads/{load_id}"
-        if self.folder.has(attempted):
-            stored = self.prepare().scan(self.partitions_of(rows)).where(F.col(LOAD_ID) == load_id)
-            rows = self.layout.conform(rows).exceptAll(self.layout.conform(stored))
-        self.folder.write_note(attempted)
-        self.append(rows, load_id)
+        """Append a load exactly once: repeating it adds only rows that the load did not have before."""
+        stored = self._folders_of_load(load_id)
+        if stored:
+            rows = self.layout.conform(rows).exceptAll(self.layout.conform(self._load(stored)))
+        self._switch_folders(self._write(self._with_partition_columns(rows), load_id))
 
     def replace(self, rows: DataFrame, partitions: Sequence[str] | None = None) -> None:
-        """Make ``rows`` the content of the whole table or of the given partitions.
-
-        Stored rows are overwritten only once their replacement is complete in a staging folder. So
-        ``rows`` may be derived from this table, a failed computation leaves it as it was, and a stop
-        during the overwrite is made good by the next writer.
-        """
-        self._publish_staged()
+        """Make ``rows``, which may be derived from this table, the content of all or the given partitions."""
+        superseded = self.current_folders(partitions)
         # Adaptive execution splits a large partition over many writers and merges small ones.
         balanced = self._with_partition_columns(rows).hint("rebalance", *self.layout.partition_columns)
-        writer = self._ordered_writer(balanced)
-        if partitions is None and not self.folder.has(_CREATED):
-            _overwrite(writer, self.folder.path)
-            self._mark_created()
-        else:
-            _overwrite(writer, self._staging_path)
-            self._staging.write_note(_PENDING, {"partitions": partitions})
-            self._publish_staged()
+        self._switch_folders(self._write(balanced, "rewrite"), superseded)
 
     def merge(self, rows: DataFrame, scope: DataFrame) -> None:
         """Replace the stored rows that match a row of ``scope`` by ``rows``; other partitions stay as they are.
 
         ``scope`` holds some of the table's columns, among them the one it is split on, and must cover all
-        of ``rows``. Stored rows in scope without a replacement are deleted.
+        of ``rows``. Stored rows in scope that have no replacement leave the table.
         """
         partitions = self.prepare().partitions_of(scope)
         if partitions != []:
-            kept = self.read(partitions).join(scope, scope.columns, "left_anti")
-            self.replace(kept.unionByName(self.layout.conform(rows)), partitions)
+            self.replace(outside(self.read(partitions), scope).unionByName(self.layout.conform(rows)), partitions)
 
-    @property
-    def _staging(self) -> Folder:
-        return Folder(self.spark, self._staging_path)
-
-    def _publish_staged(self) -> None:
-        staging = self._staging
-        pending = staging.read_note(_PENDING)
-        if not pending:
-            return
-        partitions = pending["partitions"]
-        writer = self._ordered_writer(self._load(staging.path, [staging.path]).drop(LOAD_ID))
-        _overwrite(writer, self.folder.path, only_written_partitions=partitions is not None)
-        for partition in partitions or ():
-            if self.folder.has(partition) and not staging.has(partition):
-                self._write_empty(partition)
-        self._mark_created()
-        staging.write_note(_PENDING, {})
-
-    def _mark_created(self) -> None:
-        if self.folder.has(_CREATED):
-            return
-        if not self.folder.matching("[^_.]*"):
-            # Without rows there is no file to tell other readers the schema, so leave an empty one.
-            self._write_empty(self._partition_name([0] * len(self.layout.partition_columns)))
-        self.folder.write_note(_CREATED)
-
-    def _write_empty(self, partition: str) -> None:
-        nothing = self._load(self.folder.path, []).select(*self.layout.schema.names)
-        _overwrite(nothing.write, f"{self.folder.path}/{partition}")
-
-    def _load(self, base_path: str, paths: Sequence[str]) -> DataFrame:
-        extra = {LOAD_ID: STRING, **dict.fromkeys(self.layout.partition_columns, INT)}
-        stored = schema(**types_of(self.layout.schema), **extra)
-        reader = self.spark.read.schema(stored)
-        return reader.option("basePath", base_path).parquet(*paths) if paths else reader.parquet()
+    def current_folders(self, partitions: Sequence[str] | None = None) -> list[str]:
+        """The folders, relative to the table's own, that hold all or the given partitions now."""
+        folders = self.folder.read_note(_CURRENT).get("folders", [])
+        return folders if partitions is None else [name for name in folders if name.endswith(tuple(partitions))]
+
+    def superseded_folders(self) -> list[str]:
+        """The folders that replaced and abandoned writes have left, for a retention job to remove."""
+        current = set(self.current_folders())
+        return [name for name in self._data_folders(f"{LOAD_ID}=*/{_ATTEMPT}=*") if name not in current]
+
+    def _folders_of_load(self, load_id: str) -> list[str]:
+        return [name for name in self.current_folders() if name.startswith(f"{LOAD_ID}={load_id}/")]
 
     def _with_partition_columns(self, rows: DataFrame) -> DataFrame:
         return self.layout.conform(rows).select("*", *self.layout.partition_values())
 
-    def _ordered_writer(self, rows: DataFrame) -> DataFrameWriter:
-        partition_columns = self.layout.partition_columns
+    def _write(self, rows: DataFrame, load_id: str) -> list[str]:
+        if not re.fullmatch(r"[\w.-]+", load_id, re.ASCII):
+            raise ValueError(f"A load id names a folder, so it cannot be {load_id!r}.")
+        target, partition_columns = f"{LOAD_ID}={load_id}/{_ATTEMPT}={secrets.token_hex(8)}", self.layout.partition_columns
         ordered = rows.sortWithinPartitions(*partition_columns, *self.layout.order_by)
-        return ordered.write.partitionBy(*partition_columns)
-
-    def _partition_name(self, values: Sequence[int | None]) -> str:
-        pairs = zip(self.layout.partition_columns, values)
-        return "/".join(f"{name}={_NULL_PARTITION if value is None else value}" for name, value in pairs)
-
-
-def _overwrite(writer: DataFrameWriter, path: str, only_written_partitions: bool = False) -> None:
-    mode = "dynamic" if only_written_partitions else "static"
-    writer.mode("overwrite").option("partitionOverwriteMode", mode).parquet(path)
+        ordered.write.partitionBy(*partition_columns).parquet(f"{self.folder.path}/{target}")
+        return self._data_folders(target)
+
+    def _data_folders(self, target: str) -> list[str]:
+        return self.folder.matching("/".join([target, *[f"{name}=*" for name in self.layout.partition_columns]]))
+
+    def _switch_folders(self, added: Sequence[str], superseded: Sequence[str] = ()) -> None:
+        folders = sorted(set(self.current_folders()).difference(superseded).union(added))
+        self.folder.write_note(_CURRENT, {"schema": self.layout.schema.simpleString(), "folders": folders})
+
+    def _load(self, folders: Sequence[str]) -> DataFrame:
+        in_path = {LOAD_ID: STRING, _ATTEMPT: STRING, **dict.fromkeys(self.layout.partition_columns, INT)}
+        stored = schema(**types_of(self.layout.schema), **in_path)
+        if not folders:
+            nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in stored]
+            return self.spark.range(0).selectExpr(*nulls).limit(0).drop(_ATTEMPT)
+        reader = self.spark.read.schema(stored).option("basePath", self.folder.path)
+        return reader.parquet(*[f"{self.folder.path}/{name}" for name in folders]).drop(_ATTEMPT)
 
 
 @dataclass(frozen=True)

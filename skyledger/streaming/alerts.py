@@ -12,8 +12,10 @@ from skyledger.functions.times import add_hours, clock_hour, date_of
 from skyledger.marts.daily import summarise_days
 from skyledger.marts.extreme import EXTREME, EXTREME_RAIN_MM, HEAVY_RAIN_MM, find_extreme_days
 from skyledger.marts.staging import describe_readings
-from skyledger.plans.incremental import stored_readings_on, touched_days
+from skyledger.operators.combine import within
+from skyledger.operators.days import recompute_days, touched_days
 from skyledger.schemas import DATE, DOUBLE, LONG, STRING, TIMESTAMP, schema
+from skyledger.session import cached
 from skyledger.sources.messages import message_readings
 from skyledger.sources.tables import Layout, Warehouse
 from skyledger.streaming.feed import FEED_READINGS, latest_messages
@@ -41,31 +43,40 @@ RAIN_ALERTS = Layout(
 
 def update_extreme_alerts(warehouse: Warehouse, checked: DataFrame, _load_id: str) -> None:
     """Step: keep one row for every day, finished or not, that breaks a threshold as things stand."""
-    days = touched_days(message_readings(checked))
-    staged = describe_readings(latest_messages(stored_readings_on(warehouse[FEED_READINGS], days)))
-    warehouse[EXTREME_ALERTS].merge(find_extreme_days(summarise_days(staged)), days)
+    with cached(touched_days(message_readings(checked))) as days:
+        daily = recompute_days(warehouse[FEED_READINGS].read_dates(days), days, _summarise_messages)
+        warehouse[EXTREME_ALERTS].merge(find_extreme_days(daily), days)
 
 
 def update_rain_alerts(warehouse: Warehouse, checked: DataFrame, _load_id: str) -> None:
     """Step: keep one row for every 24-hour window, starting on any hour, whose rain is heavy or extreme."""
     # A reading counts in windows that start on its date or the one before, and those reach into the next date.
-    start_days = _with_adjacent(touched_days(message_readings(checked)), -1)
-    readings = latest_messages(stored_readings_on(warehouse[FEED_READINGS], _with_adjacent(start_days, 1)))
-    alerts = heavy_rain_windows(readings).join(start_days, start_days.columns, "left_semi")
-    warehouse[RAIN_ALERTS].merge(alerts, start_days)
+    with cached(_with_adjacent(touched_days(message_readings(checked)), -1)) as start_days:
+        covered_days = _with_adjacent(start_days, 1)
+        hours = recompute_days(warehouse[FEED_READINGS].read_dates(covered_days), covered_days, _rain_per_hour)
+        warehouse[RAIN_ALERTS].merge(within(_heavy_windows(hours), start_days), start_days)
 
 
-def heavy_rain_windows(readings: DataFrame) -> DataFrame:
-    """The sliding windows over one reading per time whose rain passes the heavy threshold."""
-    total = F.col("total_mm")
-    hours = (
-        readings.where(F.col("precipitation_mm").isNotNull())
+def _summarise_messages(readings: DataFrame) -> DataFrame:
+    return summarise_days(describe_readings(latest_messages(readings)))
+
+
+def _rain_per_hour(readings: DataFrame) -> DataFrame:
+    return (
+        latest_messages(readings)
+        .where(F.col("precipitation_mm").isNotNull())
         .groupBy("city", clock_hour("recorded_at").alias("hour"))
         .agg(F.count("*").alias("readings"), exact_sum("precipitation_mm").alias("total_mm"))
+        .withColumn("record_date", date_of("hour"))
     )
+
+
+def _heavy_windows(hours: DataFrame) -> DataFrame:
+    """The sliding windows over hourly totals whose rain passes the heavy threshold."""
+    total = F.col("total_mm")
     # With a day's hours in one task, their 24 copies each are summed before the next shuffle.
     return (
-        hours.repartition("city", date_of("hour"))
+        hours.repartition("city", "record_date")
         .withColumn("hours_before", F.explode(F.sequence(F.lit(0), F.lit(RAIN_WINDOW_HOURS - 1))))
         .groupBy("city", add_hours("hour", -F.col("hours_before")).alias("window_start"))
         .agg(F.sum("readings").alias("readings"), exact_sum(total).alias("total_mm"))

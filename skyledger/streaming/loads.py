@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from skyledger.marts.daily import DAILY, summarise_days
-from skyledger.marts.staging import stage
-from skyledger.plans.incremental import stored_readings_on, touched_days
+from skyledger.marts.daily import DAILY, daily_from_raw
+from skyledger.operators.days import recompute_days, touched_days
 from skyledger.plans.ingest import ingest
 from skyledger.session import cached
 from skyledger.sources.stores import RAW
@@ -32,6 +31,6 @@ def start_daily_summary(versions: DataFrame, warehouse: Warehouse, trigger: Trig
     def update(batch: DataFrame, load_id: str) -> None:
         warehouse[RAW].append_once(batch, load_id)
         with cached(touched_days(batch)) as days:
-            warehouse[DAILY].merge(summarise_days(stage(stored_readings_on(warehouse[RAW], days))), days)
+            warehouse[DAILY].merge(recompute_days(warehouse[RAW].read_dates(days), days, daily_from_raw), days)
 
     return start_job(versions, warehouse, "daily_summary", update, trigger)

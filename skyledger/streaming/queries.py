@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.exact import round_float
 from skyledger.marts.daily import DAILY
-from skyledger.marts.staging import read_staged
+from skyledger.marts.staging import stage_by_city
 from skyledger.operators.combine import union_all
 from skyledger.operators.versions import merge_versions
 from skyledger.schemas import HOUR_KEY, RAW_READINGS, READING_VALUES
-from skyledger.sources.inputs import read_input
+from skyledger.sources.inputs import read_audit, read_cities, read_raw
 from skyledger.sources.stores import AUDIT, RAW, import_audit, was_loaded
 from skyledger.sources.tables import Layout, Warehouse
 from skyledger.streaming import alerts, feed, monitoring
@@ -24,7 +24,7 @@ from skyledger.streaming.runner import replay_in_order, stream_input
 
 def stream_response_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load responses as they land into two empty stores, and show each hour's first and current version."""
-    warehouse, cities = Warehouse.in_scratch(spark), read_input(spark, data_dir, "cities")
+    warehouse, cities = Warehouse.in_scratch(spark), read_cities(spark, data_dir)
 
     def catch_up(responses: DataFrame) -> None:
         start_response_ingest(responses, cities, warehouse).awaitTermination()
@@ -60,7 +60,7 @@ def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_feed_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert live messages into the table of current readings, where the latest version of an hour wins."""
     warehouse = Warehouse.in_scratch(spark)
-    feed.seed_current(warehouse, read_staged(spark, data_dir))
+    feed.seed_current(warehouse, stage_by_city(read_raw(spark, data_dir)))
     _run_feed(warehouse, data_dir, feed.upsert_current)
     from_feed = F.col("message_id").isNotNull().alias("from_feed")
     current = _final(warehouse, feed.CURRENT_READINGS)
@@ -70,14 +70,14 @@ def stream_feed_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_feed_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the first live message of each new hour to the audit trail, and return the rows it gained."""
     warehouse = Warehouse.in_scratch(spark)
-    import_audit(warehouse, read_input(spark, data_dir, "audit_weather"))
+    import_audit(warehouse, read_audit(spark, data_dir))
     _replay_feed(warehouse, data_dir, feed.audit_messages)
     return warehouse[AUDIT].scan().where(was_loaded()).select(F.col("source_id").alias("message_id"), *RAW_READINGS.names)
 
 
 def stream_daily_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each day's summary once, at 06:00 UTC the next morning, and set aside later messages."""
-    warehouse, cities = Warehouse.in_scratch(spark), read_input(spark, data_dir, "cities")
+    warehouse, cities = Warehouse.in_scratch(spark), read_cities(spark, data_dir)
 
     def catch_up(messages: DataFrame) -> None:
         for query in start_daily_close(messages, cities, warehouse):
@@ -103,7 +103,7 @@ def stream_rolling_rain_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late live readings arrive, by country and hour of observation."""
-    warehouse, cities = Warehouse.in_scratch(spark), read_input(spark, data_dir, "cities")
+    warehouse, cities = Warehouse.in_scratch(spark), read_cities(spark, data_dir)
     monitoring.start_lateness(stream_input(spark, data_dir, "reading_feed"), cities, warehouse).awaitTermination()
     return _final(warehouse, monitoring.LATENESS)
 
@@ -117,12 +117,12 @@ def stream_feed_silences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _run_feed(warehouse: Warehouse, data_dir: str, *steps: feed.Step) -> None:
     spark = warehouse.spark
-    messages, cities = stream_input(spark, data_dir, "reading_feed"), read_input(spark, data_dir, "cities")
+    messages, cities = stream_input(spark, data_dir, "reading_feed"), read_cities(spark, data_dir)
     feed.start_feed(messages, cities, warehouse, steps).awaitTermination()
 
 
 def _replay_feed(warehouse: Warehouse, data_dir: str, *steps: feed.Step) -> None:
-    cities = read_input(warehouse.spark, data_dir, "cities")
+    cities = read_cities(warehouse.spark, data_dir)
 
     def catch_up(messages: DataFrame) -> None:
         feed.start_feed(messages, cities, warehouse, steps).awaitTermination()
