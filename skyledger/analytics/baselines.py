@@ -4,13 +4,12 @@ The windows here run over daily or weekly rows of one city, whose number the cal
 however many readings and versions the city has.
 """
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from skyledger.functions.columns import one_row_each
-from skyledger.functions.exact import SCALE, exact_difference, rounded_mean, thousandths
+from skyledger.functions.exact import SCALE, exact_difference, exact_mean, rounded_mean, thousandths
+from skyledger.functions.expressions import Sql, as_columns, literal, named, one_row_each, only_if, struct, window
 from skyledger.marts.weekly import WEEK_KEY
-from skyledger.operators.series import calendar_window
+from skyledger.operators.series import EARLIER_ROWS, calendar_window
 from skyledger.schemas import DAY_KEY, PLACE
 
 # Each departure: the daily column, and the decimals to which the profile mart rounds its mean.
@@ -31,101 +30,89 @@ LOCAL_PERCENTILES = {"max_temp_c": 95, "total_precipitation_mm": 95, "avg_wind_s
 
 def latest_day_departures(daily: DataFrame) -> DataFrame:
     """Each city's last day minus its all-time profile, and the share of its days that were cooler."""
-    place, temp = Window.partitionBy(*PLACE), F.col("avg_temp_c")
-    departures = [
-        exact_difference(column, rounded_mean(column, decimals, over=place)).alias(name)
+    place = window(PLACE)
+    departures = {
+        name: exact_difference(column, rounded_mean(column, decimals, over=place))
         for name, (column, decimals) in _DEPARTURES.items()
-    ]
-    cooler_days = F.when(temp.isNotNull(), F.rank().over(place.orderBy(temp.asc_nulls_last())) - 1)
-    return (
-        daily.select(
-            *DAY_KEY,
-            *departures,
-            F.try_divide(100.0 * cooler_days, F.count(temp).over(place)).alias("warmer_than_pct"),
-            F.max("record_date").over(place).alias("last_date"),
-        )
-        .where(F.col("record_date") == F.col("last_date"))
-        .drop("last_date")
+    }
+    cooler_days = only_if("avg_temp_c IS NOT NULL", f"rank() OVER {window(PLACE, 'avg_temp_c NULLS LAST')} - 1")
+    compared = named(
+        **departures,
+        warmer_than_pct=f"try_divide(100 * {cooler_days}, count(avg_temp_c) OVER {place})",
+        last_date=f"max(record_date) OVER {place}",
     )
+    return daily.select(*DAY_KEY, *compared).where("record_date = last_date").drop("last_date")
 
 
 def temperature_z_scores(daily: DataFrame, days: int = 30, min_days: int = 10, limit: float = 3.0) -> DataFrame:
     """Each day's temperature in standard deviations from the mean of the ``days`` dates before it."""
-    baseline, temp = calendar_window(PLACE, -days, -1), thousandths("avg_temp_c")
-    enough = F.count(temp).over(baseline) >= min_days
-    scored = daily.select(
-        *DAY_KEY,
-        "avg_temp_c",
-        F.count(temp).over(baseline).alias("baseline_days"),
-        F.when(enough, F.avg(temp).over(baseline) / SCALE).alias("baseline_mean_c"),
-        F.when(enough, F.stddev_samp(temp).over(baseline) / SCALE).alias("baseline_stddev_c"),
-    ).withColumn("z_score", F.try_divide(F.col("avg_temp_c") - F.col("baseline_mean_c"), "baseline_stddev_c"))
-    return scored.withColumn("is_anomaly", F.coalesce(F.abs("z_score") > limit, F.lit(False)))
+    before = calendar_window(PLACE, -days, -1)
+    count = f"count(avg_temp_c) OVER {before}"
+    spread = f"stddev_samp({thousandths('avg_temp_c')}) OVER {before} / {SCALE}"
+    baseline = named(
+        baseline_days=count,
+        baseline_mean_c=only_if(f"{count} >= {min_days}", exact_mean("avg_temp_c", over=before)),
+        baseline_stddev_c=only_if(f"{count} >= {min_days}", spread),
+    )
+    return (
+        daily.select(*DAY_KEY, "avg_temp_c", *baseline)
+        .selectExpr("*", "try_divide(avg_temp_c - baseline_mean_c, baseline_stddev_c) AS z_score")
+        .selectExpr("*", f"(abs(z_score) > {literal(limit)}) IS TRUE AS is_anomaly")
+    )
 
 
 def unusual_weekly_changes(weekly: DataFrame, min_weeks: int = 5, limit: int = 4) -> DataFrame:
     """Flag temperature changes more than ``limit`` median absolute deviations from the city's median change."""
-    city, delta, mad = Window.partitionBy("city"), thousandths("wow_temp_delta_c"), F.col("mad")
-    deviation = F.abs(delta - F.col("median"))
-    can_judge = (F.col("weeks") >= min_weeks) & (mad > 0)
+    city, delta = window(["city"]), thousandths("wow_temp_delta_c")
+    deviation = f"abs({delta} - usual)"
+    verdict = named(
+        median_delta_c=f"usual / {SCALE}",
+        mad_c=f"mad / {SCALE}",
+        is_anomaly=only_if(f"week_count >= {min_weeks} AND mad > 0", f"{deviation} > {literal(limit)} * mad"),
+    )
     return (
-        weekly.where(F.col("wow_temp_delta_c").isNotNull())
-        .withColumns({"median": F.median(delta).over(city), "weeks": F.count("*").over(city)})
-        .withColumn("mad", F.median(deviation).over(city))
-        .select(
-            *WEEK_KEY,
-            "wow_temp_delta_c",
-            (F.col("median") / SCALE).alias("median_delta_c"),
-            (mad / SCALE).alias("mad_c"),
-            F.when(can_judge, deviation > limit * mad).alias("is_anomaly"),
-        )
+        weekly.where("wow_temp_delta_c IS NOT NULL")
+        .withColumns(as_columns(usual=f"median({delta}) OVER {city}", week_count=f"count(*) OVER {city}"))
+        .withColumns(as_columns(mad=f"median({deviation}) OVER {city}"))
+        .select(*WEEK_KEY, "wow_temp_delta_c", *verdict)
     )
 
 
 def broken_records(daily: DataFrame, min_history: int = 30) -> DataFrame:
     """The days on which a measure beat all of at least ``min_history`` earlier values, with the old record."""
-    earlier = Window.partitionBy(*PLACE).orderBy("record_date").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = window(PLACE, "record_date", EARLIER_ROWS)
 
-    def standing(measure: str, direction: int) -> Column:
-        value = F.col(measure)
+    def standing(measure: str, direction: int) -> Sql:
         # The least struct is the best value, and among equals the earliest.
-        entry = F.struct((-direction * value).alias("merit"), value.alias("value"), F.col("record_date").alias("day"))
-        return F.when(F.count(value).over(earlier) >= min_history, F.min(F.when(value.isNotNull(), entry)).over(earlier))
+        entry = struct(merit=f"{literal(-direction)} * {measure}", amount=measure, set_on="record_date")
+        best = f"min({only_if(f'{measure} IS NOT NULL', entry)}) OVER {earlier}"
+        return only_if(f"count({measure}) OVER {earlier} >= {min_history}", best)
 
     records = {f"{measure}_record": standing(measure, direction) for measure, direction in RECORD_DIRECTIONS.items()}
     measures = {
-        measure: {"new_record": F.col(measure), "direction": F.lit(direction), "record": F.col(f"{measure}_record")}
+        measure: {"new_record": measure, "direction": literal(direction), "record": f"{measure}_record"}
         for measure, direction in RECORD_DIRECTIONS.items()
     }
+    beaten = named(previous_record="record.amount", previous_record_date="record.set_on")
     return (
-        daily.withColumns(records)
-        .select(*DAY_KEY, one_row_each("measure", measures))
-        .where(F.col("direction") * (F.col("new_record") - F.col("record.value")) > 0)
-        .select(
-            *DAY_KEY,
-            "measure",
-            "new_record",
-            F.col("record.value").alias("previous_record"),
-            F.col("record.day").alias("previous_record_date"),
-        )
+        daily.withColumns(as_columns(**records))
+        .selectExpr(*DAY_KEY, one_row_each("measure", measures))
+        .where("direction * (new_record - record.amount) > 0")
+        .select(*DAY_KEY, "measure", "new_record", *beaten)
     )
 
 
 def locally_extreme_days(daily: DataFrame, min_days: int = 30) -> DataFrame:
     """The days beyond the city's own nearest-rank percentile of a measure."""
-    measures = {
-        measure: {"day_value": F.col(measure), "percentile": F.lit(percentile)}
-        for measure, percentile in LOCAL_PERCENTILES.items()
-    }
-    group, value, threshold = Window.partitionBy(*PLACE, "measure"), F.col("day_value"), F.col("threshold")
-    is_threshold = F.col("position") == F.ceil(F.col("percentile") * F.col("days") / 100)
+    measures = {name: {"day_value": name, "percent": literal(percent)} for name, percent in LOCAL_PERCENTILES.items()}
+    group, in_order = window((*PLACE, "measure")), window((*PLACE, "measure"), "day_value")
+    at_percentile = only_if("place = ceil(percent * day_count / 100)", "day_value")
     return (
-        daily.repartition(*PLACE)
-        .select(*DAY_KEY, one_row_each("measure", measures))
-        .where(value.isNotNull())
-        .withColumns({"position": F.row_number().over(group.orderBy(value)), "days": F.count("*").over(group)})
-        .where(F.col("days") >= min_days)
-        .withColumn("threshold", F.max(F.when(is_threshold, value)).over(group))
-        .where(F.when(F.col("percentile") < 50, value < threshold).otherwise(value > threshold))
-        .select(*DAY_KEY, "measure", value, threshold)
+        daily.selectExpr(*DAY_KEY, one_row_each("measure", measures))
+        .where("day_value IS NOT NULL")
+        .withColumns(as_columns(place=f"row_number() OVER {in_order}", day_count=f"count(*) OVER {group}"))
+        .where(f"day_count >= {min_days}")
+        .withColumns(as_columns(threshold=f"max({at_percentile}) OVER {group}"))
+        .where("if(percent < 50, day_value < threshold, day_value > threshold)")
+        .select(*DAY_KEY, "measure", "day_value", "threshold")
     )

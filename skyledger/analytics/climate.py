@@ -1,11 +1,12 @@
 """What is typical for a city: by hour of the day, by month, from year to year and from one day to the next."""
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from skyledger.functions.conditions import dominant_label
 from skyledger.functions.exact import exact_difference, exact_mean, exact_sum, rounded_mean
-from skyledger.marts.daily import is_rainy_day
+from skyledger.functions.expressions import Sql, named, only_if, window
+from skyledger.marts.daily import IS_RAINY_DAY
+from skyledger.operators.series import value_range
 from skyledger.schemas import PLACE
 
 
@@ -14,79 +15,80 @@ def monthly_normals(daily: DataFrame) -> DataFrame:
 
     The quantiles are exact, which is cheap since a group holds at most 31 days per year.
     """
-    quantiles = F.percentile("avg_temp_c", [0.1, 0.5, 0.9])
-    return daily.groupBy(*PLACE, "record_month").agg(
-        F.count("*").alias("day_count"),
-        F.size(F.collect_set("record_year")).cast("long").alias("year_count"),
-        exact_mean("avg_temp_c").alias("mean_temp_c"),
-        quantiles[0].alias("p10_temp_c"),
-        quantiles[1].alias("median_temp_c"),
-        quantiles[2].alias("p90_temp_c"),
-        exact_mean("total_precipitation_mm").alias("mean_daily_precipitation_mm"),
-        (100.0 * F.count_if(is_rainy_day()) / F.count("*")).alias("rainy_days_pct"),
+    quantiles = "percentile(avg_temp_c, array(0.1, 0.5, 0.9))"
+    normals = named(
+        day_count="count(*)",
+        year_count="bigint(size(collect_set(record_year)))",
+        mean_temp_c=exact_mean("avg_temp_c"),
+        p10_temp_c=f"{quantiles}[0]",
+        median_temp_c=f"{quantiles}[1]",
+        p90_temp_c=f"{quantiles}[2]",
+        mean_daily_precipitation_mm=exact_mean("total_precipitation_mm"),
+        rainy_days_pct=f"100 * count_if({IS_RAINY_DAY}) / count(*)",
     )
+    return daily.groupBy(*PLACE, "record_month").agg(*normals)
 
 
 def typical_day(staged: DataFrame) -> DataFrame:
     """Mean conditions, chance of rain and most common weather for each hour of the day."""
-    rain = F.col("precipitation_mm")
-    return staged.groupBy(*PLACE, "record_hour").agg(
-        F.count("*").alias("readings"),
-        exact_mean("temperature_c").alias("mean_temp_c"),
-        exact_mean("humidity_pct").alias("mean_humidity_pct"),
-        exact_mean("wind_speed_kmh").alias("mean_wind_speed_kmh"),
-        F.try_divide(100.0 * F.count_if(rain > 0), F.count(rain)).alias("rain_chance_pct"),
-        dominant_label("weather_description").alias("dominant_weather"),
+    figures = named(
+        readings="count(*)",
+        mean_temp_c=exact_mean("temperature_c"),
+        mean_humidity_pct=exact_mean("humidity_pct"),
+        mean_wind_speed_kmh=exact_mean("wind_speed_kmh"),
+        rain_chance_pct="try_divide(100 * count_if(precipitation_mm > 0), count(precipitation_mm))",
+        dominant_weather=dominant_label("weather_description"),
     )
+    return staged.groupBy(*PLACE, "record_hour").agg(*figures)
 
 
 def year_over_year(daily: DataFrame) -> DataFrame:
     """Monthly temperature and rain against the same month exactly one year earlier."""
-    months = daily.groupBy(*PLACE, "record_year", "record_month").agg(
-        F.count("*").alias("day_count"),
-        rounded_mean("avg_temp_c", 2).alias("avg_temp_c"),
-        exact_sum("total_precipitation_mm").alias("total_precipitation_mm"),
-    )
-    year_before = Window.partitionBy(*PLACE, "record_month").orderBy("record_year").rangeBetween(-1, -1)
+    year_before = window((*PLACE, "record_month"), "record_year", value_range(-1, -1))
 
-    def prior(column: str) -> Column:
-        return F.max(column).over(year_before)
+    def prior(column: str) -> Sql:
+        return f"max({column}) OVER {year_before}"
 
-    return months.select(
-        "*",
-        F.coalesce(prior("day_count"), F.lit(0)).alias("prior_day_count"),
-        exact_difference("avg_temp_c", prior("avg_temp_c")).alias("yoy_temp_delta_c"),
-        exact_difference("total_precipitation_mm", prior("total_precipitation_mm")).alias("yoy_precipitation_delta_mm"),
+    figures = named(
+        day_count="count(*)",
+        avg_temp_c=rounded_mean("avg_temp_c", 2),
+        total_precipitation_mm=exact_sum("total_precipitation_mm"),
+    )
+    changes = named(
+        prior_day_count=f"coalesce({prior('day_count')}, 0)",
+        yoy_temp_delta_c=exact_difference("avg_temp_c", prior("avg_temp_c")),
+        yoy_precipitation_delta_mm=exact_difference("total_precipitation_mm", prior("total_precipitation_mm")),
     )
+    return daily.groupBy(*PLACE, "record_year", "record_month").agg(*figures).select("*", *changes)
 
 
 def linear_trend(daily: DataFrame) -> DataFrame:
     """The least-squares line through each city's daily temperatures, by calendar day, in one aggregation."""
-    temp = F.col("avg_temp_c")
-    day = F.when(temp.isNotNull(), F.unix_date("record_date"))
-    varies = F.min(temp) < F.max(temp)
-    slope = F.when(varies, F.regr_slope(temp, day)).when(F.count(temp) >= 2, 0.0)
-    return daily.groupBy(*PLACE).agg(
-        F.count(temp).alias("day_count"),
-        slope.alias("slope_c_per_day"),
-        (exact_mean(temp) - slope * (F.avg(day) - F.min(day))).alias("start_temp_c"),
-        F.when(varies, F.regr_r2(temp, day)).alias("r_squared"),
+    day = only_if("avg_temp_c IS NOT NULL", "unix_date(record_date)")
+    varies = "min(avg_temp_c) < max(avg_temp_c)"
+    slope = f"CASE WHEN {varies} THEN regr_slope(avg_temp_c, {day}) WHEN count(avg_temp_c) >= 2 THEN 0e0 END"
+    line = named(
+        day_count="count(avg_temp_c)",
+        slope_c_per_day=slope,
+        start_temp_c=f"{exact_mean('avg_temp_c')} - {slope} * (avg({day}) - min({day}))",
+        r_squared=only_if(varies, f"regr_r2(avg_temp_c, {day})"),
     )
+    return daily.groupBy(*PLACE).agg(*line)
 
 
 def transition_probabilities(daily: DataFrame) -> DataFrame:
     """For each country, how often each dominant weather follows another on the next date."""
-    in_order = Window.partitionBy(*PLACE).orderBy("record_date")
-    pairs = daily.select(
-        "country",
-        F.lag("dominant_weather").over(in_order).alias("from_weather"),
-        F.col("dominant_weather").alias("to_weather"),
-        F.datediff("record_date", F.lag("record_date").over(in_order)).alias("days_apart"),
+    in_order = window(PLACE, "record_date")
+    steps = named(
+        from_weather=f"lag(dominant_weather) OVER {in_order}",
+        to_weather="dominant_weather",
+        days_apart=f"datediff(record_date, lag(record_date) OVER {in_order})",
     )
-    counts = (
-        pairs.where(F.col("days_apart") == 1)
+    from_total = f"sum(transition_count) OVER {window(['country', 'from_weather'])}"
+    return (
+        daily.select("country", *steps)
+        .where("days_apart = 1")
         .groupBy("country", "from_weather", "to_weather")
-        .agg(F.count("*").alias("transition_count"))
+        .agg(*named(transition_count="count(*)"))
+        .selectExpr("*", f"transition_count / {from_total} AS probability")
     )
-    from_total = F.sum("transition_count").over(Window.partitionBy("country", "from_weather"))
-    return counts.withColumn("probability", F.col("transition_count") / from_total)

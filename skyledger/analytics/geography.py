@@ -2,13 +2,14 @@
 
 from itertools import product
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from skyledger.functions.exact import SCALE, thousandths
-from skyledger.functions.geo import is_on_earth
+from skyledger.functions.expressions import Sql, as_columns, listed, literal, named, only_if
+from skyledger.functions.geo import IS_ON_EARTH
 from skyledger.marts.extreme import HEAVY_RAIN_MM
-from skyledger.operators.components import label_components
+from skyledger.operators.combine import within
+from skyledger.operators.components import connected_components
 from skyledger.operators.neighbours import nearest_neighbours
 from skyledger.schemas import PLACE
 from skyledger.session import materialize
@@ -31,31 +32,25 @@ def compare_with_neighbours(daily: DataFrame, cities: DataFrame, tolerance_c: fl
     """Each listed city's daily temperature against the median of its neighbours', if at least two have one."""
     # Linking each city to itself as well brings its own row and its neighbours' together in one pass.
     links = find_neighbours(cities).select("city", "neighbour").union(cities.select("city", "city"))
-    listed = daily.join(cities, list(PLACE), "left_semi").select(
-        F.col("city").alias("neighbour"), "record_date", thousandths("avg_temp_c").alias("temp")
+    temperatures = daily.join(cities.select(*PLACE), list(PLACE)).selectExpr(
+        "city AS neighbour", "record_date", f"{thousandths('avg_temp_c')} AS temp"
     )
-    is_own = F.col("city") == F.col("neighbour")
-    theirs = F.when(~is_own, F.col("temp"))
-    days = (
-        listed.join(links, "neighbour")
-        .groupBy("city", "record_date")
-        .agg(
-            F.bool_or(is_own).alias("has_row"),
-            F.max(F.when(is_own, F.col("temp"))).alias("own"),
-            F.count(theirs).alias("neighbour_count"),
-            F.when(F.count(theirs) >= 2, F.median(theirs)).alias("median"),
-        )
+    theirs = only_if("city != neighbour", "temp")
+    gathered = named(
+        has_row="bool_or(city = neighbour)",
+        own=f"max({only_if('city = neighbour', 'temp')})",
+        neighbour_count=f"count({theirs})",
+        usual=only_if(f"count({theirs}) >= 2", f"median({theirs})"),
     )
-    difference = (F.col("own") - F.col("median")) / SCALE
-    return days.where("has_row").select(
-        "city",
-        "record_date",
-        (F.col("own") / SCALE).alias("avg_temp_c"),
-        "neighbour_count",
-        (F.col("median") / SCALE).alias("neighbour_median_c"),
-        difference.alias("difference_c"),
-        (F.abs(difference) > tolerance_c).alias("is_suspect"),
+    compared = named(
+        avg_temp_c=f"own / {SCALE}",
+        neighbour_count="neighbour_count",
+        neighbour_median_c=f"usual / {SCALE}",
+        difference_c=f"(own - usual) / {SCALE}",
+        is_suspect=f"abs(own - usual) / {SCALE} > {literal(tolerance_c)}",
     )
+    days = temperatures.join(links, "neighbour").groupBy("city", "record_date").agg(*gathered)
+    return days.where("has_row").select("city", "record_date", *compared)
 
 
 def rain_systems(daily: DataFrame, cities: DataFrame) -> DataFrame:
@@ -64,35 +59,38 @@ def rain_systems(daily: DataFrame, cities: DataFrame) -> DataFrame:
     The graph is built over occupied cells, not cities: a date has at most 65,160 nodes with 13 edges each,
     however many cities there are. A system is named by its first date and the least city on that date.
     """
-    heavy_days = daily.where(F.col("total_precipitation_mm") > HEAVY_RAIN_MM)
-    located = heavy_days.join(cities.where(is_on_earth()), list(PLACE)).select(
-        "city",
-        "record_date",
-        F.datediff("record_date", F.lit("0001-01-01")).cast("long").alias("day"),
-        (F.floor("lat") + 90).alias("row"),
-        F.pmod(F.floor("lon"), F.lit(_LON_CELLS)).alias("column"),
+    cell = {"day_no": "bigint(unix_date(record_date))", "lat_no": "floor(lat) + 90", "lon_no": "floor(lon)"}
+    located = (
+        daily.where(f"total_precipitation_mm > {HEAVY_RAIN_MM}")
+        .join(cities.where(IS_ON_EARTH), list(PLACE))
+        .select("city", "record_date", *named(**cell))
     )
-    members = materialize(located.withColumn("node", _node()), "heavy-rain-days")
-
-    cells = members.select("day", "row", "column", "node").distinct()
-    adjacent = F.explode(F.array(*[_node(*step) for step in _FORWARD_STEPS]))
-    edges = cells.select(
-        F.floor(F.col("day") / _DATES_PER_BLOCK).alias("block"), F.col("node").alias("a"), adjacent.alias("b")
-    ).join(cells.select(F.col("node").alias("b")), "b", "left_semi")
-    labelled = label_components(members.select("city", "record_date", "node"), edges)
-
-    systems = labelled.groupBy("component").agg(
-        F.min("record_date").alias("system_start_date"),
-        F.min(F.struct("record_date", "city"))["city"].alias("system_city"),
-        F.max("record_date").alias("system_end_date"),
-        F.count("*").alias("system_size"),
-        F.count_distinct("city").alias("system_city_count"),
+    members = materialize(located.withColumns(as_columns(node=_node())), "heavy-rain-days")
+    first_day, last_day = members.selectExpr("coalesce(min(day_no), 0)", "coalesce(max(day_no), 0)").first()
+
+    cells = members.select(*cell, "node").distinct()
+    steps = cells.selectExpr(
+        f"(day_no - {literal(first_day)}) div {_DATES_PER_BLOCK} AS block",
+        "node AS a",
+        f"explode(array({listed(_node(*step) for step in _FORWARD_STEPS)})) AS b",
     )
-    return labelled.join(systems, "component").drop("component", "node")
+    edges = within(steps, cells.selectExpr("node AS b"))
+    components = connected_components(edges, blocks=(last_day - first_day) // _DATES_PER_BLOCK + 1)
+    labelled = members.join(components, "node", "left").selectExpr(
+        "city", "record_date", "coalesce(component, node) AS component"
+    )
+    extent = named(
+        system_start_date="min(record_date)",
+        system_city="min(struct(record_date, city)).city",
+        system_end_date="max(record_date)",
+        system_size="count(*)",
+        system_city_count="count(DISTINCT city)",
+    )
+    return labelled.join(labelled.groupBy("component").agg(*extent), "component").drop("component")
 
 
-def _node(days: int = 0, north: int = 0, east: int = 0) -> Column:
+def _node(days: int = 0, north: int = 0, east: int = 0) -> Sql:
     """The number of the cell and date at the given steps from a row's own; null beyond a pole."""
-    row = F.col("row") + north
-    column = F.pmod(F.col("column") + east, F.lit(_LON_CELLS))
-    return F.when(row.between(0, _LAT_CELLS - 1), ((F.col("day") + days) * _LAT_CELLS + row) * _LON_CELLS + column)
+    row, column = f"(lat_no + {north})", f"pmod(lon_no + {east}, {_LON_CELLS})"
+    number = f"((day_no + {days}) * {_LAT_CELLS} + {row}) * {_LON_CELLS} + {column}"
+    return only_if(f"{row} >= 0 AND {row} < {_LAT_CELLS}", number)

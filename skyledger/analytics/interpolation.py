@@ -1,31 +1,30 @@
 """A regular hourly temperature series, with short gaps bridged."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from skyledger.functions.times import MICROS_PER_HOUR, add_hours, clock_hour
+from skyledger.functions.expressions import as_columns, named
+from skyledger.functions.times import MICROS_PER_HOUR, add_hours
 from skyledger.operators.series import block_window, in_time_blocks
 from skyledger.schemas import HOUR_KEY
 
 
 def fill_short_gaps(staged: DataFrame, max_hours_apart: int = 6) -> DataFrame:
     """Every on-the-hour temperature, plus linearly interpolated ones between two that are close enough."""
-    temp, step, hours = F.col("temperature_c"), F.col("step"), F.col("hours_to_next")
-    anchors = staged.where(temp.isNotNull() & (F.col("recorded_at") == clock_hour("recorded_at")))
-    to_next = {
-        "hours_to_next": ((F.lead("instant").over(block_window()) - F.col("instant")) / MICROS_PER_HOUR).cast("int"),
-        "rise": F.lead(temp).over(block_window()) - temp,
-    }
-    last_step = F.when(hours <= max_hours_apart, hours - 1).otherwise(0)
+    measured = staged.where("temperature_c IS NOT NULL").select(*HOUR_KEY, "temperature_c")
+    to_next = as_columns(
+        hours_apart=f"(lead(instant) OVER {block_window()} - instant) div {MICROS_PER_HOUR}",
+        rise=f"lead(temperature_c) OVER {block_window()} - temperature_c",
+    )
+    hour = named(
+        recorded_at=f"if(step = 0, recorded_at, {add_hours('recorded_at', 'step')})",
+        temperature_c="if(step = 0, temperature_c, temperature_c + rise * step / hours_apart)",
+        is_filled="step > 0",
+    )
     return (
-        in_time_blocks(anchors.select(*HOUR_KEY, temp), hours_ahead=max_hours_apart)
+        in_time_blocks(measured, hours_ahead=max_hours_apart)
+        .where(f"instant % {MICROS_PER_HOUR} = 0")
         .withColumns(to_next)
         .where("is_own")
-        .withColumn("step", F.explode(F.sequence(F.lit(0), last_step)))
-        .select(
-            "city",
-            add_hours("recorded_at", step).alias("recorded_at"),
-            F.when(step == 0, temp).otherwise(temp + F.col("rise") * step / hours).alias("temperature_c"),
-            (step > 0).alias("is_filled"),
-        )
+        .selectExpr("*", f"explode(sequence(0, if(hours_apart <= {max_hours_apart}, hours_apart - 1, 0))) AS step")
+        .select("city", *hour)
     )

@@ -2,15 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from skyledger.functions.columns import first_match, one_row_each
 from skyledger.functions.exact import SCALE, exact_sum, thousandths
+from skyledger.functions.expressions import Sql, as_columns, first_match, named, one_row_each, struct, window
 from skyledger.functions.times import MICROS_PER_HOUR
-from skyledger.marts.daily import is_rainy_day
+from skyledger.marts.daily import IS_RAINY_DAY
 from skyledger.marts.extreme import HEAVY_RAIN_MM
-from skyledger.operators.series import block_window, date_runs, in_time_blocks, number_sessions
+from skyledger.operators.series import block_window, date_runs, in_time_blocks, number_sessions, value_range
 from skyledger.schemas import DAY_KEY, HOUR_KEY, PLACE
 
 ACCUMULATION_HOURS = (1, 3, 6, 24, 72)
@@ -18,52 +17,44 @@ ACCUMULATION_HOURS = (1, 3, 6, 24, 72)
 
 def spell_statistics(daily: DataFrame) -> DataFrame:
     """Per city, the number and lengths of its runs of wet and of dry dates; unknown rain ends a run."""
-    days = daily.select(
-        *DAY_KEY,
-        first_match({"wet": is_rainy_day(), "dry": ~is_rainy_day()}).alias("kind"),
-        (F.col("record_date") == F.max("record_date").over(Window.partitionBy(*PLACE))).alias("is_last_day"),
+    described = named(
+        kind=first_match({"wet": IS_RAINY_DAY, "dry": f"NOT {IS_RAINY_DAY}"}),
+        is_last_day=f"record_date = max(record_date) OVER {window(PLACE)}",
     )
-    spells = date_runs(days.where(F.col("kind").isNotNull()), (*PLACE, "kind"), F.max("is_last_day").alias("is_running"))
-    length = F.col("day_count")
-    return spells.groupBy(*PLACE, "kind").agg(
-        F.count("*").alias("spell_count"),
-        F.avg(length).alias("mean_days"),
-        F.max(length).alias("longest_days"),
-        F.min_by("start_date", F.struct(-length, "start_date")).alias("longest_start_date"),
-        F.max(F.when(F.col("is_running"), length).otherwise(0)).alias("current_days"),
+    days = daily.select(*DAY_KEY, *described).where("kind IS NOT NULL")
+    figures = named(
+        spell_count="count(*)",
+        mean_days="avg(day_count)",
+        longest_days="max(day_count)",
+        longest_start_date="min_by(start_date, struct(-day_count, start_date))",
+        current_days="max(if(is_running, day_count, 0))",
     )
+    return date_runs(days, (*PLACE, "kind"), is_running="bool_or(is_last_day)").groupBy(*PLACE, "kind").agg(*figures)
 
 
 def group_rain_events(staged: DataFrame, max_dry_hours: int = 6) -> DataFrame:
     """Wet readings at most ``max_dry_hours`` apart as one event, so a storm across midnight is measured whole."""
-    rain = F.col("precipitation_mm")
     # The least struct is the wettest reading, and among equals the earliest.
-    wettest = F.struct((-rain).alias("merit"), rain.alias("peak_mm"), F.col("recorded_at").alias("peak_at"))
-    parts_of_days = (
-        staged.where(rain > 0)
-        .groupBy("city", "record_date", F.floor(F.col("record_hour") / max_dry_hours))
-        .agg(
-            F.min("recorded_at").alias("first_at"),
-            F.max("recorded_at").alias("last_at"),
-            F.count("*").alias("wet_readings"),
-            exact_sum(rain).alias("total_mm"),
-            F.min(wettest).alias("wettest"),
-        )
+    peak = struct(merit="-precipitation_mm", peak_mm="precipitation_mm", peak_at="recorded_at")
+    of_part = named(
+        first_at="min(recorded_at)",
+        last_at="max(recorded_at)",
+        wet_readings="count(*)",
+        total_mm=exact_sum("precipitation_mm"),
+        peak=f"min({peak})",
     )
-    return (
-        number_sessions(parts_of_days, ["city"], max_dry_hours)
-        .groupBy("city", "session")
-        .agg(
-            F.min("first_at").alias("started_at"),
-            F.max("last_at").alias("ended_at"),
-            F.sum("wet_readings").alias("wet_readings"),
-            exact_sum("total_mm").alias("total_mm"),
-            F.min("wettest")["peak_mm"].alias("peak_mm"),
-            F.min("wettest")["peak_at"].alias("peak_at"),
-        )
-        .withColumn("is_heavy", F.col("total_mm") > HEAVY_RAIN_MM)
-        .drop("session")
+    of_event = named(
+        started_at="min(first_at)",
+        ended_at="max(last_at)",
+        wet_readings="sum(wet_readings)",
+        total_mm=exact_sum("total_mm"),
+        peak_mm="min(peak).peak_mm",
+        peak_at="min(peak).peak_at",
+        is_heavy=f"{exact_sum('total_mm')} > {HEAVY_RAIN_MM}",
     )
+    wet = staged.where("precipitation_mm > 0")
+    parts = wet.groupBy("city", "record_date", *named(part_of_day=f"record_hour div {max_dry_hours}")).agg(*of_part)
+    return number_sessions(parts, ["city"], max_dry_hours).groupBy("city", "session").agg(*of_event).drop("session")
 
 
 def peak_accumulations(staged: DataFrame, window_hours: Sequence[int] = ACCUMULATION_HOURS) -> DataFrame:
@@ -71,31 +62,25 @@ def peak_accumulations(staged: DataFrame, window_hours: Sequence[int] = ACCUMULA
 
     A span's sum is the difference of two running totals, so its cost does not grow with its length.
     """
-    rain = staged.where(F.col("precipitation_mm").isNotNull()).select(
-        *HOUR_KEY, thousandths("precipitation_mm").alias("rain")
-    )
-
-    def within(aggregate: Column, hours: int) -> Column:
-        def up_to(offset: int) -> Column:
-            return aggregate.over(block_window().rangeBetween(Window.unboundedPreceding, offset))
+    rain = staged.where("precipitation_mm IS NOT NULL").selectExpr(*HOUR_KEY, f"{thousandths('precipitation_mm')} AS rain")
 
-        return up_to(0) - F.coalesce(up_to(-hours * MICROS_PER_HOUR), F.lit(0))
+    def in_last(hours: int, aggregate: Sql) -> Sql:
+        so_far, before = block_window(value_range(None, 0)), block_window(value_range(None, -hours * MICROS_PER_HOUR))
+        return f"({aggregate} OVER {so_far} - coalesce({aggregate} OVER {before}, 0))"
 
     # The least struct is the wettest span, and among equals the earliest.
     spans = {
-        f"span_{hours}": F.struct(
-            (-within(F.sum("rain"), hours)).alias("merit"),
-            F.col("recorded_at").alias("ended_at"),
-            within(F.count("*"), hours).alias("readings"),
+        f"span_{hours}": struct(
+            merit=f"-{in_last(hours, 'sum(rain)')}", ended_at="recorded_at", readings=in_last(hours, "count(*)")
         )
         for hours in window_hours
     }
     return (
         in_time_blocks(rain, hours_back=max(window_hours))
-        .withColumns(spans)
+        .withColumns(as_columns(**spans))
         .where("is_own")
         .groupBy("city")
-        .agg(*[F.min(name).alias(name) for name in spans])
-        .select("city", one_row_each("window_hours", {hours: {"peak": F.col(f"span_{hours}")} for hours in window_hours}))
-        .select("city", "window_hours", (-F.col("peak.merit") / SCALE).alias("peak_mm"), "peak.ended_at", "peak.readings")
+        .agg(*named(**{name: f"min({name})" for name in spans}))
+        .selectExpr("city", one_row_each("window_hours", {hours: {"peak": f"span_{hours}"} for hours in window_hours}))
+        .selectExpr("city", "window_hours", f"-peak.merit / {SCALE} AS peak_mm", "peak.ended_at", "peak.readings")
     )

@@ -1,9 +1,8 @@
 """Severe weather in summary: by country and month, by city, and as episodes."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from skyledger.functions.columns import first_match, one_row_each
+from skyledger.functions.expressions import first_match, literal, named, one_row_each, only_if
 from skyledger.functions.times import year_month
 from skyledger.marts.extreme import FLAGS, LEVELS, score_days
 from skyledger.operators.ranking import top_per_group
@@ -19,57 +18,47 @@ def severity_cube(daily: DataFrame) -> DataFrame:
 
     Days are first counted per city and month, so the four groupings and the distinct count work on those.
     """
-    score = F.col("severity_score")
     counts = {
-        "day_count": F.count("*"),
-        "normal_days": F.count_if(score == 0),
-        **{f"{level.lower()}_days": F.count_if(F.col("severity_level") == level) for level in LEVELS},
-        "unscored_days": F.count_if(score.isNull()),
+        "day_count": "count(*)",
+        "normal_days": "count_if(severity_score = 0)",
+        **{f"{level.lower()}_days": f"count_if(severity_level = {literal(level)})" for level in LEVELS},
+        "unscored_days": "count_if(severity_score IS NULL)",
     }
-    city_months = (
-        score_days(daily)
-        .groupBy(*PLACE, year_month("record_date").alias("record_yyyymm"))
-        .agg(*[count.alias(name) for name, count in counts.items()], F.max(score).alias("worst_score"))
+    totals = named(
+        grain=first_match({name: f"grouping_id() = {number}" for number, name in enumerate(_GRAINS)}),
+        **{name: f"sum({name})" for name in counts},
+        cities_affected=f"count(DISTINCT {only_if('worst_score > 0', 'city')})",
     )
-    grain = first_match({name: F.grouping_id() == number for number, name in enumerate(_GRAINS)})
     return (
-        city_months.cube("country", "record_yyyymm")
-        .agg(
-            grain.alias("grain"),
-            *[F.sum(name).alias(name) for name in counts],
-            F.count_distinct(F.when(F.col("worst_score") > 0, F.col("city"))).alias("cities_affected"),
-        )
-        .select("grain", "country", "record_yyyymm", *counts, "cities_affected")
+        score_days(daily)
+        .groupBy(*PLACE, *named(record_yyyymm=year_month("record_date")))
+        .agg(*named(**counts, worst_score="max(severity_score)"))
+        .cube("country", "record_yyyymm")
+        .agg(*totals)
+        .selectExpr("grain", "country", "record_yyyymm", *counts, "cities_affected")
     )
 
 
 def riskiest_cities(daily: DataFrame, per_country: int = 5, min_days: int = 30) -> DataFrame:
     """The cities of each country with the highest severity score per observed day."""
-    totals = (
-        score_days(daily)
-        .groupBy(*PLACE)
-        .agg(
-            F.count("*").alias("day_count"),
-            F.count_if(F.col("severity_score") > 0).alias("extreme_day_count"),
-            F.sum("severity_score").alias("severity_total"),
-        )
-        .where((F.col("day_count") >= min_days) & (F.col("extreme_day_count") > 0))
-        .withColumn("severity_per_day", F.col("severity_total") / F.col("day_count"))
-    )
-    ranked = top_per_group(totals, ["country"], [F.desc("severity_per_day"), "city"], per_country)
-    figures = ("day_count", "extreme_day_count", "severity_total", "severity_per_day")
-    return ranked.select("country", F.col("rank").alias("risk_rank"), "city", *figures)
+    figures = {
+        "day_count": "count(*)",
+        "extreme_day_count": "count_if(severity_score > 0)",
+        "severity_total": "sum(severity_score)",
+        "severity_per_day": "sum(severity_score) / count(*)",
+    }
+    totals = score_days(daily).groupBy(*PLACE).agg(*named(**figures))
+    candidates = totals.where(f"day_count >= {min_days} AND extreme_day_count > 0")
+    ranked = top_per_group(candidates, ["country"], ["severity_per_day DESC", "city"], per_country)
+    return ranked.selectExpr("country", "rank AS risk_rank", "city", *figures)
 
 
 def flag_episodes(extreme: DataFrame) -> DataFrame:
     """One row per flag and run of consecutive dates on which it was set, with the run's most severe day."""
-    flagged = (
-        extreme.select(*DAY_KEY, "severity_score", one_row_each("flag", {flag: {"is_set": F.col(flag)} for flag in FLAGS}))
-        .where("is_set")
-    )
+    flags = one_row_each("flag", {flag: {"is_set": flag} for flag in FLAGS})
     return date_runs(
-        flagged,
+        extreme.selectExpr(*DAY_KEY, "severity_score", flags).where("is_set"),
         (*PLACE, "flag"),
-        F.max("severity_score").alias("peak_score"),
-        F.min_by("record_date", F.struct(-F.col("severity_score"), "record_date")).alias("peak_date"),
+        peak_score="max(severity_score)",
+        peak_date="min_by(record_date, struct(-severity_score, record_date))",
     )

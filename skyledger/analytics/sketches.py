@@ -1,13 +1,12 @@
 """One-pass summaries of very large groups, from small states that merge across tasks."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from skyledger.functions.columns import one_row_each
 from skyledger.functions.conditions import LABELS, weather_label
+from skyledger.functions.expressions import listed, literal, named, only_if, struct
 from skyledger.functions.times import year_month
-from skyledger.operators.versions import has_hour_key
-from skyledger.schemas import HOUR_KEY, METRICS
+from skyledger.operators.versions import HAS_HOUR_KEY
+from skyledger.schemas import METRICS
 
 QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95, "p99": 0.99}
 
@@ -20,48 +19,41 @@ DISTINCT_REGISTER_BITS = 14
 
 def metric_percentiles(staged: DataFrame) -> DataFrame:
     """Approximate quantiles of every metric per country and month."""
-    summaries = [
-        F.struct(
-            F.count(metric).alias("value_count"),
-            F.percentile_approx(metric, list(QUANTILES.values()), QUANTILE_ACCURACY).alias("quantiles"),
-        ).alias(metric)
+    wanted = f"array({listed(map(literal, QUANTILES.values()))})"
+    summaries = {
+        metric: struct(value_count=f"count({metric})", cuts=f"approx_percentile({metric}, {wanted}, {QUANTILE_ACCURACY})")
         for metric in METRICS
-    ]
+    }
+    quantiles = [f"summary.cuts[{position}] AS {name}" for position, name in enumerate(QUANTILES)]
     return (
-        staged.groupBy("country", year_month("record_date").alias("record_yyyymm"))
-        .agg(*summaries)
+        staged.groupBy("country", *named(record_yyyymm=year_month("record_date")))
+        .agg(*named(**summaries))
         .unpivot(["country", "record_yyyymm"], list(METRICS), "metric", "summary")
-        .where(F.col("summary.value_count") > 0)
-        .select(
-            "country",
-            "record_yyyymm",
-            "metric",
-            "summary.value_count",
-            *[F.col("summary.quantiles")[position].alias(name) for position, name in enumerate(QUANTILES)],
-        )
+        .where("summary.value_count > 0")
+        .selectExpr("country", "record_yyyymm", "metric", "summary.value_count", *quantiles)
     )
 
 
 def version_overhead(raw: DataFrame) -> DataFrame:
     """Stored rows against estimated distinct hours and cities, per month and, as month 0, overall."""
-    months = (
-        raw.where(has_hour_key())
-        .groupBy(year_month("recorded_at").alias("month"))
-        .agg(
-            F.count("*").alias("rows"),
-            F.hll_sketch_agg(F.xxhash64(*HOUR_KEY), DISTINCT_REGISTER_BITS).alias("hours"),
-            F.hll_sketch_agg(F.xxhash64("city"), DISTINCT_REGISTER_BITS).alias("cities"),
-        )
+    sketches = named(
+        row_count="count(*)",
+        key_sketch=f"hll_sketch_agg(xxhash64(city, recorded_at), {DISTINCT_REGISTER_BITS})",
+        city_sketch=f"hll_sketch_agg(xxhash64(city), {DISTINCT_REGISTER_BITS})",
+    )
+    estimates = named(
+        stored_rows="sum(row_count)",
+        distinct_keys="hll_sketch_estimate(hll_union_agg(key_sketch))",
+        distinct_cities="hll_sketch_estimate(hll_union_agg(city_sketch))",
     )
     return (
-        months.withColumn("record_yyyymm", F.explode(F.array("month", F.lit(0))))
+        raw.where(HAS_HOUR_KEY)
+        .groupBy(*named(stored_month=year_month("recorded_at")))
+        .agg(*sketches)
+        .selectExpr("*", "explode(array(stored_month, 0)) AS record_yyyymm")
         .groupBy("record_yyyymm")
-        .agg(
-            F.sum("rows").alias("stored_rows"),
-            F.hll_sketch_estimate(F.hll_union_agg("hours")).alias("distinct_keys"),
-            F.hll_sketch_estimate(F.hll_union_agg("cities")).alias("distinct_cities"),
-        )
-        .withColumn("rows_per_key", F.col("stored_rows") / F.col("distinct_keys"))
+        .agg(*estimates)
+        .selectExpr("*", "stored_rows / distinct_keys AS rows_per_key")
     )
 
 
@@ -71,24 +63,19 @@ def dominant_conditions(staged: DataFrame) -> DataFrame:
     There are only about a hundred codes, so a counter for each is smaller than a heavy-hitter sketch
     would be, and the estimates have no error at all.
     """
-    month, code, readings = year_month("record_date").alias("record_yyyymm"), F.col("weather_code"), F.col("count")
-
-    def tally(label: str) -> Column:
-        total = F.sum(F.when(F.col("label") == label, readings).otherwise(0))
-        return F.struct(total.alias("readings"), F.lit(label).alias("name"))
-
-    top_label = F.greatest(*[tally(label) for label in LABELS])
-    top_code = F.max(F.when(code.isNotNull(), F.struct(readings.alias("readings"), code)))
+    tallies = [struct(n=f"sum(if(label = {label}, n, 0))", label=label) for label in map(literal, LABELS)]
+    top_label = f"greatest({listed(tallies)})"
+    top_code = f"max({only_if('weather_code IS NOT NULL', 'struct(n, weather_code)')})"
+    figures = named(
+        readings="sum(n)",
+        dominant_weather=f"{top_label}.label",
+        label_count=f"{top_label}.n",
+        dominant_code=f"{top_code}.weather_code",
+        code_count=f"{top_code}.n",
+    )
     return (
-        staged.groupBy("country", month, code)
-        .count()
-        .withColumn("label", weather_label(code))
+        staged.groupBy("country", "weather_code", *named(record_yyyymm=year_month("record_date")))
+        .agg(*named(n="count(*)", label=weather_label("weather_code")))
         .groupBy("country", "record_yyyymm")
-        .agg(
-            F.sum(readings).alias("readings"),
-            top_label["name"].alias("dominant_weather"),
-            top_label["readings"].alias("label_count"),
-            top_code["weather_code"].alias("dominant_code"),
-            top_code["readings"].alias("code_count"),
-        )
+        .agg(*figures)
     )

@@ -1,17 +1,47 @@
-"""Every ready-made query by name. Each is a function of a Spark session and a data folder."""
+"""Everything that can be asked for by name: the ready-made queries and the tables of a warehouse."""
 
 import inspect
 
 from skyledger.analytics import queries as analytics
 from skyledger.marts import queries as marts
+from skyledger.marts.catalog import MARTS
+from skyledger.marts.staging import publish_staging
 from skyledger.models import queries as models
 from skyledger.plans import queries as plans
+from skyledger.plans.daily_job import RUN_LOG
+from skyledger.plans.ingest import QUARANTINE
 from skyledger.quality import queries as quality
+from skyledger.quality.suite import RESULTS
+from skyledger.sources.stores import AUDIT, RAW, SET_ASIDE
+from skyledger.sources.tables import Table, Warehouse
 from skyledger.streaming import queries as streaming
+from skyledger.streaming.alerts import EXTREME_ALERTS, RAIN_ALERTS
+from skyledger.streaming.daily_close import CLOSED_DAYS, LATE_READINGS
+from skyledger.streaming.feed import CURRENT_READINGS, FEED_QUARANTINE, FEED_READINGS
+from skyledger.streaming.monitoring import CONTACTS, LATENESS, SILENCES
 
+# Each query is a function of a Spark session and a data folder.
 QUERIES = {
     name: function
     for module in (marts, plans, quality, analytics, models, streaming)
     for name, function in vars(module).items()
     if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
 }
+
+_BATCH_TABLES = (RAW, AUDIT, QUARANTINE, SET_ASIDE, *MARTS, RESULTS, RUN_LOG)
+_FEED_TABLES = (FEED_READINGS, FEED_QUARANTINE, CURRENT_READINGS, CLOSED_DAYS, LATE_READINGS)
+_WATCH_TABLES = (EXTREME_ALERTS, RAIN_ALERTS, LATENESS, CONTACTS, SILENCES)
+
+
+def stored_tables(warehouse: Warehouse) -> list[Table]:
+    """The tables that jobs have written to the warehouse so far."""
+    tables = [warehouse[layout] for layout in (*_BATCH_TABLES, *_FEED_TABLES, *_WATCH_TABLES)]
+    return [table for table in tables if table.exists()]
+
+
+def publish_views(warehouse: Warehouse) -> None:
+    """Make every stored table, and staging over the raw store, a view of the session under its name."""
+    for table in stored_tables(warehouse):
+        table.read().createOrReplaceTempView(table.layout.name)
+        if table.layout == RAW:
+            publish_staging(table.read())

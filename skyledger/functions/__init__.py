@@ -1 +1 @@
-"""Column expressions: exact arithmetic, calendar parts, weather labels, strict JSON and geometry."""
+"""Spark SQL expressions: exact arithmetic, calendar parts, weather labels, strict JSON and geometry."""

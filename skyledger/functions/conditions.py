@@ -1,9 +1,6 @@
 """Weather labels: from present-weather code to label, and the dominant label of a group."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from skyledger.functions.columns import ColumnOrName, any_of, as_column, first_match
+from skyledger.functions.expressions import Sql, any_of, first_match, listed, literal
 
 # WMO present-weather codes of each label, as inclusive ranges.
 CODE_RANGES = {
@@ -19,20 +16,21 @@ UNKNOWN = "Unknown"
 LABELS = (*CODE_RANGES, UNKNOWN)
 
 
-def weather_label(code: ColumnOrName) -> Column:
+def weather_label(code: Sql) -> Sql:
     """The label of a code; null and unassigned codes are 'Unknown'."""
-    code = as_column(code)
-    cases = {label: any_of(code.between(*span) for span in spans) for label, spans in CODE_RANGES.items()}
-    return first_match(cases).otherwise(UNKNOWN)
+    cases = {
+        label: any_of(f"{code} >= {low} AND {code} <= {high}" for low, high in ranges)
+        for label, ranges in CODE_RANGES.items()
+    }
+    return first_match(cases, otherwise=literal(UNKNOWN))
 
 
-def dominant_label(label: ColumnOrName) -> Column:
+def dominant_label(label: Sql) -> Sql:
     """Aggregate: the most frequent label, ties to the alphabetically first.
 
     One counter per label keeps the aggregation in generated code with fixed-width buffers, whereas
     ``mode`` would put a hash map into every group and fall back to sorting.
     """
-    label = as_column(label)
-    counts = {name: F.count_if(label == name) for name in sorted(LABELS)}
-    highest = F.greatest(*counts.values())
-    return first_match({name: count == highest for name, count in counts.items()})
+    names = [literal(name) for name in sorted(LABELS)]
+    counts = listed(f"count(CASE WHEN {label} = {name} THEN 1 END)" for name in names)
+    return f"elt(int(array_position(array({counts}), greatest({counts}))), {listed(names)})"

@@ -5,63 +5,78 @@ exactly on a tie. Summing doubles would let the order of the rows decide such ti
 whole thousandths instead, which is exact, independent of partitioning, and much cheaper than ``DECIMAL``.
 """
 
-from pyspark.sql import Column, WindowSpec
-from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
-from skyledger.functions.columns import ColumnOrName, as_column
+from skyledger.functions.expressions import Sql, literal, only_if
 
 SCALE = 1000
 
 
-def thousandths(value: ColumnOrName) -> Column:
+def thousandths(value: Sql) -> Sql:
     """``value`` as a whole number of thousandths, rounded half to even."""
-    return F.rint(as_column(value).cast("double") * SCALE).cast("long")
+    return f"bigint(rint(double({value}) * {SCALE}))"
 
 
-def round_float(value: ColumnOrName, decimals: int) -> Column:
+def round_float(value: Sql, decimals: int) -> Sql:
     """Round a measured or computed binary float half to even."""
-    factor = 10.0**decimals
-    return _without_negative_zero(F.rint(as_column(value).cast("double") * factor) / factor)
+    return _unscaled(f"double({value}) * 1e{decimals}", decimals)
 
 
-def round_ratio(numerator: Column, denominator: Column, decimals: int) -> Column:
+def round_ratio(numerator: Sql, denominator: Sql, decimals: int) -> Sql:
     """The quotient of two integers, rounded half to even; null if the denominator is zero.
 
     A single correctly rounded division lands on a half exactly when the true quotient does, as long as
     the scaled numerator stays below 2**52.
     """
-    factor = 10.0**decimals
-    return _without_negative_zero(F.rint(F.try_divide(numerator * factor, denominator)) / factor)
+    return _unscaled(f"try_divide(({numerator}) * 1e{decimals}, {denominator})", decimals)
 
 
-def round_exact(value: ColumnOrName, decimals: int) -> Column:
+def round_exact(value: Sql, decimals: int) -> Sql:
     """Round half to even on the decimal value: 23.125 gives 23.12 and 23.175 gives 23.18."""
-    return round_ratio(thousandths(value), F.lit(SCALE), decimals)
+    return round_ratio(thousandths(value), literal(SCALE), decimals)
 
 
-def exact_difference(left: ColumnOrName, right: ColumnOrName) -> Column:
-    return (thousandths(left) - thousandths(right)) / SCALE
+def exact_difference(left: Sql, right: Sql) -> Sql:
+    return f"(({thousandths(left)} - {thousandths(right)}) / {SCALE})"
 
 
-def exact_sum(value: ColumnOrName, over: WindowSpec | None = None) -> Column:
+def exact_sum(value: Sql, over: Sql | None = None) -> Sql:
     """The sum over a group or window; null if it holds only nulls."""
-    return _framed(F.sum(thousandths(value)), over) / SCALE
+    return f"({_aggregate('sum', thousandths(value), over)} / {SCALE})"
 
 
-def exact_mean(value: ColumnOrName, over: WindowSpec | None = None) -> Column:
+def exact_mean(value: Sql, over: Sql | None = None) -> Sql:
     """The unrounded mean over a group or window, the same in any row order."""
-    return _framed(F.avg(thousandths(value)), over) / SCALE
+    return f"({_aggregate('avg', thousandths(value), over)} / {SCALE})"
 
 
-def rounded_mean(value: ColumnOrName, decimals: int, over: WindowSpec | None = None) -> Column:
+def rounded_mean(value: Sql, decimals: int, over: Sql | None = None) -> Sql:
     """The mean over a group or window, rounded half to even on its exact value."""
-    total = _framed(F.sum(thousandths(value)), over)
-    return round_ratio(total, _framed(F.count(value), over) * SCALE, decimals)
+    total, count = _aggregate("sum", thousandths(value), over), _aggregate("count", value, over)
+    return round_ratio(total, f"{count} * {SCALE}", decimals)
 
 
-def _framed(aggregate: Column, over: WindowSpec | None) -> Column:
-    return aggregate if over is None else aggregate.over(over)
+def overflows(value: Sql, target: DecimalType) -> Sql:
+    """Whether a double is NaN, or too large for ``target`` once it is rounded half away from zero."""
+    return f"abs({value}) >= {literal((10**target.precision - 0.5) / 10**target.scale)}"
 
 
-def _without_negative_zero(value: Column) -> Column:
-    return value + 0.0
+def to_decimal(value: Sql, target: DecimalType) -> Sql:
+    """A double, as it is written in decimal, rounded half away from zero; null if it does not fit.
+
+    The result equals a cast's, but a cast prints every number as text first. A double is written as a tie
+    or more exactly if it is at least the double nearest to that tie, and one division gives that double.
+    """
+    below = f"floor(abs({value}) * 1e{target.scale})"
+    units = f"int(signum({value})) * ({below} + int(abs({value}) >= ({below} + 5e-1) / 1e{target.scale}))"
+    scaled = f"CAST({units} AS DECIMAL({target.precision}, 0)) * 1e-{target.scale}BD"
+    return only_if(f"NOT {overflows(value, target)}", f"CAST({scaled} AS {target.simpleString()})")
+
+
+def _aggregate(function: str, value: Sql, over: Sql | None) -> Sql:
+    return f"{function}({value})" if over is None else f"{function}({value}) OVER {over}"
+
+
+def _unscaled(scaled: Sql, decimals: int) -> Sql:
+    # Adding zero turns a negative zero into a plain one.
+    return f"(rint({scaled}) / 1e{decimals} + 0e0)"

@@ -1,22 +1,25 @@
-"""Positions and distances on a spherical Earth."""
+"""Positions and distances on a spherical Earth, for rows with ``lat`` and ``lon`` in degrees."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from collections.abc import Iterable
+
+from skyledger.functions.expressions import Sql, literal, sum_of
 
 EARTH_RADIUS_KM = 6371.0
 
+IS_ON_EARTH = "abs(lat) <= 90 AND abs(lon) <= 180"
 
-def is_on_earth() -> Column:
-    """Whether ``lat`` and ``lon`` are valid degrees."""
-    return F.col("lat").between(-90, 90) & F.col("lon").between(-180, 180)
+# The position on the unit sphere, where the poles and the 180th meridian need no special care.
+UNIT_VECTOR = {
+    "x": "cos(radians(lat)) * cos(radians(lon))",
+    "y": "cos(radians(lat)) * sin(radians(lon))",
+    "z": "sin(radians(lat))",
+}
 
 
-def unit_vector(lat: str, lon: str) -> dict[str, Column]:
-    """The position as ``x``, ``y`` and ``z`` on the unit sphere, where poles and meridians need no special care."""
-    north, east = F.radians(lat), F.radians(lon)
-    return {"x": F.cos(north) * F.cos(east), "y": F.cos(north) * F.sin(east), "z": F.sin(north)}
+def vector_length(components: Iterable[Sql]) -> Sql:
+    return f"sqrt({sum_of(f'({part}) * ({part})' for part in components)})"
 
 
-def great_circle_km(chord: Column) -> Column:
+def great_circle_km(chord: Sql) -> Sql:
     """The distance along the surface between two unit vectors that lie ``chord`` apart in a straight line."""
-    return 2 * EARTH_RADIUS_KM * F.asin(F.least(chord / 2, F.lit(1.0)))
+    return f"({literal(2 * EARTH_RADIUS_KM)} * asin(least(({chord}) / 2, 1e0)))"

@@ -1,46 +1,40 @@
 """Strict JSON parsing and the value rules that responses and live messages share."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from skyledger.functions.exact import overflows
+from skyledger.functions.expressions import Sql, listed, literal
+from skyledger.schemas import AUDIT_READINGS
 
-from skyledger.schemas import AUDIT_READINGS, BOOLEAN, STRING, schema
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "rest"}
+_ENVELOPE_START, _ENVELOPE_END = '{"enclosed":[', ',{"end_of_payload":"here"}]}'
 
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "unparsed",
-}
+_ISO_MINUTES = r"\A(?:(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d,)*+\z"
 
 
-def parse_object(text: Column, fields: T.StructType) -> Column:
+def parse_object(text: Sql, **field_types: str) -> Sql:
     """``text`` as a struct; null unless it is exactly one JSON object whose known fields have these types.
 
     On its own ``from_json`` stops after the first value and ignores the rest. Parsing the text inside an
-    envelope makes trailing content a syntax error or a second array element.
+    envelope makes trailing content a syntax error or an array element too many.
     """
-    envelope = schema(body=T.ArrayType(fields), closed=BOOLEAN, unparsed=STRING)
-    parsed = F.from_json(F.concat(F.lit('{"body":['), text, F.lit('],"closed":true}')), envelope, _STRICT_JSON)
-
-    def is_whole(result: Column) -> Column:
-        return result["unparsed"].isNull() & result["closed"] & (F.size(result["body"]) == 1)
-
+    fields = listed(f"{name}: {kind}" for name, kind in {**field_types, "end_of_payload": "STRING"}.items())
+    layout = literal(f"enclosed ARRAY<STRUCT<{fields}>>, rest STRING")
+    options = listed(literal(word) for option in _STRICT_JSON.items() for word in option)
+    enveloped = f"concat({literal(_ENVELOPE_START)}, {text}, {literal(_ENVELOPE_END)})"
+    is_whole = "it.rest IS NULL AND size(it.enclosed) = 2 AND get(it.enclosed, 1).end_of_payload IS NOT NULL"
     # Filtering a one-element array tests the parsed value without evaluating the parser again.
-    return F.get(F.filter(F.array(parsed), is_whole), 0)["body"][0]
+    return f"get(filter(array(from_json({enveloped}, {layout}, map({options}))), it -> {is_whole}), 0).enclosed[0]"
 
 
-def is_json_object(text: Column) -> Column:
-    """Whether ``text`` is exactly one JSON object, whatever it holds; false for null."""
-    return parse_object(text, schema(anything=STRING)).isNotNull()
+def are_iso_minutes(texts: Sql) -> Sql:
+    """Whether a text, or every text of an array, has the form ``yyyy-MM-ddTHH:mm``. Nulls pass."""
+    return f"concat_ws(',', {texts}, '') RLIKE {literal(_ISO_MINUTES)}"
 
 
-def overflows_audit_type(value: Column, column: str) -> Column:
-    """Whether ``value``, rounded half away from zero, is too large for that column of the audit trail."""
-    decimal = AUDIT_READINGS[column].dataType
-    first_too_large = (10**decimal.precision - 0.5) / 10**decimal.scale
-    return F.abs(value) >= first_too_large
+def overflows_audit_type(value: Sql, column: str) -> Sql:
+    """Whether ``value`` is too large for that column of the audit trail."""
+    return overflows(value, AUDIT_READINGS[column].dataType)
 
 
-def is_invalid_code(code: Column) -> Column:
+def is_invalid_code(code: Sql) -> Sql:
     """Whether a JSON number is anything but a whole 32-bit number."""
-    return (code != F.rint(code)) | ~code.between(-(2**31), 2**31 - 1)
+    return f"({code} != rint({code}) OR {code} < {-(2**31)} OR {code} >= {2**31})"

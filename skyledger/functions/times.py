@@ -1,16 +1,13 @@
 """Calendar and clock expressions on zone-less timestamps.
 
 Observation times are wall-clock times at UTC+3 and load times are UTC; both are ``TIMESTAMP_NTZ``.
-Nothing here passes through a zoned timestamp (as ``date_trunc``, ``timestamp_diff`` or a Python ``datetime``
-literal would), so the session's time zone and its daylight-saving gaps cannot shift a result.
+Nothing here passes through a zoned timestamp (as ``date_trunc`` or ``timestampdiff`` would), so the session's
+time zone and its daylight-saving gaps cannot shift a result.
 """
 
-from datetime import date, timedelta
+from datetime import date, datetime, time, timedelta
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from skyledger.functions.columns import ColumnOrName, as_column, quotient
+from skyledger.functions.expressions import Sql, literal
 
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_HOUR = 3600 * MICROS_PER_SECOND
@@ -22,78 +19,58 @@ OBSERVATION_UTC_OFFSET_HOURS = 3
 # A run fetches its own date and this many dates before it.
 FETCH_WINDOW_DAYS = 30
 
-_ISO_MINUTE = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d\z"
-
 
 def fetch_window_start(run_date: date) -> date:
     return run_date - timedelta(days=FETCH_WINDOW_DAYS)
 
 
-def timestamp_literal(moment: date) -> Column:
-    """A ``datetime``, or the midnight that starts a ``date``, as a zone-less literal."""
-    return F.lit(moment.isoformat()).cast("timestamp_ntz")
-
-
-def is_iso_minute(text: Column) -> Column:
-    """Whether ``text`` is a real moment written as ``yyyy-MM-ddTHH:mm``; false for null."""
-    return text.try_cast("timestamp_ntz").isNotNull() & text.rlike(_ISO_MINUTE)
-
-
-def date_of(moment: ColumnOrName) -> Column:
-    return as_column(moment).cast("date")
-
-
-def on_dates(moment: ColumnOrName, first: date, last: date) -> Column:
+def on_dates(moment: Sql, first: date, last: date) -> Sql:
     """Whether a timestamp falls on the dates ``first`` to ``last``, in a form that Parquet can skip by."""
-    moment = as_column(moment)
-    return (moment >= timestamp_literal(first)) & (moment < timestamp_literal(last + timedelta(days=1)))
+    start, end = datetime.combine(first, time.min), datetime.combine(last, time.max)
+    return f"({moment} >= {literal(start)} AND {moment} <= {literal(end)})"
 
 
-def year_month(moment: ColumnOrName) -> Column:
-    return F.year(moment) * 100 + F.month(moment)
+def year_month(moment: Sql) -> Sql:
+    return f"(year({moment}) * 100 + month({moment}))"
 
 
-def iso_day_of_week(day: ColumnOrName) -> Column:
+def iso_day_of_week(day: Sql) -> Sql:
     """Monday is 1 and Sunday is 7."""
-    return F.weekday(day) + 1
-
-
-def iso_year(day: ColumnOrName) -> Column:
-    return F.extract(F.lit("YEAROFWEEK"), as_column(day))
+    return f"(weekday({day}) + 1)"
 
 
-def week_start(day: ColumnOrName) -> Column:
+def week_start(day: Sql) -> Sql:
     """The Monday of the day's ISO week."""
-    return F.date_sub(day, F.weekday(day))
+    return f"date_sub({day}, weekday({day}))"
 
 
-def add_hours(moment: ColumnOrName, hours: Column | int) -> Column:
+def add_hours(moment: Sql, hours: Sql | int) -> Sql:
     """A timestamp, or the midnight that starts a date, moved by whole hours."""
-    return F.timestamp_add("HOUR", F.lit(hours), as_column(moment).cast("timestamp_ntz"))
+    return f"timestampadd(HOUR, {hours}, CAST({moment} AS TIMESTAMP_NTZ))"
 
 
-def clock_hour(moment: ColumnOrName) -> Column:
+def clock_hour(moment: Sql) -> Sql:
     """The start of the hour that holds ``moment``."""
-    return add_hours(date_of(moment), F.hour(moment))
+    return add_hours(f"date({moment})", f"hour({moment})")
 
 
-def observed_utc(recorded_at: ColumnOrName) -> Column:
+def observed_utc(recorded_at: Sql) -> Sql:
     """An observation time on the UTC clock that load times use."""
     return add_hours(recorded_at, -OBSERVATION_UTC_OFFSET_HOURS)
 
 
-def micros_between(start: ColumnOrName, end: ColumnOrName) -> Column:
-    return quotient(as_column(end) - as_column(start), F.expr("INTERVAL '0.000001' SECOND"))
+def micros_between(start: Sql, end: Sql) -> Sql:
+    return f"(({end} - {start}) div INTERVAL '0.000001' SECOND)"
 
 
-def whole_hours_between(start: ColumnOrName, end: ColumnOrName) -> Column:
-    return quotient(micros_between(start, end), MICROS_PER_HOUR)
+def whole_hours_between(start: Sql, end: Sql) -> Sql:
+    return f"({micros_between(start, end)} div {MICROS_PER_HOUR})"
 
 
-def hours_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+def hours_between(start: Sql, end: Sql) -> Sql:
     """Elapsed hours with their fraction; negative if ``end`` is earlier."""
-    return micros_between(start, end) / MICROS_PER_HOUR
+    return f"({micros_between(start, end)} / {MICROS_PER_HOUR})"
 
 
-def epoch_micros(moment: ColumnOrName) -> Column:
-    return micros_between(timestamp_literal(date(1970, 1, 1)), moment)
+def epoch_micros(moment: Sql) -> Sql:
+    return micros_between(literal(datetime(1970, 1, 1)), moment)

@@ -3,12 +3,12 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.functions.conditions import dominant_label
 from skyledger.functions.exact import exact_sum, round_exact, round_float, rounded_mean
-from skyledger.functions.times import iso_day_of_week, timestamp_literal
+from skyledger.functions.expressions import Sql, as_columns, listed, literal, named, only_if
+from skyledger.functions.times import iso_day_of_week
 from skyledger.marts.staging import describe_readings, stage_by_city
 from skyledger.operators.skew import per_city
 from skyledger.operators.versions import latest_versions
@@ -40,37 +40,41 @@ DAILY = Layout(
     split_on="record_date",
 )
 
+# Whether a daily row had any rain; null if its rain is unknown.
+IS_RAINY_DAY = "(total_precipitation_mm > 0)"
+
 # Magnus formula for the saturation vapour pressure in hPa, and its weight in the apparent temperature.
 MAGNUS_HPA, MAGNUS_SLOPE, MAGNUS_OFFSET_C = 6.105, 17.27, 237.7
 VAPOUR_WEIGHT, APPARENT_OFFSET_C = 0.33, 4.0
 
 
-def heat_index(temp_c: Column, humidity_pct: Column) -> Column:
+def heat_index(temp_c: Sql, humidity_pct: Sql) -> Sql:
     """How warm still air feels; null at and below the formula's pole of -237.7 degrees."""
-    saturation = F.exp(MAGNUS_SLOPE * temp_c / F.when(temp_c > -MAGNUS_OFFSET_C, MAGNUS_OFFSET_C + temp_c))
-    return temp_c + VAPOUR_WEIGHT * (humidity_pct / 100) * MAGNUS_HPA * saturation - APPARENT_OFFSET_C
+    saturation = f"exp({literal(MAGNUS_SLOPE)} * {temp_c} / ({literal(MAGNUS_OFFSET_C)} + {temp_c}))"
+    mugginess = f"{literal(VAPOUR_WEIGHT)} * ({humidity_pct} / 100) * {literal(MAGNUS_HPA)} * {saturation}"
+    return only_if(f"{temp_c} > {literal(-MAGNUS_OFFSET_C)}", f"{temp_c} + {mugginess} - {literal(APPARENT_OFFSET_C)}")
 
 
 def summarise_days(staged: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Aggregate staged readings to days. Nulls are skipped, and partial or all-null days stay."""
-    days = staged.groupBy(*per, *DAY_KEY).agg(
-        rounded_mean("temperature_c", 2).alias("avg_temp_c"),
-        round_exact(F.min("temperature_c"), 2).alias("min_temp_c"),
-        round_exact(F.max("temperature_c"), 2).alias("max_temp_c"),
-        rounded_mean("humidity_pct", 2).alias("avg_humidity_pct"),
-        exact_sum("precipitation_mm").alias("total_precipitation_mm"),
-        rounded_mean("wind_speed_kmh", 2).alias("avg_wind_speed_kmh"),
-        round_exact(F.max("wind_speed_kmh"), 2).alias("max_wind_speed_kmh"),
-        dominant_label("weather_description").alias("dominant_weather"),
-        F.count("*").alias("hourly_records_count"),
+    figures = named(
+        avg_temp_c=rounded_mean("temperature_c", 2),
+        min_temp_c=round_exact("min(temperature_c)", 2),
+        max_temp_c=round_exact("max(temperature_c)", 2),
+        avg_humidity_pct=rounded_mean("humidity_pct", 2),
+        total_precipitation_mm=exact_sum("precipitation_mm"),
+        avg_wind_speed_kmh=rounded_mean("wind_speed_kmh", 2),
+        max_wind_speed_kmh=round_exact("max(wind_speed_kmh)", 2),
+        dominant_weather=dominant_label("weather_description"),
+        hourly_records_count="count(*)",
+    )
+    derived = as_columns(
+        record_month="month(record_date)",
+        record_year="year(record_date)",
+        day_of_week=iso_day_of_week("record_date"),
+        heat_index_approx=round_float(heat_index("avg_temp_c", "avg_humidity_pct"), 2),
     )
-    derived = {
-        "record_month": F.month("record_date"),
-        "record_year": F.year("record_date"),
-        "day_of_week": iso_day_of_week("record_date"),
-        "heat_index_approx": round_float(heat_index(F.col("avg_temp_c"), F.col("avg_humidity_pct")), 2),
-    }
-    return days.withColumns(derived).select(*per, *DAILY.schema.names)
+    return staged.groupBy(*per, *DAY_KEY).agg(*figures).withColumns(derived).selectExpr(*per, *DAILY.schema.names)
 
 
 def daily_from_raw(raw: DataFrame) -> DataFrame:
@@ -85,16 +89,11 @@ def read_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def summarise_days_as_of(raw: DataFrame, moments: Sequence[datetime]) -> DataFrame:
     """The daily mart as the versions stored by each UTC moment had it, all moments in one scan."""
-    as_of = F.explode(F.array(*[timestamp_literal(moment) for moment in sorted(set(moments))]))
+    as_of = f"explode(array({listed(map(literal, sorted(set(moments))))}))"
 
     def summarise(versions: DataFrame) -> DataFrame:
-        visible = versions.withColumn("as_of", as_of).where(F.col("ingested_at") <= F.col("as_of"))
+        visible = versions.withColumns(as_columns(as_of=as_of)).where("ingested_at <= as_of")
         staged = describe_readings(latest_versions(visible, per=["as_of"]), keep=["as_of"])
         return summarise_days(staged, per=["as_of"])
 
-    return per_city(raw.where(F.col("ingested_at") <= timestamp_literal(max(moments))), summarise)
-
-
-def is_rainy_day() -> Column:
-    """Whether a daily row had any rain; null if its rain is unknown."""
-    return F.col("total_precipitation_mm") > 0
+    return per_city(raw.where(f"ingested_at <= {literal(max(moments))}"), summarise)

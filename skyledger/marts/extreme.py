@@ -1,37 +1,33 @@
 """The extreme-day mart: days that break at least one of seven thresholds, with a score and a level."""
 
-import operator
-from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from skyledger.functions.columns import first_match, sum_of
+from skyledger.functions.expressions import as_columns, first_match, literal, sum_of
 from skyledger.marts.daily import DAILY
 from skyledger.schemas import BOOLEAN, DAY_KEY, INT, STRING, schema, types_of
 from skyledger.sources.tables import Layout
 
-HEAVY_RAIN_MM = 20
-EXTREME_RAIN_MM = 50
-
 
 class Threshold(NamedTuple):
     column: str
-    compare: Callable[[Column, float | str], Column]
-    limit: float | str
+    comparison: str
+    limit: int | str
 
 
 # Alert thresholds: each flag's daily column, comparison and limit.
 FLAGS = {
-    "is_heatwave": Threshold("max_temp_c", operator.gt, 35),
-    "is_cold_snap": Threshold("min_temp_c", operator.lt, 10),
-    "is_heavy_rain": Threshold("total_precipitation_mm", operator.gt, HEAVY_RAIN_MM),
-    "is_extreme_rain": Threshold("total_precipitation_mm", operator.gt, EXTREME_RAIN_MM),
-    "is_high_wind": Threshold("avg_wind_speed_kmh", operator.gt, 40),
-    "is_storm_day": Threshold("dominant_weather", operator.eq, "Thunderstorm"),
-    "is_high_humidity": Threshold("avg_humidity_pct", operator.gt, 85),
+    "is_heatwave": Threshold("max_temp_c", ">", 35),
+    "is_cold_snap": Threshold("min_temp_c", "<", 10),
+    "is_heavy_rain": Threshold("total_precipitation_mm", ">", 20),
+    "is_extreme_rain": Threshold("total_precipitation_mm", ">", 50),
+    "is_high_wind": Threshold("avg_wind_speed_kmh", ">", 40),
+    "is_storm_day": Threshold("dominant_weather", "=", "Thunderstorm"),
+    "is_high_humidity": Threshold("avg_humidity_pct", ">", 85),
 }
+HEAVY_RAIN_MM = FLAGS["is_heavy_rain"].limit
+EXTREME_RAIN_MM = FLAGS["is_extreme_rain"].limit
 
 # Severity levels and the least score of each.
 LEVELS = {"Advisory": 1, "Watch": 2, "Warning": 3}
@@ -67,11 +63,11 @@ def score_days(daily: DataFrame) -> DataFrame:
     A day on which any compared value is unknown has no score, even if other flags are set. Calm and
     unscored days have no level.
     """
-    flags = {flag: compare(F.col(column), limit) for flag, (column, compare, limit) in FLAGS.items()}
-    score = sum_of(flag.cast("int") for flag in flags.values())
-    level = first_match({name: F.col("severity_score") >= least for name, least in reversed(LEVELS.items())})
-    return daily.withColumns({**flags, "severity_score": score}).withColumn("severity_level", level)
+    flags = {flag: f"{column} {comparison} {literal(limit)}" for flag, (column, comparison, limit) in FLAGS.items()}
+    score = sum_of(f"int({flag})" for flag in flags.values())
+    level = first_match({name: f"severity_score >= {least}" for name, least in reversed(LEVELS.items())})
+    return daily.withColumns(as_columns(**flags, severity_score=score)).withColumns(as_columns(severity_level=level))
 
 
 def find_extreme_days(daily: DataFrame) -> DataFrame:
-    return score_days(daily).where(F.col("severity_score") > 0).select(*EXTREME.schema.names)
+    return score_days(daily).where("severity_score > 0").selectExpr(*EXTREME.schema.names)

@@ -1,11 +1,11 @@
 """The profile mart: an all-time climate baseline per city and country."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from skyledger.functions.conditions import dominant_label
 from skyledger.functions.exact import exact_difference, round_ratio, rounded_mean
-from skyledger.marts.daily import is_rainy_day
+from skyledger.functions.expressions import named
+from skyledger.marts.daily import IS_RAINY_DAY
 from skyledger.schemas import DATE, DOUBLE, LONG, PLACE, STRING, schema
 from skyledger.sources.tables import Layout
 
@@ -37,23 +37,23 @@ PROFILE = Layout(
 
 def profile_cities(daily: DataFrame) -> DataFrame:
     """Aggregate the rounded daily rows; every day weighs the same, however many hours it has."""
-    days, rainy_days = F.count("*"), F.count_if(is_rainy_day())
-    coldest, hottest = F.min("min_temp_c"), F.max("max_temp_c")
-    return daily.groupBy(*PLACE).agg(
-        F.min("record_date").alias("first_record_date"),
-        F.max("record_date").alias("last_record_date"),
-        days.alias("total_days_observed"),
-        rounded_mean("avg_temp_c", 2).alias("overall_avg_temp_c"),
-        coldest.alias("all_time_min_temp_c"),
-        hottest.alias("all_time_max_temp_c"),
-        exact_difference(hottest, coldest).alias("temp_range_c"),
-        rounded_mean("avg_humidity_pct", 2).alias("overall_avg_humidity_pct"),
-        rounded_mean("total_precipitation_mm", 3).alias("avg_daily_precipitation_mm"),
-        F.max("total_precipitation_mm").alias("wettest_day_precipitation_mm"),
-        rainy_days.alias("rainy_days_count"),
-        round_ratio(rainy_days * 100, days, 1).alias("rainy_days_pct"),
-        rounded_mean("avg_wind_speed_kmh", 2).alias("overall_avg_wind_speed_kmh"),
-        F.max("max_wind_speed_kmh").alias("all_time_max_wind_speed_kmh"),
-        dominant_label("dominant_weather").alias("most_frequent_weather"),
-        rounded_mean("heat_index_approx", 2).alias("avg_heat_index"),
+    rainy_days, coldest, hottest = f"count_if({IS_RAINY_DAY})", "min(min_temp_c)", "max(max_temp_c)"
+    figures = named(
+        first_record_date="min(record_date)",
+        last_record_date="max(record_date)",
+        total_days_observed="count(*)",
+        overall_avg_temp_c=rounded_mean("avg_temp_c", 2),
+        all_time_min_temp_c=coldest,
+        all_time_max_temp_c=hottest,
+        temp_range_c=exact_difference(hottest, coldest),
+        overall_avg_humidity_pct=rounded_mean("avg_humidity_pct", 2),
+        avg_daily_precipitation_mm=rounded_mean("total_precipitation_mm", 3),
+        wettest_day_precipitation_mm="max(total_precipitation_mm)",
+        rainy_days_count=rainy_days,
+        rainy_days_pct=round_ratio(f"100 * {rainy_days}", "count(*)", 1),
+        overall_avg_wind_speed_kmh=rounded_mean("avg_wind_speed_kmh", 2),
+        all_time_max_wind_speed_kmh="max(max_wind_speed_kmh)",
+        most_frequent_weather=dominant_label("dominant_weather"),
+        avg_heat_index=rounded_mean("heat_index_approx", 2),
     )
+    return daily.groupBy(*PLACE).agg(*figures)

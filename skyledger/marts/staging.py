@@ -4,18 +4,25 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from skyledger.functions.conditions import weather_label
 from skyledger.functions.exact import round_float
-from skyledger.functions.times import date_of, fetch_window_start, iso_day_of_week, on_dates, year_month
+from skyledger.functions.times import fetch_window_start, iso_day_of_week, on_dates
 from skyledger.operators.skew import Transform, per_city
 from skyledger.operators.versions import latest_versions
-from skyledger.schemas import METRICS
-from skyledger.sources.tables import MONTH
+from skyledger.schemas import METRICS, PLACE
+from skyledger.sources.tables import MONTH, month_number
 
 STAGING_VIEW = "staged_readings"
 
+_CALENDAR_PARTS = {
+    "record_date": "date(recorded_at)",
+    "record_hour": "hour(recorded_at)",
+    "day_of_week": iso_day_of_week("date(recorded_at)"),
+    "record_month": "month(recorded_at)",
+    "record_year": "year(recorded_at)",
+}
+
 
 def stage(raw: DataFrame) -> DataFrame:
     """Clean hourly readings from the raw store.
@@ -33,22 +40,16 @@ def stage_by_city(raw: DataFrame, then: Transform = lambda staged: staged) -> Da
 
 def describe_readings(readings: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The staging columns, after the ``keep`` columns, for readings whose versions are already resolved."""
-    day = date_of("recorded_at")
-    return readings.select(
+    return readings.selectExpr(
         *keep,
-        "city",
-        "country",
+        *PLACE,
         "latitude",
         "longitude",
         "recorded_at",
-        day.alias("record_date"),
-        F.hour("recorded_at").alias("record_hour"),
-        iso_day_of_week(day).alias("day_of_week"),
-        F.month(day).alias("record_month"),
-        F.year(day).alias("record_year"),
-        *[round_float(metric, 3).alias(metric) for metric in METRICS],
+        *[f"{part} AS {name}" for name, part in _CALENDAR_PARTS.items()],
+        *[f"{round_float(metric, 3)} AS {metric}" for metric in METRICS],
         "weather_code",
-        weather_label("weather_code").alias("weather_description"),
+        f"{weather_label('weather_code')} AS weather_description",
         "ingested_at",
     )
 
@@ -68,5 +69,5 @@ def stage_window(raw: DataFrame, end_date: date, start_date: date | None = None)
     """
     start_date = start_date or fetch_window_start(end_date)
     if MONTH in raw.columns:
-        raw = raw.where(F.col(MONTH).between(year_month(F.lit(start_date)), year_month(F.lit(end_date))))
+        raw = raw.where(f"{MONTH} BETWEEN {month_number(start_date)} AND {month_number(end_date)}")
     return stage(raw.where(on_dates("recorded_at", start_date, end_date)))

@@ -1,17 +1,22 @@
 """The weekly mart: ISO-week aggregates with week-over-week changes and a rolling temperature."""
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from skyledger.functions.conditions import dominant_label
 from skyledger.functions.exact import exact_difference, exact_sum, rounded_mean
-from skyledger.functions.times import iso_year, week_start
-from skyledger.marts.daily import is_rainy_day
+from skyledger.functions.expressions import Sql, as_columns, named, window
+from skyledger.functions.times import week_start
+from skyledger.marts.daily import IS_RAINY_DAY
 from skyledger.schemas import DATE, DOUBLE, INT, LONG, PLACE, STRING, schema
 from skyledger.sources.tables import Layout
 
 WEEK_KEY = (*PLACE, "week_start_date")
-ROLLING_WEEKS = 4
+
+# A city's rows in order, across its countries: some 52 a year, however often the city was polled.
+HISTORY = window(["city"], "week_start_date, country")
+
+# A row and the three before it, which is as far back as any trend looks.
+ROLLING_WEEKS = window(["city"], "week_start_date, country", "ROWS 3 PRECEDING")
 
 WEEKLY = Layout(
     name="weekly_trends",
@@ -40,39 +45,36 @@ WEEKLY = Layout(
 
 
 def trend_weeks(daily: DataFrame) -> DataFrame:
-    return add_trends(summarise_weeks(daily))
+    return add_trends(summarise_weeks(daily)).selectExpr(*WEEKLY.schema.names)
 
 
 def summarise_weeks(daily: DataFrame) -> DataFrame:
     """The columns of each week that depend on its own days only. Partial weeks stay."""
-    return daily.groupBy(*PLACE, week_start("record_date").alias("week_start_date")).agg(
-        rounded_mean("avg_temp_c", 2).alias("avg_temp_c"),
-        F.min("min_temp_c").alias("min_temp_c"),
-        F.max("max_temp_c").alias("max_temp_c"),
-        exact_sum("total_precipitation_mm").alias("total_precipitation_mm"),
-        F.count_if(is_rainy_day()).alias("rainy_days"),
-        rounded_mean("avg_wind_speed_kmh", 2).alias("avg_wind_speed_kmh"),
-        rounded_mean("avg_humidity_pct", 2).alias("avg_humidity_pct"),
-        dominant_label("dominant_weather").alias("dominant_weather"),
-        F.count("*").alias("days_in_week"),
+    figures = named(
+        avg_temp_c=rounded_mean("avg_temp_c", 2),
+        min_temp_c="min(min_temp_c)",
+        max_temp_c="max(max_temp_c)",
+        total_precipitation_mm=exact_sum("total_precipitation_mm"),
+        rainy_days=f"count_if({IS_RAINY_DAY})",
+        avg_wind_speed_kmh=rounded_mean("avg_wind_speed_kmh", 2),
+        avg_humidity_pct=rounded_mean("avg_humidity_pct", 2),
+        dominant_weather=dominant_label("dominant_weather"),
+        days_in_week="count(*)",
     )
+    return daily.groupBy(*PLACE, *named(week_start_date=week_start("record_date"))).agg(*figures)
 
 
 def add_trends(weeks: DataFrame) -> DataFrame:
-    """Compare each week with the city's preceding rows, stepping over missing weeks and across countries.
+    """Number the weeks and compare each with the city's preceding rows, stepping over missing weeks."""
 
-    A window holds some 52 rows per year of one city, however often that city was polled.
-    """
-    history = Window.partitionBy("city").orderBy("week_start_date", "country")
+    def change_in(column: str) -> Sql:
+        return exact_difference(column, f"lag({column}) OVER {HISTORY}")
 
-    def change_in(column: str) -> Column:
-        return exact_difference(column, F.lag(column).over(history))
-
-    trends = {
-        "iso_year": iso_year("week_start_date"),
-        "iso_week": F.weekofyear("week_start_date"),
-        "wow_temp_delta_c": change_in("avg_temp_c"),
-        "wow_precipitation_delta_mm": change_in("total_precipitation_mm"),
-        "rolling_4w_avg_temp_c": rounded_mean("avg_temp_c", 2, over=history.rowsBetween(1 - ROLLING_WEEKS, 0)),
-    }
-    return weeks.withColumns(trends).select(*WEEKLY.schema.names)
+    trends = as_columns(
+        iso_year="extract(YEAROFWEEK FROM week_start_date)",
+        iso_week="weekofyear(week_start_date)",
+        wow_temp_delta_c=change_in("avg_temp_c"),
+        wow_precipitation_delta_mm=change_in("total_precipitation_mm"),
+        rolling_4w_avg_temp_c=rounded_mean("avg_temp_c", 2, over=ROLLING_WEEKS),
+    )
+    return weeks.withColumns(trends)

@@ -1,15 +1,16 @@
 """Climate types: k-means over the standardised all-time profiles."""
 
-from functools import partial
+from collections.abc import Sequence
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.columns import sum_of
+from skyledger.functions.expressions import Sql, as_columns, listed, literal, named, struct
+from skyledger.functions.geo import vector_length
 from skyledger.schemas import PLACE
-from skyledger.session import concurrently, materialize
+from skyledger.session import materialize
 
 CLIMATE_COLUMNS = (
     "overall_avg_temp_c",
@@ -18,8 +19,9 @@ CLIMATE_COLUMNS = (
     "overall_avg_wind_speed_kmh",
 )
 
-# K-means finds a local optimum, so the best of several starts is kept.
-STARTS = 4
+# K-means finds a local optimum. While a fit leaves more than this share of the variance, another start is tried.
+GOOD_FIT = 0.5
+MAX_STARTS = 6
 
 
 def cluster_climates(profiles: DataFrame, clusters: int = 4) -> DataFrame:
@@ -27,52 +29,50 @@ def cluster_climates(profiles: DataFrame, clusters: int = 4) -> DataFrame:
 
     No cluster is empty, and there are fewer than ``clusters`` only if there are fewer distinct profiles.
     """
-    points = _standardise(materialize(profiles.select(*PLACE, *CLIMATE_COLUMNS).dropna(), "climates"))
-    distinct = [point for (point,) in points.select("point").distinct().take(clusters + 1)]
-    if len(distinct) <= clusters:
-        centres = sorted(distinct) or [[0.0] * len(CLIMATE_COLUMNS)]
-    else:
-        centres = _fit_centres(points, clusters)
-
-    assigned = points.withColumn("cluster_id", _nearest(centres)["cluster_id"])
-    mean = F.array(*[F.avg(F.col("point")[axis]) for axis in range(len(CLIMATE_COLUMNS))])
-    means = assigned.groupBy("cluster_id").agg(mean.alias("mean"))
-    return assigned.join(F.broadcast(means), "cluster_id").select(
-        *PLACE, "cluster_id", _distance_to(F.col("mean")).alias("distance")
-    )
-
-
-def _standardise(profiles: DataFrame) -> DataFrame:
-    moments = profiles.agg(*[F.array(F.avg(column), F.stddev_pop(column)) for column in CLIMATE_COLUMNS]).first()
-    axes = [
-        (F.col(column) - mean) / spread if spread else F.lit(0.0)
-        for column, (mean, spread) in zip(CLIMATE_COLUMNS, moments)
-    ]
-    return profiles.select(*PLACE, F.array(*axes).alias("point"))
-
-
-def _fit_centres(points: DataFrame, clusters: int) -> list[list[float]]:
-    vectors = points.select(array_to_vector(F.col("point")).alias("features"))
-
-    def fit(seed: int) -> KMeansModel:
-        return KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-3).fit(vectors)
-
-    models = concurrently(points.sparkSession, *[partial(fit, seed) for seed in range(STARTS)])
+    points, total_cost = _standardise(materialize(profiles.select(*PLACE, *CLIMATE_COLUMNS).dropna(), "climates"))
+    centres = points.select(*CLIMATE_COLUMNS).distinct().take(clusters + 1) or [[0.0] * len(CLIMATE_COLUMNS)]
+    if len(centres) > clusters:
+        centres = _fit_centres(points, clusters, GOOD_FIT * total_cost)
+
+    assigned = points.withColumns(as_columns(cluster_id=f"{_nearest(sorted(centres))}.cluster_id"))
+    means = assigned.groupBy("cluster_id").agg(*named(**{f"mean_{axis}": f"avg({axis})" for axis in CLIMATE_COLUMNS}))
+    distance = vector_length(f"{axis} - mean_{axis}" for axis in CLIMATE_COLUMNS)
+    return assigned.join(F.broadcast(means), "cluster_id").selectExpr(*PLACE, "cluster_id", f"{distance} AS distance")
+
+
+def _standardise(profiles: DataFrame) -> tuple[DataFrame, int]:
+    """The profiles in standard deviations from their mean, and the sum of their squared distances from it."""
+    moments = [f"array(avg({axis}), if(min({axis}) < max({axis}), stddev_pop({axis}), 0))" for axis in CLIMATE_COLUMNS]
+    count, *found = profiles.selectExpr("count(*)", *moments).first()
+    axes = {
+        axis: f"({axis} - {literal(mean)}) / {literal(spread)}" if spread else "0e0"
+        for axis, (mean, spread) in zip(CLIMATE_COLUMNS, found)
+    }
+    return profiles.withColumns(as_columns(**axes)), count * sum(bool(spread) for _, spread in found)
+
+
+def _fit_centres(points: DataFrame, clusters: int, good_cost: float) -> list[list[float]]:
+    vectors = points.select(array_to_vector(F.array(*CLIMATE_COLUMNS)).alias("features"))
+    models = []
+    for seed in range(MAX_STARTS):
+        models.append(KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-3).fit(vectors))
+        if models[-1].summary.trainingCost <= good_cost:
+            break
     best = min(models, key=lambda model: model.summary.trainingCost)
     centres = [centre.tolist() for centre, size in zip(best.clusterCenters(), best.summary.clusterSizes) if size]
     # K-means may end with fewer clusters than asked for; the worst-served point then starts another.
     while len(centres) < clusters:
-        centres.append(points.agg(F.max_by("point", _nearest(centres)["distance"])).first()[0])
-    return sorted(centres)
+        worst_served = f"max_by(array({listed(CLIMATE_COLUMNS)}), {_nearest(centres)}.distance)"
+        centres.append(points.selectExpr(worst_served).first()[0])
+    return centres
 
 
-def _nearest(centres: list[list[float]]) -> Column:
+def _nearest(centres: Sequence[Sequence[float]]) -> Sql:
     options = [
-        F.struct(_distance_to(F.lit(centre)).alias("distance"), F.lit(number).alias("cluster_id"))
+        struct(
+            distance=vector_length(f"{axis} - {literal(value)}" for axis, value in zip(CLIMATE_COLUMNS, centre)),
+            cluster_id=literal(number),
+        )
         for number, centre in enumerate(centres)
     ]
-    return F.array_min(F.array(*options))
-
-
-def _distance_to(centre: Column) -> Column:
-    return F.sqrt(sum_of((F.col("point")[axis] - centre[axis]) ** 2 for axis in range(len(CLIMATE_COLUMNS))))
+    return f"array_min(array({listed(options)}))"

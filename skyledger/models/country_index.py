@@ -13,21 +13,18 @@ Cities are observed in long stretches, so ``u`` is stored by its steps (+1 where
 it ends), which keeps the coupling sparse.
 """
 
-import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from skyledger.functions.exact import exact_mean
-from skyledger.schemas import DAY_KEY, PLACE
-from skyledger.session import materialize
+from skyledger.functions.expressions import named, window
+from skyledger.schemas import PLACE
+from skyledger.session import materialize, ship_with_tasks
 
-# Tasks carry this module's code with them, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 # No eigenvalue of the system is below 1, so the norm of the residual bounds the error in degrees.
 TOLERANCE_C = 1e-6
@@ -35,39 +32,33 @@ TOLERANCE_C = 1e-6
 
 def temperature_index(daily: DataFrame) -> DataFrame:
     """Per country and date: the number of cities, their plain mean and the date's effect, ``index_c``."""
-    temp = F.col("avg_temp_c")
-    observed = materialize(daily.where(temp.isNotNull()).select(*DAY_KEY, temp), "daily-temperatures")
-    dates = (
-        observed.withColumn("departure", temp - exact_mean(temp, over=Window.partitionBy(*PLACE)))
-        .groupBy("country", F.unix_date("record_date").alias("day"))
-        .agg(F.count("*").alias("city_count"), exact_mean(temp).alias("plain_mean_c"), F.sum("departure").alias("pull"))
+    departure = f"avg_temp_c - {exact_mean('avg_temp_c', over=window(PLACE))}"
+    observations = named(day="unix_date(record_date)", temp="avg_temp_c", departure=departure)
+    observed = materialize(daily.where("avg_temp_c IS NOT NULL").select(*PLACE, *observations), "daily-temperatures")
+    dates = observed.groupBy("country", "day").agg(
+        *named(city_count="count(*)", plain_mean_c=exact_mean("temp"), pull="sum(departure)")
     )
-    solved = (
+    return (
         dates.groupBy("country")
         .cogroup(_coupling(observed).groupBy("country"))
         .applyInPandas(_solve_country, "country string, day int, city_count long, plain_mean_c double, index_c double")
-    )
-    return solved.select(
-        "country", F.date_from_unix_date("day").alias("record_date"), "city_count", "plain_mean_c", "index_c"
+        .selectExpr("country", "date_from_unix_date(day) AS record_date", "city_count", "plain_mean_c", "index_c")
     )
 
 
 def _coupling(observed: DataFrame) -> DataFrame:
     """The non-zero entries of each country's coupling between the days on which coverage steps."""
-    days = F.col("days")
-    days_after = F.transform(days, lambda day: day + 1)
-    steps = F.sort_array(F.concat(F.array_except(days, days_after), F.array_except(days_after, days)))
-    patterns = (
-        observed.groupBy(*PLACE)
-        .agg(F.collect_list(F.unix_date("record_date")).alias("days"))
-        .groupBy("country", steps.alias("steps"))
-        .agg(F.sum(1 / F.size(days)).alias("weight"))
-    )
+    following = "transform(covered, d -> d + 1)"
+    steps = f"sort_array(array_except(covered, {following}) || array_except({following}, covered))"
     return (
-        patterns.sortWithinPartitions("country")
+        observed.groupBy(*PLACE)
+        .agg(*named(covered="collect_list(day)"))
+        .groupBy("country", *named(steps=steps))
+        .agg(*named(weight="sum(1 / size(covered))"))
+        .sortWithinPartitions("country")
         .mapInPandas(_partial_coupling, "country string, row_day int, column_day int, value double")
         .groupBy("country", "row_day", "column_day")
-        .agg(F.sum("value").alias("value"))
+        .agg(*named(value="sum(value)"))
     )
 
 

@@ -1,11 +1,10 @@
 """The daily feature table: each day with its calendar lags and trailing totals, and nothing from later dates."""
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from skyledger.functions.columns import ColumnOrName
 from skyledger.functions.exact import exact_mean, exact_sum
-from skyledger.marts.daily import DAILY, is_rainy_day
+from skyledger.functions.expressions import Sql, as_columns, only_if
+from skyledger.marts.daily import DAILY, IS_RAINY_DAY
 from skyledger.operators.series import calendar_window
 from skyledger.schemas import DAY_KEY, DOUBLE, INT, PLACE, schema, types_of
 from skyledger.sources.tables import Layout
@@ -36,28 +35,26 @@ FEATURES = Layout(
 )
 
 
-def trailing(days: int) -> WindowSpec:
+def trailing(days: int) -> Sql:
     """A city's rows on the ``days`` dates that end with the current one."""
     return calendar_window(PLACE, 1 - days, 0)
 
 
-def days_later(value: ColumnOrName, days: int) -> Column:
+def days_later(value: Sql, days: int) -> Sql:
     """The city's value exactly ``days`` dates later, or earlier if negative; null if that day is missing."""
-    return F.max(value).over(calendar_window(PLACE, days, days))
+    return f"max({value}) OVER {calendar_window(PLACE, days, days)}"
 
 
 def add_features(daily: DataFrame) -> DataFrame:
-    """Daily rows with the feature columns. All windows share one shuffle and one sort."""
-    so_far = calendar_window(PLACE, Window.unboundedPreceding, 0)
-    last_rain = F.max(F.when(is_rainy_day(), F.col("record_date"))).over(so_far)
-    return daily.withColumns(
-        {
-            "day_of_year": F.dayofyear("record_date"),
-            "temp_lag_1d_c": days_later("avg_temp_c", -1),
-            "temp_lag_7d_c": days_later("avg_temp_c", -7),
-            "temp_mean_7d_c": exact_mean("avg_temp_c", over=trailing(7)),
-            "temp_mean_30d_c": exact_mean("avg_temp_c", over=trailing(30)),
-            "rain_sum_7d_mm": exact_sum("total_precipitation_mm", over=trailing(7)),
-            "days_since_rain": F.datediff("record_date", last_rain),
-        }
+    """Daily rows with the feature columns. All windows share one partitioning and one sort."""
+    last_rain = f"max({only_if(IS_RAINY_DAY, 'record_date')}) OVER {calendar_window(PLACE, None, 0)}"
+    features = as_columns(
+        day_of_year="dayofyear(record_date)",
+        temp_lag_1d_c=days_later("avg_temp_c", -1),
+        temp_lag_7d_c=days_later("avg_temp_c", -7),
+        temp_mean_7d_c=exact_mean("avg_temp_c", over=trailing(7)),
+        temp_mean_30d_c=exact_mean("avg_temp_c", over=trailing(30)),
+        rain_sum_7d_mm=exact_sum("total_precipitation_mm", over=trailing(7)),
+        days_since_rain=f"datediff(record_date, {last_rain})",
     )
+    return daily.withColumns(features)

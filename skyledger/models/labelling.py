@@ -9,11 +9,11 @@ from collections import Counter, defaultdict
 from datetime import date
 from itertools import product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.columns import sum_of
 from skyledger.functions.conditions import UNKNOWN
+from skyledger.functions.expressions import Sql, literal, sum_of
 from skyledger.schemas import HOUR_KEY
 
 # The upper edges of each metric's bands, most telling metric first. Null is a band of its own.
@@ -32,20 +32,21 @@ _COMBINATIONS = list(product(*[range(len(edges) + 2) for edges in BAND_EDGES.val
 
 def propose_labels(staged: DataFrame, split_date: date) -> DataFrame:
     """Learn from the labelled readings before ``split_date`` and predict a label for all the others."""
-    is_example = (F.col("record_date") < split_date) & (F.col("weather_description") != UNKNOWN)
-    counts = staged.where(is_example).groupBy(_combination_number(), "weather_description").count().collect()
+    is_example = f"record_date < {literal(split_date)} AND weather_description != {literal(UNKNOWN)}"
+    combination = F.expr(_combination_number())
+    counts = staged.where(is_example).groupBy(combination, "weather_description").count().collect()
     answers = F.split(F.lit("|".join(_decide(counts))), r"\|") if counts else F.lit(None).cast("array<string>")
-    return staged.where(~is_example).select(
-        *HOUR_KEY, "weather_description", answers[_combination_number()].alias("predicted_description")
+    return staged.where(f"NOT ({is_example})").select(
+        *HOUR_KEY, "weather_description", answers[combination].alias("predicted_description")
     )
 
 
-def _combination_number() -> Column:
+def _combination_number() -> Sql:
     """The position of a reading's bands in ``_COMBINATIONS``."""
-    number = F.lit(0)
+    number = "0"
     for metric, edges in BAND_EDGES.items():
-        band = sum_of((F.col(metric) > edge).cast("int") for edge in edges)
-        number = number * (len(edges) + 2) + F.coalesce(band, F.lit(len(edges) + 1))
+        band = sum_of(f"int({metric} > {literal(edge)})" for edge in edges)
+        number = f"({number}) * {len(edges) + 2} + coalesce({band}, {len(edges) + 1})"
     return number
 
 

@@ -11,88 +11,79 @@ from datetime import date
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.exact import exact_mean
+from skyledger.functions.expressions import Sql, as_columns, listed, literal, named
 from skyledger.marts.extreme import FLAGS, score_days
 from skyledger.models.features import days_later, trailing
 from skyledger.schemas import DAY_KEY, PLACE
 from skyledger.session import materialize
 
-MAX_DAILY_SWING_C = 6.0
+MAX_DAILY_SWING_C = 6
 
 # How far from its threshold a measure must be for the matter to be clear, in the measure's own unit.
-_CLEAR_MARGINS = {"is_heatwave": 3.0, "is_cold_snap": 3.0, "is_heavy_rain": 20.0, "is_high_wind": 15.0, "is_high_humidity": 12.0}
+_CLEAR_MARGINS = {"is_heatwave": 3, "is_cold_snap": 3, "is_heavy_rain": 20, "is_high_wind": 15, "is_high_humidity": 12}
 
 
 def forecast_temperature(daily: DataFrame, split_date: date) -> DataFrame:
     """Predict mean temperatures as the previous day's plus a learned change, mostly a pull back to recent means."""
-    temp = F.col("avg_temp_c")
-    departures = [_clip(temp - exact_mean(temp, over=trailing(days)), MAX_DAILY_SWING_C) for days in (2, 4, 7, 14, 30)]
+    departures = [
+        _clip(f"avg_temp_c - {exact_mean('avg_temp_c', over=trailing(days))}", MAX_DAILY_SWING_C)
+        for days in (2, 4, 7, 14, 30)
+    ]
     # A day with few readings is biased by their time of day, and says less about the next.
-    missing_share = 1 - F.least("hourly_records_count", F.lit(24)) / 24
-    features = [*departures, departures[-1] * missing_share]
-    past, future = _cases(daily.where(temp.isNotNull()), temp, features, split_date)
-
-    change = F.lit(0.0)
-    if not past.isEmpty():
-        labelled = past.withColumn("label", _clip(F.col("outcome") - F.col("previous"), MAX_DAILY_SWING_C))
-        future = LinearRegression(solver="normal", regParam=0.01).fit(labelled).transform(future)
-        change = F.col("prediction")
+    features = [*departures, f"{departures[-1]} * (1 - least(hourly_records_count, 24) / 24)"]
+    past, future = _cases(daily.where("avg_temp_c IS NOT NULL"), "avg_temp_c", features, split_date)
+
+    if past.isEmpty():
+        future = future.withColumn("prediction", F.lit(0.0))
+    else:
+        examples = past.withColumns(as_columns(label=_clip("outcome - previous", MAX_DAILY_SWING_C)))
+        future = LinearRegression(solver="normal", regParam=0.01).fit(examples).transform(future)
     return future.select(
-        *DAY_KEY,
-        F.col("outcome").alias("actual_temp_c"),
-        F.col("previous").alias("previous_temp_c"),
-        (F.col("previous") + change).alias("predicted_temp_c"),
+        *DAY_KEY, *named(actual_temp_c="outcome", previous_temp_c="previous", predicted_temp_c="previous + prediction")
     )
 
 
 def forecast_extremes(daily: DataFrame, split_date: date) -> DataFrame:
     """The probability of an extreme day, from recent extreme days and how close each threshold has been."""
-    is_extreme = F.coalesce(F.col("severity_score") > 0, F.lit(False))
+    events = as_columns(is_extreme="(severity_score > 0) IS TRUE", is_unscored="severity_score IS NULL")
     features = []
-    for days in (1, 7, 30):
-        margins = [
-            _clip((exact_mean(FLAGS[flag].column, over=trailing(days)) - FLAGS[flag].limit) / margin, 1.0)
-            for flag, margin in _CLEAR_MARGINS.items()
-        ]
-        shares = [F.avg(event.cast("int")).over(trailing(days)) for event in (is_extreme, F.col("severity_score").isNull())]
-        features += margins + shares
-    past, future = _cases(score_days(daily), is_extreme, features, split_date)
-
-    labelled = past.withColumn("label", F.col("outcome").cast("double"))
-    base_rate = labelled.agg(F.avg("label")).first()[0] or 0.0
+    for recent in map(trailing, (1, 7, 30)):
+        features += [f"avg(int({event})) OVER {recent}" for event in events]
+        for flag, margin in _CLEAR_MARGINS.items():
+            column, _, limit = FLAGS[flag]
+            features.append(_clip(f"({exact_mean(column, over=recent)} - {limit}) / {margin}", 1))
+    past, future = _cases(score_days(daily).withColumns(events), "is_extreme", features, split_date)
+
+    examples = past.withColumns(as_columns(label="double(outcome)"))
+    base_rate = examples.selectExpr("avg(label)").first()[0] or 0.0
     probability = F.lit(base_rate)
     if 0 < base_rate < 1:
-        future = LogisticRegression(regParam=0.005, maxIter=30, tol=1e-4).fit(labelled).transform(future)
+        future = LogisticRegression(regParam=0.005, maxIter=30, tol=1e-4).fit(examples).transform(future)
         probability = vector_to_array(F.col("probability"))[1]
-    return future.select(
-        *DAY_KEY,
-        F.col("outcome").alias("is_extreme"),
-        F.col("previous").alias("was_extreme"),
-        F.lit(base_rate).alias("base_rate"),
-        probability.alias("probability"),
-    )
+    known = named(is_extreme="outcome", was_extreme="previous", base_rate=literal(base_rate))
+    return future.select(*DAY_KEY, *known, probability.alias("probability"))
 
 
-def _cases(days: DataFrame, target: Column, features: Sequence[Column], split_date: date) -> tuple[DataFrame, DataFrame]:
+def _cases(days: DataFrame, target: str, features: Sequence[Sql], split_date: date) -> tuple[DataFrame, DataFrame]:
     """The days that follow another, with that day's features: those before the split, and the rest."""
-    pairs = days.select(
-        *PLACE,
-        F.date_add("record_date", 1).alias("next_date"),
-        days_later(target, 1).alias("outcome"),
-        target.alias("previous"),
-        F.array(*features).alias("features"),
+    case = named(
+        next_date="date_add(record_date, 1)",
+        outcome=days_later(target, 1),
+        previous=target,
+        features=f"array({listed(features)})",
     )
     cases = (
-        materialize(pairs.where(F.col("outcome").isNotNull()), "cases")
+        materialize(days.select(*PLACE, *case).where("outcome IS NOT NULL"), "cases")
         .withColumnRenamed("next_date", "record_date")
         .withColumn("features", array_to_vector(F.col("features")))
     )
-    return cases.where(F.col("record_date") < split_date), cases.where(F.col("record_date") >= split_date)
+    return cases.where(f"record_date < {literal(split_date)}"), cases.where(f"record_date >= {literal(split_date)}")
 
 
-def _clip(value: Column, bound: float) -> Column:
+def _clip(value: Sql, bound: int) -> Sql:
     """``value`` limited to plus or minus ``bound``; null becomes 0."""
-    return F.least(F.greatest(F.coalesce(value, F.lit(0.0)), F.lit(-bound)), F.lit(bound))
+    return f"least(greatest(coalesce({value}, 0), -{bound}), {bound})"

@@ -1,12 +1,9 @@
 """Days whose combination of weather is odd for their city, by Mahalanobis distance."""
 
-import math
+from pyspark.sql import DataFrame
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
-
-from skyledger.functions.columns import sum_of
 from skyledger.functions.exact import thousandths
+from skyledger.functions.expressions import as_columns, literal, named, only_if, product_of, sum_of, window
 from skyledger.schemas import DAY_KEY, PLACE
 
 MEASURES = ("avg_temp_c", "avg_humidity_pct", "total_precipitation_mm", "avg_wind_speed_kmh")
@@ -22,25 +19,25 @@ def score_combinations(daily: DataFrame) -> DataFrame:
 
     No matrix is inverted. Gram-Schmidt steps take from each centred measure what the earlier ones explain,
     and the score is the sum of the squared, standardised remainders. Every step is a window over the same
-    partitioning, so there is one shuffle. Cities with too few days or a degenerate fit get null.
+    partitioning, so there is at most one shuffle. Cities with too few days or a degenerate fit get null.
     """
-    place = Window.partitionBy(*PLACE)
+    place = window(PLACE)
+    centred = {name: f"{thousandths(name)} - avg({thousandths(name)}) OVER {place}" for name in MEASURES}
+    variances = {f"{name}_variance": f"var_samp({thousandths(name)}) OVER {place}" for name in MEASURES}
     days = daily.dropna(subset=list(MEASURES)).select(
-        *DAY_KEY,
-        F.count("*").over(place).alias("day_count"),
-        *[(thousandths(name) - F.avg(thousandths(name)).over(place)).alias(name) for name in MEASURES],
-        *[F.var_samp(thousandths(name)).over(place).alias(f"{name}_variance") for name in MEASURES],
+        *DAY_KEY, *named(day_count=f"count(*) OVER {place}", **centred, **variances)
     )
     for position, name in enumerate(MEASURES):
-        remainder = F.col(name)
-        variance = F.var_samp(remainder).over(place)
-        later = {
-            other: F.col(other) - remainder * F.try_divide(F.covar_samp(other, name).over(place), variance)
+        squares = f"sum({name} * {name}) OVER {place}"
+        remainders = {
+            other: f"{other} - {name} * try_divide(sum({other} * {name}) OVER {place}, {squares})"
             for other in MEASURES[position + 1 :]
         }
-        days = days.withColumns({f"{name}_unexplained": variance, **later})
-
-    determinant = math.prod(F.try_divide(f"{name}_unexplained", f"{name}_variance") for name in MEASURES)
-    distance = sum_of(F.try_divide(F.col(name) ** 2, f"{name}_unexplained") for name in MEASURES)
-    score = F.when((F.col("day_count") >= MIN_DAYS) & (determinant >= MIN_CORRELATION_DETERMINANT), distance)
-    return days.select(*DAY_KEY, "day_count", score.alias("score"), (score > UNUSUAL_SCORE).alias("is_unusual"))
+        unexplained = {f"{name}_unexplained": f"try_divide({squares}, day_count - 1)"}
+        days = days.withColumns(as_columns(**unexplained, **remainders))
+
+    determinant = product_of(f"try_divide({name}_unexplained, {name}_variance)" for name in MEASURES)
+    distance = sum_of(f"try_divide({name} * {name}, {name}_unexplained)" for name in MEASURES)
+    score = only_if(f"day_count >= {MIN_DAYS} AND {determinant} >= {literal(MIN_CORRELATION_DETERMINANT)}", distance)
+    scored = days.selectExpr(*DAY_KEY, "day_count", f"{score} AS score")
+    return scored.selectExpr("*", f"score > {literal(UNUSUAL_SCORE)} AS is_unusual")

@@ -3,34 +3,14 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from skyledger.functions.columns import first_match
+from skyledger.functions.expressions import first_match, listed
 
 
-def diff(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One row per key that differs: the key, ``old`` and ``new`` structs, and a ``change_type``.
-
-    The change is 'inserted', 'updated' or 'deleted'. Nulls compare equal to each other.
-    """
-    values = F.struct(*[column for column in after.columns if column not in key])
-    old, new = F.col("old"), F.col("new")
-    change_type = first_match({"inserted": old.isNull(), "deleted": new.isNull()}).otherwise("updated")
-    return (
-        before.select(*key, values.alias("old"))
-        .join(after.select(*key, values.alias("new")), list(key), "full")
-        .where(~old.eqNullSafe(new))
-        .withColumn("change_type", change_type)
-    )
-
-
-def upserts(changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The inserted and updated rows of a diff, in their new state."""
-    return changes.where(F.col("new").isNotNull()).select(*key, "new.*")
-
-
-def with_change_type(current: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Every current row, marked as 'inserted', 'updated' or 'unchanged' by the diff that led to it."""
-    return current.join(changes.select(*key, "change_type"), list(key), "left").select(
-        *current.columns, F.coalesce("change_type", F.lit("unchanged")).alias("change_type")
+def with_change_type(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Every row of ``after`` with a ``change_type``: 'inserted', 'updated' or 'unchanged'. Nulls are equal."""
+    values = f"struct({listed(column for column in after.columns if column not in key)})"
+    change_type = first_match({"inserted": "earlier IS NULL", "updated": f"earlier != {values}"}, "'unchanged'")
+    return after.join(before.selectExpr(*key, f"{values} AS earlier"), list(key), "left").selectExpr(
+        *after.columns, f"{change_type} AS change_type"
     )

@@ -1,21 +1,37 @@
 """Putting several DataFrames together."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 
+from skyledger.functions.expressions import Sql, named
+
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, matched by column name; a column that a part lacks is null in its rows."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
 
+def side_by_side(key: Sequence[str], *parts: tuple[DataFrame, Mapping[str, Sql]]) -> DataFrame:
+    """One row per key of any part, with the named aggregates of every part; null where a part lacks the key.
+
+    This is a full outer join of the aggregates in a single shuffle, and null is a key like any other.
+    """
+    stacked = union_all(rows.groupBy(*key).agg(*named(**aggregates)) for rows, aggregates in parts)
+    return stacked.groupBy(*key).agg(*named(**{name: f"max({name})" for _, names in parts for name in names}))
+
+
 def within(rows: DataFrame, scope: DataFrame) -> DataFrame:
     """The rows that equal some row of ``scope`` in all of its columns."""
-    return rows.join(scope, scope.columns, "left_semi").select(*rows.columns)
+    return rows.join(scope, scope.columns, "left_semi").selectExpr(*rows.columns)
 
 
 def outside(rows: DataFrame, scope: DataFrame) -> DataFrame:
     """The rows that :func:`within` leaves out."""
-    return rows.join(scope, scope.columns, "left_anti").select(*rows.columns)
+    return rows.join(scope, scope.columns, "left_anti").selectExpr(*rows.columns)
+
+
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Mark a join side that is far larger than Spark estimates, as hourly keys are: Parquet packs them to nothing."""
+    return rows.hint("merge")

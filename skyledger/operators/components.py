@@ -1,51 +1,41 @@
 """Connected components of a graph whose edges are mostly local, such as neighbours in time."""
 
-import sys
+import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from skyledger.session import materialize
+from skyledger.session import materialize, ship_with_tasks
 
-# Tasks carry this module's code with them, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 BLOCKS_MERGED_PER_PASS = 64
 
 
-def label_components(rows: DataFrame, edges: DataFrame) -> DataFrame:
-    """Add a ``component`` that two rows share exactly if a chain of edges connects their ``node``.
+def connected_components(edges: DataFrame, blocks: int) -> DataFrame:
+    """Every ``node`` that has an edge, with its ``component``: the least node that a chain of edges leads to.
 
-    ``edges`` has the nodes ``a`` and ``b`` and a non-negative ``block``; the caller chooses blocks whose edges
-    fit a task. Each block is contracted on its own. Only nodes that two blocks share leave edges for the
-    next pass, in which neighbouring blocks are merged, so the number of passes is logarithmic in the number
-    of blocks however long the chains are.
+    ``edges`` has the nodes ``a`` and ``b`` and a ``block`` from 0 to below ``blocks``; the caller chooses
+    blocks whose edges fit a task. Each block is contracted on its own. Only nodes that two blocks share leave
+    edges for the next pass, in which neighbouring blocks are merged, so the number of passes is logarithmic
+    in the number of blocks however long the chains are.
     """
-    labelled = rows.withColumn("component", F.col("node"))
-    while True:
-        contracted = edges.groupBy("block").applyInArrow(_contract_block, "block long, component long, label long")
-        labels = materialize(contracted, "component-labels")
-        least = labels.groupBy("component").agg(F.min("label").alias("least"))
-        labelled = (
-            labelled.join(least, "component", "left")
-            .withColumn("component", F.coalesce("least", "component"))
-            .drop("least")
-        )
-        edges = (
-            labels.join(least, "component")
-            .where(F.col("label") != F.col("least"))
-            .select(
-                F.floor(F.col("block") / BLOCKS_MERGED_PER_PASS).alias("block"),
-                F.col("label").alias("a"),
-                F.col("least").alias("b"),
-            )
-        )
-        if edges.isEmpty():
-            return labelled
-        edges = edges.distinct()
+    labels = edges.groupBy("block").applyInArrow(_contract_block, "block long, node long, label long")
+    if blocks <= 1:
+        return labels.selectExpr("node", "label AS component")
+
+    labels = materialize(labels.selectExpr("*", "min(label) OVER (PARTITION BY node) AS root"), "component-labels")
+    bridges = labels.where("label != root").selectExpr(
+        f"block div {BLOCKS_MERGED_PER_PASS} AS block", "label AS a", "root AS b"
+    )
+    merged = connected_components(bridges.distinct(), math.ceil(blocks / BLOCKS_MERGED_PER_PASS))
+    return (
+        labels.select("node", "root")
+        .distinct()
+        .join(merged.toDF("root", "component"), "root", "left")
+        .selectExpr("node", "coalesce(component, root) AS component")
+    )
 
 
 def _contract_block(edges: pa.Table) -> pa.Table:
@@ -57,4 +47,4 @@ def _contract_block(edges: pa.Table) -> pa.Table:
         np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
         while (root != root[root]).any():
             root = root[root]
-    return pa.table({"block": pa.repeat(edges["block"][0], len(nodes)), "component": nodes, "label": nodes[root]})
+    return pa.table({"block": pa.repeat(edges["block"][0], len(nodes)), "node": nodes, "label": nodes[root]})

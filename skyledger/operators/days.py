@@ -1,45 +1,86 @@
-"""Recomputing just the city-days that a load touches."""
+"""Finding and recomputing just the city-days that a load touches."""
 
+from collections import Counter
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from dataclasses import dataclass
 from datetime import date
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.times import date_of
-from skyledger.operators.combine import within
+from skyledger.functions.expressions import listed, literal
+from skyledger.operators.combine import never_broadcast, within
 from skyledger.operators.skew import Transform
-from skyledger.operators.versions import has_hour_key
+from skyledger.operators.versions import HAS_HOUR_KEY
+from skyledger.session import cached
 
 CITY_DAY = ["city", "record_date"]
 MAX_BROADCAST_DAYS = 500_000
 
 
-def touched_days(readings: DataFrame) -> DataFrame:
-    """The distinct ``city`` and ``record_date`` of a load. Country is left out, as a revision can change it."""
-    return readings.where(has_hour_key()).select("city", date_of("recorded_at").alias("record_date")).distinct()
+@dataclass(frozen=True)
+class TouchedDays:
+    """Distinct ``rows`` of city and date, and for each date an upper bound on their number.
 
+    Country is left out, as a revision can change it.
+    """
 
-def recompute_days(readings: DataFrame, days: DataFrame, summarise: Transform) -> DataFrame:
-    """The rows for ``days`` out of ``summarise(readings)``, whose rows each depend on one city-day only.
+    rows: DataFrame
+    cities_per_date: Mapping[date, int]
 
-    A load touches nearly all cities on recent dates, and a few cities each on old dates that it corrects.
-    A shuffled join would move the whole history for the sake of those few. So the days of as many dates as
-    fit a broadcast pick their readings during the scan. The other, busy dates are summarised for all cities,
-    and their summaries are filtered instead.
-    """
-    busy_dates = _dates_beyond_broadcast(days)
-    dated = readings.withColumn("record_date", date_of("recorded_at"))
-    if not busy_dates:
-        return summarise(within(dated, F.broadcast(days)).drop("record_date"))
-    is_busy = F.col("record_date").isin(busy_dates)
-    scattered = F.broadcast(days.where(~is_busy).withColumn("_touched", F.lit(True)))
-    needed = dated.join(scattered, CITY_DAY, "left").where(is_busy | F.col("_touched"))
-    return within(summarise(needed.drop("record_date", "_touched")), days)
-
-
-def _dates_beyond_broadcast(days: DataFrame) -> list[date]:
-    """Only one count per date is collected, so the calendar bounds the result."""
-    dates = sorted(days.groupBy("record_date").count().collect(), key=lambda row: row["count"])
-    totals = accumulate(row["count"] for row in dates)
-    return [row.record_date for row, total in zip(dates, totals) if total > MAX_BROADCAST_DAYS]
+    @property
+    def dates(self) -> list[date]:
+        return sorted(self.cities_per_date)
+
+    @property
+    def scope(self) -> DataFrame:
+        """The rows, for use in a join: broadcast if they are few enough, else shuffled."""
+        return never_broadcast(self.rows) if self._busy_dates() else F.broadcast(self.rows)
+
+    def widened(self, before: int, after: int) -> "TouchedDays":
+        """These days together with the given numbers of dates before and after each."""
+        bounds = Counter()
+        for day, cities in self.cities_per_date.items():
+            first, last = max(day.toordinal() - before, 1), min(day.toordinal() + after, date.max.toordinal())
+            bounds.update(dict.fromkeys(map(date.fromordinal, range(first, last + 1)), cities))
+        around = listed(f"date_add(record_date, {offset})" for offset in range(-before, after + 1))
+        rows = self.rows.selectExpr("city", f"explode(array({around})) AS record_date").distinct()
+        return TouchedDays(rows.where(f"record_date BETWEEN {literal(date.min)} AND {literal(date.max)}"), bounds)
+
+    def split(self, readings: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Without a shuffle: the readings that may lie on a touched day, and those that certainly do not.
+
+        A load touches nearly all cities on recent dates, and a few cities each on old dates that it corrects.
+        A shuffled join would move the whole history for the sake of those few. So the days of as many dates
+        as fit a broadcast pick their readings during the scan, and the other, busy dates count as a whole.
+        """
+        is_busy = F.col("record_date").isin(self._busy_dates())
+        scattered = F.broadcast(self.rows.where(~is_busy).selectExpr("*", "true AS is_listed"))
+        marked = readings.selectExpr("*", "date(recorded_at) AS record_date").join(scattered, CITY_DAY, "left")
+        is_needed = is_busy | F.expr("is_listed IS NOT NULL")
+        needed, untouched = marked.where(is_needed), marked.where(~is_needed)
+        return needed.selectExpr(*readings.columns), untouched.selectExpr(*readings.columns)
+
+    def recompute(self, readings: DataFrame, summarise: Transform) -> DataFrame:
+        """The rows for these days out of ``summarise(readings)``, whose rows each depend on one city-day only."""
+        summaries = summarise(self.split(readings)[0])
+        return within(summaries, self.scope) if self._busy_dates() else summaries
+
+    def _busy_dates(self) -> list[date]:
+        dates = sorted(self.dates, key=self.cities_per_date.get)
+        totals = accumulate(self.cities_per_date[day] for day in dates)
+        return [day for day, total in zip(dates, totals) if total > MAX_BROADCAST_DAYS]
+
+
+def city_days(readings: DataFrame) -> DataFrame:
+    """The distinct ``city`` and ``record_date`` of the readings that have both."""
+    return readings.where(HAS_HOUR_KEY).selectExpr("city", "date(recorded_at) AS record_date").distinct()
+
+
+@contextmanager
+def touched_days(load: DataFrame) -> Iterator[TouchedDays]:
+    """The days of a load, cached inside the block. One count per date is collected, which the calendar bounds."""
+    with cached(city_days(load)) as rows:
+        yield TouchedDays(rows, dict(rows.groupBy("record_date").count().collect()))

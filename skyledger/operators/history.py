@@ -1,4 +1,4 @@
-"""Following each key through its versions, which are rows with an ``ingested_at`` and a struct of ``values``.
+"""Following each key through its versions, which are rows with an ``ingested_at`` and a ``measured`` struct.
 
 A key has at most one version per ``ingested_at``. Each operator comes in two forms with the same result: one
 that gives a key to one task, and one for keys with enormous numbers of versions, which works minute by minute
@@ -7,77 +7,80 @@ and looks across a whole key at only one row per minute.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from skyledger.functions.columns import quotient
+from skyledger.functions.expressions import as_columns, named, window
 from skyledger.functions.times import MICROS_PER_SECOND, epoch_micros
 
+_ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+
 
 def with_previous(versions: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Add the ``previous`` version's values, which are null for a key's first version."""
-    return versions.withColumn("previous", F.lag("values").over(Window.partitionBy(*key).orderBy("ingested_at")))
+    """Add what the ``previous`` version measured, which is null for a key's first version."""
+    return versions.withColumns(as_columns(previous=f"lag(measured) OVER {window(key, 'ingested_at')}"))
 
 
 def with_previous_by_minute(versions: DataFrame, key: Sequence[str]) -> DataFrame:
-    in_order = Window.partitionBy(*key, "minute").orderBy("ingested_at")
-    closing = F.last("values").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    linked = with_previous(_with_minute(versions), (*key, "minute")).withColumn("closing", closing)
-    carried_over = F.lag("closing").over(Window.partitionBy(*key).orderBy("minute"))
-    openers = linked.where(F.col("previous").isNull()).withColumn("previous", carried_over)
-    return linked.where(F.col("previous").isNotNull()).unionByName(openers).drop("minute", "closing")
+    in_minute = (*key, "load_minute")
+    closing = f"last(measured) OVER {window(in_minute, 'ingested_at', _ALL_ROWS)}"
+    linked = with_previous(_with_minute(versions), in_minute).withColumns(as_columns(closing=closing))
+    carried_over = f"lag(closing) OVER {window(key, 'load_minute')}"
+    openers = linked.where("previous IS NULL").withColumns(as_columns(previous=carried_over))
+    return linked.where("previous IS NOT NULL").unionByName(openers).drop("load_minute", "closing")
 
 
 def validity_periods(versions: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One row per key and maximal run of successive versions with equal values.
+    """One row per key and maximal run of successive versions that measured the same.
 
     The runs are numbered as ``revision`` and have a ``valid_from``, a ``valid_to`` (null for the last) and
     the ``load_count`` of their versions.
     """
-    in_order = Window.partitionBy(*key).orderBy("ingested_at")
-    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    openers = (
+    in_order, whole = window(key, "ingested_at"), window(key, "ingested_at", _ALL_ROWS)
+    return (
         with_previous(versions, key)
-        .withColumns({"position": F.row_number().over(in_order), "total": F.count("*").over(whole)})
-        .where(~F.col("values").eqNullSafe(F.col("previous")))
-    )
-    next_position = F.coalesce(F.lead("position").over(in_order), F.col("total") + 1)
-    return openers.select(
-        *key,
-        F.row_number().over(in_order).alias("revision"),
-        F.col("ingested_at").alias("valid_from"),
-        F.lead("ingested_at").over(in_order).alias("valid_to"),
-        (next_position - F.col("position")).alias("load_count"),
-        "values",
+        .withColumns(as_columns(version_no=f"row_number() OVER {in_order}", versions=f"count(*) OVER {whole}"))
+        .where("measured IS DISTINCT FROM previous")
+        .select(
+            *key,
+            "measured",
+            *named(
+                revision=f"row_number() OVER {in_order}",
+                valid_from="ingested_at",
+                valid_to=f"lead(ingested_at) OVER {in_order}",
+                load_count=f"coalesce(lead(version_no) OVER {in_order}, versions + 1) - version_no",
+            ),
+        )
     )
 
 
 def validity_periods_by_minute(versions: DataFrame, key: Sequence[str]) -> DataFrame:
-    pieces = validity_periods(_with_minute(versions), (*key, "minute"))
-    minutes = pieces.groupBy(*key, "minute").agg(
-        F.count("*").alias("runs"),
-        F.min("valid_from").alias("starts_at"),
-        F.min_by("values", "valid_from").alias("opening"),
-        F.max_by("values", "valid_from").alias("closing"),
+    in_minute, in_order = (*key, "load_minute"), window(key, "load_minute")
+    pieces = validity_periods(_with_minute(versions), in_minute)
+    minutes = pieces.groupBy(*in_minute).agg(
+        *named(
+            runs="count(*)",
+            starts_at="min(valid_from)",
+            opening="min_by(measured, valid_from)",
+            closing="max_by(measured, valid_from)",
+        )
     )
-    in_order = Window.partitionBy(*key).orderBy("minute")
-    continues = F.col("opening").eqNullSafe(F.lag("closing").over(in_order))
-    offsets = minutes.withColumn("new_runs", F.col("runs") - continues.cast("int")).select(
-        *key,
-        "minute",
-        (F.sum("new_runs").over(in_order) - F.col("runs")).alias("offset"),
-        F.lead("starts_at").over(in_order).alias("next_minute_at"),
+    counted = minutes.withColumns(as_columns(new_runs=f"runs - int(opening <=> lag(closing) OVER {in_order})"))
+    offsets = counted.select(
+        *in_minute,
+        *named(earlier_runs=f"sum(new_runs) OVER {in_order} - runs", next_minute_at=f"lead(starts_at) OVER {in_order}"),
     )
     return (
-        pieces.join(offsets, [*key, "minute"])
-        .groupBy(*key, (F.col("revision") + F.col("offset")).cast("int").alias("revision"), "values")
+        pieces.join(offsets, list(in_minute))
+        .groupBy(*key, "measured", *named(revision="int(revision + earlier_runs)"))
         .agg(
-            F.min("valid_from").alias("valid_from"),
-            F.max_by(F.coalesce("valid_to", "next_minute_at"), "valid_from").alias("valid_to"),
-            F.sum("load_count").alias("load_count"),
+            *named(
+                valid_from="min(valid_from)",
+                valid_to="max_by(coalesce(valid_to, next_minute_at), valid_from)",
+                load_count="sum(load_count)",
+            )
         )
     )
 
 
 def _with_minute(versions: DataFrame) -> DataFrame:
-    return versions.withColumn("minute", quotient(epoch_micros("ingested_at"), 60 * MICROS_PER_SECOND))
+    return versions.withColumns(as_columns(load_minute=f"{epoch_micros('ingested_at')} div {60 * MICROS_PER_SECOND}"))

@@ -7,89 +7,80 @@ grid that fits the distance, so it meets a similar number of candidates in a met
 
 import math
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from skyledger.functions.columns import sum_of
 from skyledger.functions.exact import round_float
-from skyledger.functions.geo import EARTH_RADIUS_KM, great_circle_km, is_on_earth, unit_vector
+from skyledger.functions.expressions import Sql, as_columns, literal, named
+from skyledger.functions.geo import EARTH_RADIUS_KM, IS_ON_EARTH, UNIT_VECTOR, great_circle_km, vector_length
+from skyledger.operators.combine import never_broadcast
 from skyledger.operators.ranking import keep_first, top_per_group
 
-_AXES = ("x", "y", "z")
-_CUBE = ("level", "cube_x", "cube_y", "cube_z")
+_AXES = list(UNIT_VECTOR)
+_CUBE = ["grid", *[f"cube_{axis}" for axis in _AXES]]
 
 # Distances are compared in whole metres, so a place up to a metre farther away can still tie.
 _TIE_MARGIN = 0.0011 / EARTH_RADIUS_KM
-_FINEST_LEVEL = math.floor(-math.log2(_TIE_MARGIN))
 
 
 def nearest_neighbours(cities: DataFrame, count: int, within_km: float) -> DataFrame:
     """Each city's ``count`` nearest others within ``within_km``, by distance in whole metres, then by name."""
     longest_reach = within_km / EARTH_RADIUS_KM + _TIE_MARGIN
     places = (
-        cities.where(is_on_earth())
-        .withColumn("lon", F.when(F.abs("lat") < 90, F.col("lon")).otherwise(0.0))
-        .withColumns(unit_vector("lat", "lon"))
-        .select("city", *_AXES)
+        cities.where(IS_ON_EARTH)
+        .withColumns(as_columns(lon="if(abs(lat) = 90, 0e0, lon)"))
+        .select("city", *named(**UNIT_VECTOR))
     )
 
     # A city may find itself, so one more is looked for. At one position, later names can never be among those.
     wanted = count + 1
     candidates = _in_every_grid(keep_first(places, _AXES, ["city"], wanted), longest_reach)
-    searches = _cubes_to_search(_reach(candidates, wanted, longest_reach))
+    searches = _cubes_to_search(_with_reach(candidates, wanted, longest_reach), longest_reach)
 
-    others = candidates.select(*_CUBE, F.col("city").alias("neighbour"), F.struct(*_AXES).alias("other"))
-    chord = _length([F.col(axis) - F.col("other")[axis] for axis in _AXES])
+    others = candidates.selectExpr(*_CUBE, "city AS neighbour", "struct(x, y, z) AS other")
+    chord = vector_length(f"{axis} - other.{axis}" for axis in _AXES)
     found = (
-        searches.join(others.hint("merge"), list(_CUBE))
-        .where(chord <= F.col("reach"))
-        .select(*_AXES, "neighbour", round_float(great_circle_km(chord), 3).alias("distance_km"))
-        .where(F.col("distance_km") <= within_km)
+        searches.join(never_broadcast(others), _CUBE)
+        .where(f"{chord} <= reach")
+        .select(*_AXES, "neighbour", *named(distance_km=round_float(great_circle_km(chord), 3)))
+        .where(f"distance_km <= {literal(within_km)}")
     )
     by_distance = ["distance_km", "neighbour"]
-    per_position = keep_first(found, _AXES, by_distance, wanted)
-    per_city = places.join(per_position, list(_AXES)).where(F.col("city") != F.col("neighbour"))
-    return top_per_group(per_city, ["city"], by_distance, count).select(
-        "city", "neighbour", F.col("rank").alias("neighbour_rank"), "distance_km"
+    per_city = places.join(keep_first(found, _AXES, by_distance, wanted), _AXES).where("city != neighbour")
+    return top_per_group(per_city, ["city"], by_distance, count).selectExpr(
+        "city", "neighbour", "rank AS neighbour_rank", "distance_km"
     )
 
 
 def _in_every_grid(places: DataFrame, longest_reach: float) -> DataFrame:
-    levels = F.sequence(F.lit(math.floor(-math.log2(longest_reach))), F.lit(_FINEST_LEVEL))
-    cubes = {f"cube_{axis}": _cube_number(F.col(axis)) for axis in _AXES}
-    return places.withColumn("level", F.explode(levels)).withColumns(cubes)
+    grids = f"explode(sequence({_grid_for(longest_reach)}, {_grid_for(_TIE_MARGIN)}))"
+    cubes = {f"cube_{axis}": _cube_number(axis) for axis in _AXES}
+    return places.withColumns(as_columns(grid=grids)).withColumns(as_columns(**cubes))
 
 
-def _reach(candidates: DataFrame, wanted: int, longest_reach: float) -> DataFrame:
-    """For each position, a straight-line distance that is sure to cover its ``wanted`` nearest places."""
-    bounds = [extreme(axis).alias(f"{name}_{axis}") for axis in _AXES for name, extreme in (("low", F.min), ("high", F.max))]
-    full_cubes = candidates.groupBy(*_CUBE).agg(F.count("*").alias("places"), *bounds).where(F.col("places") >= wanted)
-    farthest_corner = _length(
-        [F.greatest(F.col(axis) - F.col(f"low_{axis}"), F.col(f"high_{axis}") - F.col(axis)) for axis in _AXES]
-    )
-    # The merge hints here and above stop a broadcast: Spark's size estimate misses the copy per level.
+def _with_reach(candidates: DataFrame, wanted: int, longest_reach: float) -> DataFrame:
+    """Each position with its ``reach``, a straight-line distance that is sure to cover its nearest places."""
+    bounds = {f"{extreme}_{axis}": f"{extreme}({axis})" for axis in _AXES for extreme in ("min", "max")}
+    full_cubes = candidates.groupBy(*_CUBE).agg(*named(places="count(*)", **bounds)).where(f"places >= {wanted}")
+    farthest_corner = vector_length(f"greatest({axis} - min_{axis}, max_{axis} - {axis})" for axis in _AXES)
     return (
-        candidates.join(full_cubes.hint("merge"), list(_CUBE), "left")
+        candidates.join(never_broadcast(full_cubes), _CUBE, "left")
         .groupBy(*_AXES)
-        .agg(
-            F.least(F.min(farthest_corner) + _TIE_MARGIN, F.lit(longest_reach)).alias("reach"),
-            F.min("level").alias("coarsest_level"),
-        )
+        .agg(*named(reach=f"least(min({farthest_corner}) + {literal(_TIE_MARGIN)}, {literal(longest_reach)})"))
     )
 
 
-def _cubes_to_search(positions: DataFrame) -> DataFrame:
+def _cubes_to_search(positions: DataFrame, longest_reach: float) -> DataFrame:
     """The at most 27 cubes within reach of each position, in the finest grid whose side covers the reach."""
-    searches = positions.withColumn("level", F.greatest(F.floor(-F.log2("reach")).cast("int"), "coarsest_level"))
+    searches = positions.withColumns(as_columns(grid=f"greatest(int(floor(-log2(reach))), {_grid_for(longest_reach)})"))
     for axis in _AXES:
-        low, high = _cube_number(F.col(axis) - F.col("reach")), _cube_number(F.col(axis) + F.col("reach"))
-        searches = searches.withColumn(f"cube_{axis}", F.explode(F.sequence(low, high)))
+        low, high = _cube_number(f"{axis} - reach"), _cube_number(f"{axis} + reach")
+        searches = searches.selectExpr("*", f"explode(sequence({low}, {high})) AS cube_{axis}")
     return searches
 
 
-def _cube_number(coordinate: Column) -> Column:
-    return F.floor(coordinate * F.pow(2.0, "level"))
+def _grid_for(side: float) -> int:
+    return math.floor(-math.log2(side))
 
 
-def _length(offsets: list[Column]) -> Column:
-    return F.sqrt(sum_of(offset * offset for offset in offsets))
+def _cube_number(coordinate: Sql) -> Sql:
+    return f"floor(({coordinate}) * pow(2, grid))"

@@ -1,29 +1,28 @@
 """The first rows of each group.
 
 Spark plans these as a group limit on both sides of the shuffle: every map task sends only its own first rows
-of each key, so a key with a huge number of rows does not overload a reducer.
+of each key, so a key with a huge number of rows does not overload a reducer. In an order, nulls are lowest.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.columns import ColumnOrName
+from skyledger.functions.expressions import Sql, listed, window
 
 
-def top_per_group(rows: DataFrame, key: Sequence[str], order: Sequence[ColumnOrName], count: int) -> DataFrame:
+def top_per_group(rows: DataFrame, key: Sequence[str], order: Sequence[Sql], count: int) -> DataFrame:
     """The first ``count`` rows of each key in the given order, with their ``rank`` from 1."""
-    rank = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
-    return rows.withColumn("rank", rank).where(F.col("rank") <= count)
+    return rows.selectExpr("*", f"row_number() OVER {window(key, listed(order))} AS rank").where(f"rank <= {count}")
 
 
-def keep_first(rows: DataFrame, key: Sequence[str], order: Sequence[ColumnOrName], count: int = 1) -> DataFrame:
+def keep_first(rows: DataFrame, key: Sequence[str], order: Sequence[Sql], count: int = 1) -> DataFrame:
     """:func:`top_per_group` without the rank."""
     return top_per_group(rows, key, order, count).drop("rank")
 
 
-def first_rows(rows: DataFrame, order: Sequence[ColumnOrName], count: int) -> DataFrame:
+def first_rows(rows: DataFrame, order: Sequence[Column | str], count: int) -> DataFrame:
     """The first ``count`` rows overall, after a ``row_no`` from 1. Only these few are numbered in one task."""
     head = rows.orderBy(*order).limit(count)
     return head.select(F.row_number().over(Window.orderBy(*order)).alias("row_no"), "*")

@@ -1,33 +1,34 @@
-"""Operators on the time series of each city that keep a city's hourly history out of any single task."""
+"""Operators on the time series of each city that keep a city's hourly history out of any single window."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from skyledger.functions.columns import quotient
+from skyledger.functions.expressions import Sql, as_columns, named, window
 from skyledger.functions.times import MICROS_PER_HOUR, epoch_micros, micros_between
 
+EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
-def in_time_blocks(readings: DataFrame, hours_back: int = 0, hours_ahead: int = 0, block_days: int = 14) -> DataFrame:
+
+def in_time_blocks(readings: DataFrame, hours_back: int = 0, hours_ahead: int = 0, block_days: int = 28) -> DataFrame:
     """Cut each city's readings into blocks of time, padded with the neighbours that a window needs to see.
 
     Adds ``instant`` (microseconds), ``block`` and ``is_own``, which is false for the padding. Compute over
     :func:`block_window`, then keep the rows with ``is_own``: each reading is own in exactly one block.
     """
 
-    def block_at(hours: int) -> Column:
-        return quotient(F.col("instant") + hours * MICROS_PER_HOUR, block_days * 24 * MICROS_PER_HOUR)
+    def block_at(hours: int) -> Sql:
+        return f"(instant + {hours * MICROS_PER_HOUR}) div {block_days * 24 * MICROS_PER_HOUR}"
 
     return (
-        readings.withColumn("instant", epoch_micros("recorded_at"))
-        .withColumn("block", F.explode(F.sequence(block_at(-hours_ahead), block_at(hours_back))))
-        .withColumn("is_own", F.col("block") == block_at(0))
+        readings.withColumns(as_columns(instant=epoch_micros("recorded_at")))
+        .withColumns(as_columns(block=f"explode(sequence({block_at(-hours_ahead)}, {block_at(hours_back)}))"))
+        .withColumns(as_columns(is_own=f"block = {block_at(0)}"))
     )
 
 
-def block_window() -> WindowSpec:
-    return Window.partitionBy("city", "block").orderBy("instant")
+def block_window(frame: Sql = "") -> Sql:
+    return window(["city", "block"], "instant", frame)
 
 
 def number_sessions(spans: DataFrame, key: Sequence[str], max_gap_hours: int) -> DataFrame:
@@ -36,31 +37,35 @@ def number_sessions(spans: DataFrame, key: Sequence[str], max_gap_hours: int) ->
     A span runs from ``first_at`` to ``last_at``. Aggregate events into one span per period no longer than
     the gap first: that cannot hide a gap, and leaves the window here a few rows per day and key.
     """
-    in_order = Window.partitionBy(*key).orderBy("first_at", "last_at")
-    reached = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    reached = f"max(last_at) OVER {window(key, 'first_at, last_at', EARLIER_ROWS)}"
     return (
-        spans.withColumn("_opens", micros_between(reached, "first_at") > max_gap_hours * MICROS_PER_HOUR)
-        .withColumn("session", F.count_if("_opens").over(in_order))
-        .drop("_opens")
+        spans.withColumns(as_columns(opens=f"{micros_between(reached, 'first_at')} > {max_gap_hours * MICROS_PER_HOUR}"))
+        .withColumns(as_columns(session=f"count_if(opens) OVER {window(key, 'first_at, last_at')}"))
+        .drop("opens")
     )
 
 
-def date_runs(days: DataFrame, key: Sequence[str], *aggregates: Column) -> DataFrame:
+def date_runs(days: DataFrame, key: Sequence[str], **aggregates: Sql) -> DataFrame:
     """One row per key and maximal run of consecutive dates: ``start_date``, ``end_date``, ``day_count``."""
-    run = F.unix_date("record_date") - F.row_number().over(Window.partitionBy(*key).orderBy("record_date"))
     return (
-        days.withColumn("_run", run)
-        .groupBy(*key, "_run")
-        .agg(
-            F.min("record_date").alias("start_date"),
-            F.max("record_date").alias("end_date"),
-            F.count("*").alias("day_count"),
-            *aggregates,
-        )
-        .drop("_run")
+        days.withColumns(as_columns(run=f"unix_date(record_date) - row_number() OVER {window(key, 'record_date')}"))
+        .groupBy(*key, "run")
+        .agg(*named(start_date="min(record_date)", end_date="max(record_date)", day_count="count(*)", **aggregates))
+        .drop("run")
     )
 
 
-def calendar_window(key: Sequence[str], first: int, last: int) -> WindowSpec:
-    """A key's daily rows from ``first`` to ``last`` days after the current one, by date, not by position."""
-    return Window.partitionBy(*key).orderBy(F.unix_date("record_date")).rangeBetween(first, last)
+def calendar_window(key: Sequence[str], first: int | None, last: int) -> Sql:
+    """A key's daily rows from ``first`` (None: the start) to ``last`` days after the current one, by date."""
+    return window(key, "unix_date(record_date)", value_range(first, last))
+
+
+def value_range(first: int | None, last: int) -> Sql:
+    """The frame of rows whose sort value lies ``first`` (None: any distance before) to ``last`` after this one's."""
+
+    def bound(offset: int | None) -> Sql:
+        if offset is None:
+            return "UNBOUNDED PRECEDING"
+        return f"{abs(offset)} {'FOLLOWING' if offset > 0 else 'PRECEDING'}" if offset else "CURRENT ROW"
+
+    return f"RANGE BETWEEN {bound(first)} AND {bound(last)}"

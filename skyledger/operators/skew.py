@@ -29,8 +29,8 @@ def per_city(rows: DataFrame, work: Transform, if_crowded: Transform | None = No
     city column, which runs at once.
     """
     if_crowded = if_crowded or work
-    rows = rows.where(F.col("city").isNotNull())
-    oversized = rows.groupBy("city").count().where(F.col("count") > MAX_CITY_ROWS)
+    rows = rows.where("city IS NOT NULL")
+    oversized = rows.groupBy("city").count().where(f"count > {MAX_CITY_ROWS}")
     crowded = [row.city for row in oversized.orderBy("city").take(MAX_LISTED_CITIES + 1)]
     if not crowded:
         return work(rows.repartition("city"))

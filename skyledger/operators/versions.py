@@ -2,32 +2,30 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from skyledger.functions.expressions import as_columns, listed, named, only_if
 from skyledger.operators.ranking import keep_first
 from skyledger.schemas import HOUR_KEY, METRICS, READING_VALUES
 
+HAS_HOUR_KEY = "(city IS NOT NULL AND recorded_at IS NOT NULL)"
+
 # Larger magnitudes are sensor or transport faults, not readings.
-MAX_METRIC_MAGNITUDE = 1e6
+MAX_METRIC_MAGNITUDE = 1_000_000
 
 # The greatest load time wins. The other columns settle ties, so that row order never decides a result.
 VERSION_PRECEDENCE = ("ingested_at", "country", "latitude", "longitude", *READING_VALUES)
 
 
-def has_hour_key() -> Column:
-    return F.col("city").isNotNull() & F.col("recorded_at").isNotNull()
-
-
 def usable_versions(raw: DataFrame) -> DataFrame:
     """The raw rows that name a city and a time, with NaN and absurd metrics turned into nulls."""
-    cleaned = {metric: F.when(F.abs(metric) <= MAX_METRIC_MAGNITUDE, F.col(metric)) for metric in METRICS}
-    return raw.where(has_hour_key()).withColumns(cleaned)
+    cleaned = {metric: only_if(f"abs({metric}) <= {MAX_METRIC_MAGNITUDE}", metric) for metric in METRICS}
+    return raw.where(HAS_HOUR_KEY).withColumns(as_columns(**cleaned))
 
 
 def latest_versions(raw: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """The winning version of each city and hour, whole; separately for each value of the ``per`` columns."""
-    order = [F.desc_nulls_last(column) for column in VERSION_PRECEDENCE if column not in per]
+    order = [f"{column} DESC" for column in VERSION_PRECEDENCE if column not in per]
     return keep_first(usable_versions(raw), (*HOUR_KEY, *per), order)
 
 
@@ -36,6 +34,6 @@ def merge_versions(raw: DataFrame) -> DataFrame:
     return (
         usable_versions(raw)
         .groupBy(*HOUR_KEY)
-        .agg(F.max(F.struct(*VERSION_PRECEDENCE)).alias("winner"), F.count("*").alias("merged_rows"))
-        .select(*HOUR_KEY, "winner.*", "merged_rows")
+        .agg(*named(winner=f"max(struct({listed(VERSION_PRECEDENCE)}))", merged_rows="count(*)"))
+        .selectExpr(*HOUR_KEY, "winner.*", "merged_rows")
     )

@@ -1,20 +1,19 @@
-"""Loading a past range of dates from landed responses."""
+"""Filling the past: which dates to ask the service for, and loading a range of dates from landed responses."""
 
-from datetime import date
+from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from skyledger.functions.times import on_dates
+from skyledger.functions.expressions import as_columns, literal, named
+from skyledger.functions.times import add_hours, fetch_window_start, on_dates, whole_hours_between
 from skyledger.marts.daily import DAILY
 from skyledger.operators.days import CITY_DAY, touched_days
 from skyledger.plans.incremental import refresh_marts
-from skyledger.plans.ingest import append_to_raw, insert_into_audit, quarantine_rejected
+from skyledger.plans.ingest import ingest
 from skyledger.plans.rebuild import transform
-from skyledger.session import cached, concurrently, materialize
-from skyledger.sources.responses import accepted_readings, check_responses
+from skyledger.quality.coverage import find_gaps
 from skyledger.sources.stores import RAW
-from skyledger.sources.tables import Warehouse
+from skyledger.sources.tables import LOAD_ID, Warehouse
 
 
 def backfill(
@@ -22,30 +21,58 @@ def backfill(
 ) -> DataFrame:
     """Load the readings from ``start_date`` to ``end_date`` into both stores and refresh the days they touch.
 
-    Returns those rows of the daily mart; ``is_new_day`` tells whether the raw store had nothing for the
-    city and date before. Repeating a backfill changes no table.
+    Returns those rows of the daily mart; ``is_new_day`` tells whether the raw store has nothing else for the
+    city and date. Repeating a backfill changes no table's rows.
     """
     if start_date > end_date:
         raise ValueError(f"The range {start_date} to {end_date} is empty.")
-    load_id = f"backfill-{start_date}-{end_date}"
-    with cached(check_responses(responses, cities)) as checked:
-        readings = accepted_readings(checked).where(on_dates("recorded_at", start_date, end_date))
-        days, *_ = concurrently(
-            warehouse.spark,
-            lambda: materialize(_mark_new_days(warehouse, readings), "backfilled-days"),
-            lambda: quarantine_rejected(warehouse, checked, load_id),
-            lambda: insert_into_audit(warehouse, readings, load_id),
-        )
-        append_to_raw(warehouse, readings, load_id)
+    load_id, in_range = f"backfill-{start_date}-{end_date}", on_dates("recorded_at", start_date, end_date)
+    ingest(warehouse, responses, cities, load_id, only=in_range)
+
+    with touched_days(warehouse[RAW].read_load(load_id)) as days:
+        if warehouse[DAILY].exists():
+            refresh_marts(warehouse, days)
+        else:
+            transform(warehouse)
+
+    is_backfilled = f"{LOAD_ID} = {literal(load_id)}"
+    touched = (
+        warehouse[RAW]
+        .scan(days.dates)
+        .where(in_range)
+        .groupBy("city", *named(record_date="date(recorded_at)"))
+        .agg(*named(is_touched=f"bool_or({is_backfilled})", is_new_day=f"bool_and({is_backfilled})"))
+        .where("is_touched")
+    )
+    return warehouse[DAILY].read(days.dates).join(touched, CITY_DAY).selectExpr(*DAILY.schema.names, "is_new_day")
 
-    if warehouse[DAILY].exists():
-        refresh_marts(warehouse, days.drop("is_new_day"))
-    else:
-        transform(warehouse)
-    return warehouse[DAILY].read_dates(days).join(days, CITY_DAY).select(*DAILY.schema.names, "is_new_day")
 
+def gap_requests(raw: DataFrame, cities: DataFrame, next_run: date) -> DataFrame:
+    """Requests for the fetch job that cover every missing hour which the next run's window will not.
 
-def _mark_new_days(warehouse: Warehouse, readings: DataFrame) -> DataFrame:
-    raw = warehouse[RAW].prepare()
-    known = touched_days(raw.read(raw.partitions_of(readings))).withColumn("is_new_day", F.lit(False))
-    return touched_days(readings).join(known, CITY_DAY, "left").fillna({"is_new_day": True})
+    There is one per listed city and calendar month, from its first to its last date with a missing hour, so
+    no answer is larger than a daily one.
+    """
+    window_start = literal(datetime.combine(fetch_window_start(next_run), time.min))
+    month_start = "CAST(add_months(trunc(date(gap_start), 'month'), months_in) AS TIMESTAMP_NTZ)"
+    months_crossed = "int(months_between(trunc(date(gap_end), 'month'), trunc(date(gap_start), 'month')))"
+    pieces = (
+        find_gaps(raw, next_run)
+        .where("needs_backfill")
+        .withColumns(as_columns(months_in=f"explode(sequence(0, {months_crossed}))"))
+        .select(
+            "city",
+            *named(
+                since=f"greatest(gap_start, {month_start})",
+                until=f"least({add_hours('gap_end', 1)}, timestampadd(MONTH, 1, {month_start}), {window_start})",
+            ),
+        )
+        .where("since < until")
+    )
+    ranges = named(
+        start_date="date(min(since))",
+        end_date=f"date({add_hours('max(until)', -1)})",
+        missing_hours=f"sum({whole_hours_between('since', 'until')})",
+    )
+    requests = pieces.groupBy("city", *named(month="trunc(date(since), 'month')")).agg(*ranges)
+    return cities.select("city", "lat", "lon").join(requests.drop("month"), "city")

@@ -1,43 +1,43 @@
 """Merging the raw store down to the latest version of each hour, to save space and reading time."""
 
-from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from skyledger.operators.versions import has_hour_key, merge_versions
-from skyledger.schemas import HOUR_KEY, LONG, RAW_READINGS, schema, types_of
+from skyledger.operators.skew import per_city
+from skyledger.operators.versions import HAS_HOUR_KEY, merge_versions
+from skyledger.schemas import LONG, RAW_READINGS, schema, types_of
 from skyledger.session import concurrently
 from skyledger.sources.stores import RAW, SET_ASIDE
-from skyledger.sources.tables import Layout, Warehouse
+from skyledger.sources.tables import Dates, Warehouse
 
-COMPACTED = Layout(
-    "raw_compacted", schema(**types_of(RAW_READINGS), merged_rows=LONG), order_by=HOUR_KEY, split_on="recorded_at"
-)
+COMPACTED = replace(RAW, name="raw_compacted", schema=schema(**types_of(RAW_READINGS), merged_rows=LONG))
 
+_LOAD = "compaction"
 
-def write_compacted_copy(warehouse: Warehouse, raw: DataFrame, run_id: str) -> None:
+
+def write_compacted_copy(warehouse: Warehouse, raw: DataFrame) -> None:
     """Compact ``raw`` into a separate month-split table. The input is only read, so a stop loses nothing."""
     concurrently(
         warehouse.spark,
-        lambda: warehouse[COMPACTED].replace(merge_versions(raw)),
-        lambda: _set_aside_keyless(warehouse, raw, run_id),
+        lambda: warehouse[COMPACTED].replace(per_city(raw, merge_versions)),
+        lambda: _set_aside_keyless(warehouse, raw),
     )
 
 
-def compact_in_place(warehouse: Warehouse, run_id: str, months: Sequence[int] | None = None) -> None:
-    """Compact the given months (``yyyymm``) of the warehouse's raw store, or all of it.
+def compact_in_place(warehouse: Warehouse, months: Dates = None) -> None:
+    """Compact the months of the warehouse's raw store that hold the given dates, or all of it.
 
-    All versions of an hour lie in one month, so months are independent. The store switches to the new
-    files only when they are complete, and the staged readings are the same before and after.
+    All versions of an hour lie in one month, so months are independent, and taking one at a time gives the
+    largest files. The store switches to the new files only when they are complete, and the staged readings
+    are the same before and after.
     """
     raw = warehouse[RAW].prepare()
-    partitions = None if months is None else [RAW.partition_name(month) for month in months]
-    stored = raw.read(partitions)
-    _set_aside_keyless(warehouse, stored, run_id)
-    raw.replace(merge_versions(stored), partitions)
+    stored = raw.read(months)
+    _set_aside_keyless(warehouse, stored)
+    raw.replace(per_city(stored, merge_versions), months)
 
 
-def _set_aside_keyless(warehouse: Warehouse, raw: DataFrame, run_id: str) -> None:
-    keyless = raw.where(~has_hour_key()).withColumn("reason", F.lit("missing_key"))
-    warehouse[SET_ASIDE].append_once(keyless.hint("rebalance"), run_id)
+def _set_aside_keyless(warehouse: Warehouse, raw: DataFrame) -> None:
+    keyless = raw.where(f"NOT {HAS_HOUR_KEY}").selectExpr("*", "'missing_key' AS reason")
+    warehouse[SET_ASIDE].append_once(keyless, _LOAD)

@@ -6,23 +6,23 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from skyledger.functions.expressions import literal, named
 from skyledger.functions.times import on_dates
 from skyledger.marts.catalog import MARTS, stored_marts
 from skyledger.marts.daily import DAILY
 from skyledger.marts.extreme import EXTREME
 from skyledger.marts.profile import PROFILE
 from skyledger.marts.weekly import WEEKLY
-from skyledger.operators.combine import union_all
+from skyledger.operators.combine import side_by_side, union_all
 from skyledger.operators.days import touched_days
 from skyledger.plans.incremental import refresh_marts
 from skyledger.plans.ingest import QUARANTINE, append_to_raw, insert_into_audit, quarantine_rejected
 from skyledger.plans.rebuild import transform
 from skyledger.quality.suite import record_results
 from skyledger.schemas import DATE, LONG, PLACE, schema
-from skyledger.session import cached, materialize
+from skyledger.session import cached
 from skyledger.sources.files import Folder
 from skyledger.sources.inputs import read_cities, read_responses
 from skyledger.sources.responses import accepted_readings, check_responses
@@ -59,9 +59,8 @@ class DailyRun:
     updated for just the days that this run touches, which gives the same rows.
     """
 
-    spark: SparkSession
+    warehouse: Warehouse
     data_dir: str
-    warehouse_dir: str
     run_date: date | None = None
     incremental: bool = False
     retries: int = 2
@@ -71,10 +70,6 @@ class DailyRun:
     def run_id(self) -> str:
         return f"run-{self.run_date or 'all'}"
 
-    @property
-    def warehouse(self) -> Warehouse:
-        return Warehouse(self.spark, self.warehouse_dir)
-
     def execute(self, stop_after: str = STEPS[-1], again: bool = False) -> None:
         """Run the unfinished steps up to ``stop_after``; with ``again`` all of them, to take in late responses.
 
@@ -90,13 +85,13 @@ class DailyRun:
             return
 
         warehouse = self.warehouse
-        with cached(check_responses(self._responses(), read_cities(self.spark, self.data_dir))) as checked:
+        with cached(check_responses(self._responses(), read_cities(warehouse.spark, self.data_dir))) as checked:
             readings = accepted_readings(checked)
             actions = {
                 "quarantine": lambda: quarantine_rejected(warehouse, checked, self.run_id),
                 "audit": lambda: insert_into_audit(warehouse, readings, self.run_id),
                 "raw": lambda: append_to_raw(warehouse, readings, self.run_id),
-                "transform": lambda: self._transform(readings),
+                "transform": self._transform,
                 "test": lambda: record_results(warehouse, warehouse[RAW].read(), stored_marts(warehouse)).failed_tests,
             }
             for step in due:
@@ -119,52 +114,48 @@ class DailyRun:
             "daily_rows": warehouse[DAILY].read(),
             "extreme_rows": warehouse[EXTREME].read(),
         }
-        counts = union_all(rows.agg(F.count("*").alias(name)) for name, rows in counted.items())
-        entry = counts.agg(
-            F.lit(self.run_date).alias("run_date"),
-            (F.sum("responses") - F.sum("responses_rejected")).alias("responses_loaded"),
-            *[F.sum(name).alias(name) for name in counted if name != "responses"],
+        rows = union_all(table.selectExpr(f"1 AS {name}") for name, table in counted.items())
+        counts = rows.agg(*named(**{name: f"count({name})" for name in counted}))
+        entry = counts.selectExpr(
+            "*", f"{literal(self.run_date)} AS run_date", "responses - responses_rejected AS responses_loaded"
         )
         run_log = warehouse[RUN_LOG].prepare()
-        other_runs = run_log.read().where(~F.col("run_date").eqNullSafe(self.run_date))
-        run_log.replace(other_runs.unionByName(entry))
+        other_runs = run_log.read().where(f"run_date IS DISTINCT FROM {literal(self.run_date)}")
+        run_log.replace(other_runs.unionByName(RUN_LOG.conform(entry)))
 
     def city_report(self) -> DataFrame:
         """One row per city and country with key figures from all four stored marts."""
-
-        def per_place(mart: Layout, *aggregates: Column) -> DataFrame:
-            return self.warehouse[mart].read().groupBy(*PLACE).agg(*aggregates)
-
-        hours = per_place(DAILY, F.sum("hourly_records_count").alias("hourly_records"))
-        alerts = per_place(EXTREME, F.count("*").alias("extreme_day_count"))
-        weeks = per_place(
-            WEEKLY,
-            F.count("*").alias("week_count"),
-            F.max_by("rolling_4w_avg_temp_c", "week_start_date").alias("latest_rolling_4w_avg_temp_c"),
+        marts = stored_marts(self.warehouse)
+        of_profile = ("last_record_date", "total_days_observed", "overall_avg_temp_c", "avg_daily_precipitation_mm")
+        latest_mean = "max_by(rolling_4w_avg_temp_c, week_start_date)"
+        report = side_by_side(
+            PLACE,
+            (marts[PROFILE.name], {name: f"max({name})" for name in of_profile}),
+            (marts[DAILY.name], {"hourly_records": "sum(hourly_records_count)"}),
+            (marts[EXTREME.name], {"extreme_day_count": "count(*)"}),
+            (marts[WEEKLY.name], {"week_count": "count(*)", "latest_rolling_4w_avg_temp_c": latest_mean}),
         )
-        figures = ("last_record_date", "total_days_observed", "overall_avg_temp_c", "avg_daily_precipitation_mm")
-        report = self.warehouse[PROFILE].read().select(*PLACE, *figures)
-        for part in (hours, alerts, weeks):
-            report = report.join(part, list(PLACE), "left")
-        return report.fillna(0, "extreme_day_count").withColumn("failed_tests", F.lit(self.failed_tests()).cast("long"))
+        failed_tests = f"bigint({literal(self.failed_tests())}) AS failed_tests"
+        return report.fillna(0, "extreme_day_count").selectExpr("*", failed_tests)
 
-    def _transform(self, readings: DataFrame) -> None:
+    def _transform(self) -> None:
         warehouse = self.warehouse
-        if self.incremental and all(warehouse[mart].exists() for mart in MARTS):
-            transform(warehouse, layers=["staging"])
-            refresh_marts(warehouse, materialize(touched_days(readings), "touched-days"))
-        else:
+        if not (self.incremental and all(warehouse[mart].exists() for mart in MARTS)):
             transform(warehouse)
+            return
+        transform(warehouse, layers=["staging"])
+        with touched_days(warehouse[RAW].read_load(self.run_id)) as days:
+            refresh_marts(warehouse, days)
 
     def _responses(self) -> DataFrame:
-        responses = read_responses(self.spark, self.data_dir)
+        responses = read_responses(self.warehouse.spark, self.data_dir)
         if self.run_date is None:
             return responses
         return responses.where(on_dates("fetched_at", self.run_date, self.run_date))
 
     def _runs_folder(self) -> Folder:
         """It holds a note per run with the result of each finished step."""
-        return Folder(self.spark, f"{self.warehouse_dir}/_runs")
+        return Folder(self.warehouse.spark, f"{self.warehouse.root}/_runs")
 
     def _with_retries(self, step: str, action: Callable[[], int | None]) -> int | None:
         for _ in range(self.retries):

@@ -4,91 +4,79 @@ Each touched day is recomputed from all its versions rather than adjusted. That
 maxima and labels, handles rows of any age, and makes an update safe to repeat after a stop.
 """
 
-from collections.abc import Sequence
-from functools import partial
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from skyledger.functions.columns import first_match
+from skyledger.functions.expressions import as_columns, first_match, window
 from skyledger.functions.times import week_start
 from skyledger.marts.daily import DAILY, daily_from_raw
 from skyledger.marts.extreme import EXTREME, find_extreme_days
 from skyledger.marts.profile import PROFILE, profile_cities
-from skyledger.marts.weekly import WEEK_KEY, WEEKLY, add_trends, summarise_weeks
-from skyledger.operators.changes import diff, upserts
-from skyledger.operators.combine import outside, within
-from skyledger.operators.days import recompute_days
-from skyledger.schemas import DAY_KEY, PLACE
-from skyledger.session import concurrently, materialize
+from skyledger.marts.weekly import ROLLING_WEEKS, WEEKLY, add_trends, summarise_weeks
+from skyledger.operators.combine import outside, union_all, within
+from skyledger.operators.days import TouchedDays
+from skyledger.schemas import DAY_KEY
+from skyledger.session import cached, concurrently
 from skyledger.sources.stores import RAW
-from skyledger.sources.tables import Layout, Table, Warehouse
+from skyledger.sources.tables import Warehouse
+
+_CITY_WEEK = ("city", "week_start_date")
 
 
-def refresh_marts(warehouse: Warehouse, days: DataFrame, raw: DataFrame | None = None) -> dict[Layout, DataFrame]:
-    """Update every mart that the warehouse has for the touched ``days``, and return each one's diff.
+def refresh_marts(warehouse: Warehouse, days: TouchedDays, raw: DataFrame | None = None) -> None:
+    """Update every mart that the warehouse has for the touched ``days``.
 
     ``raw``, by default the warehouse's raw store, must hold the load already. The daily mart goes first, as
-    the weekly and profile marts are updated from its stored rows.
+    the others are updated from its stored rows.
     """
-    if raw is None:
-        raw = warehouse[RAW].read_dates(days)
-    fresh_days = materialize(recompute_days(raw, days, daily_from_raw), "fresh-days")
-    diffs = {}
-    for tier in ({DAILY: _update_daily, EXTREME: _update_extreme}, {WEEKLY: _update_weekly, PROFILE: _update_profile}):
-        due = {mart: partial(update, warehouse, days, fresh_days) for mart, update in tier.items() if warehouse[mart].exists()}
-        diffs.update(zip(due, concurrently(warehouse.spark, *due.values())))
-    return diffs
-
-
-def alert_changes(extreme_diff: DataFrame) -> DataFrame:
+    if not days.dates:
+        return
+    fresh_days = days.recompute(warehouse[RAW].read(days.dates) if raw is None else raw, daily_from_raw)
+    daily = warehouse[DAILY]
+    if daily.exists():
+        daily.merge(fresh_days, days.scope, days.dates)
+        fresh_days = within(daily.read(days.dates), days.scope)
+    updates = {
+        EXTREME: lambda: warehouse[EXTREME].merge(find_extreme_days(fresh_days), days.scope, days.dates),
+        WEEKLY: lambda: _update_weeks(warehouse, days),
+        PROFILE: lambda: _update_profiles(warehouse, days),
+    }
+    concurrently(warehouse.spark, *[update for mart, update in updates.items() if warehouse[mart].exists()])
+
+
+def alert_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """The alerts that an update of the extreme-day mart raised, withdrew, escalated or eased."""
-    old, new = F.col("old.severity_score"), F.col("new.severity_score")
-    kind = first_match({"raised": old.isNull(), "withdrawn": new.isNull(), "escalated": new > old, "eased": new < old})
-    return extreme_diff.where(~old.eqNullSafe(new)).select(
-        *DAY_KEY,
-        kind.alias("change_type"),
-        old.alias("old_score"),
-        F.col("old.severity_level").alias("old_level"),
-        new.alias("new_score"),
-        F.col("new.severity_level").alias("new_level"),
+    old = before.selectExpr(*DAY_KEY, "severity_score AS old_score", "severity_level AS old_level")
+    new = after.selectExpr(*DAY_KEY, "severity_score AS new_score", "severity_level AS new_level")
+    kinds = {"raised": "old_score IS NULL", "withdrawn": "new_score IS NULL", "escalated": "new_score > old_score"}
+    change_type = first_match(kinds, otherwise="'eased'")
+    return (
+        old.join(new, list(DAY_KEY), "full")
+        .where("old_score IS DISTINCT FROM new_score")
+        .selectExpr(*DAY_KEY, f"{change_type} AS change_type", "old_score", "old_level", "new_score", "new_level")
     )
 
 
-def _update_daily(warehouse: Warehouse, days: DataFrame, fresh_days: DataFrame) -> DataFrame:
-    daily = warehouse[DAILY]
-    return _apply(daily, daily.read_matching(days), fresh_days, DAY_KEY)
-
-
-def _update_extreme(warehouse: Warehouse, days: DataFrame, fresh_days: DataFrame) -> DataFrame:
-    extreme = warehouse[EXTREME]
-    return _apply(extreme, extreme.read_matching(days), find_extreme_days(fresh_days), DAY_KEY)
-
+def _update_weeks(warehouse: Warehouse, days: TouchedDays) -> None:
+    """Aggregate the touched weeks again, and merge them and the later weeks whose trends look back on them.
 
-def _update_weekly(warehouse: Warehouse, days: DataFrame, _fresh_days: DataFrame) -> DataFrame:
-    """Aggregate the touched weeks again, then redo the trends of their cities from the weekly rows.
-
-    Trends step over missing weeks, so the rows that depend on a touched week can lie any time after it.
+    Trends step over missing weeks, so those later weeks are found by position in the city's weekly rows.
     """
-    weeks = days.select("city", week_start("record_date").alias("week_start_date")).distinct()
-    monday = F.col("week_start_date")
-    week_days = weeks.select("city", F.explode(F.sequence(monday, F.date_add(monday, 6))).alias("record_date"))
-    fresh_weeks = summarise_weeks(warehouse[DAILY].read_matching(week_days))
-
-    before = within(warehouse[WEEKLY].read(), days.select("city").distinct())
-    other_weeks = outside(before, weeks).select(*fresh_weeks.columns)
-    return _apply(warehouse[WEEKLY], before, add_trends(other_weeks.unionByName(fresh_weeks)), WEEK_KEY)
+    weekly, monday = warehouse[WEEKLY], as_columns(week_start_date=week_start("record_date"))
+    touched = days.rows.withColumns(monday).select(*_CITY_WEEK).distinct()
+    nearby_days = warehouse[DAILY].read(days.widened(6, 6).dates)
+    fresh = summarise_weeks(within(nearby_days.withColumns(monday), touched))
+    others = outside(within(weekly.read(), days.rows.select("city").distinct()), touched).selectExpr(*fresh.columns)
+    affected = (
+        add_trends(union_all([others, fresh.selectExpr("*", "true AS is_fresh")]))
+        .withColumns(as_columns(follows_fresh=f"bool_or(is_fresh) OVER {ROLLING_WEEKS}"))
+        .withColumns(as_columns(is_affected=f"bool_or(follows_fresh) OVER {window(_CITY_WEEK)}"))
+        .where("is_affected")
+    )
+    with cached(affected):
+        weekly.merge(affected, affected.select(*_CITY_WEEK), weekly.dates_of(affected))
 
 
-def _update_profile(warehouse: Warehouse, days: DataFrame, _fresh_days: DataFrame) -> DataFrame:
+def _update_profiles(warehouse: Warehouse, days: TouchedDays) -> None:
     """A revision can take back an all-time record, so touched cities are profiled again from their daily rows."""
-    cities = days.select("city").distinct()
-    after = profile_cities(within(warehouse[DAILY].read(), cities))
-    return _apply(warehouse[PROFILE], within(warehouse[PROFILE].read(), cities), after, PLACE)
-
-
-def _apply(mart: Table, before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Merge only real differences, so months in which a load merely resent known values are not rewritten."""
-    changes = materialize(diff(before, after, key), f"{mart.layout.name}-changes")
-    mart.merge(upserts(changes, key), changes.select(*key))
-    return changes
+    cities = days.rows.select("city").distinct()
+    warehouse[PROFILE].merge(profile_cities(within(warehouse[DAILY].read(), cities)), cities)

@@ -1,10 +1,11 @@
 """The ingestion job: landed responses go to the quarantine, or to the audit trail and then the raw store."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from skyledger.functions.expressions import Sql, literal
+from skyledger.operators.combine import side_by_side
 from skyledger.schemas import RESPONSES, STRING, schema, types_of
-from skyledger.session import cached, concurrently
+from skyledger.session import cached
 from skyledger.sources.responses import accepted_readings, check_responses, rejected_responses
 from skyledger.sources.stores import AUDIT, RAW, insert_first_writes
 from skyledger.sources.tables import LOAD_ID, Layout, Warehouse
@@ -14,11 +15,12 @@ QUARANTINE = Layout("response_quarantine", schema(**types_of(RESPONSES), reason=
 
 def create_stores(warehouse: Warehouse) -> None:
     """Create whichever store is missing, empty; existing rows are kept."""
-    concurrently(warehouse.spark, warehouse[AUDIT].prepare, warehouse[RAW].prepare)
+    warehouse[AUDIT].prepare()
+    warehouse[RAW].prepare()
 
 
 def quarantine_rejected(warehouse: Warehouse, checked: DataFrame, load_id: str) -> None:
-    warehouse[QUARANTINE].append_once(rejected_responses(checked).hint("rebalance"), load_id)
+    warehouse[QUARANTINE].append_once(rejected_responses(checked), load_id)
 
 
 def insert_into_audit(warehouse: Warehouse, readings: DataFrame, load_id: str) -> None:
@@ -29,10 +31,13 @@ def append_to_raw(warehouse: Warehouse, readings: DataFrame, load_id: str) -> No
     warehouse[RAW].append_once(readings, load_id)
 
 
-def ingest(warehouse: Warehouse, responses: DataFrame, cities: DataFrame, load_id: str) -> None:
-    """Load responses, parsing each once. Repeating a load under the same id completes it and doubles nothing."""
+def ingest(warehouse: Warehouse, responses: DataFrame, cities: DataFrame, load_id: str, only: Sql = "true") -> None:
+    """Load the responses' readings, or ``only`` those that meet a condition, parsing each payload once.
+
+    Repeating a load under the same id completes it and doubles nothing.
+    """
     with cached(check_responses(responses, cities)) as checked:
-        readings = accepted_readings(checked)
+        readings = accepted_readings(checked).where(only)
         quarantine_rejected(warehouse, checked, load_id)
         insert_into_audit(warehouse, readings, load_id)
         append_to_raw(warehouse, readings, load_id)
@@ -40,22 +45,15 @@ def ingest(warehouse: Warehouse, responses: DataFrame, cities: DataFrame, load_i
 
 def load_report(warehouse: Warehouse, responses: DataFrame, cities: DataFrame, load_id: str) -> DataFrame:
     """For each listed city, what a finished load did and what the stores hold now, counted in the tables."""
-    of_load, everything = F.count_if(F.col(LOAD_ID) == load_id), F.count("*")
-    tallies = [
-        (responses, [everything.alias("responses")]),
-        (warehouse[QUARANTINE].scan(), [of_load.alias("responses_rejected")]),
-        (warehouse[RAW].scan(), [of_load.alias("rows_appended"), everything.alias("raw_rows")]),
-        (warehouse[AUDIT].scan(), [of_load.alias("audit_rows_inserted"), everything.alias("audit_rows")]),
-    ]
-    report = cities.select("city")
-    for rows, counts in tallies:
-        report = report.join(rows.groupBy("city").agg(*counts), "city", "left")
-    return report.fillna(0).select(
-        "city",
-        (F.col("responses") - F.col("responses_rejected")).alias("responses_loaded"),
-        "responses_rejected",
-        "rows_appended",
-        "audit_rows_inserted",
-        "raw_rows",
-        "audit_rows",
+    of_load = f"count_if({LOAD_ID} = {literal(load_id)})"
+    counts = side_by_side(
+        ["city"],
+        (cities, {"is_listed": "bool_or(true)"}),
+        (responses, {"responses": "count(*)"}),
+        (warehouse[QUARANTINE].scan(), {"responses_rejected": of_load}),
+        (warehouse[RAW].scan(), {"rows_appended": of_load, "raw_rows": "count(*)"}),
+        (warehouse[AUDIT].scan(), {"audit_rows_inserted": of_load, "audit_rows": "count(*)"}),
     )
+    loaded = "responses - responses_rejected AS responses_loaded"
+    stored = ("responses_rejected", "rows_appended", "audit_rows_inserted", "raw_rows", "audit_rows")
+    return counts.where("is_listed").fillna(0).selectExpr("city", loaded, *stored)

@@ -1,13 +1,16 @@
 """The fetch job: ask the weather service and land every answer or failure for the ingestion job."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from skyledger.functions.columns import ids_after
+from skyledger.functions.expressions import as_columns, ids_after, named, only_if
+from skyledger.functions.times import on_dates
 from skyledger.schemas import RESPONSES
 from skyledger.session import materialize
 from skyledger.sources.files import Folder
 from skyledger.sources.inputs import input_path, read_responses
+from skyledger.sources.responses import check_responses
 from skyledger.sources.service import WeatherService, fetch
 
 
@@ -19,8 +22,25 @@ def land_responses(requests: DataFrame, service: WeatherService, data_dir: str)
     spark, landing = requests.sparkSession, input_path(data_dir, "api_responses")
     highest_id = 0
     if Folder(spark, landing).matching("*"):
-        highest_id = read_responses(spark, data_dir).agg(F.max("response_id")).first()[0] or 0
-    answers = fetch(requests, service).withColumn("response_id", ids_after(highest_id))
+        highest_id = read_responses(spark, data_dir).selectExpr("max(response_id)").first()[0] or 0
+    answers = fetch(requests, service).withColumns(as_columns(response_id=ids_after(highest_id)))
     responses = materialize(answers.select(*RESPONSES.names), "responses")
     responses.write.mode("append").parquet(landing)
     return responses
+
+
+def outcomes_by_city(responses: DataFrame, cities: DataFrame, run_date: date) -> DataFrame:
+    """How each listed city's fetches fared on ``run_date``. One that got no reading at all ``needs_retry``."""
+    checked = check_responses(responses.where(on_dates("fetched_at", run_date, run_date)), cities)
+    outcomes = named(
+        responses="count(*)",
+        rejected="count(reason)",
+        readings=f"sum({only_if('reason IS NULL', 'size(times)')})",
+        last_rejection=f"max({only_if('reason IS NOT NULL', 'struct(fetched_at, response_id, reason)')}).reason",
+    )
+    return (
+        cities.select("city")
+        .join(checked.groupBy("city").agg(*outcomes), "city", "left")
+        .fillna(0)
+        .selectExpr("*", "readings = 0 AS needs_retry")
+    )

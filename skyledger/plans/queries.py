@@ -4,13 +4,11 @@ Each works in a new warehouse in scratch space, into which the stores it starts
 returns what it wrote. The data folder is only read.
 """
 
-from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from skyledger.functions.times import date_of, timestamp_literal
+from skyledger.functions.expressions import literal
 from skyledger.marts.daily import DAILY, daily_from_raw
 from skyledger.marts.extreme import EXTREME, find_extreme_days
 from skyledger.marts.profile import PROFILE
@@ -18,26 +16,38 @@ from skyledger.marts.weekly import WEEK_KEY, WEEKLY
 from skyledger.operators.changes import with_change_type
 from skyledger.operators.days import touched_days
 from skyledger.plans import ingest
-from skyledger.plans.backfill import backfill
+from skyledger.plans.backfill import backfill, gap_requests
 from skyledger.plans.compaction import COMPACTED, write_compacted_copy
 from skyledger.plans.daily_job import RUN_LOG, DailyRun
 from skyledger.plans.incremental import alert_changes, refresh_marts
+from skyledger.plans.landing import outcomes_by_city
 from skyledger.plans.rebuild import model_coverage, rebuild_marts, transform
 from skyledger.plans.recovery import derive_audit_trail, rebuild_from_audit, repair_raw
 from skyledger.schemas import AUDIT_READINGS, DAY_KEY, PLACE, RAW_READINGS
-from skyledger.session import cached, concurrently, materialize
+from skyledger.session import cached, concurrently
 from skyledger.sources.inputs import read_audit, read_cities, read_raw, read_responses
 from skyledger.sources.responses import accepted_readings, check_responses
-from skyledger.sources.stores import AUDIT, RAW, import_audit, import_raw, was_loaded
+from skyledger.sources.stores import AUDIT, RAW, WAS_LOADED, import_audit, import_raw
 from skyledger.sources.tables import MONTH, Layout, Warehouse
 
 LOAD = "landed"
+RUN_DATE = date(2025, 3, 1)
 RECOVERY_TIME = datetime(2025, 3, 1)
 LOAD_CUTOFF = datetime(2025, 2, 28)
 BACKFILL_START, BACKFILL_END = date(2024, 10, 1), date(2025, 1, 29)
 RETRY_PAUSE_SECONDS = 1.0
 
 
+def fetch_outcomes(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """How each listed city's fetches fared on the run date, and which cities must be asked for again."""
+    return outcomes_by_city(*_landed(spark, data_dir), run_date)
+
+
+def backfill_requests(spark: SparkSession, data_dir: str, next_run: date = RUN_DATE) -> DataFrame:
+    """The date ranges to fetch, per city and month, to close the gaps that the rolling window has left behind."""
+    return gap_requests(read_raw(spark, data_dir), read_cities(spark, data_dir), next_run)
+
+
 def response_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the landed responses that cannot be loaded, and say why."""
     warehouse = Warehouse.in_scratch(spark)
@@ -56,7 +66,7 @@ def audit_insert_ignore(spark: SparkSession, data_dir: str) -> DataFrame:
     import_audit(warehouse, read_audit(spark, data_dir))
     with cached(check_responses(*_landed(spark, data_dir))) as checked:
         ingest.insert_into_audit(warehouse, accepted_readings(checked), LOAD)
-    return warehouse[AUDIT].scan().select(*AUDIT_READINGS.names, was_loaded().alias("inserted"))
+    return warehouse[AUDIT].scan().selectExpr(*AUDIT_READINGS.names, f"{WAS_LOADED} AS inserted")
 
 
 def raw_versioned_append(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,15 +96,15 @@ def first_run_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def marts_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish staging, rebuild the four marts and show the rows and dates that each model has per city."""
-    warehouse, raw = Warehouse.in_scratch(spark), read_raw(spark, data_dir)
-    transform(warehouse, raw)
-    return model_coverage(warehouse, raw)
+    warehouse = Warehouse.in_scratch(spark)
+    transform(warehouse, read_raw(spark, data_dir))
+    return model_coverage(warehouse)
 
 
 def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole job over all landed responses and report key figures per city and the failed tests."""
     warehouse = _warehouse_with_stores(spark, data_dir)
-    run = DailyRun(spark, data_dir, warehouse.root, retry_pause_seconds=RETRY_PAUSE_SECONDS)
+    run = DailyRun(warehouse, data_dir, retry_pause_seconds=RETRY_PAUSE_SECONDS)
     run.execute()
     return run.city_report()
 
@@ -106,10 +116,10 @@ def daily_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     must equal those of a run that was never disturbed.
     """
     warehouse = _warehouse_with_stores(spark, data_dir)
-    fetch_dates = read_responses(spark, data_dir).select(date_of("fetched_at")).distinct()
+    fetch_dates = read_responses(spark, data_dir).selectExpr("date(fetched_at)").distinct()
     run_dates = sorted(run_date for (run_date,) in fetch_dates.collect())
     for run_date in run_dates:
-        run = DailyRun(spark, data_dir, warehouse.root, run_date, retry_pause_seconds=RETRY_PAUSE_SECONDS)
+        run = DailyRun(warehouse, data_dir, run_date, retry_pause_seconds=RETRY_PAUSE_SECONDS)
         if run_date == run_dates[-1]:
             run.execute(stop_after="audit")
             run.execute()
@@ -134,14 +144,13 @@ def history_backfill(
 def raw_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the raw table merged down to the latest version of each hour, with the rows each one replaces."""
     warehouse = Warehouse.in_scratch(spark)
-    write_compacted_copy(warehouse, read_raw(spark, data_dir), run_id="compaction")
+    write_compacted_copy(warehouse, read_raw(spark, data_dir))
     return warehouse[COMPACTED].scan().select(*RAW_READINGS.names, MONTH, "merged_rows")
 
 
 def first_version_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive an audit trail from the raw versions: the earliest of each hour, in fixed precision."""
-    raw = read_raw(spark, data_dir)
-    return derive_audit_trail(Warehouse.in_scratch(spark), raw, load_id="first-versions")
+    return derive_audit_trail(Warehouse.in_scratch(spark), read_raw(spark, data_dir))
 
 
 def audit_reprocess(spark: SparkSession, data_dir: str, run_time: datetime = RECOVERY_TIME) -> DataFrame:
@@ -160,42 +169,35 @@ def store_repair(spark: SparkSession, data_dir: str, run_time: datetime = RECOVE
 
 def daily_summary_incremental(spark: SparkSession, data_dir: str, cutoff: datetime = LOAD_CUTOFF) -> DataFrame:
     """The daily mart as of ``cutoff``, updated with the later loads; ``change_type`` tells what they did."""
-    return _updated_mart(spark, data_dir, cutoff, DAILY, DAY_KEY)
+    return with_change_type(*_before_and_after(spark, data_dir, cutoff, DAILY), DAY_KEY)
 
 
 def weekly_trends_incremental(spark: SparkSession, data_dir: str, cutoff: datetime = LOAD_CUTOFF) -> DataFrame:
     """The weekly mart as of ``cutoff``, updated with the later loads, weeks that only depend on them included."""
-    return _updated_mart(spark, data_dir, cutoff, WEEKLY, WEEK_KEY)
+    return with_change_type(*_before_and_after(spark, data_dir, cutoff, WEEKLY), WEEK_KEY)
 
 
 def city_profile_incremental(spark: SparkSession, data_dir: str, cutoff: datetime = LOAD_CUTOFF) -> DataFrame:
     """The profile mart as of ``cutoff``, updated with the later loads without rereading hourly history."""
-    return _updated_mart(spark, data_dir, cutoff, PROFILE, PLACE)
+    return with_change_type(*_before_and_after(spark, data_dir, cutoff, PROFILE), PLACE)
 
 
 def extreme_days_incremental(spark: SparkSession, data_dir: str, cutoff: datetime = LOAD_CUTOFF) -> DataFrame:
     """The alerts that the loads from ``cutoff`` on raise, withdraw, escalate or ease in the extreme-day mart."""
-    warehouse, raw = Warehouse.in_scratch(spark), read_raw(spark, data_dir)
-    days = _start_from(raw, cutoff, lambda old: warehouse[EXTREME].replace(find_extreme_days(daily_from_raw(old))))
-    return alert_changes(refresh_marts(warehouse, days, raw)[EXTREME])
-
-
-def _updated_mart(spark: SparkSession, data_dir: str, cutoff: datetime, mart: Layout, key: Sequence[str]) -> DataFrame:
-    warehouse, raw = Warehouse.in_scratch(spark), read_raw(spark, data_dir)
-    days = _start_from(raw, cutoff, lambda old: rebuild_marts(warehouse, old, [] if mart == DAILY else [mart]))
-    changes = refresh_marts(warehouse, days, raw)[mart]
-    return with_change_type(warehouse[mart].read(), changes, key)
-
-
-def _start_from(raw: DataFrame, cutoff: datetime, build_marts: Callable[[DataFrame], None]) -> DataFrame:
-    """Build marts from the versions loaded before ``cutoff``, and return the days that the later ones touch."""
-    is_old = F.col("ingested_at") < timestamp_literal(cutoff)
-    days, _ = concurrently(
-        raw.sparkSession,
-        lambda: materialize(touched_days(raw.where(~is_old)), "touched-days"),
-        lambda: build_marts(raw.where(is_old)),
-    )
-    return days
+    return alert_changes(*_before_and_after(spark, data_dir, cutoff, EXTREME))
+
+
+def _before_and_after(spark: SparkSession, data_dir: str, cutoff: datetime, mart: Layout) -> tuple[DataFrame, DataFrame]:
+    """The stored mart as built from the versions loaded before ``cutoff``, and as updated with the others."""
+    warehouse, raw, is_old = Warehouse.in_scratch(spark), read_raw(spark, data_dir), f"ingested_at < {literal(cutoff)}"
+    if mart == EXTREME:
+        warehouse[EXTREME].replace(find_extreme_days(daily_from_raw(raw.where(is_old))))
+    else:
+        rebuild_marts(warehouse, raw.where(is_old), derived=[] if mart == DAILY else [mart])
+    before = warehouse[mart].read()
+    with touched_days(raw.where(f"NOT {is_old}")) as days:
+        refresh_marts(warehouse, days, raw)
+    return before, warehouse[mart].read()
 
 
 def _landed(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

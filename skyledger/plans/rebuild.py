@@ -4,13 +4,13 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from skyledger.marts.catalog import DERIVED_MARTS, stored_marts
+from skyledger.functions.expressions import literal, named
+from skyledger.marts.catalog import DERIVED_MARTS
 from skyledger.marts.daily import DAILY, daily_from_raw
 from skyledger.marts.extreme import EXTREME
 from skyledger.marts.profile import PROFILE
-from skyledger.marts.staging import STAGING_VIEW, publish_staging, stage_by_city
+from skyledger.marts.staging import STAGING_VIEW, publish_staging
 from skyledger.marts.weekly import WEEKLY
 from skyledger.operators.combine import union_all
 from skyledger.session import concurrently
@@ -19,13 +19,14 @@ from skyledger.sources.tables import Layout, Warehouse
 
 LAYERS = ("staging", "marts")
 
-# The columns that hold the first and last date of a row of each model.
-_DATE_RANGES = {
-    STAGING_VIEW: ("record_date", "record_date"),
-    DAILY.name: ("record_date", "record_date"),
-    PROFILE.name: ("first_record_date", "last_record_date"),
-    EXTREME.name: ("record_date", "record_date"),
-    WEEKLY.name: ("week_start_date", "week_start_date"),
+# For each model: the table to read, how many of the model's rows one of its rows stands for, and their first
+# and last date. Staging stores nothing, but the daily mart has counted its rows.
+_COVERAGE = {
+    STAGING_VIEW: (DAILY, "hourly_records_count", "record_date", "record_date"),
+    DAILY.name: (DAILY, "1", "record_date", "record_date"),
+    PROFILE.name: (PROFILE, "1", "first_record_date", "last_record_date"),
+    EXTREME.name: (EXTREME, "1", "record_date", "record_date"),
+    WEEKLY.name: (WEEKLY, "1", "week_start_date", "week_start_date"),
 }
 
 
@@ -50,12 +51,11 @@ def rebuild_marts(warehouse: Warehouse, raw: DataFrame, derived: Sequence[Layout
     concurrently(warehouse.spark, *[partial(rebuild, mart) for mart in derived])
 
 
-def model_coverage(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
+def model_coverage(warehouse: Warehouse) -> DataFrame:
     """The number of rows and the range of dates that staging and each stored mart hold for each city."""
-    models = {STAGING_VIEW: stage_by_city(raw), **stored_marts(warehouse)}
-    return union_all(
-        models[name]
-        .groupBy(F.lit(name).alias("model"), "city")
-        .agg(F.count("*").alias("row_count"), F.min(first).alias("first_date"), F.max(last).alias("last_date"))
-        for name, (first, last) in _DATE_RANGES.items()
+    rows = union_all(
+        warehouse[table].read().select("city", *named(model=literal(model), weight=weight, since=first, until=last))
+        for model, (table, weight, first, last) in _COVERAGE.items()
     )
+    figures = named(row_count="sum(weight)", first_date="min(since)", last_date="max(until)")
+    return rows.groupBy("model", "city").agg(*figures)

@@ -1,24 +1,19 @@
 """Restoring one store from the other."""
 
-from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from skyledger.functions.columns import any_of, first_match
-from skyledger.functions.exact import round_float
-from skyledger.functions.payloads import overflows_audit_type
-from skyledger.operators.combine import outside
+from skyledger.functions.exact import overflows, round_float
+from skyledger.functions.expressions import any_of, as_columns, first_match, only_if
+from skyledger.operators.combine import never_broadcast, outside
 from skyledger.operators.ranking import keep_first
-from skyledger.operators.versions import has_hour_key
+from skyledger.operators.versions import HAS_HOUR_KEY
 from skyledger.plans.rebuild import transform
-from skyledger.schemas import AUDIT_READINGS, HOUR_KEY, METRICS, RAW_READINGS, schema, types_of
-from skyledger.sources.stores import AUDIT, RAW, SET_ASIDE, audit_as_raw
+from skyledger.schemas import HOUR_KEY, METRICS, RAW_READINGS
+from skyledger.sources.stores import AUDIT_DECIMALS, RAW, SET_ASIDE, audit_as_raw, in_audit_precision
 from skyledger.sources.tables import Warehouse
 
-_AUDIT_WITHOUT_IDS = replace(AUDIT, schema=schema(**types_of(AUDIT_READINGS, *RAW_READINGS.names)))
-
 
 def rebuild_from_audit(warehouse: Warehouse, audit: DataFrame, run_time: datetime) -> None:
     """Replace a lost raw store and the marts from the audit trail, which is only read.
@@ -32,21 +27,21 @@ def rebuild_from_audit(warehouse: Warehouse, audit: DataFrame, run_time: datetim
 def repair_raw(warehouse: Warehouse, audit: DataFrame, run_time: datetime) -> DataFrame:
     """Append the hours that reached the audit trail but not the raw store, and return them as stored."""
     raw = warehouse[RAW].prepare()
-    stored_hours = raw.read().select(*HOUR_KEY).distinct()
+    stored_hours = never_broadcast(raw.read().select(*HOUR_KEY).distinct())
     return raw.append(audit_as_raw(outside(audit, stored_hours), run_time), load_id="repair")
 
 
-def derive_audit_trail(warehouse: Warehouse, raw: DataFrame, load_id: str) -> DataFrame:
+def derive_audit_trail(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
     """The earliest version of each city and hour in the audit trail's precision.
 
     Rows that lack their key or do not fit the audit types are set aside in the warehouse and do not compete.
     """
-    finite = {metric: F.when(F.abs(metric) < float("inf"), round_float(metric, 3)) for metric in METRICS}
-    numbers = {"latitude": F.col("latitude"), "longitude": F.col("longitude"), **finite}
-    too_large = any_of(overflows_audit_type(value, column) for column, value in numbers.items())
-    judged = raw.withColumn("reason", first_match({"missing_key": ~has_hour_key(), "bad_value": too_large}))
-    warehouse[SET_ASIDE].append_once(judged.where(F.col("reason").isNotNull()).hint("rebalance"), load_id)
+    finite = {metric: only_if(f"abs({metric}) < float('Infinity')", round_float(metric, 3)) for metric in METRICS}
+    too_large = any_of(overflows(finite.get(column, column), kind) for column, kind in AUDIT_DECIMALS.items())
+    reason = first_match({"missing_key": f"NOT {HAS_HOUR_KEY}", "bad_value": too_large})
+    judged = raw.selectExpr(*RAW_READINGS.names, f"{reason} AS reason")
+    warehouse[SET_ASIDE].append_once(judged.where("reason IS NOT NULL"), load_id="first-versions")
 
-    typed = _AUDIT_WITHOUT_IDS.conform(judged.where(F.col("reason").isNull()).withColumns(finite))
+    typed = in_audit_precision(judged.where("reason IS NULL").drop("reason").withColumns(as_columns(**finite)))
     ties = [column for column in typed.columns if column not in (*HOUR_KEY, "ingested_at")]
     return keep_first(typed, HOUR_KEY, ["ingested_at", *ties])

@@ -6,11 +6,11 @@ hour once without a distinct count, and leaves one small row per city and day to
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from skyledger.functions.times import add_hours, clock_hour, date_of, fetch_window_start, whole_hours_between, year_month
-from skyledger.operators.versions import has_hour_key
+from skyledger.functions.expressions import Sql, as_columns, literal, named, struct, window
+from skyledger.functions.times import add_hours, clock_hour, fetch_window_start, whole_hours_between, year_month
+from skyledger.operators.versions import HAS_HOUR_KEY
 
 _WHOLE_DAY = 2**24 - 1
 
@@ -27,38 +27,30 @@ _HOUR_COUNTS = {
 
 def monthly_completeness(staged: DataFrame) -> DataFrame:
     """Expected and present hours of each city in every month from its first reading to its last."""
-    days = staged.groupBy("city", "record_date").agg(
-        F.min("recorded_at").alias("first_at"),
-        F.max("recorded_at").alias("last_at"),
-        *[F.bit_count(_hours_with(column)).alias(name) for name, column in _HOUR_COUNTS.items()],
-    )
-    months = days.groupBy("city", F.trunc("record_date", "month").alias("stored_month")).agg(
-        clock_hour(F.min("first_at")).alias("first_hour"),
-        clock_hour(F.max("last_at")).alias("last_hour"),
-        *[F.sum(name).alias(name) for name in _HOUR_COUNTS],
+    hours_per_day = {name: f"bit_count({_hours_with(column)})" for name, column in _HOUR_COUNTS.items()}
+    months = (
+        staged.groupBy("city", "record_date")
+        .agg(*named(first_at="min(recorded_at)", last_at="max(recorded_at)", **hours_per_day))
+        .groupBy("city", *named(stored_month="trunc(record_date, 'month')"))
+        .agg(*named(first_at="min(first_at)", last_at="max(last_at)", **{name: f"sum({name})" for name in _HOUR_COUNTS}))
     )
 
     # Each month with readings also stands in for the empty months that follow it.
-    city = Window.partitionBy("city")
-    before_next = F.add_months(F.lead("stored_month").over(city.orderBy("stored_month")), -1)
-    calendar = months.withColumns(
-        {
-            "span_start": F.min("first_hour").over(city),
-            "span_end": add_hours(F.max("last_hour").over(city), 1),
-            "until": F.coalesce(before_next, "stored_month").cast("timestamp_ntz"),
-            "since": F.col("stored_month").cast("timestamp_ntz"),
-        }
-    ).withColumn("month", F.explode(F.sequence("since", "until", F.make_ym_interval(months=F.lit(1)))))
-
-    month_end = F.timestamp_add("MONTH", F.lit(1), "month")
-    expected = whole_hours_between(F.greatest("month", "span_start"), F.least(month_end, "span_end"))
-    is_stored = F.col("month") == F.col("since")
-    return calendar.select(
-        "city",
-        year_month("month").alias("record_yyyymm"),
-        expected.alias("expected_hours"),
-        *[F.when(is_stored, F.col(name)).otherwise(0).alias(name) for name in _HOUR_COUNTS],
-    ).withColumn("coverage_pct", 100.0 * F.col("present_hours") / F.col("expected_hours"))
+    city, next_stored = window(["city"]), f"lead(stored_month) OVER {window(['city'], 'stored_month')}"
+    reach = as_columns(
+        span_start=clock_hour(f"min(first_at) OVER {city}"),
+        span_end=add_hours(clock_hour(f"max(last_at) OVER {city}"), 1),
+        empty_months=f"coalesce(int(months_between({next_stored}, stored_month)) - 1, 0)",
+    )
+    month = "CAST(add_months(stored_month, months_on) AS TIMESTAMP_NTZ)"
+    expected = whole_hours_between(f"greatest({month}, span_start)", f"least(timestampadd(MONTH, 1, {month}), span_end)")
+    counts = {name: f"if(months_on = 0, {name}, 0)" for name in _HOUR_COUNTS}
+    return (
+        months.withColumns(reach)
+        .selectExpr("*", "explode(sequence(0, empty_months)) AS months_on")
+        .select("city", *named(record_yyyymm=year_month(month), expected_hours=expected, **counts))
+        .selectExpr("*", "100 * present_hours / expected_hours AS coverage_pct")
+    )
 
 
 def find_gaps(readings: DataFrame, next_run: date) -> DataFrame:
@@ -66,36 +58,29 @@ def find_gaps(readings: DataFrame, next_run: date) -> DataFrame:
 
     Any version makes an hour present, so ``readings`` may be the raw store as it is.
     """
-    mask, day = F.col("hours"), F.col("day")
     days = (
-        readings.where(has_hour_key())
-        .groupBy("city", date_of("recorded_at").alias("day"))
-        .agg(_hours_with("recorded_at").alias("hours"))
+        readings.where(HAS_HOUR_KEY)
+        .groupBy("city", *named(record_date="date(recorded_at)"))
+        .agg(*named(mask=_hours_with("recorded_at")))
     )
 
-    def span(first: Column, last: Column) -> Column:
-        return F.struct(add_hours(day, first).alias("first_hour"), add_hours(day, last).alias("last_hour"))
+    def span(first: Sql | int, last: Sql | int) -> Sql:
+        return struct(first_hour=add_hours("record_date", first), last_hour=add_hours("record_date", last))
 
-    present = F.filter(F.sequence(F.lit(0), F.lit(23)), lambda hour: F.getbit(mask, hour) == 1)
-    spans = F.when(mask == _WHOLE_DAY, F.array(span(F.lit(0), F.lit(23)))).otherwise(
-        F.transform(present, lambda hour: span(hour, hour))
+    single_hours = f"transform(filter(sequence(0, 23), h -> getbit(mask, h) = 1), h -> {span('h', 'h')})"
+    gap = named(
+        gap_end=add_hours("first_hour", -1),
+        missing_hours=whole_hours_between("gap_start", "first_hour"),
+        needs_backfill=f"date(gap_start) < {literal(fetch_window_start(next_run))}",
     )
-    previous_end = F.lag("last_hour").over(Window.partitionBy("city").orderBy("first_hour"))
     return (
-        days.select("city", F.inline(spans))
-        .withColumn("gap_start", add_hours(previous_end, 1))
-        .where(F.col("gap_start") < F.col("first_hour"))
-        .select(
-            "city",
-            "gap_start",
-            add_hours("first_hour", -1).alias("gap_end"),
-            whole_hours_between("gap_start", "first_hour").alias("missing_hours"),
-            (date_of("gap_start") < fetch_window_start(next_run)).alias("needs_backfill"),
-        )
+        days.selectExpr("city", f"inline(if(mask = {_WHOLE_DAY}, array({span(0, 23)}), {single_hours}))")
+        .withColumns(as_columns(gap_start=add_hours(f"lag(last_hour) OVER {window(['city'], 'first_hour')}", 1)))
+        .where("gap_start < first_hour")
+        .select("city", "gap_start", *gap)
     )
 
 
-def _hours_with(column: str) -> Column:
+def _hours_with(column: str) -> Sql:
     """Aggregate: the mask of the day's clock hours in which ``column`` is filled."""
-    hour_bit = F.call_function("shiftleft", F.col(column).isNotNull().cast("int"), F.hour("recorded_at"))
-    return F.bit_or(hour_bit)
+    return f"bit_or(shiftleft(int({column} IS NOT NULL), hour(recorded_at)))"

@@ -1,18 +1,31 @@
 """Pointing at the rows, codes and city names that need repair."""
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from skyledger.functions.columns import one_row_each
 from skyledger.functions.conditions import UNKNOWN
 from skyledger.functions.exact import exact_difference
+from skyledger.functions.expressions import (
+    Sql,
+    any_of,
+    as_columns,
+    listed,
+    literal,
+    named,
+    one_row_each,
+    only_if,
+    struct,
+    sum_of,
+    window,
+)
 from skyledger.functions.times import MICROS_PER_HOUR, year_month
 from skyledger.marts.daily import DAILY
+from skyledger.marts.extreme import FLAGS, score_days
 from skyledger.marts.profile import PROFILE
 from skyledger.marts.weekly import WEEKLY
 from skyledger.operators.combine import union_all
-from skyledger.operators.series import block_window, in_time_blocks
-from skyledger.schemas import HOUR_KEY, METRICS
+from skyledger.operators.series import block_window, in_time_blocks, value_range
+from skyledger.schemas import DAY_KEY, HOUR_KEY, METRICS, PLACE
+from skyledger.session import materialize
 
 # The least and greatest physically plausible value of each metric.
 PLAUSIBLE_RANGES = {
@@ -30,47 +43,54 @@ def failing_keys(daily: DataFrame, weekly: DataFrame, profile: DataFrame) -> Dat
 
     A temperature is null where a city reported none, and a key repeats where a city changed country.
     """
-
-    def periods(rows: DataFrame, model: str, period: str, temperature: str) -> DataFrame:
-        return rows.select(
-            F.lit(model).alias("model"), "city", F.col(period).alias("period_start"), F.col(temperature).alias("temp")
-        )
-
-    rows = union_all(
-        [
-            periods(daily, DAILY.name, "record_date", "avg_temp_c"),
-            periods(weekly, WEEKLY.name, "week_start_date", "avg_temp_c"),
-            periods(profile, PROFILE.name, "first_record_date", "overall_avg_temp_c"),
+    periods = union_all(
+        rows.select("city", *named(model=literal(mart.name), period_start=period, temp=temperature))
+        for rows, mart, period, temperature in [
+            (daily, DAILY, "record_date", "avg_temp_c"),
+            (weekly, WEEKLY, "week_start_date", "avg_temp_c"),
+            (profile, PROFILE, "first_record_date", "overall_avg_temp_c"),
         ]
     )
-    counted = rows.groupBy("model", "city", "period_start").agg(
-        F.count_if(F.col("temp").isNull()).alias("nulls"), F.count("*").alias("total")
-    )
-    repeated = F.when((F.col("model") != PROFILE.name) & (F.col("total") > 1), F.col("total"))
-    tests = one_row_each("test", {"not_null": {"failing_rows": F.col("nulls")}, "unique": {"failing_rows": repeated}})
+    repeated = only_if(f"total > 1 AND model != {literal(PROFILE.name)}", "total")
+    tests = one_row_each("test", {"not_null": {"failing_rows": "total - filled"}, "unique": {"failing_rows": repeated}})
     return (
-        counted.select("*", tests)
-        .where(F.col("failing_rows") > 0)
+        periods.groupBy("model", "city", "period_start")
+        .agg(*named(total="count(*)", filled="count(temp)"))
+        .selectExpr("*", tests)
+        .where("failing_rows > 0")
         .select("model", "test", "city", "period_start", "failing_rows")
     )
 
 
+def hidden_extreme_days(daily: DataFrame) -> DataFrame:
+    """Days that break a threshold but are missing from the extreme-day mart, because another value is unknown.
+
+    ``least_score`` counts the flags that are certainly set; ``unknown_flags`` names those that cannot be told.
+    """
+    findings = named(
+        least_score=sum_of(f"int({flag} IS TRUE)" for flag in FLAGS),
+        set_flags=f"concat_ws(',', {listed(only_if(flag, literal(flag)) for flag in FLAGS)})",
+        unknown_flags=f"concat_ws(',', {listed(only_if(f'{flag} IS NULL', literal(flag)) for flag in FLAGS)})",
+    )
+    return score_days(daily).where(f"severity_score IS NULL AND {any_of(FLAGS)}").select(*DAY_KEY, *findings)
+
+
 def unknown_codes(staged: DataFrame) -> DataFrame:
     """Per month, the codes that fall through to 'Unknown': a label that the accepted-values test lets pass."""
-    is_unknown = F.col("weather_description") == UNKNOWN
+    is_unknown = f"weather_description = {literal(UNKNOWN)}"
     # Labelled readings collapse into one group per month, which serves only the month's total.
-    groups = staged.groupBy(
-        year_month("record_date").alias("record_yyyymm"),
-        is_unknown.alias("is_unknown"),
-        F.when(is_unknown, F.col("weather_code")).alias("weather_code"),
-    ).agg(
-        F.count("*").alias("readings"),
-        F.count_distinct(F.when(is_unknown, F.col("city"))).alias("city_count"),
-        F.min("recorded_at").alias("first_recorded_at"),
+    groups = named(
+        record_yyyymm=year_month("record_date"), is_unknown=is_unknown, weather_code=only_if(is_unknown, "weather_code")
+    )
+    figures = named(
+        readings="count(*)",
+        city_count=f"count(DISTINCT {only_if(is_unknown, 'city')})",
+        first_recorded_at="min(recorded_at)",
     )
-    share = 100.0 * F.col("readings") / F.sum("readings").over(Window.partitionBy("record_yyyymm"))
     return (
-        groups.withColumn("share_pct", share)
+        staged.groupBy(*groups)
+        .agg(*figures)
+        .selectExpr("*", f"100 * readings / sum(readings) OVER {window(['record_yyyymm'])} AS share_pct")
         .where("is_unknown")
         .select("record_yyyymm", "weather_code", "readings", "city_count", "share_pct", "first_recorded_at")
     )
@@ -78,38 +98,35 @@ def unknown_codes(staged: DataFrame) -> DataFrame:
 
 def suspect_values(staged: DataFrame) -> DataFrame:
     """One row per reading, metric and failed check: out of 'range', a temperature 'spike', or 'stuck'."""
-    in_order, temp, instant = block_window(), F.col("temperature_c"), F.col("instant")
+    in_order = block_window()
 
-    def rise_over(hours: int) -> Column:
-        offset = hours * MICROS_PER_HOUR
-        return exact_difference(temp, F.max(temp).over(in_order.rangeBetween(offset, offset)))
+    def rise_over(hours: int) -> Sql:
+        then = block_window(value_range(hours * MICROS_PER_HOUR, hours * MICROS_PER_HOUR))
+        return exact_difference("temperature_c", f"max(temperature_c) OVER {then}")
 
-    before, after = F.col("rise_before"), F.col("rise_after")
-    is_spike = (before * after > 0) & (F.least(F.abs(before), F.abs(after)) > SPIKE_DEGREES)
-    repeats = (F.lag(temp).over(in_order) == temp) & (F.lag(instant).over(in_order) == instant - MICROS_PER_HOUR)
+    repeats = (
+        f"temperature_c = lag(temperature_c) OVER {in_order} "
+        f"AND instant = lag(instant) OVER {in_order} + {MICROS_PER_HOUR}"
+    )
     # A run that is cut off at the edge of the padding is still long enough there to count as stuck.
     judged = (
         in_time_blocks(staged.select(*HOUR_KEY, *METRICS), STUCK_HOURS - 1, STUCK_HOURS - 1)
-        .withColumns({"rise_before": rise_over(-1), "rise_after": rise_over(1), "repeats": repeats})
-        .withColumn("run", F.count_if(~F.col("repeats").eqNullSafe(True)).over(in_order))
-        .withColumn("run_hours", F.count("*").over(Window.partitionBy("city", "block", "run")))
-        .where("is_own")
+        .withColumns(as_columns(above_last=rise_over(-1), above_next=rise_over(1), repeats=repeats))
+        .withColumns(as_columns(run=f"count_if(repeats IS NOT TRUE) OVER {in_order}"))
+        .withColumns(as_columns(run_hours=f"count(*) OVER {window(['city', 'block', 'run'])}"))
+    )
+    is_spike = f"above_last * above_next > 0 AND least(abs(above_last), abs(above_next)) > {SPIKE_DEGREES}"
+    checks = {
+        **{(name, "range"): f"{name} NOT BETWEEN {low} AND {high}" for name, (low, high) in PLAUSIBLE_RANGES.items()},
+        ("temperature_c", "spike"): is_spike,
+        ("temperature_c", "stuck"): f"run_hours >= {STUCK_HOURS}",
+    }
+    verdicts = listed(
+        struct(metric=literal(metric), check_name=literal(check), metric_value=metric, failed=failed)
+        for (metric, check), failed in checks.items()
     )
-    checks = [
-        *[(metric, "range", ~F.col(metric).between(*bounds)) for metric, bounds in PLAUSIBLE_RANGES.items()],
-        ("temperature_c", "spike", is_spike),
-        ("temperature_c", "stuck", F.col("run_hours") >= STUCK_HOURS),
-    ]
-    verdicts = [
-        F.struct(
-            F.lit(metric).alias("metric"),
-            F.lit(name).alias("check_name"),
-            F.col(metric).alias("metric_value"),
-            failed.alias("failed"),
-        )
-        for metric, name, failed in checks
-    ]
-    return judged.select(*HOUR_KEY, F.inline(F.array(*verdicts))).where("failed").drop("failed")
+    suspects = judged.where(f"is_own AND {any_of(checks.values())}")
+    return suspects.selectExpr(*HOUR_KEY, f"inline(array({verdicts}))").where("failed").drop("failed")
 
 
 def identity_conflicts(raw: DataFrame) -> DataFrame:
@@ -117,23 +134,16 @@ def identity_conflicts(raw: DataFrame) -> DataFrame:
 
     Names match if they are equal apart from outer spaces, Unicode form and case.
     """
-    identities = (
-        raw.where(F.col("city").isNotNull())
-        .groupBy("city", "country", "latitude", "longitude")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.min("ingested_at").alias("first_ingested_at"),
-            F.max("ingested_at").alias("last_ingested_at"),
-        )
-    )
-    return (
-        identities.withColumn("name_key", F.lower(_to_nfc(F.trim("city"))))
-        .withColumn("identity_count", F.count("*").over(Window.partitionBy("name_key")))
-        .where(F.col("identity_count") > 1)
-        .select("name_key", *identities.columns[:4], "identity_count", *identities.columns[4:])
-    )
+    identity = (*PLACE, "latitude", "longitude")
+    usage = {"row_count": "count(*)", "first_ingested_at": "min(ingested_at)", "last_ingested_at": "max(ingested_at)"}
+    stored = raw.where("city IS NOT NULL").groupBy(*identity).agg(*named(**usage))
+    identities = materialize(stored.selectExpr("*", f"lower({_to_nfc('trim(city)')}) AS name_key"), "identities")
+    # A city whose position drifts has any number of identities, so they are counted apart and not in a window.
+    counts = identities.groupBy("name_key").agg(*named(identity_count="count(*)"))
+    conflicts = identities.join(counts.where("identity_count > 1"), "name_key")
+    return conflicts.select("name_key", *identity, "identity_count", *usage)
 
 
-def _to_nfc(text: Column) -> Column:
+def _to_nfc(text: Sql) -> Sql:
     """Spark has no function for Unicode forms, but it ships ICU, which keeps the work out of Python."""
-    return F.java_method(F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), text, F.lit(False))
+    return f"java_method('com.ibm.icu.text.Normalizer', 'compose', {text}, false)"

@@ -3,40 +3,38 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from skyledger.functions.columns import first_match
-from skyledger.functions.times import hours_between, timestamp_literal
+from skyledger.functions.expressions import Sql, as_columns, first_match, listed, literal, named
+from skyledger.functions.times import hours_between
 
 # One and two missed daily runs, each with an hour's grace.
 WARN_AFTER_HOURS = 25
 ERROR_AFTER_HOURS = 49
 
 
-def freshness_status(age_hours: Column, if_unknown: str = "error") -> Column:
-    limits = {"error": age_hours > ERROR_AFTER_HOURS, "warn": age_hours > WARN_AFTER_HOURS}
-    return first_match(limits).when(age_hours.isNull(), if_unknown).otherwise("pass")
+def freshness_status(age_hours: Sql, if_unknown: str = "error") -> Sql:
+    limits = {"pass": f"{age_hours} <= {WARN_AFTER_HOURS}", "warn": f"{age_hours} <= {ERROR_AFTER_HOURS}"}
+    return first_match({**limits, "error": f"{age_hours} IS NOT NULL"}, otherwise=literal(if_unknown))
 
 
 def table_freshness(raw: DataFrame, check_times: Sequence[datetime]) -> DataFrame:
     """The age of the newest load at each UTC check time; an empty store is an error."""
-    checked_at = F.explode(F.array(*[timestamp_literal(moment) for moment in check_times]))
     return (
-        raw.agg(F.max("ingested_at").alias("last_ingested_at"))
-        .select(checked_at.alias("checked_at"), "last_ingested_at")
-        .withColumn("age_hours", hours_between("last_ingested_at", "checked_at"))
-        .withColumn("status", freshness_status(F.col("age_hours")))
+        raw.selectExpr("max(ingested_at) AS last_ingested_at")
+        .selectExpr(f"explode(array({listed(map(literal, check_times))})) AS checked_at", "last_ingested_at")
+        .withColumns(as_columns(age_hours=hours_between("last_ingested_at", "checked_at")))
+        .withColumns(as_columns(status=freshness_status("age_hours")))
     )
 
 
 def freshness_by_city(raw: DataFrame, cities: DataFrame, check_time: datetime) -> DataFrame:
     """The same rule for each listed or stored city, since one that keeps failing hides behind a fresh table."""
-    loaded = raw.where(F.col("city").isNotNull()).groupBy("city").agg(F.max("ingested_at").alias("last_ingested_at"))
+    loaded = raw.where("city IS NOT NULL").groupBy("city").agg(*named(last_ingested_at="max(ingested_at)"))
     return (
-        cities.select("city", F.lit(True).alias("is_listed"))
+        cities.selectExpr("city", "true AS is_listed")
         .join(loaded, "city", "full")
         .fillna({"is_listed": False})
-        .withColumn("age_hours", hours_between("last_ingested_at", timestamp_literal(check_time)))
-        .withColumn("status", freshness_status(F.col("age_hours"), if_unknown="never_loaded"))
+        .withColumns(as_columns(age_hours=hours_between("last_ingested_at", literal(check_time))))
+        .withColumns(as_columns(status=freshness_status("age_hours", if_unknown="never_loaded")))
     )

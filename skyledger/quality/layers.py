@@ -5,31 +5,17 @@ from pyspark.sql import functions as F
 
 from skyledger.marts.daily import summarise_days
 from skyledger.marts.staging import stage
-from skyledger.operators.combine import union_all, within
+from skyledger.operators.combine import side_by_side
 from skyledger.operators.ranking import first_rows
-from skyledger.operators.versions import has_hour_key
+from skyledger.operators.versions import HAS_HOUR_KEY
 from skyledger.schemas import DAY_KEY
 
 
 def count_layers(audit: DataFrame, raw: DataFrame, daily: DataFrame) -> DataFrame:
     """Rows and time ranges of each city in the audit trail, the raw store and the daily mart; null is a city."""
-    layers = union_all(
-        [
-            audit.groupBy("city").agg(
-                F.count("*").alias("audit_rows"),
-                F.min("recorded_at").alias("audit_first_at"),
-                F.max("recorded_at").alias("audit_last_at"),
-            ),
-            raw.groupBy("city").agg(F.count("*").alias("raw_rows")),
-            daily.groupBy("city").agg(
-                F.count("*").alias("daily_rows"),
-                F.min("record_date").alias("daily_first_date"),
-                F.max("record_date").alias("daily_last_date"),
-            ),
-        ]
-    )
-    side_by_side = [F.max(column).alias(column) for column in layers.columns if column != "city"]
-    return layers.groupBy("city").agg(*side_by_side).fillna(0)
+    of_audit = {"audit_rows": "count(*)", "audit_first_at": "min(recorded_at)", "audit_last_at": "max(recorded_at)"}
+    of_daily = {"daily_rows": "count(*)", "daily_first_date": "min(record_date)", "daily_last_date": "max(record_date)"}
+    return side_by_side(["city"], (audit, of_audit), (raw, {"raw_rows": "count(*)"}), (daily, of_daily)).fillna(0)
 
 
 def label_frequencies(raw: DataFrame, limit: int) -> DataFrame:
@@ -51,5 +37,5 @@ def _stage_leading_cities(raw: DataFrame, limit: int) -> DataFrame:
     Every city with a usable version gives at least one row, so a look at a few rows needs one narrow pass
     over the whole store instead of a shuffle of it.
     """
-    leading = raw.where(has_hour_key()).select("city").distinct().orderBy("city").limit(limit)
-    return stage(within(raw, F.broadcast(leading)))
+    leading = raw.where(HAS_HOUR_KEY).select("city").distinct().orderBy("city").take(limit)
+    return stage(raw.where(F.col("city").isin([row.city for row in leading])))

@@ -33,6 +33,11 @@ def quality_failing_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return findings.failing_keys(daily, summarise_weeks(daily), profile_cities(daily))
 
 
+def unscored_extreme_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days that break a threshold yet raise no alert, because one of the other compared values is missing."""
+    return findings.hidden_extreme_days(read_daily(spark, data_dir))
+
+
 def source_freshness(spark: SparkSession, data_dir: str, check_times: Sequence[datetime] = CHECK_TIMES) -> DataFrame:
     """The age of the raw table's last load at each check time: warn after 25 hours, error after 49."""
     return freshness.table_freshness(read_raw(spark, data_dir), check_times)

@@ -1,56 +1,52 @@
 """Comparing first writes in the audit trail with the current readings.
 
-Both sides hold each city and hour once, so the joins are evenly spread and reuse staging's partitioning.
+Both sides hold each city and hour once, so the joins are evenly spread and reuse staging's partitioning and order.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from skyledger.functions.columns import one_row_each
 from skyledger.functions.exact import exact_difference, exact_mean
+from skyledger.functions.expressions import named, one_row_each, struct
 from skyledger.functions.times import hours_between, observed_utc, year_month
+from skyledger.operators.combine import never_broadcast
 from skyledger.schemas import HOUR_KEY, METRICS
 
+_MEASURED = struct(**{metric: f"double({metric})" for metric in METRICS}, weather_code="weather_code")
+
 
 def reconcile_stores(audit: DataFrame, staged: DataFrame) -> DataFrame:
     """Per city and month, the hours that only one store has, that agree and that were revised."""
-    first, current = F.col("first"), F.col("current")
+    counts = named(
+        only_audit="count_if(latest IS NULL)",
+        only_raw="count_if(earliest IS NULL)",
+        same_values="count_if(earliest = latest)",
+        revised="count_if(earliest != latest)",
+        max_temp_change_c=f"max(abs({exact_difference('earliest.temperature_c', 'latest.temperature_c')}))",
+    )
     return (
-        _values(audit, "first")
-        .join(_values(staged, "current"), list(HOUR_KEY), "full")
-        .groupBy("city", year_month("recorded_at").alias("record_yyyymm"))
-        .agg(
-            F.count_if(current.isNull()).alias("only_audit"),
-            F.count_if(first.isNull()).alias("only_raw"),
-            F.count_if(first == current).alias("same_values"),
-            F.count_if(first != current).alias("revised"),
-            F.max(F.abs(exact_difference("first.temperature_c", "current.temperature_c"))).alias("max_temp_change_c"),
-        )
+        audit.selectExpr(*HOUR_KEY, f"{_MEASURED} AS earliest")
+        .join(staged.selectExpr(*HOUR_KEY, f"{_MEASURED} AS latest"), list(HOUR_KEY), "full")
+        .groupBy("city", *named(record_yyyymm=year_month("recorded_at")))
+        .agg(*counts)
     )
 
 
 def forecast_errors(audit: DataFrame, staged: DataFrame) -> DataFrame:
     """How far values first written before their hour lie from those loaded after it, by hours of lead."""
-    is_forecast = F.col("ingested_at") < observed_utc("recorded_at")
-    lead_hours = F.ceil(hours_between("ingested_at", observed_utc("recorded_at")))
-    forecasts = _values(audit.where(is_forecast).withColumn("lead_hours", lead_hours), "forecast", "lead_hours")
-    errors = {metric: {"error": exact_difference(f"forecast.{metric}", f"final.{metric}")} for metric in METRICS}
-    error = F.col("error")
+    due = observed_utc("recorded_at")
+    forecasts = audit.where(f"ingested_at < {due}").selectExpr(
+        *HOUR_KEY, f"ceil({hours_between('ingested_at', due)}) AS lead_hours", f"{_MEASURED} AS forecast"
+    )
+    outcomes = staged.where(f"ingested_at >= {due}").selectExpr(*HOUR_KEY, *METRICS)
+    errors = {metric: {"error": exact_difference(f"forecast.{metric}", metric)} for metric in METRICS}
+    figures = named(
+        pair_count="count(*)", bias=exact_mean("error"), mae=exact_mean("abs(error)"), rmse="sqrt(avg(error * error))"
+    )
     return (
-        forecasts.join(_values(staged.where(~is_forecast), "final"), list(HOUR_KEY))
-        .select("lead_hours", one_row_each("metric", errors))
-        .where(error.isNotNull())
+        never_broadcast(forecasts)
+        .join(outcomes, list(HOUR_KEY))
+        .selectExpr("lead_hours", one_row_each("metric", errors))
+        .where("error IS NOT NULL")
         .groupBy("lead_hours", "metric")
-        .agg(
-            F.count("*").alias("pair_count"),
-            exact_mean(error).alias("bias"),
-            exact_mean(F.abs(error)).alias("mae"),
-            F.sqrt(F.avg(error * error)).alias("rmse"),
-        )
+        .agg(*figures)
     )
-
-
-def _values(readings: DataFrame, name: str, *keep: str) -> DataFrame:
-    """The measured values as one struct; structs compare field by field, with nulls equal."""
-    values = F.struct(*[F.col(metric).cast("double").alias(metric) for metric in METRICS], "weather_code")
-    return readings.select(*HOUR_KEY, *keep, values.alias(name))

@@ -1,13 +1,14 @@
 """What overlapping loads do to each hour: its history of values, and what each load date contributed."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from skyledger.functions.exact import round_float
-from skyledger.functions.times import FETCH_WINDOW_DAYS, date_of
+from skyledger.functions.expressions import struct
+from skyledger.functions.times import FETCH_WINDOW_DAYS
 from skyledger.operators import history
+from skyledger.operators.combine import side_by_side
 from skyledger.operators.skew import per_city
-from skyledger.operators.versions import has_hour_key, latest_versions
+from skyledger.operators.versions import HAS_HOUR_KEY, latest_versions
 from skyledger.schemas import HOUR_KEY, METRICS
 
 
@@ -18,7 +19,7 @@ def value_history(raw: DataFrame) -> DataFrame:
         lambda rows: history.validity_periods(_one_version_per_load(rows), HOUR_KEY),
         if_crowded=lambda rows: history.validity_periods_by_minute(_one_version_per_load(rows), HOUR_KEY),
     )
-    return periods.select(*HOUR_KEY, "revision", "valid_from", "valid_to", "load_count", "values.*")
+    return periods.selectExpr(*HOUR_KEY, "revision", "valid_from", "valid_to", "load_count", "measured.*")
 
 
 def changes_by_load_date(raw: DataFrame) -> DataFrame:
@@ -26,32 +27,26 @@ def changes_by_load_date(raw: DataFrame) -> DataFrame:
 
     A version is late if its date had already left the fetch window.
     """
-    load_date, values, previous = date_of("ingested_at"), F.col("values"), F.col("previous")
-    stored = raw.groupBy(load_date.alias("load_date")).agg(
-        F.count("*").alias("total_rows"), F.count_if(~has_hour_key()).alias("unusable_rows")
-    )
     versions = per_city(
         raw,
         lambda rows: history.with_previous(_one_version_per_load(rows), HOUR_KEY),
         if_crowded=lambda rows: history.with_previous_by_minute(_one_version_per_load(rows), HOUR_KEY),
     )
-    kinds = {
-        "first_versions": previous.isNull(),
-        "unchanged_versions": values == previous,
-        "revised_versions": values != previous,
-        "late_versions": F.datediff(load_date, date_of("recorded_at")) > FETCH_WINDOW_DAYS,
+    load_date = "date(ingested_at) AS load_date"
+    of_rows = {"total_rows": "count(*)", "unusable_rows": f"count_if(NOT {HAS_HOUR_KEY})"}
+    of_versions = {
+        "first_versions": "count_if(previous IS NULL)",
+        "unchanged_versions": "count_if(measured = previous)",
+        "revised_versions": "count_if(measured != previous)",
+        "late_versions": f"count_if(datediff(date(ingested_at), date(recorded_at)) > {FETCH_WINDOW_DAYS})",
     }
-    counted = versions.groupBy(load_date.alias("load_date")).agg(
-        F.count("*").alias("versions"), *[F.count_if(condition).alias(name) for name, condition in kinds.items()]
-    )
-    surplus = F.col("total_rows") - F.col("unusable_rows") - F.col("versions")
-    return (
-        stored.join(counted, "load_date", "left")
-        .fillna(0)
-        .select("load_date", "total_rows", "unusable_rows", surplus.alias("surplus_rows"), *kinds)
+    counts = side_by_side(
+        ["load_date"], (raw.selectExpr("*", load_date), of_rows), (versions.selectExpr("*", load_date), of_versions)
     )
+    surplus = "total_rows - unusable_rows - first_versions - unchanged_versions - revised_versions AS surplus_rows"
+    return counts.fillna(0).selectExpr("load_date", *of_rows, surplus, *of_versions)
 
 
 def _one_version_per_load(raw: DataFrame) -> DataFrame:
-    values = F.struct(*[round_float(metric, 3).alias(metric) for metric in METRICS], "weather_code")
-    return latest_versions(raw, per=["ingested_at"]).select(*HOUR_KEY, "ingested_at", values.alias("values"))
+    measured = struct(**{metric: round_float(metric, 3) for metric in METRICS}, weather_code="weather_code")
+    return latest_versions(raw, per=["ingested_at"]).selectExpr(*HOUR_KEY, "ingested_at", f"{measured} AS measured")

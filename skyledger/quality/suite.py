@@ -1,14 +1,13 @@
 """Declared data tests: not null, unique and accepted values, per model and column."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from skyledger.functions.columns import any_of
 from skyledger.functions.conditions import LABELS
+from skyledger.functions.expressions import Sql, any_of, listed, literal, named, only_if, struct
 from skyledger.marts.daily import DAILY
 from skyledger.marts.extreme import EXTREME, LEVELS
 from skyledger.marts.profile import PROFILE
@@ -30,22 +29,16 @@ RESULTS = Layout(
 
 @dataclass(frozen=True)
 class Check:
+    """A declared test. If single rows can fail it, ``finding`` is a text for those that do and null for others."""
+
     kind: str
     columns: tuple[str, ...]
-    values: tuple[str, ...] = ()
-
-    @property
-    def judges_single_rows(self) -> bool:
-        return self.kind != "unique"
-
-    def row_fails(self) -> Column:
-        value = F.col(self.columns[0])
-        return value.isNull() if self.kind == "not_null" else ~value.isin(*self.values)
+    finding: Sql | None = None
 
 
 def not_null(column: str) -> Check:
     """Fails once for every row with a null."""
-    return Check("not_null", (column,))
+    return Check("not_null", (column,), only_if(f"{column} IS NULL", "'null'"))
 
 
 def unique(*columns: str) -> Check:
@@ -53,9 +46,10 @@ def unique(*columns: str) -> Check:
     return Check("unique", columns)
 
 
-def accepted_values(column: str, values: Sequence[str]) -> Check:
+def accepted_values(column: str, values: Sequence[str | int]) -> Check:
     """Fails once for every distinct value outside the list; nulls pass."""
-    return Check("accepted_values", (column,), tuple(values))
+    is_outside = f"{column} NOT IN ({listed(map(literal, values))})"
+    return Check("accepted_values", (column,), only_if(is_outside, f"string({column})"))
 
 
 SUITE = {
@@ -107,18 +101,25 @@ class SuiteOutcome:
 def run_suite(models: Mapping[str, DataFrame], suite: Mapping[str, Sequence[Check]] = SUITE) -> DataFrame:
     """One row per declared test with its number of failures and its status.
 
-    All tests of single values share one pass over their model; each uniqueness test adds one grouping.
+    All tests of single rows share one pass over their model; each uniqueness test adds one grouping.
     """
-    parts = []
-    for name, checks in suite.items():
-        value_checks = {check: _bad_values(check) for check in checks if check.judges_single_rows}
-        if value_checks:
-            parts.append(_count_failures(name, models[name], value_checks))
+    findings = []
+    for model, checks in suite.items():
+        rows, of_rows = models[model], {check: check.finding for check in checks if check.finding}
+        # One row without findings keeps the tests that pass in the result.
+        findings.append(_findings(rows.sparkSession.sql("SELECT 1"), model, dict.fromkeys(checks, "string(NULL)")))
+        if of_rows:
+            findings.append(_findings(rows.where(_fails_any(of_rows)), model, of_rows))
         for check in checks:
-            if not check.judges_single_rows:
-                combinations = models[name].groupBy(*check.columns).count()
-                parts.append(_count_failures(name, combinations, {check: F.count_if(F.col("count") > 1)}))
-    return union_all(parts).withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail"))
+            if check not in of_rows:
+                repeated = rows.groupBy(*check.columns).agg(*named(occurrences="count(*)")).where("occurrences > 1")
+                findings.append(_findings(repeated, model, {check: "'repeated'"}))
+    return (
+        union_all(findings)
+        .groupBy("model", "test", "column_names")
+        .agg(*named(failures="if(test = 'accepted_values', count(DISTINCT finding), count(finding))"))
+        .selectExpr("*", "if(failures = 0, 'pass', 'fail') AS status")
+    )
 
 
 def record_results(warehouse: Warehouse, raw: DataFrame, marts: Mapping[str, DataFrame]) -> SuiteOutcome:
@@ -140,26 +141,21 @@ def staging_to_test(raw: DataFrame, checks: Sequence[Check] = SUITE[STAGING_VIEW
     Every staged row is one of the described versions. If no version at all fails a test of single rows, no
     winner can, and one narrow scan has done the work of resolving the versions of the whole store.
     """
-    if all(check.judges_single_rows for check in checks):
+    if all(check.finding for check in checks):
         versions = describe_readings(usable_versions(raw))
-        if versions.where(any_of(check.row_fails() for check in checks)).count() == 0:
+        if versions.where(_fails_any(checks)).count() == 0:
             return versions.limit(0)
     return stage(raw)
 
 
-def _bad_values(check: Check) -> Column:
-    if check.kind == "not_null":
-        return F.count_if(check.row_fails())
-    return F.count_distinct(F.when(check.row_fails(), F.col(check.columns[0])))
+def _fails_any(checks: Iterable[Check]) -> Sql:
+    return any_of(f"{check.finding} IS NOT NULL" for check in checks)
 
 
-def _count_failures(model: str, rows: DataFrame, counters: Mapping[Check, Column]) -> DataFrame:
+def _findings(rows: DataFrame, model: str, findings: Mapping[Check, Sql]) -> DataFrame:
+    """One row per input row and test."""
     tests = [
-        F.struct(
-            F.lit(check.kind).alias("test"),
-            F.lit(",".join(check.columns)).alias("column_names"),
-            failures.alias("failures"),
-        )
-        for check, failures in counters.items()
+        struct(test=literal(check.kind), column_names=literal(",".join(check.columns)), finding=finding)
+        for check, finding in findings.items()
     ]
-    return rows.agg(F.array(*tests).alias("tests")).select(F.lit(model).alias("model"), F.inline("tests"))
+    return rows.selectExpr(f"{literal(model)} AS model", f"inline(array({listed(tests)}))")

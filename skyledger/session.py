@@ -1,12 +1,13 @@
 """Spark session set-up, shared scratch space and helpers for jobs that run several actions."""
 
+import sys
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_SETTINGS = {
@@ -17,6 +18,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every expression takes longer than building the expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Hourly readings compress to a few bytes each, so even a file of a few megabytes is worth splitting.
+    "spark.sql.files.openCostInBytes": "512k",
+    # A run or a micro-batch has more stages than the default cache of compiled code holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 
@@ -31,7 +36,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        if context.master.partition("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="skyledger-"))
         root = context.getCheckpointDir()
@@ -60,14 +65,15 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def use_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a scan that has fewer splits than the cluster has cores, before heavy work on each row."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+def ship_with_tasks(module_name: str) -> None:
+    """Send a module's functions along with the tasks that call them, so executors need no installed package."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions side by side, so that one's last tasks do not idle the cluster."""
-    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+    if len(actions) < 2:
+        return [action() for action in actions]
+    with ThreadPoolExecutor(len(actions)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.operators.combine import never_broadcast
+
 MAX_BROADCAST_CITIES = 200_000
 SALTS = 32
 
@@ -25,10 +27,10 @@ def attach_city_to_stream(rows: DataFrame, cities: DataFrame, row_id: str) -> Da
     details = _details(cities)
     if details.count() <= MAX_BROADCAST_CITIES:
         return rows.join(F.broadcast(details), "city", "left")
-    copies = details.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    salted = rows.withColumn("_salt", F.pmod(F.hash(row_id), F.lit(SALTS)))
-    return salted.join(copies.hint("merge"), ["city", "_salt"], "left").drop("_salt")
+    copies = details.selectExpr("*", f"explode(sequence(0, {SALTS - 1})) AS salt")
+    salted = rows.selectExpr("*", f"pmod(hash({row_id}), {SALTS}) AS salt")
+    return salted.join(never_broadcast(copies), ["city", "salt"], "left").drop("salt")
 
 
 def _details(cities: DataFrame) -> DataFrame:
-    return cities.select("city", "country", F.col("lat").alias("latitude"), F.col("lon").alias("longitude"))
+    return cities.selectExpr("city", "country", "lat AS latitude", "lon AS longitude")

@@ -1,4 +1,4 @@
-"""Small notes that jobs keep beside their tables, on whatever file system Spark writes to."""
+"""Folders, and the small notes that jobs keep in them, on whatever file system Spark writes to."""
 
 import json
 
@@ -26,6 +26,17 @@ class Folder:
         found = self._file_system.globStatus(self._child(pattern)) or ()
         return ["/".join(entry.getPath().toString().split("/")[-depth:]) for entry in found]
 
+    def size(self) -> int:
+        """The bytes in all files below the folder."""
+        return self._file_system.getContentSummary(self._hadoop_path(self.path)).getLength()
+
+    def move(self, name: str, new_name: str) -> None:
+        """Give a file or folder inside this one a new relative path, which must be unused."""
+        target = self._child(new_name)
+        self._file_system.mkdirs(target.getParent())
+        if self._file_system.exists(target) or not self._file_system.rename(self._child(name), target):
+            raise OSError(f"Cannot move {name} to {new_name} in {self.path}.")
+
     def read_note(self, name: str) -> dict:
         """The last completely written content of a note; empty if there is none."""
         return self._newest(name)["content"]

@@ -1,17 +1,12 @@
 """Live messages that carry one reading each: judging and parsing them."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from skyledger.functions.columns import any_of, computed_once, first_match
-from skyledger.functions.payloads import is_invalid_code, overflows_audit_type, parse_object
-from skyledger.functions.times import is_iso_minute
-from skyledger.schemas import DOUBLE, FEED, METRICS, READING_VALUES, STRING, schema
+from skyledger.functions.expressions import Sql, any_of, as_columns, computed_once, first_match
+from skyledger.functions.payloads import are_iso_minutes, is_invalid_code, overflows_audit_type, parse_object
+from skyledger.schemas import FEED, METRICS, PLACE, READING_VALUES
 from skyledger.sources.cities import attach_city, attach_city_to_stream
 
-_READING = schema(recorded_at=STRING, **dict.fromkeys(READING_VALUES, DOUBLE))
-_TIME_ONLY = schema(recorded_at=STRING)
-
 
 def check_messages(messages: DataFrame, cities: DataFrame) -> DataFrame:
     """Every message with its city's details, its parsed ``reading`` and the ``reason`` to reject it.
@@ -19,43 +14,51 @@ def check_messages(messages: DataFrame, cities: DataFrame) -> DataFrame:
     ``reason`` is null for a good message, else the first of unknown_city, bad_json, bad_time and bad_value
     that applies. Absent values are nulls and extra fields are ignored. Works on batches and on streams.
     """
-    messages = messages.select(*FEED.names)
+    messages = messages.selectExpr(*FEED.names)
     if messages.isStreaming:
         located = attach_city_to_stream(messages, cities, row_id="message_id")
     else:
         located = attach_city(messages, cities)
 
-    reading, time_only = F.col("reading"), parse_object(F.col("payload"), _TIME_ONLY)
-    why_unparsed = first_match(
-        {"bad_json": time_only.isNull(), "bad_time": ~is_iso_minute(time_only["recorded_at"])}
-    ).otherwise("bad_value")
-    overflows = any_of(overflows_audit_type(reading[metric], metric) for metric in METRICS)
-    reason = (
-        F.when(F.col("country").isNull(), "unknown_city")
-        .when(reading.isNull(), why_unparsed)
-        .when(~is_iso_minute(reading["recorded_at"]), "bad_time")
-        .when(overflows | is_invalid_code(reading["weather_code"]), "bad_value")
+    reading = parse_object("payload", recorded_at="STRING", **dict.fromkeys(READING_VALUES, "DOUBLE"))
+    overflows = [overflows_audit_type(f"reading.{metric}", metric) for metric in METRICS]
+    content_fault = first_match(
+        {"bad_time": _has_bad_time("reading"), "bad_value": any_of([*overflows, is_invalid_code("reading.weather_code")])}
     )
-    parsed = located.withColumn("reading", computed_once(parse_object(F.col("payload"), _READING)))
-    return parsed.withColumn("reason", computed_once(reason))
+    reason = first_match({"unknown_city": "country IS NULL"}, f"if(reading IS NULL, {_why_unparsed()}, {content_fault})")
+    parsed = located.withColumns(as_columns(reading=computed_once(reading)))
+    return parsed.withColumns(as_columns(reason=computed_once(reason)))
 
 
 def rejected_messages(checked: DataFrame) -> DataFrame:
     """The messages that failed :func:`check_messages`, as received, with the reason."""
-    return checked.where(F.col("reason").isNotNull()).select(*FEED.names, "reason")
+    return checked.where("reason IS NOT NULL").selectExpr(*FEED.names, "reason")
 
 
 def message_readings(checked: DataFrame) -> DataFrame:
     """The unrounded reading of each good message; its arrival time becomes ``ingested_at``."""
-    return checked.where(F.col("reason").isNull()).select(
+    return checked.where("reason IS NULL").selectExpr(
         "message_id",
-        "city",
-        "country",
+        *PLACE,
         "latitude",
         "longitude",
         # A later filter on these columns may be evaluated before the one above, so the casts must not fail.
-        F.col("reading.recorded_at").try_cast("timestamp_ntz").alias("recorded_at"),
+        f"{_parse_time('reading')} AS recorded_at",
         *[f"reading.{metric}" for metric in METRICS],
-        F.col("reading.weather_code").try_cast("int").alias("weather_code"),
-        F.col("received_at").alias("ingested_at"),
+        "try_cast(reading.weather_code AS INT) AS weather_code",
+        "received_at AS ingested_at",
     )
+
+
+def _why_unparsed() -> Sql:
+    """Diagnose a payload that does not fit the numeric schema; only such payloads are parsed again."""
+    fault = first_match({"bad_json": "fields IS NULL", "bad_time": _has_bad_time("fields")}, otherwise="'bad_value'")
+    return f"transform(array({parse_object('payload', recorded_at='STRING')}), fields -> {fault})[0]"
+
+
+def _parse_time(fields: Sql) -> Sql:
+    return f"try_cast({fields}.recorded_at AS TIMESTAMP_NTZ)"
+
+
+def _has_bad_time(fields: Sql) -> Sql:
+    return f"{_parse_time(fields)} IS NULL OR NOT {are_iso_minutes(f'{fields}.recorded_at')}"

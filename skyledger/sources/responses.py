@@ -1,14 +1,10 @@
 """Landed answers of the weather service: judging them and turning their parallel arrays into readings."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from skyledger.functions.columns import any_of, computed_once, first_match
-from skyledger.functions.payloads import is_invalid_code, is_json_object, overflows_audit_type, parse_object
-from skyledger.functions.times import is_iso_minute
-from skyledger.schemas import DOUBLE, METRICS, RESPONSES, STRING, schema
-from skyledger.session import use_all_cores
+from pyspark.sql import DataFrame
+
+from skyledger.functions.expressions import Sql, any_of, as_columns, computed_once, first_match, listed, only_if
+from skyledger.functions.payloads import are_iso_minutes, is_invalid_code, overflows_audit_type, parse_object
+from skyledger.schemas import METRICS, PLACE, RESPONSES
 from skyledger.sources.cities import attach_city
 
 # The service's name for the hourly series behind each column.
@@ -20,88 +16,97 @@ SERIES = {
     "weather_code": "weathercode",
 }
 
+# Payloads compress some twenty times, so one split of them is enough work for this many tasks.
+_TASKS_PER_SPLIT = 8
+
 
 def check_responses(responses: DataFrame, cities: DataFrame) -> DataFrame:
-    """Every response with its city's details, its parsed ``hourly`` arrays and the ``reason`` to reject it.
+    """Every response with its city's details and either the ``reason`` to reject it or its parsed arrays.
 
     A response passes or fails whole and alone; ``reason`` is null if it passes, else the first of
     http_error, unknown_city, bad_json, missing_field, unequal_lengths, bad_time and bad_value that applies.
     Implausible values pass: they are for the quality checks to find.
     """
-    hourly = F.col("hourly")
-    request_fault = first_match(
-        {
-            "http_error": F.col("http_status").isNull() | (F.col("http_status") >= 400),
-            "unknown_city": F.col("country").isNull(),
-        }
-    )
-    reason = request_fault.when(hourly.isNull(), _why_unparsed(F.col("payload"))).otherwise(
-        F.coalesce(_shape_fault(hourly), F.when(_has_bad_number(hourly), "bad_value"))
+    content_fault = _shape_fault("hourly", "times", otherwise=first_match({"bad_value": _has_bad_number("hourly")}))
+    reason = first_match(
+        {"http_error": "http_status IS NULL OR http_status >= 400", "unknown_city": "country IS NULL"},
+        otherwise=f"if(hourly IS NULL, {_why_unparsed()}, {content_fault})",
     )
+    arrays = {column: f"hourly.{name}" for column, name in SERIES.items()}
     return (
-        attach_city(use_all_cores(responses.select(*RESPONSES.names)), cities)
-        .withColumn("hourly", computed_once(_parse_hourly(F.col("payload"), DOUBLE)))
-        .withColumn("reason", computed_once(reason))
-        .withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
+        attach_city(_spread_over_idle_cores(responses.selectExpr(*RESPONSES.names)), cities)
+        .withColumns(as_columns(hourly=computed_once(_parse_hourly("DOUBLE"))))
+        .withColumns(as_columns(times=computed_once(_parse_times("hourly"))))
+        .withColumns(as_columns(reason=computed_once(reason)))
+        .withColumns(as_columns(payload=only_if("reason IS NOT NULL", "payload"), **arrays))
+        .drop("hourly")
     )
 
 
 def rejected_responses(checked: DataFrame) -> DataFrame:
     """The responses that failed :func:`check_responses`, as landed, with the reason."""
-    return checked.where(F.col("reason").isNotNull()).select(*RESPONSES.names, "reason")
+    return checked.where("reason IS NOT NULL").selectExpr(*RESPONSES.names, "reason")
 
 
 def accepted_readings(checked: DataFrame) -> DataFrame:
     """One unrounded reading per listed time of each response that passed :func:`check_responses`."""
-    hourly = F.col("hourly")
-    hours = F.arrays_zip(hourly["time"].alias("time"), *[hourly[name].alias(column) for column, name in SERIES.items()])
     return (
-        checked.where(F.col("reason").isNull())
-        .select("*", F.posexplode(hours).alias("hour_index", "hour"))
-        .select(
+        checked.where("reason IS NULL")
+        .selectExpr("*", f"posexplode(arrays_zip(times, {listed(SERIES)})) AS (hour_index, reading)")
+        .selectExpr(
             "response_id",
             "hour_index",
-            "city",
-            "country",
+            *PLACE,
             "latitude",
             "longitude",
-            F.col("hour.time").cast("timestamp_ntz").alias("recorded_at"),
-            *[f"hour.{metric}" for metric in METRICS],
-            F.col("hour.weather_code").cast("int").alias("weather_code"),
-            F.col("fetched_at").alias("ingested_at"),
+            "reading.times AS recorded_at",
+            *[f"reading.{metric}" for metric in METRICS],
+            "int(reading.weather_code) AS weather_code",
+            "fetched_at AS ingested_at",
         )
     )
 
 
-def _parse_hourly(payload: Column, element: T.DataType) -> Column:
-    arrays = schema(time=T.ArrayType(STRING), **dict.fromkeys(SERIES.values(), T.ArrayType(element)))
-    return parse_object(payload, schema(hourly=arrays))["hourly"]
+def _spread_over_idle_cores(responses: DataFrame) -> DataFrame:
+    splits, cores = responses.rdd.getNumPartitions(), responses.sparkSession.sparkContext.defaultParallelism
+    if not 0 < 2 * splits <= cores:
+        return responses
+    return responses.repartition(min(cores, splits * _TASKS_PER_SPLIT), "response_id")
+
+
+def _parse_hourly(element_type: str) -> Sql:
+    arrays = listed(f"{name}: ARRAY<{element_type}>" for name in SERIES.values())
+    return parse_object("payload", hourly=f"STRUCT<time: ARRAY<STRING>, {arrays}>") + ".hourly"
+
 
+def _parse_times(hourly: Sql) -> Sql:
+    return f"try_cast({hourly}.time AS ARRAY<TIMESTAMP_NTZ>)"
 
-def _why_unparsed(payload: Column) -> Column:
+
+def _why_unparsed() -> Sql:
     """Diagnose a payload that does not fit the numeric schema; only such payloads are parsed again.
 
     Any JSON value can be read as text, so if the arrays are sound as text, an element was not a number.
     """
-    fault_as_text = F.transform(F.array(_parse_hourly(payload, STRING)), _shape_fault)[0]
-    return F.when(~is_json_object(payload), "bad_json").otherwise(F.coalesce(fault_as_text, F.lit("bad_value")))
-
-
-def _shape_fault(hourly: Column) -> Column:
-    times, series = hourly["time"], [hourly[name] for name in SERIES.values()]
-    return first_match(
-        {
-            "missing_field": any_of(values.isNull() for values in (times, *series)),
-            "unequal_lengths": any_of(F.size(values) != F.size(times) for values in series),
-            "bad_time": ~F.forall(times, is_iso_minute),
-        }
-    )
+    fault = _shape_fault("texts", _parse_times("texts"), otherwise="'bad_value'")
+    as_text = f"transform(array({_parse_hourly('STRING')}), texts -> {fault})[0]"
+    return first_match({"bad_json": f"{parse_object('payload')} IS NULL"}, otherwise=as_text)
+
 
+def _shape_fault(hourly: Sql, times: Sql, otherwise: Sql) -> Sql:
+    written_times, series = f"{hourly}.time", [f"{hourly}.{name}" for name in SERIES.values()]
+    faults = {
+        "missing_field": any_of(f"{values} IS NULL" for values in (written_times, *series)),
+        "unequal_lengths": any_of(f"size({values}) != size({written_times})" for values in series),
+        "bad_time": f"exists({times}, moment -> moment IS NULL) IS NOT FALSE OR NOT {are_iso_minutes(written_times)}",
+    }
+    return first_match(faults, otherwise)
 
-def _has_bad_number(hourly: Column) -> Column:
-    overflows = any_of(
-        overflows_audit_type(extreme(hourly[SERIES[metric]]), metric)
+
+def _has_bad_number(hourly: Sql) -> Sql:
+    overflows = [
+        overflows_audit_type(f"{extreme}({hourly}.{SERIES[metric]})", metric)
         for metric in METRICS
-        for extreme in (F.array_min, F.array_max)
-    )
-    return overflows | F.exists(hourly[SERIES["weather_code"]], is_invalid_code)
+        for extreme in ("array_min", "array_max")
+    ]
+    return any_of([*overflows, f"exists({hourly}.{SERIES['weather_code']}, code -> {is_invalid_code('code')})"])

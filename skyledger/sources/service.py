@@ -1,7 +1,6 @@
 """Requesting hourly readings from the weather service, from the executors."""
 
 import http.client
-import sys
 import time
 import urllib.error
 import urllib.request
@@ -11,15 +10,14 @@ from datetime import UTC, date, datetime
 from urllib.parse import urlencode
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import OBSERVATION_ZONE, fetch_window_start
+from skyledger.session import ship_with_tasks
 from skyledger.sources.responses import SERIES
 
-# Tasks carry this module's code with them, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 _ANSWERS = "city string, start_date date, end_date date, fetched_at timestamp_ntz, http_status int, payload string"
 _ANSWERS_PER_BATCH = 100

@@ -5,28 +5,33 @@ The raw store keeps every version, and readers take the latest.
 """
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from skyledger.functions.columns import ids_after
-from skyledger.functions.times import timestamp_literal
+from skyledger.functions.exact import to_decimal
+from skyledger.functions.expressions import as_columns, ids_after, listed, literal
+from skyledger.operators.combine import never_broadcast, outside
 from skyledger.operators.ranking import keep_first
-from skyledger.schemas import AUDIT_READINGS, HOUR_KEY, LONG, RAW_READINGS, STRING, schema, types_of
+from skyledger.schemas import AUDIT_READINGS, HOUR_KEY, LONG, METRICS, RAW_READINGS, STRING, schema, types_of
+from skyledger.session import concurrently
 from skyledger.sources.tables import LOAD_ID, Layout, Table, Warehouse
 
-RAW = Layout("raw_weather", RAW_READINGS, order_by=HOUR_KEY, split_on="recorded_at")
+RAW = Layout("raw_weather", RAW_READINGS, order_by=HOUR_KEY, split_on="recorded_at", hourly=True)
 
 # source_id names the response or message that a row came from.
-AUDIT = Layout(
-    "audit_weather", schema(**types_of(AUDIT_READINGS), source_id=LONG), order_by=HOUR_KEY, split_on="recorded_at"
-)
+_AUDIT_COLUMNS = schema(**types_of(AUDIT_READINGS), source_id=LONG)
+AUDIT = Layout("audit_weather", _AUDIT_COLUMNS, order_by=HOUR_KEY, split_on="recorded_at", hourly=True)
+AUDIT_DECIMALS = types_of(AUDIT_READINGS, "latitude", "longitude", *METRICS)
 
 # Raw rows that a maintenance job could not use.
 SET_ASIDE = Layout("set_aside_readings", schema(**types_of(RAW_READINGS), reason=STRING), order_by=HOUR_KEY)
 
 IMPORT_LOAD = "import"
+
+# Whether a scanned row came with a load rather than with the import.
+WAS_LOADED = f"{LOAD_ID} != {literal(IMPORT_LOAD)}"
+
 _ID_NOTE = "_ids"
 
 
@@ -38,41 +43,42 @@ def import_raw(warehouse: Warehouse, rows: DataFrame) -> None:
 def import_audit(warehouse: Warehouse, rows: DataFrame) -> None:
     """Start the audit trail from an existing one, ids included."""
     audit = warehouse[AUDIT]
-    if audit.folder.has(_ID_NOTE):
+    if audit.folder.read_note(_ID_NOTE):
         raise ValueError("The audit trail has taken loads already; an import now could repeat its hours and ids.")
-    audit.append_once(rows.withColumn("source_id", F.lit(None)), IMPORT_LOAD)
-
-
-def was_loaded() -> Column:
-    """Whether a scanned row came with a load rather than with the import."""
-    return F.col(LOAD_ID) != IMPORT_LOAD
+    audit.append_once(rows.withColumns(as_columns(source_id="NULL")), IMPORT_LOAD)
 
 
 def insert_first_writes(warehouse: Warehouse, readings: DataFrame, tie_order: Sequence[str], load_id: str) -> None:
     """Add the hours that the audit trail lacks, each from its earliest reading.
 
-    ``tie_order`` settles equal load times and starts with the id of the source. Only the months that the
+    ``tie_order`` settles equal load times and starts with the id of the source. Only the dates that the
     readings touch are compared, and a repeated or resumed insert adds just what is still missing.
     """
     audit = warehouse[AUDIT].prepare()
-    months = audit.partitions_of(readings)
-    if not months:
+    dates, highest_id = concurrently(warehouse.spark, lambda: audit.dates_of(readings), lambda: _highest_id(audit))
+    if not dates:
         return
-    earliest = keep_first(readings, HOUR_KEY, ["ingested_at", *tie_order])
-    missing = earliest.join(audit.read(months), list(HOUR_KEY), "left_anti")
-    highest_id = _highest_id(audit)
+    stored = audit.read(dates).where(f"date(recorded_at) IN ({listed(map(literal, dates))})").select(*HOUR_KEY)
+    missing = outside(keep_first(readings, HOUR_KEY, ["ingested_at", *tie_order]), never_broadcast(stored))
+    numbered = missing.withColumns(as_columns(id=ids_after(highest_id), source_id=tie_order[0]))
+    months = sorted({day.replace(day=1).isoformat() for day in dates})
     audit.folder.write_note(_ID_NOTE, {"highest_id": highest_id, "months": months})
-    audit.append(missing.withColumns({"id": ids_after(highest_id), "source_id": F.col(tie_order[0])}), load_id)
+    audit.append(in_audit_precision(numbered), load_id)
+
+
+def in_audit_precision(readings: DataFrame) -> DataFrame:
+    """Coordinates and metrics in the audit trail's decimal types, rounded half away from zero."""
+    return readings.withColumns(as_columns(**{name: to_decimal(name, kind) for name, kind in AUDIT_DECIMALS.items()}))
 
 
 def audit_as_raw(audit: DataFrame, run_time: datetime) -> DataFrame:
     """Audit rows in the raw store's columns and types; those without a load time get ``run_time``."""
-    dated = audit.withColumn("ingested_at", F.coalesce("ingested_at", timestamp_literal(run_time)))
-    return RAW.conform(dated)
+    return RAW.conform(audit.withColumns(as_columns(ingested_at=f"coalesce(ingested_at, {literal(run_time)})")))
 
 
 def _highest_id(audit: Table) -> int:
     """Each insert first notes the highest id so far and its months, so the next searches only those."""
     note = audit.folder.read_note(_ID_NOTE)
-    found = audit.read(note.get("months")).agg(F.max("id")).first()[0]
+    months = [date.fromisoformat(month) for month in note["months"]] if note else None
+    found = audit.read(months).selectExpr("max(id)").first()[0] if audit.current_folders(months) else None
     return max(found or 0, note.get("highest_id", 0))

@@ -5,21 +5,22 @@ Spark writes every load into a new folder, such as
     raw_weather/load_id=run-2025-03-01/attempt=5f0c19aa/record_yyyymm=202502/
 
 and the folder counts only once the table's note of current folders names it. So readers never see half a
-write, a failed job leaves the table as it was, and no stored data file is ever changed or deleted. Each table
-has one writer at a time.
+write, a failed job leaves the table as it was, and no stored data file is ever changed or deleted. A DataFrame
+that was read from a table keeps showing the rows of that moment. Each table has one writer at a time.
 """
 
 import re
 import secrets
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from skyledger.functions.expressions import Sql, as_columns
 from skyledger.functions.times import year_month
-from skyledger.operators.combine import outside, within
+from skyledger.operators.combine import outside
 from skyledger.schemas import INT, STRING, schema, types_of
 from skyledger.session import scratch_path
 from skyledger.sources.files import Folder
@@ -30,41 +31,48 @@ LOAD_ID = "load_id"
 
 _ATTEMPT = "attempt"
 _CURRENT = "_current"
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Dates stand for the whole partitions that hold them, and None for the whole table.
+Dates = Collection[date] | None
 
-class MissingTable(RuntimeError):
+
+class MissingTableError(RuntimeError):
     """No write to the table has finished yet."""
 
 
+def month_number(day: date) -> int:
+    return day.year * 100 + day.month
+
+
 @dataclass(frozen=True)
 class Layout:
     """How a table is stored.
 
     Rows are ordered by ``order_by`` within each file. If ``split_on`` names a date or timestamp column,
     there is one partition per month of it, and with ``by_day`` one per day inside each month.
+
+    Writes are shuffled into files of even size, except those to ``hourly`` tables: these are the bulk of the
+    data, and every task has enough of their rows to fill its files.
     """
 
     name: str
-    schema: T.StructType
+    schema: StructType
     order_by: tuple[str, ...]
     split_on: str | None = None
     by_day: bool = False
+    hourly: bool = False
 
     @property
-    def partition_columns(self) -> tuple[str, ...]:
+    def partitioning(self) -> dict[str, Sql]:
+        """The partition columns and how each is computed."""
         if self.split_on is None:
-            return ()
-        return (MONTH, DAY) if self.by_day else (MONTH,)
+            return {}
+        month = {MONTH: year_month(self.split_on)}
+        return {**month, DAY: f"day({self.split_on})"} if self.by_day else month
 
-    def partition_values(self, time_column: str | None = None) -> list[Column]:
-        parts = {MONTH: year_month, DAY: F.dayofmonth}
-        return [parts[name](time_column or self.split_on).alias(name) for name in self.partition_columns]
-
-    def partition_name(self, *values: int | str | None) -> str:
-        """Partitions are named by their folders, such as ``record_yyyymm=202502``."""
-        pairs = zip(self.partition_columns, values)
-        return "/".join(f"{name}={_NULL_PARTITION if value is None else value}" for name, value in pairs)
+    def partition_of(self, day: date) -> str:
+        month = f"{MONTH}={month_number(day)}"
+        return f"{month}/{DAY}={day.day}" if self.by_day else month
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """The declared columns of ``rows``, in the declared order and types."""
@@ -89,101 +97,86 @@ class Table:
             self._switch_folders(added=[])
         return self
 
-    def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
+    def read(self, dates: Dates = None) -> DataFrame:
         """The declared columns of the whole table, or of some partitions without listing the others."""
-        return self.scan(partitions).drop(LOAD_ID, *self.layout.partition_columns)
+        return self.scan(dates).drop(LOAD_ID, *self.layout.partitioning)
 
-    def scan(self, partitions: Sequence[str] | None = None) -> DataFrame:
+    def scan(self, dates: Dates = None) -> DataFrame:
         """Like :meth:`read`, with the id of the load that wrote each row and the partition columns."""
         if not self.exists():
-            raise MissingTable(f"{self.folder.path} has not been written; run its job first.")
-        return self._load(self.current_folders(partitions))
-
-    def read_matching(self, scope: DataFrame) -> DataFrame:
-        """The stored rows that match a row of ``scope``, as in :meth:`merge`."""
-        return within(self.read(self.partitions_of(scope)), scope)
-
-    def read_dates(self, days: DataFrame) -> DataFrame:
-        """The whole partitions that hold the ``record_date`` of any row of ``days``."""
-        return self.read(self.partitions_of(days, "record_date"))
+            raise MissingTableError(f"{self.folder.path} has not been written; run its job first.")
+        return self._load(self.current_folders(dates))
 
     def read_load(self, load_id: str) -> DataFrame:
-        """The rows that one load appended, with the partition columns."""
-        return self._load(self._folders_of_load(load_id)).drop(LOAD_ID)
+        """The rows that one load appended."""
+        return self._load(self._folders_of_load(load_id)).drop(LOAD_ID, *self.layout.partitioning)
 
-    def partitions_of(self, rows: DataFrame, time_column: str | None = None) -> list[str] | None:
-        """The partitions that the times in ``rows`` fall into, or None if the table is not split.
-
-        Only the distinct months or days are collected, so the calendar bounds the result.
-        """
-        if self.layout.split_on is None:
-            return None
-        periods = rows.select(*self.layout.partition_values(time_column)).distinct().collect()
-        return sorted(self.layout.partition_name(*period) for period in periods)
+    def dates_of(self, rows: DataFrame) -> list[date]:
+        """The distinct dates by which the table would split ``rows``; the calendar bounds their number."""
+        return [day for (day,) in rows.selectExpr(f"date({self.layout.split_on})").distinct().collect()]
 
     def append(self, rows: DataFrame, load_id: str) -> DataFrame:
-        """Add rows, without a shuffle, and return them as stored, with the partition columns."""
-        added = self._write(self._with_partition_columns(rows), load_id)
+        """Add rows and return them as stored, with the partition columns."""
+        added = self._write(rows, load_id)
         self._switch_folders(added)
         return self._load(added).drop(LOAD_ID)
 
     def append_once(self, rows: DataFrame, load_id: str) -> None:
         """Append a load exactly once: repeating it adds only rows that the load did not have before."""
-        stored = self._folders_of_load(load_id)
-        if stored:
-            rows = self.layout.conform(rows).exceptAll(self.layout.conform(self._load(stored)))
-        self._switch_folders(self._write(self._with_partition_columns(rows), load_id))
-
-    def replace(self, rows: DataFrame, partitions: Sequence[str] | None = None) -> None:
-        """Make ``rows``, which may be derived from this table, the content of all or the given partitions."""
-        superseded = self.current_folders(partitions)
-        # Adaptive execution splits a large partition over many writers and merges small ones.
-        balanced = self._with_partition_columns(rows).hint("rebalance", *self.layout.partition_columns)
-        self._switch_folders(self._write(balanced, "rewrite"), superseded)
-
-    def merge(self, rows: DataFrame, scope: DataFrame) -> None:
-        """Replace the stored rows that match a row of ``scope`` by ``rows``; other partitions stay as they are.
-
-        ``scope`` holds some of the table's columns, among them the one it is split on, and must cover all
-        of ``rows``. Stored rows in scope that have no replacement leave the table.
+        if self._folders_of_load(load_id):
+            rows = self.layout.conform(rows).exceptAll(self.read_load(load_id))
+        self._switch_folders(self._write(rows, load_id))
+
+    def replace(self, rows: DataFrame, dates: Dates = None) -> None:
+        """Make ``rows``, which may be derived from this table, the content of all or some of its partitions."""
+        superseded = self.current_folders(dates)
+        self._switch_folders(self._write(rows, "rewrite"), superseded)
+
+    def merge(self, rows: DataFrame, scope: DataFrame, dates: Dates = None) -> None:
+        """Replace the stored rows that match a row of ``scope`` by ``rows``, rewriting only ``dates``.
+
+        ``scope`` holds some of the table's columns; it and ``dates`` must cover all of ``rows``. Stored rows
+        in scope that have no replacement leave the table.
         """
-        partitions = self.prepare().partitions_of(scope)
-        if partitions != []:
-            self.replace(outside(self.read(partitions), scope).unionByName(self.layout.conform(rows)), partitions)
+        self.prepare()
+        if dates is None or dates:
+            self.replace(outside(self.read(dates), scope).unionByName(self.layout.conform(rows)), dates)
 
-    def current_folders(self, partitions: Sequence[str] | None = None) -> list[str]:
-        """The folders, relative to the table's own, that hold all or the given partitions now."""
+    def current_folders(self, dates: Dates = None) -> list[str]:
+        """The folders, relative to the table's own, that hold all or some of its partitions now."""
         folders = self.folder.read_note(_CURRENT).get("folders", [])
-        return folders if partitions is None else [name for name in folders if name.endswith(tuple(partitions))]
+        if dates is None:
+            return folders
+        partitions = tuple({self.layout.partition_of(day) for day in dates})
+        return [name for name in folders if name.endswith(partitions)]
 
     def superseded_folders(self) -> list[str]:
         """The folders that replaced and abandoned writes have left, for a retention job to remove."""
-        current = set(self.current_folders())
-        return [name for name in self._data_folders(f"{LOAD_ID}=*/{_ATTEMPT}=*") if name not in current]
+        return sorted(set(self._data_folders(f"{LOAD_ID}=*/{_ATTEMPT}=*")).difference(self.current_folders()))
 
     def _folders_of_load(self, load_id: str) -> list[str]:
         return [name for name in self.current_folders() if name.startswith(f"{LOAD_ID}={load_id}/")]
 
-    def _with_partition_columns(self, rows: DataFrame) -> DataFrame:
-        return self.layout.conform(rows).select("*", *self.layout.partition_values())
-
     def _write(self, rows: DataFrame, load_id: str) -> list[str]:
         if not re.fullmatch(r"[\w.-]+", load_id, re.ASCII):
             raise ValueError(f"A load id names a folder, so it cannot be {load_id!r}.")
-        target, partition_columns = f"{LOAD_ID}={load_id}/{_ATTEMPT}={secrets.token_hex(8)}", self.layout.partition_columns
-        ordered = rows.sortWithinPartitions(*partition_columns, *self.layout.order_by)
-        ordered.write.partitionBy(*partition_columns).parquet(f"{self.folder.path}/{target}")
+        target, partitioning = f"{LOAD_ID}={load_id}/{_ATTEMPT}={secrets.token_hex(8)}", self.layout.partitioning
+        rows = self.layout.conform(rows).withColumns(as_columns(**partitioning))
+        if not self.layout.hourly:
+            rows = rows.hint("rebalance", *partitioning)
+        ordered = rows.sortWithinPartitions(*partitioning, *self.layout.order_by)
+        ordered.write.partitionBy(*partitioning).parquet(f"{self.folder.path}/{target}")
         return self._data_folders(target)
 
     def _data_folders(self, target: str) -> list[str]:
-        return self.folder.matching("/".join([target, *[f"{name}=*" for name in self.layout.partition_columns]]))
+        return self.folder.matching("/".join([target, *[f"{name}=*" for name in self.layout.partitioning]]))
 
     def _switch_folders(self, added: Sequence[str], superseded: Sequence[str] = ()) -> None:
         folders = sorted(set(self.current_folders()).difference(superseded).union(added))
         self.folder.write_note(_CURRENT, {"schema": self.layout.schema.simpleString(), "folders": folders})
 
     def _load(self, folders: Sequence[str]) -> DataFrame:
-        in_path = {LOAD_ID: STRING, _ATTEMPT: STRING, **dict.fromkeys(self.layout.partition_columns, INT)}
+        in_path = {LOAD_ID: STRING, _ATTEMPT: STRING, **dict.fromkeys(self.layout.partitioning, INT)}
         stored = schema(**types_of(self.layout.schema), **in_path)
         if not folders:
             nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in stored]

@@ -5,20 +5,19 @@ stored ones. That raises, updates and withdraws alerts alike, and no message is
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from skyledger.functions.exact import exact_sum
-from skyledger.functions.times import add_hours, clock_hour, date_of
+from skyledger.functions.expressions import as_columns, named
+from skyledger.functions.times import add_hours
 from skyledger.marts.daily import summarise_days
 from skyledger.marts.extreme import EXTREME, EXTREME_RAIN_MM, HEAVY_RAIN_MM, find_extreme_days
 from skyledger.marts.staging import describe_readings
 from skyledger.operators.combine import within
-from skyledger.operators.days import recompute_days, touched_days
+from skyledger.operators.days import CITY_DAY, touched_days
 from skyledger.schemas import DATE, DOUBLE, LONG, STRING, TIMESTAMP, schema
-from skyledger.session import cached
 from skyledger.sources.messages import message_readings
 from skyledger.sources.tables import Layout, Warehouse
-from skyledger.streaming.feed import FEED_READINGS, latest_messages
+from skyledger.streaming.feed import FEED_READINGS, last_received, round_metrics
 
 RAIN_WINDOW_HOURS = 24
 
@@ -43,54 +42,46 @@ RAIN_ALERTS = Layout(
 
 def update_extreme_alerts(warehouse: Warehouse, checked: DataFrame, _load_id: str) -> None:
     """Step: keep one row for every day, finished or not, that breaks a threshold as things stand."""
-    with cached(touched_days(message_readings(checked))) as days:
-        daily = recompute_days(warehouse[FEED_READINGS].read_dates(days), days, _summarise_messages)
-        warehouse[EXTREME_ALERTS].merge(find_extreme_days(daily), days)
+    with touched_days(message_readings(checked)) as days:
+        daily = days.recompute(warehouse[FEED_READINGS].read(days.dates), _summarise_messages)
+        warehouse[EXTREME_ALERTS].merge(find_extreme_days(daily), days.scope, days.dates)
 
 
 def update_rain_alerts(warehouse: Warehouse, checked: DataFrame, _load_id: str) -> None:
     """Step: keep one row for every 24-hour window, starting on any hour, whose rain is heavy or extreme."""
-    # A reading counts in windows that start on its date or the one before, and those reach into the next date.
-    with cached(_with_adjacent(touched_days(message_readings(checked)), -1)) as start_days:
-        covered_days = _with_adjacent(start_days, 1)
-        hours = recompute_days(warehouse[FEED_READINGS].read_dates(covered_days), covered_days, _rain_per_hour)
-        warehouse[RAIN_ALERTS].merge(within(_heavy_windows(hours), start_days), start_days)
+    with touched_days(message_readings(checked)) as days:
+        # A reading counts in windows that start on its date or the one before, and those reach into the next date.
+        starts, covered = days.widened(1, 0), days.widened(1, 1)
+        hours = covered.recompute(warehouse[FEED_READINGS].read(covered.dates), _rain_per_hour)
+        warehouse[RAIN_ALERTS].merge(within(_heavy_windows(hours), starts.scope), starts.scope, starts.dates)
 
 
 def _summarise_messages(readings: DataFrame) -> DataFrame:
-    return summarise_days(describe_readings(latest_messages(readings)))
+    return summarise_days(describe_readings(round_metrics(last_received(readings))))
 
 
 def _rain_per_hour(readings: DataFrame) -> DataFrame:
     return (
-        latest_messages(readings)
-        .where(F.col("precipitation_mm").isNotNull())
-        .groupBy("city", clock_hour("recorded_at").alias("hour"))
-        .agg(F.count("*").alias("readings"), exact_sum("precipitation_mm").alias("total_mm"))
-        .withColumn("record_date", date_of("hour"))
+        round_metrics(last_received(readings))
+        .where("precipitation_mm IS NOT NULL")
+        .groupBy("city", *named(record_date="date(recorded_at)", record_hour="hour(recorded_at)"))
+        .agg(*named(readings="count(*)", total_mm=exact_sum("precipitation_mm")))
     )
 
 
 def _heavy_windows(hours: DataFrame) -> DataFrame:
     """The sliding windows over hourly totals whose rain passes the heavy threshold."""
-    total = F.col("total_mm")
+    described = as_columns(
+        record_date="date(window_start)",
+        window_end=add_hours("window_start", RAIN_WINDOW_HOURS),
+        rain_level=f"if(total_mm > {EXTREME_RAIN_MM}, 'extreme', 'heavy')",
+    )
     # With a day's hours in one task, their 24 copies each are summed before the next shuffle.
     return (
-        hours.repartition("city", "record_date")
-        .withColumn("hours_before", F.explode(F.sequence(F.lit(0), F.lit(RAIN_WINDOW_HOURS - 1))))
-        .groupBy("city", add_hours("hour", -F.col("hours_before")).alias("window_start"))
-        .agg(F.sum("readings").alias("readings"), exact_sum(total).alias("total_mm"))
-        .where(total > HEAVY_RAIN_MM)
-        .withColumns(
-            {
-                "record_date": date_of("window_start"),
-                "window_end": add_hours("window_start", RAIN_WINDOW_HOURS),
-                "rain_level": F.when(total > EXTREME_RAIN_MM, "extreme").otherwise("heavy"),
-            }
-        )
+        hours.repartition(*CITY_DAY)
+        .selectExpr("*", f"explode(sequence(0, {RAIN_WINDOW_HOURS - 1})) AS hours_before")
+        .groupBy("city", *named(window_start=add_hours("record_date", "record_hour - hours_before")))
+        .agg(*named(readings="sum(readings)", total_mm=exact_sum("total_mm")))
+        .where(f"total_mm > {HEAVY_RAIN_MM}")
+        .withColumns(described)
     )
-
-
-def _with_adjacent(days: DataFrame, offset: int) -> DataFrame:
-    both = F.array("record_date", F.date_add("record_date", offset))
-    return days.select("city", F.explode(both).alias("record_date")).distinct()

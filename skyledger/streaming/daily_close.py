@@ -3,18 +3,19 @@
 Messages must arrive in the order of their ``received_at``, as they do when it is stamped on arrival.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from skyledger.functions.times import MICROS_PER_SECOND, add_hours, date_of, epoch_micros, micros_between
+from skyledger.functions.expressions import listed, named
+from skyledger.functions.times import add_hours
 from skyledger.marts.daily import DAILY, summarise_days
 from skyledger.marts.staging import describe_readings
 from skyledger.schemas import HOUR_KEY, READING_VALUES
 from skyledger.session import cached
 from skyledger.sources.messages import check_messages, message_readings
 from skyledger.sources.tables import Layout, Warehouse
-from skyledger.streaming.feed import MESSAGE_READINGS, round_metrics, start_feed
+from skyledger.streaming.feed import MESSAGE_READINGS, round_metrics
 from skyledger.streaming.runner import UNTIL_CAUGHT_UP, Trigger, start_job
 
 CLOSING_HOUR_UTC = 6
@@ -22,45 +23,41 @@ CLOSING_HOUR_UTC = 6
 CLOSED_DAYS = Layout("closed_days", DAILY.schema, DAILY.order_by, split_on="record_date")
 LATE_READINGS = Layout("late_readings", MESSAGE_READINGS, order_by=HOUR_KEY, split_on="recorded_at")
 
+# The last date that had closed when a message arrived, and how many closings later its own date follows.
+_LAST_CLOSED = f"date({add_hours('ingested_at', -24 - CLOSING_HOUR_UTC)})"
+_CLOSINGS_LEFT = f"datediff(date(recorded_at), {_LAST_CLOSED})"
+_IS_LATE = f"{_CLOSINGS_LEFT} <= 0"
+
 
 def start_daily_close(
     messages: DataFrame, cities: DataFrame, warehouse: Warehouse, trigger: Trigger = UNTIL_CAUGHT_UP
-) -> tuple[StreamingQuery, StreamingQuery]:
-    """Start the query that appends closed days, and the one that sets aside messages for days already closed."""
-
-    def publish(winners: DataFrame, load_id: str) -> None:
-        with cached(summarise_days(describe_readings(round_metrics(winners)))) as days:
-            warehouse[CLOSED_DAYS].append_once(days.hint("rebalance"), load_id)
+) -> StreamingQuery:
+    """Append the summary of each day as it closes, and set aside the messages for days already closed."""
 
-    winners = _winners_at_closing(message_readings(check_messages(messages, cities)))
-    return (
-        start_job(winners, warehouse, "daily_close", publish, trigger),
-        start_feed(messages, cities, warehouse, [_set_aside_late], "late_readings", trigger),
-    )
+    def publish(batch: DataFrame, load_id: str) -> None:
+        with cached(batch):
+            warehouse[LATE_READINGS].append_once(batch.where(_IS_LATE), load_id)
+            winners = round_metrics(batch.where(f"NOT {_IS_LATE}"))
+            warehouse[CLOSED_DAYS].append_once(summarise_days(describe_readings(winners)), load_id)
 
-
-def _closing_time() -> Column:
-    return add_hours(date_of("recorded_at"), 24 + CLOSING_HOUR_UTC)
+    readings = message_readings(check_messages(messages, cities))
+    due = _winners_at_closing(readings).unionByName(readings.where(_IS_LATE))
+    return start_job(due, warehouse, "daily_close", publish, trigger)
 
 
 def _winners_at_closing(readings: DataFrame) -> DataFrame:
     """The last timely message of each hour, emitted in the batch that closes its day.
 
-    Every message opens a session that lasts until its day's closing time, so an hour's messages merge into
-    one row of state. When the watermark reaches that time, Spark emits all hours of the day and forgets
-    them. Late messages advance the watermark, but their sessions have no length and are dropped.
+    The stream's clock ticks once a day, at closing time. Every message opens a session from the last tick to
+    the one that closes its day, so an hour's resends combine before the shuffle and merge into one row of
+    state. When the watermark reaches that tick, Spark emits all hours of the day and forgets them. Late
+    messages advance the clock, but their sessions have no length and are dropped.
     """
-    seconds_left = micros_between("ingested_at", _closing_time()).cast("decimal(19,0)") / MICROS_PER_SECOND
-    winner = F.max(F.struct("ingested_at", "message_id", "country", "latitude", "longitude", *READING_VALUES))
+    contents = ("ingested_at", "message_id", "country", "latitude", "longitude", *READING_VALUES)
     return (
-        readings.withColumn("arrival", F.timestamp_micros(epoch_micros("ingested_at")))
-        .withWatermark("arrival", "0 seconds")
-        .groupBy(*HOUR_KEY, F.session_window("arrival", F.make_interval(secs=seconds_left)))
-        .agg(winner.alias("winner"))
-        .select(*HOUR_KEY, "winner.*")
+        readings.selectExpr("*", f"timestamp_seconds(unix_date({_LAST_CLOSED}) * 86400L) AS tick")
+        .withWatermark("tick", "0 seconds")
+        .groupBy(*HOUR_KEY, F.session_window("tick", F.make_interval(hours=F.expr(f"24 * {_CLOSINGS_LEFT}"))))
+        .agg(*named(winner=f"max(struct({listed(contents)}))"))
+        .selectExpr(*HOUR_KEY, "winner.*")
     )
-
-
-def _set_aside_late(warehouse: Warehouse, checked: DataFrame, load_id: str) -> None:
-    late = message_readings(checked).where(F.col("ingested_at") >= _closing_time())
-    warehouse[LATE_READINGS].append_once(late.hint("rebalance"), load_id)

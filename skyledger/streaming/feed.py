@@ -3,9 +3,10 @@
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from skyledger.functions.expressions import as_columns
+from skyledger.operators.days import touched_days
 from skyledger.operators.ranking import keep_first
 from skyledger.schemas import DOUBLE, FEED, HOUR_KEY, LONG, METRICS, RAW_READINGS, STRING, schema, types_of
 from skyledger.session import cached
@@ -19,9 +20,9 @@ Step = Callable[[Warehouse, DataFrame, str], None]
 
 MESSAGE_READINGS = schema(message_id=LONG, **{**types_of(RAW_READINGS), **dict.fromkeys(METRICS, DOUBLE)})
 
-# Live tables have a folder per day inside each month, so that a batch reads and rewrites only recent days.
-FEED_READINGS = Layout("feed_readings", MESSAGE_READINGS, order_by=HOUR_KEY, split_on="recorded_at", by_day=True)
-CURRENT_READINGS = Layout("current_readings", MESSAGE_READINGS, order_by=HOUR_KEY, split_on="recorded_at", by_day=True)
+# A folder per day inside each month lets the alert steps read only the few days that a batch touches.
+FEED_READINGS = Layout("feed_readings", MESSAGE_READINGS, HOUR_KEY, split_on="recorded_at", by_day=True, hourly=True)
+CURRENT_READINGS = Layout("current_readings", MESSAGE_READINGS, HOUR_KEY, split_on="recorded_at", hourly=True)
 FEED_QUARANTINE = Layout("feed_quarantine", schema(**types_of(FEED), reason=STRING), order_by=("message_id",))
 
 
@@ -50,7 +51,7 @@ def store_readings(warehouse: Warehouse, checked: DataFrame, load_id: str) -> No
 
 def quarantine_messages(warehouse: Warehouse, checked: DataFrame, load_id: str) -> None:
     """Step: keep every rejected message with its payload and the reason."""
-    warehouse[FEED_QUARANTINE].append_once(rejected_messages(checked).hint("rebalance"), load_id)
+    warehouse[FEED_QUARANTINE].append_once(rejected_messages(checked), load_id)
 
 
 def audit_messages(warehouse: Warehouse, checked: DataFrame, load_id: str) -> None:
@@ -61,23 +62,28 @@ def audit_messages(warehouse: Warehouse, checked: DataFrame, load_id: str) -> No
     insert_first_writes(warehouse, message_readings(checked), ("message_id",), load_id)
 
 
-def upsert_current(warehouse: Warehouse, checked: DataFrame, load_id: str) -> None:
-    """Step: let each hour's messages compete with its row in the table of current readings."""
-    current, readings = warehouse[CURRENT_READINGS].prepare(), message_readings(checked)
-    hours = readings.select(*HOUR_KEY).distinct()
-    current.merge(latest_messages(current.read_matching(hours).unionByName(readings)), hours)
+def upsert_current(warehouse: Warehouse, checked: DataFrame, _load_id: str) -> None:
+    """Step: let each hour's messages compete with its row in the table of current readings.
+
+    Only the touched months are rewritten, and of those only the touched days pass through a shuffle.
+    """
+    current, readings = warehouse[CURRENT_READINGS].prepare(), round_metrics(message_readings(checked))
+    with touched_days(readings) as days:
+        if days.dates:
+            contested, untouched = days.split(current.read(days.dates))
+            current.replace(untouched.unionByName(last_received(contested.unionByName(readings))), days.dates)
 
 
 def seed_current(warehouse: Warehouse, staged: DataFrame) -> None:
     """Start the table of current readings from staging; these rows have no message id."""
-    warehouse[CURRENT_READINGS].replace(staged.withColumn("message_id", F.lit(None)))
+    warehouse[CURRENT_READINGS].replace(staged.selectExpr("*", "NULL AS message_id"))
 
 
-def latest_messages(readings: DataFrame) -> DataFrame:
-    """The last received reading of each hour, ties to the greatest message id, rounded as in staging."""
-    return round_metrics(keep_first(readings, HOUR_KEY, [F.desc("ingested_at"), F.desc_nulls_last("message_id")]))
+def last_received(readings: DataFrame) -> DataFrame:
+    """The last received reading of each hour; ties go to the greatest message id, and to any message over none."""
+    return keep_first(readings, HOUR_KEY, ["ingested_at DESC", "message_id DESC"])
 
 
 def round_metrics(readings: DataFrame) -> DataFrame:
     """Round the metrics, as they were written in the message, half to even to three decimals."""
-    return readings.withColumns({metric: F.bround(metric, 3) for metric in METRICS})
+    return readings.withColumns(as_columns(**{metric: f"bround({metric}, 3)" for metric in METRICS}))

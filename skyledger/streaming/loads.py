@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from skyledger.marts.daily import DAILY, daily_from_raw
-from skyledger.operators.days import recompute_days, touched_days
+from skyledger.marts.daily import DAILY
+from skyledger.operators.days import touched_days
+from skyledger.plans.incremental import refresh_marts
 from skyledger.plans.ingest import ingest
-from skyledger.session import cached
 from skyledger.sources.stores import RAW
 from skyledger.sources.tables import Warehouse
 from skyledger.streaming.runner import UNTIL_CAUGHT_UP, Trigger, start_job
@@ -21,16 +21,19 @@ def start_response_ingest(
     )
 
 
-def start_daily_summary(versions: DataFrame, warehouse: Warehouse, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
+def start_daily_summary(
+    versions: DataFrame, warehouse: Warehouse, trigger: Trigger = UNTIL_CAUGHT_UP
+) -> StreamingQuery:
     """Append each batch of raw versions to the raw store and recompute the days that it touches.
 
-    An hour may be revised however late, so the state is the raw store itself: a state store would have
-    to keep every hour for ever.
+    The daily mart is kept current, and so is any other mart that the warehouse has. An hour may be revised
+    however late, so the state is the raw store itself: a state store would have to keep every hour for ever.
     """
 
     def update(batch: DataFrame, load_id: str) -> None:
         warehouse[RAW].append_once(batch, load_id)
-        with cached(touched_days(batch)) as days:
-            warehouse[DAILY].merge(recompute_days(warehouse[RAW].read_dates(days), days, daily_from_raw), days)
+        with touched_days(warehouse[RAW].read_load(load_id)) as days:
+            refresh_marts(warehouse, days)
 
+    warehouse[DAILY].prepare()
     return start_job(versions, warehouse, "daily_summary", update, trigger)

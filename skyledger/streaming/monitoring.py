@@ -1,14 +1,13 @@
 """Watching the health of the live feed: how late readings come, and which cities have fallen silent."""
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from skyledger.functions.expressions import as_columns, named, window
 from skyledger.functions.times import (
     MICROS_PER_HOUR,
     MICROS_PER_SECOND,
     clock_hour,
-    date_of,
     hours_between,
     micros_between,
     observed_utc,
@@ -55,51 +54,56 @@ def start_lateness(
     per country and hour, whatever the number of cities and messages.
     """
     delay = micros_between(observed_utc("recorded_at"), "ingested_at")
-    statistics = (
-        message_readings(check_messages(messages, cities))
-        .groupBy("country", clock_hour("recorded_at").alias("window_start"))
-        .agg(
-            F.count("*").alias("message_count"),
-            F.count_if(delay > MICROS_PER_HOUR).alias("late_count"),
-            F.count_if(delay < 0).alias("early_count"),
-            (F.avg(delay) / MICROS_PER_SECOND).alias("mean_delay_seconds"),
-            (F.max(delay) / MICROS_PER_SECOND).alias("max_delay_seconds"),
-        )
+    figures = named(
+        message_count="count(*)",
+        late_count=f"count_if({delay} > {MICROS_PER_HOUR})",
+        early_count=f"count_if({delay} < 0)",
+        mean_delay_seconds=f"avg({delay}) / {MICROS_PER_SECOND}",
+        max_delay_seconds=f"max({delay}) / {MICROS_PER_SECOND}",
     )
+    readings = message_readings(check_messages(messages, cities))
+    statistics = readings.groupBy("country", *named(window_start=clock_hour("recorded_at"))).agg(*figures)
 
     def upsert(changed: DataFrame, _load_id: str) -> None:
+        table = warehouse[LATENESS]
         with cached(changed):
-            warehouse[LATENESS].merge(changed, changed.select("country", "window_start"))
+            table.merge(changed, changed.select("country", "window_start"), table.dates_of(changed))
 
     return start_job(statistics, warehouse, "lateness", upsert, trigger, output_mode="update")
 
 
-def track_silences(warehouse: Warehouse, checked: DataFrame, _load_id: str) -> None:
-    """Feed step: apply the freshness rule to each city's messages, whatever their payload.
+def start_silence_watch(
+    messages: DataFrame, cities: DataFrame, warehouse: Warehouse, trigger: Trigger = UNTIL_CAUGHT_UP
+) -> StreamingQuery:
+    """Apply the freshness rule to each city's messages, whatever their payload.
 
     Time is told by the newest message of any sender, so a silence is listed while it still lasts. Merging a
-    batch into the stretches of contact a second time changes nothing, which makes the step safe to repeat.
+    batch into the stretches of contact a second time changes nothing, which makes it safe to repeat.
     """
-    contacts = warehouse[CONTACTS].prepare()
-    listed_city = F.when(F.col("country").isNotNull(), F.col("city"))
-    heard = checked.groupBy(listed_city.alias("city"), date_of("received_at")).agg(
-        F.min("received_at").alias("first_at"), F.max("received_at").alias("last_at")
-    )
-    contacts.replace(
-        number_sessions(contacts.read().union(CONTACTS.conform(heard)), ["city"], WARN_AFTER_HOURS)
-        .groupBy("city", "session")
-        .agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"))
-    )
-    warehouse[SILENCES].replace(_silences_between(contacts.read()))
+    extent = named(first_at="min(first_at)", last_at="max(last_at)")
+
+    def track(batch: DataFrame, _load_id: str) -> None:
+        heard = (
+            batch.groupBy(*named(sender="city", heard_on="date(received_at)"))
+            .agg(*named(first_at="min(received_at)", last_at="max(received_at)"))
+            .join(cities.selectExpr("city AS sender", "city"), "sender", "left")
+            .groupBy("city", "heard_on")
+            .agg(*extent)
+        )
+        contacts = warehouse[CONTACTS].prepare()
+        stretches = number_sessions(contacts.read().union(CONTACTS.conform(heard)), ["city"], WARN_AFTER_HOURS)
+        contacts.replace(stretches.groupBy("city", "session").agg(*extent))
+        warehouse[SILENCES].replace(_silences_between(contacts.read()))
+
+    return start_job(messages.select("city", "received_at"), warehouse, "silences", track, trigger)
 
 
 def _silences_between(contacts: DataFrame) -> DataFrame:
-    now = contacts.agg(F.max("last_at")).scalar()
-    resumed_at = F.lead("first_at").over(Window.partitionBy("city").orderBy("first_at"))
+    bounds = named(silent_from="last_at", resumed_at=f"lead(first_at) OVER {window(['city'], 'first_at')}")
     return (
-        contacts.where(F.col("city").isNotNull())
-        .select("city", F.col("last_at").alias("silent_from"), resumed_at.alias("resumed_at"))
-        .withColumn("silent_hours", hours_between("silent_from", F.coalesce("resumed_at", now)))
-        .withColumn("status", freshness_status(F.col("silent_hours")))
-        .where(F.col("silent_hours") > WARN_AFTER_HOURS)
+        contacts.where("city IS NOT NULL")
+        .select("city", *bounds, contacts.selectExpr("max(last_at)").scalar().alias("newest_at"))
+        .withColumns(as_columns(silent_hours=hours_between("silent_from", "coalesce(resumed_at, newest_at)")))
+        .withColumns(as_columns(status=freshness_status("silent_hours")))
+        .where(f"silent_hours > {WARN_AFTER_HOURS}")
     )

@@ -1,20 +1,23 @@
 """The streaming jobs, run until they have caught up with the tables in a data folder.
 
-Each works in a new warehouse in scratch space and returns the final state of what it wrote. Jobs whose result
-depends on the order of arrival get the table replayed in that order; the others read its files as they lie.
+Each returns the final state of what it wrote. Jobs whose result depends on the order of arrival get the table
+replayed in that order; the others read its files as they lie. Every call starts afresh in a new warehouse in
+scratch space; to resume a job, call its ``start_`` function with a warehouse of your own.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from skyledger.functions.exact import round_float
+from skyledger.functions.expressions import named
 from skyledger.marts.daily import DAILY
 from skyledger.marts.staging import stage_by_city
-from skyledger.operators.combine import union_all
+from skyledger.operators.combine import never_broadcast, union_all
 from skyledger.operators.versions import merge_versions
-from skyledger.schemas import HOUR_KEY, RAW_READINGS, READING_VALUES
+from skyledger.schemas import HOUR_KEY, PLACE, RAW_READINGS, READING_VALUES
 from skyledger.sources.inputs import read_audit, read_cities, read_raw
-from skyledger.sources.stores import AUDIT, RAW, import_audit, was_loaded
+from skyledger.sources.stores import AUDIT, RAW, WAS_LOADED, import_audit
 from skyledger.sources.tables import Layout, Warehouse
 from skyledger.streaming import alerts, feed, monitoring
 from skyledger.streaming.daily_close import CLOSED_DAYS, start_daily_close
@@ -24,21 +27,19 @@ from skyledger.streaming.runner import replay_in_order, stream_input
 
 def stream_response_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load responses as they land into two empty stores, and show each hour's first and current version."""
-    warehouse, cities = Warehouse.in_scratch(spark), read_cities(spark, data_dir)
-
-    def catch_up(responses: DataFrame) -> None:
-        start_response_ingest(responses, cities, warehouse).awaitTermination()
-
-    replay_in_order(spark, data_dir, "api_responses", "fetched_at", catch_up)
-    first, current = _final(warehouse, AUDIT), merge_versions(_final(warehouse, RAW))
-    return current.join(first, list(HOUR_KEY)).select(
-        *HOUR_KEY,
-        current["merged_rows"].alias("version_count"),
-        first["ingested_at"].alias("first_ingested_at"),
-        first["temperature_c"].alias("audit_temperature_c"),
-        current["ingested_at"].alias("last_ingested_at"),
-        round_float(current["temperature_c"], 3).alias("current_temperature_c"),
+    warehouse = Warehouse.in_scratch(spark)
+    start = partial(start_response_ingest, cities=read_cities(spark, data_dir), warehouse=warehouse)
+    replay_in_order(spark, data_dir, "api_responses", "fetched_at", start)
+
+    audit, raw = _final(warehouse, AUDIT).alias("audit"), merge_versions(_final(warehouse, RAW)).alias("raw")
+    both_ends = named(
+        version_count="raw.merged_rows",
+        first_ingested_at="audit.ingested_at",
+        audit_temperature_c="audit.temperature_c",
+        last_ingested_at="raw.ingested_at",
+        current_temperature_c=round_float("raw.temperature_c", 3),
     )
+    return raw.join(never_broadcast(audit), list(HOUR_KEY)).select(*HOUR_KEY, *both_ends)
 
 
 def stream_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +55,7 @@ def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     _run_feed(warehouse, data_dir, feed.store_readings, feed.quarantine_messages)
     accepted = _final(warehouse, feed.FEED_READINGS).withColumnRenamed("ingested_at", "received_at")
     rejected = _final(warehouse, feed.FEED_QUARANTINE).withColumnRenamed("reason", "status")
-    return union_all([rejected.drop("payload"), accepted.withColumn("status", F.lit("accepted"))])
+    return union_all([rejected.drop("payload"), accepted.selectExpr("*", "'accepted' AS status")])
 
 
 def stream_feed_latest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,28 +63,25 @@ def stream_feed_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.in_scratch(spark)
     feed.seed_current(warehouse, stage_by_city(read_raw(spark, data_dir)))
     _run_feed(warehouse, data_dir, feed.upsert_current)
-    from_feed = F.col("message_id").isNotNull().alias("from_feed")
-    current = _final(warehouse, feed.CURRENT_READINGS)
-    return current.select("city", "country", "recorded_at", *READING_VALUES, "ingested_at", from_feed)
+    return _final(warehouse, feed.CURRENT_READINGS).selectExpr(
+        *PLACE, "recorded_at", *READING_VALUES, "ingested_at", "message_id IS NOT NULL AS from_feed"
+    )
 
 
 def stream_feed_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the first live message of each new hour to the audit trail, and return the rows it gained."""
-    warehouse = Warehouse.in_scratch(spark)
+    warehouse, cities = Warehouse.in_scratch(spark), read_cities(spark, data_dir)
     import_audit(warehouse, read_audit(spark, data_dir))
-    _replay_feed(warehouse, data_dir, feed.audit_messages)
-    return warehouse[AUDIT].scan().where(was_loaded()).select(F.col("source_id").alias("message_id"), *RAW_READINGS.names)
+    start = partial(feed.start_feed, cities=cities, warehouse=warehouse, steps=[feed.audit_messages])
+    replay_in_order(spark, data_dir, "reading_feed", "received_at", start)
+    return warehouse[AUDIT].scan().where(WAS_LOADED).selectExpr("source_id AS message_id", *RAW_READINGS.names)
 
 
 def stream_daily_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each day's summary once, at 06:00 UTC the next morning, and set aside later messages."""
-    warehouse, cities = Warehouse.in_scratch(spark), read_cities(spark, data_dir)
-
-    def catch_up(messages: DataFrame) -> None:
-        for query in start_daily_close(messages, cities, warehouse):
-            query.awaitTermination()
-
-    replay_in_order(spark, data_dir, "reading_feed", "received_at", catch_up)
+    warehouse = Warehouse.in_scratch(spark)
+    start = partial(start_daily_close, cities=read_cities(spark, data_dir), warehouse=warehouse)
+    replay_in_order(spark, data_dir, "reading_feed", "received_at", start)
     return _final(warehouse, CLOSED_DAYS)
 
 
@@ -111,7 +109,8 @@ def stream_feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_feed_silences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The times at which a listed city's feed stayed silent for more than 25 hours, ongoing ones included."""
     warehouse = Warehouse.in_scratch(spark)
-    _replay_feed(warehouse, data_dir, monitoring.track_silences)
+    start = partial(monitoring.start_silence_watch, cities=read_cities(spark, data_dir), warehouse=warehouse)
+    replay_in_order(spark, data_dir, "reading_feed", "received_at", start)
     return _final(warehouse, monitoring.SILENCES)
 
 
@@ -121,15 +120,6 @@ def _run_feed(warehouse: Warehouse, data_dir: str, *steps: feed.Step) -> None:
     feed.start_feed(messages, cities, warehouse, steps).awaitTermination()
 
 
-def _replay_feed(warehouse: Warehouse, data_dir: str, *steps: feed.Step) -> None:
-    cities = read_cities(warehouse.spark, data_dir)
-
-    def catch_up(messages: DataFrame) -> None:
-        feed.start_feed(messages, cities, warehouse, steps).awaitTermination()
-
-    replay_in_order(warehouse.spark, data_dir, "reading_feed", "received_at", catch_up)
-
-
 def _final(warehouse: Warehouse, layout: Layout) -> DataFrame:
     """A table as the job left it; empty if no batch ever wrote to it."""
     return warehouse[layout].prepare().read()

@@ -8,11 +8,12 @@ import math
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from skyledger.functions.expressions import literal
 from skyledger.functions.times import epoch_micros
 from skyledger.session import scratch_path
+from skyledger.sources.files import Folder
 from skyledger.sources.inputs import INPUT_SCHEMAS, input_path, read_input
 from skyledger.sources.tables import Warehouse
 
@@ -22,14 +23,19 @@ Trigger = Mapping[str, object]
 UNTIL_CAUGHT_UP: Trigger = {"availableNow": True}
 
 MAX_BYTES_PER_BATCH = 64 * 2**30
-ROWS_PER_REPLAY_STEP = 500_000_000
 
 
-def stream_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """An input table as a stream of its files, with its fixed schema and in batches of bounded size."""
+def stream_input(spark: SparkSession, data_dir: str, table: str, keep_order: bool = False) -> DataFrame:
+    """An input table as a stream of its files, with its fixed schema.
+
+    A backlog is cut into batches of bounded size. Files that land together have no order among themselves,
+    so with ``keep_order`` a batch takes everything that has landed instead.
+    """
+    reader = spark.readStream.schema(INPUT_SCHEMAS[table])
+    if not keep_order:
+        reader = reader.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
     # The file source takes a plain path for a folder; as a glob, the path may also be a single file.
-    path = input_path(data_dir, f"{{{table}}}")
-    return spark.readStream.schema(INPUT_SCHEMAS[table]).option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH).parquet(path)
+    return reader.parquet(input_path(data_dir, f"{{{table}}}"))
 
 
 def start_job(
@@ -51,18 +57,25 @@ def start_job(
 
 
 def replay_in_order(
-    spark: SparkSession, data_dir: str, table: str, arrival: str, catch_up: Callable[[DataFrame], None]
+    spark: SparkSession, data_dir: str, table: str, arrival: str, start: Callable[[DataFrame], StreamingQuery]
 ) -> None:
-    """Feed an archived table, whose rows lie in any order, to a job that depends on the order of arrival.
+    """Feed an archived table, whose rows lie in any order, to a job that depends on the order of ``arrival``.
 
-    The rows are landed in consecutive spans of ``arrival``, at least two, and after each span ``catch_up``
-    is called with the stream of the landing folder to run the job until it has caught up.
+    The jobs order the rows of a batch themselves, so an archive that fits one batch is streamed as it lies.
+    A larger one is cut once into consecutive spans of time, which are landed one by one; after each, the job
+    is resumed with ``start`` and runs until it has caught up.
     """
+    spans = math.ceil(Folder(spark, input_path(data_dir, table)).size() / MAX_BYTES_PER_BATCH)
+    if spans <= 1:
+        start(stream_input(spark, data_dir, table, keep_order=True)).awaitTermination()
+        return
+
     archive, arrived = read_input(spark, data_dir, table), epoch_micros(arrival)
-    steps = max(2, math.ceil(archive.count() / ROWS_PER_REPLAY_STEP))
-    cuts = archive.agg(F.percentile_approx(arrived, [step / steps for step in range(1, steps)])).first()[0] or []
-    bounds = [-(2**63), *sorted(set(cuts)), 2**63 - 1]
-    landing_dir = scratch_path(spark, "landing")
-    for after, until in zip(bounds, bounds[1:]):
-        archive.where((arrived > after) & (arrived <= until)).write.mode("append").parquet(input_path(landing_dir, table))
-        catch_up(stream_input(spark, landing_dir, table))
+    first, last = map(literal, archive.selectExpr(f"min({arrived})", f"max({arrived})").first())
+    spanned = archive.selectExpr("*", f"({arrived} - {first}) div (({last} - {first}) div {spans} + 1) AS span")
+    landing = Folder(spark, scratch_path(spark, "landing"))
+    spanned.write.partitionBy("span").parquet(f"{landing.path}/waiting")
+    for span in range(spans):
+        if landing.matching(f"waiting/span={span}"):
+            landing.move(f"waiting/span={span}", input_path(f"landed/{span}", table))
+            start(stream_input(spark, f"{landing.path}/landed/*", table, keep_order=True)).awaitTermination()
