@@ -6,15 +6,18 @@ import pytest
 from skyledger.session import build_session
 from skyledger.sources.tables import Warehouse
 from tests.odd_tables import odd_tables
-from tests.support import write_inputs
+from tests.support import CITIES, frame, write_inputs
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = build_session(
         "local[*]",
         {
-            "spark.driver.memory": "3g",
+            "spark.driver.memory": "4g",
+            # Tiny jobs end before the optimizing compiler could pay off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseSerialGC",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             # A zone with daylight saving, so that any dependence on the session's zone shows.
@@ -40,6 +43,11 @@ def empty_dir(tmp_path_factory) -> str:
     return write_inputs(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="session")
+def cities(spark):
+    return frame(spark, "cities", CITIES)
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))

@@ -1,7 +1,11 @@
 """Builders for small, made-up input rows, and comparisons of results."""
 
+import io
 import json
 from collections import Counter
+from collections.abc import Iterable
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import redirect_stdout
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
@@ -13,8 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from skyledger.catalog import QUERIES
 from skyledger.sources.inputs import INPUT_SCHEMAS, input_path
 from skyledger.sources.responses import SERIES
+from skyledger.sql_definitions import standalone_sql
 
 CITIES = [
     {"city": "Alba", "country": "North", "lat": 1.0, "lon": 30.0},
@@ -66,7 +72,7 @@ def as_arrow(rows: list[dict], schema: T.StructType) -> pa.Table:
 
 def frame(spark: SparkSession, table: str, rows: list[dict]) -> DataFrame:
     """``rows`` as a DataFrame with the schema of an input table."""
-    return spark.createDataFrame(as_arrow(rows, INPUT_SCHEMAS[table]), INPUT_SCHEMAS[table])
+    return spark.createDataFrame(as_arrow(rows, INPUT_SCHEMAS[table]), INPUT_SCHEMAS[table]).coalesce(2)
 
 
 def land(data_dir: Path, table: str, rows: list[dict]) -> None:
@@ -99,6 +105,27 @@ def data_files(folder: str) -> set[Path]:
     return set(Path(folder).rglob("*.parquet"))
 
 
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain()
+    return text.getvalue()
+
+
+def run_queries(spark: SparkSession, cases: Iterable[tuple[str, str]]) -> dict[tuple[str, str], Future]:
+    """Run queries, each given by name and data folder, side by side: a small one keeps only one core busy."""
+
+    def run(name: str, data_dir: str) -> pa.Table:
+        return QUERIES[name](spark, data_dir).toArrow()
+
+    with ThreadPoolExecutor(4) as pool:
+        return {case: pool.submit(run, *case) for case in cases}
+
+
+def by_definition(name: str, data_dir: str) -> pa.Table:
+    """The rows that a query's SQL definition gives in a second engine."""
+    return run_sql(standalone_sql(name), data_dir)
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for table in INPUT_SCHEMAS:

@@ -3,17 +3,35 @@
 import pytest
 
 from skyledger.catalog import QUERIES
-from skyledger.sql_definitions import has_sql, standalone_sql
-from tests.support import assert_same_rows, run_sql
+from skyledger.sql_definitions import has_sql
+from tests.support import assert_same_rows, by_definition, run_queries
 
+# Every query runs on the odd tables. On the other data sets these always run, and the rest on request.
+ROUTINE = {
+    "odd_dir": set(QUERIES),
+    "sample_dir": {"staged_readings", "daily_summary", "city_profile", "extreme_days", "weekly_trends", "ingest_run"},
+    "empty_dir": {"quality_tests", "source_freshness", "history_backfill", "regional_rain_systems", "climate_clusters"},
+}
+
+CASES = [
+    pytest.param(name, tables, marks=[] if name in routine else pytest.mark.exhaustive)
+    for tables, routine in ROUTINE.items()
+    for name in QUERIES
+    if has_sql(name) or tables == "empty_dir"
+]
 
-@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir", "empty_dir"])
-@pytest.mark.parametrize("name", [name for name in QUERIES if has_sql(name)])
-def test_query_equals_its_sql(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_same_rows(QUERIES[name](spark, data_dir).toArrow(), run_sql(standalone_sql(name), data_dir))
 
+@pytest.fixture(scope="module")
+def results(spark, request):
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    return run_queries(spark, [(case["name"], request.getfixturevalue(case["tables"])) for case in selected])
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if not has_sql(name)])
-def test_query_without_sql_returns_nothing_for_empty_tables(spark, empty_dir, name):
-    assert QUERIES[name](spark, empty_dir).collect() == []
+
+@pytest.mark.parametrize(("name", "tables"), CASES)
+def test_query_equals_its_definition(results, request, name, tables):
+    data_dir = request.getfixturevalue(tables)
+    rows = results[name, data_dir].result()
+    if has_sql(name):
+        assert_same_rows(rows, by_definition(name, data_dir))
+    else:
+        assert rows.num_rows == 0
