@@ -10,6 +10,7 @@ from skyledger.functions.geo import IS_ON_EARTH
 from skyledger.marts.extreme import HEAVY_RAIN_MM
 from skyledger.operators.combine import within
 from skyledger.operators.components import connected_components
+from skyledger.operators.days import CITY_DAY
 from skyledger.operators.neighbours import nearest_neighbours
 from skyledger.schemas import PLACE
 from skyledger.session import materialize
@@ -29,28 +30,30 @@ def find_neighbours(cities: DataFrame) -> DataFrame:
 
 
 def compare_with_neighbours(daily: DataFrame, cities: DataFrame, tolerance_c: float = 5.0) -> DataFrame:
-    """Each listed city's daily temperature against the median of its neighbours', if at least two have one."""
-    # Linking each city to itself as well brings its own row and its neighbours' together in one pass.
-    links = find_neighbours(cities).select("city", "neighbour").union(cities.select("city", "city"))
-    temperatures = daily.join(cities.select(*PLACE), list(PLACE)).selectExpr(
-        "city AS neighbour", "record_date", f"{thousandths('avg_temp_c')} AS temp"
-    )
-    theirs = only_if("city != neighbour", "temp")
-    gathered = named(
-        has_row="bool_or(city = neighbour)",
-        own=f"max({only_if('city = neighbour', 'temp')})",
-        neighbour_count=f"count({theirs})",
-        usual=only_if(f"count({theirs}) >= 2", f"median({theirs})"),
-    )
+    """Each listed city's daily temperature against the median of its neighbours', if at least two have one.
+
+    Where many cities share a position, the same few are everyone's neighbours. Looking them up by name and
+    date together spreads that work and fetches only the dates that are needed.
+    """
+    of_listed = within(daily, cities.select(*PLACE)).selectExpr(*CITY_DAY, f"{thousandths('avg_temp_c')} AS own")
+    days = materialize(of_listed, "listed-days")
+    # One slot per rank gathers the values in fixed-width buffers.
+    slots = [f"max(CASE WHEN neighbour_rank = {rank} THEN theirs END)" for rank in range(1, NEIGHBOURS + 1)]
+    median = only_if("size(found) >= 2", "(found[(size(found) - 1) div 2] + found[size(found) div 2]) / 2")
     compared = named(
         avg_temp_c=f"own / {SCALE}",
-        neighbour_count="neighbour_count",
-        neighbour_median_c=f"usual / {SCALE}",
-        difference_c=f"(own - usual) / {SCALE}",
-        is_suspect=f"abs(own - usual) / {SCALE} > {literal(tolerance_c)}",
+        neighbour_count="bigint(size(found))",
+        neighbour_median_c=f"{median} / {SCALE}",
+        difference_c=f"(own - {median}) / {SCALE}",
+        is_suspect=f"abs(own - {median}) / {SCALE} > {literal(tolerance_c)}",
+    )
+    return (
+        days.join(find_neighbours(cities), "city", "left")
+        .join(days.toDF("neighbour", "record_date", "theirs"), ["neighbour", "record_date"], "left")
+        .groupBy(*CITY_DAY, "own")
+        .agg(*named(found=f"sort_array(array_compact(array({listed(slots)})))"))
+        .select(*CITY_DAY, *compared)
     )
-    days = temperatures.join(links, "neighbour").groupBy("city", "record_date").agg(*gathered)
-    return days.where("has_row").select("city", "record_date", *compared)
 
 
 def rain_systems(daily: DataFrame, cities: DataFrame) -> DataFrame:

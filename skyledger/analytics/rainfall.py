@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from skyledger.functions.exact import SCALE, exact_sum, thousandths
-from skyledger.functions.expressions import Sql, as_columns, first_match, named, one_row_each, struct, window
+from skyledger.functions.expressions import as_columns, first_match, named, one_row_each, struct, window
 from skyledger.functions.times import MICROS_PER_HOUR
 from skyledger.marts.daily import IS_RAINY_DAY
 from skyledger.marts.extreme import HEAVY_RAIN_MM
@@ -62,25 +62,29 @@ def peak_accumulations(staged: DataFrame, window_hours: Sequence[int] = ACCUMULA
 
     A span's sum is the difference of two running totals, so its cost does not grow with its length.
     """
-    rain = staged.where("precipitation_mm IS NOT NULL").selectExpr(*HOUR_KEY, f"{thousandths('precipitation_mm')} AS rain")
-
-    def in_last(hours: int, aggregate: Sql) -> Sql:
-        so_far, before = block_window(value_range(None, 0)), block_window(value_range(None, -hours * MICROS_PER_HOUR))
-        return f"({aggregate} OVER {so_far} - coalesce({aggregate} OVER {before}, 0))"
+    measured = staged.where("precipitation_mm IS NOT NULL")
+    rain = measured.selectExpr(*HOUR_KEY, f"{thousandths('precipitation_mm')} AS rain")
+    running = {}
+    for hours in (0, *window_hours):
+        until_then = block_window(value_range(None, -hours * MICROS_PER_HOUR))
+        running[f"rain_{hours}"] = f"coalesce(sum(rain) OVER {until_then}, 0)"
+        running[f"count_{hours}"] = f"count(*) OVER {until_then}"
 
+    # A peak is first reached where a sum grows, which takes rain or a negative value that drops out of the span.
+    may_peak = f"rain > 0 OR {running['count_0']} = 1 OR min(rain) OVER {block_window(value_range(None, 0))} < 0"
     # The least struct is the wettest span, and among equals the earliest.
     spans = {
         f"span_{hours}": struct(
-            merit=f"-{in_last(hours, 'sum(rain)')}", ended_at="recorded_at", readings=in_last(hours, "count(*)")
+            merit=f"rain_{hours} - rain_0", ended_at="recorded_at", readings=f"count_0 - count_{hours}"
         )
         for hours in window_hours
     }
     return (
         in_time_blocks(rain, hours_back=max(window_hours))
-        .withColumns(as_columns(**spans))
-        .where("is_own")
+        .withColumns(as_columns(**running, may_peak=may_peak))
+        .where("is_own AND may_peak")
         .groupBy("city")
-        .agg(*named(**{name: f"min({name})" for name in spans}))
+        .agg(*named(**{name: f"min({span})" for name, span in spans.items()}))
         .selectExpr("city", one_row_each("window_hours", {hours: {"peak": f"span_{hours}"} for hours in window_hours}))
         .selectExpr("city", "window_hours", f"-peak.merit / {SCALE} AS peak_mm", "peak.ended_at", "peak.readings")
     )

@@ -31,11 +31,12 @@ QUERIES = {
 _BATCH_TABLES = (RAW, AUDIT, QUARANTINE, SET_ASIDE, *MARTS, RESULTS, RUN_LOG)
 _FEED_TABLES = (FEED_READINGS, FEED_QUARANTINE, CURRENT_READINGS, CLOSED_DAYS, LATE_READINGS)
 _WATCH_TABLES = (EXTREME_ALERTS, RAIN_ALERTS, LATENESS, CONTACTS, SILENCES)
+TABLES = {layout.name: layout for layout in (*_BATCH_TABLES, *_FEED_TABLES, *_WATCH_TABLES)}
 
 
 def stored_tables(warehouse: Warehouse) -> list[Table]:
     """The tables that jobs have written to the warehouse so far."""
-    tables = [warehouse[layout] for layout in (*_BATCH_TABLES, *_FEED_TABLES, *_WATCH_TABLES)]
+    tables = [warehouse[layout] for layout in TABLES.values()]
     return [table for table in tables if table.exists()]
 
 

@@ -1,6 +1,7 @@
 """Run the jobs, checks and reports on a warehouse of hourly weather readings."""
 
 import argparse
+import calendar
 import inspect
 import logging
 from collections.abc import Callable, Sequence
@@ -8,7 +9,7 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
 
-from skyledger.catalog import QUERIES, publish_views, stored_tables
+from skyledger.catalog import QUERIES, TABLES, publish_views, stored_tables
 from skyledger.marts.catalog import stored_marts
 from skyledger.marts.daily import DAILY
 from skyledger.operators.combine import within
@@ -104,7 +105,7 @@ def load_range(warehouse: Warehouse, options: Options) -> None:
 
 def compact(warehouse: Warehouse, options: Options) -> None:
     """Merge the raw store down to the latest version of each hour."""
-    compact_in_place(warehouse, options.months)
+    compact_in_place(warehouse, options.month)
 
 
 def repair(warehouse: Warehouse, options: Options) -> None:
@@ -134,6 +135,13 @@ def sql(warehouse: Warehouse, options: Options) -> None:
     _deliver(warehouse.spark.sql(options.statement), options)
 
 
+def repack(warehouse: Warehouse, options: Options) -> None:
+    """Rewrite a table's many small loads as a single one. No run or batch that writes it may be unfinished."""
+    table = warehouse[TABLES[options.table]]
+    dates = options.month if table.layout.split_on else None
+    table.replace(table.read(dates), dates)
+
+
 def superseded(warehouse: Warehouse, _options: Options) -> None:
     """Print the folders that no table uses any longer, for a retention job to remove."""
     for table in stored_tables(warehouse):
@@ -191,7 +199,8 @@ def _parser() -> argparse.ArgumentParser:
     option("start_date", type=date.fromisoformat)
     option("end_date", type=date.fromisoformat)
 
-    command(compact)("--months", nargs="+", type=_first_of_month, metavar="YYYY-MM", help="(default: all)")
+    month = {"type": _dates_of_month, "metavar": "YYYY-MM", "help": "only this month"}
+    command(compact)("--month", **month)
     command(repair)
     command(reprocess)
 
@@ -201,6 +210,10 @@ def _parser() -> argparse.ArgumentParser:
 
     command(query, **_with_listing(QUERIES))("name", choices=QUERIES, metavar="NAME")
     command(sql)("statement")
+
+    option = command(repack)
+    option("table", choices=TABLES, metavar="TABLE")
+    option("--month", **month)
     command(superseded)
     return parser
 
@@ -217,8 +230,9 @@ def _deliver(result: DataFrame, options: Options) -> None:
         result.show(options.rows, truncate=False)
 
 
-def _first_of_month(text: str) -> date:
-    return date.fromisoformat(f"{text}-01")
+def _dates_of_month(text: str) -> list[date]:
+    first = date.fromisoformat(f"{text}-01")
+    return [first.replace(day=day + 1) for day in range(calendar.monthrange(first.year, first.month)[1])]
 
 
 def _utc_now() -> datetime:

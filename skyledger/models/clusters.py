@@ -29,7 +29,8 @@ def cluster_climates(profiles: DataFrame, clusters: int = 4) -> DataFrame:
 
     No cluster is empty, and there are fewer than ``clusters`` only if there are fewer distinct profiles.
     """
-    points, total_cost = _standardise(materialize(profiles.select(*PLACE, *CLIMATE_COLUMNS).dropna(), "climates"))
+    complete = profiles.select(*PLACE, *CLIMATE_COLUMNS).dropna()
+    points, total_cost = _standardise(materialize(complete.hint("rebalance"), "climates"))
     centres = points.select(*CLIMATE_COLUMNS).distinct().take(clusters + 1) or [[0.0] * len(CLIMATE_COLUMNS)]
     if len(centres) > clusters:
         centres = _fit_centres(points, clusters, GOOD_FIT * total_cost)

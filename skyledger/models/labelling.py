@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.conditions import UNKNOWN
-from skyledger.functions.expressions import Sql, literal, sum_of
+from skyledger.functions.expressions import Sql, literal, named, sum_of
 from skyledger.schemas import HOUR_KEY
+from skyledger.session import materialize
 
 # The upper edges of each metric's bands, most telling metric first. Null is a band of its own.
 BAND_EDGES = {
@@ -33,12 +34,12 @@ _COMBINATIONS = list(product(*[range(len(edges) + 2) for edges in BAND_EDGES.val
 def propose_labels(staged: DataFrame, split_date: date) -> DataFrame:
     """Learn from the labelled readings before ``split_date`` and predict a label for all the others."""
     is_example = f"record_date < {literal(split_date)} AND weather_description != {literal(UNKNOWN)}"
-    combination = F.expr(_combination_number())
-    counts = staged.where(is_example).groupBy(combination, "weather_description").count().collect()
+    banding = named(is_example=is_example, combination=_combination_number())
+    hours = materialize(staged.select(*HOUR_KEY, "weather_description", *banding), "banded-hours")
+    counts = hours.where("is_example").groupBy("combination", "weather_description").count().collect()
     answers = F.split(F.lit("|".join(_decide(counts))), r"\|") if counts else F.lit(None).cast("array<string>")
-    return staged.where(f"NOT ({is_example})").select(
-        *HOUR_KEY, "weather_description", answers[combination].alias("predicted_description")
-    )
+    predicted = answers[F.col("combination")].alias("predicted_description")
+    return hours.where("NOT is_example").select(*HOUR_KEY, "weather_description", predicted)
 
 
 def _combination_number() -> Sql:

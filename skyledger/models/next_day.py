@@ -8,9 +8,8 @@ clipped, since the marts keep implausible values that would otherwise dominate t
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -60,12 +59,14 @@ def forecast_extremes(daily: DataFrame, split_date: date) -> DataFrame:
 
     examples = past.withColumns(as_columns(label="double(outcome)"))
     base_rate = examples.selectExpr("avg(label)").first()[0] or 0.0
-    probability = F.lit(base_rate)
     if 0 < base_rate < 1:
-        future = LogisticRegression(regParam=0.005, maxIter=30, tol=1e-4).fit(examples).transform(future)
-        probability = vector_to_array(F.col("probability"))[1]
-    known = named(is_extreme="outcome", was_extreme="previous", base_rate=literal(base_rate))
-    return future.select(*DAY_KEY, *known, probability.alias("probability"))
+        # With so few features, Newton steps need a handful of passes over the data where gradients need dozens.
+        logistic = GeneralizedLinearRegression(family="binomial", regParam=0.005, tol=0.05)
+        future = logistic.fit(examples).transform(future)
+    else:
+        future = future.withColumn("prediction", F.lit(base_rate))
+    answer = named(is_extreme="outcome", was_extreme="previous", base_rate=literal(base_rate), probability="prediction")
+    return future.select(*DAY_KEY, *answer)
 
 
 def _cases(days: DataFrame, target: str, features: Sequence[Sql], split_date: date) -> tuple[DataFrame, DataFrame]:

@@ -14,11 +14,13 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._file_system = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
-        if self._file_system.getUri().getScheme() == "file":
-            # The local file system keeps checksums in a second file, which a stop could leave out of step.
-            self._file_system = self._file_system.getRawFileSystem()
+        hadoop, settings = spark._jvm.org.apache.hadoop.fs, spark._jsc.hadoopConfiguration()
+        self._hadoop_path = hadoop.Path
+        self._file_system = self._hadoop_path(self.path).getFileSystem(settings)
+        if (uri := self._file_system.getUri()).getScheme() == "file":
+            # The usual local file system keeps checksums in a second file, which a stop could leave out of step.
+            self._file_system = hadoop.RawLocalFileSystem()
+            self._file_system.initialize(uri, settings)
 
     def matching(self, pattern: str) -> list[str]:
         """The paths, relative to the folder, that match a glob pattern."""

@@ -12,7 +12,7 @@ from skyledger.marts.catalog import MARTS
 from skyledger.marts.daily import DAILY
 from skyledger.marts.profile import PROFILE
 from skyledger.sources.stores import AUDIT, AUDIT_DECIMALS, RAW, SET_ASIDE
-from tests.support import CITIES, at, bag, land, payload, response, values, version, write_inputs
+from tests.support import CITIES, at, bag, frame, land, payload, response, values, version, write_inputs
 
 
 @pytest.fixture
@@ -73,6 +73,18 @@ def test_a_repeated_backfill_loads_only_its_range_and_changes_nothing(warehouse,
     assert values(warehouse[DAILY].read(), "record_date") == [date(2024, 10, 1), date(2024, 10, 2)]
 
 
+def test_repacking_a_month_keeps_its_rows_in_fewer_folders(spark, warehouse, command):
+    table = warehouse[RAW]
+    for load_id in ("first", "second"):
+        table.append(frame(spark, "raw_weather", [version("2025-01-31"), version("2025-02-01")]), load_id)
+    before = bag(table.read())
+
+    command("repack", RAW.name, "--month", "2025-01")
+
+    assert bag(table.read()) == before
+    assert len(table.current_folders()) == 3
+
+
 def test_the_help_describes_every_query(command, capsys):
     with pytest.raises(SystemExit):
         command("query", "--help")
