@@ -21,8 +21,8 @@ def metric_percentiles(staged: DataFrame) -> DataFrame:
     """Approximate quantiles of every metric per country and month."""
     wanted = f"array({listed(map(literal, QUANTILES.values()))})"
     summaries = {
-        metric: struct(value_count=f"count({metric})", cuts=f"approx_percentile({metric}, {wanted}, {QUANTILE_ACCURACY})")
-        for metric in METRICS
+        name: struct(value_count=f"count({name})", cuts=f"approx_percentile({name}, {wanted}, {QUANTILE_ACCURACY})")
+        for name in METRICS
     }
     quantiles = [f"summary.cuts[{position}] AS {name}" for position, name in enumerate(QUANTILES)]
     return (

@@ -24,7 +24,7 @@ from skyledger.quality.freshness import table_freshness
 from skyledger.quality.layers import count_layers
 from skyledger.quality.suite import record_results
 from skyledger.session import build_session
-from skyledger.sources.inputs import read_audit, read_cities, read_raw, read_responses
+from skyledger.sources.inputs import import_cities, read_audit, read_cities, read_raw, read_responses
 from skyledger.sources.service import WeatherService, window_requests
 from skyledger.sources.stores import AUDIT, RAW, import_audit, import_raw
 from skyledger.sources.tables import Warehouse
@@ -39,6 +39,8 @@ Options = argparse.Namespace
 
 def setup(warehouse: Warehouse, options: Options) -> None:
     """Create the audit trail and the raw store if they are missing."""
+    if options.cities:
+        import_cities(warehouse.spark, options.cities, options.inputs)
     if options.import_from:
         import_audit(warehouse, read_audit(warehouse.spark, options.import_from))
         import_raw(warehouse, read_raw(warehouse.spark, options.import_from))
@@ -55,13 +57,13 @@ def fetch(warehouse: Warehouse, options: Options) -> None:
         requests = gap_requests(warehouse[RAW].read(), cities, options.date)
     else:
         requests = window_requests(cities, options.date, options.start_date)
-    responses = land_responses(requests, WeatherService(options.url, options.connections, options.pause), options.inputs)
-    _deliver(responses.groupBy("http_status").count(), options)
+    service = WeatherService(options.url, options.connections, options.pause)
+    _deliver(land_responses(requests, service, options.inputs).groupBy("http_status").count(), options)
 
 
 def run(warehouse: Warehouse, options: Options) -> int:
     """The daily job: load a date's responses, rebuild the marts and test them. Run it again to resume."""
-    job = DailyRun(warehouse, options.inputs, options.date, options.incremental, retry_pause_seconds=options.retry_pause)
+    job = DailyRun(warehouse, options.inputs, options.date, options.incremental, retry_pause_seconds=options.pause)
     job.execute(again=options.again)
     job.log_row_counts()
     return CHECK_FAILED if job.failed_tests() else 0
@@ -69,7 +71,7 @@ def run(warehouse: Warehouse, options: Options) -> int:
 
 def ingest(warehouse: Warehouse, options: Options) -> None:
     """Ingestion alone: load a date's responses into both stores and quarantine the bad ones."""
-    job = DailyRun(warehouse, options.inputs, options.date, retry_pause_seconds=options.retry_pause)
+    job = DailyRun(warehouse, options.inputs, options.date, retry_pause_seconds=options.pause)
     job.execute(stop_after="raw", again=options.again)
 
 
@@ -173,7 +175,9 @@ def _parser() -> argparse.ArgumentParser:
 
     run_date = {"type": date.fromisoformat, "default": _utc_now().date(), "help": "the run date (default: today, UTC)"}
 
-    command(setup)("--import-from", metavar="FOLDER", help="start from the audit_weather and raw_weather in it")
+    option = command(setup)
+    option("--cities", metavar="CSV", help="make the table of cities from a file with city, country, lat and lon")
+    option("--import-from", metavar="FOLDER", help="start from the audit_weather and raw_weather in it")
 
     option = command(fetch)
     option("url", help="the service's address for hourly readings")
@@ -188,7 +192,7 @@ def _parser() -> argparse.ArgumentParser:
     for option in (run_option, command(ingest)):
         option("--date", **run_date)
         option("--again", action="store_true", help="repeat finished steps, to take in responses that landed later")
-        option("--retry-pause", type=float, default=DailyRun.retry_pause_seconds, help="seconds before a retry")
+        option("--pause", type=float, default=DailyRun.retry_pause_seconds, help="seconds before a retry")
 
     command(build)("--layers", nargs="+", choices=LAYERS, default=LAYERS)
     command(test)

@@ -62,15 +62,22 @@ def overflows(value: Sql, target: DecimalType) -> Sql:
 
 
 def to_decimal(value: Sql, target: DecimalType) -> Sql:
-    """A double, as it is written in decimal, rounded half away from zero; null if it does not fit.
+    """A double, as it is written in decimal, rounded half away from zero; null if it does not fit."""
+    return only_if(f"NOT {overflows(value, target)}", from_units(to_units(value, target), target))
 
-    The result equals a cast's, but a cast prints every number as text first. A double is written as a tie
-    or more exactly if it is at least the double nearest to that tie, and one division gives that double.
+
+def to_units(value: Sql, target: DecimalType) -> Sql:
+    """The digits that :func:`to_decimal` gives a double that fits, as a whole number.
+
+    They equal a cast's, but a cast prints every number as text first. A double is written as a tie or more
+    exactly if it is at least the double nearest to that tie, and one division gives that double.
     """
     below = f"floor(abs({value}) * 1e{target.scale})"
-    units = f"int(signum({value})) * ({below} + int(abs({value}) >= ({below} + 5e-1) / 1e{target.scale}))"
-    scaled = f"CAST({units} AS DECIMAL({target.precision}, 0)) * 1e-{target.scale}BD"
-    return only_if(f"NOT {overflows(value, target)}", f"CAST({scaled} AS {target.simpleString()})")
+    return f"(int(signum({value})) * ({below} + int(abs({value}) >= ({below} + 5e-1) / 1e{target.scale})))"
+
+
+def from_units(units: Sql, target: DecimalType) -> Sql:
+    return f"CAST(CAST({units} AS DECIMAL({target.precision}, 0)) * 1e-{target.scale}BD AS {target.simpleString()})"
 
 
 def _aggregate(function: str, value: Sql, over: Sql | None) -> Sql:

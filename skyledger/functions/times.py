@@ -46,7 +46,7 @@ def week_start(day: Sql) -> Sql:
 
 def add_hours(moment: Sql, hours: Sql | int) -> Sql:
     """A timestamp, or the midnight that starts a date, moved by whole hours."""
-    return f"timestampadd(HOUR, {hours}, CAST({moment} AS TIMESTAMP_NTZ))"
+    return f"(CAST({moment} AS TIMESTAMP_NTZ) + INTERVAL '1' HOUR * ({hours}))"
 
 
 def clock_hour(moment: Sql) -> Sql:

@@ -9,7 +9,7 @@ from skyledger.functions.conditions import dominant_label
 from skyledger.functions.exact import exact_sum, round_exact, round_float, rounded_mean
 from skyledger.functions.expressions import Sql, as_columns, listed, literal, named, only_if
 from skyledger.functions.times import iso_day_of_week
-from skyledger.marts.staging import describe_readings, stage_by_city
+from skyledger.marts.staging import describe_readings, stage
 from skyledger.operators.skew import per_city
 from skyledger.operators.versions import latest_versions
 from skyledger.schemas import DATE, DAY_KEY, DOUBLE, INT, LONG, STRING, schema
@@ -77,8 +77,9 @@ def summarise_days(staged: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     return staged.groupBy(*per, *DAY_KEY).agg(*figures).withColumns(derived).selectExpr(*per, *DAILY.schema.names)
 
 
-def daily_from_raw(raw: DataFrame) -> DataFrame:
-    return stage_by_city(raw, summarise_days)
+def daily_from_raw(raw: DataFrame, sized_by: DataFrame | None = None) -> DataFrame:
+    """Stage and summarise in a single shuffle; for ``sized_by`` see :func:`per_city`."""
+    return per_city(raw, lambda versions: summarise_days(stage(versions)), sized_by=sized_by)
 
 
 def read_daily(spark: SparkSession, data_dir: str) -> DataFrame:

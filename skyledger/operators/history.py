@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from skyledger.functions.expressions import as_columns, named, window
 from skyledger.functions.times import MICROS_PER_SECOND, epoch_micros
+from skyledger.session import materialize
 
 _ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
@@ -55,7 +56,7 @@ def validity_periods(versions: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def validity_periods_by_minute(versions: DataFrame, key: Sequence[str]) -> DataFrame:
     in_minute, in_order = (*key, "load_minute"), window(key, "load_minute")
-    pieces = validity_periods(_with_minute(versions), in_minute)
+    pieces = materialize(validity_periods(_with_minute(versions), in_minute), "periods-by-minute")
     minutes = pieces.groupBy(*in_minute).agg(
         *named(
             runs="count(*)",

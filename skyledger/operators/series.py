@@ -38,8 +38,9 @@ def number_sessions(spans: DataFrame, key: Sequence[str], max_gap_hours: int) ->
     the gap first: that cannot hide a gap, and leaves the window here a few rows per day and key.
     """
     reached = f"max(last_at) OVER {window(key, 'first_at, last_at', EARLIER_ROWS)}"
+    gap = micros_between(reached, "first_at")
     return (
-        spans.withColumns(as_columns(opens=f"{micros_between(reached, 'first_at')} > {max_gap_hours * MICROS_PER_HOUR}"))
+        spans.withColumns(as_columns(opens=f"{gap} > {max_gap_hours * MICROS_PER_HOUR}"))
         .withColumns(as_columns(session=f"count_if(opens) OVER {window(key, 'first_at, last_at')}"))
         .drop("opens")
     )

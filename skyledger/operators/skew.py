@@ -6,35 +6,63 @@ the second cannot combine them. One shuffle by city serves all the steps, but on
 may take it.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.schemas import HOUR_KEY
+
 Transform = Callable[[DataFrame], DataFrame]
 
-# The most rows of one city that are sent to a single task: some 28 years of hours with one version each.
-MAX_CITY_ROWS = 250_000
+# The most rows of one key that are sent to a single task: for a city, 28 years of hours with one version each.
+MAX_KEY_ROWS = 250_000
 
-# With more crowded cities than this, all cities are treated as crowded rather than listed by name.
-MAX_LISTED_CITIES = 1000
+# With more crowded keys than this, all keys are treated as crowded rather than listed one by one.
+MAX_LISTED_KEYS = 1000
 
 
-def per_city(rows: DataFrame, work: Transform, if_crowded: Transform | None = None) -> DataFrame:
+def per_city(
+    rows: DataFrame, work: Transform, if_crowded: Transform | None = None, sized_by: DataFrame | None = None
+) -> DataFrame:
     """``work(rows)``, for work that treats each city on its own and ignores rows without a city.
 
     Ordinary cities are shuffled by name first, which makes every shuffle inside ``work`` unnecessary.
     Crowded cities are left as they lie and go through the finer shuffles and map-side combining of
-    ``work`` itself, or of ``if_crowded``, which must compute the same. Finding them costs one scan of the
-    city column, which runs at once.
+    ``work`` itself, or of ``if_crowded``, which must compute the same.
+
+    Finding them costs one scan of the city column, which runs at once. ``sized_by`` may name a superset of
+    ``rows`` that is cheaper to scan.
+    """
+    city = F.col("city")
+    crowded = _crowded_values(rows if sized_by is None else sized_by, city)
+    return _route(rows.where(city.isNotNull()), ["city"], city, crowded, work, if_crowded or work)
+
+
+def per_hour(rows: DataFrame, work: Transform, if_crowded: Transform) -> DataFrame:
+    """``work(rows)``, for work that needs all versions of a city and hour together and cannot combine them early.
+
+    Hours with too many versions for that go through ``if_crowded``. Only crowded cities are searched for them.
     """
-    if_crowded = if_crowded or work
-    rows = rows.where("city IS NOT NULL")
-    oversized = rows.groupBy("city").count().where(f"count > {MAX_CITY_ROWS}")
-    crowded = [row.city for row in oversized.orderBy("city").take(MAX_LISTED_CITIES + 1)]
+
+    def by_hour(of_crowded_cities: DataFrame) -> DataFrame:
+        hour = F.xxhash64(*HOUR_KEY)
+        return _route(of_crowded_cities, HOUR_KEY, hour, _crowded_values(of_crowded_cities, hour), work, if_crowded)
+
+    return per_city(rows, work, if_crowded=by_hour)
+
+
+def _crowded_values(rows: DataFrame, value: Column) -> list:
+    sizes = rows.where(value.isNotNull()).groupBy(value.alias("value")).count()
+    return [row.value for row in sizes.where(f"count > {MAX_KEY_ROWS}").orderBy("value").take(MAX_LISTED_KEYS + 1)]
+
+
+def _route(
+    rows: DataFrame, key: Sequence[str], value: Column, crowded: list, work: Transform, if_crowded: Transform
+) -> DataFrame:
     if not crowded:
-        return work(rows.repartition("city"))
-    if len(crowded) > MAX_LISTED_CITIES:
+        return work(rows.repartition(*key))
+    if len(crowded) > MAX_LISTED_KEYS:
         return if_crowded(rows)
-    is_crowded = F.col("city").isin(crowded)
-    return work(rows.where(~is_crowded).repartition("city")).unionByName(if_crowded(rows.where(is_crowded)))
+    is_crowded = value.isin(crowded)
+    return work(rows.where(~is_crowded).repartition(*key)).unionByName(if_crowded(rows.where(is_crowded)))

@@ -30,7 +30,8 @@ def refresh_marts(warehouse: Warehouse, days: TouchedDays, raw: DataFrame | None
     """
     if not days.dates:
         return
-    fresh_days = days.recompute(warehouse[RAW].read(days.dates) if raw is None else raw, daily_from_raw)
+    raw = warehouse[RAW].read(days.dates) if raw is None else raw
+    fresh_days = days.recompute(raw, lambda versions: daily_from_raw(versions, sized_by=raw))
     daily = warehouse[DAILY]
     if daily.exists():
         daily.merge(fresh_days, days.scope, days.dates)

@@ -169,25 +169,25 @@ def store_repair(spark: SparkSession, data_dir: str, run_time: datetime = RECOVE
 
 def daily_summary_incremental(spark: SparkSession, data_dir: str, cutoff: datetime = LOAD_CUTOFF) -> DataFrame:
     """The daily mart as of ``cutoff``, updated with the later loads; ``change_type`` tells what they did."""
-    return with_change_type(*_before_and_after(spark, data_dir, cutoff, DAILY), DAY_KEY)
+    return with_change_type(*_old_and_new(spark, data_dir, cutoff, DAILY), DAY_KEY)
 
 
 def weekly_trends_incremental(spark: SparkSession, data_dir: str, cutoff: datetime = LOAD_CUTOFF) -> DataFrame:
     """The weekly mart as of ``cutoff``, updated with the later loads, weeks that only depend on them included."""
-    return with_change_type(*_before_and_after(spark, data_dir, cutoff, WEEKLY), WEEK_KEY)
+    return with_change_type(*_old_and_new(spark, data_dir, cutoff, WEEKLY), WEEK_KEY)
 
 
 def city_profile_incremental(spark: SparkSession, data_dir: str, cutoff: datetime = LOAD_CUTOFF) -> DataFrame:
     """The profile mart as of ``cutoff``, updated with the later loads without rereading hourly history."""
-    return with_change_type(*_before_and_after(spark, data_dir, cutoff, PROFILE), PLACE)
+    return with_change_type(*_old_and_new(spark, data_dir, cutoff, PROFILE), PLACE)
 
 
 def extreme_days_incremental(spark: SparkSession, data_dir: str, cutoff: datetime = LOAD_CUTOFF) -> DataFrame:
     """The alerts that the loads from ``cutoff`` on raise, withdraw, escalate or ease in the extreme-day mart."""
-    return alert_changes(*_before_and_after(spark, data_dir, cutoff, EXTREME))
+    return alert_changes(*_old_and_new(spark, data_dir, cutoff, EXTREME))
 
 
-def _before_and_after(spark: SparkSession, data_dir: str, cutoff: datetime, mart: Layout) -> tuple[DataFrame, DataFrame]:
+def _old_and_new(spark: SparkSession, data_dir: str, cutoff: datetime, mart: Layout) -> tuple[DataFrame, DataFrame]:
     """The stored mart as built from the versions loaded before ``cutoff``, and as updated with the others."""
     warehouse, raw, is_old = Warehouse.in_scratch(spark), read_raw(spark, data_dir), f"ingested_at < {literal(cutoff)}"
     if mart == EXTREME:

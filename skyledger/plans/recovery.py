@@ -4,14 +4,14 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from skyledger.functions.exact import overflows, round_float
+from skyledger.functions.exact import from_units, overflows, round_float, to_units
 from skyledger.functions.expressions import any_of, as_columns, first_match, only_if
 from skyledger.operators.combine import never_broadcast, outside
 from skyledger.operators.ranking import keep_first
-from skyledger.operators.versions import HAS_HOUR_KEY
+from skyledger.operators.versions import HAS_HOUR_KEY, VERSION_PRECEDENCE
 from skyledger.plans.rebuild import transform
 from skyledger.schemas import HOUR_KEY, METRICS, RAW_READINGS
-from skyledger.sources.stores import AUDIT_DECIMALS, RAW, SET_ASIDE, audit_as_raw, in_audit_precision
+from skyledger.sources.stores import AUDIT_DECIMALS, RAW, SET_ASIDE, audit_as_raw
 from skyledger.sources.tables import Warehouse
 
 
@@ -42,6 +42,8 @@ def derive_audit_trail(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
     judged = raw.selectExpr(*RAW_READINGS.names, f"{reason} AS reason")
     warehouse[SET_ASIDE].append_once(judged.where("reason IS NOT NULL"), load_id="first-versions")
 
-    typed = in_audit_precision(judged.where("reason IS NULL").drop("reason").withColumns(as_columns(**finite)))
-    ties = [column for column in typed.columns if column not in (*HOUR_KEY, "ingested_at")]
-    return keep_first(typed, HOUR_KEY, ["ingested_at", *ties])
+    # Versions compete as whole numbers, so that only the winners pay for becoming decimals.
+    units = {column: to_units(column, kind) for column, kind in AUDIT_DECIMALS.items()}
+    rounded = judged.where("reason IS NULL").withColumns(as_columns(**finite)).withColumns(as_columns(**units))
+    winners = keep_first(rounded.drop("reason"), HOUR_KEY, VERSION_PRECEDENCE)
+    return winners.withColumns(as_columns(**{name: from_units(name, kind) for name, kind in AUDIT_DECIMALS.items()}))

@@ -28,11 +28,12 @@ _HOUR_COUNTS = {
 def monthly_completeness(staged: DataFrame) -> DataFrame:
     """Expected and present hours of each city in every month from its first reading to its last."""
     hours_per_day = {name: f"bit_count({_hours_with(column)})" for name, column in _HOUR_COUNTS.items()}
+    hours_per_month = {name: f"sum({name})" for name in _HOUR_COUNTS}
     months = (
         staged.groupBy("city", "record_date")
         .agg(*named(first_at="min(recorded_at)", last_at="max(recorded_at)", **hours_per_day))
         .groupBy("city", *named(stored_month="trunc(record_date, 'month')"))
-        .agg(*named(first_at="min(first_at)", last_at="max(last_at)", **{name: f"sum({name})" for name in _HOUR_COUNTS}))
+        .agg(*named(first_at="min(first_at)", last_at="max(last_at)", **hours_per_month))
     )
 
     # Each month with readings also stands in for the empty months that follow it.
@@ -43,7 +44,7 @@ def monthly_completeness(staged: DataFrame) -> DataFrame:
         empty_months=f"coalesce(int(months_between({next_stored}, stored_month)) - 1, 0)",
     )
     month = "CAST(add_months(stored_month, months_on) AS TIMESTAMP_NTZ)"
-    expected = whole_hours_between(f"greatest({month}, span_start)", f"least(timestampadd(MONTH, 1, {month}), span_end)")
+    expected = whole_hours_between(f"greatest({month}, span_start)", f"least({month} + INTERVAL '1' MONTH, span_end)")
     counts = {name: f"if(months_on = 0, {name}, 0)" for name in _HOUR_COUNTS}
     return (
         months.withColumns(reach)

@@ -31,6 +31,14 @@ def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(INPUT_SCHEMAS[table]).parquet(input_path(data_dir, table))
 
 
+def import_cities(spark: SparkSession, csv_path: str, data_dir: str) -> None:
+    """Make the table of cities, which must not exist yet, from a CSV file with a header."""
+    cities = spark.read.csv(csv_path, schemas.CITIES, header=True, enforceSchema=False, mode="FAILFAST")
+    if cities.dropna().select("city").distinct().count() != cities.count():
+        raise ValueError(f"{csv_path} names a city twice or leaves a value empty.")
+    cities.write.parquet(input_path(data_dir, "cities"))
+
+
 def read_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, RAW.name)
 

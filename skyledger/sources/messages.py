@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from skyledger.functions.expressions import Sql, any_of, as_columns, computed_once, first_match
+from skyledger.functions.expressions import Sql, any_of, first_match, only_if, struct
 from skyledger.functions.payloads import are_iso_minutes, is_invalid_code, overflows_audit_type, parse_object
 from skyledger.schemas import FEED, METRICS, PLACE, READING_VALUES
 from skyledger.sources.cities import attach_city, attach_city_to_stream
@@ -20,14 +20,14 @@ def check_messages(messages: DataFrame, cities: DataFrame) -> DataFrame:
     else:
         located = attach_city(messages, cities)
 
-    reading = parse_object("payload", recorded_at="STRING", **dict.fromkeys(READING_VALUES, "DOUBLE"))
     overflows = [overflows_audit_type(f"reading.{metric}", metric) for metric in METRICS]
-    content_fault = first_match(
-        {"bad_time": _has_bad_time("reading"), "bad_value": any_of([*overflows, is_invalid_code("reading.weather_code")])}
-    )
-    reason = first_match({"unknown_city": "country IS NULL"}, f"if(reading IS NULL, {_why_unparsed()}, {content_fault})")
-    parsed = located.withColumns(as_columns(reading=computed_once(reading)))
-    return parsed.withColumns(as_columns(reason=computed_once(reason)))
+    faults = {
+        "unknown_city": "country IS NULL",
+        "bad_json": "reading IS NULL AND time_only IS NULL",
+        "bad_time": _is_bad_time("coalesce(reading.recorded_at, time_only.recorded_at)"),
+        "bad_value": any_of(["reading IS NULL", *overflows, is_invalid_code("reading.weather_code")]),
+    }
+    return located.selectExpr("*", _parse()).selectExpr("*", f"{first_match(faults)} AS reason").drop("time_only")
 
 
 def rejected_messages(checked: DataFrame) -> DataFrame:
@@ -43,22 +43,19 @@ def message_readings(checked: DataFrame) -> DataFrame:
         "latitude",
         "longitude",
         # A later filter on these columns may be evaluated before the one above, so the casts must not fail.
-        f"{_parse_time('reading')} AS recorded_at",
+        "try_cast(reading.recorded_at AS TIMESTAMP_NTZ) AS recorded_at",
         *[f"reading.{metric}" for metric in METRICS],
         "try_cast(reading.weather_code AS INT) AS weather_code",
         "received_at AS ingested_at",
     )
 
 
-def _why_unparsed() -> Sql:
-    """Diagnose a payload that does not fit the numeric schema; only such payloads are parsed again."""
-    fault = first_match({"bad_json": "fields IS NULL", "bad_time": _has_bad_time("fields")}, otherwise="'bad_value'")
-    return f"transform(array({parse_object('payload', recorded_at='STRING')}), fields -> {fault})[0]"
-
-
-def _parse_time(fields: Sql) -> Sql:
-    return f"try_cast({fields}.recorded_at AS TIMESTAMP_NTZ)"
+def _parse() -> Sql:
+    """A one-row generator of the ``reading`` and, only if that fails, of the payload's ``time_only``."""
+    reading = parse_object("payload", recorded_at="STRING", **dict.fromkeys(READING_VALUES, "DOUBLE"))
+    both = struct(reading="whole", time_only=only_if("whole IS NULL", parse_object("payload", recorded_at="STRING")))
+    return f"inline(transform(array({reading}), whole -> {both}))"
 
 
-def _has_bad_time(fields: Sql) -> Sql:
-    return f"{_parse_time(fields)} IS NULL OR NOT {are_iso_minutes(f'{fields}.recorded_at')}"
+def _is_bad_time(text: Sql) -> Sql:
+    return f"NOT {are_iso_minutes(text)} OR try_cast({text} AS TIMESTAMP_NTZ) IS NULL"

@@ -60,15 +60,11 @@ def insert_first_writes(warehouse: Warehouse, readings: DataFrame, tie_order: Se
         return
     stored = audit.read(dates).where(f"date(recorded_at) IN ({listed(map(literal, dates))})").select(*HOUR_KEY)
     missing = outside(keep_first(readings, HOUR_KEY, ["ingested_at", *tie_order]), never_broadcast(stored))
-    numbered = missing.withColumns(as_columns(id=ids_after(highest_id), source_id=tie_order[0]))
+    decimals = {column: to_decimal(column, kind) for column, kind in AUDIT_DECIMALS.items()}
+    numbered = missing.withColumns(as_columns(id=ids_after(highest_id), source_id=tie_order[0], **decimals))
     months = sorted({day.replace(day=1).isoformat() for day in dates})
     audit.folder.write_note(_ID_NOTE, {"highest_id": highest_id, "months": months})
-    audit.append(in_audit_precision(numbered), load_id)
-
-
-def in_audit_precision(readings: DataFrame) -> DataFrame:
-    """Coordinates and metrics in the audit trail's decimal types, rounded half away from zero."""
-    return readings.withColumns(as_columns(**{name: to_decimal(name, kind) for name, kind in AUDIT_DECIMALS.items()}))
+    audit.append(numbered, load_id)
 
 
 def audit_as_raw(audit: DataFrame, run_time: datetime) -> DataFrame:

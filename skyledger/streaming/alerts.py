@@ -7,13 +7,13 @@ stored ones. That raises, updates and withdraws alerts alike, and no message is
 from pyspark.sql import DataFrame
 
 from skyledger.functions.exact import exact_sum
-from skyledger.functions.expressions import as_columns, named
+from skyledger.functions.expressions import as_columns, named, one_row_each, window
 from skyledger.functions.times import add_hours
 from skyledger.marts.daily import summarise_days
 from skyledger.marts.extreme import EXTREME, EXTREME_RAIN_MM, HEAVY_RAIN_MM, find_extreme_days
 from skyledger.marts.staging import describe_readings
 from skyledger.operators.combine import within
-from skyledger.operators.days import CITY_DAY, touched_days
+from skyledger.operators.days import touched_days
 from skyledger.schemas import DATE, DOUBLE, LONG, STRING, TIMESTAMP, schema
 from skyledger.sources.messages import message_readings
 from skyledger.sources.tables import Layout, Warehouse
@@ -70,18 +70,29 @@ def _rain_per_hour(readings: DataFrame) -> DataFrame:
 
 
 def _heavy_windows(hours: DataFrame) -> DataFrame:
-    """The sliding windows over hourly totals whose rain passes the heavy threshold."""
+    """The sliding windows over hourly totals whose rain passes the heavy threshold.
+
+    Instead of being copied into its 24 windows, an hour enters a running total at the first of them and
+    leaves it after the last. Only the stretches in which that total is heavy are spelt out window by window.
+    """
+    hour, in_order = "unix_date(record_date) * 24 + record_hour", window(["city"], "from_hour")
+    moves = {1: {"from_hour": f"{hour} + 1 - {RAIN_WINDOW_HOURS}"}, -1: {"from_hour": f"{hour} + 1"}}
+    totals = named(
+        until_hour=f"lead(from_hour) OVER {in_order}",
+        readings=f"sum(direction * readings) OVER {in_order}",
+        total_mm=exact_sum("direction * total_mm", over=in_order),
+    )
+    start = add_hours("DATE '1970-01-01'", "start_hour")
     described = as_columns(
-        record_date="date(window_start)",
-        window_end=add_hours("window_start", RAIN_WINDOW_HOURS),
+        record_date=f"date({start})",
+        window_start=start,
+        window_end=add_hours(start, RAIN_WINDOW_HOURS),
         rain_level=f"if(total_mm > {EXTREME_RAIN_MM}, 'extreme', 'heavy')",
     )
-    # With a day's hours in one task, their 24 copies each are summed before the next shuffle.
     return (
-        hours.repartition(*CITY_DAY)
-        .selectExpr("*", f"explode(sequence(0, {RAIN_WINDOW_HOURS - 1})) AS hours_before")
-        .groupBy("city", *named(window_start=add_hours("record_date", "record_hour - hours_before")))
-        .agg(*named(readings="sum(readings)", total_mm=exact_sum("total_mm")))
-        .where(f"total_mm > {HEAVY_RAIN_MM}")
+        hours.selectExpr("*", one_row_each("direction", moves))
+        .select("city", "from_hour", *totals)
+        .where(f"total_mm > {HEAVY_RAIN_MM} AND from_hour < until_hour")
+        .selectExpr("*", "explode(sequence(from_hour, until_hour - 1)) AS start_hour")
         .withColumns(described)
     )

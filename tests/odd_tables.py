@@ -63,7 +63,8 @@ def _raw_rows(chance: random.Random) -> list[dict]:
 
 def _one_day(chance: random.Random, midnight: datetime, place: dict) -> list[dict]:
     hours = chance.choice([[], [7], [0, 0.5, 1, 9, 23], range(0, 24, 6), range(0, 24, 3), range(24), range(24)])
-    all_day = chance.choice([{}] * 6 + [{"precipitation_mm": 0.0}, {"temperature_c": 18.5}, {chance.choice(METRICS): None}])
+    constants = [{"precipitation_mm": 0.0}, {"temperature_c": 18.5}, {chance.choice(METRICS): None}]
+    all_day = chance.choice([{}] * 6 + constants)
     loads = [at(midnight, 6), at(midnight, 30), at(midnight, 24 * 40), at("2025-02-28"), at("2025-02-28 06:00")]
     rows = []
     for loaded_at in chance.sample(loads, chance.choice((1, 1, 2, 3))):
@@ -73,8 +74,8 @@ def _one_day(chance: random.Random, midnight: datetime, place: dict) -> list[dic
             if chance.random() < 0.02:
                 values[chance.choice(METRICS)] = chance.choice(_FAULTS)
             row = version(at(midnight, hour), loaded_at, **{**place, **moved, **values})
-            rivals = [{**row, "temperature_c": None}, {**row, "country": "Zed"}, {**row, "ingested_at": at(loaded_at, 1)}]
-            rows += [row] + [rival for rival in rivals if chance.random() < 0.01]
+            rivals = [{"temperature_c": None}, {"country": "Zed"}, {"ingested_at": at(loaded_at, 1)}]
+            rows += [row] + [{**row, **rival} for rival in rivals if chance.random() < 0.01]
     return rows
 
 

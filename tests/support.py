@@ -117,7 +117,7 @@ def run_queries(spark: SparkSession, cases: Iterable[tuple[str, str]]) -> dict[t
     def run(name: str, data_dir: str) -> pa.Table:
         return QUERIES[name](spark, data_dir).toArrow()
 
-    with ThreadPoolExecutor(4) as pool:
+    with ThreadPoolExecutor(min(spark.sparkContext.defaultParallelism, 6)) as pool:
         return {case: pool.submit(run, *case) for case in cases}
 
 

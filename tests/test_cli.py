@@ -11,6 +11,7 @@ from skyledger.cli import CHECK_FAILED, main
 from skyledger.marts.catalog import MARTS
 from skyledger.marts.daily import DAILY
 from skyledger.marts.profile import PROFILE
+from skyledger.sources.inputs import read_cities
 from skyledger.sources.stores import AUDIT, AUDIT_DECIMALS, RAW, SET_ASIDE
 from tests.support import CITIES, at, bag, frame, land, payload, response, values, version, write_inputs
 
@@ -25,6 +26,17 @@ def command(warehouse, inputs):
     return lambda *words: main(["--warehouse", warehouse.root, "--inputs", str(inputs), *map(str, words)])
 
 
+def test_setup_takes_a_list_of_cities_only_if_it_is_sound(spark, inputs, command, tmp_path):
+    listing = tmp_path / "cities.csv"
+    listing.write_text("city,country,lat,lon\nAlba,North,1,30\nAlba,South,2,31\n")
+    with pytest.raises(ValueError, match="twice"):
+        command("setup", "--cities", listing)
+
+    listing.write_text('city,country,lat,lon\n"Alba, Upper",North,1.5,30\n')
+    command("setup", "--cities", listing)
+    assert values(read_cities(spark, str(inputs)), "city", "lat") == [("Alba, Upper", 1.5)]
+
+
 def test_a_first_run_without_good_responses_then_one_more_for_a_late_one(warehouse, inputs, command, tmp_path):
     write_inputs(inputs, cities=CITIES, api_responses=[response(1, None, http_status=503)])
     assert command("run", "--date", "2025-03-01") == 0

@@ -9,7 +9,10 @@ import pytest
 from skyledger.plans import daily_job
 from skyledger.plans.daily_job import DailyRun
 from skyledger.plans.queries import daily_run_restart
-from tests.support import CITIES, payload, response, version, write_inputs
+from skyledger.plans.rebuild import transform
+from skyledger.sources.inputs import read_raw
+from skyledger.sources.stores import RAW, import_raw
+from tests.support import CITIES, assert_same_rows, by_definition, payload, response, version, write_inputs
 
 ACTIONS = ["quarantine_rejected", "insert_into_audit", "append_to_raw", "transform", "record_results"]
 
@@ -38,7 +41,7 @@ def steps(monkeypatch):
 
 @pytest.fixture
 def new_run(warehouse, empty_dir):
-    warehouse[daily_job.RAW].prepare()
+    warehouse[RAW].prepare()
     return lambda: DailyRun(warehouse, empty_dir, date(2025, 3, 1), retry_pause_seconds=7)
 
 
@@ -84,3 +87,11 @@ def test_a_stop_between_the_stores_loses_and_doubles_nothing(spark, tmp_path):
     log = sorted(map(tuple, daily_run_restart(spark, data_dir).collect()))
 
     assert log == [(date(2025, 3, 1), 1, 1, 2, 5, 3, 1), (date(2025, 3, 2), 2, 0, 4, 9, 5, 3)]
+
+
+def test_an_incremental_run_reports_the_same_as_a_full_one(spark, warehouse, odd_dir):
+    import_raw(warehouse, read_raw(spark, odd_dir))
+    transform(warehouse)
+    run = DailyRun(warehouse, odd_dir, incremental=True, retries=0)
+    run.execute()
+    assert_same_rows(run.city_report().toArrow(), by_definition("daily_run", odd_dir))

@@ -28,7 +28,8 @@ def test_rounding_never_gives_a_negative_zero(spark):
 
 def test_means_and_sums_equal_decimal_arithmetic_in_any_partitioning(spark):
     chance = random.Random(1)
-    groups = [[Decimal(chance.randrange(-9000, 9000)) / 100 for _ in range(chance.choice((2, 4, 24)))] for _ in range(500)]
+    sizes = chance.choices((2, 4, 24), k=500)
+    groups = [[Decimal(chance.randrange(-9000, 9000)) / 100 for _ in range(size)] for size in sizes]
     rows = pa.Table.from_pylist([{"g": g, "x": float(x)} for g, group in enumerate(groups) for x in group])
     figures = named(mean=rounded_mean("x", 2), total=exact_sum("x"))
 

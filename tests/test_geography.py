@@ -10,7 +10,8 @@ from tests.support import assert_same_rows, by_definition, values, write_inputs
 def test_neighbours_equal_a_comparison_of_all_pairs_at_any_density(spark, tmp_path):
     chance, positions = random.Random(4), []
     # A point, a street, a town, a region, the 180th meridian, a pole and the whole globe.
-    for lat, lon, spread in [(5, 5, 0), (5, 5, 1e-4), (5.2, 5, 0.02), (6, 6, 3), (-17, 180, 1), (89.5, 0, 1), (0, 0, 90)]:
+    areas = [(5, 5, 0), (5, 5, 1e-4), (5.2, 5, 0.02), (6, 6, 3), (-17, 180, 1), (89.5, 0, 1), (0, 0, 90)]
+    for lat, lon, spread in areas:
         positions += [(lat + chance.uniform(-spread, spread), lon + chance.uniform(-spread, spread)) for _ in range(60)]
     chance.shuffle(positions)
     cities = [

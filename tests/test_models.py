@@ -156,7 +156,8 @@ def test_unusual_day_scores_equal_distances_under_the_inverted_covariance(result
 
 
 def test_the_country_index_equals_the_dense_least_squares_solution(result, defined):
-    days, found = defined("daily_summary", "odd").dropna(subset="avg_temp_c"), result("country_temperature_index", "odd")
+    days = defined("daily_summary", "odd").dropna(subset="avg_temp_c")
+    found = result("country_temperature_index", "odd")
     assert set(found.country) == set(days.country)
     for country, rows in days.groupby("country"):
         cities, dates = pd.get_dummies(rows.city).to_numpy(float), pd.get_dummies(rows.record_date).to_numpy(float)
@@ -165,4 +166,5 @@ def test_the_country_index_equals_the_dense_least_squares_solution(result, defin
         effects = np.linalg.lstsq(design, np.append(rows.avg_temp_c, np.zeros(count)))[0][:count]
         index = found[found.country == country].sort_values("record_date")
         assert np.allclose(index.index_c, effects, atol=1e-4)
-        assert np.allclose(index[["city_count", "plain_mean_c"]], rows.groupby("record_date").avg_temp_c.agg([len, "mean"]))
+        plain = rows.groupby("record_date").avg_temp_c.agg([len, "mean"])
+        assert np.allclose(index[["city_count", "plain_mean_c"]], plain)

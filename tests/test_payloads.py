@@ -18,7 +18,8 @@ ODD_VALUES += [("humidity_pct", 140), ("weather_code", 3.0), ("weather_code", -(
 
 def not_one_object(good: str) -> list:
     damaged = [good[:-1], good + "}", good + " x", good + good, f"{good},{good}", f"[{good}]", good.replace('"', "'")]
-    return [None, "", " ", "null", "7", '"text"', "<html></html>", f'{good}],"x":[1', good.replace("20.0", "NaN"), *damaged]
+    damaged += [f'{good}],"x":[1', good.replace("20.0", "NaN")]
+    return [None, "", " ", "null", "7", '"text"', "<html></html>", *damaged]
 
 
 def test_each_response_gets_the_first_reason_that_applies(spark, cities):
@@ -56,13 +57,31 @@ def test_good_responses_become_readings_and_bad_ones_keep_their_payload(spark, c
     body = payload([TIME, TIME], temperature_c=[21.1256, None], weather_code=[61.0, None])
     checked = check_responses(frame(spark, "api_responses", [response(1, body, city="Brem"), response(2, "{")]), cities)
 
-    assert values(accepted_readings(checked), "hour_index", "country", "recorded_at", "temperature_c", "weather_code") == [
+    readings = accepted_readings(checked)
+    assert values(readings, "hour_index", "country", "recorded_at", "temperature_c", "weather_code") == [
         (0, "South", at(TIME), 21.1256, 61),
         (1, "South", at(TIME), None, None),
     ]
     assert values(rejected_responses(checked), "response_id", "payload") == [(2, "{")]
 
 
+def test_times_of_whole_days_are_checked_and_kept_like_any_others(spark, cities):
+    # The days span a leap day and, in the session's zone, a daylight-saving gap.
+    regular = [at("2024-02-28", hours).isoformat(timespec="minutes") for hours in range(13 * 24)]
+    good = [regular, regular[1:25], regular[:24] * 2, [*regular[:30], regular[29], *regular[31:]]]
+    bad = [[*regular[:5], wrong, *regular[6:]] for wrong in (None, "2024-02-28T05:60")]
+    bad += [[regular[0], ",".join(regular[1:3]), None, *regular[3:]], [f"0000{time[4:]}" for time in regular[:24]]]
+    bad += [[time.replace("-28T", "-30T") for time in regular[:24]]]
+    responses = frame(spark, "api_responses", [response(n, payload(times)) for n, times in enumerate(good + bad)])
+
+    checked = check_responses(responses, cities)
+
+    assert values(rejected_responses(checked), "reason") == ["bad_time"] * len(bad)
+    assert values(accepted_readings(checked), "response_id", "hour_index", "recorded_at") == [
+        (number, position, at(time)) for number, times in enumerate(good) for position, time in enumerate(times)
+    ]
+
+
 def test_each_message_gets_the_first_reason_that_applies(spark, cities):
     def body(time=TIME, **fields) -> str:
         return message(0, time, None, **fields)["payload"]

@@ -35,7 +35,7 @@ def skewed_dir(tmp_path_factory):
 @pytest.fixture(scope="module")
 def results(spark, skewed_dir):
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(skew, "MAX_CITY_ROWS", 3000)
+        patch.setattr(skew, "MAX_KEY_ROWS", 3000)
         return run_queries(spark, [(name, skewed_dir) for name in PER_CITY_QUERIES])
 
 
@@ -52,8 +52,8 @@ def test_ordinary_cities_go_from_versions_to_weekly_trends_in_one_shuffle(spark,
 def test_a_crowded_city_loses_its_old_versions_before_any_shuffle(
     spark, skewed_dir, monkeypatch, most_listed, shuffles_by_city
 ):
-    monkeypatch.setattr(skew, "MAX_CITY_ROWS", 3000)
-    monkeypatch.setattr(skew, "MAX_LISTED_CITIES", most_listed)
+    monkeypatch.setattr(skew, "MAX_KEY_ROWS", 3000)
+    monkeypatch.setattr(skew, "MAX_LISTED_KEYS", most_listed)
     plan = plan_of(daily_from_raw(read_raw(spark, skewed_dir)))
     assert plan.count("row_number(), 1, Partial") == 1
     assert plan.count("REPARTITION_BY_COL") == shuffles_by_city

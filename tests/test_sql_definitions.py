@@ -6,7 +6,7 @@ from skyledger.catalog import QUERIES
 from skyledger.sql_definitions import has_sql
 from tests.support import assert_same_rows, by_definition, run_queries
 
-# Every query runs on the odd tables. On the other data sets these always run, and the rest on request.
+# Every query runs on every data set. These are the cases that a quick run keeps.
 ROUTINE = {
     "odd_dir": set(QUERIES),
     "sample_dir": {"staged_readings", "daily_summary", "city_profile", "extreme_days", "weekly_trends", "ingest_run"},

@@ -34,7 +34,8 @@ def test_a_table_is_missing_until_prepared_and_then_has_its_schema(table):
 
 def test_rows_come_back_unchanged_split_by_month_and_ordered_in_each_file(table, rows):
     odd = [version(None), version("2025-02-03", city=None, temperature_c=float("nan")), FEBRUARY, FEBRUARY]
-    written = rows(*[version(f"2025-02-{day}", city=city) for day in (20, 10) for city in ("Brem", "Alba")], *odd, JANUARY)
+    backwards = [version(f"2025-02-{day}", city=city) for day in (20, 10) for city in ("Brem", "Alba")]
+    written = rows(*backwards, *odd, JANUARY)
 
     table.append_once(written, "first")
 
