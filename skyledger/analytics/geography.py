@@ -8,7 +8,7 @@ from skyledger.functions.exact import SCALE, thousandths
 from skyledger.functions.expressions import Sql, as_columns, listed, literal, named, only_if
 from skyledger.functions.geo import IS_ON_EARTH
 from skyledger.marts.extreme import HEAVY_RAIN_MM
-from skyledger.operators.combine import within
+from skyledger.operators.combine import never_broadcast, within
 from skyledger.operators.components import connected_components
 from skyledger.operators.days import CITY_DAY
 from skyledger.operators.neighbours import nearest_neighbours
@@ -49,7 +49,7 @@ def compare_with_neighbours(daily: DataFrame, cities: DataFrame, tolerance_c: fl
     )
     return (
         days.join(find_neighbours(cities), "city", "left")
-        .join(days.toDF("neighbour", "record_date", "theirs"), ["neighbour", "record_date"], "left")
+        .join(never_broadcast(days.toDF("neighbour", "record_date", "theirs")), ["neighbour", "record_date"], "left")
         .groupBy(*CITY_DAY, "own")
         .agg(*named(found=f"sort_array(array_compact(array({listed(slots)})))"))
         .select(*CITY_DAY, *compared)

@@ -64,7 +64,7 @@ def fetch(warehouse: Warehouse, options: Options) -> None:
 def run(warehouse: Warehouse, options: Options) -> int:
     """The daily job: load a date's responses, rebuild the marts and test them. Run it again to resume."""
     job = DailyRun(warehouse, options.inputs, options.date, options.incremental, retry_pause_seconds=options.pause)
-    job.execute(again=options.again)
+    job.execute()
     job.log_row_counts()
     return CHECK_FAILED if job.failed_tests() else 0
 
@@ -72,12 +72,12 @@ def run(warehouse: Warehouse, options: Options) -> int:
 def ingest(warehouse: Warehouse, options: Options) -> None:
     """Ingestion alone: load a date's responses into both stores and quarantine the bad ones."""
     job = DailyRun(warehouse, options.inputs, options.date, retry_pause_seconds=options.pause)
-    job.execute(stop_after="raw", again=options.again)
+    job.execute(stop_after="raw")
 
 
 def build(warehouse: Warehouse, options: Options) -> None:
     """Transformation alone: publish staging and rebuild the marts from the raw store."""
-    transform(warehouse, layers=options.layers)
+    transform(warehouse, layers=options.layers, incremental=options.incremental)
 
 
 def test(warehouse: Warehouse, options: Options) -> int:
@@ -112,7 +112,7 @@ def compact(warehouse: Warehouse, options: Options) -> None:
 
 def repair(warehouse: Warehouse, options: Options) -> None:
     """Copy the hours that only the audit trail has into the raw store."""
-    _deliver(repair_raw(warehouse, warehouse[AUDIT].read(), _utc_now()), options)
+    _deliver(repair_raw(warehouse, warehouse[AUDIT].read(options.month), _utc_now(), options.month), options)
 
 
 def reprocess(warehouse: Warehouse, _options: Options) -> None:
@@ -187,14 +187,17 @@ def _parser() -> argparse.ArgumentParser:
     option("--connections", type=int, default=WeatherService.connections, help="requests in flight at once")
     option("--pause", type=float, default=WeatherService.pause_seconds, help="seconds after each request")
 
+    incremental = {"action": "store_true", "help": "update the marts only for the days loaded since the last build"}
     run_option = command(run)
-    run_option("--incremental", action="store_true", help="update the marts for the touched days only")
+    run_option("--incremental", **incremental)
     for option in (run_option, command(ingest)):
         option("--date", **run_date)
-        option("--again", action="store_true", help="repeat finished steps, to take in responses that landed later")
         option("--pause", type=float, default=DailyRun.retry_pause_seconds, help="seconds before a retry")
 
-    command(build)("--layers", nargs="+", choices=LAYERS, default=LAYERS)
+    option = command(build)
+    option("--layers", nargs="+", choices=LAYERS, default=LAYERS)
+    option("--incremental", **incremental)
+
     command(test)
     command(freshness)("--at", type=datetime.fromisoformat, default=_utc_now(), help="the UTC time (default: now)")
     command(validate)
@@ -205,7 +208,7 @@ def _parser() -> argparse.ArgumentParser:
 
     month = {"type": _dates_of_month, "metavar": "YYYY-MM", "help": "only this month"}
     command(compact)("--month", **month)
-    command(repair)
+    command(repair)("--month", **month)
     command(reprocess)
 
     option = command(stream, **_with_listing(STREAMING_JOBS))

@@ -10,20 +10,17 @@ from pyspark.sql import DataFrame
 
 from skyledger.functions.expressions import literal, named
 from skyledger.functions.times import on_dates
-from skyledger.marts.catalog import MARTS, stored_marts
+from skyledger.marts.catalog import stored_marts
 from skyledger.marts.daily import DAILY
 from skyledger.marts.extreme import EXTREME
 from skyledger.marts.profile import PROFILE
 from skyledger.marts.weekly import WEEKLY
 from skyledger.operators.combine import side_by_side, union_all
-from skyledger.operators.days import touched_days
-from skyledger.plans.incremental import refresh_marts
 from skyledger.plans.ingest import QUARANTINE, append_to_raw, insert_into_audit, quarantine_rejected
 from skyledger.plans.rebuild import transform
 from skyledger.quality.suite import record_results
 from skyledger.schemas import DATE, LONG, PLACE, schema
 from skyledger.session import cached
-from skyledger.sources.files import Folder
 from skyledger.sources.inputs import read_cities, read_responses
 from skyledger.sources.responses import accepted_readings, check_responses
 from skyledger.sources.stores import AUDIT, RAW
@@ -53,10 +50,11 @@ class DailyRun:
     """One run over the responses in ``data_dir`` that were fetched on ``run_date``, or over all of them.
 
     A step is noted as finished in the warehouse only after its writes are complete, and every step can be
-    repeated safely. So any process can restart the run, and triggering a finished run does nothing.
+    repeated safely. So any process can restart the run. Triggering a finished run does nothing, unless more
+    responses have landed for it; then all steps are due again and add what is new.
 
-    The marts are rebuilt whole. With ``incremental``, marts that exist and reflect all earlier loads are
-    updated for just the days that this run touches, which gives the same rows.
+    The marts are rebuilt whole. With ``incremental`` they are updated for just the days loaded since they
+    were last built, which gives the same rows.
     """
 
     warehouse: Warehouse
@@ -70,44 +68,41 @@ class DailyRun:
     def run_id(self) -> str:
         return f"run-{self.run_date or 'all'}"
 
-    def execute(self, stop_after: str = STEPS[-1], again: bool = False) -> None:
-        """Run the unfinished steps up to ``stop_after``; with ``again`` all of them, to take in late responses.
+    def execute(self, stop_after: str = STEPS[-1]) -> None:
+        """Run the unfinished steps up to ``stop_after``.
 
         A step that still fails after its retries stops the later ones. Rejected responses and failed
         quality tests are results, not failures: see :meth:`failed_tests`.
         """
-        runs = self._runs_folder()
-        if again:
-            runs.write_note(self.run_id, {})
-        finished = runs.read_note(self.run_id)
-        due = [step for step in STEPS[: STEPS.index(stop_after) + 1] if step not in finished]
+        warehouse, responses, progress = self.warehouse, self._responses(), self._progress()
+        if progress.get("responses") != (landed := responses.count()):
+            progress = {"responses": landed}
+        due = [step for step in STEPS[: STEPS.index(stop_after) + 1] if step not in progress]
         if not due:
             return
 
-        warehouse = self.warehouse
-        with cached(check_responses(self._responses(), read_cities(warehouse.spark, self.data_dir))) as checked:
+        with cached(check_responses(responses, read_cities(warehouse.spark, self.data_dir))) as checked:
             readings = accepted_readings(checked)
             actions = {
                 "quarantine": lambda: quarantine_rejected(warehouse, checked, self.run_id),
                 "audit": lambda: insert_into_audit(warehouse, readings, self.run_id),
                 "raw": lambda: append_to_raw(warehouse, readings, self.run_id),
-                "transform": self._transform,
+                "transform": lambda: transform(warehouse, incremental=self.incremental),
                 "test": lambda: record_results(warehouse, warehouse[RAW].read(), stored_marts(warehouse)).failed_tests,
             }
             for step in due:
-                finished[step] = self._with_retries(step, actions[step])
-                runs.write_note(self.run_id, finished)
+                progress[step] = self._with_retries(step, actions[step])
+                warehouse.notes.write_note(self.run_id, progress)
                 log.info("%s: finished step %s", self.run_id, step)
 
     def failed_tests(self) -> int | None:
         """How many quality tests failed; 0 means that the run passed, None that it has not got that far."""
-        return self._runs_folder().read_note(self.run_id).get("test")
+        return self._progress().get("test")
 
     def log_row_counts(self) -> None:
         """Add to the run log how this run's responses fared, and how many rows the main tables hold now."""
         warehouse = self.warehouse
         counted = {
-            "responses": self._responses(),
             "responses_rejected": warehouse[QUARANTINE].read_load(self.run_id),
             "audit_rows": warehouse[AUDIT].read(),
             "raw_rows": warehouse[RAW].read(),
@@ -116,9 +111,8 @@ class DailyRun:
         }
         rows = union_all(table.selectExpr(f"1 AS {name}") for name, table in counted.items())
         counts = rows.agg(*named(**{name: f"count({name})" for name in counted}))
-        entry = counts.selectExpr(
-            "*", f"{literal(self.run_date)} AS run_date", "responses - responses_rejected AS responses_loaded"
-        )
+        loaded = f"{self._progress()['responses']} - responses_rejected"
+        entry = counts.select("*", *named(run_date=literal(self.run_date), responses_loaded=loaded))
         run_log = warehouse[RUN_LOG].prepare()
         other_runs = run_log.read().where(f"run_date IS DISTINCT FROM {literal(self.run_date)}")
         run_log.replace(other_runs.unionByName(RUN_LOG.conform(entry)))
@@ -138,24 +132,15 @@ class DailyRun:
         failed_tests = f"bigint({literal(self.failed_tests())}) AS failed_tests"
         return report.fillna(0, "extreme_day_count").selectExpr("*", failed_tests)
 
-    def _transform(self) -> None:
-        warehouse = self.warehouse
-        if not (self.incremental and all(warehouse[mart].exists() for mart in MARTS)):
-            transform(warehouse)
-            return
-        transform(warehouse, layers=["staging"])
-        with touched_days(warehouse[RAW].read_load(self.run_id)) as days:
-            refresh_marts(warehouse, days)
-
     def _responses(self) -> DataFrame:
         responses = read_responses(self.warehouse.spark, self.data_dir)
         if self.run_date is None:
             return responses
         return responses.where(on_dates("fetched_at", self.run_date, self.run_date))
 
-    def _runs_folder(self) -> Folder:
-        """It holds a note per run with the result of each finished step."""
-        return Folder(self.warehouse.spark, f"{self.warehouse.root}/_runs")
+    def _progress(self) -> dict:
+        """The number of responses that the run saw, and the result of each step that it has finished."""
+        return self.warehouse.notes.read_note(self.run_id)
 
     def _with_retries(self, step: str, action: Callable[[], int | None]) -> int | None:
         for _ in range(self.retries):

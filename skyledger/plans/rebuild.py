@@ -1,4 +1,4 @@
-"""The transformation job: publish staging and rebuild the marts whole, in dependency order."""
+"""The transformation job: publish staging and build the marts in dependency order."""
 
 from collections.abc import Sequence
 from functools import partial
@@ -13,12 +13,17 @@ from skyledger.marts.profile import PROFILE
 from skyledger.marts.staging import STAGING_VIEW, publish_staging
 from skyledger.marts.weekly import WEEKLY
 from skyledger.operators.combine import union_all
+from skyledger.operators.days import touched_days
+from skyledger.plans.incremental import refresh_marts
 from skyledger.session import concurrently
 from skyledger.sources.stores import RAW
 from skyledger.sources.tables import Layout, Warehouse
 
 LAYERS = ("staging", "marts")
 
+# The note of the raw store's folders that all four marts are known to reflect.
+_BUILT_FROM = "marts"
+
 # For each model: the table to read, how many of the model's rows one of its rows stands for, and their first
 # and last date. Staging stores nothing, but the daily mart has counted its rows.
 _COVERAGE = {
@@ -30,15 +35,32 @@ _COVERAGE = {
 }
 
 
-def transform(warehouse: Warehouse, raw: DataFrame | None = None, layers: Sequence[str] = LAYERS) -> None:
-    """Run staging, the marts or both, over ``raw`` or else the warehouse's own raw store."""
+def transform(
+    warehouse: Warehouse, raw: DataFrame | None = None, layers: Sequence[str] = LAYERS, incremental: bool = False
+) -> None:
+    """Run staging, the marts or both, over ``raw`` or else the warehouse's own raw store.
+
+    With ``incremental``, marts of the own store are updated for the days loaded since they were last built,
+    provided that the store has only grown since then. In every other case they are rebuilt whole.
+    """
     if not set(layers) <= set(LAYERS):
         raise ValueError(f"Layers must be among {LAYERS}, not {layers!r}.")
-    raw = warehouse[RAW].read() if raw is None else raw
+    store = warehouse[RAW]
+    folders = store.current_folders() if raw is None else None
+    raw = store.read() if raw is None else raw
     if "staging" in layers:
         publish_staging(raw)
-    if "marts" in layers:
+    if "marts" not in layers:
+        return
+
+    reflected = warehouse.notes.read_note(_BUILT_FROM).get("folders")
+    if incremental and None not in (reflected, folders) and set(reflected) <= set(folders):
+        with touched_days(store.read_folders(set(folders).difference(reflected))) as days:
+            refresh_marts(warehouse, days)
+    else:
+        warehouse.notes.write_note(_BUILT_FROM, {})
         rebuild_marts(warehouse, raw)
+    warehouse.notes.write_note(_BUILT_FROM, {"folders": folders})
 
 
 def rebuild_marts(warehouse: Warehouse, raw: DataFrame, derived: Sequence[Layout] = tuple(DERIVED_MARTS)) -> None:

@@ -12,7 +12,7 @@ from skyledger.operators.versions import HAS_HOUR_KEY, VERSION_PRECEDENCE
 from skyledger.plans.rebuild import transform
 from skyledger.schemas import HOUR_KEY, METRICS, RAW_READINGS
 from skyledger.sources.stores import AUDIT_DECIMALS, RAW, SET_ASIDE, audit_as_raw
-from skyledger.sources.tables import Warehouse
+from skyledger.sources.tables import Dates, Warehouse
 
 
 def rebuild_from_audit(warehouse: Warehouse, audit: DataFrame, run_time: datetime) -> None:
@@ -24,10 +24,13 @@ def rebuild_from_audit(warehouse: Warehouse, audit: DataFrame, run_time: datetim
     transform(warehouse)
 
 
-def repair_raw(warehouse: Warehouse, audit: DataFrame, run_time: datetime) -> DataFrame:
-    """Append the hours that reached the audit trail but not the raw store, and return them as stored."""
+def repair_raw(warehouse: Warehouse, audit: DataFrame, run_time: datetime, months: Dates = None) -> DataFrame:
+    """Append the hours that reached the audit trail but not the raw store, and return them as stored.
+
+    If ``audit`` is just the months that hold certain dates, pass these to read no more of the store either.
+    """
     raw = warehouse[RAW].prepare()
-    stored_hours = never_broadcast(raw.read().select(*HOUR_KEY).distinct())
+    stored_hours = never_broadcast(raw.read(months).select(*HOUR_KEY).distinct())
     return raw.append(audit_as_raw(outside(audit, stored_hours), run_time), load_id="repair")
 
 

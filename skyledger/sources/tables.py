@@ -44,6 +44,11 @@ def month_number(day: date) -> int:
     return day.year * 100 + day.month
 
 
+def in_months_of(rows: DataFrame, dates: Collection[date]) -> DataFrame:
+    """Of rows that were read with their month column, open only the months that hold ``dates``."""
+    return rows.where(rows[MONTH].isin(sorted(set(map(month_number, dates))))) if MONTH in rows.columns else rows
+
+
 @dataclass(frozen=True)
 class Layout:
     """How a table is stored.
@@ -109,7 +114,11 @@ class Table:
 
     def read_load(self, load_id: str) -> DataFrame:
         """The rows that one load appended."""
-        return self._load(self._folders_of_load(load_id)).drop(LOAD_ID, *self.layout.partitioning)
+        return self.read_folders(self._folders_of_load(load_id))
+
+    def read_folders(self, folders: Collection[str]) -> DataFrame:
+        """The rows in some of the :meth:`current_folders`."""
+        return self._load(folders).drop(LOAD_ID, *self.layout.partitioning)
 
     def dates_of(self, rows: DataFrame) -> list[date]:
         """The distinct dates by which the table would split ``rows``; the calendar bounds their number."""
@@ -175,7 +184,7 @@ class Table:
         folders = sorted(set(self.current_folders()).difference(superseded).union(added))
         self.folder.write_note(_CURRENT, {"schema": self.layout.schema.simpleString(), "folders": folders})
 
-    def _load(self, folders: Sequence[str]) -> DataFrame:
+    def _load(self, folders: Collection[str]) -> DataFrame:
         in_path = {LOAD_ID: STRING, _ATTEMPT: STRING, **dict.fromkeys(self.layout.partitioning, INT)}
         stored = schema(**types_of(self.layout.schema), **in_path)
         if not folders:
@@ -197,6 +206,11 @@ class Warehouse:
         """A new, empty warehouse in the cluster's shared scratch space."""
         return cls(spark, scratch_path(spark, "warehouse"))
 
+    @property
+    def notes(self) -> Folder:
+        """Where jobs note how far they have got."""
+        return Folder(self.spark, f"{self.root}/_progress")
+
     def __getitem__(self, layout: Layout) -> Table:
         return Table(self.spark, self.root, layout)
 

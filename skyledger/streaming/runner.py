@@ -31,7 +31,8 @@ def stream_input(spark: SparkSession, data_dir: str, table: str, keep_order: boo
     A backlog is cut into batches of bounded size. Files that land together have no order among themselves,
     so with ``keep_order`` a batch takes everything that has landed instead.
     """
-    reader = spark.readStream.schema(INPUT_SCHEMAS[table])
+    # Partition folders, if the table has any, are read through without becoming columns.
+    reader = spark.readStream.schema(INPUT_SCHEMAS[table]).option("recursiveFileLookup", True)
     if not keep_order:
         reader = reader.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
     # The file source takes a plain path for a folder; as a glob, the path may also be a single file.

@@ -45,7 +45,7 @@ def test_a_first_run_without_good_responses_then_one_more_for_a_late_one(warehou
     assert command("freshness", "--at", "2025-03-01 07:00") == CHECK_FAILED
 
     land(inputs, "api_responses", [response(2, payload(["2025-03-01T08:00"], temperature_c=[None]))])
-    assert command("run", "--date", "2025-03-01", "--again", "--incremental") == CHECK_FAILED
+    assert command("run", "--date", "2025-03-01", "--incremental") == CHECK_FAILED
     assert values(warehouse[PROFILE].read(), "city", "total_days_observed") == [("Alba", 1)]
     assert command("freshness", "--at", "2025-03-01 07:00") == 0
 

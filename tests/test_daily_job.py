@@ -12,7 +12,7 @@ from skyledger.plans.queries import daily_run_restart
 from skyledger.plans.rebuild import transform
 from skyledger.sources.inputs import read_raw
 from skyledger.sources.stores import RAW, import_raw
-from tests.support import CITIES, assert_same_rows, by_definition, payload, response, version, write_inputs
+from tests.support import CITIES, assert_same_rows, by_definition, land, payload, response, version, write_inputs
 
 ACTIONS = ["quarantine_rejected", "insert_into_audit", "append_to_raw", "transform", "record_results"]
 
@@ -23,7 +23,7 @@ def steps(monkeypatch):
     seen = SimpleNamespace(calls=[], failures=Counter(), pauses=[])
 
     def stand_in(name: str):
-        def act(*_arguments):
+        def act(*_arguments, **_options):
             seen.calls.append(name)
             if seen.failures[name]:
                 seen.failures[name] -= 1
@@ -40,20 +40,25 @@ def steps(monkeypatch):
 
 
 @pytest.fixture
-def new_run(warehouse, empty_dir):
+def new_run(warehouse, tmp_path):
     warehouse[RAW].prepare()
-    return lambda: DailyRun(warehouse, empty_dir, date(2025, 3, 1), retry_pause_seconds=7)
+    data_dir = write_inputs(tmp_path)
+    return lambda: DailyRun(warehouse, data_dir, date(2025, 3, 1), retry_pause_seconds=7)
 
 
-def test_steps_run_in_order_and_a_finished_run_does_nothing_unless_asked_again(steps, new_run):
+def test_steps_run_in_order_and_a_finished_run_does_nothing(steps, new_run):
     assert new_run().failed_tests() is None
     new_run().execute()
     new_run().execute()
     assert steps.calls == ACTIONS
     assert new_run().failed_tests() == 2
 
-    new_run().execute(again=True)
-    assert steps.calls == ACTIONS * 2
+
+def test_a_response_that_lands_before_the_restart_goes_through_every_step(steps, new_run, tmp_path):
+    new_run().execute(stop_after="audit")
+    land(tmp_path, "api_responses", [response(1, payload([]))])
+    new_run().execute()
+    assert steps.calls == ACTIONS[:2] + ACTIONS
 
 
 def test_a_step_is_retried_twice_after_a_pause(steps, new_run):

@@ -7,6 +7,7 @@ from skyledger.marts.daily import DAILY
 from skyledger.marts.weekly import WEEKLY
 from skyledger.operators import days as day_operators
 from skyledger.operators.days import city_days, touched_days
+from skyledger.plans import rebuild
 from skyledger.plans.incremental import refresh_marts
 from skyledger.plans.rebuild import transform
 from skyledger.sources.stores import RAW, import_raw
@@ -39,6 +40,21 @@ def test_a_load_applied_twice_equals_a_rebuild_and_leaves_unaffected_months_alon
     assert {mart: warehouse[mart].current_folders(months) for mart, months in unaffected.items()} == folders
 
 
+def test_an_incremental_build_covers_all_loads_since_the_last_one_or_else_rebuilds(spark, warehouse, monkeypatch):
+    builds = []
+    monkeypatch.setattr(rebuild, "rebuild_marts", lambda *_arguments: builds.append("whole"))
+    monkeypatch.setattr(rebuild, "refresh_marts", lambda _warehouse, days: builds.append([d.day for d in days.dates]))
+
+    for loads in ([1], [2, 3], []):
+        for day in loads:
+            warehouse[RAW].append(frame(spark, "raw_weather", [version(f"2025-01-0{day}")]), f"day-{day}")
+        transform(warehouse, incremental=True)
+    warehouse[RAW].replace(frame(spark, "raw_weather", [version("2025-01-09")]))
+    transform(warehouse, incremental=True)
+
+    assert builds == ["whole", [2, 3], [], "whole"]
+
+
 @pytest.mark.parametrize(("limit", "candidates"), [(3, 3), (2, 4), (0, 6)])
 def test_dates_beyond_the_broadcast_limit_are_read_whole_with_the_same_result(spark, monkeypatch, limit, candidates):
     monkeypatch.setattr(day_operators, "MAX_BROADCAST_DAYS", limit)

@@ -1,5 +1,6 @@
 """The models: accuracy on held-out days, freedom from hindsight, and comparisons with dense linear algebra."""
 
+import random
 from datetime import date, timedelta
 
 import numpy as np
@@ -10,7 +11,7 @@ from skyledger.models.clusters import CLIMATE_COLUMNS
 from skyledger.models.outliers import MEASURES
 from skyledger.models.queries import SPLIT_DATE
 from tests.odd_tables import odd_tables
-from tests.support import at, by_definition, run_queries, series, write_inputs
+from tests.support import at, by_definition, run_queries, series, version, write_inputs
 
 DAY = ["city", "country", "record_date"]
 CHANGED_FROM = date(2025, 2, 22)
@@ -18,6 +19,7 @@ CHANGED_FROM = date(2025, 2, 22)
 FORECASTS = {"next_day_temperature_model": "predicted_temp_c", "next_day_extreme_model": "probability"}
 RUNS = {
     "sample": [*FORECASTS, "unknown_condition_model", "climate_clusters", "unusual_day_scores"],
+    "learnable": [*FORECASTS, "unknown_condition_model", "climate_clusters"],
     "odd": [*FORECASTS, "unknown_condition_model", "unusual_day_scores", "country_temperature_index"],
     "other_future": list(FORECASTS),
     "other_codes": ["unknown_condition_model"],
@@ -25,6 +27,23 @@ RUNS = {
 }
 
 
+def learnable_weather() -> list[dict]:
+    """Made-up cities in four climates, whose temperatures return to their means and whose codes follow the rain."""
+    chance, rows = random.Random(6), [version(None), version("2025-02-01", city=None)]
+    faults = [{"temperature_c": float("nan")}, {"temperature_c": 90.0}, {"humidity_pct": None}, {"weather_code": 85}]
+    for number, (mean, humidity, wind) in enumerate([(6, 60, 30), (20, 40, 10), (24, 75, 20), (37, 20, 5)] * 8):
+        departure = 0.0
+        for day in chance.choice([range(34), [*range(9), *range(11, 34)]]):
+            departure = 0.4 * departure + chance.gauss(0, 2)
+            for hour in (6, 18):
+                rain = chance.choice((0.0, 0.0, humidity / 20))
+                measured = {"temperature_c": mean + departure, "humidity_pct": humidity, "wind_speed_kmh": wind}
+                measured |= {"precipitation_mm": rain, "weather_code": 61 if rain else chance.choice((0, 0, 0, 2))}
+                measured |= chance.choice(faults) if chance.random() < 0.02 else {}
+                rows.append(version(at("2025-01-27", 24 * day + hour), city=f"City {number}", **measured))
+    return rows + chance.sample(rows, 50)
+
+
 @pytest.fixture(scope="module")
 def folders(tmp_path_factory, sample_dir, odd_dir):
     def changed(since: date, **changes) -> list[dict]:
@@ -33,6 +52,7 @@ def folders(tmp_path_factory, sample_dir, odd_dir):
 
     temperatures = {"A": [20.0, 24.0], "B": [20.0, 24.0], "C": [5.0, 3.0]}
     tables = {
+        "learnable": learnable_weather(),
         "other_future": changed(CHANGED_FROM, temperature_c=45.0, precipitation_mm=30.0),
         "other_codes": changed(SPLIT_DATE, weather_code=95),
         "no_past": [
@@ -69,8 +89,9 @@ def test_temperatures_are_forecast_for_every_held_out_day_that_follows_another(r
     assert np.isfinite(found.predicted_temp_c).all()
 
 
-def test_temperature_forecasts_beat_repeating_the_previous_day(result):
-    found = result("next_day_temperature_model", "sample")
+@pytest.mark.parametrize("tables", ["sample", "learnable"])
+def test_temperature_forecasts_beat_repeating_the_previous_day(result, tables):
+    found = result("next_day_temperature_model", tables)
     errors = found[["predicted_temp_c", "previous_temp_c"]].sub(found.actual_temp_c, axis=0).abs().mean()
     assert errors.predicted_temp_c <= 0.99 * errors.previous_temp_c
 
@@ -85,8 +106,9 @@ def test_extreme_days_get_a_probability_for_every_held_out_day_that_follows_anot
     assert found.probability.between(0, 1).all()
 
 
-def test_probabilities_of_extreme_days_beat_the_base_rate(result):
-    found = result("next_day_extreme_model", "sample")
+@pytest.mark.parametrize("tables", ["sample", "learnable"])
+def test_probabilities_of_extreme_days_beat_the_base_rate(result, tables):
+    found = result("next_day_extreme_model", tables)
     errors = (found[["probability", "base_rate"]].sub(found.is_extreme, axis=0) ** 2).mean()
     assert errors.probability <= 0.8 * errors.base_rate
 
@@ -100,8 +122,9 @@ def test_a_forecast_does_not_depend_on_its_own_day_or_later_ones(result, name, f
     assert not is_same[both.record_date > CHANGED_FROM].any()
 
 
-def test_labels_are_proposed_for_all_other_readings_and_beat_the_most_frequent_one(result, defined):
-    staged, found = defined("staged_readings", "sample"), result("unknown_condition_model", "sample")
+@pytest.mark.parametrize("tables", ["sample", "learnable"])
+def test_labels_are_proposed_for_all_other_readings_and_beat_the_most_frequent_one(result, defined, tables):
+    staged, found = defined("staged_readings", tables), result("unknown_condition_model", tables)
     examples = staged[(staged.record_date < SPLIT_DATE) & (staged.weather_description != "Unknown")].weather_description
     truth, proposed = found[found.weather_description != "Unknown"].iloc[:, 2:].values.T
     assert len(found) == len(staged) - len(examples)
@@ -120,9 +143,10 @@ def test_with_nothing_to_learn_from_the_models_fall_back(result):
     assert list(result("unknown_condition_model", "no_past").predicted_description) == [None] * 6
 
 
-def test_clusters_are_a_tight_fixed_point_of_k_means(result, defined):
-    profiles = defined("city_profile", "sample").dropna(subset=list(CLIMATE_COLUMNS))
-    found = profiles.merge(result("climate_clusters", "sample"), "outer", validate="1:1")
+@pytest.mark.parametrize("tables", ["sample", "learnable"])
+def test_clusters_are_a_tight_fixed_point_of_k_means(result, defined, tables):
+    profiles = defined("city_profile", tables).dropna(subset=list(CLIMATE_COLUMNS))
+    found = profiles.merge(result("climate_clusters", tables), "outer", validate="1:1")
     points = found[list(CLIMATE_COLUMNS)].to_numpy()
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     means = np.array([points[found.cluster_id == number].mean(axis=0) for number in range(4)])
