@@ -17,12 +17,12 @@ def latest_day_vs_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_temperature_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's temperature scored against the same city's previous 30 days."""
-    return baselines.temperature_z_scores(read_daily(spark, data_dir))
+    return baselines.temperature_z_scores(read_daily(spark, data_dir, "temperature_c"))
 
 
 def weekly_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weeks whose temperature change is far outside the city's usual one, by a measure robust to outliers."""
-    return baselines.unusual_weekly_changes(trend_weeks(read_daily(spark, data_dir)))
+    return baselines.unusual_weekly_changes(trend_weeks(read_daily(spark, data_dir, "temperature_c")))
 
 
 def record_breaking_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +37,7 @@ def local_percentile_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seasonal_normals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's normal temperature band and rainfall for each month of the year."""
-    return climate.monthly_normals(read_daily(spark, data_dir))
+    return climate.monthly_normals(read_daily(spark, data_dir, "temperature_c", "precipitation_mm"))
 
 
 def diurnal_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,12 +47,12 @@ def diurnal_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly temperature and rain of each city, compared with the same month a year earlier."""
-    return climate.year_over_year(read_daily(spark, data_dir))
+    return climate.year_over_year(read_daily(spark, data_dir, "temperature_c", "precipitation_mm"))
 
 
 def temperature_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """How fast each city is warming or cooling, by a straight line through its daily temperatures."""
-    return climate.linear_trend(read_daily(spark, data_dir))
+    return climate.linear_trend(read_daily(spark, data_dir, "temperature_c"))
 
 
 def condition_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +62,7 @@ def condition_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """A regular hourly temperature series for each city, with gaps of up to five hours bridged."""
-    return stage_by_city(read_raw(spark, data_dir), interpolation.fill_short_gaps)
+    return stage_by_city(read_raw(spark, data_dir, "temperature_c"), interpolation.fill_short_gaps)
 
 
 def severity_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,17 +82,17 @@ def extreme_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dry_and_wet_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's dry and rainy spells: how many, how long, the longest and the one still running."""
-    return rainfall.spell_statistics(read_daily(spark, data_dir))
+    return rainfall.spell_statistics(read_daily(spark, data_dir, "precipitation_mm"))
 
 
 def rain_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rainy hours grouped into events, with their totals and peaks."""
-    return stage_by_city(read_raw(spark, data_dir), rainfall.group_rain_events)
+    return stage_by_city(read_raw(spark, data_dir, "precipitation_mm"), rainfall.group_rain_events)
 
 
 def peak_rain_accumulations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flash-flood risk: each city's greatest rainfall within any 1, 3, 6, 24 and 72 hours."""
-    return stage_by_city(read_raw(spark, data_dir), rainfall.peak_accumulations)
+    return stage_by_city(read_raw(spark, data_dir, "precipitation_mm"), rainfall.peak_accumulations)
 
 
 def nearest_cities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,12 +102,12 @@ def nearest_cities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def neighbour_temperature_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's daily temperature checked against nearby cities, whose median can also stand in for it."""
-    return geography.compare_with_neighbours(read_daily(spark, data_dir), read_cities(spark, data_dir))
+    return geography.compare_with_neighbours(read_daily(spark, data_dir, "temperature_c"), read_cities(spark, data_dir))
 
 
 def regional_rain_systems(spark: SparkSession, data_dir: str) -> DataFrame:
     """Heavy-rain days of nearby cities and adjacent dates linked into systems, so one storm is one incident."""
-    return geography.rain_systems(read_daily(spark, data_dir), read_cities(spark, data_dir))
+    return geography.rain_systems(read_daily(spark, data_dir, "precipitation_mm"), read_cities(spark, data_dir))
 
 
 def approx_metric_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:

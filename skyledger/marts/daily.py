@@ -82,10 +82,14 @@ def daily_from_raw(raw: DataFrame, sized_by: DataFrame | None = None) -> DataFra
     return per_city(raw, lambda versions: summarise_days(stage(versions)), sized_by=sized_by)
 
 
-def read_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored daily mart if ``data_dir`` is a warehouse that has one, else the days of its raw table."""
-    stored = Warehouse(spark, data_dir)[DAILY]
-    return stored.read() if stored.exists() else daily_from_raw(read_raw(spark, data_dir))
+def read_daily(spark: SparkSession, data_dir: str, *needed: str) -> DataFrame:
+    """The stored daily mart if ``data_dir`` is a warehouse that has one, else the days of its raw table.
+
+    If raw columns are named as ``needed``, figures from any others may be left empty to save reading them.
+    """
+    if (stored := Warehouse(spark, data_dir)[DAILY]).exists():
+        return stored.read()
+    return daily_from_raw(read_raw(spark, data_dir, *needed))
 
 
 def summarise_days_as_of(raw: DataFrame, moments: Sequence[datetime]) -> DataFrame:

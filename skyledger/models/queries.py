@@ -26,7 +26,7 @@ def daily_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def next_day_temperature_model(spark: SparkSession, data_dir: str, split_date: date = SPLIT_DATE) -> DataFrame:
     """Learn next-day mean temperatures before the split date and predict those from then on."""
-    return forecast_temperature(read_daily(spark, data_dir), split_date)
+    return forecast_temperature(read_daily(spark, data_dir, "temperature_c"), split_date)
 
 
 def next_day_extreme_model(spark: SparkSession, data_dir: str, split_date: date = SPLIT_DATE) -> DataFrame:
@@ -51,4 +51,4 @@ def unusual_day_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def country_temperature_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """A daily temperature anomaly for each country that is not moved by cities joining or leaving."""
-    return temperature_index(read_daily(spark, data_dir))
+    return temperature_index(read_daily(spark, data_dir, "temperature_c"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from skyledger.functions.expressions import as_columns, listed, named, only_if
 from skyledger.operators.ranking import keep_first
-from skyledger.schemas import HOUR_KEY, METRICS, READING_VALUES
+from skyledger.schemas import HOUR_KEY, METRICS, RAW_READINGS, READING_VALUES
 
 HAS_HOUR_KEY = "(city IS NOT NULL AND recorded_at IS NOT NULL)"
 
@@ -23,6 +23,17 @@ def usable_versions(raw: DataFrame) -> DataFrame:
     return raw.where(HAS_HOUR_KEY).withColumns(as_columns(**cleaned))
 
 
+def narrowed(raw: DataFrame, *needed: str) -> DataFrame:
+    """``raw`` with nulls in every column that can neither be among the ``needed`` ones nor change them.
+
+    Ties are settled column by column, so versions that still tie after the last needed column are the same
+    to the caller. Spark cannot know that and would read and shuffle them all; nulls it leaves out.
+    """
+    unused = VERSION_PRECEDENCE[max(map(VERSION_PRECEDENCE.index, needed)) + 1 :]
+    nulls = {column: f"CAST(NULL AS {RAW_READINGS[column].dataType.simpleString()})" for column in unused}
+    return raw.withColumns(as_columns(**nulls))
+
+
 def latest_versions(raw: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """The winning version of each city and hour, whole; separately for each value of the ``per`` columns."""
     order = [f"{column} DESC" for column in VERSION_PRECEDENCE if column not in per]

@@ -29,7 +29,7 @@ def quality_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_failing_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cities and periods behind failed tests, so that they can be repaired."""
-    daily = materialize(read_daily(spark, data_dir), DAILY.name)
+    daily = materialize(read_daily(spark, data_dir, "temperature_c"), DAILY.name)
     return findings.failing_keys(daily, summarise_weeks(daily), profile_cities(daily))
 
 
@@ -52,7 +52,7 @@ def city_freshness(spark: SparkSession, data_dir: str, check_time: datetime = CH
 def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts and time ranges of each city in both stores and the daily mart, side by side."""
     audit, raw = read_audit(spark, data_dir), read_raw(spark, data_dir)
-    return layers.count_layers(audit, raw, read_daily(spark, data_dir))
+    return layers.count_layers(audit, raw, read_daily(spark, data_dir, "country"))
 
 
 def label_frequency_top(spark: SparkSession, data_dir: str, limit: int = 20) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger import schemas
+from skyledger.operators.versions import narrowed
 from skyledger.sources.stores import AUDIT, RAW
 from skyledger.sources.tables import MONTH, Table
 
@@ -39,8 +40,10 @@ def import_cities(spark: SparkSession, csv_path: str, data_dir: str) -> None:
     cities.write.parquet(input_path(data_dir, "cities"))
 
 
-def read_raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_input(spark, data_dir, RAW.name)
+def read_raw(spark: SparkSession, data_dir: str, *needed: str) -> DataFrame:
+    """The raw table; if columns are named, only as much of it as it takes to find their latest values."""
+    raw = read_input(spark, data_dir, RAW.name)
+    return narrowed(raw, *needed) if needed else raw
 
 
 def read_audit(spark: SparkSession, data_dir: str) -> DataFrame:

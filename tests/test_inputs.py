@@ -1,9 +1,12 @@
 """Queries give the same rows however the raw table is laid out."""
 
+import re
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from skyledger.analytics.queries import temperature_trend
 from skyledger.marts.daily import DAILY, read_daily
 from skyledger.plans.rebuild import rebuild_marts
 from skyledger.schemas import RAW_READINGS
@@ -11,7 +14,7 @@ from skyledger.sources.inputs import input_path, read_raw
 from skyledger.sources.stores import import_raw
 from skyledger.sources.tables import MONTH, Warehouse, month_number
 from tests.odd_tables import odd_tables
-from tests.support import as_arrow, assert_same_rows, by_definition, run_queries
+from tests.support import as_arrow, assert_same_rows, by_definition, plan_of, run_queries
 
 CASES = [
     ("month_folders", "rolling_window_extract"),
@@ -50,3 +53,8 @@ def test_reports_on_a_warehouse_read_its_daily_mart_and_no_hourly_data(spark, fo
     files = read_daily(spark, folders["warehouse"]).inputFiles()
     assert files
     assert all(f"/{DAILY.name}/" in path for path in files)
+
+
+def test_a_report_on_temperatures_reads_no_other_measurements(spark, odd_dir):
+    (scanned,) = re.findall(r"FileScan parquet \[(.*?)\]", plan_of(temperature_trend(spark, odd_dir)))
+    assert set(re.findall(r"(\w+)#", scanned)) == {*RAW_READINGS.names[:6], "ingested_at"}
