@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.functions.conditions import dominant_label
 from skyledger.functions.exact import exact_sum, round_exact, round_float, rounded_mean
-from skyledger.functions.expressions import Sql, as_columns, listed, literal, named, only_if
+from skyledger.functions.expressions import Sql, as_columns, listed, literal, named, only_if, sum_of, window
 from skyledger.functions.times import iso_day_of_week
 from skyledger.marts.staging import describe_readings, stage
 from skyledger.operators.skew import per_city
 from skyledger.operators.versions import latest_versions
-from skyledger.schemas import DATE, DAY_KEY, DOUBLE, INT, LONG, STRING, schema
+from skyledger.schemas import DATE, DAY_KEY, DOUBLE, HOUR_KEY, INT, LONG, STRING, schema
 from skyledger.sources.inputs import read_raw
 from skyledger.sources.tables import Layout, Warehouse
 
@@ -93,12 +93,19 @@ def read_daily(spark: SparkSession, data_dir: str, *needed: str) -> DataFrame:
 
 
 def summarise_days_as_of(raw: DataFrame, moments: Sequence[datetime]) -> DataFrame:
-    """The daily mart as the versions stored by each UTC moment had it, all moments in one scan."""
-    as_of = f"explode(array({listed(map(literal, sorted(set(moments))))}))"
+    """The daily mart as the versions stored by each UTC moment had it, all moments in one pass.
+
+    Versions compete once, among those that the same moment is the first to see. Each winner then stands for
+    all moments up to the next winner's.
+    """
+    moments = [literal(moment) for moment in sorted(set(moments))]
+    first_seen = as_columns(first_seen=sum_of(f"int(ingested_at > {moment})" for moment in moments))
+    replaced = as_columns(replaced=f"lead(first_seen, 1, {len(moments)}) OVER {window(HOUR_KEY, 'first_seen')}")
+    as_of = as_columns(as_of=f"explode(slice(array({listed(moments)}), first_seen + 1, replaced - first_seen))")
 
     def summarise(versions: DataFrame) -> DataFrame:
-        visible = versions.withColumns(as_columns(as_of=as_of)).where("ingested_at <= as_of")
-        staged = describe_readings(latest_versions(visible, per=["as_of"]), keep=["as_of"])
-        return summarise_days(staged, per=["as_of"])
+        winners = latest_versions(versions.withColumns(first_seen), per=["first_seen"])
+        standing = winners.withColumns(replaced).withColumns(as_of)
+        return summarise_days(describe_readings(standing, keep=["as_of"]), per=["as_of"])
 
-    return per_city(raw.where(f"ingested_at <= {literal(max(moments))}"), summarise)
+    return per_city(raw.where(f"ingested_at <= {moments[-1]}"), summarise)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from skyledger.functions.exact import exact_mean, exact_sum
+from skyledger.functions.exact import SCALE, thousandths
 from skyledger.functions.expressions import Sql, as_columns, only_if
 from skyledger.marts.daily import DAILY, IS_RAINY_DAY
 from skyledger.operators.series import calendar_window
@@ -35,9 +35,15 @@ FEATURES = Layout(
 )
 
 
-def trailing(days: int) -> Sql:
-    """A city's rows on the ``days`` dates that end with the current one."""
-    return calendar_window(PLACE, 1 - days, 0)
+def trailing_sum(value: Sql, days: int) -> Sql:
+    """The exact sum of a city's values on the ``days`` dates that end with the current one; null if it has none."""
+    total, count = _trailing_total_and_count(value, days)
+    return only_if(f"{count} > 0", f"{total} / {SCALE}")
+
+
+def trailing_mean(value: Sql, days: int) -> Sql:
+    total, count = _trailing_total_and_count(value, days)
+    return f"try_divide({total}, {count} * {SCALE})"
 
 
 def days_later(value: Sql, days: int) -> Sql:
@@ -52,9 +58,16 @@ def add_features(daily: DataFrame) -> DataFrame:
         day_of_year="dayofyear(record_date)",
         temp_lag_1d_c=days_later("avg_temp_c", -1),
         temp_lag_7d_c=days_later("avg_temp_c", -7),
-        temp_mean_7d_c=exact_mean("avg_temp_c", over=trailing(7)),
-        temp_mean_30d_c=exact_mean("avg_temp_c", over=trailing(30)),
-        rain_sum_7d_mm=exact_sum("total_precipitation_mm", over=trailing(7)),
+        temp_mean_7d_c=trailing_mean("avg_temp_c", 7),
+        temp_mean_30d_c=trailing_mean("avg_temp_c", 30),
+        rain_sum_7d_mm=trailing_sum("total_precipitation_mm", 7),
         days_since_rain=f"datediff(record_date, {last_rain})",
     )
     return daily.withColumns(features)
+
+
+def _trailing_total_and_count(value: Sql, days: int) -> list[Sql]:
+    """As differences of running totals, since Spark would add up a sliding frame anew for every row."""
+    so_far, before = calendar_window(PLACE, None, 0), calendar_window(PLACE, None, -days)
+    aggregates = (f"sum({thousandths(value)})", f"count({value})")
+    return [f"({aggregate} OVER {so_far} - coalesce({aggregate} OVER {before}, 0))" for aggregate in aggregates]

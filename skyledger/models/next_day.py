@@ -13,10 +13,9 @@ from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.exact import exact_mean
 from skyledger.functions.expressions import Sql, as_columns, listed, literal, named
 from skyledger.marts.extreme import FLAGS, score_days
-from skyledger.models.features import days_later, trailing
+from skyledger.models.features import days_later, trailing_mean
 from skyledger.schemas import DAY_KEY, PLACE
 from skyledger.session import materialize
 
@@ -28,10 +27,8 @@ _CLEAR_MARGINS = {"is_heatwave": 3, "is_cold_snap": 3, "is_heavy_rain": 20, "is_
 
 def forecast_temperature(daily: DataFrame, split_date: date) -> DataFrame:
     """Predict mean temperatures as the previous day's plus a learned change, mostly a pull back to recent means."""
-    departures = [
-        _clip(f"avg_temp_c - {exact_mean('avg_temp_c', over=trailing(days))}", MAX_DAILY_SWING_C)
-        for days in (2, 4, 7, 14, 30)
-    ]
+    means = [trailing_mean("avg_temp_c", days) for days in (2, 4, 7, 14, 30)]
+    departures = [_clip(f"avg_temp_c - {mean}", MAX_DAILY_SWING_C) for mean in means]
     # A day with few readings is biased by their time of day, and says less about the next.
     features = [*departures, f"{departures[-1]} * (1 - least(hourly_records_count, 24) / 24)"]
     past, future = _cases(daily.where("avg_temp_c IS NOT NULL"), "avg_temp_c", features, split_date)
@@ -49,12 +46,10 @@ def forecast_temperature(daily: DataFrame, split_date: date) -> DataFrame:
 def forecast_extremes(daily: DataFrame, split_date: date) -> DataFrame:
     """The probability of an extreme day, from recent extreme days and how close each threshold has been."""
     events = as_columns(is_extreme="(severity_score > 0) IS TRUE", is_unscored="severity_score IS NULL")
-    features = []
-    for recent in map(trailing, (1, 7, 30)):
-        features += [f"avg(int({event})) OVER {recent}" for event in events]
-        for flag, margin in _CLEAR_MARGINS.items():
-            column, _, limit = FLAGS[flag]
-            features.append(_clip(f"({exact_mean(column, over=recent)} - {limit}) / {margin}", 1))
+    features = [share for event in events for share in _today_and_lately(f"int({event})")]
+    for flag, margin in _CLEAR_MARGINS.items():
+        column, _, limit = FLAGS[flag]
+        features += [_clip(f"({level} - {limit}) / {margin}", 1) for level in _today_and_lately(column)]
     past, future = _cases(score_days(daily).withColumns(events), "is_extreme", features, split_date)
 
     examples = past.withColumns(as_columns(label="double(outcome)"))
@@ -85,6 +80,10 @@ def _cases(days: DataFrame, target: str, features: Sequence[Sql], split_date: da
     return cases.where(f"record_date < {literal(split_date)}"), cases.where(f"record_date >= {literal(split_date)}")
 
 
+def _today_and_lately(value: Sql) -> list[Sql]:
+    return [value, trailing_mean(value, 7), trailing_mean(value, 30)]
+
+
 def _clip(value: Sql, bound: int) -> Sql:
     """``value`` limited to plus or minus ``bound``; null becomes 0."""
     return f"least(greatest(coalesce({value}, 0), -{bound}), {bound})"
