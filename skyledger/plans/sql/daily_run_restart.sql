@@ -7,7 +7,8 @@ WITH runs AS (
 ), stored AS (
     SELECT run_date, r.* FROM runs, raw_weather r UNION ALL FROM loaded
 ), audited AS (
-    SELECT run_date, city, recorded_at FROM runs, audit_weather UNION SELECT run_date, city, recorded_at FROM loaded
+    SELECT run_date, city, recorded_at FROM runs, audit_weather
+    UNION ALL SELECT DISTINCT run_date, city, recorded_at FROM loaded ANTI JOIN audit_weather USING (city, recorded_at)
 ), marts AS (
     -- Putting the run date before each name keeps the marts of the runs apart.
     WITH raw_weather AS (SELECT * EXCLUDE (run_date) REPLACE (run_date::VARCHAR || city AS city) FROM stored)
