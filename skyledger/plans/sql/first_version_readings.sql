@@ -6,7 +6,7 @@ WITH rounded AS (
     FROM raw_weather WHERE city IS NOT NULL AND recorded_at IS NOT NULL
 ), readings AS (
     FROM rounded
-    WHERE greatest(abs(latitude), abs(longitude)) < 999.9999995
+    WHERE isfinite(latitude + longitude) AND greatest(abs(latitude), abs(longitude)) < 999.9999995
       AND greatest(abs(temperature_c), abs(humidity_pct), 0) < 999.995
       AND greatest(abs(precipitation_mm), abs(wind_speed_kmh), 0) < 9999.9995
 )

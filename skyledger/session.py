@@ -22,6 +22,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.files.openCostInBytes": "512k",
     # A run or a micro-batch has more stages than the default cache of compiled code holds.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # No job adds classes of its own, and a class loader per session would compile the same code again for each.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
