@@ -11,115 +11,167 @@ from skyledger.sources.inputs import read_cities, read_raw
 
 
 def latest_day_vs_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each city's most recent day departs from its all-time profile."""
+    """How unusual the newest day is for its city.
+
+    One row per city and country: the day's departures from the profile, and the share of days that were cooler.
+    """
     return baselines.latest_day_departures(read_daily(spark, data_dir))
 
 
 def daily_temperature_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's temperature scored against the same city's previous 30 days."""
+    """Days that are much warmer or colder than the month before them.
+
+    Every daily row gets a z-score against the preceding 30 dates; beyond 3 it is an anomaly.
+    """
     return baselines.temperature_z_scores(read_daily(spark, data_dir, "temperature_c"))
 
 
 def weekly_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weeks whose temperature change is far outside the city's usual one, by a measure robust to outliers."""
+    """Abrupt warming or cooling from one week to the next.
+
+    Each change is judged by the city's median change and median deviation, which the outliers themselves barely
+    move.
+    """
     return baselines.unusual_weekly_changes(trend_weeks(read_daily(spark, data_dir, "temperature_c")))
 
 
 def record_breaking_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days on which a city broke its own record for heat, cold, rain or wind."""
+    """New highs of heat, rain and wind and new lows of cold, as they happened.
+
+    One row per day and measure, with the record that fell. A city's first 30 values set no records.
+    """
     return baselines.broken_records(read_daily(spark, data_dir))
 
 
 def local_percentile_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Days that are extreme for the city's own climate, where fixed thresholds fire always or never."""
+    """Each city's own most extreme 5% of days, which suit a desert or a tundra better than common limits do.
+
+    One row per day and measure, with the city's threshold.
+    """
     return baselines.locally_extreme_days(read_daily(spark, data_dir))
 
 
 def seasonal_normals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each city's normal temperature band and rainfall for each month of the year."""
+    """What to expect of a city in each month of the year.
+
+    One row per city, country and month, all years pooled: temperature quantiles and rainfall.
+    """
     return climate.monthly_normals(read_daily(spark, data_dir, "temperature_c", "precipitation_mm"))
 
 
 def diurnal_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each city's typical day, hour by hour."""
+    """What to expect of a city at each hour of the day.
+
+    One row per city, country and hour at UTC+3.
+    """
     return stage_by_city(read_raw(spark, data_dir), climate.typical_day)
 
 
 def monthly_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly temperature and rain of each city, compared with the same month a year earlier."""
+    """Whether a month was warmer or wetter than the year before.
+
+    One row per city, country and month; the day counts show whether the comparison is fair.
+    """
     return climate.year_over_year(read_daily(spark, data_dir, "temperature_c", "precipitation_mm"))
 
 
 def temperature_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How fast each city is warming or cooling, by a straight line through its daily temperatures."""
+    """Degrees gained or lost per day over each city's record.
+
+    One least-squares line per city and country. Seasons are not removed, so short records mostly show those.
+    """
     return climate.linear_trend(read_daily(spark, data_dir, "temperature_c"))
 
 
 def condition_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each country, how likely each dominant weather is on the day after another."""
+    """Given today's weather, the odds for tomorrow's.
+
+    One row per country and pair of dominant labels seen on consecutive dates.
+    """
     return climate.transition_probabilities(read_daily(spark, data_dir))
 
 
 def hourly_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A regular hourly temperature series for each city, with gaps of up to five hours bridged."""
+    """Evenly spaced temperatures, for charts and methods that cannot take holes.
+
+    One row per city and hour. Up to five missing hours are interpolated and marked; longer gaps stay.
+    """
     return stage_by_city(read_raw(spark, data_dir, "temperature_c"), interpolation.fill_short_gaps)
 
 
 def severity_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Risk dashboard: days at each severity level by country and month, with subtotals."""
+    """The figures for a severe-weather dashboard.
+
+    Days per severity level and cities affected, by country and month, by each alone, and in total.
+    """
     return risk.severity_cube(read_daily(spark, data_dir))
 
 
 def city_risk_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five cities of each country with the most severe weather per observed day."""
+    """Where severe weather hits hardest: each country's top five cities by score per observed day."""
     return risk.riskiest_cities(read_daily(spark, data_dir))
 
 
 def extreme_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Consecutive extreme days joined into episodes, such as a heatwave that lasts a week."""
+    """Heatwaves, cold snaps and the like as whole events instead of single days.
+
+    One row per city, country, flag and unbroken run of dates.
+    """
     return risk.flag_episodes(find_extreme_days(read_daily(spark, data_dir)))
 
 
 def dry_and_wet_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each city's dry and rainy spells: how many, how long, the longest and the one still running."""
+    """How long droughts and rainy stretches last in each city, and how long the present one has.
+
+    One row per city, country and kind of spell.
+    """
     return rainfall.spell_statistics(read_daily(spark, data_dir, "precipitation_mm"))
 
 
 def rain_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rainy hours grouped into events, with their totals and peaks."""
+    """Rain measured per storm, which daily totals would cut in two at midnight.
+
+    One row per run of a city's wet readings with no more than six hours between them.
+    """
     return stage_by_city(read_raw(spark, data_dir, "precipitation_mm"), rainfall.group_rain_events)
 
 
 def peak_rain_accumulations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flash-flood risk: each city's greatest rainfall within any 1, 3, 6, 24 and 72 hours."""
+    """The worst downpour that each city's drains have faced, over 1, 3, 6, 24 and 72 hours."""
     return stage_by_city(read_raw(spark, data_dir, "precipitation_mm"), rainfall.peak_accumulations)
 
 
 def nearest_cities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each listed city's five nearest neighbours within 150 km."""
+    """Which cities can vouch or stand in for each listed one: up to five, within 150 km."""
     return geography.find_neighbours(read_cities(spark, data_dir))
 
 
 def neighbour_temperature_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each city's daily temperature checked against nearby cities, whose median can also stand in for it."""
+    """Days on which a city's temperature disagrees with its surroundings.
+
+    One row per listed city and date with its neighbours' median, which can also replace a missing value.
+    """
     return geography.compare_with_neighbours(read_daily(spark, data_dir, "temperature_c"), read_cities(spark, data_dir))
 
 
 def regional_rain_systems(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Heavy-rain days of nearby cities and adjacent dates linked into systems, so one storm is one incident."""
+    """Count a storm once, however many cities and dates it soaks.
+
+    Every heavy-rain day of a listed city, with the name and extent of the system that it belongs to.
+    """
     return geography.rain_systems(read_daily(spark, data_dir, "precipitation_mm"), read_cities(spark, data_dir))
 
 
 def approx_metric_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate percentiles of every hourly metric per country and month, for reviewing alert thresholds."""
+    """The spread of each hourly metric per country and month, estimated, as a basis for choosing thresholds."""
     return sketches.metric_percentiles(stage_by_city(read_raw(spark, data_dir)))
 
 
 def approx_version_overhead(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A cheap estimate of the versions per hour in each raw month, to see which months need compaction."""
+    """Which months are worth compacting: stored rows per distinct hour, estimated in one pass."""
     return sketches.version_overhead(read_raw(spark, data_dir))
 
 
 def approx_dominant_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The most frequent hourly condition and weather code per country and month."""
+    """The prevailing hourly label and code of each country and month."""
     return sketches.dominant_conditions(stage_by_city(read_raw(spark, data_dir)))

@@ -128,7 +128,9 @@ def stream(warehouse: Warehouse, options: Options) -> None:
 
 def query(warehouse: Warehouse, options: Options) -> None:
     """Run a ready-made query over the input folder."""
-    _deliver(QUERIES[options.name](warehouse.spark, options.inputs), options)
+    function = QUERIES[options.name]
+    parameters = dict(_parameter(function, assignment) for assignment in options.parameters)
+    _deliver(function(warehouse.spark, options.inputs, **parameters), options)
 
 
 def sql(warehouse: Warehouse, options: Options) -> None:
@@ -199,7 +201,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--incremental", **incremental)
 
     command(test)
-    command(freshness)("--at", type=datetime.fromisoformat, default=_utc_now(), help="the UTC time (default: now)")
+    command(freshness)("--at", type=_utc_time, default=_utc_now(), help="the UTC time (default: now)")
     command(validate)
 
     option = command(load_range)
@@ -215,7 +217,10 @@ def _parser() -> argparse.ArgumentParser:
     option("job", choices=STREAMING_JOBS, metavar="JOB")
     option("--every", metavar="INTERVAL", help="keep running, with a batch every '1 minute' or so")
 
-    command(query, **_with_listing(QUERIES))("name", choices=QUERIES, metavar="NAME")
+    option = command(query, **_with_listing(QUERIES))
+    option("name", choices=QUERIES, metavar="NAME")
+    option("parameters", nargs="*", metavar="KEY=VALUE", help="such as end_date=2025-02-15")
+
     command(sql)("statement")
 
     option = command(repack)
@@ -237,10 +242,26 @@ def _deliver(result: DataFrame, options: Options) -> None:
         result.show(options.rows, truncate=False)
 
 
+def _parameter(function: Callable, assignment: str) -> tuple[str, object]:
+    """A keyword argument for a query, parsed as the type of its default."""
+    name, _, text = assignment.partition("=")
+    _spark, _data_dir, *optional = inspect.signature(function).parameters.values()
+    defaults = {parameter.name: parameter.default for parameter in optional}
+    if name not in defaults:
+        raise SystemExit(f"{function.__name__} has no parameter {name}; it takes: {', '.join(defaults) or 'none'}.")
+    parsers = {int: int, datetime: _utc_time, tuple: lambda times: [_utc_time(time) for time in times.split(",")]}
+    return name, parsers.get(type(defaults[name]), date.fromisoformat)(text)
+
+
 def _dates_of_month(text: str) -> list[date]:
     first = date.fromisoformat(f"{text}-01")
     return [first.replace(day=day + 1) for day in range(calendar.monthrange(first.year, first.month)[1])]
 
 
+def _utc_time(text: str) -> datetime:
+    moment = datetime.fromisoformat(text)
+    return moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
+
+
 def _utc_now() -> datetime:
     return datetime.now(UTC).replace(tzinfo=None)

@@ -21,39 +21,62 @@ AS_OF_MOMENTS = (datetime(2025, 2, 1), datetime(2025, 2, 15), datetime(2025, 2,
 
 
 def staged_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the staging view: the current, cleaned and labelled version of each city and hour."""
+    """Publish the staging view, on which all marts are built.
+
+    One row per city and hour: its latest version, cleaned, rounded to three decimals, dated and labelled.
+    """
     return publish_staging(read_raw(spark, data_dir))
 
 
 def rolling_window_extract(
     spark: SparkSession, data_dir: str, end_date: date = WINDOW_END, start_date: date | None = None
 ) -> DataFrame:
-    """Stage only the readings from a start date, by default 30 days earlier, up to an end date."""
+    """Staging for a range of dates only, by default the 31 that end with ``end_date``.
+
+    Use it for recent data without paying for the history. Versions loaded after the range still count.
+    """
     return stage_window(read_raw(spark, data_dir), end_date, start_date)
 
 
 def daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the daily mart: temperature, humidity, rain, wind, dominant weather and heat index per date."""
+    """Write the daily mart, which turns hours into one row per city, country and date.
+
+    It holds means, extremes, the rain total, the most frequent weather and how warm the day felt.
+    """
     return Warehouse.in_scratch(spark).publish(DAILY, daily_from_raw(read_raw(spark, data_dir)))
 
 
 def daily_summary_as_of(
     spark: SparkSession, data_dir: str, moments: Sequence[datetime] = AS_OF_MOMENTS
 ) -> DataFrame:
-    """Daily figures as they stood at past moments, untouched by later loads."""
+    """What the daily mart would have said at earlier moments.
+
+    One row per moment, city, country and date. It explains old reports and gives models inputs that no later
+    correction has touched.
+    """
     return summarise_days_as_of(read_raw(spark, data_dir), moments)
 
 
 def city_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the profile mart: each city's all-time means, records and share of rainy days."""
+    """Write the profile mart, the yardstick against which a city's single days are judged.
+
+    One row per city and country with its all-time means, records and share of rainy days.
+    """
     return Warehouse.in_scratch(spark).publish(PROFILE, profile_cities(read_daily(spark, data_dir)))
 
 
 def extreme_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the extreme-day mart: days that break a threshold, with their severity."""
+    """Write the extreme-day mart, the source of severe-weather alerts.
+
+    It holds the daily rows that set at least one flag, scored by the number of flags.
+    """
     return Warehouse.in_scratch(spark).publish(EXTREME, find_extreme_days(read_daily(spark, data_dir)))
 
 
 def weekly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the weekly mart: ISO weeks with their changes and a four-week rolling temperature."""
+    """Write the weekly mart, which shows where a city's weather is heading.
+
+    One row per city, country and ISO week, with the change from the city's previous row and a mean over its last
+    four.
+    """
     return Warehouse.in_scratch(spark).publish(WEEKLY, trend_weeks(read_daily(spark, data_dir)))

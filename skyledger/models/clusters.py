@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.expressions import Sql, as_columns, listed, literal, named, struct
 from skyledger.functions.geo import vector_length
 from skyledger.schemas import PLACE
-from skyledger.session import materialize
+from skyledger.session import materialize, rebalanced
 
 CLIMATE_COLUMNS = (
     "overall_avg_temp_c",
@@ -30,7 +30,7 @@ def cluster_climates(profiles: DataFrame, clusters: int = 4) -> DataFrame:
     No cluster is empty, and there are fewer than ``clusters`` only if there are fewer distinct profiles.
     """
     complete = profiles.select(*PLACE, *CLIMATE_COLUMNS).dropna()
-    points, total_cost = _standardise(materialize(complete.hint("rebalance"), "climates"))
+    points, total_cost = _standardise(materialize(rebalanced(complete), "climates"))
     centres = points.select(*CLIMATE_COLUMNS).distinct().take(clusters + 1) or [[0.0] * len(CLIMATE_COLUMNS)]
     if len(centres) > clusters:
         centres = _fit_centres(points, clusters, GOOD_FIT * total_cost)

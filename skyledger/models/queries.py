@@ -20,35 +20,57 @@ SPLIT_DATE = date(2025, 2, 15)
 
 
 def daily_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the feature table: each day, its calendar lags and trailing totals, with nothing from later dates."""
+    """Write the table that models of daily weather train on.
+
+    Each daily row with lags and trailing means by calendar date; no column looks ahead.
+    """
     return Warehouse.in_scratch(spark).publish(FEATURES, add_features(read_daily(spark, data_dir)))
 
 
 def next_day_temperature_model(spark: SparkSession, data_dir: str, split_date: date = SPLIT_DATE) -> DataFrame:
-    """Learn next-day mean temperatures before the split date and predict those from then on."""
+    """Forecast tomorrow's mean temperature, learning only from days before ``split_date``.
+
+    One row per later day that follows another, with the actual value and the previous day's for comparison.
+    """
     return forecast_temperature(read_daily(spark, data_dir, "temperature_c"), split_date)
 
 
 def next_day_extreme_model(spark: SparkSession, data_dir: str, split_date: date = SPLIT_DATE) -> DataFrame:
-    """Learn before the split date how likely the next day is to be extreme, and predict from then on."""
+    """Forecast the chance of an alert tomorrow, learning only from days before ``split_date``.
+
+    One row per later day that follows another, with the outcome and the base rate for comparison.
+    """
     return forecast_extremes(read_daily(spark, data_dir), split_date)
 
 
 def unknown_condition_model(spark: SparkSession, data_dir: str, split_date: date = SPLIT_DATE) -> DataFrame:
-    """Propose a label for every 'Unknown' hour and, as a test, for every hour from the split date on."""
+    """Guess the weather label of hours without a usable code from what was measured.
+
+    It learns from labelled hours before ``split_date`` and answers for all others, so the later ones show its
+    accuracy.
+    """
     return propose_labels(stage_by_city(read_raw(spark, data_dir)), split_date)
 
 
 def climate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Four climate types of cities with similar profiles, as peer groups for benchmarking."""
+    """Sort cities into four types of climate, so that each can be compared with its like.
+
+    One row per complete profile, with its distance from the middle of its type.
+    """
     return cluster_climates(profile_cities(read_daily(spark, data_dir)))
 
 
 def unusual_day_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score days whose mix of temperature, humidity, rain and wind is odd even if no threshold is broken."""
+    """Days whose weather does not fit together for their city, such as hot and humid where heat is dry.
+
+    One row per day that has all four measures.
+    """
     return score_combinations(read_daily(spark, data_dir))
 
 
 def country_temperature_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A daily temperature anomaly for each country that is not moved by cities joining or leaving."""
+    """How warm each date was in a country, unaffected by which of its cities happened to report.
+
+    One row per country and date, beside the plain mean that would jump.
+    """
     return temperature_index(read_daily(spark, data_dir, "temperature_c"))

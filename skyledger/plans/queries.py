@@ -39,29 +39,44 @@ RETRY_PAUSE_SECONDS = 1.0
 
 
 def fetch_outcomes(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
-    """How each listed city's fetches fared on the run date, and which cities must be asked for again."""
+    """How each listed city's fetches fared on the run date.
+
+    One row per city. Those that got no reading at all are marked, so that only they are asked for again.
+    """
     return outcomes_by_city(*_landed(spark, data_dir), run_date)
 
 
 def backfill_requests(spark: SparkSession, data_dir: str, next_run: date = RUN_DATE) -> DataFrame:
-    """The date ranges to fetch, per city and month, to close the gaps that the rolling window has left behind."""
+    """What to ask the service for to close the gaps that the daily window has left behind.
+
+    One range of dates per listed city and month, ready for the fetch job.
+    """
     return gap_requests(read_raw(spark, data_dir), read_cities(spark, data_dir), next_run)
 
 
 def response_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine the landed responses that cannot be loaded, and say why."""
+    """Set aside the landed responses that are unfit to load.
+
+    One row per rejected response with the first fault found. The quarantine also keeps the payload, for diagnosis.
+    """
     warehouse = Warehouse.in_scratch(spark)
     ingest.quarantine_rejected(warehouse, check_responses(*_landed(spark, data_dir)), LOAD)
     return warehouse[ingest.QUARANTINE].read().select("response_id", "city", "fetched_at", "reason")
 
 
 def response_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One typed reading per hour of each good response, with its city's details and load time."""
+    """Unpack the accepted responses into rows that the stores can take.
+
+    One row per response and listed time, unrounded, with the city's listed country and position.
+    """
     return accepted_readings(check_responses(*_landed(spark, data_dir)))
 
 
 def audit_insert_ignore(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The audit trail after the landed readings were offered to it; ``inserted`` marks those it took."""
+    """Offer the landed readings to the audit trail, which takes only hours that it has never seen.
+
+    Returns the whole trail; ``inserted`` marks the new rows.
+    """
     warehouse = Warehouse.in_scratch(spark)
     import_audit(warehouse, read_audit(spark, data_dir))
     with cached(check_responses(*_landed(spark, data_dir))) as checked:
@@ -70,7 +85,10 @@ def audit_insert_ignore(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_versioned_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The month-split raw store after every landed reading was appended as a new version."""
+    """Add all landed readings to the raw store as further versions, merging nothing.
+
+    Returns the whole store with each row's month. Leaving conflicts to the readers keeps loads cheap.
+    """
     warehouse = Warehouse.in_scratch(spark)
     import_raw(warehouse, read_raw(spark, data_dir))
     ingest.append_to_raw(warehouse, response_readings(spark, data_dir), LOAD)
@@ -78,7 +96,10 @@ def raw_versioned_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run ingestion alone and count, for each listed city, what was loaded, rejected and stored."""
+    """Run ingestion alone: quarantine, then the audit trail, then the raw store.
+
+    Returns one row per listed city with what was accepted, rejected and added, and what the stores now hold.
+    """
     warehouse = _warehouse_with_stores(spark, data_dir)
     responses, cities = _landed(spark, data_dir)
     ingest.ingest(warehouse, responses, cities, LOAD)
@@ -86,7 +107,10 @@ def ingest_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def first_run_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set up an empty installation, load the landed responses, build the marts and return the daily one."""
+    """Take an installation from nothing to its first marts.
+
+    Creates the stores, loads the landed responses, builds the four marts and returns the daily one.
+    """
     warehouse = Warehouse.in_scratch(spark)
     ingest.create_stores(warehouse)
     ingest.ingest(warehouse, *_landed(spark, data_dir), LOAD)
@@ -95,14 +119,20 @@ def first_run_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def marts_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish staging, rebuild the four marts and show the rows and dates that each model has per city."""
+    """Run the transformation alone: staging, the daily mart, then the three marts built on it.
+
+    Returns each model's number of rows and range of dates per city.
+    """
     warehouse = Warehouse.in_scratch(spark)
     transform(warehouse, read_raw(spark, data_dir))
     return model_coverage(warehouse)
 
 
 def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the whole job over all landed responses and report key figures per city and the failed tests."""
+    """Run the morning job from landed responses to tested marts.
+
+    Returns key figures per city and country from all four marts, and the number of failed tests.
+    """
     warehouse = _warehouse_with_stores(spark, data_dir)
     run = DailyRun(warehouse, data_dir, retry_pause_seconds=RETRY_PAUSE_SECONDS)
     run.execute()
@@ -110,10 +140,10 @@ def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A recovery drill: run each fetch date in turn and count the tables after each.
+    """A recovery drill that runs each fetch date in turn and counts the tables after each.
 
-    The last run is stopped between the two stores, restarted and then triggered once more. Its counts
-    must equal those of a run that was never disturbed.
+    The last run is stopped between the two stores, restarted and then triggered once more. Its counts must equal
+    those of a run that was never disturbed.
     """
     warehouse = _warehouse_with_stores(spark, data_dir)
     fetch_dates = read_responses(spark, data_dir).selectExpr("date(fetched_at)").distinct()
@@ -131,7 +161,10 @@ def daily_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 def history_backfill(
     spark: SparkSession, data_dir: str, start_date: date = BACKFILL_START, end_date: date = BACKFILL_END
 ) -> DataFrame:
-    """Load a past range of dates into both stores and return the daily rows that it refreshed."""
+    """Load older dates from the landed responses without rebuilding everything.
+
+    Returns the daily rows that were refreshed; ``is_new_day`` marks those that had no reading before.
+    """
     warehouse = Warehouse.in_scratch(spark)
     concurrently(
         spark,
@@ -142,48 +175,73 @@ def history_backfill(
 
 
 def raw_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the raw table merged down to the latest version of each hour, with the rows each one replaces."""
+    """Write a copy of the raw table without its superseded versions, which is smaller and quicker to stage.
+
+    One row per city and hour; ``merged_rows`` says how many stored rows it stands for.
+    """
     warehouse = Warehouse.in_scratch(spark)
     write_compacted_copy(warehouse, read_raw(spark, data_dir))
     return warehouse[COMPACTED].scan().select(*RAW_READINGS.names, MONTH, "merged_rows")
 
 
 def first_version_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive an audit trail from the raw versions: the earliest of each hour, in fixed precision."""
+    """Reconstruct an audit trail where only the raw versions were kept.
+
+    One row per city and hour: its earliest version that fits the audit trail's types.
+    """
     return derive_audit_trail(Warehouse.in_scratch(spark), read_raw(spark, data_dir))
 
 
 def audit_reprocess(spark: SparkSession, data_dir: str, run_time: datetime = RECOVERY_TIME) -> DataFrame:
-    """Rebuild the raw store and the marts from the audit trail alone, and return the daily mart."""
+    """Get the raw store and the marts back after losing them, using nothing but the audit trail.
+
+    Returns the daily mart, which then shows each hour as first written.
+    """
     warehouse = Warehouse.in_scratch(spark)
     rebuild_from_audit(warehouse, read_audit(spark, data_dir), run_time)
     return warehouse[DAILY].read()
 
 
 def store_repair(spark: SparkSession, data_dir: str, run_time: datetime = RECOVERY_TIME) -> DataFrame:
-    """Copy the hours that only the audit trail has into the raw store, and return them."""
+    """Heal loads that failed between the two stores.
+
+    Appends the audited hours that the raw store lacks, and returns them.
+    """
     warehouse = Warehouse.in_scratch(spark)
     import_raw(warehouse, read_raw(spark, data_dir))
     return repair_raw(warehouse, read_audit(spark, data_dir), run_time)
 
 
 def daily_summary_incremental(spark: SparkSession, data_dir: str, cutoff: datetime = LOAD_CUTOFF) -> DataFrame:
-    """The daily mart as of ``cutoff``, updated with the later loads; ``change_type`` tells what they did."""
+    """Bring a daily mart built before ``cutoff`` up to date with the loads since.
+
+    Returns the whole mart; ``change_type`` says which rows were inserted or updated.
+    """
     return with_change_type(*_old_and_new(spark, data_dir, cutoff, DAILY), DAY_KEY)
 
 
 def weekly_trends_incremental(spark: SparkSession, data_dir: str, cutoff: datetime = LOAD_CUTOFF) -> DataFrame:
-    """The weekly mart as of ``cutoff``, updated with the later loads, weeks that only depend on them included."""
+    """Bring a weekly mart built before ``cutoff`` up to date with the loads since.
+
+    Returns the whole mart with a ``change_type``. A week without new readings can change too, as its trends look
+    back.
+    """
     return with_change_type(*_old_and_new(spark, data_dir, cutoff, WEEKLY), WEEK_KEY)
 
 
 def city_profile_incremental(spark: SparkSession, data_dir: str, cutoff: datetime = LOAD_CUTOFF) -> DataFrame:
-    """The profile mart as of ``cutoff``, updated with the later loads without rereading hourly history."""
+    """Bring profiles built before ``cutoff`` up to date, from daily rows rather than the hourly history.
+
+    Returns the whole mart; ``change_type`` says which rows were inserted or updated.
+    """
     return with_change_type(*_old_and_new(spark, data_dir, cutoff, PROFILE), PLACE)
 
 
 def extreme_days_incremental(spark: SparkSession, data_dir: str, cutoff: datetime = LOAD_CUTOFF) -> DataFrame:
-    """The alerts that the loads from ``cutoff`` on raise, withdraw, escalate or ease in the extreme-day mart."""
+    """Bring an extreme-day mart built before ``cutoff`` up to date, and tell subscribers what changed.
+
+    One row per day whose alert was raised, withdrawn, escalated or eased, with the old and new score.
+    """
     return alert_changes(*_old_and_new(spark, data_dir, cutoff, EXTREME))
 
 

@@ -21,90 +21,135 @@ NEXT_RUN = date(2025, 3, 1)
 
 
 def quality_tests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the 22 declared tests over staging and the four marts, and store and log their results."""
+    """Test staging and the four marts, and store and log the results.
+
+    One row for each of the 22 declared tests, with its number of failures.
+    """
     daily = materialize(read_daily(spark, data_dir), DAILY.name)
     marts = {DAILY.name: daily, **{mart.name: build(daily) for mart, build in DERIVED_MARTS.items()}}
     return record_results(Warehouse.in_scratch(spark), read_raw(spark, data_dir), marts).results
 
 
 def quality_failing_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cities and periods behind failed tests, so that they can be repaired."""
+    """Where to look when a test fails.
+
+    One row per model, kind of test, city and period that has failing rows.
+    """
     daily = materialize(read_daily(spark, data_dir, "temperature_c"), DAILY.name)
     return findings.failing_keys(daily, summarise_weeks(daily), profile_cities(daily))
 
 
 def unscored_extreme_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Days that break a threshold yet raise no alert, because one of the other compared values is missing."""
+    """Days that break a threshold yet raise no alert, because another compared value is missing.
+
+    One row per such day, naming the flags that are set and those that cannot be told.
+    """
     return findings.hidden_extreme_days(read_daily(spark, data_dir))
 
 
 def source_freshness(spark: SparkSession, data_dir: str, check_times: Sequence[datetime] = CHECK_TIMES) -> DataFrame:
-    """The age of the raw table's last load at each check time: warn after 25 hours, error after 49."""
+    """Whether loads have stopped.
+
+    One row per check time with the age of the newest load: a warning beyond 25 hours, an error beyond 49.
+    """
     return freshness.table_freshness(read_raw(spark, data_dir), check_times)
 
 
 def city_freshness(spark: SparkSession, data_dir: str, check_time: datetime = CHECK_TIMES[0]) -> DataFrame:
-    """The age of each city's last load, listed cities that were never loaded included."""
+    """Whether loads have stopped for a single city, which the age of the whole table would not show.
+
+    One row per listed or stored city.
+    """
     raw, cities = read_raw(spark, data_dir), read_cities(spark, data_dir)
     return freshness.freshness_by_city(raw, cities, check_time)
 
 
 def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row counts and time ranges of each city in both stores and the daily mart, side by side."""
+    """Follow each city through the audit trail, the raw store and the daily mart, to see where data goes missing.
+
+    One row per stored name, the null name included.
+    """
     audit, raw = read_audit(spark, data_dir), read_raw(spark, data_dir)
     return layers.count_layers(audit, raw, read_daily(spark, data_dir, "country"))
 
 
 def label_frequency_top(spark: SparkSession, data_dir: str, limit: int = 20) -> DataFrame:
-    """Spot check of staging: the first counts of weather labels, by city and falling frequency."""
+    """A glance at staging: how often each weather label occurs in the alphabetically first cities."""
     return layers.label_frequencies(read_raw(spark, data_dir), limit)
 
 
 def latest_daily_rows(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
-    """Spot check of the daily mart: the first rows by city, newest date first."""
+    """A glance at the daily mart: the newest days of the alphabetically first cities."""
     return layers.newest_days(read_raw(spark, data_dir), limit)
 
 
 def unknown_code_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which weather codes are labelled 'Unknown', how often and in how many cities, per month."""
+    """Which codes the label table is missing, and how much that matters.
+
+    One row per month and code labelled 'Unknown', with its share of the month's readings.
+    """
     return findings.unknown_codes(stage_by_city(read_raw(spark, data_dir)))
 
 
 def suspect_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly values that are implausible, one-hour spikes or stuck, and could raise false alerts."""
+    """Readings that look like sensor faults and could set off an alert.
+
+    One row per reading, metric and failed check: out of range, a spike, or stuck for half a day.
+    """
     return stage_by_city(read_raw(spark, data_dir), findings.suspect_values)
 
 
 def city_identity_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cities stored under several spellings, countries or positions, which split or collide in the marts."""
+    """Names that probably mean one city but are stored in more than one way.
+
+    One row per spelling, country and position in use, with when and how often, to help choose the right one.
+    """
     return findings.identity_conflicts(read_raw(spark, data_dir))
 
 
 def store_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per city and month, the hours that either store lacks and those revised since their first write."""
+    """How far the two stores have drifted apart.
+
+    Per city and month, the hours that only one has, that agree, and that were revised after their first write.
+    """
     return reconciliation.reconcile_stores(read_audit(spark, data_dir), stage(read_raw(spark, data_dir)))
 
 
 def forecast_error_by_lead(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bias and size of the error of first-written forecasts, by metric and hours of lead."""
+    """How far the audit trail can be trusted where its first write was still a forecast.
+
+    Bias, mean absolute error and root mean squared error against the final value, per metric and hour of lead.
+    """
     return reconciliation.forecast_errors(read_audit(spark, data_dir), stage(read_raw(spark, data_dir)))
 
 
 def revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The history of each hour: one row for each period in which its values stood unchanged."""
+    """When each hour's values changed, for tracing a figure that has moved.
+
+    One row per city, hour and period of validity; resends that changed nothing are only counted.
+    """
     return revisions.value_history(read_raw(spark, data_dir))
 
 
 def load_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each load date was new, revised, resent or late, to judge the overlap of the fetches."""
+    """What fetching the same 31 days again and again brings in.
+
+    One row per load date, splitting its rows into first, revised, unchanged, surplus and unusable ones.
+    """
     return revisions.changes_by_load_date(read_raw(spark, data_dir))
 
 
 def metric_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each city and month, how many of the expected hours have a reading and each metric."""
+    """How complete each city's record is, overall and for every metric.
+
+    One row per city and month from its first reading to its last, empty months included.
+    """
     return stage_by_city(read_raw(spark, data_dir), coverage.monthly_completeness)
 
 
 def missing_hour_gaps(spark: SparkSession, data_dir: str, next_run: date = NEXT_RUN) -> DataFrame:
-    """Each stretch of missing hours, and whether it needs a backfill because the next fetch will miss it."""
+    """The holes in each city's hourly record.
+
+    One row per run of absent hours; ``needs_backfill`` marks those too old for the next daily fetch.
+    """
     return coverage.find_gaps(read_raw(spark, data_dir), next_run)

@@ -52,6 +52,7 @@ def accepted_values(column: str, values: Sequence[str | int]) -> Check:
     return Check("accepted_values", (column,), only_if(is_outside, f"string({column})"))
 
 
+# The declared tests of each model.
 SUITE = {
     STAGING_VIEW: [
         not_null("city"),

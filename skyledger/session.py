@@ -67,6 +67,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def rebalanced(rows: DataFrame, *columns: str) -> DataFrame:
+    """``rows`` in partitions of even size, grouped by ``columns``; as they are where adaptive execution is off."""
+    is_adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true"
+    return rows.hint("rebalance", *columns) if is_adaptive else rows
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks that call them, so executors need no installed package."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -22,7 +22,7 @@ from skyledger.functions.expressions import Sql, as_columns
 from skyledger.functions.times import year_month
 from skyledger.operators.combine import outside
 from skyledger.schemas import INT, STRING, schema, types_of
-from skyledger.session import scratch_path
+from skyledger.session import rebalanced, scratch_path
 from skyledger.sources.files import Folder
 
 MONTH = "record_yyyymm"
@@ -172,7 +172,7 @@ class Table:
         target, partitioning = f"{LOAD_ID}={load_id}/{_ATTEMPT}={secrets.token_hex(8)}", self.layout.partitioning
         rows = self.layout.conform(rows).withColumns(as_columns(**partitioning))
         if not self.layout.hourly:
-            rows = rows.hint("rebalance", *partitioning)
+            rows = rebalanced(rows, *partitioning)
         ordered = rows.sortWithinPartitions(*partitioning, *self.layout.order_by)
         ordered.write.partitionBy(*partitioning).parquet(f"{self.folder.path}/{target}")
         return self._data_folders(target)

@@ -26,7 +26,10 @@ from skyledger.streaming.runner import replay_in_order, stream_input
 
 
 def stream_response_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load responses as they land into two empty stores, and show each hour's first and current version."""
+    """Run ingestion on responses as they land, starting from empty stores.
+
+    Returns one row per city and hour with its first and its current version.
+    """
     warehouse = Warehouse.in_scratch(spark)
     start = partial(start_response_ingest, cities=read_cities(spark, data_dir), warehouse=warehouse)
     replay_in_order(spark, data_dir, "api_responses", "fetched_at", start)
@@ -43,14 +46,20 @@ def stream_response_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the daily mart current as raw versions stream in, taking back the values of revised hours."""
+    """Maintain the daily mart from a stream of raw versions, however late a correction comes.
+
+    Returns the mart, which equals a rebuild.
+    """
     warehouse = Warehouse.in_scratch(spark)
     start_daily_summary(stream_input(spark, data_dir, "raw_weather"), warehouse).awaitTermination()
     return _final(warehouse, DAILY)
 
 
 def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate live messages, store the good ones, quarantine the others, and list each with its status."""
+    """Take in the live feed: good messages become readings and the others are quarantined.
+
+    Returns every message with its status.
+    """
     warehouse = Warehouse.in_scratch(spark)
     _run_feed(warehouse, data_dir, feed.store_readings, feed.quarantine_messages)
     accepted = _final(warehouse, feed.FEED_READINGS).withColumnRenamed("ingested_at", "received_at")
@@ -59,7 +68,10 @@ def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_feed_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert live messages into the table of current readings, where the latest version of an hour wins."""
+    """Keep a table with the newest reading of every hour, from staging plus the live feed.
+
+    Returns the table; ``from_feed`` marks the hours that a message has won.
+    """
     warehouse = Warehouse.in_scratch(spark)
     feed.seed_current(warehouse, stage_by_city(read_raw(spark, data_dir)))
     _run_feed(warehouse, data_dir, feed.upsert_current)
@@ -69,7 +81,10 @@ def stream_feed_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_feed_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add the first live message of each new hour to the audit trail, and return the rows it gained."""
+    """Extend the audit trail from the live feed; only the first message for a new hour gets in.
+
+    Returns the rows that it gained.
+    """
     warehouse, cities = Warehouse.in_scratch(spark), read_cities(spark, data_dir)
     import_audit(warehouse, read_audit(spark, data_dir))
     start = partial(feed.start_feed, cities=cities, warehouse=warehouse, steps=[feed.audit_messages])
@@ -78,7 +93,10 @@ def stream_feed_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_daily_close(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish each day's summary once, at 06:00 UTC the next morning, and set aside later messages."""
+    """Issue final daily figures at 06:00 UTC, for consumers that cannot take corrections.
+
+    Returns the closed days. Messages that miss their day's closing go to a table of their own.
+    """
     warehouse = Warehouse.in_scratch(spark)
     start = partial(start_daily_close, cities=read_cities(spark, data_dir), warehouse=warehouse)
     replay_in_order(spark, data_dir, "reading_feed", "received_at", start)
@@ -86,28 +104,40 @@ def stream_daily_close(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_extreme_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raise, update and withdraw severity alerts from the live feed, and return those standing at the end."""
+    """Warn of extreme days from the live feed without waiting for the day to end.
+
+    Returns the alerts that still stand after all corrections.
+    """
     warehouse = Warehouse.in_scratch(spark)
     _run_feed(warehouse, data_dir, feed.store_readings, alerts.update_extreme_alerts)
     return _final(warehouse, alerts.EXTREME_ALERTS)
 
 
 def stream_rolling_rain_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flash-flood watch on the live feed: sliding 24-hour rain totals above the heavy or extreme threshold."""
+    """Warn from the live feed when any 24 hours, not just a calendar day, bring heavy rain.
+
+    Returns one row per city and window that still passes the threshold after all corrections.
+    """
     warehouse = Warehouse.in_scratch(spark)
     _run_feed(warehouse, data_dir, feed.store_readings, alerts.update_rain_alerts)
     return _final(warehouse, alerts.RAIN_ALERTS).drop("record_date")
 
 
 def stream_feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late live readings arrive, by country and hour of observation."""
+    """How promptly the live feed delivers.
+
+    One row per country and hour of observation, with the messages' delays.
+    """
     warehouse, cities = Warehouse.in_scratch(spark), read_cities(spark, data_dir)
     monitoring.start_lateness(stream_input(spark, data_dir, "reading_feed"), cities, warehouse).awaitTermination()
     return _final(warehouse, monitoring.LATENESS)
 
 
 def stream_feed_silences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The times at which a listed city's feed stayed silent for more than 25 hours, ongoing ones included."""
+    """Notice senders that have gone quiet for over 25 hours, without waiting for them to return.
+
+    One row per silence; ``resumed_at`` is null while it lasts.
+    """
     warehouse = Warehouse.in_scratch(spark)
     start = partial(monitoring.start_silence_watch, cities=read_cities(spark, data_dir), warehouse=warehouse)
     replay_in_order(spark, data_dir, "reading_feed", "received_at", start)

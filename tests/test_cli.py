@@ -97,6 +97,14 @@ def test_repacking_a_month_keeps_its_rows_in_fewer_folders(spark, warehouse, com
     assert len(table.current_folders()) == 3
 
 
+def test_a_query_takes_its_parameters(inputs, command, tmp_path):
+    write_inputs(inputs, raw_weather=[version("2025-01-01", "2026-01-01")])
+    command("--output", tmp_path / "ages", "query", "source_freshness", "check_times=2026-01-02,2026-01-03T03:00+03:00")
+    assert pq.read_table(tmp_path / "ages")["age_hours"].to_pylist() == [24.0, 48.0]
+    with pytest.raises(SystemExit, match="it takes: check_times"):
+        command("query", "source_freshness", "when=now")
+
+
 def test_the_help_describes_every_query(command, capsys):
     with pytest.raises(SystemExit):
         command("query", "--help")
