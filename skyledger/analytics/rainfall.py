@@ -9,7 +9,7 @@ from skyledger.functions.expressions import as_columns, first_match, named, one_
 from skyledger.functions.times import MICROS_PER_HOUR
 from skyledger.marts.daily import IS_RAINY_DAY
 from skyledger.marts.extreme import HEAVY_RAIN_MM
-from skyledger.operators.series import block_window, date_runs, in_time_blocks, number_sessions, value_range
+from skyledger.operators.series import BLOCK_DAYS, block_window, date_runs, in_time_blocks, number_sessions, value_range
 from skyledger.schemas import DAY_KEY, HOUR_KEY, PLACE
 
 ACCUMULATION_HOURS = (1, 3, 6, 24, 72)
@@ -57,7 +57,9 @@ def group_rain_events(staged: DataFrame, max_dry_hours: int = 6) -> DataFrame:
     return number_sessions(parts, ["city"], max_dry_hours).groupBy("city", "session").agg(*of_event).drop("session")
 
 
-def peak_accumulations(staged: DataFrame, window_hours: Sequence[int] = ACCUMULATION_HOURS) -> DataFrame:
+def peak_accumulations(
+    staged: DataFrame, window_hours: Sequence[int] = ACCUMULATION_HOURS, block_days: int = BLOCK_DAYS
+) -> DataFrame:
     """Each city's greatest rainfall in any span of each length that ends at one of its readings.
 
     A span's sum is the difference of two running totals, so its cost does not grow with its length.
@@ -80,7 +82,7 @@ def peak_accumulations(staged: DataFrame, window_hours: Sequence[int] = ACCUMULA
         for hours in window_hours
     }
     return (
-        in_time_blocks(rain, hours_back=max(window_hours))
+        in_time_blocks(rain, hours_back=max(window_hours), block_days=block_days)
         .withColumns(as_columns(**running, may_peak=may_peak))
         .where("is_own AND may_peak")
         .groupBy("city")

@@ -33,9 +33,14 @@ def stage(raw: DataFrame) -> DataFrame:
     return describe_readings(latest_versions(raw))
 
 
-def stage_by_city(raw: DataFrame, then: Transform = lambda staged: staged) -> DataFrame:
-    """``then(stage(raw))`` in a single shuffle, for further work that treats each city on its own."""
-    return per_city(raw, lambda rows: then(stage(rows)))
+def stage_by_city(
+    raw: DataFrame, then: Transform = lambda staged: staged, if_crowded: Transform | None = None
+) -> DataFrame:
+    """``then(stage(raw))`` in a single shuffle, for further work that treats each city on its own.
+
+    ``if_crowded`` may compute the same in smaller pieces, for the cities that are too large for one task.
+    """
+    return per_city(raw, lambda rows: then(stage(rows)), lambda rows: (if_crowded or then)(stage(rows)))
 
 
 def describe_readings(readings: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

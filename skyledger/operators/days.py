@@ -82,5 +82,5 @@ def city_days(readings: DataFrame) -> DataFrame:
 @contextmanager
 def touched_days(load: DataFrame) -> Iterator[TouchedDays]:
     """The days of a load, cached inside the block. One count per date is collected, which the calendar bounds."""
-    with cached(city_days(load)) as rows:
+    with cached(city_days(load), shuffled=True) as rows:
         yield TouchedDays(rows, dict(rows.groupBy("record_date").count().collect()))

@@ -9,8 +9,14 @@ from skyledger.functions.times import MICROS_PER_HOUR, epoch_micros, micros_betw
 
 EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
+# Long blocks need little padding. A crowded city may report far more often than hourly and gets short ones.
+BLOCK_DAYS = 28
+CROWDED_BLOCK_DAYS = 1
 
-def in_time_blocks(readings: DataFrame, hours_back: int = 0, hours_ahead: int = 0, block_days: int = 28) -> DataFrame:
+
+def in_time_blocks(
+    readings: DataFrame, hours_back: int = 0, hours_ahead: int = 0, block_days: int = BLOCK_DAYS
+) -> DataFrame:
     """Cut each city's readings into blocks of time, padded with the neighbours that a window needs to see.
 
     Adds ``instant`` (microseconds), ``block`` and ``is_own``, which is false for the padding. Compute over

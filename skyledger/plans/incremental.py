@@ -73,8 +73,8 @@ def _update_weeks(warehouse: Warehouse, days: TouchedDays) -> None:
         .withColumns(as_columns(is_affected=f"bool_or(follows_fresh) OVER {window(_CITY_WEEK)}"))
         .where("is_affected")
     )
-    with cached(affected):
-        weekly.merge(affected, affected.select(*_CITY_WEEK), weekly.dates_of(affected))
+    with cached(affected, shuffled=True) as weeks:
+        weekly.merge(weeks, weeks.select(*_CITY_WEEK), weekly.dates_of(weeks))
 
 
 def _update_profiles(warehouse: Warehouse, days: TouchedDays) -> None:

@@ -23,7 +23,7 @@ from skyledger.marts.extreme import FLAGS, score_days
 from skyledger.marts.profile import PROFILE
 from skyledger.marts.weekly import WEEKLY
 from skyledger.operators.combine import union_all
-from skyledger.operators.series import block_window, in_time_blocks, value_range
+from skyledger.operators.series import BLOCK_DAYS, block_window, in_time_blocks, value_range
 from skyledger.schemas import DAY_KEY, HOUR_KEY, METRICS, PLACE
 from skyledger.session import materialize
 
@@ -96,7 +96,7 @@ def unknown_codes(staged: DataFrame) -> DataFrame:
     )
 
 
-def suspect_values(staged: DataFrame) -> DataFrame:
+def suspect_values(staged: DataFrame, block_days: int = BLOCK_DAYS) -> DataFrame:
     """One row per reading, metric and failed check: out of 'range', a temperature 'spike', or 'stuck'."""
     in_order = block_window()
 
@@ -110,7 +110,7 @@ def suspect_values(staged: DataFrame) -> DataFrame:
     )
     # A run that is cut off at the edge of the padding is still long enough there to count as stuck.
     judged = (
-        in_time_blocks(staged.select(*HOUR_KEY, *METRICS), STUCK_HOURS - 1, STUCK_HOURS - 1)
+        in_time_blocks(staged.select(*HOUR_KEY, *METRICS), STUCK_HOURS - 1, STUCK_HOURS - 1, block_days)
         .withColumns(as_columns(above_last=rise_over(-1), above_next=rise_over(1), repeats=repeats))
         .withColumns(as_columns(run=f"count_if(repeats IS NOT TRUE) OVER {in_order}"))
         .withColumns(as_columns(run_hours=f"count(*) OVER {window(['city', 'block', 'run'])}"))

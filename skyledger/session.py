@@ -26,6 +26,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
+# A cluster that grows on demand may have hardly any executors at the moment of asking.
+MIN_CLUSTER_CORES = 200
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session tuned for these jobs. Results do not depend on it: any Spark 4 session will do."""
@@ -33,12 +36,18 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def expected_cores(spark: SparkSession) -> int:
+    """How many tasks to expect to run at once."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores if _is_local(spark) else max(cores, MIN_CLUSTER_CORES)
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unused path in the shared folder named by ``spark.checkpoint.dir``."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        if not context.master.startswith("local"):
+        if not _is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="skyledger-"))
         root = context.getCheckpointDir()
@@ -58,8 +67,13 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``rows`` for the actions inside the block; blocks lost with an executor are recomputed."""
+def cached(rows: DataFrame, shuffled: bool = False) -> Iterator[DataFrame]:
+    """Cache ``rows`` for the actions inside the block; blocks lost with an executor are recomputed.
+
+    Adaptive execution leaves a cached result in all its shuffle partitions, however small. Rows that are
+    marked as ``shuffled`` are therefore kept in one partition per core.
+    """
+    rows = rows.coalesce(expected_cores(rows.sparkSession)) if shuffled else rows
     rows.persist()
     try:
         yield rows
@@ -85,3 +99,7 @@ def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
     with ThreadPoolExecutor(len(actions)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from skyledger.functions.expressions import Sql, any_of, as_columns, computed_once, first_match, listed, only_if
 from skyledger.functions.payloads import are_iso_minutes, is_invalid_code, overflows_audit_type, parse_object
 from skyledger.schemas import METRICS, PLACE, RESPONSES
+from skyledger.session import expected_cores
 from skyledger.sources.cities import attach_city
 
 # The service's name for the hourly series behind each column.
@@ -68,7 +69,7 @@ def accepted_readings(checked: DataFrame) -> DataFrame:
 
 
 def _spread_over_idle_cores(responses: DataFrame) -> DataFrame:
-    splits, cores = responses.rdd.getNumPartitions(), responses.sparkSession.sparkContext.defaultParallelism
+    splits, cores = responses.rdd.getNumPartitions(), expected_cores(responses.sparkSession)
     if not 0 < 2 * splits <= cores:
         return responses
     return responses.repartition(min(cores, splits * _TASKS_PER_SPLIT), "response_id")

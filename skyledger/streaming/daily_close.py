@@ -16,7 +16,7 @@ from skyledger.session import cached
 from skyledger.sources.messages import check_messages, message_readings
 from skyledger.sources.tables import Layout, Warehouse
 from skyledger.streaming.feed import MESSAGE_READINGS, round_metrics
-from skyledger.streaming.runner import UNTIL_CAUGHT_UP, Trigger, start_job
+from skyledger.streaming.runner import UNTIL_CAUGHT_UP, Trigger, start_job, state_store_per_core
 
 CLOSING_HOUR_UTC = 6
 
@@ -42,7 +42,8 @@ def start_daily_close(
 
     readings = message_readings(check_messages(messages, cities))
     due = _winners_at_closing(readings).unionByName(readings.where(_IS_LATE))
-    return start_job(due, warehouse, "daily_close", publish, trigger)
+    with state_store_per_core(messages.sparkSession):
+        return start_job(due, warehouse, "daily_close", publish, trigger)
 
 
 def _winners_at_closing(readings: DataFrame) -> DataFrame:

@@ -12,13 +12,14 @@ from skyledger.functions.times import (
     micros_between,
     observed_utc,
 )
+from skyledger.operators.ranking import keep_first
 from skyledger.operators.series import number_sessions
 from skyledger.quality.freshness import WARN_AFTER_HOURS, freshness_status
 from skyledger.schemas import DOUBLE, LONG, STRING, TIMESTAMP, schema
 from skyledger.session import cached
 from skyledger.sources.messages import check_messages, message_readings
 from skyledger.sources.tables import Layout, Warehouse
-from skyledger.streaming.runner import UNTIL_CAUGHT_UP, Trigger, start_job
+from skyledger.streaming.runner import UNTIL_CAUGHT_UP, Trigger, start_job, state_store_per_core
 
 LATENESS = Layout(
     name="feed_lateness",
@@ -65,11 +66,15 @@ def start_lateness(
     statistics = readings.groupBy("country", *named(window_start=clock_hour("recorded_at"))).agg(*figures)
 
     def upsert(changed: DataFrame, _load_id: str) -> None:
-        table = warehouse[LATENESS]
+        table = warehouse[LATENESS].prepare()
         with cached(changed):
-            table.merge(changed, changed.select("country", "window_start"), table.dates_of(changed))
+            if dates := table.dates_of(changed):
+                # Counts only grow, so the greater one marks the newer row.
+                both = table.read(dates).unionByName(changed)
+                table.replace(keep_first(both, LATENESS.order_by, ["message_count DESC"]), dates)
 
-    return start_job(statistics, warehouse, "lateness", upsert, trigger, output_mode="update")
+    with state_store_per_core(messages.sparkSession):
+        return start_job(statistics, warehouse, "lateness", upsert, trigger, output_mode="update")
 
 
 def start_silence_watch(

@@ -5,14 +5,16 @@ job here writes so that such a repeat completes what is missing and doubles noth
 """
 
 import math
-from collections.abc import Callable, Mapping
+import threading
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.functions.expressions import literal
 from skyledger.functions.times import epoch_micros
-from skyledger.session import scratch_path
+from skyledger.session import expected_cores, scratch_path
 from skyledger.sources.files import Folder
 from skyledger.sources.inputs import INPUT_SCHEMAS, input_path, read_input
 from skyledger.sources.tables import Warehouse
@@ -24,6 +26,9 @@ UNTIL_CAUGHT_UP: Trigger = {"availableNow": True}
 
 MAX_BYTES_PER_BATCH = 64 * 2**30
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_changing_partitions = threading.Lock()
+
 
 def stream_input(spark: SparkSession, data_dir: str, table: str, keep_order: bool = False) -> DataFrame:
     """An input table as a stream of its files, with its fixed schema.
@@ -57,6 +62,22 @@ def start_job(
     )
 
 
+@contextmanager
+def state_store_per_core(spark: SparkSession) -> Iterator[None]:
+    """Give a stateful query that first starts inside the block at most one state store per core.
+
+    It would otherwise keep, for good, one per shuffle partition, a number chosen for the whole raw store,
+    and commit every one of them in every batch. A query copies the session's settings when it starts.
+    """
+    with _changing_partitions:
+        usual = spark.conf.get(_SHUFFLE_PARTITIONS)
+        spark.conf.set(_SHUFFLE_PARTITIONS, min(int(usual), expected_cores(spark)))
+        try:
+            yield
+        finally:
+            spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+
+
 def replay_in_order(
     spark: SparkSession, data_dir: str, table: str, arrival: str, start: Callable[[DataFrame], StreamingQuery]
 ) -> None:

@@ -20,6 +20,7 @@ PER_CITY_QUERIES = [
     "load_change_counts",
     "suspect_readings",
     "rain_events",
+    "peak_rain_accumulations",
 ]
 
 

@@ -129,6 +129,18 @@ def test_a_day_closes_at_six_for_good_and_leaves_no_state(warehouse, deliver):
     assert values(warehouse[LATE_READINGS].read(), "message_id") == [3, 4]
 
 
+def test_state_follows_the_cores_and_the_session_keeps_its_setting(spark, deliver):
+    setting, cores = "spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, 10 * cores)
+    try:
+        query = deliver(jobs.watch_lateness, message(1, "2025-03-01T10:00", "2025-03-01 07:00"))
+        assert int(spark.conf.get(setting)) == 10 * cores
+    finally:
+        spark.conf.set(setting, usual)
+    assert query.lastProgress["stateOperators"][0]["numShufflePartitions"] == cores
+
+
 def test_a_silence_is_reported_while_it_lasts(warehouse, deliver):
     columns = ("city", "resumed_at", "silent_hours", "status")
     deliver(jobs.watch_silences, message(1, None, "2025-03-01"), message(2, None, "2025-03-02 02:00", "Unlisted"))
