@@ -73,7 +73,9 @@ def peak_accumulations(
         running[f"count_{hours}"] = f"count(*) OVER {until_then}"
 
     # A peak is first reached where a sum grows, which takes rain or a negative value that drops out of the span.
-    may_peak = f"rain > 0 OR {running['count_0']} = 1 OR min(rain) OVER {block_window(value_range(None, 0))} < 0"
+    # Only a block's first reading cannot tell, as the span before its own may reach beyond the padding.
+    so_far = block_window(value_range(None, 0))
+    may_peak = f"rain > 0 OR min(rain) OVER {so_far} < 0 OR sum(int(is_own)) OVER {so_far} = 1"
     # The least struct is the wettest span, and among equals the earliest.
     spans = {
         f"span_{hours}": struct(

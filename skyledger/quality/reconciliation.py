@@ -9,13 +9,18 @@ from skyledger.functions.exact import exact_difference, exact_mean
 from skyledger.functions.expressions import named, one_row_each, struct
 from skyledger.functions.times import hours_between, observed_utc, year_month
 from skyledger.operators.combine import never_broadcast
+from skyledger.operators.ranking import keep_first
 from skyledger.schemas import HOUR_KEY, METRICS
 
 _MEASURED = struct(**{metric: f"double({metric})" for metric in METRICS}, weather_code="weather_code")
 
 
 def reconcile_stores(audit: DataFrame, staged: DataFrame) -> DataFrame:
-    """Per city and month, the hours that only one store has, that agree and that were revised."""
+    """Per city and month, the hours that only one store has, that agree and that were revised.
+
+    Should an imported trail repeat an hour, its earliest row counts.
+    """
+    first_writes = keep_first(audit, HOUR_KEY, ["ingested_at NULLS LAST", "id"])
     counts = named(
         only_audit="count_if(latest IS NULL)",
         only_raw="count_if(earliest IS NULL)",
@@ -24,7 +29,7 @@ def reconcile_stores(audit: DataFrame, staged: DataFrame) -> DataFrame:
         max_temp_change_c=f"max(abs({exact_difference('earliest.temperature_c', 'latest.temperature_c')}))",
     )
     return (
-        audit.selectExpr(*HOUR_KEY, f"{_MEASURED} AS earliest")
+        first_writes.selectExpr(*HOUR_KEY, f"{_MEASURED} AS earliest")
         .join(staged.selectExpr(*HOUR_KEY, f"{_MEASURED} AS latest"), list(HOUR_KEY), "full")
         .groupBy("city", *named(record_yyyymm=year_month("recorded_at")))
         .agg(*counts)

@@ -62,7 +62,7 @@ class Folder:
         stream = self._file_system.open(path)
         try:
             return json.loads(bytes(stream.readAllBytes()))
-        except json.JSONDecodeError:
+        except (json.JSONDecodeError, UnicodeDecodeError):
             return None
         finally:
             stream.close()

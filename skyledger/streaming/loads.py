@@ -7,6 +7,7 @@ from skyledger.marts.daily import DAILY
 from skyledger.operators.days import touched_days
 from skyledger.plans.incremental import refresh_marts
 from skyledger.plans.ingest import ingest
+from skyledger.plans.rebuild import rebuild_marts
 from skyledger.sources.stores import RAW
 from skyledger.sources.tables import Warehouse
 from skyledger.streaming.runner import UNTIL_CAUGHT_UP, Trigger, start_job
@@ -35,5 +36,7 @@ def start_daily_summary(
         with touched_days(warehouse[RAW].read_load(load_id)) as days:
             refresh_marts(warehouse, days)
 
+    if warehouse[RAW].exists() and not warehouse[DAILY].exists():
+        rebuild_marts(warehouse, warehouse[RAW].read(), derived=[])
     warehouse[DAILY].prepare()
     return start_job(versions, warehouse, "daily_summary", update, trigger)

@@ -1,14 +1,17 @@
-"""Reports on runs of hours, worked out by hand for readings that straddle the blocks they are computed in."""
+"""Reports on runs of hours, for readings that straddle the blocks they are computed in."""
 
+import random
 from datetime import date
 
+import pytest
+
 from skyledger.analytics.interpolation import fill_short_gaps
 from skyledger.analytics.rainfall import group_rain_events, peak_accumulations
 from skyledger.marts.staging import stage
 from skyledger.operators.series import in_time_blocks
 from skyledger.plans.backfill import gap_requests
 from skyledger.quality.findings import suspect_values
-from tests.support import at, frame, values, version
+from tests.support import assert_same_rows, at, by_definition, frame, values, version, write_inputs
 
 BLOCK_START = "2025-02-13"
 
@@ -58,6 +61,11 @@ def test_a_peak_can_end_on_a_dry_hour_when_a_negative_value_drops_out(spark):
     ]
 
 
+def test_a_peak_is_found_when_the_negative_value_lies_beyond_the_padding(spark):
+    rain = around_the_edge(spark, "precipitation_mm", {-100: -10.0, -40: 5.0, 0: 0.0})
+    assert values(peak_accumulations(rain, [72]), "peak_mm", "ended_at") == [(5.0, at(BLOCK_START))]
+
+
 def test_a_rain_event_crosses_midnight_and_ends_after_more_than_six_dry_hours(spark):
     rain = around_the_edge(spark, "precipitation_mm", {-1: 10.0, 2: 0.0, 5: 10.0, 11.5: 20.1})
     assert values(group_rain_events(rain), "started_at", "wet_readings", "total_mm", "peak_at", "is_heavy") == [
@@ -73,3 +81,20 @@ def test_a_long_gap_is_requested_month_by_month_up_to_the_fetch_window(spark, ci
         ("Alba", date(2024, 12, 30), date(2024, 12, 31), 26),
         ("Alba", date(2025, 1, 1), date(2025, 1, 29), 29 * 24),
     ]
+
+
+@pytest.mark.parametrize(
+    ("name", "report"), [("peak_rain_accumulations", peak_accumulations), ("suspect_readings", suspect_values)]
+)
+def test_short_blocks_over_random_series_equal_the_definition(spark, tmp_path, name, report):
+    chance, rows = random.Random(8), []
+    for city in range(300):
+        hour, steps = 0, chance.choice([[1] * 30 + [0.5, 2], [0.5, 1, 5, 30, 70]])
+        for _ in range(chance.choice((4, 40))):
+            hour += chance.choice(steps)
+            rain, temp = chance.choice((0.0, 0.0, 0.0, 1.0, -3.0, None)), chance.choice([5.0] * 20 + [16.0, None])
+            rows.append(version(at(BLOCK_START, hour), city=str(city), precipitation_mm=rain, temperature_c=temp))
+
+    found = report(stage(frame(spark, "raw_weather", rows)), block_days=1)
+
+    assert_same_rows(found.toArrow(), by_definition(name, write_inputs(tmp_path, raw_weather=rows)))
