@@ -20,6 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from skyledger.catalog import QUERIES
 from skyledger.sources.inputs import INPUT_SCHEMAS, input_path
 from skyledger.sources.responses import SERIES
+from skyledger.sources.tables import Table
 from skyledger.sql_definitions import standalone_sql
 
 CITIES = [
@@ -105,6 +106,14 @@ def data_files(folder: str) -> set[Path]:
     return set(Path(folder).rglob("*.parquet"))
 
 
+def assert_files_ordered(table: Table) -> None:
+    paths, order = data_files(table.folder.path), table.layout.order_by
+    assert paths
+    for path in paths:
+        keys = pq.ParquetFile(path).read(list(order))
+        assert keys == keys.sort_by([(name, "ascending") for name in order], null_placement="at_start")
+
+
 def plan_of(rows: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as text:
         rows.explain()

@@ -6,14 +6,16 @@ from decimal import Decimal
 import pyarrow.parquet as pq
 import pytest
 
+from skyledger import cli
 from skyledger.catalog import QUERIES
 from skyledger.cli import CHECK_FAILED, main
 from skyledger.marts.catalog import MARTS
 from skyledger.marts.daily import DAILY
 from skyledger.marts.profile import PROFILE
-from skyledger.sources.inputs import read_cities
+from skyledger.sources.inputs import read_cities, read_responses
 from skyledger.sources.stores import AUDIT, AUDIT_DECIMALS, RAW, SET_ASIDE
-from tests.support import CITIES, at, bag, frame, land, payload, response, values, version, write_inputs
+from skyledger.streaming.feed import CURRENT_READINGS
+from tests.support import CITIES, at, bag, frame, land, message, payload, response, values, version, write_inputs
 
 
 @pytest.fixture
@@ -85,6 +87,33 @@ def test_a_repeated_backfill_loads_only_its_range_and_changes_nothing(warehouse,
     assert values(warehouse[DAILY].read(), "record_date") == [date(2024, 10, 1), date(2024, 10, 2)]
 
 
+def test_streams_that_join_an_existing_store_start_from_its_history(spark, warehouse, inputs, command):
+    warehouse[RAW].append(frame(spark, "raw_weather", [version("2025-01-01")]), "history")
+    live = [message(1, "2025-03-01T10:00", "2025-03-01 07:00")]
+    write_inputs(inputs, cities=CITIES, raw_weather=[version("2025-02-01")], reading_feed=live)
+
+    command("stream", "versions")
+    command("stream", "feed-latest")
+
+    assert values(warehouse[DAILY].read(), "record_month") == [1, 2]
+    assert values(warehouse[CURRENT_READINGS].read(), "message_id") == [None, None, 1]
+
+
+def test_a_fetch_can_ask_for_just_the_failed_cities_or_the_gaps(spark, warehouse, inputs, command, monkeypatch):
+    monkeypatch.setattr(cli, "_utc_now", lambda: at("2025-03-01 08:00"))
+    warehouse[RAW].append(frame(spark, "raw_weather", [version("2024-05-01"), version("2024-05-03")]), "history")
+    write_inputs(inputs, cities=CITIES, api_responses=[response(1, payload(["2025-03-01T08:00"]))])
+
+    for only in ("failed", "gaps"):
+        # A made-up address that fails at once, without any network.
+        command("fetch", "file:///no-such-service", "--only", only, "--connections", 1, "--pause", 0)
+
+    assert values(read_responses(spark, str(inputs)).where("response_id > 1"), "city", "start_date", "end_date") == [
+        ("Alba", date(2024, 5, 1), date(2024, 5, 2)),
+        ("Brem", date(2025, 1, 30), date(2025, 3, 1)),
+    ]
+
+
 def test_repacking_a_month_keeps_its_rows_in_fewer_folders(spark, warehouse, command):
     table = warehouse[RAW]
     for load_id in ("first", "second"):

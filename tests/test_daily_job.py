@@ -6,13 +6,24 @@ from types import SimpleNamespace
 
 import pytest
 
+from skyledger.marts.catalog import MARTS
 from skyledger.plans import daily_job
 from skyledger.plans.daily_job import DailyRun
 from skyledger.plans.queries import daily_run_restart
 from skyledger.plans.rebuild import transform
 from skyledger.sources.inputs import read_raw
 from skyledger.sources.stores import RAW, import_raw
-from tests.support import CITIES, assert_same_rows, by_definition, land, payload, response, version, write_inputs
+from tests.support import (
+    CITIES,
+    assert_files_ordered,
+    assert_same_rows,
+    by_definition,
+    land,
+    payload,
+    response,
+    version,
+    write_inputs,
+)
 
 ACTIONS = ["quarantine_rejected", "insert_into_audit", "append_to_raw", "transform", "record_results"]
 
@@ -94,9 +105,11 @@ def test_a_stop_between_the_stores_loses_and_doubles_nothing(spark, tmp_path):
     assert log == [(date(2025, 3, 1), 1, 1, 2, 5, 3, 1), (date(2025, 3, 2), 2, 0, 4, 9, 5, 3)]
 
 
-def test_an_incremental_run_reports_the_same_as_a_full_one(spark, warehouse, odd_dir):
+def test_an_incremental_run_reports_the_same_as_a_full_one_and_keeps_files_ordered(spark, warehouse, odd_dir):
     import_raw(warehouse, read_raw(spark, odd_dir))
     transform(warehouse)
     run = DailyRun(warehouse, odd_dir, incremental=True, retries=0)
     run.execute()
     assert_same_rows(run.city_report().toArrow(), by_definition("daily_run", odd_dir))
+    for layout in (RAW, *MARTS):
+        assert_files_ordered(warehouse[layout])

@@ -3,14 +3,13 @@
 from datetime import date
 from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 
 from skyledger.session import scratch_path
 from skyledger.sources.files import Folder
 from skyledger.sources.stores import RAW
 from skyledger.sources.tables import MONTH, MissingTableError
-from tests.support import bag, data_files, frame, values, version
+from tests.support import assert_files_ordered, bag, data_files, frame, values, version
 
 JANUARY, FEBRUARY = version("2025-01-31 23:00"), version("2025-02-01 00:00")
 
@@ -41,9 +40,7 @@ def test_rows_come_back_unchanged_split_by_month_and_ordered_in_each_file(table,
 
     assert bag(table.prepare().read()) == bag(written)
     assert set(values(table.scan(), MONTH)) == {None, 202501, 202502}
-    for path in data_files(table.folder.path):
-        keys = pq.ParquetFile(path).read(list(RAW.order_by))
-        assert keys == keys.sort_by([(name, "ascending") for name in RAW.order_by], null_placement="at_start")
+    assert_files_ordered(table)
 
 
 def test_a_repeated_load_adds_only_what_it_lacked(table, rows):
