@@ -13,7 +13,7 @@ from skyledger.plans.ingest import QUARANTINE
 from skyledger.quality import queries as quality
 from skyledger.quality.suite import RESULTS
 from skyledger.sources.stores import AUDIT, RAW, SET_ASIDE
-from skyledger.sources.tables import LOAD_ID, Table, Warehouse
+from skyledger.sources.tables import DAY, LOAD_ID, Table, Warehouse
 from skyledger.streaming import queries as streaming
 from skyledger.streaming.alerts import EXTREME_ALERTS, RAIN_ALERTS
 from skyledger.streaming.daily_close import CLOSED_DAYS, LATE_READINGS
@@ -43,9 +43,9 @@ def stored_tables(warehouse: Warehouse) -> list[Table]:
 def publish_views(warehouse: Warehouse) -> None:
     """Make every stored table, and staging over the raw store, a view of the session under its name.
 
-    Split tables keep their partition columns, so a filter on ``record_yyyymm`` opens only those months.
+    Split tables keep their month column, so a filter on ``record_yyyymm`` opens only those months.
     """
     for table in stored_tables(warehouse):
-        table.scan().drop(LOAD_ID).createOrReplaceTempView(table.layout.name)
+        table.scan().drop(LOAD_ID, DAY).createOrReplaceTempView(table.layout.name)
         if table.layout == RAW:
             publish_staging(table.read())

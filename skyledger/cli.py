@@ -24,7 +24,7 @@ from skyledger.quality.freshness import table_freshness
 from skyledger.quality.layers import count_layers
 from skyledger.quality.suite import record_results
 from skyledger.session import build_session
-from skyledger.sources.inputs import import_cities, read_audit, read_cities, read_raw, read_responses
+from skyledger.sources.inputs import adopt_stores, import_cities, read_audit, read_cities, read_raw, read_responses
 from skyledger.sources.service import WeatherService, window_requests
 from skyledger.sources.stores import AUDIT, RAW, import_audit, import_raw
 from skyledger.sources.tables import Warehouse
@@ -41,6 +41,8 @@ def setup(warehouse: Warehouse, options: Options) -> None:
     """Create the audit trail and the raw store if they are missing."""
     if options.cities:
         import_cities(warehouse.spark, options.cities, options.inputs)
+    if options.adopt:
+        adopt_stores(warehouse, options.adopt, AUDIT, RAW)
     if options.import_from:
         import_audit(warehouse, read_audit(warehouse.spark, options.import_from))
         import_raw(warehouse, read_raw(warehouse.spark, options.import_from))
@@ -179,7 +181,8 @@ def _parser() -> argparse.ArgumentParser:
 
     option = command(setup)
     option("--cities", metavar="CSV", help="make the table of cities from a file with city, country, lat and lon")
-    option("--import-from", metavar="FOLDER", help="start from the audit_weather and raw_weather in it")
+    option("--import-from", metavar="FOLDER", help="start from copies of the audit_weather and raw_weather in it")
+    option("--adopt", metavar="FOLDER", help="start from those tables where they lie; they must not change any more")
 
     option = command(fetch)
     option("url", help="the service's address for hourly readings")

@@ -1,7 +1,7 @@
 """The batch jobs, run over the tables in a data folder.
 
-Each works in a new warehouse in scratch space, into which the stores it starts from are imported, and
-returns what it wrote. The data folder is only read.
+Each works in a new warehouse in scratch space and returns what it wrote. The data folder is only read: the jobs
+that maintain a single store start from a month-split copy of it, and the others adopt both stores where they lie.
 """
 
 from datetime import date, datetime
@@ -24,8 +24,8 @@ from skyledger.plans.landing import outcomes_by_city
 from skyledger.plans.rebuild import model_coverage, rebuild_marts, transform
 from skyledger.plans.recovery import derive_audit_trail, rebuild_from_audit, repair_raw
 from skyledger.schemas import AUDIT_READINGS, DAY_KEY, PLACE, RAW_READINGS
-from skyledger.session import cached, concurrently
-from skyledger.sources.inputs import read_audit, read_cities, read_raw, read_responses
+from skyledger.session import cached
+from skyledger.sources.inputs import adopt_stores, read_audit, read_cities, read_raw, read_responses
 from skyledger.sources.responses import accepted_readings, check_responses
 from skyledger.sources.stores import AUDIT, RAW, WAS_LOADED, import_audit, import_raw
 from skyledger.sources.tables import MONTH, Layout, Warehouse
@@ -139,6 +139,18 @@ def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.city_report()
 
 
+def daily_run_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the morning job on marts that are built already, recomputing only the days that the load touches.
+
+    Returns the same figures as :func:`daily_run`. This is the form to schedule once the history is long.
+    """
+    warehouse = _warehouse_with_stores(spark, data_dir)
+    transform(warehouse)
+    run = DailyRun(warehouse, data_dir, incremental=True, retry_pause_seconds=RETRY_PAUSE_SECONDS)
+    run.execute()
+    return run.city_report()
+
+
 def daily_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill that runs each fetch date in turn and counts the tables after each.
 
@@ -165,12 +177,8 @@ def history_backfill(
 
     Returns the daily rows that were refreshed; ``is_new_day`` marks those that had no reading before.
     """
-    warehouse = Warehouse.in_scratch(spark)
-    concurrently(
-        spark,
-        lambda: _import_stores(warehouse, data_dir),
-        lambda: warehouse[DAILY].replace(daily_from_raw(read_raw(spark, data_dir))),
-    )
+    warehouse = _warehouse_with_stores(spark, data_dir)
+    warehouse[DAILY].replace(daily_from_raw(read_raw(spark, data_dir)))
     return backfill(warehouse, *_landed(spark, data_dir), start_date, end_date)
 
 
@@ -264,14 +272,5 @@ def _landed(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 def _warehouse_with_stores(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = Warehouse.in_scratch(spark)
-    _import_stores(warehouse, data_dir)
+    adopt_stores(warehouse, data_dir, AUDIT, RAW)
     return warehouse
-
-
-def _import_stores(warehouse: Warehouse, data_dir: str) -> None:
-    spark = warehouse.spark
-    concurrently(
-        spark,
-        lambda: import_audit(warehouse, read_audit(spark, data_dir)),
-        lambda: import_raw(warehouse, read_raw(spark, data_dir)),
-    )

@@ -22,6 +22,13 @@ class Folder:
             self._file_system = hadoop.RawLocalFileSystem()
             self._file_system.initialize(uri, settings)
 
+    def exists(self) -> bool:
+        return self._file_system.exists(self._hadoop_path(self.path))
+
+    def address(self, name: str = "") -> str:
+        """The full URI of the folder or of a path inside it, which holds in any working directory."""
+        return self._file_system.makeQualified(self._child(name)).toString()
+
     def matching(self, pattern: str) -> list[str]:
         """The paths, relative to the folder, that match a glob pattern."""
         depth = pattern.count("/") + 1

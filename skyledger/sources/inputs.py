@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger import schemas
 from skyledger.operators.versions import narrowed
+from skyledger.sources.files import Folder
 from skyledger.sources.stores import AUDIT, RAW
-from skyledger.sources.tables import MONTH, Table
+from skyledger.sources.tables import MONTH, Layout, Table, Warehouse
 
 INPUT_SCHEMAS = {
     "cities": schemas.CITIES,
@@ -32,6 +33,19 @@ def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(INPUT_SCHEMAS[table]).parquet(input_path(data_dir, table))
 
 
+def adopt_stores(warehouse: Warehouse, data_dir: str, *stores: Layout) -> None:
+    """Start stores of the warehouse from those of a data folder without copying a row; new rows go to the warehouse."""
+    for layout in stores:
+        if (store := Table(warehouse.spark, data_dir, layout)).exists():
+            addresses = store.addresses()
+        else:
+            files = Folder(warehouse.spark, input_path(data_dir, layout.name))
+            if not files.exists():
+                raise FileNotFoundError(f"There is no table to start from at {files.path}.")
+            addresses = [files.address(month) for month in files.matching(f"{MONTH}=*")] or [files.address()]
+        warehouse[layout].adopt(addresses)
+
+
 def import_cities(spark: SparkSession, csv_path: str, data_dir: str) -> None:
     """Make the table of cities, which must not exist yet, from a CSV file with a header."""
     cities = spark.read.csv(csv_path, schemas.CITIES, header=True, enforceSchema=False, mode="FAILFAST")

@@ -15,7 +15,7 @@ from skyledger.operators.combine import never_broadcast, outside
 from skyledger.operators.ranking import keep_first
 from skyledger.schemas import AUDIT_READINGS, HOUR_KEY, LONG, METRICS, RAW_READINGS, STRING, schema, types_of
 from skyledger.session import concurrently
-from skyledger.sources.tables import LOAD_ID, Layout, Table, Warehouse
+from skyledger.sources.tables import IMPORT_LOAD, LOAD_ID, Layout, Table, Warehouse
 
 RAW = Layout("raw_weather", RAW_READINGS, order_by=HOUR_KEY, split_on="recorded_at", hourly=True)
 
@@ -27,8 +27,6 @@ AUDIT_DECIMALS = types_of(AUDIT_READINGS, "latitude", "longitude", *METRICS)
 # Raw rows that a maintenance job could not use.
 SET_ASIDE = Layout("set_aside_readings", schema(**types_of(RAW_READINGS), reason=STRING), order_by=HOUR_KEY)
 
-IMPORT_LOAD = "import"
-
 # Whether a scanned row came with a load rather than with the import.
 WAS_LOADED = f"{LOAD_ID} != {literal(IMPORT_LOAD)}"
 
@@ -36,12 +34,12 @@ _ID_NOTE = "_ids"
 
 
 def import_raw(warehouse: Warehouse, rows: DataFrame) -> None:
-    """Start the raw store from an existing table, as it is."""
+    """Start the raw store from a copy of an existing table, split by month and otherwise as it is."""
     warehouse[RAW].append_once(rows, IMPORT_LOAD)
 
 
 def import_audit(warehouse: Warehouse, rows: DataFrame) -> None:
-    """Start the audit trail from an existing one, ids included."""
+    """Start the audit trail from a copy of an existing one, ids included."""
     audit = warehouse[AUDIT]
     if audit.folder.read_note(_ID_NOTE):
         raise ValueError("The audit trail has taken loads already; an import now could repeat its hours and ids.")

@@ -7,6 +7,8 @@ Spark writes every load into a new folder, such as
 and the folder counts only once the table's note of current folders names it. So readers never see half a
 write, a failed job leaves the table as it was, and no stored data file is ever changed or deleted. A DataFrame
 that was read from a table keeps showing the rows of that moment. Each table has one writer at a time.
+
+The note may also name Parquet files that lie elsewhere, so an existing history need not be copied to be added to.
 """
 
 import re
@@ -18,7 +20,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from skyledger.functions.expressions import Sql, as_columns
+from skyledger.functions.expressions import Sql, as_columns, listed, literal
 from skyledger.functions.times import year_month
 from skyledger.operators.combine import outside
 from skyledger.schemas import INT, STRING, schema, types_of
@@ -29,9 +31,15 @@ MONTH = "record_yyyymm"
 DAY = "record_day"
 LOAD_ID = "load_id"
 
+# The load of the rows that a table was started from, whether they were copied or adopted.
+IMPORT_LOAD = "import"
+
 _ATTEMPT = "attempt"
 _CURRENT = "_current"
 
+# In a table that is split by day, the day number of a folder that still holds a whole month.
+_ALL_DAYS = "0"
+
 # Dates stand for the whole partitions that hold them, and None for the whole table.
 Dates = Collection[date] | None
 
@@ -40,6 +48,10 @@ class MissingTableError(RuntimeError):
     """No write to the table has finished yet."""
 
 
+class ConcurrentWriteError(RuntimeError):
+    """Another job changed the table during a write, which therefore did not count."""
+
+
 def month_number(day: date) -> int:
     return day.year * 100 + day.month
 
@@ -79,6 +91,11 @@ class Layout:
         month = f"{MONTH}={month_number(day)}"
         return f"{month}/{DAY}={day.day}" if self.by_day else month
 
+    def in_partitions_of(self, dates: Collection[date]) -> Sql:
+        """Whether a scanned row belongs to a partition that holds one of ``dates``; never null."""
+        column, values = (f"date({self.split_on})", dates) if self.by_day else (MONTH, map(month_number, dates))
+        return f"(({column} IN ({listed(map(literal, sorted(set(values))))})) IS TRUE)" if dates else "false"
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """The declared columns of ``rows``, in the declared order and types."""
         casts = [f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in self.schema]
@@ -99,9 +116,22 @@ class Table:
     def prepare(self) -> "Table":
         """Create the table, empty, if it is missing; stored rows stay."""
         if not self.exists():
-            self._switch_folders(added=[])
+            self._switch_folders([], [])
         return self
 
+    def adopt(self, addresses: Sequence[str]) -> None:
+        """Start an empty table from Parquet files or folders where they lie, given by their full URIs.
+
+        They are only ever read, and must stay as they are. One that is not a month's folder is opened by
+        every read, until the first rewrite of a partition takes all its rows into the table's own folders.
+        """
+        if not all(map(_is_adopted, addresses)):
+            raise ValueError(f"Only full URIs can be adopted, not {addresses!r}.")
+        if not (current := self.current_folders()):
+            self._switch_folders(current, addresses)
+        elif not set(addresses) <= set(current):
+            raise ValueError(f"{self.folder.path} has rows already, which adopted ones could repeat.")
+
     def read(self, dates: Dates = None) -> DataFrame:
         """The declared columns of the whole table, or of some partitions without listing the others."""
         return self.scan(dates).drop(LOAD_ID, *self.layout.partitioning)
@@ -110,7 +140,8 @@ class Table:
         """Like :meth:`read`, with the id of the load that wrote each row and the partition columns."""
         if not self.exists():
             raise MissingTableError(f"{self.folder.path} has not been written; run its job first.")
-        return self._load(self.current_folders(dates))
+        rows = self._load(self.current_folders(dates))
+        return rows.where(self.layout.in_partitions_of(dates)) if self._wider_folders(dates) else rows
 
     def read_load(self, load_id: str) -> DataFrame:
         """The rows that one load appended."""
@@ -126,20 +157,33 @@ class Table:
 
     def append(self, rows: DataFrame, load_id: str) -> DataFrame:
         """Add rows and return them as stored, with the partition columns."""
+        before = self.current_folders()
         added = self._write(rows, load_id)
-        self._switch_folders(added)
+        self._switch_folders(before, added)
         return self._load(added).drop(LOAD_ID)
 
     def append_once(self, rows: DataFrame, load_id: str) -> None:
         """Append a load exactly once: repeating it adds only rows that the load did not have before."""
+        before = self.current_folders()
         if self._folders_of_load(load_id):
             rows = self.layout.conform(rows).exceptAll(self.read_load(load_id))
-        self._switch_folders(self._write(rows, load_id))
+        self._switch_folders(before, self._write(rows, load_id))
 
     def replace(self, rows: DataFrame, dates: Dates = None) -> None:
         """Make ``rows``, which may be derived from this table, the content of all or some of its partitions."""
-        superseded = self.current_folders(dates)
-        self._switch_folders(self._write(rows, "rewrite"), superseded)
+        before, superseded = self.current_folders(), self.current_folders(dates)
+        if wider := self._wider_folders(dates):
+            others = self._load(wider).where(f"NOT {self.layout.in_partitions_of(dates)}")
+            rows = self.layout.conform(rows).union(self.layout.conform(others))
+        self._switch_folders(before, self._write(rows, "rewrite"), superseded)
+
+    def replace_by_month(self, rows: DataFrame) -> None:
+        """Replace a table that is split by day, but leave each month in one folder until a day of it is rewritten.
+
+        A long history then starts out in large files, and only the months that change pay for small ones.
+        """
+        before = self.current_folders()
+        self._switch_folders(before, self._write(rows, "rewrite", **{DAY: _ALL_DAYS}), superseded=before)
 
     def merge(self, rows: DataFrame, scope: DataFrame, dates: Dates = None) -> None:
         """Replace the stored rows that match a row of ``scope`` by ``rows``, rewriting only ``dates``.
@@ -152,24 +196,38 @@ class Table:
             self.replace(outside(self.read(dates), scope).unionByName(self.layout.conform(rows)), dates)
 
     def current_folders(self, dates: Dates = None) -> list[str]:
-        """The folders, relative to the table's own, that hold all or some of its partitions now."""
+        """The folders that hold all or some partitions now: relative to the table's own, unless adopted."""
         folders = self.folder.read_note(_CURRENT).get("folders", [])
         if dates is None:
             return folders
-        partitions = tuple({self.layout.partition_of(day) for day in dates})
-        return [name for name in folders if name.endswith(partitions)]
+        whole_months = {f"{MONTH}={month_number(day)}/{DAY}={_ALL_DAYS}" for day in dates}
+        endings = (*set(map(self.layout.partition_of, dates)), *whole_months)
+        return [name for name in folders if name.endswith(endings) or (dates and f"/{MONTH}=" not in name)]
+
+    def addresses(self) -> list[str]:
+        """The full URIs of the current folders, for another table to adopt."""
+        root = self.folder.address()
+        return [name if _is_adopted(name) else f"{root}/{name}" for name in self.current_folders()]
 
     def superseded_folders(self) -> list[str]:
         """The folders that replaced and abandoned writes have left, for a retention job to remove."""
         return sorted(set(self._data_folders(f"{LOAD_ID}=*/{_ATTEMPT}=*")).difference(self.current_folders()))
 
     def _folders_of_load(self, load_id: str) -> list[str]:
-        return [name for name in self.current_folders() if name.startswith(f"{LOAD_ID}={load_id}/")]
+        return [name for name in self.current_folders() if _load_of(name) == load_id]
 
-    def _write(self, rows: DataFrame, load_id: str) -> list[str]:
+    def _wider_folders(self, dates: Dates) -> list[str]:
+        """Those of the folders for ``dates`` that hold other partitions as well."""
+        if dates is None:
+            return []
+        partitions = tuple(set(map(self.layout.partition_of, dates)))
+        return [name for name in self.current_folders(dates) if not name.endswith(partitions)]
+
+    def _write(self, rows: DataFrame, load_id: str, **fixed_partitions: Sql) -> list[str]:
         if not re.fullmatch(r"[\w.-]+", load_id, re.ASCII):
             raise ValueError(f"A load id names a folder, so it cannot be {load_id!r}.")
-        target, partitioning = f"{LOAD_ID}={load_id}/{_ATTEMPT}={secrets.token_hex(8)}", self.layout.partitioning
+        target = f"{LOAD_ID}={load_id}/{_ATTEMPT}={secrets.token_hex(8)}"
+        partitioning = {name: fixed_partitions.get(name, value) for name, value in self.layout.partitioning.items()}
         rows = self.layout.conform(rows).withColumns(as_columns(**partitioning))
         if not self.layout.hourly:
             rows = rebalanced(rows, *partitioning)
@@ -180,11 +238,25 @@ class Table:
     def _data_folders(self, target: str) -> list[str]:
         return self.folder.matching("/".join([target, *[f"{name}=*" for name in self.layout.partitioning]]))
 
-    def _switch_folders(self, added: Sequence[str], superseded: Sequence[str] = ()) -> None:
-        folders = sorted(set(self.current_folders()).difference(superseded).union(added))
+    def _switch_folders(self, before: list[str], added: Sequence[str], superseded: Sequence[str] = ()) -> None:
+        """Finish a write that began when the table had the folders ``before``.
+
+        This catches jobs whose writes overlap. It is no lock: two that finish in the same instant both pass.
+        """
+        if self.current_folders() != before:
+            raise ConcurrentWriteError(f"Another job has written to {self.folder.path}; repeat this one after it.")
+        folders = sorted(set(before).difference(superseded).union(added))
         self.folder.write_note(_CURRENT, {"schema": self.layout.schema.simpleString(), "folders": folders})
 
     def _load(self, folders: Collection[str]) -> DataFrame:
+        rows = self._load_own([name for name in folders if not _is_adopted(name)])
+        if adopted := list(filter(_is_adopted, folders)):
+            files = self.spark.read.schema(self.layout.schema).parquet(*adopted, recursiveFileLookup=True)
+            placed = as_columns(**{LOAD_ID: literal(IMPORT_LOAD)}, **self.layout.partitioning)
+            rows = rows.unionByName(files.withColumns(placed))
+        return rows
+
+    def _load_own(self, folders: Collection[str]) -> DataFrame:
         in_path = {LOAD_ID: STRING, _ATTEMPT: STRING, **dict.fromkeys(self.layout.partitioning, INT)}
         stored = schema(**types_of(self.layout.schema), **in_path)
         if not folders:
@@ -219,3 +291,11 @@ class Warehouse:
         table = self[layout]
         table.replace(rows)
         return table.read()
+
+
+def _is_adopted(folder: str) -> bool:
+    return ":/" in folder
+
+
+def _load_of(folder: str) -> str:
+    return IMPORT_LOAD if _is_adopted(folder) else folder.split("/")[0].removeprefix(f"{LOAD_ID}=")

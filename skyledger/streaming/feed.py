@@ -1,6 +1,7 @@
 """The live feed job: each batch of messages is parsed once and handed to a list of steps."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -20,9 +21,9 @@ Step = Callable[[Warehouse, DataFrame, str], None]
 
 MESSAGE_READINGS = schema(message_id=LONG, **{**types_of(RAW_READINGS), **dict.fromkeys(METRICS, DOUBLE)})
 
-# A folder per day inside each month lets the alert steps read only the few days that a batch touches.
+# A folder per day inside each month lets a step read and rewrite only the few days that a batch touches.
 FEED_READINGS = Layout("feed_readings", MESSAGE_READINGS, HOUR_KEY, split_on="recorded_at", by_day=True, hourly=True)
-CURRENT_READINGS = Layout("current_readings", MESSAGE_READINGS, HOUR_KEY, split_on="recorded_at", hourly=True)
+CURRENT_READINGS = replace(FEED_READINGS, name="current_readings")
 FEED_QUARANTINE = Layout("feed_quarantine", schema(**types_of(FEED), reason=STRING), order_by=("message_id",))
 
 
@@ -65,7 +66,8 @@ def audit_messages(warehouse: Warehouse, checked: DataFrame, load_id: str) -> No
 def upsert_current(warehouse: Warehouse, checked: DataFrame, _load_id: str) -> None:
     """Step: let each hour's messages compete with its row in the table of current readings.
 
-    Only the touched months are rewritten, and of those only the touched days pass through a shuffle.
+    The first batch to touch a month splits it by date. From then on only the touched dates are rewritten, and of
+    those only the touched cities pass through a shuffle.
     """
     current, readings = warehouse[CURRENT_READINGS].prepare(), round_metrics(message_readings(checked))
     with touched_days(readings) as days:
@@ -75,8 +77,8 @@ def upsert_current(warehouse: Warehouse, checked: DataFrame, _load_id: str) -> N
 
 
 def seed_current(warehouse: Warehouse, staged: DataFrame) -> None:
-    """Start the table of current readings from staging; these rows have no message id."""
-    warehouse[CURRENT_READINGS].replace(staged.selectExpr("*", "NULL AS message_id"))
+    """Start the table of current readings from staging, split by month; these rows have no message id."""
+    warehouse[CURRENT_READINGS].replace_by_month(staged.selectExpr("*", "NULL AS message_id"))
 
 
 def last_received(readings: DataFrame) -> DataFrame:

@@ -16,8 +16,8 @@ from skyledger.marts.staging import stage_by_city
 from skyledger.operators.combine import never_broadcast, union_all
 from skyledger.operators.versions import merge_versions
 from skyledger.schemas import HOUR_KEY, PLACE, RAW_READINGS, READING_VALUES
-from skyledger.sources.inputs import read_audit, read_cities, read_raw
-from skyledger.sources.stores import AUDIT, RAW, WAS_LOADED, import_audit
+from skyledger.sources.inputs import adopt_stores, read_cities, read_raw
+from skyledger.sources.stores import AUDIT, RAW, WAS_LOADED
 from skyledger.sources.tables import Layout, Warehouse
 from skyledger.streaming import alerts, feed, monitoring
 from skyledger.streaming.daily_close import CLOSED_DAYS, start_daily_close
@@ -86,7 +86,7 @@ def stream_feed_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns the rows that it gained.
     """
     warehouse, cities = Warehouse.in_scratch(spark), read_cities(spark, data_dir)
-    import_audit(warehouse, read_audit(spark, data_dir))
+    adopt_stores(warehouse, data_dir, AUDIT)
     start = partial(feed.start_feed, cities=cities, warehouse=warehouse, steps=[feed.audit_messages])
     replay_in_order(spark, data_dir, "reading_feed", "received_at", start)
     return warehouse[AUDIT].scan().where(WAS_LOADED).selectExpr("source_id AS message_id", *RAW_READINGS.names)

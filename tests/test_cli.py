@@ -55,10 +55,11 @@ def test_a_first_run_without_good_responses_then_one_more_for_a_late_one(warehou
     assert set(pq.read_table(tmp_path / "failed")["model"].to_pylist()) == {DAILY.name, PROFILE.name, "weekly_trends"}
 
 
-def test_repair_and_compaction_can_be_repeated(warehouse, inputs, command, capsys):
+@pytest.mark.parametrize("start", ["--import-from", "--adopt"])
+def test_repair_and_compaction_can_be_repeated(warehouse, inputs, command, capsys, start):
     lost = {**version("2025-01-02", None), **dict.fromkeys(AUDIT_DECIMALS, Decimal(7)), "id": 1}
     stored = [version("2025-01-01", "2025-01-02", temperature_c=1.0), version("2025-01-01"), version(None)]
-    command("setup", "--import-from", write_inputs(inputs, audit_weather=[lost], raw_weather=stored))
+    command("setup", start, write_inputs(inputs, audit_weather=[lost], raw_weather=stored))
 
     for _ in range(2):
         command("repair")
@@ -71,7 +72,9 @@ def test_repair_and_compaction_can_be_repeated(warehouse, inputs, command, capsy
 
     capsys.readouterr()
     command("superseded")
-    assert "raw_weather/load_id=import/" in capsys.readouterr().out
+    listed = capsys.readouterr().out
+    assert ("raw_weather/load_id=import/" in listed) == (start == "--import-from")
+    assert str(inputs) not in listed
 
 
 def test_a_repeated_backfill_loads_only_its_range_and_changes_nothing(warehouse, inputs, command):

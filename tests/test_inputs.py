@@ -1,6 +1,8 @@
 """Queries give the same rows however the raw table is laid out."""
 
 import re
+from itertools import product
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -14,12 +16,14 @@ from skyledger.sources.inputs import input_path, read_raw
 from skyledger.sources.stores import import_raw
 from skyledger.sources.tables import MONTH, Warehouse, month_number
 from tests.odd_tables import odd_tables
-from tests.support import as_arrow, assert_same_rows, by_definition, plan_of, run_queries
+from tests.support import as_arrow, assert_same_rows, by_definition, land, plan_of, run_queries
 
 CASES = [
     ("month_folders", "rolling_window_extract"),
     ("month_folders", "daily_summary_incremental"),
     ("month_folders", "stream_daily_summary"),
+    ("month_folders", "history_backfill"),
+    ("warehouse", "ingest_run"),
     ("warehouse", "first_version_readings"),
     ("warehouse", "raw_compaction"),
     ("warehouse", "local_percentile_extremes"),
@@ -36,6 +40,8 @@ def folders(spark, odd_dir, tmp_path_factory):
     warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("installation")))
     import_raw(warehouse, read_raw(spark, odd_dir))
     rebuild_marts(warehouse, read_raw(spark, odd_dir), derived=[])
+    for folder, name in product([month_folders, warehouse.root], ["cities", "api_responses", "audit_weather"]):
+        land(Path(folder), name, odd_tables()[name])
     return {"month_folders": month_folders, "warehouse": warehouse.root}
 
 

@@ -1,5 +1,6 @@
 """Stored tables: their layout on disk, and what a stop in the middle of a write leaves behind."""
 
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
@@ -7,9 +8,10 @@ import pytest
 
 from skyledger.session import scratch_path
 from skyledger.sources.files import Folder
-from skyledger.sources.stores import RAW
-from skyledger.sources.tables import MONTH, MissingTableError
-from tests.support import assert_files_ordered, bag, data_files, frame, values, version
+from skyledger.sources.inputs import adopt_stores, read_raw
+from skyledger.sources.stores import RAW, import_raw
+from skyledger.sources.tables import MONTH, ConcurrentWriteError, MissingTableError, Warehouse
+from tests.support import assert_files_ordered, bag, data_files, frame, values, version, write_inputs
 
 JANUARY, FEBRUARY = version("2025-01-31 23:00"), version("2025-02-01 00:00")
 
@@ -84,6 +86,79 @@ def test_a_merge_updates_and_removes_rows_in_scope_and_leaves_other_months_alone
     assert table.current_folders([date(2025, 1, 1)]) == january
 
 
+def test_adopted_files_are_read_where_they_lie_and_only_once(spark, warehouse, table, rows, tmp_path):
+    history = [JANUARY, FEBRUARY, FEBRUARY, version(None)]
+    data_dir = write_inputs(tmp_path / "old history", raw_weather=history)
+    for _ in range(2):
+        adopt_stores(warehouse, data_dir, RAW)
+    import_raw(warehouse, read_raw(spark, data_dir))
+    assert data_files(warehouse.root) == set()
+
+    table.append(rows(JANUARY), "new")
+
+    assert bag(table.read()) == bag(rows(*history, JANUARY))
+    assert values(table.scan([date(2025, 1, 9)]), "load_id", MONTH) == [("import", 202501), ("new", 202501)]
+    assert table.read([]).collect() == []
+
+
+def test_rewriting_one_month_of_adopted_files_keeps_the_others_and_the_files(warehouse, table, rows, tmp_path):
+    data_dir = write_inputs(tmp_path / "history", raw_weather=[JANUARY, FEBRUARY, version(None)])
+    contents = {path: path.read_bytes() for path in data_files(data_dir) if path.is_file()}
+    adopt_stores(warehouse, data_dir, RAW)
+
+    table.replace(rows(version("2025-02-09")), [date(2025, 2, 1)])
+
+    assert bag(table.read()) == bag(rows(JANUARY, version("2025-02-09"), version(None)))
+    assert len(table.current_folders([date(2025, 1, 1)])) == 1
+    assert table.superseded_folders() == []
+    assert {path: path.read_bytes() for path in contents} == contents
+
+
+def test_of_an_adopted_warehouse_only_the_wanted_months_are_opened(spark, warehouse, table, rows):
+    table.append(rows(JANUARY, FEBRUARY), "first")
+    trial = Warehouse.in_scratch(spark)
+    adopt_stores(trial, warehouse.root, RAW)
+
+    trial[RAW].replace(rows(), [date(2025, 2, 1)])
+
+    assert trial[RAW].read().inputFiles() == table.read([date(2025, 1, 1)]).inputFiles()
+    assert bag(table.read()) == bag(rows(JANUARY, FEBRUARY))
+
+
+def test_adoption_needs_an_empty_table_and_files_that_exist(warehouse, table, rows, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        adopt_stores(warehouse, str(tmp_path / "nowhere"), RAW)
+    table.append(rows(JANUARY), "first")
+    with pytest.raises(ValueError, match="has rows already"):
+        adopt_stores(warehouse, write_inputs(tmp_path / "history", raw_weather=[JANUARY]), RAW)
+
+
+def test_a_whole_month_is_split_by_its_first_rewrite_and_later_ones_touch_single_days(warehouse, rows):
+    table, tenth = warehouse[replace(RAW, by_day=True)], version("2025-02-10")
+    table.replace_by_month(rows(JANUARY, FEBRUARY, tenth))
+    assert len(table.current_folders()) == 2
+    assert bag(table.read([date(2025, 2, 10)])) == bag(rows(tenth))
+
+    for code, folders_written in [(1, 2), (2, 1)]:
+        before = table.current_folders()
+        table.replace(rows({**tenth, "weather_code": code}), [date(2025, 2, 10)])
+        assert bag(table.read()) == bag(rows(JANUARY, FEBRUARY, {**tenth, "weather_code": code}))
+        assert len(set(table.current_folders()).difference(before)) == folders_written
+
+
+def test_of_two_overlapping_writes_the_one_that_ends_later_does_not_count(warehouse, table, rows, monkeypatch):
+    write = table._write
+
+    def write_while_another_job_finishes(*arguments):
+        warehouse[RAW].replace(rows(JANUARY))
+        return write(*arguments)
+
+    monkeypatch.setattr(table, "_write", write_while_another_job_finishes)
+    with pytest.raises(ConcurrentWriteError):
+        table.replace(rows(FEBRUARY))
+    assert values(table.scan(), MONTH) == [202501]
+
+
 def test_a_load_id_cannot_lead_out_of_the_table(table, rows):
     with pytest.raises(ValueError, match="load id"):
         table.append(rows(JANUARY), "../elsewhere")
