@@ -1,7 +1,5 @@
 """The reports, computed from the tables in a data folder."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.analytics import baselines, climate, geography, interpolation, rainfall, risk, sketches
@@ -9,7 +7,6 @@ from skyledger.marts.daily import read_daily
 from skyledger.marts.extreme import find_extreme_days
 from skyledger.marts.staging import stage_by_city
 from skyledger.marts.weekly import trend_weeks
-from skyledger.operators.series import CROWDED_BLOCK_DAYS
 from skyledger.sources.inputs import read_cities, read_raw
 
 
@@ -141,8 +138,8 @@ def rain_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def peak_rain_accumulations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The worst downpour that each city's drains have faced, over 1, 3, 6, 24 and 72 hours."""
-    in_short_blocks = partial(rainfall.peak_accumulations, block_days=CROWDED_BLOCK_DAYS)
-    return stage_by_city(read_raw(spark, data_dir, "precipitation_mm"), rainfall.peak_accumulations, in_short_blocks)
+    raw = read_raw(spark, data_dir, "precipitation_mm")
+    return stage_by_city(raw, rainfall.peak_accumulations, rainfall.crowded_peak_accumulations)
 
 
 def nearest_cities(spark: SparkSession, data_dir: str) -> DataFrame:

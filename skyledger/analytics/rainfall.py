@@ -1,19 +1,33 @@
 """Rain beyond calendar days: spells, events and the greatest accumulations."""
 
 from collections.abc import Sequence
+from functools import partial
+from itertools import product
 
 from pyspark.sql import DataFrame
 
 from skyledger.functions.exact import SCALE, exact_sum, thousandths
-from skyledger.functions.expressions import as_columns, first_match, named, one_row_each, struct, window
-from skyledger.functions.times import MICROS_PER_HOUR
+from skyledger.functions.expressions import Sql, as_columns, first_match, listed, named, one_row_each, struct, window
+from skyledger.functions.times import MICROS_PER_HOUR, MICROS_PER_SECOND, clock_second
 from skyledger.marts.daily import IS_RAINY_DAY
 from skyledger.marts.extreme import HEAVY_RAIN_MM
-from skyledger.operators.series import BLOCK_DAYS, block_window, date_runs, in_time_blocks, number_sessions, value_range
+from skyledger.operators.combine import union_all
+from skyledger.operators.series import (
+    BLOCK_DAYS,
+    block_window,
+    date_runs,
+    in_lanes,
+    in_time_blocks,
+    number_sessions,
+    value_range,
+)
 from skyledger.schemas import DAY_KEY, HOUR_KEY, PLACE
 
 ACCUMULATION_HOURS = (1, 3, 6, 24, 72)
 
+_SUMMED = ("rain", "readings")
+_SO_FAR = block_window(value_range(None, 0))
+
 
 def spell_statistics(daily: DataFrame) -> DataFrame:
     """Per city, the number and lengths of its runs of wet and of dry dates; unknown rain ends a run."""
@@ -60,35 +74,70 @@ def group_rain_events(staged: DataFrame, max_dry_hours: int = 6) -> DataFrame:
 def peak_accumulations(
     staged: DataFrame, window_hours: Sequence[int] = ACCUMULATION_HOURS, block_days: int = BLOCK_DAYS
 ) -> DataFrame:
-    """Each city's greatest rainfall in any span of each length that ends at one of its readings.
+    """Each city's greatest rainfall in any span of each length that ends at one of its readings."""
+    # A peak is first reached where a sum grows, which takes rain or a negative value that drops out of the span.
+    # Only a block's first reading cannot tell, as the span before its own may reach beyond the padding.
+    may_peak = f"rain > 0 OR min(rain) OVER {_SO_FAR} < 0 OR sum(int(is_own)) OVER {_SO_FAR} = 1"
+    blocks = in_time_blocks(_measured_rain(staged), hours_back=max(window_hours), block_days=block_days)
+    spans = _with_span_totals(blocks, window_hours, may_peak=may_peak)
+    return _wettest_spans(spans.where("is_own AND may_peak"), window_hours)
+
+
+def crowded_peak_accumulations(
+    staged: DataFrame, window_hours: Sequence[int] = ACCUMULATION_HOURS, block_days: int = BLOCK_DAYS
+) -> DataFrame:
+    """:func:`peak_accumulations` for cities that may have any number of readings in an hour.
 
-    A span's sum is the difference of two running totals, so its cost does not grow with its length.
+    Spans are first summed over whole seconds. Such a sum is wrong only in the two seconds at which a reading's
+    span starts and ends, and these share a lane. There, each second's total enters negated beside its readings,
+    so the lane's own sum over the span is exactly the correction.
     """
+    rain, totals = _measured_rain(staged), [f"{column}_{hours}" for column, hours in product(_SUMMED, window_hours)]
+    in_blocks = partial(in_time_blocks, hours_back=max(window_hours), block_days=block_days)
+    seconds = rain.groupBy("city", *named(recorded_at=clock_second("recorded_at"))).agg(
+        *named(rain="sum(rain)", readings="sum(readings)")
+    )
+    negated_seconds = (
+        _with_span_totals(in_blocks(seconds), window_hours)
+        .where("is_own")
+        .select(*HOUR_KEY, *named(rain="-rain", readings="-readings", rough=f"struct({listed(totals)})"))
+    )
+    lanes = in_lanes(in_blocks(union_all([rain, negated_seconds])), lane_micros=MICROS_PER_SECOND)
+    spans = (
+        _with_span_totals(lanes, window_hours, rough=f"last(rough) IGNORE NULLS OVER {_SO_FAR}")
+        .where("is_own AND readings > 0")
+        .withColumns(as_columns(**{name: f"rough.{name} + {name}" for name in totals}))
+    )
+    return _wettest_spans(spans, window_hours)
+
+
+def _measured_rain(staged: DataFrame) -> DataFrame:
     measured = staged.where("precipitation_mm IS NOT NULL")
-    rain = measured.selectExpr(*HOUR_KEY, f"{thousandths('precipitation_mm')} AS rain")
-    running = {}
-    for hours in (0, *window_hours):
+    return measured.select(*HOUR_KEY, *named(rain=thousandths("precipitation_mm"), readings="1L"))
+
+
+def _with_span_totals(blocks: DataFrame, window_hours: Sequence[int], **in_same_pass: Sql) -> DataFrame:
+    """Add the rain and the readings in the span of each length that ends at a row, such as ``rain_24``.
+
+    Each is the difference of two running totals, so its cost does not grow with the length.
+    """
+    running, totals = {}, {}
+    for column, hours in product(_SUMMED, (0, *window_hours)):
         until_then = block_window(value_range(None, -hours * MICROS_PER_HOUR))
-        running[f"rain_{hours}"] = f"coalesce(sum(rain) OVER {until_then}, 0)"
-        running[f"count_{hours}"] = f"count(*) OVER {until_then}"
+        running[f"{column}_until_{hours}"] = f"coalesce(sum({column}) OVER {until_then}, 0)"
+        totals[f"{column}_{hours}"] = f"{column}_until_0 - {column}_until_{hours}"
+    return blocks.withColumns(as_columns(**running, **in_same_pass)).withColumns(as_columns(**totals))
 
-    # A peak is first reached where a sum grows, which takes rain or a negative value that drops out of the span.
-    # Only a block's first reading cannot tell, as the span before its own may reach beyond the padding.
-    so_far = block_window(value_range(None, 0))
-    may_peak = f"rain > 0 OR min(rain) OVER {so_far} < 0 OR sum(int(is_own)) OVER {so_far} = 1"
+
+def _wettest_spans(spans: DataFrame, window_hours: Sequence[int]) -> DataFrame:
     # The least struct is the wettest span, and among equals the earliest.
-    spans = {
-        f"span_{hours}": struct(
-            merit=f"rain_{hours} - rain_0", ended_at="recorded_at", readings=f"count_0 - count_{hours}"
-        )
+    ranked = {
+        f"span_{hours}": struct(merit=f"-rain_{hours}", ended_at="recorded_at", readings=f"readings_{hours}")
         for hours in window_hours
     }
     return (
-        in_time_blocks(rain, hours_back=max(window_hours), block_days=block_days)
-        .withColumns(as_columns(**running, may_peak=may_peak))
-        .where("is_own AND may_peak")
-        .groupBy("city")
-        .agg(*named(**{name: f"min({span})" for name, span in spans.items()}))
+        spans.groupBy("city")
+        .agg(*named(**{name: f"min({span})" for name, span in ranked.items()}))
         .selectExpr("city", one_row_each("window_hours", {hours: {"peak": f"span_{hours}"} for hours in window_hours}))
         .selectExpr("city", "window_hours", f"-peak.merit / {SCALE} AS peak_mm", "peak.ended_at", "peak.readings")
     )

@@ -54,6 +54,11 @@ def clock_hour(moment: Sql) -> Sql:
     return add_hours(f"date({moment})", f"hour({moment})")
 
 
+def clock_second(moment: Sql) -> Sql:
+    """The start of the second that holds ``moment``."""
+    return f"({moment} - INTERVAL '0.000001' SECOND * pmod({epoch_micros(moment)}, {MICROS_PER_SECOND}))"
+
+
 def observed_utc(recorded_at: Sql) -> Sql:
     """An observation time on the UTC clock that load times use."""
     return add_hours(recorded_at, -OBSERVATION_UTC_OFFSET_HOURS)

@@ -1,8 +1,9 @@
 """Forecasting each city's next day from its own recent days.
 
 Features are relative to the city's recent weather, so one model serves all cities, new ones included. Both
-models learn only from days before a split date and are applied to the days from then on. Features are
-clipped, since the marts keep implausible values that would otherwise dominate the fit.
+models learn only from days before a split date and are applied to the days from then on. Without a split date
+they learn from all days and look ahead from each city's last. Features are clipped, since the marts keep
+implausible values that would otherwise dominate the fit.
 """
 
 from collections.abc import Sequence
@@ -13,11 +14,11 @@ from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.expressions import Sql, as_columns, listed, literal, named
+from skyledger.functions.expressions import Sql, as_columns, listed, literal, named, window
 from skyledger.marts.extreme import FLAGS, score_days
 from skyledger.models.features import days_later, trailing_mean
 from skyledger.schemas import DAY_KEY, PLACE
-from skyledger.session import materialize
+from skyledger.session import concurrently, materialize
 
 MAX_DAILY_SWING_C = 6
 
@@ -25,7 +26,17 @@ MAX_DAILY_SWING_C = 6
 _CLEAR_MARGINS = {"is_heatwave": 3, "is_cold_snap": 3, "is_heavy_rain": 20, "is_high_wind": 15, "is_high_humidity": 12}
 
 
-def forecast_temperature(daily: DataFrame, split_date: date) -> DataFrame:
+def outlook(daily: DataFrame) -> DataFrame:
+    """Both forecasts for the date after each city's last day; no temperature if that day has none."""
+    chances, temperatures = concurrently(
+        daily.sparkSession, lambda: forecast_extremes(daily, None), lambda: forecast_temperature(daily, None)
+    )
+    return chances.join(temperatures, list(DAY_KEY), "left").selectExpr(
+        *DAY_KEY, "previous_temp_c", "predicted_temp_c", "was_extreme", "probability AS extreme_probability"
+    )
+
+
+def forecast_temperature(daily: DataFrame, split_date: date | None) -> DataFrame:
     """Predict mean temperatures as the previous day's plus a learned change, mostly a pull back to recent means."""
     means = [trailing_mean("avg_temp_c", days) for days in (2, 4, 7, 14, 30)]
     departures = [_clip(f"avg_temp_c - {mean}", MAX_DAILY_SWING_C) for mean in means]
@@ -43,7 +54,7 @@ def forecast_temperature(daily: DataFrame, split_date: date) -> DataFrame:
     )
 
 
-def forecast_extremes(daily: DataFrame, split_date: date) -> DataFrame:
+def forecast_extremes(daily: DataFrame, split_date: date | None) -> DataFrame:
     """The probability of an extreme day, from recent extreme days and how close each threshold has been."""
     events = as_columns(is_extreme="(severity_score > 0) IS TRUE", is_unscored="severity_score IS NULL")
     features = [share for event in events for share in _today_and_lately(f"int({event})")]
@@ -64,20 +75,25 @@ def forecast_extremes(daily: DataFrame, split_date: date) -> DataFrame:
     return future.select(*DAY_KEY, *answer)
 
 
-def _cases(days: DataFrame, target: str, features: Sequence[Sql], split_date: date) -> tuple[DataFrame, DataFrame]:
-    """The days that follow another, with that day's features: those before the split, and the rest."""
+def _cases(
+    days: DataFrame, target: str, features: Sequence[Sql], split_date: date | None
+) -> tuple[DataFrame, DataFrame]:
+    """The days that follow another, with that day's features: those to learn from, and those to forecast."""
+    is_last_day = f"lead(record_date) OVER {window(PLACE, 'unix_date(record_date)')} IS NULL"
     case = named(
         next_date="date_add(record_date, 1)",
         outcome=days_later(target, 1),
+        is_ahead=is_last_day if split_date is None else "false",
         previous=target,
         features=f"array({listed(features)})",
     )
     cases = (
-        materialize(days.select(*PLACE, *case).where("outcome IS NOT NULL"), "cases")
+        materialize(days.select(*PLACE, *case).where("outcome IS NOT NULL OR is_ahead"), "cases")
         .withColumnRenamed("next_date", "record_date")
         .withColumn("features", array_to_vector(F.col("features")))
     )
-    return cases.where(f"record_date < {literal(split_date)}"), cases.where(f"record_date >= {literal(split_date)}")
+    to_forecast = "is_ahead" if split_date is None else f"record_date >= {literal(split_date)}"
+    return cases.where(f"NOT ({to_forecast})"), cases.where(to_forecast)
 
 
 def _today_and_lately(value: Sql) -> list[Sql]:

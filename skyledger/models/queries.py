@@ -4,15 +4,16 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.marts.daily import read_daily
+from skyledger.marts.daily import DAILY, read_daily
 from skyledger.marts.profile import profile_cities
 from skyledger.marts.staging import stage_by_city
 from skyledger.models.clusters import cluster_climates
 from skyledger.models.country_index import temperature_index
 from skyledger.models.features import FEATURES, add_features
 from skyledger.models.labelling import propose_labels
-from skyledger.models.next_day import forecast_extremes, forecast_temperature
+from skyledger.models.next_day import forecast_extremes, forecast_temperature, outlook
 from skyledger.models.outliers import score_combinations
+from skyledger.session import materialize
 from skyledger.sources.inputs import read_raw
 from skyledger.sources.tables import Warehouse
 
@@ -43,6 +44,14 @@ def next_day_extreme_model(spark: SparkSession, data_dir: str, split_date: date
     return forecast_extremes(read_daily(spark, data_dir), split_date)
 
 
+def next_day_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put both next-day models to use: learn from all days and forecast the one that is still to come.
+
+    One row per city and country, for the date after its last day, with the temperature and the chance of an alert.
+    """
+    return outlook(materialize(read_daily(spark, data_dir), DAILY.name))
+
+
 def unknown_condition_model(spark: SparkSession, data_dir: str, split_date: date = SPLIT_DATE) -> DataFrame:
     """Guess the weather label of hours without a usable code from what was measured.
 

@@ -4,14 +4,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from skyledger.functions.expressions import Sql, as_columns, named, window
-from skyledger.functions.times import MICROS_PER_HOUR, epoch_micros, micros_between
+from skyledger.functions.expressions import Sql, as_columns, listed, named, window
+from skyledger.functions.times import MICROS_PER_HOUR, clock_hour, epoch_micros, micros_between
+from skyledger.schemas import HOUR_KEY
 
 EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
-# Long blocks need little padding. A crowded city may report far more often than hourly and gets short ones.
+# Long enough to need little padding, and short enough for one task even with a row for every second.
 BLOCK_DAYS = 28
-CROWDED_BLOCK_DAYS = 1
 
 
 def in_time_blocks(
@@ -33,6 +33,26 @@ def in_time_blocks(
     )
 
 
+def in_lanes(blocks: DataFrame, lane_micros: int) -> DataFrame:
+    """Split the result of :func:`in_time_blocks` further, by the time past the hour in steps of ``lane_micros``.
+
+    Readings that lie whole hours apart stay together, and no density of readings can overfill a lane.
+    """
+    lane = f"pmod(instant, {MICROS_PER_HOUR}) div {lane_micros}"
+    return blocks.withColumns(as_columns(block=f"block * {MICROS_PER_HOUR} + {lane}"))
+
+
+def first_and_last_of_hours(readings: DataFrame) -> DataFrame:
+    """Each city's first and last reading in every clock hour; once if they are the same."""
+    values = [column for column in readings.columns if column not in HOUR_KEY]
+    reading = f"struct(recorded_at, {listed(values)})"
+    return (
+        readings.groupBy("city", *named(hour=clock_hour("recorded_at")))
+        .agg(*named(ends=f"array_distinct(array(min({reading}), max({reading})))"))
+        .selectExpr("city", "inline(ends)")
+    )
+
+
 def block_window(frame: Sql = "") -> Sql:
     return window(["city", "block"], "instant", frame)
 

@@ -12,6 +12,7 @@ from skyledger.plans.incremental import refresh_marts
 from skyledger.plans.ingest import ingest
 from skyledger.plans.rebuild import transform
 from skyledger.quality.coverage import find_gaps
+from skyledger.sources.responses import concerning
 from skyledger.sources.stores import RAW
 from skyledger.sources.tables import LOAD_ID, Warehouse
 
@@ -22,12 +23,12 @@ def backfill(
     """Load the readings from ``start_date`` to ``end_date`` into both stores and refresh the days they touch.
 
     Returns those rows of the daily mart; ``is_new_day`` tells whether the raw store has nothing else for the
-    city and date. Repeating a backfill changes no table's rows.
+    city and date. Repeating a backfill changes no table's rows. Responses about other dates are left alone.
     """
     if start_date > end_date:
         raise ValueError(f"The range {start_date} to {end_date} is empty.")
     load_id, in_range = f"backfill-{start_date}-{end_date}", on_dates("recorded_at", start_date, end_date)
-    ingest(warehouse, responses, cities, load_id, only=in_range)
+    ingest(warehouse, concerning(responses, start_date, end_date), cities, load_id, only=in_range)
 
     with touched_days(warehouse[RAW].read_load(load_id)) as days:
         if warehouse[DAILY].exists():

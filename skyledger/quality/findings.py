@@ -1,5 +1,7 @@
 """Pointing at the rows, codes and city names that need repair."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
 from skyledger.functions.conditions import UNKNOWN
@@ -23,7 +25,14 @@ from skyledger.marts.extreme import FLAGS, score_days
 from skyledger.marts.profile import PROFILE
 from skyledger.marts.weekly import WEEKLY
 from skyledger.operators.combine import union_all
-from skyledger.operators.series import BLOCK_DAYS, block_window, in_time_blocks, value_range
+from skyledger.operators.series import (
+    BLOCK_DAYS,
+    block_window,
+    first_and_last_of_hours,
+    in_lanes,
+    in_time_blocks,
+    value_range,
+)
 from skyledger.schemas import DAY_KEY, HOUR_KEY, METRICS, PLACE
 from skyledger.session import materialize
 
@@ -37,6 +46,14 @@ PLAUSIBLE_RANGES = {
 SPIKE_DEGREES = 10
 STUCK_HOURS = 12
 
+# By metric and name of the check, the condition under which a reading fails it.
+_IS_SPIKE = f"above_last * above_next > 0 AND least(abs(above_last), abs(above_next)) > {SPIKE_DEGREES}"
+_VALUE_CHECKS = {
+    **{(name, "range"): f"{name} NOT BETWEEN {low} AND {high}" for name, (low, high) in PLAUSIBLE_RANGES.items()},
+    ("temperature_c", "spike"): _IS_SPIKE,
+}
+_RUN_CHECKS = {("temperature_c", "stuck"): f"run_hours >= {STUCK_HOURS}"}
+
 
 def failing_keys(daily: DataFrame, weekly: DataFrame, profile: DataFrame) -> DataFrame:
     """The cities and periods behind the two kinds of declared test that sound marts can fail.
@@ -98,35 +115,21 @@ def unknown_codes(staged: DataFrame) -> DataFrame:
 
 def suspect_values(staged: DataFrame, block_days: int = BLOCK_DAYS) -> DataFrame:
     """One row per reading, metric and failed check: out of 'range', a temperature 'spike', or 'stuck'."""
-    in_order = block_window()
+    blocks = _padded_blocks(staged.select(*HOUR_KEY, *METRICS), block_days)
+    return _failed_checks(_with_run_hours(_with_rises(blocks)), _VALUE_CHECKS | _RUN_CHECKS)
 
-    def rise_over(hours: int) -> Sql:
-        then = block_window(value_range(hours * MICROS_PER_HOUR, hours * MICROS_PER_HOUR))
-        return exact_difference("temperature_c", f"max(temperature_c) OVER {then}")
 
-    repeats = (
-        f"temperature_c = lag(temperature_c) OVER {in_order} "
-        f"AND instant = lag(instant) OVER {in_order} + {MICROS_PER_HOUR}"
-    )
-    # A run that is cut off at the edge of the padding is still long enough there to count as stuck.
-    judged = (
-        in_time_blocks(staged.select(*HOUR_KEY, *METRICS), STUCK_HOURS - 1, STUCK_HOURS - 1, block_days)
-        .withColumns(as_columns(above_last=rise_over(-1), above_next=rise_over(1), repeats=repeats))
-        .withColumns(as_columns(run=f"count_if(repeats IS NOT TRUE) OVER {in_order}"))
-        .withColumns(as_columns(run_hours=f"count(*) OVER {window(['city', 'block', 'run'])}"))
-    )
-    is_spike = f"above_last * above_next > 0 AND least(abs(above_last), abs(above_next)) > {SPIKE_DEGREES}"
-    checks = {
-        **{(name, "range"): f"{name} NOT BETWEEN {low} AND {high}" for name, (low, high) in PLAUSIBLE_RANGES.items()},
-        ("temperature_c", "spike"): is_spike,
-        ("temperature_c", "stuck"): f"run_hours >= {STUCK_HOURS}",
-    }
-    verdicts = listed(
-        struct(metric=literal(metric), check_name=literal(check), metric_value=metric, failed=failed)
-        for (metric, check), failed in checks.items()
-    )
-    suspects = judged.where(f"is_own AND {any_of(checks.values())}")
-    return suspects.selectExpr(*HOUR_KEY, f"inline(array({verdicts}))").where("failed").drop("failed")
+def crowded_suspect_values(staged: DataFrame, block_days: int = BLOCK_DAYS) -> DataFrame:
+    """:func:`suspect_values` for cities that may have any number of readings in an hour.
+
+    A spike compares readings whole hours apart, which share a lane. A stuck run has no reading between two of
+    its own, so only the first and the last of a clock hour can belong to one, and they also suffice to break one.
+    """
+    readings = staged.select(*HOUR_KEY, *METRICS)
+    lanes = in_lanes(_padded_blocks(readings, block_days), lane_micros=1)
+    hour_ends = _padded_blocks(first_and_last_of_hours(readings), block_days)
+    stuck = _failed_checks(_with_run_hours(hour_ends), _RUN_CHECKS)
+    return _failed_checks(_with_rises(lanes), _VALUE_CHECKS).unionByName(stuck)
 
 
 def identity_conflicts(raw: DataFrame) -> DataFrame:
@@ -144,6 +147,44 @@ def identity_conflicts(raw: DataFrame) -> DataFrame:
     return conflicts.select("name_key", *identity, "identity_count", *usage)
 
 
+def _padded_blocks(readings: DataFrame, block_days: int) -> DataFrame:
+    # A run that is cut off at the edge of the padding is still long enough there to count as stuck.
+    return in_time_blocks(readings, STUCK_HOURS - 1, STUCK_HOURS - 1, block_days)
+
+
+def _with_rises(blocks: DataFrame) -> DataFrame:
+    """Add how far each temperature lies above those exactly an hour before and after it."""
+
+    def rise_over(hours: int) -> Sql:
+        then = block_window(value_range(hours * MICROS_PER_HOUR, hours * MICROS_PER_HOUR))
+        return exact_difference("temperature_c", f"max(temperature_c) OVER {then}")
+
+    return blocks.withColumns(as_columns(above_last=rise_over(-1), above_next=rise_over(1)))
+
+
+def _with_run_hours(blocks: DataFrame) -> DataFrame:
+    """Add the length of each reading's run of equal temperatures at successive hours."""
+    in_order = block_window()
+    repeats = (
+        f"temperature_c = lag(temperature_c) OVER {in_order} "
+        f"AND instant = lag(instant) OVER {in_order} + {MICROS_PER_HOUR}"
+    )
+    return (
+        blocks.withColumns(as_columns(repeats=repeats))
+        .withColumns(as_columns(run=f"count_if(repeats IS NOT TRUE) OVER {in_order}"))
+        .withColumns(as_columns(run_hours=f"count(*) OVER {window(['city', 'block', 'run'])}"))
+    )
+
+
+def _failed_checks(blocks: DataFrame, checks: Mapping[tuple[str, str], Sql]) -> DataFrame:
+    verdicts = listed(
+        struct(metric=literal(metric), check_name=literal(check), metric_value=metric, failed=failed)
+        for (metric, check), failed in checks.items()
+    )
+    suspects = blocks.where(f"is_own AND {any_of(checks.values())}")
+    return suspects.selectExpr(*HOUR_KEY, f"inline(array({verdicts}))").where("failed").drop("failed")
+
+
 def _to_nfc(text: Sql) -> Sql:
     """Spark has no function for Unicode forms, but it ships ICU, which keeps the work out of Python."""
     return f"java_method('com.ibm.icu.text.Normalizer', 'compose', {text}, false)"

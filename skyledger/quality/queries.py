@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from datetime import date, datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,7 +10,6 @@ from skyledger.marts.daily import DAILY, read_daily
 from skyledger.marts.profile import profile_cities
 from skyledger.marts.staging import stage, stage_by_city
 from skyledger.marts.weekly import summarise_weeks
-from skyledger.operators.series import CROWDED_BLOCK_DAYS
 from skyledger.quality import coverage, findings, freshness, layers, reconciliation, revisions
 from skyledger.quality.suite import record_results
 from skyledger.session import materialize
@@ -98,8 +96,7 @@ def suspect_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per reading, metric and failed check: out of range, a spike, or stuck for half a day.
     """
-    in_short_blocks = partial(findings.suspect_values, block_days=CROWDED_BLOCK_DAYS)
-    return stage_by_city(read_raw(spark, data_dir), findings.suspect_values, in_short_blocks)
+    return stage_by_city(read_raw(spark, data_dir), findings.suspect_values, findings.crowded_suspect_values)
 
 
 def city_identity_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,19 @@
 """Landed answers of the weather service: judging them and turning their parallel arrays into readings."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 
-from skyledger.functions.expressions import Sql, any_of, as_columns, computed_once, first_match, listed, only_if
+from skyledger.functions.expressions import (
+    Sql,
+    any_of,
+    as_columns,
+    computed_once,
+    first_match,
+    listed,
+    literal,
+    only_if,
+)
 from skyledger.functions.payloads import are_iso_minutes, is_invalid_code, overflows_audit_type, parse_object
 from skyledger.schemas import METRICS, PLACE, RESPONSES
 from skyledger.session import expected_cores
@@ -21,6 +32,24 @@ SERIES = {
 _TASKS_PER_SPLIT = 8
 
 
+def concerning(responses: DataFrame, first: date, last: date) -> DataFrame:
+    """The responses that were asked for a date from ``first`` to ``last``, or that may hold one all the same.
+
+    Searching a payload is far cheaper than parsing it. A time can only be in the range if the start of its date
+    stands in the text, or if an escape sequence might hide it.
+    """
+
+    def start_of(day: date) -> str:
+        if day.year not in (first.year, last.year):
+            return day.isoformat()[: len("yyyy-")]
+        is_in_end_month = day.replace(day=1) in (first.replace(day=1), last.replace(day=1))
+        return day.isoformat()[: len("yyyy-MM-d" if is_in_end_month else "yyyy-MM-")]
+
+    starts = {start_of(date.fromordinal(number)) for number in range(first.toordinal(), last.toordinal() + 1)}
+    signs = [f"contains(payload, {literal(text)})" for text in (*sorted(starts), "\\u")]
+    return responses.where(any_of([f"start_date <= {literal(last)} AND end_date >= {literal(first)}", *signs]))
+
+
 def check_responses(responses: DataFrame, cities: DataFrame) -> DataFrame:
     """Every response with its city's details and either the ``reason`` to reject it or its parsed arrays.
 

@@ -1,20 +1,27 @@
 """Reports on runs of hours, for readings that straddle the blocks they are computed in."""
 
 import random
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 
 from skyledger.analytics.interpolation import fill_short_gaps
-from skyledger.analytics.rainfall import group_rain_events, peak_accumulations
+from skyledger.analytics.rainfall import crowded_peak_accumulations, group_rain_events, peak_accumulations
 from skyledger.marts.staging import stage
-from skyledger.operators.series import in_time_blocks
+from skyledger.operators.series import first_and_last_of_hours, in_lanes, in_time_blocks
 from skyledger.plans.backfill import gap_requests
-from skyledger.quality.findings import suspect_values
+from skyledger.quality.findings import crowded_suspect_values, suspect_values
 from tests.support import assert_same_rows, at, by_definition, frame, values, version, write_inputs
 
 BLOCK_START = "2025-02-13"
 
+REPORTS = [
+    ("peak_rain_accumulations", peak_accumulations),
+    ("peak_rain_accumulations", crowded_peak_accumulations),
+    ("suspect_readings", suspect_values),
+    ("suspect_readings", crowded_suspect_values),
+]
+
 
 def around_the_edge(spark, metric: str, by_hour: dict[float, float | None]):
     rows = [version(at(BLOCK_START, hour), **{metric: value}) for hour, value in by_hour.items()]
@@ -83,9 +90,7 @@ def test_a_long_gap_is_requested_month_by_month_up_to_the_fetch_window(spark, ci
     ]
 
 
-@pytest.mark.parametrize(
-    ("name", "report"), [("peak_rain_accumulations", peak_accumulations), ("suspect_readings", suspect_values)]
-)
+@pytest.mark.parametrize(("name", "report"), REPORTS)
 def test_short_blocks_over_random_series_equal_the_definition(spark, tmp_path, name, report):
     chance, rows = random.Random(8), []
     for city in range(300):
@@ -98,3 +103,28 @@ def test_short_blocks_over_random_series_equal_the_definition(spark, tmp_path, n
     found = report(stage(frame(spark, "raw_weather", rows)), block_days=1)
 
     assert_same_rows(found.toArrow(), by_definition(name, write_inputs(tmp_path, raw_weather=rows)))
+
+
+@pytest.mark.parametrize(("name", "report"), REPORTS)
+def test_readings_fractions_of_a_second_apart_equal_the_definition(spark, tmp_path, name, report):
+    chance, rows = random.Random(9), []
+    micros_past_the_hour = [0, 1, 400_000, 999_999, 1_000_000, 1_800_000_000, 3_599_999_999]
+    for city in range(120):
+        start = chance.choice(["2025-02-12", "1969-12-31"])
+        usual, burst_chance = chance.choice(micros_past_the_hour), chance.choice([0.05, 0.9])
+        for hour in range(80):
+            for micros in chance.sample(micros_past_the_hour, 5) if chance.random() < burst_chance else [usual]:
+                moment = at(start, hour) + timedelta(microseconds=micros)
+                rain, temp = chance.choice((0.0, 0.1, 2.5, -3.0, None)), chance.choice([5.0] * 30 + [16.0, 70.0, None])
+                rows.append(version(moment, city=str(city), precipitation_mm=rain, temperature_c=temp))
+
+    found = report(stage(frame(spark, "raw_weather", rows)))
+
+    assert_same_rows(found.toArrow(), by_definition(name, write_inputs(tmp_path, raw_weather=rows)))
+
+
+def test_a_dense_hour_is_spread_over_lanes_or_reduced_to_its_ends(spark):
+    dense = around_the_edge(spark, "temperature_c", {step / 7200: float(step) for step in range(7200)})
+    lanes = in_lanes(in_time_blocks(dense), lane_micros=1_000_000)
+    assert set(values(lanes.groupBy("block").count(), "count")) == {2}
+    assert values(first_and_last_of_hours(dense), "temperature_c") == [0.0, 7199.0]

@@ -17,10 +17,12 @@ DAY = ["city", "country", "record_date"]
 CHANGED_FROM = date(2025, 2, 22)
 
 FORECASTS = {"next_day_temperature_model": "predicted_temp_c", "next_day_extreme_model": "probability"}
+OUTLOOK = "next_day_outlook"
 RUNS = {
     "sample": [*FORECASTS, "unknown_condition_model", "climate_clusters", "unusual_day_scores"],
     "learnable": [*FORECASTS, "unknown_condition_model", "climate_clusters"],
-    "odd": [*FORECASTS, "unknown_condition_model", "unusual_day_scores", "country_temperature_index"],
+    "odd": [*FORECASTS, "unknown_condition_model", "unusual_day_scores", "country_temperature_index", OUTLOOK],
+    "until_split": [OUTLOOK],
     "other_future": list(FORECASTS),
     "other_codes": ["unknown_condition_model"],
     "no_past": [*FORECASTS, "unknown_condition_model", "climate_clusters"],
@@ -53,6 +55,7 @@ def folders(tmp_path_factory, sample_dir, odd_dir):
     temperatures = {"A": [20.0, 24.0], "B": [20.0, 24.0], "C": [5.0, 3.0]}
     tables = {
         "learnable": learnable_weather(),
+        "until_split": [row for row in learnable_weather() if (row["recorded_at"] or at(date.min)) < at(SPLIT_DATE)],
         "other_future": changed(CHANGED_FROM, temperature_c=45.0, precipitation_mm=30.0),
         "other_codes": changed(SPLIT_DATE, weather_code=95),
         "no_past": [
@@ -192,3 +195,21 @@ def test_the_country_index_equals_the_dense_least_squares_solution(result, defin
         assert np.allclose(index.index_c, effects, atol=1e-4)
         plain = rows.groupby("record_date").avg_temp_c.agg([len, "mean"])
         assert np.allclose(index[["city_count", "plain_mean_c"]], plain)
+
+
+def test_the_outlook_covers_the_date_after_the_last_day_of_every_city(result, defined):
+    last_days = defined("daily_summary", "odd").sort_values(DAY).groupby(DAY[:2]).tail(1)
+    found = result(OUTLOOK, "odd").sort_values(DAY)
+    ahead = last_days[DAY].assign(record_date=last_days.record_date + timedelta(days=1))
+    assert found[DAY].values.tolist() == ahead.values.tolist()
+    assert np.isfinite(found.predicted_temp_c).tolist() == last_days.avg_temp_c.notna().tolist()
+    assert found.extreme_probability.between(0, 1).all()
+
+
+def test_the_outlook_on_the_eve_of_the_split_equals_the_forecasts_that_are_held_out(result):
+    found = result(OUTLOOK, "until_split").rename(columns={"extreme_probability": "probability"}).sort_values(DAY)
+    for name, column in FORECASTS.items():
+        held_out = result(name, "learnable").sort_values(DAY)
+        expected = held_out[held_out.record_date == SPLIT_DATE]
+        assert found[DAY].values.tolist() == expected[DAY].values.tolist()
+        assert np.allclose(found[column], expected[column])
