@@ -38,7 +38,7 @@ Options = argparse.Namespace
 
 
 def setup(warehouse: Warehouse, options: Options) -> None:
-    """Create the audit trail and the raw store if they are missing."""
+    """Create the audit trail and the raw store if they are missing, and list new cities."""
     if options.cities:
         import_cities(warehouse.spark, options.cities, options.inputs)
     if options.adopt:
@@ -180,7 +180,7 @@ def _parser() -> argparse.ArgumentParser:
     run_date = {"type": date.fromisoformat, "default": _utc_now().date(), "help": "the run date (default: today, UTC)"}
 
     option = command(setup)
-    option("--cities", metavar="CSV", help="make the table of cities from a file with city, country, lat and lon")
+    option("--cities", metavar="CSV", help="add the cities of a file with city, country, lat and lon to the list")
     option("--import-from", metavar="FOLDER", help="start from copies of the audit_weather and raw_weather in it")
     option("--adopt", metavar="FOLDER", help="start from those tables where they lie; they must not change any more")
 

@@ -35,9 +35,9 @@ class Folder:
         found = self._file_system.globStatus(self._child(pattern)) or ()
         return ["/".join(entry.getPath().toString().split("/")[-depth:]) for entry in found]
 
-    def size(self) -> int:
-        """The bytes in all files below the folder."""
-        return self._file_system.getContentSummary(self._hadoop_path(self.path)).getLength()
+    def size(self, name: str = "") -> int:
+        """The bytes in all files below the folder, or below a path inside it."""
+        return self._file_system.getContentSummary(self._child(name)).getLength()
 
     def move(self, name: str, new_name: str) -> None:
         """Give a file or folder inside this one a new relative path, which must be unused."""

@@ -47,11 +47,19 @@ def adopt_stores(warehouse: Warehouse, data_dir: str, *stores: Layout) -> None:
 
 
 def import_cities(spark: SparkSession, csv_path: str, data_dir: str) -> None:
-    """Make the table of cities, which must not exist yet, from a CSV file with a header."""
+    """Add the cities of a CSV file with a header to the table of cities, which is created if it is missing.
+
+    The file may repeat listed cities as they are listed, so the same file can be kept, extended and given again.
+    """
     cities = spark.read.csv(csv_path, schemas.CITIES, header=True, enforceSchema=False, mode="FAILFAST")
     if cities.dropna().select("city").distinct().count() != cities.count():
         raise ValueError(f"{csv_path} names a city twice or leaves a value empty.")
-    cities.write.parquet(input_path(data_dir, "cities"))
+    if Folder(spark, input_path(data_dir, "cities")).exists():
+        known = read_cities(spark, data_dir)
+        cities = cities.subtract(known)
+        if changed := cities.join(known, "city", "left_semi").first():
+            raise ValueError(f"{changed.city} is listed already, with another country or position than in {csv_path}.")
+    cities.write.mode("append").parquet(input_path(data_dir, "cities"))
 
 
 def read_raw(spark: SparkSession, data_dir: str, *needed: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from skyledger.functions.expressions import Sql, any_of, first_match, only_if, struct
+from skyledger.functions.expressions import Sql, any_of, as_columns, first_match, only_if, struct
 from skyledger.functions.payloads import are_iso_minutes, is_invalid_code, overflows_audit_type, parse_object
 from skyledger.schemas import FEED, METRICS, PLACE, READING_VALUES
 from skyledger.sources.cities import attach_city, attach_city_to_stream
@@ -12,13 +12,15 @@ def check_messages(messages: DataFrame, cities: DataFrame) -> DataFrame:
     """Every message with its city's details, its parsed ``reading`` and the ``reason`` to reject it.
 
     ``reason`` is null for a good message, else the first of unknown_city, bad_json, bad_time and bad_value
-    that applies. Absent values are nulls and extra fields are ignored. Works on batches and on streams.
+    that applies. Absent values are nulls and extra fields are ignored. Only rejected messages keep their
+    payload. Works on batches and on streams.
     """
     messages = messages.selectExpr(*FEED.names)
     if messages.isStreaming:
-        located = attach_city_to_stream(messages, cities, row_id="message_id")
+        # A salted join leaves a busy city only a few tasks, so the parsing is done while its rows are still spread.
+        parsed = attach_city_to_stream(messages.selectExpr("*", _parse()), cities, row_id="message_id")
     else:
-        located = attach_city(messages, cities)
+        parsed = attach_city(messages, cities).selectExpr("*", _parse())
 
     overflows = [overflows_audit_type(f"reading.{metric}", metric) for metric in METRICS]
     faults = {
@@ -27,7 +29,8 @@ def check_messages(messages: DataFrame, cities: DataFrame) -> DataFrame:
         "bad_time": _is_bad_time("coalesce(reading.recorded_at, time_only.recorded_at)"),
         "bad_value": any_of(["reading IS NULL", *overflows, is_invalid_code("reading.weather_code")]),
     }
-    return located.selectExpr("*", _parse()).selectExpr("*", f"{first_match(faults)} AS reason").drop("time_only")
+    judged = parsed.selectExpr("*", f"{first_match(faults)} AS reason").drop("time_only")
+    return judged.withColumns(as_columns(payload=only_if("reason IS NOT NULL", "payload")))
 
 
 def rejected_messages(checked: DataFrame) -> DataFrame:

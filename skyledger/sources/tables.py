@@ -34,6 +34,9 @@ LOAD_ID = "load_id"
 # The load of the rows that a table was started from, whether they were copied or adopted.
 IMPORT_LOAD = "import"
 
+# Folders of this size and more gain too little from being combined to be worth rewriting.
+LARGE_FOLDER_BYTES = 2**30
+
 _ATTEMPT = "attempt"
 _CURRENT = "_current"
 
@@ -195,6 +198,13 @@ class Table:
         if dates is None or dates:
             self.replace(outside(self.read(dates), scope).unionByName(self.layout.conform(rows)), dates)
 
+    def combine_loads(self, load_ids: Collection[str], into: str) -> None:
+        """Rewrite the small folders of loads that will never be repeated as a single load with the same rows."""
+        before = self.current_folders()
+        of_loads = [name for name in before if _load_of(name) in load_ids]
+        if small := [name for name in of_loads if self.folder.size(name) < LARGE_FOLDER_BYTES]:
+            self._switch_folders(before, self._write(self.read_folders(small), into), superseded=small)
+
     def current_folders(self, dates: Dates = None) -> list[str]:
         """The folders that hold all or some partitions now: relative to the table's own, unless adopted."""
         folders = self.folder.read_note(_CURRENT).get("folders", [])

@@ -43,7 +43,7 @@ def start_daily_close(
     readings = message_readings(check_messages(messages, cities))
     due = _winners_at_closing(readings).unionByName(readings.where(_IS_LATE))
     with state_store_per_core(messages.sparkSession):
-        return start_job(due, warehouse, "daily_close", publish, trigger)
+        return start_job(due, warehouse, "daily_close", publish, trigger, appends_to=[LATE_READINGS])
 
 
 def _winners_at_closing(readings: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from skyledger.operators.ranking import keep_first
 from skyledger.schemas import DOUBLE, FEED, HOUR_KEY, LONG, METRICS, RAW_READINGS, STRING, schema, types_of
 from skyledger.session import cached
 from skyledger.sources.messages import check_messages, message_readings, rejected_messages
-from skyledger.sources.stores import insert_first_writes
+from skyledger.sources.stores import AUDIT, insert_first_writes
 from skyledger.sources.tables import Layout, Warehouse
 from skyledger.streaming.runner import UNTIL_CAUGHT_UP, Trigger, start_job
 
@@ -42,7 +42,7 @@ def start_feed(
             for step in steps:
                 step(warehouse, checked, load_id)
 
-    return start_job(messages, warehouse, name, run_steps, trigger)
+    return start_job(messages, warehouse, name, run_steps, trigger, appends_to=[FEED_READINGS, FEED_QUARANTINE, AUDIT])
 
 
 def store_readings(warehouse: Warehouse, checked: DataFrame, load_id: str) -> None:

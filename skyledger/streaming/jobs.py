@@ -2,7 +2,7 @@
 
 A table has one writer at a time. Both ``responses`` and ``feed-audit`` write the audit trail, and both
 ``responses`` and ``versions`` the raw store, as does the daily run; on one warehouse these must take turns.
-The list of cities is read when a job starts.
+The list of cities is read when a job starts, so restart the jobs after adding to it.
 """
 
 from pyspark.sql import DataFrame

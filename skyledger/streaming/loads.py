@@ -6,9 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 from skyledger.marts.daily import DAILY
 from skyledger.operators.days import touched_days
 from skyledger.plans.incremental import refresh_marts
-from skyledger.plans.ingest import ingest
+from skyledger.plans.ingest import QUARANTINE, ingest
 from skyledger.plans.rebuild import rebuild_marts
-from skyledger.sources.stores import RAW
+from skyledger.sources.stores import AUDIT, RAW
 from skyledger.sources.tables import Warehouse
 from skyledger.streaming.runner import UNTIL_CAUGHT_UP, Trigger, start_job
 
@@ -17,9 +17,11 @@ def start_response_ingest(
     responses: DataFrame, cities: DataFrame, warehouse: Warehouse, trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
     """Run the ingestion job on each batch of landed responses."""
-    return start_job(
-        responses, warehouse, "responses", lambda batch, load_id: ingest(warehouse, batch, cities, load_id), trigger
-    )
+
+    def load(batch: DataFrame, load_id: str) -> None:
+        ingest(warehouse, batch, cities, load_id)
+
+    return start_job(responses, warehouse, "responses", load, trigger, appends_to=[QUARANTINE, AUDIT, RAW])
 
 
 def start_daily_summary(
@@ -39,4 +41,4 @@ def start_daily_summary(
     if warehouse[RAW].exists() and not warehouse[DAILY].exists():
         rebuild_marts(warehouse, warehouse[RAW].read(), derived=[])
     warehouse[DAILY].prepare()
-    return start_job(versions, warehouse, "daily_summary", update, trigger)
+    return start_job(versions, warehouse, "daily_summary", update, trigger, appends_to=[RAW])

@@ -6,7 +6,7 @@ job here writes so that such a repeat completes what is missing and doubles noth
 
 import math
 import threading
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +17,7 @@ from skyledger.functions.times import epoch_micros
 from skyledger.session import expected_cores, scratch_path
 from skyledger.sources.files import Folder
 from skyledger.sources.inputs import INPUT_SCHEMAS, input_path, read_input
-from skyledger.sources.tables import Warehouse
+from skyledger.sources.tables import Layout, Warehouse
 
 Trigger = Mapping[str, object]
 
@@ -25,6 +25,7 @@ Trigger = Mapping[str, object]
 UNTIL_CAUGHT_UP: Trigger = {"availableNow": True}
 
 MAX_BYTES_PER_BATCH = 64 * 2**30
+BATCHES_PER_COMBINED_LOAD = 60
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _changing_partitions = threading.Lock()
@@ -51,12 +52,25 @@ def start_job(
     handle_batch: Callable[[DataFrame, str], None],
     trigger: Trigger,
     output_mode: str = "append",
+    appends_to: Sequence[Layout] = (),
 ) -> StreamingQuery:
-    """Call ``handle_batch(rows, load_id)`` for each micro-batch, resuming from the job's checkpoint."""
+    """Call ``handle_batch(rows, load_id)`` for each micro-batch, resuming from the job's checkpoint.
+
+    Every batch adds folders to the tables that the job ``appends_to``, and each slows their readers down. So
+    now and then the loads of earlier batches, which the checkpoint has committed, are combined into one.
+    """
+
+    def run_batch(rows: DataFrame, number: int) -> None:
+        if number and number % BATCHES_PER_COMBINED_LOAD == 0:
+            committed = {f"{name}-{earlier}" for earlier in range(number - BATCHES_PER_COMBINED_LOAD, number)}
+            for layout in appends_to:
+                warehouse[layout].combine_loads(committed, into=f"{name}-before-{number}")
+        handle_batch(rows, f"{name}-{number}")
+
     return (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", f"{warehouse.root}/_checkpoints/{name}")
-        .foreachBatch(lambda rows, number: handle_batch(rows, f"{name}-{number}"))
+        .foreachBatch(run_batch)
         .trigger(**trigger)
         .start()
     )

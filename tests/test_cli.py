@@ -39,6 +39,18 @@ def test_setup_takes_a_list_of_cities_only_if_it_is_sound(spark, inputs, command
     assert values(read_cities(spark, str(inputs)), "city", "lat") == [("Alba, Upper", 1.5)]
 
 
+def test_the_list_of_cities_can_be_extended_but_not_changed(spark, inputs, command, tmp_path):
+    def set_up(*lines: str) -> None:
+        (tmp_path / "cities.csv").write_text("\n".join(["city,country,lat,lon", *lines]))
+        command("setup", "--cities", tmp_path / "cities.csv")
+
+    set_up("Alba,North,1,30")
+    set_up("Alba,North,1,30", "Brem,South,2,31")
+    with pytest.raises(ValueError, match="Alba is listed already"):
+        set_up("Alba,South,1,30", "Cora,South,3,32")
+    assert values(read_cities(spark, str(inputs)), "city", "country") == [("Alba", "North"), ("Brem", "South")]
+
+
 def test_a_first_run_without_good_responses_then_one_more_for_a_late_one(warehouse, inputs, command, tmp_path):
     write_inputs(inputs, cities=CITIES, api_responses=[response(1, None, http_status=503)])
     assert command("run", "--date", "2025-03-01") == 0

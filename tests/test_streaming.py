@@ -6,8 +6,10 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from skyledger.sources import cities as city_lookup
 from skyledger.sources.inputs import input_path
-from skyledger.sources.stores import AUDIT
+from skyledger.sources.stores import AUDIT, RAW
+from skyledger.sources.tables import LOAD_ID
 from skyledger.streaming import alerts, feed, jobs, runner
 from skyledger.streaming.daily_close import CLOSED_DAYS, LATE_READINGS
 from skyledger.streaming.monitoring import SILENCES
@@ -18,10 +20,12 @@ from tests.support import (
     at,
     by_definition,
     data_files,
+    frame,
     land,
     message,
     run_queries,
     values,
+    version,
     write_inputs,
 )
 
@@ -101,6 +105,48 @@ def test_a_batch_that_is_repeated_after_a_crash_doubles_nothing(warehouse, citie
     assert values(warehouse[AUDIT].read(), "source_id") == [1]
 
 
+def test_earlier_batches_are_combined_once_even_if_the_next_one_crashes(warehouse, cities, deliver, monkeypatch):
+    monkeypatch.setattr(runner, "BATCHES_PER_COMBINED_LOAD", 2)
+    crashes = ["feed-2"]
+
+    def crash_once(_warehouse, _checked, load_id):
+        if load_id in crashes:
+            raise OSError(f"power cut in {crashes.pop()}")
+
+    def job(_, data_dir, trigger):
+        messages = runner.stream_input(warehouse.spark, data_dir, "reading_feed")
+        return feed.start_feed(messages, cities, warehouse, [feed.store_readings, crash_once], trigger=trigger)
+
+    for number in (1, 2):
+        deliver(job, message(number, "2025-03-01T10:00", "2025-03-01"))
+    with pytest.raises(StreamingQueryException, match="power cut"):
+        deliver(job, message(3, "2025-03-01T10:00", "2025-03-01"))
+    deliver(job)
+
+    stored = values(warehouse[feed.FEED_READINGS].scan(), "message_id", LOAD_ID)
+    assert stored == [(1, "feed-before-2"), (2, "feed-before-2"), (3, "feed-2")]
+
+
+def test_stateful_streams_give_the_same_rows_when_the_cities_are_too_many_to_broadcast(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(city_lookup, "MAX_BROADCAST_CITIES", 0)
+    results = run_queries(spark, [("stream_daily_close", odd_dir), ("stream_feed_lateness", odd_dir)])
+    for (name, _), rows in results.items():
+        assert_same_rows(rows.result(), by_definition(name, odd_dir))
+
+
+def test_an_upsert_rewrites_only_the_dates_that_it_touches(spark, warehouse, deliver):
+    history = [version("2025-01-05"), version("2025-02-05"), version("2025-02-06")]
+    warehouse[RAW].append(frame(spark, "raw_weather", history), "history")
+    current, untouched = warehouse[feed.CURRENT_READINGS], [date(2025, 1, 5), date(2025, 2, 5)]
+    deliver(jobs.keep_current, message(1, "2025-02-06T00:00", "2025-03-01"))
+    folders = current.current_folders(untouched)
+
+    deliver(jobs.keep_current, message(2, "2025-02-06T00:00", "2025-03-02"))
+
+    assert current.current_folders(untouched) == folders
+    assert values(current.read(), "message_id") == [None, None, 2]
+
+
 def test_a_correction_withdraws_the_alerts_that_a_reading_raised(warehouse, deliver):
     ends_of_time = [message(8, "0001-01-01T00:00", "2025-03-01"), message(9, "9999-12-31T23:00", "2025-03-01")]
     deliver(jobs.follow_feed, message(1, "2025-03-01T10:00", "2025-03-01 07:00", precipitation_mm=55), *ends_of_time)
