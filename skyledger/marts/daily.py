@@ -10,9 +10,11 @@ from skyledger.functions.exact import exact_sum, round_exact, round_float, round
 from skyledger.functions.expressions import Sql, as_columns, listed, literal, named, only_if, sum_of, window
 from skyledger.functions.times import iso_day_of_week
 from skyledger.marts.staging import describe_readings, stage
+from skyledger.operators.days import CITY_DAY, TouchedDays
 from skyledger.operators.skew import per_city
-from skyledger.operators.versions import latest_versions
-from skyledger.schemas import DATE, DAY_KEY, DOUBLE, HOUR_KEY, INT, LONG, STRING, schema
+from skyledger.operators.versions import HAS_HOUR_KEY, latest_versions
+from skyledger.schemas import DATE, DAY_KEY, DOUBLE, HOUR_KEY, INT, LONG, PLACE, STRING, schema
+from skyledger.session import materialize
 from skyledger.sources.inputs import read_raw
 from skyledger.sources.tables import Layout, Warehouse
 
@@ -92,6 +94,22 @@ def read_daily(spark: SparkSession, data_dir: str, *needed: str) -> DataFrame:
     return daily_from_raw(read_raw(spark, data_dir, *needed))
 
 
+def read_daily_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The city, country and date of every row of :func:`read_daily`, without shuffling the hours.
+
+    A day whose versions all name one country gives one row whichever of them win, so versions are resolved only
+    for the rare days with several.
+    """
+    if (stored := Warehouse(spark, data_dir)[DAILY]).exists():
+        return stored.read().select(*DAY_KEY)
+    raw = read_raw(spark, data_dir, "country").where(HAS_HOUR_KEY)
+    named_places = raw.select(*PLACE, *named(record_date="date(recorded_at)")).distinct()
+    days = materialize(named_places.selectExpr("*", f"count(*) OVER {window(CITY_DAY)} AS countries"), "days")
+    contested = TouchedDays.counted(days.where("countries > 1").select(*CITY_DAY).distinct())
+    resolved = contested.recompute(raw, lambda versions: stage(versions).select(*DAY_KEY).distinct())
+    return days.where("countries = 1").select(*DAY_KEY).unionByName(resolved)
+
+
 def summarise_days_as_of(raw: DataFrame, moments: Sequence[datetime]) -> DataFrame:
     """The daily mart as the versions stored by each UTC moment had it, all moments in one pass.
 

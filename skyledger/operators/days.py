@@ -30,6 +30,11 @@ class TouchedDays:
     rows: DataFrame
     cities_per_date: Mapping[date, int]
 
+    @classmethod
+    def counted(cls, rows: DataFrame) -> "TouchedDays":
+        """From rows that are cheap to read again. One count per date is collected, which the calendar bounds."""
+        return cls(rows, dict(rows.groupBy("record_date").count().collect()))
+
     @property
     def dates(self) -> list[date]:
         return sorted(self.cities_per_date)
@@ -81,6 +86,6 @@ def city_days(readings: DataFrame) -> DataFrame:
 
 @contextmanager
 def touched_days(load: DataFrame) -> Iterator[TouchedDays]:
-    """The days of a load, cached inside the block. One count per date is collected, which the calendar bounds."""
+    """The days of a load, cached inside the block."""
     with cached(city_days(load), shuffled=True) as rows:
-        yield TouchedDays(rows, dict(rows.groupBy("record_date").count().collect()))
+        yield TouchedDays.counted(rows)

@@ -6,7 +6,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.marts.catalog import DERIVED_MARTS
-from skyledger.marts.daily import DAILY, read_daily
+from skyledger.marts.daily import DAILY, read_daily, read_daily_keys
 from skyledger.marts.profile import profile_cities
 from skyledger.marts.staging import stage, stage_by_city
 from skyledger.marts.weekly import summarise_weeks
@@ -70,7 +70,7 @@ def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per stored name, the null name included.
     """
     audit, raw = read_audit(spark, data_dir), read_raw(spark, data_dir)
-    return layers.count_layers(audit, raw, read_daily(spark, data_dir, "country"))
+    return layers.count_layers(audit, raw, read_daily_keys(spark, data_dir))
 
 
 def label_frequency_top(spark: SparkSession, data_dir: str, limit: int = 20) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger import schemas
 from skyledger.operators.versions import narrowed
 from skyledger.sources.files import Folder
-from skyledger.sources.stores import AUDIT, RAW
+from skyledger.sources.stores import AUDIT, RAW, require_no_own_ids
 from skyledger.sources.tables import MONTH, Layout, Table, Warehouse
 
 INPUT_SCHEMAS = {
@@ -36,6 +36,7 @@ def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 def adopt_stores(warehouse: Warehouse, data_dir: str, *stores: Layout) -> None:
     """Start stores of the warehouse from those of a data folder without copying a row; new rows go to the warehouse."""
     for layout in stores:
+        require_no_own_ids(warehouse[layout])
         if (store := Table(warehouse.spark, data_dir, layout)).exists():
             addresses = store.addresses()
         else:

@@ -40,10 +40,14 @@ def import_raw(warehouse: Warehouse, rows: DataFrame) -> None:
 
 def import_audit(warehouse: Warehouse, rows: DataFrame) -> None:
     """Start the audit trail from a copy of an existing one, ids included."""
-    audit = warehouse[AUDIT]
-    if audit.folder.read_note(_ID_NOTE):
+    require_no_own_ids(warehouse[AUDIT])
+    warehouse[AUDIT].append_once(rows.withColumns(as_columns(source_id="NULL")), IMPORT_LOAD)
+
+
+def require_no_own_ids(store: Table) -> None:
+    """Refuse to start a store from an existing one once it has begun to number rows itself."""
+    if store.folder.read_note(_ID_NOTE):
         raise ValueError("The audit trail has taken loads already; an import now could repeat its hours and ids.")
-    audit.append_once(rows.withColumns(as_columns(source_id="NULL")), IMPORT_LOAD)
 
 
 def insert_first_writes(warehouse: Warehouse, readings: DataFrame, tie_order: Sequence[str], load_id: str) -> None:

@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from skyledger.functions.expressions import Sql, as_columns, listed, literal
 from skyledger.functions.times import year_month
-from skyledger.operators.combine import outside
+from skyledger.operators.combine import outside, union_all
 from skyledger.schemas import INT, STRING, schema, types_of
 from skyledger.session import rebalanced, scratch_path
 from skyledger.sources.files import Folder
@@ -212,7 +212,7 @@ class Table:
             return folders
         whole_months = {f"{MONTH}={month_number(day)}/{DAY}={_ALL_DAYS}" for day in dates}
         endings = (*set(map(self.layout.partition_of, dates)), *whole_months)
-        return [name for name in folders if name.endswith(endings) or (dates and f"/{MONTH}=" not in name)]
+        return [name for name in folders if name.endswith(endings) or (dates and not _is_in_one_month(name))]
 
     def addresses(self) -> list[str]:
         """The full URIs of the current folders, for another table to adopt."""
@@ -259,12 +259,15 @@ class Table:
         self.folder.write_note(_CURRENT, {"schema": self.layout.schema.simpleString(), "folders": folders})
 
     def _load(self, folders: Collection[str]) -> DataFrame:
-        rows = self._load_own([name for name in folders if not _is_adopted(name)])
-        if adopted := list(filter(_is_adopted, folders)):
-            files = self.spark.read.schema(self.layout.schema).parquet(*adopted, recursiveFileLookup=True)
-            placed = as_columns(**{LOAD_ID: literal(IMPORT_LOAD)}, **self.layout.partitioning)
-            rows = rows.unionByName(files.withColumns(placed))
-        return rows
+        adopted = list(filter(_is_adopted, folders))
+        # A whole table is read on its own, since Spark may have to find columns in the names of its subfolders.
+        groups = [list(filter(_is_in_one_month, adopted)), *[[name] for name in adopted if not _is_in_one_month(name)]]
+        own = self._load_own([name for name in folders if not _is_adopted(name)])
+        return union_all([own, *map(self._load_adopted, filter(None, groups))])
+
+    def _load_adopted(self, addresses: Sequence[str]) -> DataFrame:
+        rows = self.layout.conform(self.spark.read.schema(self.layout.schema).parquet(*addresses))
+        return rows.withColumns(as_columns(**{LOAD_ID: literal(IMPORT_LOAD)}, **self.layout.partitioning))
 
     def _load_own(self, folders: Collection[str]) -> DataFrame:
         in_path = {LOAD_ID: STRING, _ATTEMPT: STRING, **dict.fromkeys(self.layout.partitioning, INT)}
@@ -307,5 +310,9 @@ def _is_adopted(folder: str) -> bool:
     return ":/" in folder
 
 
+def _is_in_one_month(folder: str) -> bool:
+    return f"/{MONTH}=" in folder
+
+
 def _load_of(folder: str) -> str:
     return IMPORT_LOAD if _is_adopted(folder) else folder.split("/")[0].removeprefix(f"{LOAD_ID}=")

@@ -8,7 +8,7 @@ import pytest
 
 from skyledger.session import scratch_path
 from skyledger.sources.files import Folder
-from skyledger.sources.inputs import adopt_stores, read_raw
+from skyledger.sources.inputs import adopt_stores, input_path, read_raw
 from skyledger.sources.stores import RAW, import_raw
 from skyledger.sources.tables import MONTH, ConcurrentWriteError, MissingTableError, Warehouse
 from tests.support import assert_files_ordered, bag, data_files, frame, values, version, write_inputs
@@ -125,6 +125,16 @@ def test_of_an_adopted_warehouse_only_the_wanted_months_are_opened(spark, wareho
     assert bag(table.read()) == bag(rows(JANUARY, FEBRUARY))
 
 
+def test_adopted_files_keep_a_column_that_only_their_folders_name(spark, warehouse, table, rows, tmp_path):
+    history = [JANUARY, {**FEBRUARY, "country": "South"}]
+    rows(*history).write.partitionBy("country").parquet(input_path(str(tmp_path), RAW.name))
+    adopt_stores(warehouse, str(tmp_path), RAW)
+    table.append(rows(FEBRUARY), "new")
+    trial = Warehouse.in_scratch(spark)
+    adopt_stores(trial, warehouse.root, RAW)
+    assert bag(trial[RAW].read()) == bag(table.read()) == bag(rows(*history, FEBRUARY))
+
+
 def test_adoption_needs_an_empty_table_and_files_that_exist(warehouse, table, rows, tmp_path):
     with pytest.raises(FileNotFoundError):
         adopt_stores(warehouse, str(tmp_path / "nowhere"), RAW)
