@@ -91,7 +91,6 @@ def _cut(docs: DataFrame, window: int, block_bytes: int) -> DataFrame:
     total_bytes = docs.agg(F.sum(F.coalesce(F.octet_length(text()), F.lit(0)) + ROW_BYTES)).first()[0] or 0
     parts = max(math.ceil(total_bytes / block_bytes), docs.sparkSession.sparkContext.defaultParallelism)
 
-    docs = docs.drop("n_words", "n_removed")
     # The caller's other columns travel under numbers, so that their names cannot clash with the ones used here.
     carried = [name if name in ("doc_id", "text") else f"_{number}" for number, name in enumerate(docs.columns)]
     rows = docs.toDF(*carried).withColumns(
