@@ -7,6 +7,9 @@ for any budget without encoding it again. They do not always rise: a further let
 """
 
 import json
+import re
+import sys
+import unicodedata
 from array import array
 from collections.abc import Callable
 from itertools import accumulate, pairwise
@@ -17,6 +20,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from tokenizers.pre_tokenizers import ByteLevel
 
 from skyledger.llm.frames import over_texts, text
 
@@ -53,10 +57,15 @@ class _Memo(dict):
 
 
 class PrefixCounter:
-    """Counts tokens as the ``tokenizers`` library does by default: a special string in a text is one token."""
+    """Counts tokens as the ``tokenizers`` library does by default: a special string in a text is one token.
 
-    def __init__(self, merges: list[tuple[bytes, bytes]], special_strings: list[str]):
-        self._merges, self._special_strings = merges, special_strings
+    ``too_new`` has the letters and digits that the library's version of Unicode does not know as such.
+    """
+
+    def __init__(self, merges: list[tuple[bytes, bytes]], special_strings: list[str], too_new: str):
+        self._merges, self._special_strings, self._too_new = merges, special_strings, too_new
+        self._as_symbols = str.maketrans(dict.fromkeys(too_new, "!"))
+        self._may_be_new = re.compile(f"[{min(too_new, default=chr(sys.maxunicode))}-{chr(sys.maxunicode)}]")
         self._merge_rank = {pair: rank for rank, pair in enumerate(merges)}
         self._made_at = {bytes([byte]): -1 for byte in range(256)}
         self._made_at.update((left + right, rank) for rank, (left, right) in enumerate(merges))
@@ -67,7 +76,7 @@ class PrefixCounter:
         self._fits, self._steps = _Memo(self._stay_apart), _Memo(self._steps_of)
 
     def __reduce__(self):
-        return PrefixCounter, (self._merges, self._special_strings)
+        return PrefixCounter, (self._merges, self._special_strings, self._too_new)
 
     @classmethod
     def from_file(cls, path: str) -> "PrefixCounter":
@@ -84,7 +93,7 @@ class PrefixCounter:
         to_byte = dict(enumerate(unprintable, start=256))
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
         merges = [tuple(token.translate(to_byte).encode("latin-1") for token in pair) for pair in pairs]
-        return cls(merges, [token["content"] for token in spec["added_tokens"]])
+        return cls(merges, [token["content"] for token in spec["added_tokens"]], _unknown_to_library())
 
     def prefix_counts(self, content: str) -> np.ndarray:
         """Element ``i`` is the number of tokens in the first ``i`` characters, encoded on their own."""
@@ -101,13 +110,18 @@ class PrefixCounter:
         return pa.array([self.prefix_counts(content or "") for content in texts.to_pylist()], pa.list_(pa.int32()))
 
     def _ordinary_counts(self, content: str) -> np.ndarray:
-        steps = b"".join(map(self._steps.__getitem__, _PIECE.findall(content, concurrent=False)))
+        steps = b"".join(map(self._steps.__getitem__, self._pieces(content)))
         counts = np.zeros(len(content) + 1, np.int32)
         np.cumsum(np.frombuffer(steps, np.int16), out=counts[1:])
         for space in _SPACE_BEFORE_WORD.finditer(content):
             counts[space.end()] = counts[space.start()] + sum(array("h", self._steps[space[0]]))
         return counts
 
+    def _pieces(self, content: str) -> list[str]:
+        if not self._may_be_new.search(content):
+            return _PIECE.findall(content, concurrent=False)
+        return [content[slice(*piece.span())] for piece in _PIECE.finditer(content.translate(self._as_symbols))]
+
     def _steps_of(self, piece: str) -> bytes:
         """By how much each character of a piece changes the count, as 16-bit integers."""
         data, tokens, fits = piece.encode(), self._made_at, self._fits
@@ -146,6 +160,12 @@ class PrefixCounter:
         return True
 
 
+def _unknown_to_library() -> str:
+    letters = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(sys.maxunicode + 1))))
+    recent, splitter = (letter for letter in letters if unicodedata.category(letter) == "Cn"), ByteLevel(False)
+    return "".join(letter for letter in recent if len(splitter.pre_tokenize_str(f"!{letter}")) == 1)
+
+
 def with_prefix_tokens(docs: DataFrame, vocabulary_path: str) -> DataFrame:
     """``docs`` with ``prefix_tokens``, whose element ``i`` (from 0) counts the tokens of the first ``i`` characters.
 
