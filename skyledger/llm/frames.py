@@ -32,10 +32,10 @@ def text() -> Column:
     return F.col("text").cast("string")
 
 
-def text_slices(texts: pa.Array | pa.ChunkedArray) -> Iterator[slice]:
-    """Cut a batch of texts into consecutive slices of about ``SLICE_BYTES``."""
+def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
+    """Cut a batch of texts into consecutive slices of about ``slice_bytes``."""
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy() + ROW_BYTES, dtype=np.int64)
-    cuts = np.flatnonzero(run_heads(ends // SLICE_BYTES)).tolist()
+    cuts = np.flatnonzero(run_heads(ends // slice_bytes)).tolist()
     return (slice(start, end) for start, end in pairwise([*cuts, len(texts)]))
 
 

@@ -21,6 +21,7 @@ from skyledger.llm.neighbours import build_index
 from skyledger.llm.quality import learn_quality, with_quality
 from skyledger.llm.repeats import remove_repeats
 from skyledger.llm.tokens import token_count, with_prefix_tokens
+from skyledger.llm.toxicity import learn_toxicity, with_toxicity
 from skyledger.llm.warc import page_index, read_archives, write_archives
 from skyledger.llm.words import GAP
 from skyledger.session import materialize, scratch_path
@@ -115,6 +116,13 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_index(vectors).search(vectors.where("vec_id % 50 = 0"), k=5)
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, from a network trained without the third that is held out."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(1, of=3)
+    classifier = learn_toxicity(docs, _labels(spark, data_dir, "toxic").where(~held_out))
+    return _decisions(with_toxicity(docs, classifier), held_out)
+
+
 def _in_fold(fold: int, of: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
 
