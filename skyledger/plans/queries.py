@@ -9,9 +9,11 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.functions.expressions import literal
+from skyledger.marts.catalog import stored_marts
 from skyledger.marts.daily import DAILY, daily_from_raw
 from skyledger.marts.extreme import EXTREME, find_extreme_days
 from skyledger.marts.profile import PROFILE
+from skyledger.marts.staging import STAGING_VIEW, publish_staging
 from skyledger.marts.weekly import WEEK_KEY, WEEKLY
 from skyledger.operators.changes import with_change_type
 from skyledger.operators.days import touched_days
@@ -123,9 +125,10 @@ def marts_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns each model's number of rows and range of dates per city.
     """
-    warehouse = Warehouse.in_scratch(spark)
-    transform(warehouse, read_raw(spark, data_dir))
-    return model_coverage(warehouse)
+    warehouse, raw = Warehouse.in_scratch(spark), read_raw(spark, data_dir)
+    staged = publish_staging(raw)
+    transform(warehouse, raw, layers=["marts"])
+    return model_coverage({STAGING_VIEW: staged, **stored_marts(warehouse)})
 
 
 def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:

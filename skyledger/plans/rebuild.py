@@ -1,6 +1,6 @@
 """The transformation job: publish staging and build the marts in dependency order."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -24,14 +24,13 @@ LAYERS = ("staging", "marts")
 # The note of the raw store's folders that all four marts are known to reflect.
 _BUILT_FROM = "marts"
 
-# For each model: the table to read, how many of the model's rows one of its rows stands for, and their first
-# and last date. Staging stores nothing, but the daily mart has counted its rows.
+# For each model, the columns with the first and the last date that a row covers.
 _COVERAGE = {
-    STAGING_VIEW: (DAILY, "hourly_records_count", "record_date", "record_date"),
-    DAILY.name: (DAILY, "1", "record_date", "record_date"),
-    PROFILE.name: (PROFILE, "1", "first_record_date", "last_record_date"),
-    EXTREME.name: (EXTREME, "1", "record_date", "record_date"),
-    WEEKLY.name: (WEEKLY, "1", "week_start_date", "week_start_date"),
+    STAGING_VIEW: ("record_date", "record_date"),
+    DAILY.name: ("record_date", "record_date"),
+    PROFILE.name: ("first_record_date", "last_record_date"),
+    EXTREME.name: ("record_date", "record_date"),
+    WEEKLY.name: ("week_start_date", "week_start_date"),
 }
 
 
@@ -73,11 +72,11 @@ def rebuild_marts(warehouse: Warehouse, raw: DataFrame, derived: Sequence[Layout
     concurrently(warehouse.spark, *[partial(rebuild, mart) for mart in derived])
 
 
-def model_coverage(warehouse: Warehouse) -> DataFrame:
-    """The number of rows and the range of dates that staging and each stored mart hold for each city."""
+def model_coverage(models: Mapping[str, DataFrame]) -> DataFrame:
+    """The number of rows and the range of dates that the staging view and each mart hold for each city."""
     rows = union_all(
-        warehouse[table].read().select("city", *named(model=literal(model), weight=weight, since=first, until=last))
-        for model, (table, weight, first, last) in _COVERAGE.items()
+        models[model].select("city", *named(model=literal(model), since=first, until=last))
+        for model, (first, last) in _COVERAGE.items()
     )
-    figures = named(row_count="sum(weight)", first_date="min(since)", last_date="max(until)")
+    figures = named(row_count="count(*)", first_date="min(since)", last_date="max(until)")
     return rows.groupBy("model", "city").agg(*figures)

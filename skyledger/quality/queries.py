@@ -6,7 +6,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.marts.catalog import DERIVED_MARTS
-from skyledger.marts.daily import DAILY, read_daily, read_daily_keys
+from skyledger.marts.daily import DAILY, read_daily
 from skyledger.marts.profile import profile_cities
 from skyledger.marts.staging import stage, stage_by_city
 from skyledger.marts.weekly import summarise_weeks
@@ -70,17 +70,17 @@ def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per stored name, the null name included.
     """
     audit, raw = read_audit(spark, data_dir), read_raw(spark, data_dir)
-    return layers.count_layers(audit, raw, read_daily_keys(spark, data_dir))
+    return layers.count_layers(audit, raw, read_daily(spark, data_dir))
 
 
 def label_frequency_top(spark: SparkSession, data_dir: str, limit: int = 20) -> DataFrame:
     """A glance at staging: how often each weather label occurs in the alphabetically first cities."""
-    return layers.label_frequencies(read_raw(spark, data_dir), limit)
+    return layers.label_frequencies(stage(read_raw(spark, data_dir)), limit)
 
 
 def latest_daily_rows(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
     """A glance at the daily mart: the newest days of the alphabetically first cities."""
-    return layers.newest_days(read_raw(spark, data_dir), limit)
+    return layers.newest_days(read_daily(spark, data_dir), limit)
 
 
 def unknown_code_rates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,10 +11,9 @@ from skyledger.functions.expressions import Sql, any_of, listed, literal, named,
 from skyledger.marts.daily import DAILY
 from skyledger.marts.extreme import EXTREME, LEVELS
 from skyledger.marts.profile import PROFILE
-from skyledger.marts.staging import STAGING_VIEW, describe_readings, stage
+from skyledger.marts.staging import STAGING_VIEW, publish_staging
 from skyledger.marts.weekly import WEEKLY
 from skyledger.operators.combine import union_all
-from skyledger.operators.versions import usable_versions
 from skyledger.schemas import LONG, STRING, schema
 from skyledger.sources.tables import Layout, Warehouse
 
@@ -124,8 +123,8 @@ def run_suite(models: Mapping[str, DataFrame], suite: Mapping[str, Sequence[Chec
 
 
 def record_results(warehouse: Warehouse, raw: DataFrame, marts: Mapping[str, DataFrame]) -> SuiteOutcome:
-    """Test staging over ``raw`` and the marts, store the results, and log each one and the overall verdict."""
-    results = warehouse.publish(RESULTS, run_suite({STAGING_VIEW: staging_to_test(raw), **marts}))
+    """Test the staging view over ``raw`` and the marts, store the results, and log each one and the verdict."""
+    results = warehouse.publish(RESULTS, run_suite({STAGING_VIEW: publish_staging(raw), **marts}))
     tests = results.collect()
     for model, test, columns, failures, status in tests:
         level = logging.WARNING if failures else logging.INFO
@@ -136,19 +135,6 @@ def record_results(warehouse: Warehouse, raw: DataFrame, marts: Mapping[str, Dat
     return outcome
 
 
-def staging_to_test(raw: DataFrame, checks: Sequence[Check] = SUITE[STAGING_VIEW]) -> DataFrame:
-    """Rows that give ``checks`` the same failures as staging over ``raw`` does.
-
-    Every staged row is one of the described versions. If no version at all fails a test of single rows, no
-    winner can, and one narrow scan has done the work of resolving the versions of the whole store.
-    """
-    if all(check.finding for check in checks):
-        versions = describe_readings(usable_versions(raw))
-        if versions.where(_fails_any(checks)).count() == 0:
-            return versions.limit(0)
-    return stage(raw)
-
-
 def _fails_any(checks: Iterable[Check]) -> Sql:
     return any_of(f"{check.finding} IS NOT NULL" for check in checks)
 

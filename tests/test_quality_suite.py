@@ -1,6 +1,13 @@
+from pyspark.sql import functions as F
+
+from skyledger.marts import staging
+from skyledger.marts.daily import DAILY
+from skyledger.plans.queries import marts_rebuild
 from skyledger.quality.freshness import table_freshness
-from skyledger.quality.suite import SUITE, accepted_values, not_null, run_suite, staging_to_test, unique
-from tests.support import at, frame, series, values, version
+from skyledger.quality.queries import latest_daily_rows, layer_row_counts, quality_tests
+from skyledger.quality.suite import SUITE, accepted_values, not_null, run_suite, unique
+from skyledger.sources.tables import Warehouse
+from tests.support import at, frame, series, values, version, write_inputs
 
 
 def test_22_tests_are_declared():
@@ -26,7 +33,7 @@ def test_each_kind_of_test_counts_its_own_kind_of_failure(spark):
 def test_superseded_versions_do_not_fail_a_test_of_staging(spark):
     rows = series("2025-01-01", temperature_c=[None, None]) + [version("2025-01-01", "2025-02-28")]
     checks = [not_null("temperature_c")]
-    staged = staging_to_test(frame(spark, "raw_weather", rows), checks)
+    staged = staging.stage(frame(spark, "raw_weather", rows))
     assert values(run_suite({"staging": staged}, {"staging": checks}), "failures") == [1]
 
 
@@ -35,3 +42,21 @@ def test_freshness_limits_are_exceeded_only_after_the_full_hours(spark):
     check_times = [at(loaded, hours) for hours in (-1, 25, 25.001, 49, 49.001)]
     result = table_freshness(frame(spark, "raw_weather", [version(None, loaded, city=None)]), check_times)
     assert [status for _, status in values(result, "checked_at", "status")] == ["pass", "pass", "warn", "warn", "error"]
+
+
+def test_a_broken_staging_view_fails_its_test_and_shows_in_the_counts(spark, tmp_path, monkeypatch):
+    data_dir, stage = write_inputs(tmp_path, raw_weather=series("2025-01-01", weather_code=[0, 1, 2])), staging.stage
+    mislabelled = {"weather_description": F.lit("Sunny")}
+    monkeypatch.setattr(staging, "stage", lambda raw: stage(raw).where("record_hour > 0").withColumns(mislabelled))
+
+    failed = quality_tests(spark, data_dir).where("status = 'fail'")
+
+    assert values(failed, "model", "test") == [(staging.STAGING_VIEW, "accepted_values")]
+    assert dict(values(marts_rebuild(spark, data_dir), "model", "row_count"))[staging.STAGING_VIEW] == 2
+
+
+def test_an_empty_stored_mart_shows_in_the_looks_at_the_daily_layer(spark, tmp_path):
+    data_dir = write_inputs(tmp_path, raw_weather=[version("2025-01-01")])
+    Warehouse(spark, data_dir)[DAILY].prepare()
+    assert latest_daily_rows(spark, data_dir).collect() == []
+    assert values(layer_row_counts(spark, data_dir), "raw_rows", "daily_rows") == [(1, 0)]
