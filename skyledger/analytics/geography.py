@@ -82,6 +82,7 @@ def rain_systems(daily: DataFrame, cities: DataFrame) -> DataFrame:
     labelled = members.join(components, "node", "left").selectExpr(
         "city", "record_date", "coalesce(component, node) AS component"
     )
+    labelled = materialize(labelled, "labelled-rain-days")
     extent = named(
         system_start_date="min(record_date)",
         system_city="min(struct(record_date, city)).city",
@@ -89,7 +90,8 @@ def rain_systems(daily: DataFrame, cities: DataFrame) -> DataFrame:
         system_size="count(*)",
         system_city_count="count(DISTINCT city)",
     )
-    return labelled.join(labelled.groupBy("component").agg(*extent), "component").drop("component")
+    systems = materialize(labelled.groupBy("component").agg(*extent), "rain-systems")
+    return labelled.join(systems, "component").drop("component")
 
 
 def _node(days: int = 0, north: int = 0, east: int = 0) -> Sql:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger.analytics import baselines, climate, geography, interpolation, rainfall, risk, sketches
 from skyledger.marts.daily import read_daily
 from skyledger.marts.extreme import find_extreme_days
-from skyledger.marts.staging import stage_by_city
+from skyledger.marts.staging import stage
 from skyledger.marts.weekly import trend_weeks
 from skyledger.sources.inputs import read_cities, read_raw
 
@@ -64,7 +64,7 @@ def diurnal_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per city, country and hour at UTC+3.
     """
-    return stage_by_city(read_raw(spark, data_dir), climate.typical_day)
+    return climate.typical_day(stage(read_raw(spark, data_dir)))
 
 
 def monthly_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +96,7 @@ def hourly_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per city and hour. Up to five missing hours are interpolated and marked; longer gaps stay.
     """
-    return stage_by_city(read_raw(spark, data_dir, "temperature_c"), interpolation.fill_short_gaps)
+    return interpolation.fill_short_gaps(stage(read_raw(spark, data_dir, "temperature_c")))
 
 
 def severity_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,13 +133,13 @@ def rain_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per run of a city's wet readings with no more than six hours between them.
     """
-    return stage_by_city(read_raw(spark, data_dir, "precipitation_mm"), rainfall.group_rain_events)
+    return rainfall.group_rain_events(stage(read_raw(spark, data_dir, "precipitation_mm")))
 
 
 def peak_rain_accumulations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The worst downpour that each city's drains have faced, over 1, 3, 6, 24 and 72 hours."""
     raw = read_raw(spark, data_dir, "precipitation_mm")
-    return stage_by_city(raw, rainfall.peak_accumulations, rainfall.crowded_peak_accumulations)
+    return rainfall.peak_accumulations(stage(raw))
 
 
 def nearest_cities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,7 +165,7 @@ def regional_rain_systems(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_metric_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spread of each hourly metric per country and month, estimated, as a basis for choosing thresholds."""
-    return sketches.metric_percentiles(stage_by_city(read_raw(spark, data_dir)))
+    return sketches.metric_percentiles(stage(read_raw(spark, data_dir)))
 
 
 def approx_version_overhead(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,4 +175,4 @@ def approx_version_overhead(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_dominant_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prevailing hourly label and code of each country and month."""
-    return sketches.dominant_conditions(stage_by_city(read_raw(spark, data_dir)))
+    return sketches.dominant_conditions(stage(read_raw(spark, data_dir)))

@@ -74,20 +74,9 @@ def group_rain_events(staged: DataFrame, max_dry_hours: int = 6) -> DataFrame:
 def peak_accumulations(
     staged: DataFrame, window_hours: Sequence[int] = ACCUMULATION_HOURS, block_days: int = BLOCK_DAYS
 ) -> DataFrame:
-    """Each city's greatest rainfall in any span of each length that ends at one of its readings."""
-    # A peak is first reached where a sum grows, which takes rain or a negative value that drops out of the span.
-    # Only a block's first reading cannot tell, as the span before its own may reach beyond the padding.
-    may_peak = f"rain > 0 OR min(rain) OVER {_SO_FAR} < 0 OR sum(int(is_own)) OVER {_SO_FAR} = 1"
-    blocks = in_time_blocks(_measured_rain(staged), hours_back=max(window_hours), block_days=block_days)
-    spans = _with_span_totals(blocks, window_hours, may_peak=may_peak)
-    return _wettest_spans(spans.where("is_own AND may_peak"), window_hours)
-
-
-def crowded_peak_accumulations(
-    staged: DataFrame, window_hours: Sequence[int] = ACCUMULATION_HOURS, block_days: int = BLOCK_DAYS
-) -> DataFrame:
-    """:func:`peak_accumulations` for cities that may have any number of readings in an hour.
+    """Each city's greatest rainfall in any span of each length that ends at one of its readings.
 
+    No window grows with the number of readings that a city has in an hour.
     Spans are first summed over whole seconds. Such a sum is wrong only in the two seconds at which a reading's
     span starts and ends, and these share a lane. There, each second's total enters negated beside its readings,
     so the lane's own sum over the span is exactly the correction.

@@ -10,7 +10,6 @@ from skyledger.functions.exact import exact_sum, round_exact, round_float, round
 from skyledger.functions.expressions import Sql, as_columns, listed, literal, named, only_if, sum_of, window
 from skyledger.functions.times import iso_day_of_week
 from skyledger.marts.staging import describe_readings, stage
-from skyledger.operators.skew import per_city
 from skyledger.operators.versions import latest_versions
 from skyledger.schemas import DATE, DAY_KEY, DOUBLE, HOUR_KEY, INT, LONG, STRING, schema
 from skyledger.sources.inputs import read_raw
@@ -77,9 +76,8 @@ def summarise_days(staged: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     return staged.groupBy(*per, *DAY_KEY).agg(*figures).withColumns(derived).selectExpr(*per, *DAILY.schema.names)
 
 
-def daily_from_raw(raw: DataFrame, sized_by: DataFrame | None = None) -> DataFrame:
-    """Stage and summarise in a single shuffle; for ``sized_by`` see :func:`per_city`."""
-    return per_city(raw, lambda versions: summarise_days(stage(versions)), sized_by=sized_by)
+def daily_from_raw(raw: DataFrame) -> DataFrame:
+    return summarise_days(stage(raw))
 
 
 def read_daily(spark: SparkSession, data_dir: str, *needed: str) -> DataFrame:
@@ -103,9 +101,6 @@ def summarise_days_as_of(raw: DataFrame, moments: Sequence[datetime]) -> DataFra
     replaced = as_columns(replaced=f"lead(first_seen, 1, {len(moments)}) OVER {window(HOUR_KEY, 'first_seen')}")
     as_of = as_columns(as_of=f"explode(slice(array({listed(moments)}), first_seen + 1, replaced - first_seen))")
 
-    def summarise(versions: DataFrame) -> DataFrame:
-        winners = latest_versions(versions.withColumns(first_seen), per=["first_seen"])
-        standing = winners.withColumns(replaced).withColumns(as_of)
-        return summarise_days(describe_readings(standing, keep=["as_of"]), per=["as_of"])
-
-    return per_city(raw.where(f"ingested_at <= {moments[-1]}"), summarise)
+    versions = raw.where(f"ingested_at <= {moments[-1]}").withColumns(first_seen)
+    standing = latest_versions(versions, per=["first_seen"]).withColumns(replaced).withColumns(as_of)
+    return summarise_days(describe_readings(standing, keep=["as_of"]), per=["as_of"])

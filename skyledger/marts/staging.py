@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from skyledger.functions.conditions import weather_label
 from skyledger.functions.exact import round_float
 from skyledger.functions.times import fetch_window_start, iso_day_of_week, on_dates
-from skyledger.operators.skew import Transform, per_city
 from skyledger.operators.versions import latest_versions
 from skyledger.schemas import METRICS, PLACE
 from skyledger.sources.tables import MONTH, month_number
@@ -28,21 +27,12 @@ def stage(raw: DataFrame) -> DataFrame:
     """Clean hourly readings from the raw store.
 
     Versions are resolved on every read, so the marts are right whether or not the store was compacted.
-    The result is partitioned by city and hour, which suits joins on that key.
+    Each task drops the versions that lose within it, and the rest are spread by city and hour, so a much-polled
+    city overloads no task.
     """
     return describe_readings(latest_versions(raw))
 
 
-def stage_by_city(
-    raw: DataFrame, then: Transform = lambda staged: staged, if_crowded: Transform | None = None
-) -> DataFrame:
-    """``then(stage(raw))`` in a single shuffle, for further work that treats each city on its own.
-
-    ``if_crowded`` may compute the same in smaller pieces, for the cities that are too large for one task.
-    """
-    return per_city(raw, lambda rows: then(stage(rows)), lambda rows: (if_crowded or then)(stage(rows)))
-
-
 def describe_readings(readings: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The staging columns, after the ``keep`` columns, for readings whose versions are already resolved."""
     return readings.selectExpr(

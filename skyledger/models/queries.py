@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.marts.daily import DAILY, read_daily
 from skyledger.marts.profile import profile_cities
-from skyledger.marts.staging import stage_by_city
+from skyledger.marts.staging import stage
 from skyledger.models.clusters import cluster_climates
 from skyledger.models.country_index import temperature_index
 from skyledger.models.features import FEATURES, add_features
@@ -58,7 +58,7 @@ def unknown_condition_model(spark: SparkSession, data_dir: str, split_date: date
     It learns from labelled hours before ``split_date`` and answers for all others, so the later ones show its
     accuracy.
     """
-    return propose_labels(stage_by_city(read_raw(spark, data_dir)), split_date)
+    return propose_labels(stage(read_raw(spark, data_dir)), split_date)
 
 
 def climate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,82 +1,101 @@
 """Finding and recomputing just the city-days that a load touches."""
 
-from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
-from itertools import accumulate
+from functools import reduce
+from itertools import groupby
+from operator import or_
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.expressions import listed, literal
-from skyledger.operators.combine import never_broadcast, within
-from skyledger.operators.skew import Transform
+from skyledger.functions.times import on_dates
+from skyledger.operators.combine import never_broadcast, outside, within
 from skyledger.operators.versions import HAS_HOUR_KEY
 from skyledger.session import cached
 
 CITY_DAY = ["city", "record_date"]
 MAX_BROADCAST_DAYS = 500_000
 
+_RECORD_DATE = "date(recorded_at) AS record_date"
+
+
+class Cities(NamedTuple):
+    """At most ``number`` cities, with names from ``first`` to ``last``."""
+
+    number: int
+    first: str
+    last: str
+
+    @classmethod
+    def together(cls, groups: Iterable["Cities"]) -> "Cities":
+        numbers, firsts, lasts = zip(*groups)
+        return cls(sum(numbers), min(firsts), max(lasts))
+
 
 @dataclass(frozen=True)
 class TouchedDays:
-    """Distinct ``rows`` of city and date, and for each date an upper bound on their number.
+    """Distinct ``rows`` of city and date, and bounds on the cities of each date.
 
     Country is left out, as a revision can change it.
     """
 
     rows: DataFrame
-    cities_per_date: Mapping[date, int]
+    cities: Mapping[date, Cities]
 
     @classmethod
     def counted(cls, rows: DataFrame) -> "TouchedDays":
-        """From rows that are cheap to read again. One count per date is collected, which the calendar bounds."""
-        return cls(rows, dict(rows.groupBy("record_date").count().collect()))
+        """From rows that are cheap to read again. One row per date is collected, which the calendar bounds."""
+        bounds = rows.groupBy("record_date").agg(F.count("*"), F.min("city"), F.max("city"))
+        return cls(rows, {day: Cities(*cities) for day, *cities in bounds.collect()})
 
     @property
     def dates(self) -> list[date]:
-        return sorted(self.cities_per_date)
+        return sorted(self.cities)
 
     @property
     def scope(self) -> DataFrame:
         """The rows, for use in a join: broadcast if they are few enough, else shuffled."""
-        return never_broadcast(self.rows) if self._busy_dates() else F.broadcast(self.rows)
+        is_small = sum(cities.number for cities in self.cities.values()) <= MAX_BROADCAST_DAYS
+        return F.broadcast(self.rows) if is_small else never_broadcast(self.rows)
 
     def widened(self, before: int, after: int) -> "TouchedDays":
         """These days together with the given numbers of dates before and after each."""
-        bounds = Counter()
-        for day, cities in self.cities_per_date.items():
+        nearby = defaultdict(list)
+        for day, cities in self.cities.items():
             first, last = max(day.toordinal() - before, 1), min(day.toordinal() + after, date.max.toordinal())
-            bounds.update(dict.fromkeys(map(date.fromordinal, range(first, last + 1)), cities))
+            for ordinal in range(first, last + 1):
+                nearby[date.fromordinal(ordinal)].append(cities)
         around = listed(f"date_add(record_date, {offset})" for offset in range(-before, after + 1))
         rows = self.rows.selectExpr("city", f"explode(array({around})) AS record_date").distinct()
-        return TouchedDays(rows.where(f"record_date BETWEEN {literal(date.min)} AND {literal(date.max)}"), bounds)
+        rows = rows.where(f"record_date BETWEEN {literal(date.min)} AND {literal(date.max)}")
+        return TouchedDays(rows, {day: Cities.together(groups) for day, groups in nearby.items()})
+
+    def readings_of(self, readings: DataFrame) -> DataFrame:
+        """The readings that lie on these days."""
+        return within(readings.where(self._bounds()).selectExpr("*", _RECORD_DATE), self.scope).drop("record_date")
+
+    def other_readings(self, readings: DataFrame) -> DataFrame:
+        """The readings that :meth:`readings_of` leaves out."""
+        return outside(readings.selectExpr("*", _RECORD_DATE), self.scope).drop("record_date")
 
-    def split(self, readings: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Without a shuffle: the readings that may lie on a touched day, and those that certainly do not.
+    def _bounds(self) -> Column:
+        """For each month, the touched range of times and of names, by which Parquet skips row groups and pages.
 
-        A load touches nearly all cities on recent dates, and a few cities each on old dates that it corrects.
-        A shuffled join would move the whole history for the sake of those few. So the days of as many dates
-        as fit a broadcast pick their readings during the scan, and the other, busy dates count as a whole.
+        A load touches nearly all cities on recent dates, but only a few in the old months that it corrects.
         """
-        is_busy = F.col("record_date").isin(self._busy_dates())
-        scattered = F.broadcast(self.rows.where(~is_busy).selectExpr("*", "true AS is_listed"))
-        marked = readings.selectExpr("*", "date(recorded_at) AS record_date").join(scattered, CITY_DAY, "left")
-        is_needed = is_busy | F.expr("is_listed IS NOT NULL")
-        needed, untouched = marked.where(is_needed), marked.where(~is_needed)
-        return needed.selectExpr(*readings.columns), untouched.selectExpr(*readings.columns)
-
-    def recompute(self, readings: DataFrame, summarise: Transform) -> DataFrame:
-        """The rows for these days out of ``summarise(readings)``, whose rows each depend on one city-day only."""
-        summaries = summarise(self.split(readings)[0])
-        return within(summaries, self.scope) if self._busy_dates() else summaries
-
-    def _busy_dates(self) -> list[date]:
-        dates = sorted(self.dates, key=self.cities_per_date.get)
-        totals = accumulate(self.cities_per_date[day] for day in dates)
-        return [day for day, total in zip(dates, totals) if total > MAX_BROADCAST_DAYS]
+        ranges = []
+        for _, dates in groupby(self.dates, key=lambda day: (day.year, day.month)):
+            dates = list(dates)
+            cities = Cities.together(self.cities[day] for day in dates)
+            in_time = F.expr(on_dates("recorded_at", dates[0], dates[-1]))
+            ranges.append(in_time & F.col("city").between(cities.first, cities.last))
+        return reduce(or_, ranges, F.lit(False))
 
 
 def city_days(readings: DataFrame) -> DataFrame:

@@ -1,8 +1,7 @@
 """Following each key through its versions, which are rows with an ``ingested_at`` and a ``measured`` struct.
 
-A key has at most one version per ``ingested_at``. Each operator comes in two forms with the same result: one
-that gives a key to one task, and one for keys with enormous numbers of versions, which works minute by minute
-and looks across a whole key at only one row per minute.
+A key has at most one version per ``ingested_at``. It may have any number of them, so the operators work minute by
+minute and look across a whole key at only one row per minute.
 """
 
 from collections.abc import Sequence
@@ -18,13 +17,9 @@ _ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 def with_previous(versions: DataFrame, key: Sequence[str]) -> DataFrame:
     """Add what the ``previous`` version measured, which is null for a key's first version."""
-    return versions.withColumns(as_columns(previous=f"lag(measured) OVER {window(key, 'ingested_at')}"))
-
-
-def with_previous_by_minute(versions: DataFrame, key: Sequence[str]) -> DataFrame:
     in_minute = (*key, "load_minute")
     closing = f"last(measured) OVER {window(in_minute, 'ingested_at', _ALL_ROWS)}"
-    linked = with_previous(_with_minute(versions), in_minute).withColumns(as_columns(closing=closing))
+    linked = _with_lag(_with_minute(versions), in_minute).withColumns(as_columns(closing=closing))
     carried_over = f"lag(closing) OVER {window(key, 'load_minute')}"
     openers = linked.where("previous IS NULL").withColumns(as_columns(previous=carried_over))
     return linked.where("previous IS NOT NULL").unionByName(openers).drop("load_minute", "closing")
@@ -36,27 +31,8 @@ def validity_periods(versions: DataFrame, key: Sequence[str]) -> DataFrame:
     The runs are numbered as ``revision`` and have a ``valid_from``, a ``valid_to`` (null for the last) and
     the ``load_count`` of their versions.
     """
-    in_order, whole = window(key, "ingested_at"), window(key, "ingested_at", _ALL_ROWS)
-    return (
-        with_previous(versions, key)
-        .withColumns(as_columns(version_no=f"row_number() OVER {in_order}", versions=f"count(*) OVER {whole}"))
-        .where("measured IS DISTINCT FROM previous")
-        .select(
-            *key,
-            "measured",
-            *named(
-                revision=f"row_number() OVER {in_order}",
-                valid_from="ingested_at",
-                valid_to=f"lead(ingested_at) OVER {in_order}",
-                load_count=f"coalesce(lead(version_no) OVER {in_order}, versions + 1) - version_no",
-            ),
-        )
-    )
-
-
-def validity_periods_by_minute(versions: DataFrame, key: Sequence[str]) -> DataFrame:
     in_minute, in_order = (*key, "load_minute"), window(key, "load_minute")
-    pieces = materialize(validity_periods(_with_minute(versions), in_minute), "periods-by-minute")
+    pieces = materialize(_runs(_with_minute(versions), in_minute), "periods-by-minute")
     minutes = pieces.groupBy(*in_minute).agg(
         *named(
             runs="count(*)",
@@ -85,3 +61,26 @@ def validity_periods_by_minute(versions: DataFrame, key: Sequence[str]) -> DataF
 
 def _with_minute(versions: DataFrame) -> DataFrame:
     return versions.withColumns(as_columns(load_minute=f"{epoch_micros('ingested_at')} div {60 * MICROS_PER_SECOND}"))
+
+
+def _with_lag(versions: DataFrame, key: Sequence[str]) -> DataFrame:
+    return versions.withColumns(as_columns(previous=f"lag(measured) OVER {window(key, 'ingested_at')}"))
+
+
+def _runs(versions: DataFrame, key: Sequence[str]) -> DataFrame:
+    in_order, whole = window(key, "ingested_at"), window(key, "ingested_at", _ALL_ROWS)
+    return (
+        _with_lag(versions, key)
+        .withColumns(as_columns(version_no=f"row_number() OVER {in_order}", versions=f"count(*) OVER {whole}"))
+        .where("measured IS DISTINCT FROM previous")
+        .select(
+            *key,
+            "measured",
+            *named(
+                revision=f"row_number() OVER {in_order}",
+                valid_from="ingested_at",
+                valid_to=f"lead(ingested_at) OVER {in_order}",
+                load_count=f"coalesce(lead(version_no) OVER {in_order}, versions + 1) - version_no",
+            ),
+        )
+    )

@@ -4,7 +4,6 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
-from skyledger.operators.skew import per_city
 from skyledger.operators.versions import HAS_HOUR_KEY, merge_versions
 from skyledger.schemas import LONG, RAW_READINGS, schema, types_of
 from skyledger.session import concurrently
@@ -20,7 +19,7 @@ def write_compacted_copy(warehouse: Warehouse, raw: DataFrame) -> None:
     """Compact ``raw`` into a separate month-split table. The input is only read, so a stop loses nothing."""
     concurrently(
         warehouse.spark,
-        lambda: warehouse[COMPACTED].replace(per_city(raw, merge_versions)),
+        lambda: warehouse[COMPACTED].replace(merge_versions(raw)),
         lambda: _set_aside_keyless(warehouse, raw),
     )
 
@@ -35,7 +34,7 @@ def compact_in_place(warehouse: Warehouse, months: Dates = None) -> None:
     raw = warehouse[RAW].prepare()
     stored = raw.read(months)
     _set_aside_keyless(warehouse, stored)
-    raw.replace(per_city(stored, merge_versions), months)
+    raw.replace(merge_versions(stored), months)
 
 
 def _set_aside_keyless(warehouse: Warehouse, raw: DataFrame) -> None:

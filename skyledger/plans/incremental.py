@@ -31,7 +31,7 @@ def refresh_marts(warehouse: Warehouse, days: TouchedDays, raw: DataFrame | None
     if not days.dates:
         return
     raw = warehouse[RAW].read(days.dates) if raw is None else in_months_of(raw, days.dates)
-    fresh_days = days.recompute(raw, lambda versions: daily_from_raw(versions, sized_by=raw))
+    fresh_days = daily_from_raw(days.readings_of(raw))
     daily = warehouse[DAILY]
     if daily.exists():
         daily.merge(fresh_days, days.scope, days.dates)

@@ -114,14 +114,9 @@ def unknown_codes(staged: DataFrame) -> DataFrame:
 
 
 def suspect_values(staged: DataFrame, block_days: int = BLOCK_DAYS) -> DataFrame:
-    """One row per reading, metric and failed check: out of 'range', a temperature 'spike', or 'stuck'."""
-    blocks = _padded_blocks(staged.select(*HOUR_KEY, *METRICS), block_days)
-    return _failed_checks(_with_run_hours(_with_rises(blocks)), _VALUE_CHECKS | _RUN_CHECKS)
-
-
-def crowded_suspect_values(staged: DataFrame, block_days: int = BLOCK_DAYS) -> DataFrame:
-    """:func:`suspect_values` for cities that may have any number of readings in an hour.
+    """One row per reading, metric and failed check: out of 'range', a temperature 'spike', or 'stuck'.
 
+    No window grows with the number of readings that a city has in an hour.
     A spike compares readings whole hours apart, which share a lane. A stuck run has no reading between two of
     its own, so only the first and the last of a clock hour can belong to one, and they also suffice to break one.
     """
@@ -142,8 +137,8 @@ def identity_conflicts(raw: DataFrame) -> DataFrame:
     stored = raw.where("city IS NOT NULL").groupBy(*identity).agg(*named(**usage))
     identities = materialize(stored.selectExpr("*", f"lower({_to_nfc('trim(city)')}) AS name_key"), "identities")
     # A city whose position drifts has any number of identities, so they are counted apart and not in a window.
-    counts = identities.groupBy("name_key").agg(*named(identity_count="count(*)"))
-    conflicts = identities.join(counts.where("identity_count > 1"), "name_key")
+    counts = identities.groupBy("name_key").agg(*named(identity_count="count(*)")).where("identity_count > 1")
+    conflicts = identities.join(materialize(counts, "identity-counts"), "name_key")
     return conflicts.select("name_key", *identity, "identity_count", *usage)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger.marts.catalog import DERIVED_MARTS
 from skyledger.marts.daily import DAILY, read_daily
 from skyledger.marts.profile import profile_cities
-from skyledger.marts.staging import stage, stage_by_city
+from skyledger.marts.staging import stage
 from skyledger.marts.weekly import summarise_weeks
 from skyledger.quality import coverage, findings, freshness, layers, reconciliation, revisions
 from skyledger.quality.suite import record_results
@@ -88,7 +88,7 @@ def unknown_code_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per month and code labelled 'Unknown', with its share of the month's readings.
     """
-    return findings.unknown_codes(stage_by_city(read_raw(spark, data_dir)))
+    return findings.unknown_codes(stage(read_raw(spark, data_dir)))
 
 
 def suspect_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +96,7 @@ def suspect_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per reading, metric and failed check: out of range, a spike, or stuck for half a day.
     """
-    return stage_by_city(read_raw(spark, data_dir), findings.suspect_values, findings.crowded_suspect_values)
+    return findings.suspect_values(stage(read_raw(spark, data_dir)))
 
 
 def city_identity_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,7 +144,7 @@ def metric_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per city and month from its first reading to its last, empty months included.
     """
-    return stage_by_city(read_raw(spark, data_dir), coverage.monthly_completeness)
+    return coverage.monthly_completeness(stage(read_raw(spark, data_dir)))
 
 
 def missing_hour_gaps(spark: SparkSession, data_dir: str, next_run: date = NEXT_RUN) -> DataFrame:

@@ -7,18 +7,13 @@ from skyledger.functions.expressions import struct
 from skyledger.functions.times import FETCH_WINDOW_DAYS
 from skyledger.operators import history
 from skyledger.operators.combine import side_by_side
-from skyledger.operators.skew import per_hour
 from skyledger.operators.versions import HAS_HOUR_KEY, latest_versions
 from skyledger.schemas import HOUR_KEY, METRICS
 
 
 def value_history(raw: DataFrame) -> DataFrame:
     """One row per city, hour and period in which the hour's values stood unchanged."""
-    periods = per_hour(
-        raw,
-        lambda rows: history.validity_periods(_one_version_per_load(rows), HOUR_KEY),
-        if_crowded=lambda rows: history.validity_periods_by_minute(_one_version_per_load(rows), HOUR_KEY),
-    )
+    periods = history.validity_periods(_one_version_per_load(raw), HOUR_KEY)
     return periods.selectExpr(*HOUR_KEY, "revision", "valid_from", "valid_to", "load_count", "measured.*")
 
 
@@ -27,11 +22,7 @@ def changes_by_load_date(raw: DataFrame) -> DataFrame:
 
     A version is late if its date had already left the fetch window.
     """
-    versions = per_hour(
-        raw,
-        lambda rows: history.with_previous(_one_version_per_load(rows), HOUR_KEY),
-        if_crowded=lambda rows: history.with_previous_by_minute(_one_version_per_load(rows), HOUR_KEY),
-    )
+    versions = history.with_previous(_one_version_per_load(raw), HOUR_KEY)
     load_date = "date(ingested_at) AS load_date"
     of_rows = {"total_rows": "count(*)", "unusable_rows": f"count_if(NOT {HAS_HOUR_KEY})"}
     of_versions = {

@@ -58,7 +58,8 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Write ``rows`` to shared scratch space and read them back.
 
     This cuts the lineage in a way that outlives any executor and any later change to the inputs, and it
-    gives the optimizer the true size of the result for its choice of join.
+    gives the optimizer the true size of the result for its choice of join. Adaptive execution splits
+    the hot keys of a join with a stored aggregate, which it cannot do with one that is computed on the way.
     """
     spark = rows.sparkSession
     path = scratch_path(spark, label)

@@ -43,7 +43,7 @@ RAIN_ALERTS = Layout(
 def update_extreme_alerts(warehouse: Warehouse, checked: DataFrame, _load_id: str) -> None:
     """Step: keep one row for every day, finished or not, that breaks a threshold as things stand."""
     with touched_days(message_readings(checked)) as days:
-        daily = days.recompute(warehouse[FEED_READINGS].read(days.dates), _summarise_messages)
+        daily = _summarise_messages(days.readings_of(warehouse[FEED_READINGS].read(days.dates)))
         warehouse[EXTREME_ALERTS].merge(find_extreme_days(daily), days.scope, days.dates)
 
 
@@ -52,7 +52,7 @@ def update_rain_alerts(warehouse: Warehouse, checked: DataFrame, _load_id: str)
     with touched_days(message_readings(checked)) as days:
         # A reading counts in windows that start on its date or the one before, and those reach into the next date.
         starts, covered = days.widened(1, 0), days.widened(1, 1)
-        hours = covered.recompute(warehouse[FEED_READINGS].read(covered.dates), _rain_per_hour)
+        hours = _rain_per_hour(covered.readings_of(warehouse[FEED_READINGS].read(covered.dates)))
         warehouse[RAIN_ALERTS].merge(within(_heavy_windows(hours), starts.scope), starts.scope, starts.dates)
 
 

@@ -72,8 +72,9 @@ def upsert_current(warehouse: Warehouse, checked: DataFrame, _load_id: str) -> N
     current, readings = warehouse[CURRENT_READINGS].prepare(), round_metrics(message_readings(checked))
     with touched_days(readings) as days:
         if days.dates:
-            contested, untouched = days.split(current.read(days.dates))
-            current.replace(untouched.unionByName(last_received(contested.unionByName(readings))), days.dates)
+            stored = current.read(days.dates)
+            winners = last_received(days.readings_of(stored).unionByName(readings))
+            current.replace(days.other_readings(stored).unionByName(winners), days.dates)
 
 
 def seed_current(warehouse: Warehouse, staged: DataFrame) -> None:

@@ -8,7 +8,7 @@ The list of cities is read when a job starts, so restart the jobs after adding t
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from skyledger.marts.staging import stage_by_city
+from skyledger.marts.staging import stage
 from skyledger.sources.inputs import read_cities
 from skyledger.sources.stores import RAW
 from skyledger.sources.tables import Warehouse
@@ -38,7 +38,7 @@ def follow_feed(warehouse: Warehouse, data_dir: str, trigger: Trigger) -> Stream
 def keep_current(warehouse: Warehouse, data_dir: str, trigger: Trigger) -> StreamingQuery:
     """Upsert live messages into the current readings, which start from staging."""
     if warehouse[RAW].exists() and not warehouse[feed.CURRENT_READINGS].exists():
-        feed.seed_current(warehouse, stage_by_city(warehouse[RAW].read()))
+        feed.seed_current(warehouse, stage(warehouse[RAW].read()))
     return feed.start_feed(*_with_cities(warehouse, data_dir), warehouse, [feed.upsert_current], "latest", trigger)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger.functions.exact import round_float
 from skyledger.functions.expressions import named
 from skyledger.marts.daily import DAILY
-from skyledger.marts.staging import stage_by_city
+from skyledger.marts.staging import stage
 from skyledger.operators.combine import never_broadcast, union_all
 from skyledger.operators.versions import merge_versions
 from skyledger.schemas import HOUR_KEY, PLACE, RAW_READINGS, READING_VALUES
@@ -73,7 +73,7 @@ def stream_feed_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns the table; ``from_feed`` marks the hours that a message has won.
     """
     warehouse = Warehouse.in_scratch(spark)
-    feed.seed_current(warehouse, stage_by_city(read_raw(spark, data_dir)))
+    feed.seed_current(warehouse, stage(read_raw(spark, data_dir)))
     _run_feed(warehouse, data_dir, feed.upsert_current)
     return _final(warehouse, feed.CURRENT_READINGS).selectExpr(
         *PLACE, "recorded_at", *READING_VALUES, "ingested_at", "message_id IS NOT NULL AS from_feed"

@@ -6,12 +6,12 @@ from skyledger.marts.catalog import MARTS
 from skyledger.marts.daily import DAILY
 from skyledger.marts.weekly import WEEKLY
 from skyledger.operators import days as day_operators
-from skyledger.operators.days import city_days, touched_days
+from skyledger.operators.days import touched_days
 from skyledger.plans import rebuild
 from skyledger.plans.incremental import refresh_marts
 from skyledger.plans.rebuild import transform
 from skyledger.sources.stores import RAW, import_raw
-from tests.support import assert_same_rows, by_definition, frame, series, values, version, write_inputs
+from tests.support import assert_same_rows, at, by_definition, frame, plan_of, series, values, version, write_inputs
 
 
 def test_a_load_applied_twice_equals_a_rebuild_and_leaves_unaffected_months_alone(spark, warehouse, tmp_path):
@@ -55,12 +55,13 @@ def test_an_incremental_build_covers_all_loads_since_the_last_one_or_else_rebuil
     assert builds == ["whole", [2, 3], [], "whole"]
 
 
-@pytest.mark.parametrize(("limit", "candidates"), [(3, 3), (2, 4), (0, 6)])
-def test_dates_beyond_the_broadcast_limit_are_read_whole_with_the_same_result(spark, monkeypatch, limit, candidates):
+@pytest.mark.parametrize("limit", [3, 2])
+def test_exactly_the_touched_days_are_picked_whether_or_not_they_are_broadcast(spark, monkeypatch, limit):
     monkeypatch.setattr(day_operators, "MAX_BROADCAST_DAYS", limit)
     stored = frame(spark, "raw_weather", [version(f"2025-01-0{day}", city=city) for day in (1, 2, 3) for city in "ABC"])
-    touched = [("A", date(2025, 1, 1)), ("A", date(2025, 1, 3)), ("B", date(2025, 1, 3))]
+    touched = [("A", at("2025-01-01")), ("A", at("2025-01-03")), ("C", at("2025-01-03"))]
 
     with touched_days(frame(spark, "raw_weather", [version(day, city=city) for city, day in touched])) as days:
-        assert [len(part.collect()) for part in days.split(stored)] == [candidates, 9 - candidates]
-        assert values(days.recompute(stored, city_days), "city", "record_date") == touched
+        assert values(days.readings_of(stored), "city", "recorded_at") == touched
+        assert days.other_readings(stored).count() == 6
+        assert ("Broadcast" in plan_of(days.readings_of(stored))) == (limit == 3)

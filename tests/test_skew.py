@@ -1,12 +1,14 @@
-"""Crowded cities take another route through the cluster, which must not change any result."""
+"""A key with a large share of all rows must neither change a result nor end up in one task."""
 
 import random
 
 import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from skyledger.analytics.geography import rain_systems
 from skyledger.marts.daily import daily_from_raw
-from skyledger.marts.weekly import trend_weeks
-from skyledger.operators import skew
+from skyledger.quality.findings import identity_conflicts
 from skyledger.quality.queries import forecast_error_by_lead
 from skyledger.sources.inputs import read_raw
 from tests.odd_tables import odd_tables
@@ -35,9 +37,7 @@ def skewed_dir(tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def results(spark, skewed_dir):
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(skew, "MAX_KEY_ROWS", 3000)
-        return run_queries(spark, [(name, skewed_dir) for name in PER_CITY_QUERIES])
+    return run_queries(spark, [(name, skewed_dir) for name in PER_CITY_QUERIES])
 
 
 @pytest.mark.parametrize("name", PER_CITY_QUERIES)
@@ -45,20 +45,42 @@ def test_results_are_whole_with_a_crowded_city(results, skewed_dir, name):
     assert_same_rows(results[name, skewed_dir].result(), by_definition(name, skewed_dir))
 
 
-def test_ordinary_cities_go_from_versions_to_weekly_trends_in_one_shuffle(spark, skewed_dir):
-    assert plan_of(trend_weeks(daily_from_raw(read_raw(spark, skewed_dir)))).count("Exchange") == 1
-
-
-@pytest.mark.parametrize(("most_listed", "shuffles_by_city"), [(1, 1), (0, 0)])
-def test_a_crowded_city_loses_its_old_versions_before_any_shuffle(
-    spark, skewed_dir, monkeypatch, most_listed, shuffles_by_city
-):
-    monkeypatch.setattr(skew, "MAX_KEY_ROWS", 3000)
-    monkeypatch.setattr(skew, "MAX_LISTED_KEYS", most_listed)
+def test_losing_versions_are_dropped_before_any_shuffle(spark, skewed_dir):
     plan = plan_of(daily_from_raw(read_raw(spark, skewed_dir)))
-    assert plan.count("row_number(), 1, Partial") == 1
-    assert plan.count("REPARTITION_BY_COL") == shuffles_by_city
+    assert "row_number(), 1, Partial" in plan.rpartition("Exchange")[2]
 
 
 def test_hourly_rows_are_never_broadcast(spark, odd_dir):
     assert "Broadcast" not in plan_of(forecast_error_by_lead(spark, odd_dir))
+
+
+@pytest.fixture
+def without_broadcast(spark):
+    """A session in which a few thousand rows count as a large partition."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", False)
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "4k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "4k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    session.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    return session
+
+
+def assert_spread(rows: DataFrame, size_column: str, size: int) -> None:
+    """All ``size`` rows of one group come back with its size, and no task has made even half of them."""
+    found = rows.withColumn("task", F.spark_partition_id()).toPandas()
+    assert found[size_column].tolist() == [size] * size
+    assert found["task"].value_counts().max() < size / 2
+
+
+def test_one_giant_rain_system_is_split_between_tasks(without_broadcast):
+    cities = without_broadcast.range(9000).selectExpr("string(id) AS city", "'North' AS country", "1D AS lat", "3D AS lon")
+    daily = cities.selectExpr("city", "country", "DATE '2025-01-01' AS record_date", "30D AS total_precipitation_mm")
+    assert_spread(rain_systems(daily, cities), "system_size", 9000)
+
+
+def test_a_city_whose_position_drifts_is_split_between_tasks(without_broadcast):
+    place = ("'Alba' AS city", "'North' AS country", "id / 1e6 AS latitude", "30D AS longitude")
+    raw = without_broadcast.range(9000).selectExpr(*place, "TIMESTAMP_NTZ '2025-01-01' AS ingested_at")
+    assert_spread(identity_conflicts(raw), "identity_count", 9000)
