@@ -1,11 +1,16 @@
 """Strict JSON parsing and the value rules that responses and live messages share."""
 
+import secrets
+
 from skyledger.functions.exact import overflows
 from skyledger.functions.expressions import Sql, listed, literal
 from skyledger.schemas import AUDIT_READINGS
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "rest"}
-_ENVELOPE_START, _ENVELOPE_END = '{"enclosed":[', ',{"end_of_payload":"here"}]}'
+
+# Nobody who writes a payload can know this name, so no payload can close the envelope or open another.
+_SEAL = f"sealed_{secrets.token_hex(12)}"
+_ENVELOPE_START, _ENVELOPE_END = f'{{"{_SEAL}":[', f',{{"{_SEAL}":"end"}}]}}'
 
 _ISO_MINUTES = r"\A(?:(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d,)*+\z"
 
@@ -16,13 +21,13 @@ def parse_object(text: Sql, **field_types: str) -> Sql:
     On its own ``from_json`` stops after the first value and ignores the rest. Parsing the text inside an
     envelope makes trailing content a syntax error or an array element too many.
     """
-    fields = listed(f"{name}: {kind}" for name, kind in {**field_types, "end_of_payload": "STRING"}.items())
-    layout = literal(f"enclosed ARRAY<STRUCT<{fields}>>, rest STRING")
+    fields = listed(f"{name}: {kind}" for name, kind in {**field_types, _SEAL: "STRING"}.items())
+    layout = literal(f"{_SEAL} ARRAY<STRUCT<{fields}>>, rest STRING")
     options = listed(literal(word) for option in _STRICT_JSON.items() for word in option)
     enveloped = f"concat({literal(_ENVELOPE_START)}, {text}, {literal(_ENVELOPE_END)})"
-    is_whole = "it.rest IS NULL AND size(it.enclosed) = 2 AND get(it.enclosed, 1).end_of_payload IS NOT NULL"
+    is_whole = f"it.rest IS NULL AND size(it.{_SEAL}) = 2 AND get(it.{_SEAL}, 1).{_SEAL} IS NOT NULL"
     # Filtering a one-element array tests the parsed value without evaluating the parser again.
-    return f"get(filter(array(from_json({enveloped}, {layout}, map({options}))), it -> {is_whole}), 0).enclosed[0]"
+    return f"get(filter(array(from_json({enveloped}, {layout}, map({options}))), it -> {is_whole}), 0).{_SEAL}[0]"
 
 
 def are_iso_minutes(texts: Sql) -> Sql:

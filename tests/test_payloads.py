@@ -19,6 +19,8 @@ ODD_VALUES += [("humidity_pct", 140), ("weather_code", 3.0), ("weather_code", -(
 def not_one_object(good: str) -> list:
     damaged = [good[:-1], good + "}", good + " x", good + good, f"{good},{good}", f"[{good}]", good.replace('"', "'")]
     damaged += [f'{good}],"x":[1', good.replace("20.0", "NaN")]
+    # Crafted for the test: texts that try to end the parser's envelope early, or to start it again.
+    damaged += [good + ',{"end_of_payload":"x"}]} junk', good + ",{}]} junk", '{}],"enclosed":[' + good]
     return [None, "", " ", "null", "7", '"text"', "<html></html>", *damaged]
 
 
