@@ -29,6 +29,9 @@ ship_with_tasks(__name__)
 # No eigenvalue of the system is below 1, so the norm of the residual bounds the error in degrees.
 TOLERANCE_C = 1e-6
 
+# Without rounding errors, conjugate gradients end after one step per unknown.
+MAX_STEPS_PER_DATE = 20
+
 
 def temperature_index(daily: DataFrame) -> DataFrame:
     """Per country and date: the number of cities, their plain mean and the date's effect, ``index_c``."""
@@ -88,9 +91,11 @@ def _solve_country(dates: pd.DataFrame, coupling: pd.DataFrame) -> pd.DataFrame:
 
     effect, residual = np.zeros(len(dates)), dates["pull"].to_numpy()
     direction = residual / diagonal
-    while np.linalg.norm(residual) > TOLERANCE_C:
+    for _ in range(MAX_STEPS_PER_DATE * len(dates)):
+        if np.linalg.norm(residual) <= TOLERANCE_C:
+            return dates.drop(columns="pull").assign(index_c=effect)
         energy, response = residual @ (residual / diagonal), apply_system(direction)
         step = energy / (direction @ response)
         effect, residual = effect + step * direction, residual - step * response
         direction = residual / diagonal + direction * (residual @ (residual / diagonal)) / energy
-    return dates.drop(columns="pull").assign(index_c=effect)
+    raise ArithmeticError(f"The temperature index of {dates['country'].iloc[0]} does not converge.")

@@ -7,6 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from skyledger.models.country_index import _solve_country
 from skyledger.models.clusters import CLIMATE_COLUMNS
 from skyledger.models.outliers import MEASURES
 from skyledger.models.queries import SPLIT_DATE
@@ -213,3 +214,9 @@ def test_the_outlook_on_the_eve_of_the_split_equals_the_forecasts_that_are_held_
         expected = held_out[held_out.record_date == SPLIT_DATE]
         assert found[DAY].values.tolist() == expected[DAY].values.tolist()
         assert np.allclose(found[column], expected[column])
+
+
+def test_the_country_index_fails_loudly_if_it_cannot_be_solved():
+    dates = pd.DataFrame({"country": "North", "day": [0, 1], "city_count": 1, "pull": [1.0, np.nan]})
+    with pytest.raises(ArithmeticError, match="North does not converge"):
+        _solve_country(dates, pd.DataFrame({"row_day": [0], "column_day": [0], "value": [0.5]}))
