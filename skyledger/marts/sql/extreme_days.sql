@@ -1,15 +1,6 @@
-WITH scored AS (
-    SELECT city, country, record_date, avg_temp_c, max_temp_c, min_temp_c, total_precipitation_mm,
-           avg_wind_speed_kmh, max_wind_speed_kmh, avg_humidity_pct, dominant_weather, heat_index_approx,
-           -- The alert thresholds.
-           struct_pack(is_heatwave := max_temp_c > 35, is_cold_snap := min_temp_c < 10,
-                       is_heavy_rain := total_precipitation_mm > 20, is_extreme_rain := total_precipitation_mm > 50,
-                       is_high_wind := avg_wind_speed_kmh > 40, is_storm_day := dominant_weather = 'Thunderstorm',
-                       is_high_humidity := avg_humidity_pct > 85) AS flags
-    FROM {daily_summary}
-    WHERE max_temp_c + total_precipitation_mm + avg_wind_speed_kmh + avg_humidity_pct IS NOT NULL
-)
-SELECT *, list_sum(list_value(*COLUMNS('^is_'))::INT[])::INT AS severity_score,
+SELECT *,
+       is_heatwave::INT + is_cold_snap::INT + is_heavy_rain::INT + is_extreme_rain::INT
+           + is_high_wind::INT + is_storm_day::INT + is_high_humidity::INT AS severity_score,
        ['Advisory', 'Watch', 'Warning'][least(severity_score, 3)] AS severity_level
-FROM (SELECT * EXCLUDE (flags), unnest(flags) FROM scored)
+FROM {flagged_days}
 WHERE severity_score > 0

@@ -1,13 +1,17 @@
 WITH judged AS (
-    -- The alert thresholds and the names of their flags.
-    SELECT city, country, record_date,
-           [max_temp_c > 35, min_temp_c < 10, total_precipitation_mm > 20, total_precipitation_mm > 50,
-            avg_wind_speed_kmh > 40, dominant_weather = 'Thunderstorm', avg_humidity_pct > 85] AS flags,
-           ['is_heatwave', 'is_cold_snap', 'is_heavy_rain', 'is_extreme_rain',
-            'is_high_wind', 'is_storm_day', 'is_high_humidity'] AS flag_names
-    FROM {daily_summary}
+    SELECT city, country, record_date, map_entries(MAP {
+        'is_heatwave': is_heatwave,
+        'is_cold_snap': is_cold_snap,
+        'is_heavy_rain': is_heavy_rain,
+        'is_extreme_rain': is_extreme_rain,
+        'is_high_wind': is_high_wind,
+        'is_storm_day': is_storm_day,
+        'is_high_humidity': is_high_humidity
+    }) AS flags
+    FROM {flagged_days}
 )
-SELECT city, country, record_date, len([flag FOR flag IN flags IF flag])::INT AS least_score,
-       array_to_string([flag_names[i] FOR i IN range(1, 8) IF flags[i]], ',') AS set_flags,
-       array_to_string([flag_names[i] FOR i IN range(1, 8) IF flags[i] IS NULL], ',') AS unknown_flags
-FROM judged WHERE list_count(flags) < 7 AND list_bool_or(flags)
+SELECT city, country, record_date, len([flag FOR flag IN flags IF flag.value])::INT AS least_score,
+       array_to_string([flag.key FOR flag IN flags IF flag.value], ',') AS set_flags,
+       array_to_string([flag.key FOR flag IN flags IF flag.value IS NULL], ',') AS unknown_flags
+FROM judged
+WHERE len([flag FOR flag IN flags IF flag.value]) > 0 AND len([flag FOR flag IN flags IF flag.value IS NULL]) > 0
