@@ -9,24 +9,26 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
 
-from skyledger.catalog import QUERIES, TABLES, publish_views, stored_tables
+from skyledger.catalog import QUERIES, TABLES, publish_views
+from skyledger.functions.expressions import named
 from skyledger.marts.catalog import stored_marts
 from skyledger.marts.daily import DAILY
+from skyledger.marts.publishing import publish_catalog
 from skyledger.operators.combine import within
 from skyledger.plans.backfill import backfill, gap_requests
 from skyledger.plans.compaction import compact_in_place
-from skyledger.plans.daily_job import DailyRun
+from skyledger.plans.daily_job import DailyRun, pending_dates
 from skyledger.plans.ingest import create_stores
 from skyledger.plans.landing import land_responses, outcomes_by_city
 from skyledger.plans.rebuild import LAYERS, transform
 from skyledger.plans.recovery import rebuild_from_audit, repair_raw
 from skyledger.quality.freshness import table_freshness
 from skyledger.quality.layers import count_layers
-from skyledger.quality.suite import record_results
+from skyledger.quality.suite import RESULTS, record_results
 from skyledger.session import build_session
-from skyledger.sources.inputs import adopt_stores, import_cities, read_audit, read_cities, read_raw, read_responses
+from skyledger.sources.inputs import import_cities, import_stores, read_cities, read_responses
 from skyledger.sources.service import WeatherService, window_requests
-from skyledger.sources.stores import AUDIT, RAW, import_audit, import_raw
+from skyledger.sources.stores import AUDIT, RAW
 from skyledger.sources.tables import Warehouse
 from skyledger.streaming.jobs import STREAMING_JOBS
 from skyledger.streaming.runner import UNTIL_CAUGHT_UP
@@ -41,11 +43,8 @@ def setup(warehouse: Warehouse, options: Options) -> None:
     """Create the audit trail and the raw store if they are missing, and list new cities."""
     if options.cities:
         import_cities(warehouse.spark, options.cities, options.inputs)
-    if options.adopt:
-        adopt_stores(warehouse, options.adopt, AUDIT, RAW)
     if options.import_from:
-        import_audit(warehouse, read_audit(warehouse.spark, options.import_from))
-        import_raw(warehouse, read_raw(warehouse.spark, options.import_from))
+        import_stores(warehouse, options.import_from)
     create_stores(warehouse)
 
 
@@ -60,21 +59,24 @@ def fetch(warehouse: Warehouse, options: Options) -> None:
     else:
         requests = window_requests(cities, options.date, options.start_date)
     service = WeatherService(options.url, options.connections, options.pause)
-    _deliver(land_responses(requests, service, options.inputs).groupBy("http_status").count(), options)
+    landed = land_responses(requests, service, options.inputs)
+    _deliver(landed.groupBy(*named(landed_on="date(fetched_at)"), "http_status").count(), options)
 
 
 def run(warehouse: Warehouse, options: Options) -> int:
-    """The daily job: load a date's responses, rebuild the marts and test them. Run it again to resume."""
-    job = DailyRun(warehouse, options.inputs, options.date, options.incremental, retry_pause_seconds=options.pause)
-    job.execute()
-    job.log_row_counts()
-    return CHECK_FAILED if job.failed_tests() else 0
+    """The daily job: load the responses that have landed, rebuild the marts and test them. Run it again to resume."""
+    for day in [options.date] if options.date else pending_dates(warehouse, options.inputs):
+        job = DailyRun(warehouse, options.inputs, day, options.incremental, retry_pause_seconds=options.pause)
+        job.execute()
+        job.log_row_counts()
+    has_failures = warehouse[RESULTS].exists() and not warehouse[RESULTS].read().where("failures > 0").isEmpty()
+    return CHECK_FAILED if has_failures else 0
 
 
 def ingest(warehouse: Warehouse, options: Options) -> None:
-    """Ingestion alone: load a date's responses into both stores and quarantine the bad ones."""
-    job = DailyRun(warehouse, options.inputs, options.date, retry_pause_seconds=options.pause)
-    job.execute(stop_after="raw")
+    """Ingestion alone: load the responses that have landed into both stores and quarantine the bad ones."""
+    for day in [options.date] if options.date else pending_dates(warehouse, options.inputs, "raw"):
+        DailyRun(warehouse, options.inputs, day, retry_pause_seconds=options.pause).execute(stop_after="raw")
 
 
 def build(warehouse: Warehouse, options: Options) -> None:
@@ -82,6 +84,11 @@ def build(warehouse: Warehouse, options: Options) -> None:
     transform(warehouse, layers=options.layers, incremental=options.incremental)
 
 
+def publish(warehouse: Warehouse, options: Options) -> None:
+    """Name and describe staging and the stored marts in Spark's catalog, for any SQL client to read."""
+    print(*publish_catalog(warehouse, options.prefix).values(), sep="\n")
+
+
 def test(warehouse: Warehouse, options: Options) -> int:
     """The declared quality tests alone, over staging and the stored marts."""
     outcome = record_results(warehouse, warehouse[RAW].read(), stored_marts(warehouse))
@@ -142,17 +149,9 @@ def sql(warehouse: Warehouse, options: Options) -> None:
 
 
 def repack(warehouse: Warehouse, options: Options) -> None:
-    """Rewrite a table's many small loads as a single one. No run or batch that writes it may be unfinished."""
+    """Rewrite a table's many small files as a few large ones, while no job is writing to it."""
     table = warehouse[TABLES[options.table]]
-    dates = options.month if table.layout.split_on else None
-    table.replace(table.read(dates), dates)
-
-
-def superseded(warehouse: Warehouse, _options: Options) -> None:
-    """Print the folders that no table uses any longer, for a retention job to remove."""
-    for table in stored_tables(warehouse):
-        for folder in table.superseded_folders():
-            print(f"{table.folder.path}/{folder}")
+    table.repack(options.month if table.layout.split_on else None)
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -177,16 +176,13 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=action)
         return subparser.add_argument
 
-    run_date = {"type": date.fromisoformat, "default": _utc_now().date(), "help": "the run date (default: today, UTC)"}
-
     option = command(setup)
     option("--cities", metavar="CSV", help="add the cities of a file with city, country, lat and lon to the list")
     option("--import-from", metavar="FOLDER", help="start from copies of the audit_weather and raw_weather in it")
-    option("--adopt", metavar="FOLDER", help="start from those tables where they lie; they must not change any more")
 
     option = command(fetch)
     option("url", help="the service's address for hourly readings")
-    option("--date", **run_date)
+    option("--date", type=date.fromisoformat, default=_utc_now().date(), help="the last date (default: today)")
     option("--start-date", type=date.fromisoformat, help="the first date to ask for (default: 30 days earlier)")
     option("--only", choices=["failed", "gaps"], help="just the cities that got nothing today, or the old gaps")
     option("--connections", type=int, default=WeatherService.connections, help="requests in flight at once")
@@ -196,13 +192,14 @@ def _parser() -> argparse.ArgumentParser:
     run_option = command(run)
     run_option("--incremental", **incremental)
     for option in (run_option, command(ingest)):
-        option("--date", **run_date)
+        option("--date", type=date.fromisoformat, help="only what landed on this UTC date (default: all that is new)")
         option("--pause", type=float, default=DailyRun.retry_pause_seconds, help="seconds before a retry")
 
     option = command(build)
     option("--layers", nargs="+", choices=LAYERS, default=LAYERS)
     option("--incremental", **incremental)
 
+    command(publish)("--prefix", default="weather", help="the schemas are PREFIX_staging and PREFIX_marts")
     command(test)
     command(freshness)("--at", type=_utc_time, default=_utc_now(), help="the UTC time (default: now)")
     command(validate)
@@ -229,7 +226,6 @@ def _parser() -> argparse.ArgumentParser:
     option = command(repack)
     option("table", choices=TABLES, metavar="TABLE")
     option("--month", **month)
-    command(superseded)
     return parser
 
 

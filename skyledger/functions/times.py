@@ -5,7 +5,9 @@ Nothing here passes through a zoned timestamp (as ``date_trunc`` or ``timestampd
 time zone and its daylight-saving gaps cannot shift a result.
 """
 
+from collections.abc import Iterable
 from datetime import date, datetime, time, timedelta
+from itertools import groupby
 
 from skyledger.functions.expressions import Sql, literal
 
@@ -25,11 +27,16 @@ def fetch_window_start(run_date: date) -> date:
 
 
 def on_dates(moment: Sql, first: date, last: date) -> Sql:
-    """Whether a timestamp falls on the dates ``first`` to ``last``, in a form that Parquet can skip by."""
+    """Whether a timestamp falls on the dates ``first`` to ``last``, as plain bounds that reach the scan."""
     start, end = datetime.combine(first, time.min), datetime.combine(last, time.max)
     return f"({moment} >= {literal(start)} AND {moment} <= {literal(end)})"
 
 
+def by_month(dates: Iterable[date]) -> list[list[date]]:
+    """The dates of each calendar month, in order."""
+    return [list(group) for _, group in groupby(sorted(dates), key=lambda day: (day.year, day.month))]
+
+
 def year_month(moment: Sql) -> Sql:
     return f"(year({moment}) * 100 + month({moment}))"
 

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 
 from skyledger.functions.conditions import weather_label
 from skyledger.functions.exact import round_float
+from skyledger.functions.expressions import Sql, listed
 from skyledger.functions.times import fetch_window_start, iso_day_of_week, on_dates
-from skyledger.operators.versions import latest_versions
+from skyledger.operators.versions import latest_versions, latest_versions_sql
 from skyledger.schemas import METRICS, PLACE
 from skyledger.sources.tables import MONTH, month_number
 
@@ -22,6 +23,18 @@ _CALENDAR_PARTS = {
     "record_year": "year(recorded_at)",
 }
 
+_STAGING_COLUMNS = (
+    *PLACE,
+    "latitude",
+    "longitude",
+    "recorded_at",
+    *[f"{part} AS {name}" for name, part in _CALENDAR_PARTS.items()],
+    *[f"{round_float(metric, 3)} AS {metric}" for metric in METRICS],
+    "weather_code",
+    f"{weather_label('weather_code')} AS weather_description",
+    "ingested_at",
+)
+
 
 def stage(raw: DataFrame) -> DataFrame:
     """Clean hourly readings from the raw store.
@@ -35,18 +48,12 @@ def stage(raw: DataFrame) -> DataFrame:
 
 def describe_readings(readings: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The staging columns, after the ``keep`` columns, for readings whose versions are already resolved."""
-    return readings.selectExpr(
-        *keep,
-        *PLACE,
-        "latitude",
-        "longitude",
-        "recorded_at",
-        *[f"{part} AS {name}" for name, part in _CALENDAR_PARTS.items()],
-        *[f"{round_float(metric, 3)} AS {metric}" for metric in METRICS],
-        "weather_code",
-        f"{weather_label('weather_code')} AS weather_description",
-        "ingested_at",
-    )
+    return readings.selectExpr(*keep, *_STAGING_COLUMNS)
+
+
+def staging_sql(raw_table: str) -> Sql:
+    """:func:`stage` as a query over a named table, which is how a catalog stores a view."""
+    return f"SELECT {listed(_STAGING_COLUMNS)} FROM ({latest_versions_sql(raw_table)})"
 
 
 def publish_staging(raw: DataFrame) -> DataFrame:

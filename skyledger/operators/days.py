@@ -5,19 +5,17 @@ from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
-from functools import reduce
-from itertools import groupby
-from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.expressions import listed, literal
-from skyledger.functions.times import on_dates
-from skyledger.operators.combine import never_broadcast, outside, within
+from skyledger.functions.times import by_month, on_dates
+from skyledger.operators.combine import never_broadcast, outside, union_all, within
 from skyledger.operators.versions import HAS_HOUR_KEY
 from skyledger.session import cached
+from skyledger.sources.tables import MONTH, in_months_of
 
 CITY_DAY = ["city", "record_date"]
 MAX_BROADCAST_DAYS = 500_000
@@ -77,25 +75,26 @@ class TouchedDays:
         return TouchedDays(rows, {day: Cities.together(groups) for day, groups in nearby.items()})
 
     def readings_of(self, readings: DataFrame) -> DataFrame:
-        """The readings that lie on these days."""
-        return within(readings.where(self._bounds()).selectExpr("*", _RECORD_DATE), self.scope).drop("record_date")
+        """The readings that lie on these days.
+
+        A load touches nearly all cities on recent dates, but only a few in the old months that it corrects. So each
+        month of a month-split table is scanned for its own range of names, by which Parquet skips the other cities.
+        """
+        if MONTH in readings.columns and self.cities:
+            parts = [in_months_of(readings, dates).where(self._bounds(dates)) for dates in by_month(self.dates)]
+        else:
+            parts = [readings.where(self._bounds(self.dates))]
+        return within(union_all(parts).selectExpr("*", _RECORD_DATE), self.scope).drop("record_date")
 
     def other_readings(self, readings: DataFrame) -> DataFrame:
         """The readings that :meth:`readings_of` leaves out."""
         return outside(readings.selectExpr("*", _RECORD_DATE), self.scope).drop("record_date")
 
-    def _bounds(self) -> Column:
-        """For each month, the touched range of times and of names, by which Parquet skips row groups and pages.
-
-        A load touches nearly all cities on recent dates, but only a few in the old months that it corrects.
-        """
-        ranges = []
-        for _, dates in groupby(self.dates, key=lambda day: (day.year, day.month)):
-            dates = list(dates)
-            cities = Cities.together(self.cities[day] for day in dates)
-            in_time = F.expr(on_dates("recorded_at", dates[0], dates[-1]))
-            ranges.append(in_time & F.col("city").between(cities.first, cities.last))
-        return reduce(or_, ranges, F.lit(False))
+    def _bounds(self, dates: list[date]) -> Column:
+        if not dates:
+            return F.lit(False)
+        cities = Cities.together(self.cities[day] for day in dates)
+        return F.col("city").between(cities.first, cities.last) & F.expr(on_dates("recorded_at", dates[0], dates[-1]))
 
 
 def city_days(readings: DataFrame) -> DataFrame:

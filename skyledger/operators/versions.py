@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from skyledger.functions.expressions import as_columns, listed, named, only_if
+from skyledger.functions.expressions import Sql, as_columns, listed, named, only_if, window
 from skyledger.operators.ranking import keep_first
 from skyledger.schemas import HOUR_KEY, METRICS, RAW_READINGS, READING_VALUES
 
@@ -12,6 +12,7 @@ HAS_HOUR_KEY = "(city IS NOT NULL AND recorded_at IS NOT NULL)"
 
 # Larger magnitudes are sensor or transport faults, not readings.
 MAX_METRIC_MAGNITUDE = 1_000_000
+_CLEANED = {metric: only_if(f"abs({metric}) <= {MAX_METRIC_MAGNITUDE}", metric) for metric in METRICS}
 
 # The greatest load time wins. The other columns settle ties, so that row order never decides a result.
 VERSION_PRECEDENCE = ("ingested_at", "country", "latitude", "longitude", *READING_VALUES)
@@ -19,8 +20,7 @@ VERSION_PRECEDENCE = ("ingested_at", "country", "latitude", "longitude", *READIN
 
 def usable_versions(raw: DataFrame) -> DataFrame:
     """The raw rows that name a city and a time, with NaN and absurd metrics turned into nulls."""
-    cleaned = {metric: only_if(f"abs({metric}) <= {MAX_METRIC_MAGNITUDE}", metric) for metric in METRICS}
-    return raw.where(HAS_HOUR_KEY).withColumns(as_columns(**cleaned))
+    return raw.where(HAS_HOUR_KEY).withColumns(as_columns(**_CLEANED))
 
 
 def narrowed(raw: DataFrame, *needed: str) -> DataFrame:
@@ -40,11 +40,22 @@ def latest_versions(raw: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     return keep_first(usable_versions(raw), (*HOUR_KEY, *per), order)
 
 
-def merge_versions(raw: DataFrame) -> DataFrame:
-    """The same winners as :func:`latest_versions`, with ``merged_rows``, the number of rows each replaces."""
+def latest_versions_sql(raw_table: str) -> Sql:
+    """:func:`latest_versions` as a query over a named table."""
+    cleaned = listed(f"{_CLEANED.get(column, column)} AS {column}" for column in RAW_READINGS.names)
+    newest_first = window(HOUR_KEY, listed(f"{column} DESC" for column in VERSION_PRECEDENCE))
+    usable = f"SELECT {cleaned} FROM {raw_table} WHERE {HAS_HOUR_KEY}"
+    return f"SELECT * FROM (SELECT *, row_number() OVER {newest_first} AS rank FROM ({usable})) WHERE rank = 1"
+
+
+def merge_versions(raw: DataFrame, *carried: str) -> DataFrame:
+    """The same winners as :func:`latest_versions`, with ``merged_rows``, the number of rows each replaces.
+
+    A winner keeps its value of the ``carried`` columns.
+    """
     return (
         usable_versions(raw)
         .groupBy(*HOUR_KEY)
-        .agg(*named(winner=f"max(struct({listed(VERSION_PRECEDENCE)}))", merged_rows="count(*)"))
+        .agg(*named(winner=f"max(struct({listed((*VERSION_PRECEDENCE, *carried))}))", merged_rows="count(*)"))
         .selectExpr(*HOUR_KEY, "winner.*", "merged_rows")
     )

@@ -30,7 +30,7 @@ def backfill(
     load_id, in_range = f"backfill-{start_date}-{end_date}", on_dates("recorded_at", start_date, end_date)
     ingest(warehouse, concerning(responses, start_date, end_date), cities, load_id, only=in_range)
 
-    with touched_days(warehouse[RAW].read_load(load_id)) as days:
+    with touched_days(warehouse[RAW].read_loads(load_id)) as days:
         if warehouse[DAILY].exists():
             refresh_marts(warehouse, days)
         else:

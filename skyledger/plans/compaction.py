@@ -1,16 +1,14 @@
 """Merging the raw store down to the latest version of each hour, to save space and reading time."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 
 from skyledger.operators.versions import HAS_HOUR_KEY, merge_versions
 from skyledger.schemas import LONG, RAW_READINGS, schema, types_of
 from skyledger.session import concurrently
 from skyledger.sources.stores import RAW, SET_ASIDE
-from skyledger.sources.tables import Dates, Warehouse
+from skyledger.sources.tables import LOAD_ID, Dates, Layout, Warehouse
 
-COMPACTED = replace(RAW, name="raw_compacted", schema=schema(**types_of(RAW_READINGS), merged_rows=LONG))
+COMPACTED = Layout("raw_compacted", schema(**types_of(RAW_READINGS), merged_rows=LONG), RAW.order_by, RAW.split_on)
 
 _LOAD = "compaction"
 
@@ -27,14 +25,14 @@ def write_compacted_copy(warehouse: Warehouse, raw: DataFrame) -> None:
 def compact_in_place(warehouse: Warehouse, months: Dates = None) -> None:
     """Compact the months of the warehouse's raw store that hold the given dates, or all of it.
 
-    All versions of an hour lie in one month, so months are independent, and taking one at a time gives the
-    largest files. The store switches to the new files only when they are complete, and the staged readings
-    are the same before and after.
+    All versions of an hour lie in one month, so months are independent. The store switches to the new files only when
+    they are complete, and the staged readings are the same before and after. Winners keep their load ids, so a load
+    that is repeated later doubles none of them.
     """
     raw = warehouse[RAW].prepare()
-    stored = raw.read(months)
+    stored = raw.scan(months)
     _set_aside_keyless(warehouse, stored)
-    raw.replace(merge_versions(stored), months)
+    raw.replace(merge_versions(stored, LOAD_ID), months)
 
 
 def _set_aside_keyless(warehouse: Warehouse, raw: DataFrame) -> None:

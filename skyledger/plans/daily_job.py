@@ -95,6 +95,11 @@ class DailyRun:
                 warehouse.notes.write_note(self.run_id, progress)
                 log.info("%s: finished step %s", self.run_id, step)
 
+    def has_finished(self, step: str, landed: int) -> bool:
+        """Whether ``step`` is done for as many responses as have ``landed`` for this run."""
+        progress = self._progress()
+        return progress.get("responses") == landed and step in progress
+
     def failed_tests(self) -> int | None:
         """How many quality tests failed; 0 means that the run passed, None that it has not got that far."""
         return self._progress().get("test")
@@ -103,7 +108,7 @@ class DailyRun:
         """Add to the run log how this run's responses fared, and how many rows the main tables hold now."""
         warehouse = self.warehouse
         counted = {
-            "responses_rejected": warehouse[QUARANTINE].read_load(self.run_id),
+            "responses_rejected": warehouse[QUARANTINE].read_loads(self.run_id),
             "audit_rows": warehouse[AUDIT].read(),
             "raw_rows": warehouse[RAW].read(),
             "daily_rows": warehouse[DAILY].read(),
@@ -150,3 +155,9 @@ class DailyRun:
                 log.exception("%s: step %s failed, next try in %g s", self.run_id, step, self.retry_pause_seconds)
                 time.sleep(self.retry_pause_seconds)
         return action()
+
+
+def pending_dates(warehouse: Warehouse, data_dir: str, step: str = STEPS[-1]) -> list[date]:
+    """The dates on which responses landed that no run has taken through ``step`` yet, oldest first."""
+    landed = read_responses(warehouse.spark, data_dir).groupBy(*named(day="date(fetched_at)")).count().collect()
+    return sorted(day for day, count in landed if not DailyRun(warehouse, data_dir, day).has_finished(step, count))

@@ -17,7 +17,7 @@ from skyledger.operators.days import TouchedDays
 from skyledger.schemas import DAY_KEY
 from skyledger.session import cached, concurrently
 from skyledger.sources.stores import RAW
-from skyledger.sources.tables import Warehouse, in_months_of
+from skyledger.sources.tables import Warehouse
 
 _CITY_WEEK = ("city", "week_start_date")
 
@@ -30,7 +30,7 @@ def refresh_marts(warehouse: Warehouse, days: TouchedDays, raw: DataFrame | None
     """
     if not days.dates:
         return
-    raw = warehouse[RAW].read(days.dates) if raw is None else in_months_of(raw, days.dates)
+    raw = warehouse[RAW].scan(days.dates) if raw is None else raw
     fresh_days = daily_from_raw(days.readings_of(raw))
     daily = warehouse[DAILY]
     if daily.exists():

@@ -10,7 +10,8 @@ from skyledger.sources.responses import accepted_readings, check_responses, reje
 from skyledger.sources.stores import AUDIT, RAW, insert_first_writes
 from skyledger.sources.tables import LOAD_ID, Layout, Warehouse
 
-QUARANTINE = Layout("response_quarantine", schema(**types_of(RESPONSES), reason=STRING), order_by=("response_id",))
+_QUARANTINE_COLUMNS = schema(**types_of(RESPONSES), reason=STRING)
+QUARANTINE = Layout("response_quarantine", _QUARANTINE_COLUMNS, order_by=("response_id",), appended=True)
 
 
 def create_stores(warehouse: Warehouse) -> None:

@@ -1,9 +1,10 @@
 """The batch jobs, run over the tables in a data folder.
 
-Each works in a new warehouse in scratch space and returns what it wrote. The data folder is only read: the jobs
-that maintain a single store start from a month-split copy of it, and the others adopt both stores where they lie.
+Each works in a new warehouse in scratch space and returns what it wrote. The data folder is only read: jobs that
+add to a store start from a month-split copy of it.
 """
 
+import zlib
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from skyledger.marts.catalog import stored_marts
 from skyledger.marts.daily import DAILY, daily_from_raw
 from skyledger.marts.extreme import EXTREME, find_extreme_days
 from skyledger.marts.profile import PROFILE
+from skyledger.marts.publishing import data_dictionary, publish_catalog
 from skyledger.marts.staging import STAGING_VIEW, publish_staging
 from skyledger.marts.weekly import WEEK_KEY, WEEKLY
 from skyledger.operators.changes import with_change_type
@@ -20,14 +22,14 @@ from skyledger.operators.days import touched_days
 from skyledger.plans import ingest
 from skyledger.plans.backfill import backfill, gap_requests
 from skyledger.plans.compaction import COMPACTED, write_compacted_copy
-from skyledger.plans.daily_job import RUN_LOG, DailyRun
+from skyledger.plans.daily_job import RUN_LOG, DailyRun, pending_dates
 from skyledger.plans.incremental import alert_changes, refresh_marts
 from skyledger.plans.landing import outcomes_by_city
 from skyledger.plans.rebuild import model_coverage, rebuild_marts, transform
 from skyledger.plans.recovery import derive_audit_trail, rebuild_from_audit, repair_raw
 from skyledger.schemas import AUDIT_READINGS, DAY_KEY, PLACE, RAW_READINGS
-from skyledger.session import cached
-from skyledger.sources.inputs import adopt_stores, read_audit, read_cities, read_raw, read_responses
+from skyledger.session import cached, materialize
+from skyledger.sources.inputs import import_stores, raw_location, read_audit, read_cities, read_raw, read_responses
 from skyledger.sources.responses import accepted_readings, check_responses
 from skyledger.sources.stores import AUDIT, RAW, WAS_LOADED, import_audit, import_raw
 from skyledger.sources.tables import MONTH, Layout, Warehouse
@@ -131,6 +133,17 @@ def marts_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_coverage({STAGING_VIEW: staged, **stored_marts(warehouse)})
 
 
+def catalog_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the marts, and name and describe them and staging in the catalog, where plain SQL can read them.
+
+    Returns the data dictionary: one row per model and column. Each data folder has schemas of its own.
+    """
+    warehouse = Warehouse.in_scratch(spark)
+    rebuild_marts(warehouse, read_raw(spark, data_dir))
+    prefix = f"weather_{zlib.crc32(data_dir.encode()):08x}"
+    return data_dictionary(spark, publish_catalog(warehouse, prefix, raw_location(spark, data_dir)))
+
+
 def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the morning job from landed responses to tested marts.
 
@@ -161,8 +174,7 @@ def daily_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     those of a run that was never disturbed.
     """
     warehouse = _warehouse_with_stores(spark, data_dir)
-    fetch_dates = read_responses(spark, data_dir).selectExpr("date(fetched_at)").distinct()
-    run_dates = sorted(run_date for (run_date,) in fetch_dates.collect())
+    run_dates = pending_dates(warehouse, data_dir)
     for run_date in run_dates:
         run = DailyRun(warehouse, data_dir, run_date, retry_pause_seconds=RETRY_PAUSE_SECONDS)
         if run_date == run_dates[-1]:
@@ -263,7 +275,7 @@ def _old_and_new(spark: SparkSession, data_dir: str, cutoff: datetime, mart: Lay
         warehouse[EXTREME].replace(find_extreme_days(daily_from_raw(raw.where(is_old))))
     else:
         rebuild_marts(warehouse, raw.where(is_old), derived=[] if mart == DAILY else [mart])
-    before = warehouse[mart].read()
+    before = materialize(warehouse[mart].read(), "before-update")
     with touched_days(raw.where(f"NOT {is_old}")) as days:
         refresh_marts(warehouse, days, raw)
     return before, warehouse[mart].read()
@@ -275,5 +287,5 @@ def _landed(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 def _warehouse_with_stores(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = Warehouse.in_scratch(spark)
-    adopt_stores(warehouse, data_dir, AUDIT, RAW)
+    import_stores(warehouse, data_dir)
     return warehouse

@@ -17,11 +17,11 @@ from skyledger.operators.days import touched_days
 from skyledger.plans.incremental import refresh_marts
 from skyledger.session import concurrently
 from skyledger.sources.stores import RAW
-from skyledger.sources.tables import Layout, Warehouse
+from skyledger.sources.tables import REWRITE_LOAD, Layout, Warehouse
 
 LAYERS = ("staging", "marts")
 
-# The note of the raw store's folders that all four marts are known to reflect.
+# The note of the writes to the raw store that all four marts are known to reflect.
 _BUILT_FROM = "marts"
 
 # For each model, the columns with the first and the last date that a row covers.
@@ -45,21 +45,22 @@ def transform(
     if not set(layers) <= set(LAYERS):
         raise ValueError(f"Layers must be among {LAYERS}, not {layers!r}.")
     store = warehouse[RAW]
-    folders = store.current_folders() if raw is None else None
+    writes = store.writes() if raw is None else None
     raw = store.read() if raw is None else raw
     if "staging" in layers:
         publish_staging(raw)
     if "marts" not in layers:
         return
 
-    reflected = warehouse.notes.read_note(_BUILT_FROM).get("folders")
-    if incremental and None not in (reflected, folders) and set(reflected) <= set(folders):
-        with touched_days(store.read_folders(set(folders).difference(reflected))) as days:
+    reflected = warehouse.notes.read_note(_BUILT_FROM).get("writes")
+    new_loads = {write.partition("/")[0] for write in set(writes or ()).difference(reflected or ())}
+    if incremental and None not in (reflected, writes) and REWRITE_LOAD not in new_loads:
+        with touched_days(store.read_loads(*new_loads)) as days:
             refresh_marts(warehouse, days)
     else:
         warehouse.notes.write_note(_BUILT_FROM, {})
         rebuild_marts(warehouse, raw)
-    warehouse.notes.write_note(_BUILT_FROM, {"folders": folders})
+    warehouse.notes.write_note(_BUILT_FROM, {"writes": writes})
 
 
 def rebuild_marts(warehouse: Warehouse, raw: DataFrame, derived: Sequence[Layout] = tuple(DERIVED_MARTS)) -> None:

@@ -1,18 +1,19 @@
 """Restoring one store from the other."""
 
+import secrets
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from skyledger.functions.exact import from_units, overflows, round_float, to_units
-from skyledger.functions.expressions import any_of, as_columns, first_match, only_if
+from skyledger.functions.expressions import any_of, as_columns, first_match, literal, only_if
 from skyledger.operators.combine import never_broadcast, outside
 from skyledger.operators.ranking import keep_first
 from skyledger.operators.versions import HAS_HOUR_KEY, VERSION_PRECEDENCE
 from skyledger.plans.rebuild import transform
 from skyledger.schemas import HOUR_KEY, METRICS, RAW_READINGS
 from skyledger.sources.stores import AUDIT_DECIMALS, RAW, SET_ASIDE, audit_as_raw
-from skyledger.sources.tables import Dates, Warehouse
+from skyledger.sources.tables import LOAD_ID, Dates, Warehouse
 
 
 def rebuild_from_audit(warehouse: Warehouse, audit: DataFrame, run_time: datetime) -> None:
@@ -31,7 +32,9 @@ def repair_raw(warehouse: Warehouse, audit: DataFrame, run_time: datetime, month
     """
     raw = warehouse[RAW].prepare()
     stored_hours = never_broadcast(raw.read(months).select(*HOUR_KEY).distinct())
-    return raw.append(audit_as_raw(outside(audit, stored_hours), run_time), load_id="repair")
+    load_id = f"repair-{secrets.token_hex(8)}"
+    raw.append(audit_as_raw(outside(audit, stored_hours), run_time), load_id)
+    return raw.scan(months).where(f"{LOAD_ID} = {literal(load_id)}").drop(LOAD_ID)
 
 
 def derive_audit_trail(warehouse: Warehouse, raw: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Folders, and the small notes that jobs keep in them, on whatever file system Spark writes to."""
 
+import copy
 import json
 
 from pyspark.sql import SparkSession
@@ -22,8 +23,18 @@ class Folder:
             self._file_system = hadoop.RawLocalFileSystem()
             self._file_system.initialize(uri, settings)
 
-    def exists(self) -> bool:
-        return self._file_system.exists(self._hadoop_path(self.path))
+    def subfolder(self, name: str) -> "Folder":
+        inner = copy.copy(self)
+        inner.path = f"{self.path}/{name}"
+        return inner
+
+    def exists(self, name: str = "") -> bool:
+        return self._file_system.exists(self._child(name))
+
+    def create(self, name: str = "") -> None:
+        """Make the folder, or one inside it, if it is missing."""
+        if not self._file_system.mkdirs(self._child(name)):
+            raise OSError(f"Cannot create {self.path}/{name}.")
 
     def address(self, name: str = "") -> str:
         """The full URI of the folder or of a path inside it, which holds in any working directory."""
@@ -35,9 +46,10 @@ class Folder:
         found = self._file_system.globStatus(self._child(pattern)) or ()
         return ["/".join(entry.getPath().toString().split("/")[-depth:]) for entry in found]
 
-    def size(self, name: str = "") -> int:
-        """The bytes in all files below the folder, or below a path inside it."""
-        return self._file_system.getContentSummary(self._child(name)).getLength()
+    def usage(self, name: str = "") -> tuple[int, int]:
+        """The number of files below the folder, or below a path inside it, and the bytes in them."""
+        summary = self._file_system.getContentSummary(self._child(name))
+        return summary.getFileCount(), summary.getLength()
 
     def move(self, name: str, new_name: str) -> None:
         """Give a file or folder inside this one a new relative path, which must be unused."""

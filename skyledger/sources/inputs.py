@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger import schemas
 from skyledger.operators.versions import narrowed
+from skyledger.session import concurrently
 from skyledger.sources.files import Folder
-from skyledger.sources.stores import AUDIT, RAW, require_no_own_ids
-from skyledger.sources.tables import MONTH, Layout, Table, Warehouse
+from skyledger.sources.stores import AUDIT, RAW, import_audit, import_raw
+from skyledger.sources.tables import MONTH, Table, Warehouse
 
 INPUT_SCHEMAS = {
     "cities": schemas.CITIES,
@@ -33,18 +34,13 @@ def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(INPUT_SCHEMAS[table]).parquet(input_path(data_dir, table))
 
 
-def adopt_stores(warehouse: Warehouse, data_dir: str, *stores: Layout) -> None:
-    """Start stores of the warehouse from those of a data folder without copying a row; new rows go to the warehouse."""
-    for layout in stores:
-        require_no_own_ids(warehouse[layout])
-        if (store := Table(warehouse.spark, data_dir, layout)).exists():
-            addresses = store.addresses()
-        else:
-            files = Folder(warehouse.spark, input_path(data_dir, layout.name))
-            if not files.exists():
-                raise FileNotFoundError(f"There is no table to start from at {files.path}.")
-            addresses = [files.address(month) for month in files.matching(f"{MONTH}=*")] or [files.address()]
-        warehouse[layout].adopt(addresses)
+def import_stores(warehouse: Warehouse, data_dir: str) -> None:
+    """Start both stores of the warehouse from month-split copies of those in a data folder."""
+    concurrently(
+        warehouse.spark,
+        lambda: import_audit(warehouse, read_audit(warehouse.spark, data_dir)),
+        lambda: import_raw(warehouse, read_raw(warehouse.spark, data_dir)),
+    )
 
 
 def import_cities(spark: SparkSession, csv_path: str, data_dir: str) -> None:
@@ -69,6 +65,12 @@ def read_raw(spark: SparkSession, data_dir: str, *needed: str) -> DataFrame:
     return narrowed(raw, *needed) if needed else raw
 
 
+def raw_location(spark: SparkSession, data_dir: str) -> str:
+    """Where the files lie that :func:`read_raw` reads."""
+    store = Table(spark, data_dir, RAW)
+    return store.path if store.exists() else input_path(data_dir, RAW.name)
+
+
 def read_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, AUDIT.name)
 

@@ -10,27 +10,28 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 
 from skyledger.functions.exact import to_decimal
-from skyledger.functions.expressions import as_columns, ids_after, listed, literal
+from skyledger.functions.expressions import any_of, as_columns, ids_after, literal
+from skyledger.functions.times import by_month, on_dates
 from skyledger.operators.combine import never_broadcast, outside
 from skyledger.operators.ranking import keep_first
 from skyledger.schemas import AUDIT_READINGS, HOUR_KEY, LONG, METRICS, RAW_READINGS, STRING, schema, types_of
 from skyledger.session import concurrently
 from skyledger.sources.tables import IMPORT_LOAD, LOAD_ID, Layout, Table, Warehouse
 
-RAW = Layout("raw_weather", RAW_READINGS, order_by=HOUR_KEY, split_on="recorded_at", hourly=True)
+RAW = Layout("raw_weather", RAW_READINGS, order_by=HOUR_KEY, split_on="recorded_at", appended=True)
 
 # source_id names the response or message that a row came from.
 _AUDIT_COLUMNS = schema(**types_of(AUDIT_READINGS), source_id=LONG)
-AUDIT = Layout("audit_weather", _AUDIT_COLUMNS, order_by=HOUR_KEY, split_on="recorded_at", hourly=True)
+AUDIT = Layout("audit_weather", _AUDIT_COLUMNS, order_by=HOUR_KEY, split_on="recorded_at", appended=True)
 AUDIT_DECIMALS = types_of(AUDIT_READINGS, "latitude", "longitude", *METRICS)
 
 # Raw rows that a maintenance job could not use.
-SET_ASIDE = Layout("set_aside_readings", schema(**types_of(RAW_READINGS), reason=STRING), order_by=HOUR_KEY)
+SET_ASIDE = Layout("set_aside_readings", schema(**types_of(RAW_READINGS), reason=STRING), HOUR_KEY, appended=True)
 
 # Whether a scanned row came with a load rather than with the import.
 WAS_LOADED = f"{LOAD_ID} != {literal(IMPORT_LOAD)}"
 
-_ID_NOTE = "_ids"
+_ID_NOTE = "ids"
 
 
 def import_raw(warehouse: Warehouse, rows: DataFrame) -> None:
@@ -40,14 +41,9 @@ def import_raw(warehouse: Warehouse, rows: DataFrame) -> None:
 
 def import_audit(warehouse: Warehouse, rows: DataFrame) -> None:
     """Start the audit trail from a copy of an existing one, ids included."""
-    require_no_own_ids(warehouse[AUDIT])
-    warehouse[AUDIT].append_once(rows.withColumns(as_columns(source_id="NULL")), IMPORT_LOAD)
-
-
-def require_no_own_ids(store: Table) -> None:
-    """Refuse to start a store from an existing one once it has begun to number rows itself."""
-    if store.folder.read_note(_ID_NOTE):
+    if warehouse[AUDIT].notes.read_note(_ID_NOTE):
         raise ValueError("The audit trail has taken loads already; an import now could repeat its hours and ids.")
+    warehouse[AUDIT].append_once(rows.withColumns(as_columns(source_id="NULL")), IMPORT_LOAD)
 
 
 def insert_first_writes(warehouse: Warehouse, readings: DataFrame, tie_order: Sequence[str], load_id: str) -> None:
@@ -60,15 +56,21 @@ def insert_first_writes(warehouse: Warehouse, readings: DataFrame, tie_order: Se
     dates, highest_id = concurrently(warehouse.spark, lambda: audit.dates_of(readings), lambda: _highest_id(audit))
     if not dates:
         return
-    stored = audit.read(dates).where(f"date(recorded_at) IN ({listed(map(literal, dates))})").select(*HOUR_KEY)
+    stored = stored_hours(audit, dates)
     missing = outside(keep_first(readings, HOUR_KEY, ["ingested_at", *tie_order]), never_broadcast(stored))
     decimals = {column: to_decimal(column, kind) for column, kind in AUDIT_DECIMALS.items()}
     numbered = missing.withColumns(as_columns(id=ids_after(highest_id), source_id=tie_order[0], **decimals))
     months = sorted({day.replace(day=1).isoformat() for day in dates})
-    audit.folder.write_note(_ID_NOTE, {"highest_id": highest_id, "months": months})
+    audit.notes.write_note(_ID_NOTE, {"highest_id": highest_id, "months": months})
     audit.append(numbered, load_id)
 
 
+def stored_hours(store: Table, dates: Sequence[date]) -> DataFrame:
+    """A store's keys from the first to the last of ``dates`` in each month; no other month is opened."""
+    in_ranges = any_of(on_dates("recorded_at", month[0], month[-1]) for month in by_month(dates))
+    return store.read(dates).where(in_ranges).select(*HOUR_KEY)
+
+
 def audit_as_raw(audit: DataFrame, run_time: datetime) -> DataFrame:
     """Audit rows in the raw store's columns and types; those without a load time get ``run_time``."""
     return RAW.conform(audit.withColumns(as_columns(ingested_at=f"coalesce(ingested_at, {literal(run_time)})")))
@@ -76,7 +78,7 @@ def audit_as_raw(audit: DataFrame, run_time: datetime) -> DataFrame:
 
 def _highest_id(audit: Table) -> int:
     """Each insert first notes the highest id so far and its months, so the next searches only those."""
-    note = audit.folder.read_note(_ID_NOTE)
+    note = audit.notes.read_note(_ID_NOTE)
     months = [date.fromisoformat(month) for month in note["months"]] if note else None
-    found = audit.read(months).selectExpr("max(id)").first()[0] if audit.current_folders(months) else None
+    found = audit.read(months).selectExpr("max(id)").first()[0]
     return max(found or 0, note.get("highest_id", 0))

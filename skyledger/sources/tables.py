@@ -1,28 +1,23 @@
-"""Partitioned Parquet tables whose writes can be repeated after a stop at any point.
+"""Tables as ordinary partitioned Parquet folders, which any Spark session reads without this library.
 
-Spark writes every load into a new folder, such as
-
-    raw_weather/load_id=run-2025-03-01/attempt=5f0c19aa/record_yyyymm=202502/
-
-and the folder counts only once the table's note of current folders names it. So readers never see half a
-write, a failed job leaves the table as it was, and no stored data file is ever changed or deleted. A DataFrame
-that was read from a table keeps showing the rows of that moment. Each table has one writer at a time.
-
-The note may also name Parquet files that lie elsewhere, so an existing history need not be copied to be added to.
+Appends use Spark's own append mode. Appended rows carry the id of their load, so repeating a load that was stopped
+adds just what is missing. A replacement is written beside the table and then renamed into place, so it may be derived
+from the table itself, and a job that fails changes nothing. The files that it replaces stay in ``_replaced``, where
+no reader sees them; nothing here deletes a file. Each table has one writer at a time.
 """
 
 import re
 import secrets
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 from dataclasses import dataclass
-from datetime import date
+from datetime import UTC, date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from skyledger.functions.expressions import Sql, as_columns, listed, literal
 from skyledger.functions.times import year_month
-from skyledger.operators.combine import outside, union_all
+from skyledger.operators.combine import outside
 from skyledger.schemas import INT, STRING, schema, types_of
 from skyledger.session import rebalanced, scratch_path
 from skyledger.sources.files import Folder
@@ -31,28 +26,25 @@ MONTH = "record_yyyymm"
 DAY = "record_day"
 LOAD_ID = "load_id"
 
-# The load of the rows that a table was started from, whether they were copied or adopted.
+# The load of the rows that a table was started from, and that of rows which replaced others.
 IMPORT_LOAD = "import"
+REWRITE_LOAD = "rewrite"
 
-# Folders of this size and more gain too little from being combined to be worth rewriting.
-LARGE_FOLDER_BYTES = 2**30
+# A partition is worth repacking if it has this many files, and they are smaller than this on average.
+MANY_FILES = 50
+SMALL_FILE_BYTES = 2**23
 
-_ATTEMPT = "attempt"
-_CURRENT = "_current"
+# In a table that is split by day, the day number of a partition that still holds a whole month.
+_ALL_DAYS = 0
 
-# In a table that is split by day, the day number of a folder that still holds a whole month.
-_ALL_DAYS = "0"
+_SWAP_NOTE = "swap"
 
 # Dates stand for the whole partitions that hold them, and None for the whole table.
 Dates = Collection[date] | None
 
 
 class MissingTableError(RuntimeError):
-    """No write to the table has finished yet."""
-
-
-class ConcurrentWriteError(RuntimeError):
-    """Another job changed the table during a write, which therefore did not count."""
+    """The table has not been written yet."""
 
 
 def month_number(day: date) -> int:
@@ -68,11 +60,9 @@ def in_months_of(rows: DataFrame, dates: Collection[date]) -> DataFrame:
 class Layout:
     """How a table is stored.
 
-    Rows are ordered by ``order_by`` within each file. If ``split_on`` names a date or timestamp column,
-    there is one partition per month of it, and with ``by_day`` one per day inside each month.
-
-    Writes are shuffled into files of even size, except those to ``hourly`` tables: these are the bulk of the
-    data, and every task has enough of their rows to fill its files.
+    Rows are ordered by ``order_by`` within each file. If ``split_on`` names a date or timestamp column, there is one
+    partition per month of it, and with ``by_day`` one per day inside each month. A table that is ``appended`` to
+    also stores each row's load id.
     """
 
     name: str
@@ -80,7 +70,7 @@ class Layout:
     order_by: tuple[str, ...]
     split_on: str | None = None
     by_day: bool = False
-    hourly: bool = False
+    appended: bool = False
 
     @property
     def partitioning(self) -> dict[str, Sql]:
@@ -90,103 +80,91 @@ class Layout:
         month = {MONTH: year_month(self.split_on)}
         return {**month, DAY: f"day({self.split_on})"} if self.by_day else month
 
-    def partition_of(self, day: date) -> str:
-        month = f"{MONTH}={month_number(day)}"
-        return f"{month}/{DAY}={day.day}" if self.by_day else month
-
-    def in_partitions_of(self, dates: Collection[date]) -> Sql:
-        """Whether a scanned row belongs to a partition that holds one of ``dates``; never null."""
-        column, values = (f"date({self.split_on})", dates) if self.by_day else (MONTH, map(month_number, dates))
-        return f"(({column} IN ({listed(map(literal, sorted(set(values))))})) IS TRUE)" if dates else "false"
+    @property
+    def stored_schema(self) -> StructType:
+        load = {LOAD_ID: STRING} if self.appended else {}
+        return schema(**types_of(self.schema), **load, **dict.fromkeys(self.partitioning, INT))
 
-    def conform(self, rows: DataFrame) -> DataFrame:
-        """The declared columns of ``rows``, in the declared order and types."""
+    def conform(self, rows: DataFrame, *further: Sql) -> DataFrame:
+        """The declared columns of ``rows``, in the declared order and types, and then any ``further`` ones."""
         casts = [f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in self.schema]
-        return rows.selectExpr(*casts)
+        return rows.selectExpr(*casts, *further)
 
 
 class Table:
-    """One table of a warehouse."""
+    """One table of a warehouse. Its ``notes`` have a marker for every write that was begun."""
 
     def __init__(self, spark: SparkSession, root: str, layout: Layout):
-        self.spark = spark
-        self.layout = layout
-        self.folder = Folder(spark, f"{root}/{layout.name}")
+        self.spark, self.layout, self.path = spark, layout, f"{root}/{layout.name}"
+        self._root = Folder(spark, root)
+        self.notes = self._root.subfolder(f"_progress/{layout.name}")
 
     def exists(self) -> bool:
-        return bool(self.folder.read_note(_CURRENT))
+        self._finish_swap()
+        return self._root.exists(self.layout.name)
 
     def prepare(self) -> "Table":
         """Create the table, empty, if it is missing; stored rows stay."""
         if not self.exists():
-            self._switch_folders([], [])
+            self._root.create(self.layout.name)
         return self
 
-    def adopt(self, addresses: Sequence[str]) -> None:
-        """Start an empty table from Parquet files or folders where they lie, given by their full URIs.
-
-        They are only ever read, and must stay as they are. One that is not a month's folder is opened by
-        every read, until the first rewrite of a partition takes all its rows into the table's own folders.
-        """
-        if not all(map(_is_adopted, addresses)):
-            raise ValueError(f"Only full URIs can be adopted, not {addresses!r}.")
-        if not (current := self.current_folders()):
-            self._switch_folders(current, addresses)
-        elif not set(addresses) <= set(current):
-            raise ValueError(f"{self.folder.path} has rows already, which adopted ones could repeat.")
-
     def read(self, dates: Dates = None) -> DataFrame:
-        """The declared columns of the whole table, or of some partitions without listing the others."""
+        """The declared columns of the whole table, or of some partitions without listing the other months."""
         return self.scan(dates).drop(LOAD_ID, *self.layout.partitioning)
 
     def scan(self, dates: Dates = None) -> DataFrame:
-        """Like :meth:`read`, with the id of the load that wrote each row and the partition columns."""
+        """Like :meth:`read`, with the load id and the partition columns."""
         if not self.exists():
-            raise MissingTableError(f"{self.folder.path} has not been written; run its job first.")
-        rows = self._load(self.current_folders(dates))
-        return rows.where(self.layout.in_partitions_of(dates)) if self._wider_folders(dates) else rows
+            raise MissingTableError(f"{self.path} has not been written; run its job first.")
+        if dates is None:
+            return self._load([self.layout.name])
+        rows = self._load(self._months(dates))
+        return rows.where(self._on_days(dates)) if self.layout.by_day and dates else rows
 
-    def read_load(self, load_id: str) -> DataFrame:
-        """The rows that one load appended."""
-        return self.read_folders(self._folders_of_load(load_id))
+    def read_loads(self, *load_ids: str) -> DataFrame:
+        """The rows that these loads appended. Parquet's statistics skip the files of all others."""
+        rows = self.scan()
+        return self.layout.conform(rows.where(rows[LOAD_ID].isin(list(load_ids))))
 
-    def read_folders(self, folders: Collection[str]) -> DataFrame:
-        """The rows in some of the :meth:`current_folders`."""
-        return self._load(folders).drop(LOAD_ID, *self.layout.partitioning)
+    def writes(self) -> list[str]:
+        """``<load id>/<token>`` for every append to an appended table, and for every rewrite that changed its rows."""
+        return sorted(self.notes.matching("*/*"))
 
     def dates_of(self, rows: DataFrame) -> list[date]:
         """The distinct dates by which the table would split ``rows``; the calendar bounds their number."""
         return [day for (day,) in rows.selectExpr(f"date({self.layout.split_on})").distinct().collect()]
 
-    def append(self, rows: DataFrame, load_id: str) -> DataFrame:
-        """Add rows and return them as stored, with the partition columns."""
-        before = self.current_folders()
-        added = self._write(rows, load_id)
-        self._switch_folders(before, added)
-        return self._load(added).drop(LOAD_ID)
+    def append(self, rows: DataFrame, load_id: str) -> None:
+        self.prepare()._mark(load_id)
+        rows = self.layout.conform(rows, f"{literal(load_id)} AS {LOAD_ID}")
+        self._writer(rows).mode("append").parquet(self.path)
 
     def append_once(self, rows: DataFrame, load_id: str) -> None:
-        """Append a load exactly once: repeating it adds only rows that the load did not have before."""
-        before = self.current_folders()
-        if self._folders_of_load(load_id):
-            rows = self.layout.conform(rows).exceptAll(self.read_load(load_id))
-        self._switch_folders(before, self._write(rows, load_id))
+        """Append a load exactly once: repeating it adds only rows that the table does not have from that load."""
+        if self.notes.exists(load_id):
+            rows = self.layout.conform(rows).exceptAll(self.prepare().read_loads(load_id))
+        self.append(rows, load_id)
 
     def replace(self, rows: DataFrame, dates: Dates = None) -> None:
         """Make ``rows``, which may be derived from this table, the content of all or some of its partitions."""
-        before, superseded = self.current_folders(), self.current_folders(dates)
-        if wider := self._wider_folders(dates):
-            others = self._load(wider).where(f"NOT {self.layout.in_partitions_of(dates)}")
-            rows = self.layout.conform(rows).union(self.layout.conform(others))
-        self._switch_folders(before, self._write(rows, "rewrite"), superseded)
+        if self.layout.appended:
+            self._mark(REWRITE_LOAD)
+            load_id = LOAD_ID if LOAD_ID in rows.columns else f"{literal(REWRITE_LOAD)} AS {LOAD_ID}"
+            rows = self.layout.conform(rows, load_id)
+        else:
+            rows = self.layout.conform(rows)
+        folders = self._partitions(dates)
+        if whole_months := [name for name in folders if name.endswith(f"/{DAY}={_ALL_DAYS}")]:
+            rows = rows.union(self._load(whole_months).where(f"NOT {self._on_days(dates)}").select(rows.columns))
+        self._swap_in(self._writer(rows), folders)
 
     def replace_by_month(self, rows: DataFrame) -> None:
-        """Replace a table that is split by day, but leave each month in one folder until a day of it is rewritten.
+        """Replace a table that is split by day, but leave each month in one partition until a day of it changes.
 
         A long history then starts out in large files, and only the months that change pay for small ones.
         """
-        before = self.current_folders()
-        self._switch_folders(before, self._write(rows, "rewrite", **{DAY: _ALL_DAYS}), superseded=before)
+        self._swap_in(self._writer(self.layout.conform(rows), **{DAY: str(_ALL_DAYS)}), self._partitions(None))
 
     def merge(self, rows: DataFrame, scope: DataFrame, dates: Dates = None) -> None:
         """Replace the stored rows that match a row of ``scope`` by ``rows``, rewriting only ``dates``.
@@ -198,85 +176,84 @@ class Table:
         if dates is None or dates:
             self.replace(outside(self.read(dates), scope).unionByName(self.layout.conform(rows)), dates)
 
-    def combine_loads(self, load_ids: Collection[str], into: str) -> None:
-        """Rewrite the small folders of loads that will never be repeated as a single load with the same rows."""
-        before = self.current_folders()
-        of_loads = [name for name in before if _load_of(name) in load_ids]
-        if small := [name for name in of_loads if self.folder.size(name) < LARGE_FOLDER_BYTES]:
-            self._switch_folders(before, self._write(self.read_folders(small), into), superseded=small)
-
-    def current_folders(self, dates: Dates = None) -> list[str]:
-        """The folders that hold all or some partitions now: relative to the table's own, unless adopted."""
-        folders = self.folder.read_note(_CURRENT).get("folders", [])
-        if dates is None:
-            return folders
-        whole_months = {f"{MONTH}={month_number(day)}/{DAY}={_ALL_DAYS}" for day in dates}
-        endings = (*set(map(self.layout.partition_of, dates)), *whole_months)
-        return [name for name in folders if name.endswith(endings) or (dates and not _is_in_one_month(name))]
+    def repack(self, dates: Dates = None) -> None:
+        """Rewrite all or some partitions into as few files as their size needs. Rows keep their load ids."""
+        if folders := self._partitions(dates):
+            self._swap_in(self._writer(self._load(folders)), folders)
 
-    def addresses(self) -> list[str]:
-        """The full URIs of the current folders, for another table to adopt."""
-        root = self.folder.address()
-        return [name if _is_adopted(name) else f"{root}/{name}" for name in self.current_folders()]
+    def repack_small_files(self) -> None:
+        """Repack the partitions that many small loads have left in pieces."""
+        if not self.exists():
+            return
+        pattern = "/".join([self.layout.name, *[f"{name}=*" for name in self.layout.partitioning]])
+        usage = {name: self._root.usage(name) for name in self._root.matching(pattern)}
+        small = [name for name, (files, size) in usage.items() if files >= max(MANY_FILES, size / SMALL_FILE_BYTES)]
+        if small:
+            self._swap_in(self._writer(self._load(small)), small)
+
+    def _mark(self, load_id: str) -> None:
+        if not re.fullmatch(r"\w[\w.-]*", load_id, re.ASCII):
+            raise ValueError(f"A load id names a folder, so it cannot be {load_id!r}.")
+        self.notes.create(f"{load_id}/{secrets.token_hex(8)}")
 
-    def superseded_folders(self) -> list[str]:
-        """The folders that replaced and abandoned writes have left, for a retention job to remove."""
-        return sorted(set(self._data_folders(f"{LOAD_ID}=*/{_ATTEMPT}=*")).difference(self.current_folders()))
+    def _on_days(self, dates: Collection[date]) -> Sql:
+        numbers = listed(map(str, sorted({_ALL_DAYS, *(day.day for day in dates)})))
+        return f"({DAY} IN ({numbers}) AND date({self.layout.split_on}) IN ({listed(map(literal, dates))}))"
 
-    def _folders_of_load(self, load_id: str) -> list[str]:
-        return [name for name in self.current_folders() if _load_of(name) == load_id]
+    def _months(self, dates: Collection[date]) -> list[str]:
+        wanted = {f"{self.layout.name}/{MONTH}={month_number(day)}" for day in dates}
+        return sorted(filter(self._root.exists, wanted))
 
-    def _wider_folders(self, dates: Dates) -> list[str]:
-        """Those of the folders for ``dates`` that hold other partitions as well."""
-        if dates is None:
+    def _partitions(self, dates: Dates) -> list[str]:
+        """The existing folders that hold ``dates``, relative to the warehouse."""
+        if not self.exists():
             return []
-        partitions = tuple(set(map(self.layout.partition_of, dates)))
-        return [name for name in self.current_folders(dates) if not name.endswith(partitions)]
-
-    def _write(self, rows: DataFrame, load_id: str, **fixed_partitions: Sql) -> list[str]:
-        if not re.fullmatch(r"[\w.-]+", load_id, re.ASCII):
-            raise ValueError(f"A load id names a folder, so it cannot be {load_id!r}.")
-        target = f"{LOAD_ID}={load_id}/{_ATTEMPT}={secrets.token_hex(8)}"
-        partitioning = {name: fixed_partitions.get(name, value) for name, value in self.layout.partitioning.items()}
-        rows = self.layout.conform(rows).withColumns(as_columns(**partitioning))
-        if not self.layout.hourly:
-            rows = rebalanced(rows, *partitioning)
-        ordered = rows.sortWithinPartitions(*partitioning, *self.layout.order_by)
-        ordered.write.partitionBy(*partitioning).parquet(f"{self.folder.path}/{target}")
-        return self._data_folders(target)
-
-    def _data_folders(self, target: str) -> list[str]:
-        return self.folder.matching("/".join([target, *[f"{name}=*" for name in self.layout.partitioning]]))
-
-    def _switch_folders(self, before: list[str], added: Sequence[str], superseded: Sequence[str] = ()) -> None:
-        """Finish a write that began when the table had the folders ``before``.
-
-        This catches jobs whose writes overlap. It is no lock: two that finish in the same instant both pass.
-        """
-        if self.current_folders() != before:
-            raise ConcurrentWriteError(f"Another job has written to {self.folder.path}; repeat this one after it.")
-        folders = sorted(set(before).difference(superseded).union(added))
-        self.folder.write_note(_CURRENT, {"schema": self.layout.schema.simpleString(), "folders": folders})
-
-    def _load(self, folders: Collection[str]) -> DataFrame:
-        adopted = list(filter(_is_adopted, folders))
-        # A whole table is read on its own, since Spark may have to find columns in the names of its subfolders.
-        groups = [list(filter(_is_in_one_month, adopted)), *[[name] for name in adopted if not _is_in_one_month(name)]]
-        own = self._load_own([name for name in folders if not _is_adopted(name)])
-        return union_all([own, *map(self._load_adopted, filter(None, groups))])
-
-    def _load_adopted(self, addresses: Sequence[str]) -> DataFrame:
-        rows = self.layout.conform(self.spark.read.schema(self.layout.schema).parquet(*addresses))
-        return rows.withColumns(as_columns(**{LOAD_ID: literal(IMPORT_LOAD)}, **self.layout.partitioning))
-
-    def _load_own(self, folders: Collection[str]) -> DataFrame:
-        in_path = {LOAD_ID: STRING, _ATTEMPT: STRING, **dict.fromkeys(self.layout.partitioning, INT)}
-        stored = schema(**types_of(self.layout.schema), **in_path)
+        if dates is None:
+            return [self.layout.name]
+        if not self.layout.by_day:
+            return self._months(dates)
+        days = {(month_number(day), number) for day in dates for number in (day.day, _ALL_DAYS)}
+        return sorted(filter(self._root.exists, (f"{self.layout.name}/{MONTH}={m}/{DAY}={d}" for m, d in days)))
+
+    def _load(self, folders: list[str]) -> DataFrame:
+        stored = self.layout.stored_schema
         if not folders:
             nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in stored]
-            return self.spark.range(0).selectExpr(*nulls).limit(0).drop(_ATTEMPT)
-        reader = self.spark.read.schema(stored).option("basePath", self.folder.path)
-        return reader.parquet(*[f"{self.folder.path}/{name}" for name in folders]).drop(_ATTEMPT)
+            return self.spark.range(0).selectExpr(*nulls).limit(0)
+        reader = self.spark.read.schema(stored).option("basePath", self.path)
+        return reader.parquet(*[f"{self._root.path}/{name}" for name in folders])
+
+    def _writer(self, rows: DataFrame, **fixed_partitions: Sql) -> DataFrameWriter:
+        """Rows are shuffled by partition first, so the number of files follows their size and not that of the job."""
+        partitioning = self.layout.partitioning | fixed_partitions
+        rows = rebalanced(rows.withColumns(as_columns(**partitioning)), *partitioning)
+        return rows.sortWithinPartitions(*partitioning, *self.layout.order_by).write.partitionBy(*partitioning)
+
+    def _swap_in(self, writer: DataFrameWriter, replaced: list[str]) -> None:
+        name = self.layout.name
+        work = f"_replaced/{datetime.now(UTC):%Y%m%dT%H%M%S}-{secrets.token_hex(4)}"
+        written = self._root.subfolder(f"{work}/new")
+        writer.parquet(f"{written.path}/{name}")
+        if replaced == [name] or not self._root.exists(name):
+            added = [name]
+        else:
+            added = written.matching("/".join([name, *[f"{column}=*" for column in self.layout.partitioning]]))
+            if any(map(self._root.exists, set(added).difference(replaced))):
+                raise ValueError(f"Some of the new rows of {self.path} lie outside the dates that they are to replace.")
+        self.notes.write_note(_SWAP_NOTE, {"work": work, "replaced": replaced, "added": added})
+        self._finish_swap()
+
+    def _finish_swap(self) -> None:
+        """Do the renames that are still due; after a stop between two of them, the next use of the table does."""
+        if not (swap := self.notes.read_note(_SWAP_NOTE)):
+            return
+        for name in swap["replaced"]:
+            if not self._root.exists(kept := f"{swap['work']}/old/{name}"):
+                self._root.move(name, kept)
+        for name in swap["added"]:
+            if self._root.exists(new := f"{swap['work']}/new/{name}"):
+                self._root.move(new, name)
+        self.notes.write_note(_SWAP_NOTE, {})
 
 
 @dataclass(frozen=True)
@@ -304,15 +281,3 @@ class Warehouse:
         table = self[layout]
         table.replace(rows)
         return table.read()
-
-
-def _is_adopted(folder: str) -> bool:
-    return ":/" in folder
-
-
-def _is_in_one_month(folder: str) -> bool:
-    return f"/{MONTH}=" in folder
-
-
-def _load_of(folder: str) -> str:
-    return IMPORT_LOAD if _is_adopted(folder) else folder.split("/")[0].removeprefix(f"{LOAD_ID}=")

@@ -20,8 +20,8 @@ from skyledger.streaming.runner import UNTIL_CAUGHT_UP, Trigger, start_job, stat
 
 CLOSING_HOUR_UTC = 6
 
-CLOSED_DAYS = Layout("closed_days", DAILY.schema, DAILY.order_by, split_on="record_date")
-LATE_READINGS = Layout("late_readings", MESSAGE_READINGS, order_by=HOUR_KEY, split_on="recorded_at")
+CLOSED_DAYS = Layout("closed_days", DAILY.schema, DAILY.order_by, split_on="record_date", appended=True)
+LATE_READINGS = Layout("late_readings", MESSAGE_READINGS, order_by=HOUR_KEY, split_on="recorded_at", appended=True)
 
 # The last date that had closed when a message arrived, and how many closings later its own date follows.
 _LAST_CLOSED = f"date({add_hours('ingested_at', -24 - CLOSING_HOUR_UTC)})"

@@ -22,9 +22,9 @@ Step = Callable[[Warehouse, DataFrame, str], None]
 MESSAGE_READINGS = schema(message_id=LONG, **{**types_of(RAW_READINGS), **dict.fromkeys(METRICS, DOUBLE)})
 
 # A folder per day inside each month lets a step read and rewrite only the few days that a batch touches.
-FEED_READINGS = Layout("feed_readings", MESSAGE_READINGS, HOUR_KEY, split_on="recorded_at", by_day=True, hourly=True)
-CURRENT_READINGS = replace(FEED_READINGS, name="current_readings")
-FEED_QUARANTINE = Layout("feed_quarantine", schema(**types_of(FEED), reason=STRING), order_by=("message_id",))
+CURRENT_READINGS = Layout("current_readings", MESSAGE_READINGS, HOUR_KEY, split_on="recorded_at", by_day=True)
+FEED_READINGS = replace(CURRENT_READINGS, name="feed_readings", appended=True)
+FEED_QUARANTINE = Layout("feed_quarantine", schema(**types_of(FEED), reason=STRING), ("message_id",), appended=True)
 
 
 def start_feed(
@@ -42,7 +42,9 @@ def start_feed(
             for step in steps:
                 step(warehouse, checked, load_id)
 
-    return start_job(messages, warehouse, name, run_steps, trigger, appends_to=[FEED_READINGS, FEED_QUARANTINE, AUDIT])
+    appended = {store_readings: FEED_READINGS, quarantine_messages: FEED_QUARANTINE, audit_messages: AUDIT}
+    own_tables = [layout for step, layout in appended.items() if step in steps]
+    return start_job(messages, warehouse, name, run_steps, trigger, appends_to=own_tables)
 
 
 def store_readings(warehouse: Warehouse, checked: DataFrame, load_id: str) -> None:

@@ -21,7 +21,7 @@ from skyledger.streaming.runner import Trigger, stream_input
 
 def load_responses(warehouse: Warehouse, data_dir: str, trigger: Trigger) -> StreamingQuery:
     """Load responses into both stores as they land."""
-    return start_response_ingest(*_with_cities(warehouse, data_dir, "api_responses"), warehouse, trigger)
+    return start_response_ingest(*_as_landed(warehouse, data_dir, "api_responses"), warehouse, trigger)
 
 
 def load_versions(warehouse: Warehouse, data_dir: str, trigger: Trigger) -> StreamingQuery:
@@ -32,34 +32,34 @@ def load_versions(warehouse: Warehouse, data_dir: str, trigger: Trigger) -> Stre
 def follow_feed(warehouse: Warehouse, data_dir: str, trigger: Trigger) -> StreamingQuery:
     """Store or quarantine live messages, and keep the severity and rain alerts current."""
     steps = [feed.store_readings, feed.quarantine_messages, alerts.update_extreme_alerts, alerts.update_rain_alerts]
-    return feed.start_feed(*_with_cities(warehouse, data_dir), warehouse, steps, "feed", trigger)
+    return feed.start_feed(*_in_any_order(warehouse, data_dir), warehouse, steps, "feed", trigger)
 
 
 def keep_current(warehouse: Warehouse, data_dir: str, trigger: Trigger) -> StreamingQuery:
     """Upsert live messages into the current readings, which start from staging."""
     if warehouse[RAW].exists() and not warehouse[feed.CURRENT_READINGS].exists():
         feed.seed_current(warehouse, stage(warehouse[RAW].read()))
-    return feed.start_feed(*_with_cities(warehouse, data_dir), warehouse, [feed.upsert_current], "latest", trigger)
+    return feed.start_feed(*_in_any_order(warehouse, data_dir), warehouse, [feed.upsert_current], "latest", trigger)
 
 
 def audit_feed(warehouse: Warehouse, data_dir: str, trigger: Trigger) -> StreamingQuery:
     """Add the first live message of each new hour to the audit trail."""
-    return feed.start_feed(*_with_cities(warehouse, data_dir), warehouse, [feed.audit_messages], "audit", trigger)
+    return feed.start_feed(*_as_landed(warehouse, data_dir), warehouse, [feed.audit_messages], "audit", trigger)
 
 
 def close_days(warehouse: Warehouse, data_dir: str, trigger: Trigger) -> StreamingQuery:
     """Publish each day's summary once, at 06:00 UTC the next morning."""
-    return start_daily_close(*_with_cities(warehouse, data_dir), warehouse, trigger)
+    return start_daily_close(*_as_landed(warehouse, data_dir), warehouse, trigger)
 
 
 def watch_lateness(warehouse: Warehouse, data_dir: str, trigger: Trigger) -> StreamingQuery:
     """Keep statistics of how late live messages arrive."""
-    return start_lateness(*_with_cities(warehouse, data_dir), warehouse, trigger)
+    return start_lateness(*_in_any_order(warehouse, data_dir), warehouse, trigger)
 
 
 def watch_silences(warehouse: Warehouse, data_dir: str, trigger: Trigger) -> StreamingQuery:
     """List the cities whose feed has been silent for too long."""
-    return start_silence_watch(*_with_cities(warehouse, data_dir), warehouse, trigger)
+    return start_silence_watch(*_as_landed(warehouse, data_dir), warehouse, trigger)
 
 
 STREAMING_JOBS = {
@@ -74,5 +74,11 @@ STREAMING_JOBS = {
 }
 
 
-def _with_cities(warehouse: Warehouse, data_dir: str, table: str = "reading_feed") -> tuple[DataFrame, DataFrame]:
-    return stream_input(warehouse.spark, data_dir, table, keep_order=True), read_cities(warehouse.spark, data_dir)
+def _in_any_order(warehouse: Warehouse, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The feed in batches of bounded size, and the cities."""
+    return stream_input(warehouse.spark, data_dir, "reading_feed"), read_cities(warehouse.spark, data_dir)
+
+
+def _as_landed(warehouse: Warehouse, data_dir: str, table: str = "reading_feed") -> tuple[DataFrame, DataFrame]:
+    """A table in batches of everything that has landed, so that no row overtakes an earlier one, and the cities."""
+    return stream_input(warehouse.spark, data_dir, table, batch_bytes=None), read_cities(warehouse.spark, data_dir)

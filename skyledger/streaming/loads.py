@@ -35,7 +35,7 @@ def start_daily_summary(
 
     def update(batch: DataFrame, load_id: str) -> None:
         warehouse[RAW].append_once(batch, load_id)
-        with touched_days(warehouse[RAW].read_load(load_id)) as days:
+        with touched_days(batch) as days:
             refresh_marts(warehouse, days)
 
     if warehouse[RAW].exists() and not warehouse[DAILY].exists():

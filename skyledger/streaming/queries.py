@@ -16,23 +16,23 @@ from skyledger.marts.staging import stage
 from skyledger.operators.combine import never_broadcast, union_all
 from skyledger.operators.versions import merge_versions
 from skyledger.schemas import HOUR_KEY, PLACE, RAW_READINGS, READING_VALUES
-from skyledger.sources.inputs import adopt_stores, read_cities, read_raw
-from skyledger.sources.stores import AUDIT, RAW, WAS_LOADED
+from skyledger.sources.inputs import read_audit, read_cities, read_raw
+from skyledger.sources.stores import AUDIT, RAW, WAS_LOADED, import_audit
 from skyledger.sources.tables import Layout, Warehouse
 from skyledger.streaming import alerts, feed, monitoring
 from skyledger.streaming.daily_close import CLOSED_DAYS, start_daily_close
 from skyledger.streaming.loads import start_daily_summary, start_response_ingest
-from skyledger.streaming.runner import replay_in_order, stream_input
+from skyledger.streaming.runner import BATCH_BYTES, replay_in_order, stream_input
 
 
-def stream_response_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_response_ingest(spark: SparkSession, data_dir: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Run ingestion on responses as they land, starting from empty stores.
 
     Returns one row per city and hour with its first and its current version.
     """
     warehouse = Warehouse.in_scratch(spark)
     start = partial(start_response_ingest, cities=read_cities(spark, data_dir), warehouse=warehouse)
-    replay_in_order(spark, data_dir, "api_responses", "fetched_at", start)
+    replay_in_order(spark, data_dir, "api_responses", start, batch_bytes)
 
     audit, raw = _final(warehouse, AUDIT).alias("audit"), merge_versions(_final(warehouse, RAW)).alias("raw")
     both_ends = named(
@@ -45,108 +45,109 @@ def stream_response_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw.join(never_broadcast(audit), list(HOUR_KEY)).select(*HOUR_KEY, *both_ends)
 
 
-def stream_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_summary(spark: SparkSession, data_dir: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Maintain the daily mart from a stream of raw versions, however late a correction comes.
 
     Returns the mart, which equals a rebuild.
     """
     warehouse = Warehouse.in_scratch(spark)
-    start_daily_summary(stream_input(spark, data_dir, "raw_weather"), warehouse).awaitTermination()
+    start_daily_summary(stream_input(spark, data_dir, "raw_weather", batch_bytes), warehouse).awaitTermination()
     return _final(warehouse, DAILY)
 
 
-def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_feed_ingest(spark: SparkSession, data_dir: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Take in the live feed: good messages become readings and the others are quarantined.
 
     Returns every message with its status.
     """
     warehouse = Warehouse.in_scratch(spark)
-    _run_feed(warehouse, data_dir, feed.store_readings, feed.quarantine_messages)
+    _run_feed(warehouse, data_dir, batch_bytes, feed.store_readings, feed.quarantine_messages)
     accepted = _final(warehouse, feed.FEED_READINGS).withColumnRenamed("ingested_at", "received_at")
     rejected = _final(warehouse, feed.FEED_QUARANTINE).withColumnRenamed("reason", "status")
     return union_all([rejected.drop("payload"), accepted.selectExpr("*", "'accepted' AS status")])
 
 
-def stream_feed_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_feed_latest(spark: SparkSession, data_dir: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Keep a table with the newest reading of every hour, from staging plus the live feed.
 
     Returns the table; ``from_feed`` marks the hours that a message has won.
     """
     warehouse = Warehouse.in_scratch(spark)
     feed.seed_current(warehouse, stage(read_raw(spark, data_dir)))
-    _run_feed(warehouse, data_dir, feed.upsert_current)
+    _run_feed(warehouse, data_dir, batch_bytes, feed.upsert_current)
     return _final(warehouse, feed.CURRENT_READINGS).selectExpr(
         *PLACE, "recorded_at", *READING_VALUES, "ingested_at", "message_id IS NOT NULL AS from_feed"
     )
 
 
-def stream_feed_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_feed_audit(spark: SparkSession, data_dir: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Extend the audit trail from the live feed; only the first message for a new hour gets in.
 
     Returns the rows that it gained.
     """
     warehouse, cities = Warehouse.in_scratch(spark), read_cities(spark, data_dir)
-    adopt_stores(warehouse, data_dir, AUDIT)
+    import_audit(warehouse, read_audit(spark, data_dir))
     start = partial(feed.start_feed, cities=cities, warehouse=warehouse, steps=[feed.audit_messages])
-    replay_in_order(spark, data_dir, "reading_feed", "received_at", start)
+    replay_in_order(spark, data_dir, "reading_feed", start, batch_bytes)
     return warehouse[AUDIT].scan().where(WAS_LOADED).selectExpr("source_id AS message_id", *RAW_READINGS.names)
 
 
-def stream_daily_close(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_close(spark: SparkSession, data_dir: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Issue final daily figures at 06:00 UTC, for consumers that cannot take corrections.
 
     Returns the closed days. Messages that miss their day's closing go to a table of their own.
     """
     warehouse = Warehouse.in_scratch(spark)
     start = partial(start_daily_close, cities=read_cities(spark, data_dir), warehouse=warehouse)
-    replay_in_order(spark, data_dir, "reading_feed", "received_at", start)
+    replay_in_order(spark, data_dir, "reading_feed", start, batch_bytes)
     return _final(warehouse, CLOSED_DAYS)
 
 
-def stream_extreme_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_extreme_alerts(spark: SparkSession, data_dir: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Warn of extreme days from the live feed without waiting for the day to end.
 
     Returns the alerts that still stand after all corrections.
     """
     warehouse = Warehouse.in_scratch(spark)
-    _run_feed(warehouse, data_dir, feed.store_readings, alerts.update_extreme_alerts)
+    _run_feed(warehouse, data_dir, batch_bytes, feed.store_readings, alerts.update_extreme_alerts)
     return _final(warehouse, alerts.EXTREME_ALERTS)
 
 
-def stream_rolling_rain_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_rolling_rain_alerts(spark: SparkSession, data_dir: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Warn from the live feed when any 24 hours, not just a calendar day, bring heavy rain.
 
     Returns one row per city and window that still passes the threshold after all corrections.
     """
     warehouse = Warehouse.in_scratch(spark)
-    _run_feed(warehouse, data_dir, feed.store_readings, alerts.update_rain_alerts)
+    _run_feed(warehouse, data_dir, batch_bytes, feed.store_readings, alerts.update_rain_alerts)
     return _final(warehouse, alerts.RAIN_ALERTS).drop("record_date")
 
 
-def stream_feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_feed_lateness(spark: SparkSession, data_dir: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """How promptly the live feed delivers.
 
     One row per country and hour of observation, with the messages' delays.
     """
     warehouse, cities = Warehouse.in_scratch(spark), read_cities(spark, data_dir)
-    monitoring.start_lateness(stream_input(spark, data_dir, "reading_feed"), cities, warehouse).awaitTermination()
+    messages = stream_input(spark, data_dir, "reading_feed", batch_bytes)
+    monitoring.start_lateness(messages, cities, warehouse).awaitTermination()
     return _final(warehouse, monitoring.LATENESS)
 
 
-def stream_feed_silences(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_feed_silences(spark: SparkSession, data_dir: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Notice senders that have gone quiet for over 25 hours, without waiting for them to return.
 
     One row per silence; ``resumed_at`` is null while it lasts.
     """
     warehouse = Warehouse.in_scratch(spark)
     start = partial(monitoring.start_silence_watch, cities=read_cities(spark, data_dir), warehouse=warehouse)
-    replay_in_order(spark, data_dir, "reading_feed", "received_at", start)
+    replay_in_order(spark, data_dir, "reading_feed", start, batch_bytes)
     return _final(warehouse, monitoring.SILENCES)
 
 
-def _run_feed(warehouse: Warehouse, data_dir: str, *steps: feed.Step) -> None:
+def _run_feed(warehouse: Warehouse, data_dir: str, batch_bytes: int, *steps: feed.Step) -> None:
     spark = warehouse.spark
-    messages, cities = stream_input(spark, data_dir, "reading_feed"), read_cities(spark, data_dir)
+    messages, cities = stream_input(spark, data_dir, "reading_feed", batch_bytes), read_cities(spark, data_dir)
     feed.start_feed(messages, cities, warehouse, steps).awaitTermination()
 
 

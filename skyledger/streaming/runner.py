@@ -4,16 +4,14 @@ Spark's checkpoint repeats the last micro-batch after a stop, with the same rows
 job here writes so that such a repeat completes what is missing and doubles nothing.
 """
 
-import math
 import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from skyledger.functions.expressions import literal
-from skyledger.functions.times import epoch_micros
 from skyledger.session import expected_cores, scratch_path
 from skyledger.sources.files import Folder
 from skyledger.sources.inputs import INPUT_SCHEMAS, input_path, read_input
@@ -24,23 +22,25 @@ Trigger = Mapping[str, object]
 # Work through what has arrived, then stop. For a job that keeps running, pass {"processingTime": "1 minute"}.
 UNTIL_CAUGHT_UP: Trigger = {"availableNow": True}
 
-MAX_BYTES_PER_BATCH = 64 * 2**30
-BATCHES_PER_COMBINED_LOAD = 60
+BATCH_BYTES = 64 * 2**30
+BATCHES_PER_REPACK = 60
+
+_ARRIVAL_ORDER = {"api_responses": ("fetched_at", "response_id"), "reading_feed": ("received_at", "message_id")}
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _changing_partitions = threading.Lock()
 
 
-def stream_input(spark: SparkSession, data_dir: str, table: str, keep_order: bool = False) -> DataFrame:
-    """An input table as a stream of its files, with its fixed schema.
+def stream_input(spark: SparkSession, data_dir: str, table: str, batch_bytes: int | None = BATCH_BYTES) -> DataFrame:
+    """An input table as a stream of its files, with its fixed schema. A backlog is cut into ``batch_bytes``.
 
-    A backlog is cut into batches of bounded size. Files that land together have no order among themselves,
-    so with ``keep_order`` a batch takes everything that has landed instead.
+    Files that land together have no order among themselves, so a job that depends on the order of arrival passes
+    None and takes everything that has landed.
     """
     # Partition folders, if the table has any, are read through without becoming columns.
     reader = spark.readStream.schema(INPUT_SCHEMAS[table]).option("recursiveFileLookup", True)
-    if not keep_order:
-        reader = reader.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
+    if batch_bytes:
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
     # The file source takes a plain path for a folder; as a glob, the path may also be a single file.
     return reader.parquet(input_path(data_dir, f"{{{table}}}"))
 
@@ -56,15 +56,14 @@ def start_job(
 ) -> StreamingQuery:
     """Call ``handle_batch(rows, load_id)`` for each micro-batch, resuming from the job's checkpoint.
 
-    Every batch adds folders to the tables that the job ``appends_to``, and each slows their readers down. So
-    now and then the loads of earlier batches, which the checkpoint has committed, are combined into one.
+    Every batch adds files to the tables that the job ``appends_to``, and each slows their readers down. So now and
+    then the partitions with many small files are repacked.
     """
 
     def run_batch(rows: DataFrame, number: int) -> None:
-        if number and number % BATCHES_PER_COMBINED_LOAD == 0:
-            committed = {f"{name}-{earlier}" for earlier in range(number - BATCHES_PER_COMBINED_LOAD, number)}
+        if number and number % BATCHES_PER_REPACK == 0:
             for layout in appends_to:
-                warehouse[layout].combine_loads(committed, into=f"{name}-before-{number}")
+                warehouse[layout].repack_small_files()
         handle_batch(rows, f"{name}-{number}")
 
     return (
@@ -93,25 +92,25 @@ def state_store_per_core(spark: SparkSession) -> Iterator[None]:
 
 
 def replay_in_order(
-    spark: SparkSession, data_dir: str, table: str, arrival: str, start: Callable[[DataFrame], StreamingQuery]
+    spark: SparkSession,
+    data_dir: str,
+    table: str,
+    start: Callable[[DataFrame], StreamingQuery],
+    batch_bytes: int = BATCH_BYTES,
 ) -> None:
-    """Feed an archived table, whose rows lie in any order, to a job that depends on the order of ``arrival``.
+    """Feed an archived table, whose rows lie in any order, to a job that depends on the order of arrival.
 
-    The jobs order the rows of a batch themselves, so an archive that fits one batch is streamed as it lies.
-    A larger one is cut once into consecutive spans of time, which are landed one by one; after each, the job
-    is resumed with ``start`` and runs until it has caught up.
+    The archive is sorted once into files of even size, which also splits a burst. They are landed ``batch_bytes`` at
+    a time; after each batch, the job is resumed with ``start`` and runs until it has caught up.
     """
-    spans = math.ceil(Folder(spark, input_path(data_dir, table)).size() / MAX_BYTES_PER_BATCH)
-    if spans <= 1:
-        start(stream_input(spark, data_dir, table, keep_order=True)).awaitTermination()
-        return
-
-    archive, arrived = read_input(spark, data_dir, table), epoch_micros(arrival)
-    first, last = map(literal, archive.selectExpr(f"min({arrived})", f"max({arrived})").first())
-    spanned = archive.selectExpr("*", f"({arrived} - {first}) div (({last} - {first}) div {spans} + 1) AS span")
-    landing = Folder(spark, scratch_path(spark, "landing"))
-    spanned.write.partitionBy("span").parquet(f"{landing.path}/waiting")
-    for span in range(spans):
-        if landing.matching(f"waiting/span={span}"):
-            landing.move(f"waiting/span={span}", input_path(f"landed/{span}", table))
-            start(stream_input(spark, f"{landing.path}/landed/*", table, keep_order=True)).awaitTermination()
+    _, size = Folder(spark, input_path(data_dir, table)).usage()
+    batches, files_per_batch = 1 + size // batch_bytes, expected_cores(spark)
+    archive, landing = read_input(spark, data_dir, table), Folder(spark, scratch_path(spark, "landing"))
+    in_order = archive.repartitionByRange(batches * files_per_batch, *_ARRIVAL_ORDER[table])
+    in_order.write.parquet(f"{landing.path}/waiting")
+
+    files = sorted(landing.matching("waiting/part-*"), key=lambda name: int(name.split("-")[1]))
+    for batch in batched(files, files_per_batch):
+        for name in batch:
+            landing.move(name, name.replace("waiting", f"{table}.parquet"))
+        start(stream_input(spark, landing.path, table, batch_bytes=None)).awaitTermination()

@@ -107,7 +107,7 @@ def data_files(folder: str) -> set[Path]:
 
 
 def assert_files_ordered(table: Table) -> None:
-    paths, order = data_files(table.folder.path), table.layout.order_by
+    paths, order = data_files(table.path), table.layout.order_by
     assert paths
     for path in paths:
         keys = pq.ParquetFile(path).read(list(order))
@@ -120,11 +120,11 @@ def plan_of(rows: DataFrame) -> str:
     return text.getvalue()
 
 
-def run_queries(spark: SparkSession, cases: Iterable[tuple[str, str]]) -> dict[tuple[str, str], Future]:
+def run_queries(spark: SparkSession, cases: Iterable[tuple[str, str]], **parameters) -> dict[tuple[str, str], Future]:
     """Run queries, each given by name and data folder, side by side: a small one keeps only one core busy."""
 
     def run(name: str, data_dir: str) -> pa.Table:
-        return QUERIES[name](spark, data_dir).toArrow()
+        return QUERIES[name](spark, data_dir, **parameters).toArrow()
 
     with ThreadPoolExecutor(min(spark.sparkContext.defaultParallelism, 6)) as pool:
         return {case: pool.submit(run, *case) for case in cases}

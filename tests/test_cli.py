@@ -15,7 +15,20 @@ from skyledger.marts.profile import PROFILE
 from skyledger.sources.inputs import read_cities, read_responses
 from skyledger.sources.stores import AUDIT, AUDIT_DECIMALS, RAW, SET_ASIDE
 from skyledger.streaming.feed import CURRENT_READINGS
-from tests.support import CITIES, at, bag, frame, land, message, payload, response, values, version, write_inputs
+from tests.support import (
+    CITIES,
+    at,
+    bag,
+    data_files,
+    frame,
+    land,
+    message,
+    payload,
+    response,
+    values,
+    version,
+    write_inputs,
+)
 
 
 @pytest.fixture
@@ -67,11 +80,10 @@ def test_a_first_run_without_good_responses_then_one_more_for_a_late_one(warehou
     assert set(pq.read_table(tmp_path / "failed")["model"].to_pylist()) == {DAILY.name, PROFILE.name, "weekly_trends"}
 
 
-@pytest.mark.parametrize("start", ["--import-from", "--adopt"])
-def test_repair_and_compaction_can_be_repeated(warehouse, inputs, command, capsys, start):
+def test_repair_and_compaction_can_be_repeated(warehouse, inputs, command):
     lost = {**version("2025-01-02", None), **dict.fromkeys(AUDIT_DECIMALS, Decimal(7)), "id": 1}
     stored = [version("2025-01-01", "2025-01-02", temperature_c=1.0), version("2025-01-01"), version(None)]
-    command("setup", start, write_inputs(inputs, audit_weather=[lost], raw_weather=stored))
+    command("setup", "--import-from", write_inputs(inputs, audit_weather=[lost], raw_weather=stored))
 
     for _ in range(2):
         command("repair")
@@ -82,11 +94,30 @@ def test_repair_and_compaction_can_be_repeated(warehouse, inputs, command, capsy
         ]
         assert values(warehouse[SET_ASIDE].read(), "reason") == ["missing_key"]
 
-    capsys.readouterr()
-    command("superseded")
-    listed = capsys.readouterr().out
-    assert ("raw_weather/load_id=import/" in listed) == (start == "--import-from")
-    assert str(inputs) not in listed
+
+@pytest.mark.parametrize("maintenance", [("repack", RAW.name), ("compact",)])
+def test_a_rerun_after_maintenance_adds_only_the_late_readings(warehouse, inputs, command, maintenance):
+    write_inputs(inputs, cities=CITIES, api_responses=[response(1, payload(["2025-02-28T08:00", "2025-03-01T08:00"]))])
+    command("ingest")
+    command(*maintenance)
+    land(inputs, "api_responses", [response(2, None, http_status=500), response(3, payload(["2025-03-01T09:00"]))])
+
+    command("ingest")
+
+    assert [time.hour for time in values(warehouse[RAW].read(), "recorded_at")] == [8, 8, 9]
+
+
+def test_a_run_takes_whatever_has_landed_on_any_date_and_plain_sql_reads_the_result(spark, inputs, command):
+    before_midnight = response(1, payload(["2024-05-01T08:00"]), "2025-03-07 23:59")
+    after_midnight = response(2, payload(["2024-06-01T08:00"]), "2025-03-08 00:01", city="Brem")
+    write_inputs(inputs, cities=CITIES, api_responses=[before_midnight])
+    assert command("run") == command("publish", "--prefix", "made_up") == 0
+    land(inputs, "api_responses", [after_midnight])
+
+    assert command("run", "--incremental") == command("run") == command("publish", "--prefix", "made_up") == 0
+
+    for name in ("made_up_staging.staged_readings", "made_up_marts.daily_summary", "made_up_marts.city_profile"):
+        assert values(spark.newSession().sql(f"SELECT city FROM {name}"), "city") == ["Alba", "Brem"]
 
 
 def test_a_repeated_backfill_loads_only_its_range_and_changes_nothing(warehouse, inputs, command):
@@ -129,7 +160,7 @@ def test_a_fetch_can_ask_for_just_the_failed_cities_or_the_gaps(spark, warehouse
     ]
 
 
-def test_repacking_a_month_keeps_its_rows_in_fewer_folders(spark, warehouse, command):
+def test_repacking_a_month_keeps_its_rows_in_fewer_files(spark, warehouse, command):
     table = warehouse[RAW]
     for load_id in ("first", "second"):
         table.append(frame(spark, "raw_weather", [version("2025-01-31"), version("2025-02-01")]), load_id)
@@ -138,7 +169,7 @@ def test_repacking_a_month_keeps_its_rows_in_fewer_folders(spark, warehouse, com
     command("repack", RAW.name, "--month", "2025-01")
 
     assert bag(table.read()) == before
-    assert len(table.current_folders()) == 3
+    assert len(data_files(table.path)) == 3
 
 
 def test_a_query_takes_its_parameters(inputs, command, tmp_path):

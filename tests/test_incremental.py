@@ -1,17 +1,36 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import DataFrame
 
 from skyledger.marts.catalog import MARTS
-from skyledger.marts.daily import DAILY
+from skyledger.marts.daily import DAILY, daily_from_raw
 from skyledger.marts.weekly import WEEKLY
 from skyledger.operators import days as day_operators
 from skyledger.operators.days import touched_days
-from skyledger.plans import rebuild
+from skyledger.plans import incremental, rebuild
 from skyledger.plans.incremental import refresh_marts
 from skyledger.plans.rebuild import transform
 from skyledger.sources.stores import RAW, import_raw
-from tests.support import assert_same_rows, at, by_definition, frame, plan_of, series, values, version, write_inputs
+from tests.support import (
+    assert_same_rows,
+    at,
+    bag,
+    by_definition,
+    frame,
+    plan_of,
+    series,
+    values,
+    version,
+    write_inputs,
+)
+
+
+def rows_scanned(collected: DataFrame) -> int:
+    """How many rows the scans of a collected DataFrame took from their files, not counting what it broadcast."""
+    leaves = collected._jdf.queryExecution().executedPlan().executedPlan().plan().collectLeaves()
+    scans = [leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName().startswith("Scan parquet")]
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
 
 
 def test_a_load_applied_twice_equals_a_rebuild_and_leaves_unaffected_months_alone(spark, warehouse, tmp_path):
@@ -27,17 +46,36 @@ def test_a_load_applied_twice_equals_a_rebuild_and_leaves_unaffected_months_alon
     import_raw(warehouse, frame(spark, "raw_weather", history))
     transform(warehouse)
     unaffected = {DAILY: [date(2024, 1, 1), date(2024, 3, 1)], WEEKLY: [date(2024, 1, 1), date(2024, 6, 1)]}
-    folders = {mart: warehouse[mart].current_folders(months) for mart, months in unaffected.items()}
+    files = {mart: set(warehouse[mart].read(months).inputFiles()) for mart, months in unaffected.items()}
 
-    with touched_days(warehouse[RAW].append(frame(spark, "raw_weather", load), "late")) as days:
+    warehouse[RAW].append(frame(spark, "raw_weather", load), "late")
+    with touched_days(warehouse[RAW].read_loads("late")) as days:
         refresh_marts(warehouse, days)
         refresh_marts(warehouse, days)
 
     everything = write_inputs(tmp_path / "everything", raw_weather=history + load)
     for mart in MARTS:
         assert_same_rows(warehouse[mart].read().toArrow(), by_definition(mart.name, everything))
-    assert all(len(kept) == 2 for kept in folders.values())
-    assert {mart: warehouse[mart].current_folders(months) for mart, months in unaffected.items()} == folders
+    assert all(len(kept) == 2 for kept in files.values())
+    assert {mart: set(warehouse[mart].read(months).inputFiles()) for mart, months in unaffected.items()} == files
+
+
+def test_a_refresh_reads_a_sliver_of_a_long_history_and_summarises_only_touched_days(spark, warehouse, monkeypatch):
+    a_year = series("2024-03-01", 6, weather_code=[0] * 1460)
+    for city in "ABCDE":
+        warehouse[RAW].append(frame(spark, "raw_weather", [{**row, "city": city} for row in a_year]), f"all-of-{city}")
+    transform(warehouse)
+    touched = [("C", date(2024, 6, 10)), *[(city, date(2025, 2, 28)) for city in "ABCDE"]]
+    load = [version(day, "2025-03-01", city=city, temperature_c=41.0) for city, day in touched]
+    warehouse[RAW].append(frame(spark, "raw_weather", load), "today")
+    summarised = []
+    monkeypatch.setattr(incremental, "daily_from_raw", lambda raw: summarised.append(raw) or daily_from_raw(raw))
+
+    transform(warehouse, incremental=True)
+
+    assert bag(warehouse[DAILY].read()) == bag(daily_from_raw(warehouse[RAW].read()))
+    assert {(row.city, row.recorded_at.date()) for row in summarised[0].collect()} == set(touched)
+    assert 0 < rows_scanned(summarised[0]) < 0.1 * 5 * len(a_year)
 
 
 def test_an_incremental_build_covers_all_loads_since_the_last_one_or_else_rebuilds(spark, warehouse, monkeypatch):

@@ -75,7 +75,7 @@ def assert_spread(rows: DataFrame, size_column: str, size: int) -> None:
 
 
 def test_one_giant_rain_system_is_split_between_tasks(without_broadcast):
-    place = ("string(id) AS city", "'North' AS country", "1D AS lat", "30D AS lon")
+    place = ("string(id) AS city", "'North' AS country", "if(id = 0, 2D, 1D) AS lat", "30D AS lon")
     cities = without_broadcast.range(9000).selectExpr(*place)
     daily = cities.selectExpr("city", "country", "DATE '2025-01-01' AS record_date", "30D AS total_precipitation_mm")
     assert_spread(rain_systems(daily, cities), "system_size", 9000)

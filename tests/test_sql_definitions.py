@@ -33,5 +33,7 @@ def test_query_equals_its_definition(results, request, name, tables):
     rows = results[name, data_dir].result()
     if has_sql(name):
         assert_same_rows(rows, by_definition(name, data_dir))
+    elif name == "catalog_publish":
+        assert set(rows["row_count"].to_pylist()) == {0}
     else:
         assert rows.num_rows == 0

@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from skyledger.sources import cities as city_lookup
+from skyledger.sources import tables
 from skyledger.sources.inputs import input_path
 from skyledger.sources.stores import AUDIT, RAW
 from skyledger.sources.tables import LOAD_ID
@@ -60,9 +61,7 @@ def results_in_two_batches(spark, split_dir):
     results = {}
     for table, names in QUERIES_BY_SOURCE.items():
         size = sum(path.stat().st_size for path in data_files(input_path(split_dir, table)))
-        with pytest.MonkeyPatch.context() as patch:
-            patch.setattr(runner, "MAX_BYTES_PER_BATCH", size - 1)
-            results |= run_queries(spark, [(name, split_dir) for name in names])
+        results |= run_queries(spark, [(name, split_dir) for name in names], batch_bytes=size - 1)
     return results
 
 
@@ -105,8 +104,9 @@ def test_a_batch_that_is_repeated_after_a_crash_doubles_nothing(warehouse, citie
     assert values(warehouse[AUDIT].read(), "source_id") == [1]
 
 
-def test_earlier_batches_are_combined_once_even_if_the_next_one_crashes(warehouse, cities, deliver, monkeypatch):
-    monkeypatch.setattr(runner, "BATCHES_PER_COMBINED_LOAD", 2)
+def test_earlier_batches_are_repacked_once_even_if_the_next_one_crashes(warehouse, cities, deliver, monkeypatch):
+    monkeypatch.setattr(runner, "BATCHES_PER_REPACK", 2)
+    monkeypatch.setattr(tables, "MANY_FILES", 2)
     crashes = ["feed-2"]
 
     def crash_once(_warehouse, _checked, load_id):
@@ -124,7 +124,8 @@ def test_earlier_batches_are_combined_once_even_if_the_next_one_crashes(warehous
     deliver(job)
 
     stored = values(warehouse[feed.FEED_READINGS].scan(), "message_id", LOAD_ID)
-    assert stored == [(1, "feed-before-2"), (2, "feed-before-2"), (3, "feed-2")]
+    assert stored == [(1, "feed-0"), (2, "feed-1"), (3, "feed-2")]
+    assert len(data_files(warehouse[feed.FEED_READINGS].path)) == 1
 
 
 def test_stateful_streams_give_the_same_rows_when_the_cities_are_too_many_to_broadcast(spark, odd_dir, monkeypatch):
@@ -138,12 +139,16 @@ def test_an_upsert_rewrites_only_the_dates_that_it_touches(spark, warehouse, del
     history = [version("2025-01-05"), version("2025-02-05"), version("2025-02-06")]
     warehouse[RAW].append(frame(spark, "raw_weather", history), "history")
     current, untouched = warehouse[feed.CURRENT_READINGS], [date(2025, 1, 5), date(2025, 2, 5)]
+
+    def files_of(dates: list[date]) -> list[str]:
+        return values(current.read(dates).selectExpr("input_file_name() AS file"), "file")
+
     deliver(jobs.keep_current, message(1, "2025-02-06T00:00", "2025-03-01"))
-    folders = current.current_folders(untouched)
+    files = files_of(untouched)
 
     deliver(jobs.keep_current, message(2, "2025-02-06T00:00", "2025-03-02"))
 
-    assert current.current_folders(untouched) == folders
+    assert files_of(untouched) == files
     assert values(current.read(), "message_id") == [None, None, 2]
 
 
@@ -168,10 +173,10 @@ def test_a_day_closes_at_six_for_good_and_leaves_no_state(warehouse, deliver):
     query = deliver(jobs.close_days, message(3, "2025-03-01T10:00", "2025-03-02 06:00", temperature_c=99))
     assert values(warehouse[CLOSED_DAYS].read(), "record_date", "avg_temp_c") == [(date(2025, 3, 1), 25.0)]
     assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 0
-    published = warehouse[CLOSED_DAYS].current_folders()
+    published = data_files(warehouse[CLOSED_DAYS].path)
 
     deliver(jobs.close_days, message(4, "2025-03-01T11:00", "2025-03-02 09:00"))
-    assert warehouse[CLOSED_DAYS].current_folders() == published
+    assert data_files(warehouse[CLOSED_DAYS].path) == published
     assert values(warehouse[LATE_READINGS].read(), "message_id") == [3, 4]
 
 

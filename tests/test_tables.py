@@ -6,12 +6,14 @@ from pathlib import Path
 
 import pytest
 
+from skyledger.marts.catalog import MARTS
+from skyledger.plans.compaction import compact_in_place
+from skyledger.plans.rebuild import transform
 from skyledger.session import scratch_path
 from skyledger.sources.files import Folder
-from skyledger.sources.inputs import adopt_stores, input_path, read_raw
-from skyledger.sources.stores import RAW, import_raw
-from skyledger.sources.tables import MONTH, ConcurrentWriteError, MissingTableError, Warehouse
-from tests.support import assert_files_ordered, bag, data_files, frame, values, version, write_inputs
+from skyledger.sources.stores import RAW, stored_hours
+from skyledger.sources.tables import MONTH, MissingTableError
+from tests.support import assert_files_ordered, bag, data_files, frame, plan_of, series, values, version
 
 JANUARY, FEBRUARY = version("2025-01-31 23:00"), version("2025-02-01 00:00")
 
@@ -59,22 +61,45 @@ def test_a_failed_write_leaves_the_table_as_it_was(table, rows):
     assert values(table.scan(), MONTH) == [202501]
 
 
-def test_replacing_hides_all_older_rows_but_deletes_no_file(table, rows):
+def test_replaced_files_leave_the_table_but_are_not_deleted(spark, warehouse, table, rows):
     table.replace(rows(JANUARY))
-    earlier, folders, files = table.read(), table.current_folders(), data_files(table.folder.path)
+    (old_file,) = data_files(table.path)
 
     table.replace(rows(FEBRUARY))
 
-    assert values(table.scan(), MONTH) == [202502]
-    assert table.superseded_folders() == folders
-    assert files < data_files(table.folder.path)
-    assert values(earlier, "recorded_at") == [JANUARY["recorded_at"]]
+    assert values(spark.read.parquet(table.path), MONTH) == [202502]
+    assert [path.name for path in data_files(f"{warehouse.root}/_replaced")] == [old_file.name]
+
+
+def test_after_two_rebuilds_a_plain_read_of_each_mart_gives_its_rows_once(spark, warehouse, rows):
+    for _ in range(2):
+        transform(warehouse, rows({**JANUARY, "temperature_c": 40.0}))
+    assert [spark.read.parquet(warehouse[mart].path).count() for mart in MARTS] == [1, 1, 1, 1]
+
+
+@pytest.mark.parametrize("renames", range(4))
+def test_a_stop_between_the_renames_of_a_replacement_loses_no_month(warehouse, table, rows, monkeypatch, renames):
+    table.append(rows(JANUARY, JANUARY, FEBRUARY, FEBRUARY), "first")
+    moves = [Folder.move] * renames
+
+    with monkeypatch.context() as patch, pytest.raises(IndexError):
+        patch.setattr(Folder, "move", lambda *arguments: moves.pop()(*arguments))
+        compact_in_place(warehouse, [date(2025, 1, 1), date(2025, 2, 1)])
+
+    assert bag(warehouse[RAW].read()) == bag(rows(JANUARY, FEBRUARY))
+
+
+def test_rows_outside_the_dates_to_replace_are_refused(table, rows):
+    table.replace(rows(JANUARY, FEBRUARY))
+    with pytest.raises(ValueError, match="outside the dates"):
+        table.replace(rows(JANUARY), [date(2025, 2, 1)])
+    assert bag(table.read()) == bag(rows(JANUARY, FEBRUARY))
 
 
 def test_a_merge_updates_and_removes_rows_in_scope_and_leaves_other_months_alone(table, rows):
     brem, cora = {**FEBRUARY, "city": "Brem"}, {**FEBRUARY, "city": "Cora"}
     table.replace(rows(JANUARY, FEBRUARY, brem, cora))
-    january = table.current_folders([date(2025, 1, 1)])
+    january = table.read([date(2025, 1, 1)]).inputFiles()
 
     table.merge(rows({**FEBRUARY, "weather_code": 95}), rows(FEBRUARY, brem).select("city"), [date(2025, 2, 1)])
 
@@ -83,90 +108,36 @@ def test_a_merge_updates_and_removes_rows_in_scope_and_leaves_other_months_alone
         (202502, "Alba", 95),
         (202502, "Cora", 0),
     ]
-    assert table.current_folders([date(2025, 1, 1)]) == january
+    assert table.read([date(2025, 1, 1)]).inputFiles() == january
 
 
-def test_adopted_files_are_read_where_they_lie_and_only_once(spark, warehouse, table, rows, tmp_path):
-    history = [JANUARY, FEBRUARY, FEBRUARY, version(None)]
-    data_dir = write_inputs(tmp_path / "old history", raw_weather=history)
-    for _ in range(2):
-        adopt_stores(warehouse, data_dir, RAW)
-    import_raw(warehouse, read_raw(spark, data_dir))
-    assert data_files(warehouse.root) == set()
+def test_the_number_of_files_follows_the_data_and_not_the_tasks(warehouse, table, rows):
+    table.append(rows(*series("2025-01-25", weather_code=[0] * 400)).repartition(16), "first")
+    assert len(data_files(table.path)) == 2
+    compact_in_place(warehouse)
+    assert len(data_files(table.path)) == 2
 
-    table.append(rows(JANUARY), "new")
 
-    assert bag(table.read()) == bag(rows(*history, JANUARY))
-    assert values(table.scan([date(2025, 1, 9)]), "load_id", MONTH) == [("import", 202501), ("new", 202501)]
+def test_looking_up_stored_hours_opens_one_month_and_pushes_the_times_into_the_scan(table, rows):
+    table.append(rows(JANUARY, FEBRUARY, version("2025-02-02")), "first")
+    hours = stored_hours(table, [date(2025, 2, 1)])
+    assert values(hours, "recorded_at") == [FEBRUARY["recorded_at"]]
+    assert len(hours.inputFiles()) == 1
+    assert "GreaterThanOrEqual(recorded_at" in plan_of(hours).partition("PushedFilters")[2]
     assert table.read([]).collect() == []
 
 
-def test_rewriting_one_month_of_adopted_files_keeps_the_others_and_the_files(warehouse, table, rows, tmp_path):
-    data_dir = write_inputs(tmp_path / "history", raw_weather=[JANUARY, FEBRUARY, version(None)])
-    contents = {path: path.read_bytes() for path in data_files(data_dir) if path.is_file()}
-    adopt_stores(warehouse, data_dir, RAW)
-
-    table.replace(rows(version("2025-02-09")), [date(2025, 2, 1)])
-
-    assert bag(table.read()) == bag(rows(JANUARY, version("2025-02-09"), version(None)))
-    assert len(table.current_folders([date(2025, 1, 1)])) == 1
-    assert table.superseded_folders() == []
-    assert {path: path.read_bytes() for path in contents} == contents
-
-
-def test_of_an_adopted_warehouse_only_the_wanted_months_are_opened(spark, warehouse, table, rows):
-    table.append(rows(JANUARY, FEBRUARY), "first")
-    trial = Warehouse.in_scratch(spark)
-    adopt_stores(trial, warehouse.root, RAW)
-
-    trial[RAW].replace(rows(), [date(2025, 2, 1)])
-
-    assert trial[RAW].read().inputFiles() == table.read([date(2025, 1, 1)]).inputFiles()
-    assert bag(table.read()) == bag(rows(JANUARY, FEBRUARY))
-
-
-def test_adopted_files_keep_a_column_that_only_their_folders_name(spark, warehouse, table, rows, tmp_path):
-    history = [JANUARY, {**FEBRUARY, "country": "South"}]
-    rows(*history).write.partitionBy("country").parquet(input_path(str(tmp_path), RAW.name))
-    adopt_stores(warehouse, str(tmp_path), RAW)
-    table.append(rows(FEBRUARY), "new")
-    trial = Warehouse.in_scratch(spark)
-    adopt_stores(trial, warehouse.root, RAW)
-    assert bag(trial[RAW].read()) == bag(table.read()) == bag(rows(*history, FEBRUARY))
-
-
-def test_adoption_needs_an_empty_table_and_files_that_exist(warehouse, table, rows, tmp_path):
-    with pytest.raises(FileNotFoundError):
-        adopt_stores(warehouse, str(tmp_path / "nowhere"), RAW)
-    table.append(rows(JANUARY), "first")
-    with pytest.raises(ValueError, match="has rows already"):
-        adopt_stores(warehouse, write_inputs(tmp_path / "history", raw_weather=[JANUARY]), RAW)
-
-
 def test_a_whole_month_is_split_by_its_first_rewrite_and_later_ones_touch_single_days(warehouse, rows):
-    table, tenth = warehouse[replace(RAW, by_day=True)], version("2025-02-10")
+    table, tenth = warehouse[replace(RAW, by_day=True, appended=False)], version("2025-02-10")
     table.replace_by_month(rows(JANUARY, FEBRUARY, tenth))
-    assert len(table.current_folders()) == 2
+    assert len(data_files(table.path)) == 2
     assert bag(table.read([date(2025, 2, 10)])) == bag(rows(tenth))
 
-    for code, folders_written in [(1, 2), (2, 1)]:
-        before = table.current_folders()
+    for code, files_written in [(1, 2), (2, 1)]:
+        before = data_files(table.path)
         table.replace(rows({**tenth, "weather_code": code}), [date(2025, 2, 10)])
         assert bag(table.read()) == bag(rows(JANUARY, FEBRUARY, {**tenth, "weather_code": code}))
-        assert len(set(table.current_folders()).difference(before)) == folders_written
-
-
-def test_of_two_overlapping_writes_the_one_that_ends_later_does_not_count(warehouse, table, rows, monkeypatch):
-    write = table._write
-
-    def write_while_another_job_finishes(*arguments):
-        warehouse[RAW].replace(rows(JANUARY))
-        return write(*arguments)
-
-    monkeypatch.setattr(table, "_write", write_while_another_job_finishes)
-    with pytest.raises(ConcurrentWriteError):
-        table.replace(rows(FEBRUARY))
-    assert values(table.scan(), MONTH) == [202501]
+        assert len(data_files(table.path) - before) == files_written
 
 
 def test_a_load_id_cannot_lead_out_of_the_table(table, rows):
