@@ -27,7 +27,8 @@ class BlockMaxIndex:
         self.entries = len(lengths)
         self._stride = self.entries + 1
         closing = np.arange(len(idf)) * self._stride + self.entries
-        self._keys, frequency = np.unique(np.append(terms * self._stride + owners(lengths), closing), return_counts=True)
+        occurrences = terms * self._stride + owners(lengths)
+        self._keys, frequency = np.unique(np.append(occurrences, closing), return_counts=True)
         term, entry = np.divmod(self._keys, self._stride)
         is_open = entry < self.entries
 

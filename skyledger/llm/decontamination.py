@@ -49,10 +49,11 @@ class LeakRule:
 
 def as_completions(items: DataFrame, answer_share: float = 0.25) -> DataFrame:
     """Items that are one ``text`` each, as a ``question`` and the ``answer`` that continues it."""
-    words = items.select("item_id", F.regexp_extract_all(text(), F.lit(WORD), 0).alias("words"))
+    words = items.select("item_id", F.regexp_extract_all(F.coalesce(text(), F.lit("")), F.lit(WORD), 0).alias("words"))
     asked = F.size("words") - F.floor(F.size("words") * answer_share).cast("int")
-    question, answer = F.slice("words", 1, asked), F.slice("words", asked + 1, F.size("words"))
-    return words.select("item_id", F.concat_ws(" ", question).alias("question"), F.concat_ws(" ", answer).alias("answer"))
+    question = F.concat_ws(" ", F.slice("words", 1, asked))
+    answer = F.concat_ws(" ", F.slice("words", asked + 1, F.size("words")))
+    return words.select("item_id", question.alias("question"), answer.alias("answer"))
 
 
 def find_leaks(
@@ -96,7 +97,7 @@ def find_leaks(
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
-    """The rows of ``docs`` that contain no test item. Rows that share an id, or lack one, are judged each on its own."""
+    """The rows of ``docs`` that contain no test item. Each row is judged by its own text, whatever its id."""
     leaked = key_list(find_leaks(docs, items, rule).select("doc_id", "text_hash").distinct(), "leaked-ids")
     same_text = F.xxhash64(docs["text"].cast("string")) == leaked["text_hash"]
     return docs.join(leaked, docs["doc_id"].eqNullSafe(leaked["doc_id"]) & same_text, "left_anti")

@@ -6,7 +6,7 @@ and its sources take one stretch of that sequence each. The place of a document
 the ends of the stretches are known, choosing is an expression on each row: no text is shuffled, and reruns agree.
 """
 
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
@@ -96,7 +96,8 @@ def plan_mix(sized: DataFrame, weights: Weights, share: float = 1.0, max_repeats
         source_sizes.update(dict.fromkeys(pattern, size))
     names = sorted(source_sizes, key=lambda name: (name is None, name))
     caps = {name: max_repeats * source_sizes[name] for name in names}
-    targets = capped_shares(Fraction(share) * sum(sizes.values()), weights(names) if callable(weights) else weights, caps)
+    weights = weights(names) if callable(weights) else weights
+    targets = capped_shares(Fraction(share) * sum(sizes.values()), weights, caps)
     flow = cheapest_flow(sizes, {name: round(target) for name, target in targets.items()}, max_repeats)
 
     ends = [

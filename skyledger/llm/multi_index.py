@@ -1,4 +1,4 @@
-"""The inverted multi-index (Babenko and Lempitsky, 2012): a codebook for each half of a vector, a cell for each pair."""
+"""The inverted multi-index (Babenko and Lempitsky, 2012): a codebook per half of a vector, a cell per pair."""
 
 import heapq
 from collections.abc import Iterator
@@ -15,7 +15,7 @@ ROWS_AT_ONCE = 2048
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray, dimension: int) -> np.ndarray:
-    """Vectors as rows, filled up with zeros. Each is scaled by a power of two, which no cosine notices, to be near 1."""
+    """Vectors as rows, filled up with zeros and brought near 1 by a power of two, which changes no cosine."""
     matrix = np.zeros((len(vectors), dimension))
     matrix[np.arange(dimension) < list_lengths(vectors)[:, None]] = elements(vectors)
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])

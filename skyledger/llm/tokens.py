@@ -182,7 +182,7 @@ def token_count(characters: int | None = None) -> Column:
 
 
 def characters_within(budget: Column | int) -> Column:
-    """From ``prefix_tokens``, the length of the longest prefix with at most ``budget`` tokens; 0 below a budget of 0."""
+    """From ``prefix_tokens``, the length of the longest prefix with at most ``budget`` tokens."""
     fitting = F.transform("prefix_tokens", lambda count, length: F.when(count <= budget, length).otherwise(0))
     return F.array_max(fitting)
 

@@ -47,7 +47,8 @@ def count_features(texts: pa.Array) -> pa.Table:
     row, word = used >> 32, used & 0xFFFFFFFF
     codes, ngrams = factorize(spellings.ngrams)
     lengths = np.diff(spellings.ngram_offsets)[word]
-    ngram = sorted_set(np.repeat(row, lengths) << 32 | codes[ranges(spellings.ngram_offsets[word], lengths)]) & 0xFFFFFFFF
+    in_words = codes[ranges(spellings.ngram_offsets[word], lengths)]
+    ngram = sorted_set(np.repeat(row, lengths) << 32 | in_words) & 0xFFFFFFFF
     return pa.table(
         {
             "feature": np.concatenate([spellings.hashes, ngrams]).view(np.int64),

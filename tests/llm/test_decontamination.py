@@ -34,7 +34,8 @@ def test_items_are_found_anywhere_in_any_spelling_and_clean_documents_are_left_a
     shuffled = " ".join(sorted(whole[4].split()))
     texts = [whole[1].upper().replace(" ", ",\n"), edited(whole[2], 0, 4), items[3][1], shuffled, items[5][2]]
     texts += [f"{prose(200, 30_000)} {whole[6]} {whole[10]}", whole[11], prose(201, 900), *ODD_TEXTS]
-    rows = [*enumerate(texts), *[(100 + skip, f"{prose(300, skip)} {whole[0]} {prose(301, skip % 3)}") for skip in range(140)]]
+    at_every_offset = [f"{prose(300, skip)} {whole[0]} {prose(301, skip % 3)}" for skip in range(140)]
+    rows = [*enumerate(texts), *enumerate(at_every_offset, start=100)]
 
     leaks = find_leaks(with_clashes(documents(spark, rows)), documents(spark, items, ITEMS), index_words=index_words)
 
@@ -53,7 +54,8 @@ def test_items_are_found_anywhere_in_any_spelling_and_clean_documents_are_left_a
 def test_rows_are_dropped_by_their_own_text_whatever_their_id(spark):
     item = prose(1, 20)
     items = as_completions(documents(spark, [(None, item), (2, None), (3, "")], "item_id long, text string"))
-    docs = with_clashes(documents(spark, [(None, item), (None, "clean"), (1, item), (1, item), (1, "clean"), (2, None)]))
+    rows = [(None, item), (None, "clean"), (1, item), (1, item), (1, "clean"), (2, None)]
+    docs = with_clashes(documents(spark, rows))
     kept = drop_contaminated(docs, items)
     assert values(kept, "doc_id", "text") == [(None, "clean"), (1, "clean"), (2, None)]
     assert_clashes_survive(kept)

@@ -43,7 +43,8 @@ def test_too_few_labels_give_every_text_the_same_score(spark, labels, score):
 
 def test_statistics_are_those_counted_by_hand(spark):
     statistics = with_statistics(documents(spark, [(1, "Été 42!\nab.\nab.")])).first().statistics
-    assert tuple(statistics) == pytest.approx([4, 15 / 4, 4 / 3, 3 / 4, np.log(4) / np.log(5), 2 / 3, 1 / 15, 2 / 15, 1 / 15, 1 / 2])
+    assert statistics[:6] == pytest.approx([4, 15 / 4, 4 / 3, 3 / 4, np.log(4) / np.log(5), 2 / 3])
+    assert statistics[6:] == pytest.approx([1 / 15, 2 / 15, 1 / 15, 2 / 4])
 
 
 def test_the_sample_keeps_its_bound_and_does_not_depend_on_partitions(spark):

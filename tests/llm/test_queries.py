@@ -91,7 +91,8 @@ def test_token_counts_are_those_of_the_library(result_of):
 
 def test_exactly_the_documents_that_quote_an_item_are_contaminated(result_of, table):
     rows, items = result_of(queries.benchmark_leaks), [item.upper() for item in table("benchmark")["text"].to_pylist()]
-    assert rows["contaminated"].tolist() == [any(item in text for item in items) for text in rows["text"].map(str.upper)]
+    quoting = [any(item in text for item in items) for text in rows["text"].map(str.upper)]
+    assert rows["contaminated"].tolist() == quoting
 
 
 def test_nine_in_ten_true_neighbours_are_found(spark, sample_dir, table):

@@ -39,7 +39,8 @@ def test_the_kept_words_are_those_of_a_brute_force_search(spark, window, block_b
 
 def test_the_space_between_kept_words_stays_and_a_null_text_stays_null(spark):
     rows = [(1, "a b c"), (2, " x\ty\n\na  b\nc \tz\n"), (3, None)]
-    assert values(remove_repeats(documents(spark, rows), 3), "doc_id", "text") == [rows[0], (2, " x\ty\n\nz\n"), rows[2]]
+    cut = remove_repeats(documents(spark, rows), 3)
+    assert values(cut, "doc_id", "text") == [rows[0], (2, " x\ty\n\nz\n"), rows[2]]
 
 
 def test_one_of_identical_rows_is_the_earlier_and_rows_without_an_id_come_last(spark):

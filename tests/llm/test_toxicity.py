@@ -23,7 +23,8 @@ def insulting(seed: int, words: int, endings: tuple[str, ...] = ("", "s", "ish",
 def classifier(spark):
     rows = [(number, (prose if number % 4 else insulting)(number, 10 + 2 * number)) for number in range(200)]
     labels = [(number, int(number % 4 == 0)) for number in range(200)] + [(0, 1), (1, None), (None, 1), (201, 0)]
-    return learn_toxicity(with_clashes(documents(spark, [*rows, rows[0], (201, None)])), documents(spark, labels, LABELS))
+    docs = with_clashes(documents(spark, [*rows, rows[0], (201, None)]))
+    return learn_toxicity(docs, documents(spark, labels, LABELS))
 
 
 def test_unseen_texts_are_told_apart_even_with_new_forms_of_a_stem(spark, classifier):
@@ -58,7 +59,8 @@ def test_without_both_labels_every_text_gets_the_same_score(spark, labels, score
 
 def test_gradients_agree_with_finite_differences_and_padding_has_no_effect():
     generator = np.random.default_rng(0)
-    parameters = {name: generator.normal(size=value.shape) for name, value in initial_parameters(3, 2, generator).items()}
+    parameters = initial_parameters(3, 2, generator)
+    parameters = {name: generator.normal(size=value.shape) for name, value in parameters.items()}
     inputs, present = generator.normal(size=(5, 3, 2)), np.arange(5)[:, None] < [5, 3]
     weights = np.array([0.7, -1.3])
     result = Pass(parameters, inputs, present, learning=True)
