@@ -18,6 +18,7 @@ from skyledger.operators.combine import within
 from skyledger.plans.backfill import backfill, gap_requests
 from skyledger.plans.compaction import compact_in_place
 from skyledger.plans.daily_job import DailyRun, pending_dates
+from skyledger.plans.identities import merge_identities
 from skyledger.plans.ingest import create_stores
 from skyledger.plans.landing import land_responses, outcomes_by_city
 from skyledger.plans.rebuild import LAYERS, transform
@@ -129,6 +130,12 @@ def reprocess(warehouse: Warehouse, _options: Options) -> None:
     rebuild_from_audit(warehouse, warehouse[AUDIT].read(), _utc_now())
 
 
+def merge_cities(warehouse: Warehouse, options: Options) -> None:
+    """Move readings under stray spellings, countries or positions to their listed city, and rebuild the marts."""
+    daily = merge_identities(warehouse, warehouse[RAW].scan(), read_cities(warehouse.spark, options.inputs))
+    _deliver(daily.where("repaired_rows > 0"), options)
+
+
 def stream(warehouse: Warehouse, options: Options) -> None:
     """Start or resume a streaming job."""
     trigger = {"processingTime": options.every} if options.every else UNTIL_CAUGHT_UP
@@ -212,6 +219,7 @@ def _parser() -> argparse.ArgumentParser:
     command(compact)("--month", **month)
     command(repair)("--month", **month)
     command(reprocess)
+    command(merge_cities)
 
     option = command(stream, **_with_listing(STREAMING_JOBS))
     option("job", choices=STREAMING_JOBS, metavar="JOB")

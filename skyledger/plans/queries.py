@@ -23,6 +23,7 @@ from skyledger.plans import ingest
 from skyledger.plans.backfill import backfill, gap_requests
 from skyledger.plans.compaction import COMPACTED, write_compacted_copy
 from skyledger.plans.daily_job import RUN_LOG, DailyRun, pending_dates
+from skyledger.plans.identities import merge_identities
 from skyledger.plans.incremental import alert_changes, refresh_marts
 from skyledger.plans.landing import outcomes_by_city
 from skyledger.plans.rebuild import model_coverage, rebuild_marts, transform
@@ -235,6 +236,14 @@ def store_repair(spark: SparkSession, data_dir: str, run_time: datetime = RECOVE
     return repair_raw(warehouse, read_audit(spark, data_dir), run_time)
 
 
+def city_identity_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move readings stored under stray spellings, former countries or old positions to their listed city.
+
+    Returns the rebuilt daily mart; ``repaired_rows`` counts the raw rows that changed.
+    """
+    return merge_identities(Warehouse.in_scratch(spark), read_raw(spark, data_dir), read_cities(spark, data_dir))
+
+
 def daily_summary_incremental(spark: SparkSession, data_dir: str, cutoff: datetime = LOAD_CUTOFF) -> DataFrame:
     """Bring a daily mart built before ``cutoff`` up to date with the loads since.
 

@@ -19,6 +19,7 @@ from skyledger.functions.expressions import (
     sum_of,
     window,
 )
+from skyledger.functions.names import name_key
 from skyledger.functions.times import MICROS_PER_HOUR, year_month
 from skyledger.marts.daily import DAILY
 from skyledger.marts.extreme import FLAGS, score_days
@@ -135,7 +136,7 @@ def identity_conflicts(raw: DataFrame) -> DataFrame:
     identity = (*PLACE, "latitude", "longitude")
     usage = {"row_count": "count(*)", "first_ingested_at": "min(ingested_at)", "last_ingested_at": "max(ingested_at)"}
     stored = raw.where("city IS NOT NULL").groupBy(*identity).agg(*named(**usage))
-    identities = materialize(stored.selectExpr("*", f"lower({_to_nfc('trim(city)')}) AS name_key"), "identities")
+    identities = materialize(stored.selectExpr("*", f"{name_key('city')} AS name_key"), "identities")
     # A city whose position drifts has any number of identities, so they are counted apart and not in a window.
     counts = identities.groupBy("name_key").agg(*named(identity_count="count(*)")).where("identity_count > 1")
     conflicts = identities.join(materialize(counts, "identity-counts"), "name_key")
@@ -178,8 +179,3 @@ def _failed_checks(blocks: DataFrame, checks: Mapping[tuple[str, str], Sql]) ->
     )
     suspects = blocks.where(f"is_own AND {any_of(checks.values())}")
     return suspects.selectExpr(*HOUR_KEY, f"inline(array({verdicts}))").where("failed").drop("failed")
-
-
-def _to_nfc(text: Sql) -> Sql:
-    """Spark has no function for Unicode forms, but it ships ICU, which keeps the work out of Python."""
-    return f"java_method('com.ibm.icu.text.Normalizer', 'compose', {text}, false)"

@@ -1,12 +1,12 @@
 """The quality checks, run over the tables in a data folder."""
 
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.marts.catalog import DERIVED_MARTS
-from skyledger.marts.daily import DAILY, read_daily
+from skyledger.marts.daily import DAILY, daily_from_raw, read_daily
 from skyledger.marts.profile import profile_cities
 from skyledger.marts.staging import stage
 from skyledger.marts.weekly import summarise_weeks
@@ -14,6 +14,7 @@ from skyledger.quality import coverage, findings, freshness, layers, reconciliat
 from skyledger.quality.suite import record_results
 from skyledger.session import materialize
 from skyledger.sources.inputs import read_audit, read_cities, read_raw
+from skyledger.sources.stores import audit_as_raw
 from skyledger.sources.tables import Warehouse
 
 CHECK_TIMES = (datetime(2025, 3, 1, 6), datetime(2025, 3, 2, 6), datetime(2025, 3, 3, 6))
@@ -123,6 +124,15 @@ def forecast_error_by_lead(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.forecast_errors(read_audit(spark, data_dir), stage(read_raw(spark, data_dir)))
 
 
+def alert_verification(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far alerts can be trusted that were raised from first-fetched values, which are partly forecasts.
+
+    Per country and threshold, the hits, misses and false alarms against the current values.
+    """
+    first_days = daily_from_raw(audit_as_raw(read_audit(spark, data_dir), datetime.combine(NEXT_RUN, time.min)))
+    return reconciliation.verify_alerts(first_days, read_daily(spark, data_dir))
+
+
 def revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each hour's values changed, for tracing a figure that has moved.
 

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from skyledger.functions.exact import exact_difference, exact_mean
 from skyledger.functions.expressions import named, one_row_each, struct
 from skyledger.functions.times import hours_between, observed_utc, year_month
+from skyledger.marts.extreme import FLAGS, score_days
 from skyledger.operators.combine import never_broadcast
 from skyledger.operators.ranking import keep_first
-from skyledger.schemas import HOUR_KEY, METRICS
+from skyledger.schemas import DAY_KEY, HOUR_KEY, METRICS
 
 _MEASURED = struct(**{metric: f"double({metric})" for metric in METRICS}, weather_code="weather_code")
 
@@ -55,3 +56,24 @@ def forecast_errors(audit: DataFrame, staged: DataFrame) -> DataFrame:
         .groupBy("lead_hours", "metric")
         .agg(*figures)
     )
+
+
+def verify_alerts(first_days: DataFrame, current_days: DataFrame) -> DataFrame:
+    """Per country and flag, how the flags of days as first written compare with those of the same days now."""
+    flags = {**{flag: flag for flag in FLAGS}, "any_alert": "severity_score > 0"}
+    first = score_days(first_days).select(*DAY_KEY, *named(before=struct(**flags)))
+    current = score_days(current_days).select(*DAY_KEY, *named(now=struct(**flags)))
+    each_flag = one_row_each("flag", {flag: {"was_set": f"before.{flag}", "is_set": f"now.{flag}"} for flag in flags})
+    outcomes = named(
+        hits="count_if(was_set AND is_set)",
+        false_alarms="count_if(was_set AND NOT is_set)",
+        misses="count_if(NOT was_set AND is_set)",
+        correct_negatives="count_if(NOT was_set AND NOT is_set)",
+        undecided="count_if(was_set IS NULL OR is_set IS NULL)",
+    )
+    rates = named(
+        detection_rate="try_divide(hits, hits + misses)",
+        false_alarm_ratio="try_divide(false_alarms, hits + false_alarms)",
+    )
+    pairs = first.join(never_broadcast(current), list(DAY_KEY)).selectExpr("country", each_flag)
+    return pairs.groupBy("country", "flag").agg(*outcomes).select("*", *rates)

@@ -172,6 +172,17 @@ def test_repacking_a_month_keeps_its_rows_in_fewer_files(spark, warehouse, comma
     assert len(data_files(table.path)) == 3
 
 
+def test_merging_cities_a_second_time_changes_nothing(spark, warehouse, inputs, command):
+    write_inputs(inputs, cities=CITIES)
+    stored = [version("2025-01-01", city="alba "), version(None, country="Former"), version("2025-02-01", city=None)]
+    warehouse[RAW].append(frame(spark, "raw_weather", stored), "history")
+    repaired = bag(frame(spark, "raw_weather", [version("2025-01-01"), version(None), stored[2]]))
+    for _ in range(2):
+        command("merge-cities")
+        assert bag(warehouse[RAW].read()) == repaired
+        assert values(warehouse[PROFILE].read(), "city") == ["Alba"]
+
+
 def test_a_query_takes_its_parameters(inputs, command, tmp_path):
     write_inputs(inputs, raw_weather=[version("2025-01-01", "2026-01-01")])
     command("--output", tmp_path / "ages", "query", "source_freshness", "check_times=2026-01-02,2026-01-03T03:00+03:00")

@@ -193,6 +193,21 @@ CASES = {
         where="city = 'Alba'",
         cities=[{**CITIES[0], "city": name} for name in ("Alba", "Near", "Nigh")],
     ),
+    "alert_verification": Case(
+        days(temperature_c=[36, 35, 36, 36, 20, 36], humidity_pct=[*[50] * 5, None]),
+        "flag hits false_alarms misses correct_negatives undecided detection_rate false_alarm_ratio",
+        [("any_alert", 1, 1, 2, 1, 1, 1 / 3, 1 / 2), ("is_heatwave", 2, 1, 2, 1, 0, 1 / 2, 1 / 3)],
+        where="detection_rate IS NOT NULL",
+        audit=audited(*days(temperature_c=[36, 36, 35, 35, 20, 36, 36])),
+    ),
+    # "brem" is spelt like two listed cities, so it stays as it is.
+    "city_identity_merge": Case(
+        [version("2025-01-01", "2025-02-28", city=" ALBA", temperature_c=7), version("2025-01-01")]
+        + [version("2025-01-01", city=name) for name in ("Brem", "brem")],
+        "city country avg_temp_c hourly_records_count repaired_rows",
+        [("Alba", "North", 7, 1, 1), ("Brem", "South", 20, 1, 1), ("brem", "North", 20, 1, 0)],
+        cities=[*CITIES, {**CITIES[1], "city": "BREM"}],
+    ),
     "unscored_extreme_days": Case(
         days(temperature_c=[36, 36, 35], humidity_pct=[None, 50, None]),
         "record_date least_score set_flags unknown_flags",
