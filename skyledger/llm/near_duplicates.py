@@ -131,9 +131,14 @@ def _seats_by_rare_shingles(
     rare = _rarest_shingles(texts.join(members, "id", "left_semi"), similarity).join(members, "id")
     rare = materialize(rare, "rare-shingles")
     holders = rare.groupBy("shingle", F.col("circle").alias("other"), F.col("parts").alias("other_parts")).agg(
-        F.expr("if(min(label) = max(label), min(label), NULL) AS only_label")
+        F.expr("if(min(label) = max(label), min(label), NULL) AS only_label"),
+        F.max("place").alias("other_place"),
+        F.min("size").alias("other_size"),
     )
-    meetings = rare.join(materialize(holders, "holders"), "shingle").where("NOT label <=> only_label")
+    percent = similarity.percent
+    may_suffice = f"{100 + percent} * least(place, other_place) >= {percent} * (size + other_size)"
+    holders = materialize(holders, "holders")
+    meetings = rare.join(holders, "shingle").where(f"NOT label <=> only_label AND {may_suffice}")
     return (
         meetings.select("id", "block", "other", "other_parts")
         .distinct()
@@ -151,4 +156,4 @@ def _rarest_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
     # Counted from the commonest, a shingle's place is the most that sets can share if they share no rarer one.
     place = F.row_number().over(Window.partitionBy("id", "version").orderBy(F.desc("count"), "shingle"))
     ranked = shingles.join(shared, "shingle").withColumn("place", place.cast("long"))
-    return ranked.where(f"100 * place >= {similarity.percent} * size").select("id", "shingle")
+    return ranked.where(f"100 * place >= {similarity.percent} * size").select("id", "shingle", "place", "size")
