@@ -17,7 +17,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -33,6 +33,7 @@ from skyledger.llm.arrays import (
 )
 from skyledger.llm.frames import ROW_BYTES, doc_id, text
 from skyledger.llm.words import Words, spaced_words, window_hashes
+from skyledger.session import expected_cores
 
 BLOCK_BYTES = 2**22
 
@@ -41,13 +42,12 @@ SKETCH_DEPTH = 4
 # Counters in each row of a shard for every window that it counts; about 1 in 400 single windows then looks repeated.
 SKETCH_WIDTH_PER_WINDOW = 4
 
-_SKETCH = "shard long, probes array<int>, counts array<tinyint>, block long"
-_ESTIMATES = "block long, shard long, repeated array<boolean>"
+_SKETCH = "shard int, probes array<int>, counts array<tinyint>, block int"
+_ESTIMATES = "block int, shard int, repeated array<boolean>"
 _SUSPECTS = (
-    "shard long, high array<long>, low array<long>, rank array<long>, tie array<long>, start array<int>, "
-    "settled array<int>, block long"
+    "shard int, high array<long>, low array<long>, rank array<long>, start array<int>, settled array<int>, block int"
 )
-_REPEATS = "block long, start array<int>"
+_REPEATS = "block int, start array<int>"
 
 
 def remove_repeats(docs: DataFrame, window: int = 20, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -88,29 +88,33 @@ def count_min_estimates(probes: np.ndarray, counts: np.ndarray, width: int) -> n
 def _cut(docs: DataFrame, window: int, block_bytes: int) -> DataFrame:
     if window < 1:
         raise ValueError("A window has at least one word.")
+    spark = docs.sparkSession
     total_bytes = docs.agg(F.sum(F.coalesce(F.octet_length(text()), F.lit(0)) + ROW_BYTES)).first()[0] or 0
-    parts = max(math.ceil(total_bytes / block_bytes), docs.sparkSession.sparkContext.defaultParallelism)
+    parts = max(math.ceil(total_bytes / block_bytes), spark.sparkContext.defaultParallelism)
 
     # The caller's other columns travel under numbers, so that their names cannot clash with the ones used here.
     carried = [name if name in ("doc_id", "text") else f"_{number}" for number, name in enumerate(docs.columns)]
-    rows = docs.toDF(*carried).withColumns(
-        {
-            "text": text(),
-            "rank": F.coalesce(doc_id(), F.lit(2**63 - 1)),
-            "tie": F.xxhash64(text()),
-            "block": F.pmod(F.xxhash64(doc_id(), text()), F.lit(parts)),
-        }
-    )
+    # Each block has a range of the hash that settles ties between rows, so blocks are in the order of that hash.
+    tie = F.shiftrightunsigned(F.xxhash64(doc_id(), text()), 1)
+    block = F.expr(f"int(tie div {(2**63 - 1) // parts + 1})")
+    rank = F.coalesce(doc_id(), F.lit(2**63 - 1))
+    rows = docs.toDF(*carried).withColumns({"text": text(), "rank": rank, "tie": tie}).withColumn("block", block)
     result = StructType(rows.select(carried).schema.fields).add("n_words", "long").add("n_removed", "long")
 
-    blocks = rows.groupBy("block")
+    tasks = min(parts, max(int(spark.conf.get("spark.sql.shuffle.partitions")), expected_cores(spark)))
+
+    def by(key: str, messages: DataFrame) -> GroupedData:
+        """Blocks and shards are of even size, so they are dealt to the tasks in turn and not by hash."""
+        return messages.repartitionById(tasks, key).groupBy(key)
+
+    blocks = by("block", rows)
     sketches = blocks.applyInArrow(lambda block: _sketch_block(block, window, parts), _SKETCH)
-    estimates = sketches.groupBy("shard").applyInArrow(_estimate_shard, _ESTIMATES)
-    suspects = blocks.cogroup(estimates.groupBy("block")).applyInArrow(
+    estimates = by("shard", sketches).applyInArrow(_estimate_shard, _ESTIMATES)
+    suspects = blocks.cogroup(by("block", estimates)).applyInArrow(
         lambda block, answers: _fingerprint_suspects(block, answers, window, parts), _SUSPECTS
     )
-    repeats = suspects.groupBy("shard").applyInArrow(_find_repeats, _REPEATS)
-    return blocks.cogroup(repeats.groupBy("block")).applyInArrow(
+    repeats = by("shard", suspects).applyInArrow(_find_repeats, _REPEATS)
+    return blocks.cogroup(by("block", repeats)).applyInArrow(
         lambda block, found: _cut_block(block, found, window), result
     )
 
@@ -135,8 +139,8 @@ def _sketch_block(block: pa.Table, window: int, shards: int) -> pa.Table:
     block, words = _in_order(block)
     hashes = window_hashes(words.hashes(), window)[words.window_starts(window)]
     addresses, counts = np.unique(_addresses(hashes, shards), return_counts=True)
-    counts = np.minimum(counts, 2).astype(np.int8)
-    return _sent_by(block, lists_by_key("shard", addresses >> 32, probes=addresses.astype(np.int32), counts=counts))
+    shard, probes = (addresses >> 32).astype(np.int32), addresses.astype(np.int32)
+    return _sent_by(block, lists_by_key("shard", shard, probes=probes, counts=np.minimum(counts, 2).astype(np.int8)))
 
 
 def _estimate_shard(sketches: pa.Table) -> pa.Table:
@@ -160,11 +164,10 @@ def _fingerprint_suspects(block: pa.Table, estimates: pa.Table, window: int, sha
     row = np.searchsorted(words.offsets, starts[first], "right") - 1
     suspects = lists_by_key(
         "shard",
-        low[first] % shards,
+        (low[first] % shards).astype(np.int32),
         high=high[first],
         low=low[first],
         rank=block["rank"].to_numpy()[row],
-        tie=block["tie"].to_numpy()[row],
         start=starts[first].astype(np.int32),
     )
     settled = pa.table({"shard": block["block"][:1], "settled": pa.array([starts[~first]], pa.list_(pa.int32()))})
@@ -173,12 +176,12 @@ def _fingerprint_suspects(block: pa.Table, estimates: pa.Table, window: int, sha
 
 def _find_repeats(suspects: pa.Table) -> pa.Table:
     """By block, the first words of the windows that also start earlier."""
-    later = ~_is_earliest(*[elements(suspects[name]) for name in ("high", "low", "rank", "tie")])
     blocks = suspects["block"].to_numpy()
-    found_in = np.repeat(blocks, list_lengths(suspects["start"]))[later]
+    sender = np.repeat(blocks, list_lengths(suspects["start"]))
+    later = ~_is_earliest(*[elements(suspects[name]) for name in ("high", "low", "rank")], sender)
     settled_in = np.repeat(blocks, list_lengths(suspects["settled"]))
     starts = np.concatenate([elements(suspects["start"])[later], elements(suspects["settled"])])
-    return lists_by_key("block", np.concatenate([found_in, settled_in]), start=starts)
+    return lists_by_key("block", np.concatenate([sender[later], settled_in]), start=starts)
 
 
 def _is_earliest(high: np.ndarray, low: np.ndarray, *precedence: np.ndarray) -> np.ndarray:
