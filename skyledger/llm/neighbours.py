@@ -96,9 +96,8 @@ class VectorIndex:
         entries = self.entries.withColumn("shard", F.arrow_udf(shards, "long")("cell", "id"))
         # A query is a few bytes but much work, so the size of their files must not decide the number of tasks.
         queries = queries.repartition(expected_cores(queries.sparkSession), "id")
-        visits = queries.mapInArrow(
-            partial(directory.route, budget), "shard long, cells array<long>, id long, vector array<double>"
-        )
+        routed = f"shard long, cells array<long>, id long, vector {dict(queries.dtypes)['vector']}"
+        visits = queries.mapInArrow(partial(directory.route, budget), routed)
         meeting = entries.unionByName(visits, allowMissingColumns=True).repartition("shard")
         meeting = meeting.sortWithinPartitions("shard", F.asc_nulls_last("cell"))
         return _best(meeting.mapInArrow(partial(_rerank, directory.codebooks.dimension, k), _SCORED), k).drop("cell")
@@ -123,7 +122,7 @@ def build_index(vectors: DataFrame, sample_values: int = 4_000_000, shard_values
 
     Rows without an id take no part, nor do vectors that are null, zero or have a null or non-finite component.
     Shorter vectors count as filled up with zeros. Of rows that share an id, the least vector stands for all.
-    The codebooks are fitted on a sample of at most ``sample_values`` components; a shard has about ``shard_values``.
+    The codebooks are fitted on a sample of at most ``sample_values`` components; a shard has up to ``shard_values``.
     """
     usable = materialize(_usable(vectors), "vectors")
     count, dimension = usable.selectExpr("count(*)", "greatest(max(size(vector)), 2)").first()
@@ -139,11 +138,14 @@ def build_index(vectors: DataFrame, sample_values: int = 4_000_000, shard_values
     entries = materialize(usable.withColumn("cell", F.arrow_udf(cells, "long")("vector")), "index-entries")
     counts, sizes = entries.groupBy("cell").count().toArrow(), np.zeros(codebooks.size**2, np.int64)
     sizes[counts["cell"].to_numpy()] = counts["count"].to_numpy()
-    return VectorIndex(entries, _Directory(codebooks, offsets_of(sizes), max(shard_values // dimension, 1)))
+    shards = max(math.ceil(count * dimension / shard_values), vectors.sparkSession.sparkContext.defaultParallelism)
+    return VectorIndex(entries, _Directory(codebooks, offsets_of(sizes), math.ceil(count / shards)))
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    rows = vectors.selectExpr("bigint(vec_id) AS id", "CAST(embedding AS array<double>) AS vector")
+    """Single precision is kept for storing and shuffling; tasks widen it before they compute."""
+    kind = "array<float>" if ("embedding", "array<float>") in vectors.dtypes else "array<double>"
+    rows = vectors.select(F.col("vec_id").cast("long").alias("id"), F.col("embedding").cast(kind).alias("vector"))
     rows = rows.where("id IS NOT NULL AND forall(vector, x -> abs(x) < double('inf')) AND exists(vector, x -> x != 0)")
     return rows.groupBy("id").agg(F.min("vector").alias("vector"))
 
