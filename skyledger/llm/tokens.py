@@ -11,8 +11,9 @@ import re
 import sys
 import unicodedata
 from array import array
-from collections.abc import Callable
-from itertools import accumulate, pairwise
+from collections.abc import Callable, Sequence
+from itertools import compress
+from operator import sub
 from pathlib import Path
 
 import numpy as np
@@ -36,19 +37,22 @@ _LONG_CONTRACTIONS = ("'re", "'ve", "'ll")
 # Bytes that a vocabulary file writes as the character with the same code; the others follow from code 256 on.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
-_REMEMBERED_RESULTS = 300_000
+_BEGINS_CHARACTER = bytes(not 0x80 <= byte < 0xC0 for byte in range(256))
+
+# New words mostly begin like known ones, so the work on this many bytes of a piece is remembered by itself.
+_STEM_BYTES = 7
+
 _NEVER = float("inf")
 
 
 class _Memo(dict):
     """The results of a function, which are all forgotten whenever they have become too many."""
 
-    def __init__(self, function: Callable):
-        self.function = function
-        self.load = 0
+    def __init__(self, function: Callable, limit: int):
+        self.function, self.limit, self.load = function, limit, 0
 
     def __missing__(self, key):
-        if self.load > _REMEMBERED_RESULTS:
+        if self.load > self.limit:
             self.clear()
             self.load = 0
         self.load += 1 + len(key) // 32
@@ -73,7 +77,8 @@ class PrefixCounter:
             raise ValueError("The vocabulary makes a token by more than one merge.")
         longest_first = sorted(special_strings, key=len, reverse=True)
         self._special = regex.compile("|".join(map(regex.escape, longest_first)) or "(?!)")
-        self._fits, self._steps = _Memo(self._stay_apart), _Memo(self._steps_of)
+        self._fits, self._steps = _Memo(self._stay_apart, 300_000), _Memo(self._steps_of, 600_000)
+        self._stems = _Memo(self._extend, 100_000)
 
     def __reduce__(self):
         return PrefixCounter, (self._merges, self._special_strings, self._too_new)
@@ -124,19 +129,24 @@ class PrefixCounter:
 
     def _steps_of(self, piece: str) -> bytes:
         """By how much each character of a piece changes the count, as 16-bit integers."""
-        data, tokens, fits = piece.encode(), self._made_at, self._fits
-        last_token, counts = [b""], [0]
-        for end in range(1, len(data) + 1):
+        data = piece.encode()
+        _, counts = self._extend(data, *self._stems[data[:_STEM_BYTES]])
+        if piece in _LONG_CONTRACTIONS:
+            counts[2] = 2
+        if len(data) > len(piece):
+            counts = [*compress(counts, data.translate(_BEGINS_CHARACTER)), counts[-1]]
+        return array("h", map(sub, counts[1:], counts)).tobytes()
+
+    def _extend(self, data: bytes, last_token: Sequence = (b"",), counts: Sequence = (0,)) -> tuple[list, list]:
+        """The last token and the count of every prefix of ``data``, given those of its first few."""
+        last_token, counts, tokens, fits = list(last_token), list(counts), self._made_at, self._fits
+        for end in range(len(counts), len(data) + 1):
             start = end - 1
             while (token := data[start:end]) not in tokens or not fits[last_token[start], token]:
                 start -= 1
             last_token.append(token)
             counts.append(counts[start] + 1)
-        if piece in _LONG_CONTRACTIONS:
-            counts[2] = 2
-        if len(data) > len(piece):
-            counts = [counts[end] for end in accumulate(map(len, map(str.encode, piece)), initial=0)]
-        return array("h", [after - before for before, after in pairwise(counts)]).tobytes()
+        return last_token, counts
 
     def _stay_apart(self, pair: tuple[bytes, bytes]) -> bool:
         """Whether encoding the bytes of two tokens gives those two; the first is empty at the start of a piece.
