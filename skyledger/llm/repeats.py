@@ -35,7 +35,11 @@ from skyledger.llm.frames import ROW_BYTES, doc_id, text
 from skyledger.llm.words import Words, spaced_words, window_hashes
 from skyledger.session import expected_cores
 
-BLOCK_BYTES = 2**22
+# Every block sends a row to every shard. So that a row still stands for this much text, blocks grow with the square
+# root of the corpus, within the limits below.
+TEXT_BYTES_PER_ROW = 2000
+MIN_BLOCK_BYTES = 2**22
+MAX_BLOCK_BYTES = 2**26
 
 SKETCH_DEPTH = 4
 
@@ -50,7 +54,7 @@ _SUSPECTS = (
 _REPEATS = "block int, start array<int>"
 
 
-def remove_repeats(docs: DataFrame, window: int = 20, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def remove_repeats(docs: DataFrame, window: int = 20, block_bytes: int | None = None) -> DataFrame:
     """``docs`` with repeated passages cut out of ``text``, and with ``n_words`` (before) and ``n_removed``.
 
     Words lie between ASCII white space and are compared as written. A word goes, with the space after it, if it is
@@ -60,14 +64,14 @@ def remove_repeats(docs: DataFrame, window: int = 20, block_bytes: int = BLOCK_B
     Every row is returned. Null texts stay null, and texts shorter than a window stay as they are. Rows without an id
     come last; rows that share an id are ordered by a hash of their text, and of identical rows one is the earlier.
 
-    A task needs about 25 times ``block_bytes`` of memory, or 25 times its longest text. Results do not depend on
-    it; larger blocks make the shuffles leaner, so raise it as far as the executors allow on a large corpus.
+    A task needs about 25 times ``block_bytes`` of memory, or 25 times its longest text. By default a block has
+    from 4 to 64 MB, as the corpus needs. Results do not depend on it, but larger blocks make the shuffles leaner.
     """
     docs = docs.drop("n_words", "n_removed")
     return _cut(docs, window, block_bytes).toDF(*docs.columns, "n_words", "n_removed")
 
 
-def drop_repeats(docs: DataFrame, window: int = 20, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def drop_repeats(docs: DataFrame, window: int = 20, block_bytes: int | None = None) -> DataFrame:
     """As :func:`remove_repeats`, but with only the columns of ``docs``, and without texts that lose all their words."""
     left = _cut(docs, window, block_bytes).where("n_removed = 0 OR n_removed < n_words")
     return left.drop("n_words", "n_removed").toDF(*docs.columns)
@@ -85,11 +89,12 @@ def count_min_estimates(probes: np.ndarray, counts: np.ndarray, width: int) -> n
     return estimates
 
 
-def _cut(docs: DataFrame, window: int, block_bytes: int) -> DataFrame:
+def _cut(docs: DataFrame, window: int, block_bytes: int | None) -> DataFrame:
     if window < 1:
         raise ValueError("A window has at least one word.")
     spark = docs.sparkSession
     total_bytes = docs.agg(F.sum(F.coalesce(F.octet_length(text()), F.lit(0)) + ROW_BYTES)).first()[0] or 0
+    block_bytes = block_bytes or np.clip(math.sqrt(total_bytes * TEXT_BYTES_PER_ROW), MIN_BLOCK_BYTES, MAX_BLOCK_BYTES)
     parts = max(math.ceil(total_bytes / block_bytes), spark.sparkContext.defaultParallelism)
 
     # The caller's other columns travel under numbers, so that their names cannot clash with the ones used here.
