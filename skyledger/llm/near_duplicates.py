@@ -66,12 +66,12 @@ def near_duplicate_groups(
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The document with the least id of each group. Of rows that share that id, the one with the least text stays."""
     groups = near_duplicate_groups(docs, similarity).where("doc_id IS NOT NULL")
-    ids = groups.groupBy("doc_id", "kept").count()
-    ids = materialize(ids.where("NOT kept OR count > 1"), "duplicate-ids")
-    single = docs.join(key_list(ids.select("doc_id"), "dropped-ids"), "doc_id", "left_anti")
-    repeated = docs.join(key_list(ids.where("kept").select("doc_id"), "repeated-ids"), "doc_id", "left_semi")
+    ids = groups.groupBy("doc_id", "kept").count().where("NOT kept OR count > 1")
+    ids = key_list(ids.drop("count"), "duplicate-ids")
+    same_id = docs["doc_id"] == ids["doc_id"]
+    repeated = docs.join(ids, same_id & ids["kept"], "left_semi")
     once = repeated.groupBy("doc_id").agg(F.min_by(F.struct("*"), F.coalesce(text(), F.lit(""))).alias("row"))
-    return docs.limit(0).unionByName(single).unionByName(once.select("row.*"))
+    return docs.join(ids, same_id, "left_anti").union(once.select("row.*"))
 
 
 def _bucket_members(originals: DataFrame) -> DataFrame:

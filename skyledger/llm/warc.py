@@ -22,9 +22,11 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.frames import SLICE_BYTES, key_list
 from skyledger.llm.warc_records import Archive, encode_member
-from skyledger.session import materialize, rebalanced
+from skyledger.session import expected_cores, materialize, rebalanced
 from skyledger.sources.files import Folder
 
+RANGES_PER_TASK = 8
+
 _RECORDS = "path string, offset long, headers map<string, string>, payload binary"
 _RECORDS_IN_ARROW = pa.schema(
     {"path": pa.string(), "offset": pa.int64(), "headers": pa.map_(pa.string(), pa.string()), "payload": pa.binary()}
@@ -71,14 +73,14 @@ def write_archives(
 def read_archives(spark: SparkSession, folder: str, range_bytes: int = 2**23) -> DataFrame:
     """``path``, ``offset``, ``headers`` (names in lower case) and ``payload`` of the records below a folder.
 
-    Every ``.warc.gz`` file is cut into ranges, and a task owns the records that begin in its range; no index is
+    Every ``.warc.gz`` file is cut into ranges, and a task owns the records that begin in its ranges; no index is
     needed. A folder without archives gives no rows, and a damaged archive fails the job.
     """
     if not Folder(spark, folder).exists():
         raise FileNotFoundError(f"There is no folder {folder}.")
     files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
     ranges = files.selectExpr("path", f"explode(sequence(0L, length - 1, {range_bytes:d}L)) AS start")
-    ranges = ranges.repartition(max(ranges.count(), 1))
+    ranges = ranges.repartition(max(ranges.count() // RANGES_PER_TASK, expected_cores(spark)))
     return ranges.mapInArrow(lambda batches: _read_ranges(batches, range_bytes), _RECORDS)
 
 
