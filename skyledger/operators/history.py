@@ -8,9 +8,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from skyledger.functions.expressions import as_columns, named, window
+from skyledger.functions.expressions import as_columns, named, struct, window
 from skyledger.functions.times import MICROS_PER_SECOND, epoch_micros
-from skyledger.session import materialize
+from skyledger.operators.combine import union_all
 
 _ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
@@ -31,32 +31,49 @@ def validity_periods(versions: DataFrame, key: Sequence[str]) -> DataFrame:
     The runs are numbered as ``revision`` and have a ``valid_from``, a ``valid_to`` (null for the last) and
     the ``load_count`` of their versions.
     """
-    in_minute, in_order = (*key, "load_minute"), window(key, "load_minute")
-    pieces = materialize(_runs(_with_minute(versions), in_minute), "periods-by-minute")
-    minutes = pieces.groupBy(*in_minute).agg(
-        *named(
-            runs="count(*)",
-            starts_at="min(valid_from)",
-            opening="min_by(measured, valid_from)",
-            closing="max_by(measured, valid_from)",
-        )
+    in_minute = (*key, "load_minute")
+    pieces = _runs(_with_minute(versions), in_minute)
+    firsts = _across_minutes(pieces.where("piece = 1"), key)
+    of_minute = firsts.where("pieces > 1").select(*in_minute, "earlier_runs", "beyond")
+    others = pieces.where("piece > 1").join(of_minute, list(in_minute))
+    period = named(
+        revision="int(earlier_runs + piece)",
+        valid_from="ingested_at",
+        valid_to="coalesce(following, beyond).at",
+        load_count="coalesce(following, beyond).number - number",
+    )
+    return union_all([firsts.where("opens_run"), others]).select(*key, "measured", *period)
+
+
+def _runs(versions: DataFrame, group: Sequence[str]) -> DataFrame:
+    """The first version of each ``piece``, a run within the group, with its ``number`` and the ``following`` one."""
+    in_order, whole = window(group, "ingested_at"), window(group, "ingested_at", _ALL_ROWS)
+    numbered = as_columns(number=f"bigint(row_number() OVER {in_order})", versions=f"count(*) OVER {whole}")
+    described = as_columns(
+        piece=f"row_number() OVER {in_order}",
+        pieces=f"count(*) OVER {whole}",
+        closing=f"last(measured) OVER {whole}",
+        following=f"lead({struct(number='number', at='ingested_at')}) OVER {in_order}",
     )
-    counted = minutes.withColumns(as_columns(new_runs=f"runs - int(opening <=> lag(closing) OVER {in_order})"))
-    offsets = counted.select(
-        *in_minute,
-        *named(earlier_runs=f"sum(new_runs) OVER {in_order} - runs", next_minute_at=f"lead(starts_at) OVER {in_order}"),
+    changes = _with_lag(versions, group).withColumns(numbered).where("measured IS DISTINCT FROM previous")
+    return changes.withColumns(described)
+
+
+def _across_minutes(firsts: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Tell each minute's first piece whether it opens a run, and where the first run ``beyond`` the minute starts."""
+    in_order, whole = window(key, "load_minute"), window(key, "load_minute", _ALL_ROWS)
+    placed = as_columns(
+        opens_run=f"measured IS DISTINCT FROM lag(closing) OVER {in_order}",
+        before=f"sum(versions) OVER {in_order} - versions",
+        total=f"sum(versions) OVER {whole}",
     )
-    return (
-        pieces.join(offsets, list(in_minute))
-        .groupBy(*key, "measured", *named(revision="int(revision + earlier_runs)"))
-        .agg(
-            *named(
-                valid_from="min(valid_from)",
-                valid_to="max_by(coalesce(valid_to, next_minute_at), valid_from)",
-                load_count="sum(load_count)",
-            )
-        )
+    next_number = f"lead(before + if(opens_run, 1, following.number)) IGNORE NULLS OVER {in_order}"
+    next_at = f"lead(if(opens_run, ingested_at, following.at)) IGNORE NULLS OVER {in_order}"
+    linked = as_columns(
+        earlier_runs=f"sum(pieces - int(NOT opens_run)) OVER {in_order} - pieces",
+        beyond=struct(number=f"coalesce({next_number}, total + 1) - before", at=next_at),
     )
+    return firsts.withColumns(placed).withColumns(linked)
 
 
 def _with_minute(versions: DataFrame) -> DataFrame:
@@ -65,22 +82,3 @@ def _with_minute(versions: DataFrame) -> DataFrame:
 
 def _with_lag(versions: DataFrame, key: Sequence[str]) -> DataFrame:
     return versions.withColumns(as_columns(previous=f"lag(measured) OVER {window(key, 'ingested_at')}"))
-
-
-def _runs(versions: DataFrame, key: Sequence[str]) -> DataFrame:
-    in_order, whole = window(key, "ingested_at"), window(key, "ingested_at", _ALL_ROWS)
-    return (
-        _with_lag(versions, key)
-        .withColumns(as_columns(version_no=f"row_number() OVER {in_order}", versions=f"count(*) OVER {whole}"))
-        .where("measured IS DISTINCT FROM previous")
-        .select(
-            *key,
-            "measured",
-            *named(
-                revision=f"row_number() OVER {in_order}",
-                valid_from="ingested_at",
-                valid_to=f"lead(ingested_at) OVER {in_order}",
-                load_count=f"coalesce(lead(version_no) OVER {in_order}, versions + 1) - version_no",
-            ),
-        )
-    )
