@@ -45,10 +45,14 @@ class Codebooks:
         first, second = _unit_halves(vectors)
         return _nearest(first, self.first) * self.size + _nearest(second, self.second)
 
+    def distances(self, vector: np.ndarray) -> list[np.ndarray]:
+        """The squared distances of each half to its centroids; that to a cell is the sum of two of them."""
+        halves = zip(_unit_halves(vector[None]), (self.first, self.second))
+        return [((centroids - half) ** 2).sum(axis=1) for half, centroids in halves]
+
     def cells_by_distance(self, vector: np.ndarray) -> Iterator[int]:
         """All cells, nearest first. A heap holds the frontier of the grid of both halves' sorted centroids."""
-        halves = zip(_unit_halves(vector[None]), (self.first, self.second))
-        distances = [((centroids - half) ** 2).sum(axis=1) for half, centroids in halves]
+        distances = self.distances(vector)
         rows, columns = (np.argsort(distance, kind="stable").tolist() for distance in distances)
         down, across = (np.sort(distance).tolist() for distance in distances)
         size, frontier = self.size, [(down[0] + across[0], 0, 0)]

@@ -12,7 +12,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import islice, pairwise, repeat, takewhile
+from itertools import pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -44,32 +44,34 @@ class _Directory:
     shard_entries: int
 
     def shards(self, cells: pa.Array, ids: pa.Array) -> pa.Array:
-        cells = cells.to_numpy()
+        first, end = self.starts[cells.to_numpy()], self.starts[cells.to_numpy() + 1]
         draws = (mix(ids.to_numpy().astype(np.uint64)) >> 1).view(np.int64)
-        return pa.array((self.starts[cells] + draws % self._sizes(cells)) // self.shard_entries)
+        return pa.array((first + draws % (end - first)) // self.shard_entries)
 
-    def walk(self, vector: np.ndarray) -> Iterator[tuple[int, int]]:
-        """The cells with entries, nearest first, each with the number of entries in those before it."""
-        passed, starts = 0, memoryview(self.starts)
+    def walk(self, vector: np.ndarray, budget: int) -> Iterator[int]:
+        """The cells with entries, nearest first, until they hold ``budget`` entries."""
+        starts = memoryview(self.starts)
         for cell in self.codebooks.cells_by_distance(vector):
             if size := starts[cell + 1] - starts[cell]:
-                yield cell, passed
-                passed += size
+                yield cell
+                if (budget := budget - size) <= 0:
+                    return
+
+    def budgets_to_reach(self, vector: np.ndarray, cells: list[int]) -> list[int]:
+        distances, sizes = np.add.outer(*self.codebooks.distances(vector)).ravel(), np.diff(self.starts)
+        return [sizes[distances <= distances[cell]].sum() - sizes[cell] + 1 for cell in cells]
 
     def route(self, budget: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """For each query, a row per shard with the cells to visit there."""
         for batch in batches:
             for row, vector in enumerate(as_matrix(batch["vector"], self.codebooks.dimension)):
-                cells = np.array([cell for cell, _ in takewhile(lambda step: step[1] < budget, self.walk(vector))])
+                cells = np.fromiter(self.walk(vector, budget), np.int64)
                 first = self.starts[cells] // self.shard_entries
                 spans = (self.starts[cells + 1] - 1) // self.shard_entries - first + 1
                 visits = lists_by_key("shard", ranges(first, spans), cells=np.repeat(cells, spans))
                 query = batch.take(np.full(len(visits), row))
                 yield from visits.append_column("id", query["id"]).append_column("vector", query["vector"]).to_batches()
 
-    def _sizes(self, cells: np.ndarray) -> np.ndarray:
-        return self.starts[cells + 1] - self.starts[cells]
-
 
 @dataclass(frozen=True)
 class VectorIndex:
@@ -110,10 +112,7 @@ class VectorIndex:
 
         needs = []
         for query_id, vector in zip(queries["id"].to_pylist(), as_matrix(queries["vector"], dimension)):
-            cells = wanted.get(query_id, [])
-            steps = (step for step in self.directory.walk(vector) if step[0] in cells)
-            passed = dict(islice(steps, len(set(cells))))
-            needs.extend(passed[cell] + 1 for cell in cells)
+            needs.extend(self.directory.budgets_to_reach(vector, wanted.get(query_id, [])))
         return max(int(np.quantile(needs or [0], recall, method="higher")), k + 1, MIN_BUDGET)
 
 
