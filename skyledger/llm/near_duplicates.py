@@ -12,7 +12,7 @@ full sets, and a tile returns one label per text.
    that only share a template drop out there, however many they are.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.llm.components import least_reachable
@@ -24,6 +24,8 @@ from skyledger.session import materialize
 # What a text counts for in a block beside its shingles, which also bounds the number of texts in a tile.
 _TEXT_WEIGHT = 100
 
+_OWN_PART = "pmod(xxhash64(id), parts) AS part"
+
 
 def near_duplicate_groups(
     docs: DataFrame, similarity: Similarity = Similarity(), block_shingles: int = 400_000
@@ -45,7 +47,7 @@ def near_duplicate_groups(
     )
     originals = materialize(originals, "originals")
 
-    members = materialize(_in_blocks(_bucket_members(originals), F.col("family"), block_shingles), "members")
+    members = materialize(_in_blocks(_bucket_members(originals), block_shingles), "members")
     texts = docs.join(key_list(members.select("id"), "member-ids"), "id", "left_semi").where(text().rlike(WORD))
     texts = materialize(texts.distinct(), "member-texts")
 
@@ -78,7 +80,7 @@ def _bucket_members(originals: DataFrame) -> DataFrame:
     """The texts that share a bucket, each with those buckets, their pivots, its family and its weight."""
     entries = originals.select("id", "n_shingles", F.explode("buckets").alias("bucket"))
     shared = entries.groupBy("bucket").agg(F.min("id").alias("pivot"), F.count("*").alias("size")).where("size > 1")
-    return (
+    members = (
         entries.join(materialize(shared.drop("size"), "pivots"), "bucket")
         .groupBy("id")
         .agg(
@@ -88,14 +90,17 @@ def _bucket_members(originals: DataFrame) -> DataFrame:
             (F.max("n_shingles") + _TEXT_WEIGHT).alias("weight"),
         )
     )
+    return materialize(members, "bucket-members")
+
 
+def _parts(rows: DataFrame, block_shingles: int, *group: str) -> DataFrame:
+    """Into how many ``parts`` each group must be cut to fit blocks."""
+    return materialize(rows.groupBy(*group).agg(F.ceil(F.sum("weight") / block_shingles).alias("parts")), "parts")
 
-def _in_blocks(members: DataFrame, circle: Column, block_shingles: int) -> DataFrame:
-    """Cut each ``circle`` of members into as many ``parts`` as its weight needs; a ``block`` is one part of one."""
-    members = members.withColumn("circle", circle)
-    parts = members.groupBy("circle").agg(F.ceil(F.sum("weight") / block_shingles).alias("parts"))
-    block = F.expr("struct(circle, pmod(xxhash64(id), parts) AS part)")
-    return members.join(materialize(parts, "parts"), "circle").withColumn("block", block)
+
+def _in_blocks(members: DataFrame, block_shingles: int) -> DataFrame:
+    block = F.expr(f"struct(family, {_OWN_PART})")
+    return members.join(_parts(members, block_shingles, "family"), "family").withColumn("block", block)
 
 
 def _link_tiles(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -119,31 +124,34 @@ def _seats_by_rare_shingles(
 ) -> DataFrame:
     """Seats that put every two similar members with different labels into a common tile.
 
-    A label that fills a block is a circle of its own, whose blocks need not meet each other; the remaining members
-    of a family are another.
+    A label that fills a block is a *circle*, whose members need not meet each other; the remaining members of a
+    family are another. Of two circles, only the members that may be similar to some of the other are cut into blocks.
     """
     large = members.groupBy("label").agg((F.sum("weight") > block_shingles).alias("linked")).where("linked")
-    members = members.join(materialize(large, "large-labels"), "label", "left")
-    circle = F.expr("struct(linked IS NOT NULL AS linked, if(linked, label, family) AS name)")
-    members = _in_blocks(members, circle, block_shingles).select("id", "label", "circle", "parts", "block")
-    members = materialize(members, "circles")
+    circle = "struct(linked IS NOT NULL AS linked, if(linked, label, family) AS name) AS circle"
+    members = members.join(materialize(large, "large-labels"), "label", "left").selectExpr("*", circle)
 
     rare = _rarest_shingles(texts.join(members, "id", "left_semi"), similarity).join(members, "id")
     rare = materialize(rare, "rare-shingles")
-    holders = rare.groupBy("shingle", F.col("circle").alias("other"), F.col("parts").alias("other_parts")).agg(
+    holders = rare.groupBy("shingle", F.col("circle").alias("other")).agg(
         F.expr("if(min(label) = max(label), min(label), NULL) AS only_label"),
         F.max("place").alias("other_place"),
         F.min("size").alias("other_size"),
     )
     percent = similarity.percent
-    may_suffice = f"{100 + percent} * least(place, other_place) >= {percent} * (size + other_size)"
-    holders = materialize(holders, "holders")
-    meetings = rare.join(holders, "shingle").where(f"NOT label <=> only_label AND {may_suffice}")
+    meetings = (
+        rare.join(materialize(holders, "holders"), "shingle")
+        .where("NOT label <=> only_label")
+        .where(f"{100 + percent} * least(place, other_place) >= {percent} * (size + other_size)")
+    )
+    meetings = materialize(meetings.select("id", "weight", "circle", "other").distinct(), "meetings")
+
+    parts = _parts(meetings, block_shingles, "circle", "other")
+    of_both = parts.join(parts.toDF("other", "circle", "other_parts"), ["circle", "other"])
     return (
-        meetings.select("id", "block", "other", "other_parts")
-        .distinct()
+        meetings.join(materialize(of_both, "parts-of-pairs"), ["circle", "other"])
         .withColumn("part", F.expr("explode(sequence(0, other_parts - 1))"))
-        .selectExpr("sort_array(array(block, struct(other AS circle, part))) AS tile", "id")
+        .selectExpr(f"sort_array(array(struct(circle, {_OWN_PART}), struct(other AS circle, part))) AS tile", "id")
     )
 
 
