@@ -11,7 +11,8 @@ import re
 import sys
 import unicodedata
 from array import array
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
+from functools import partial
 from itertools import compress
 from operator import sub
 from pathlib import Path
@@ -42,20 +43,21 @@ _BEGINS_CHARACTER = bytes(not 0x80 <= byte < 0xC0 for byte in range(256))
 # New words mostly begin like known ones, so the work on this many bytes of a piece is remembered by itself.
 _STEM_BYTES = 7
 
+# Results are kept for this many bytes of distinct pieces, which takes some 100 MB.
+_REMEMBERED_BYTES = 6_000_000
+
 _NEVER = float("inf")
 
 
 class _Memo(dict):
-    """The results of a function, which are all forgotten whenever they have become too many."""
+    """The results of a function so far, which cost no call to look up."""
+
+    __slots__ = ("function",)
 
-    def __init__(self, function: Callable, limit: int):
-        self.function, self.limit, self.load = function, limit, 0
+    def __init__(self, function: Callable):
+        self.function = function
 
     def __missing__(self, key):
-        if self.load > self.limit:
-            self.clear()
-            self.load = 0
-        self.load += 1 + len(key) // 32
         result = self[key] = self.function(key)
         return result
 
@@ -77,8 +79,9 @@ class PrefixCounter:
             raise ValueError("The vocabulary makes a token by more than one merge.")
         longest_first = sorted(special_strings, key=len, reverse=True)
         self._special = regex.compile("|".join(map(regex.escape, longest_first)) or "(?!)")
-        self._fits, self._steps = _Memo(self._stay_apart, 300_000), _Memo(self._steps_of, 600_000)
-        self._stems = _Memo(self._extend, 100_000)
+        self._steps, self._stems = _Memo(self._steps_of), _Memo(self._from_start)
+        self._followers = _Memo(lambda token: _Memo(partial(self._stay_apart, token)))
+        self._bytes_seen = 0
 
     def __reduce__(self):
         return PrefixCounter, (self._merges, self._special_strings, self._too_new)
@@ -102,6 +105,8 @@ class PrefixCounter:
 
     def prefix_counts(self, content: str) -> np.ndarray:
         """Element ``i`` is the number of tokens in the first ``i`` characters, encoded on their own."""
+        if self._bytes_seen > _REMEMBERED_BYTES:
+            self._forget()
         counts, start = np.zeros(len(content) + 1, np.int32), 0
         for special in self._special.finditer(content):
             # Until its last character, a special string is ordinary text.
@@ -127,34 +132,44 @@ class PrefixCounter:
             return _PIECE.findall(content, concurrent=False)
         return [content[slice(*piece.span())] for piece in _PIECE.finditer(content.translate(self._as_symbols))]
 
+    def _forget(self) -> None:
+        for memo in (self._steps, self._stems, self._followers):
+            memo.clear()
+        self._bytes_seen = 0
+
     def _steps_of(self, piece: str) -> bytes:
         """By how much each character of a piece changes the count, as 16-bit integers."""
         data = piece.encode()
-        _, counts = self._extend(data, *self._stems[data[:_STEM_BYTES]])
+        self._bytes_seen += len(data)
+        followers, counts = self._stems[data[:_STEM_BYTES]]
+        _, counts = self._extend(data, followers[:], counts[:])
         if piece in _LONG_CONTRACTIONS:
             counts[2] = 2
         if len(data) > len(piece):
             counts = [*compress(counts, data.translate(_BEGINS_CHARACTER)), counts[-1]]
         return array("h", map(sub, counts[1:], counts)).tobytes()
 
-    def _extend(self, data: bytes, last_token: Sequence = (b"",), counts: Sequence = (0,)) -> tuple[list, list]:
-        """The last token and the count of every prefix of ``data``, given those of its first few."""
-        last_token, counts, tokens, fits = list(last_token), list(counts), self._made_at, self._fits
+    def _from_start(self, data: bytes) -> tuple[list, list]:
+        return self._extend(data, [self._followers[b""]], [0])
+
+    def _extend(self, data: bytes, followers: list, counts: list) -> tuple[list, list]:
+        """Complete, for every prefix of ``data``, the tokens that can follow its last token, and its count."""
         for end in range(len(counts), len(data) + 1):
             start = end - 1
-            while (token := data[start:end]) not in tokens or not fits[last_token[start], token]:
+            while not followers[start][token := data[start:end]]:
                 start -= 1
-            last_token.append(token)
+            followers.append(self._followers[token])
             counts.append(counts[start] + 1)
-        return last_token, counts
+        return followers, counts
 
-    def _stay_apart(self, pair: tuple[bytes, bytes]) -> bool:
-        """Whether encoding the bytes of two tokens gives those two; the first is empty at the start of a piece.
+    def _stay_apart(self, left: bytes, right: bytes) -> bool:
+        """Whether ``right`` is a token too and encoding the bytes of both gives the two; ``left`` may be empty.
 
         The merges that made them are undone from the latest back. At no moment may the two parts that touch
         have had a merge of their own that came before the next one used.
         """
-        left, right = pair
+        if right not in self._made_at:
+            return False
         next_merge = _NEVER
         while left:
             if self._merge_rank.get((left, right), _NEVER) < next_merge:
