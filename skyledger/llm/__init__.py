@@ -1,7 +1,8 @@
 """Preparation of text corpora for training language models: cleaning, scoring, deduplication, search and mixing.
 
 Operators on documents take a DataFrame with an integer ``doc_id`` and a ``text``. Other columns are ignored or
-passed through, whatever their names; a column that an operator adds replaces one of the same name.
+passed through, whatever their names; a column that an operator adds replaces one of the same name. Texts of any
+length are read whole, and an empty table gives an empty result.
 """
 
 from skyledger.session import ship_with_tasks

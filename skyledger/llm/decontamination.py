@@ -62,7 +62,8 @@ def find_leaks(
     """``doc_id``, ``text_hash``, ``item_id``, ``question_overlap`` and ``answer_overlap`` of every leak.
 
     ``items`` has ``item_id``, ``question`` and ``answer``. Null texts count as empty; an empty answer has an overlap
-    of 0. Repeated items count once, repeated documents each have their rows, and ids may be null.
+    of 0. Repeated items count once, repeated documents each have their rows, and ids may be null. Other columns are
+    ignored, all passages of a text are searched however long it is, and if either table is empty nothing leaks.
 
     An index is sent to the tasks, and no document is shuffled. It holds about ``index_words`` words; a larger
     benchmark is split into several indexes with common statistics, each of which costs a scan of the documents.

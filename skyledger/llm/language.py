@@ -108,8 +108,9 @@ def learn_languages(examples: DataFrame, max_documents: int = 10_000) -> Languag
 def with_language(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
     """``docs`` with ``lang_pred`` and ``score``, the share of the whole text's n-grams that this language contains.
 
-    Each row stands alone. A tie goes to the language with more examples. The result is ``und`` with a score of 0
-    if the text is null or has no letter, or if no language was learned.
+    Each row stands alone and keeps its other columns, so repeated rows agree, ids may be null and an empty table stays
+    empty. A tie goes to the language with more examples. The result is ``und`` with a score of 0 if the text is null
+    or has no letter, or if no language was learned.
     """
     prediction = _prediction(filters)
     return docs.withColumns({"lang_pred": prediction["lang"], "score": prediction["score"]})

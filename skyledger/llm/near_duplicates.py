@@ -34,8 +34,11 @@ def near_duplicate_groups(
 
     Every link is verified, and one right at the threshold is overlooked with odds of 10^-7. A text that is null or
     has no words is linked with nothing. Rows that share an id are one document and share its component. A row
-    without an id is linked with nothing and kept, with a null component. ``block_shingles`` bounds a task's memory
-    and does not affect the result; a longer text has a block to itself.
+    without an id is linked with nothing and kept, with a null component. Other columns are ignored, and an empty table
+    gives no rows.
+
+    A block holds about ``block_shingles``, or a few texts if they are longer. That bounds a task's memory however
+    large a group is, and does not affect the result.
     """
     docs = docs.select(doc_id().alias("id"), text().alias("text"))
     sketch = over_texts(CirculantMinHash(similarity).sketch, SKETCH_TYPE)

@@ -121,6 +121,8 @@ def build_index(vectors: DataFrame, sample_values: int = 4_000_000, shard_values
 
     Rows without an id take no part, nor do vectors that are null, zero or have a null or non-finite component.
     Shorter vectors count as filled up with zeros. Of rows that share an id, the least vector stands for all.
+    Other columns are ignored, and the index of an empty table finds nothing.
+
     The codebooks are fitted on a sample of at most ``sample_values`` components; a shard has up to ``shard_values``.
     """
     usable = materialize(_usable(vectors), "vectors")

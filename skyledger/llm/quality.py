@@ -52,5 +52,9 @@ def learn_quality(docs: DataFrame, labels: DataFrame, max_documents: int = 10_00
 
 
 def with_quality(docs: DataFrame, rules: RuleEnsemble) -> DataFrame:
-    """``docs`` with ``statistics`` and ``score``, the chance that the text is good. Each row stands alone."""
+    """``docs`` with ``statistics`` and ``score``, the chance that the whole text is good.
+
+    Each row stands alone and keeps its other columns, so repeated rows score alike, ids may be null and an empty table
+    stays empty. A null text scores as an empty one.
+    """
     return with_statistics(docs).withColumn("score", rules.probability())

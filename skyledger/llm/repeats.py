@@ -61,8 +61,9 @@ def remove_repeats(docs: DataFrame, window: int = 20, block_bytes: int | None =
     part of ``window`` consecutive words that also start earlier in the input: in a document with a smaller id, or
     earlier in the same one.
 
-    Every row is returned. Null texts stay null, and texts shorter than a window stay as they are. Rows without an id
-    come last; rows that share an id are ordered by a hash of their text, and of identical rows one is the earlier.
+    Every row is returned with all its columns, so an empty table gives none. Null texts stay null, and texts shorter
+    than a window stay as they are. Rows without an id come last; rows that share an id are ordered by a hash of their
+    text, and of identical rows one is the earlier.
 
     A task needs about 25 times ``block_bytes`` of memory, or 25 times its longest text. By default a block has
     from 4 to 64 MB, as the corpus needs. Results do not depend on it, but larger blocks make the shuffles leaner.

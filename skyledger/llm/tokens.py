@@ -194,7 +194,8 @@ def _unknown_to_library() -> str:
 def with_prefix_tokens(docs: DataFrame, vocabulary_path: str) -> DataFrame:
     """``docs`` with ``prefix_tokens``, whose element ``i`` (from 0) counts the tokens of the first ``i`` characters.
 
-    Each row stands alone, so nothing is shuffled and repeated rows get equal counts. A null text counts as empty.
+    Each row stands alone and keeps its other columns, so repeated rows get equal counts, ids may be null and an empty
+    table stays empty. A null text counts as empty, and no text is too long to be counted whole.
     """
     counter = PrefixCounter.from_file(vocabulary_path)
     return docs.withColumn("prefix_tokens", over_texts(counter.count_texts, "array<int>"))

@@ -38,7 +38,11 @@ def learn_toxicity(
 
 
 def with_toxicity(docs: DataFrame, classifier: WindowClassifier) -> DataFrame:
-    """``docs`` with ``score``, from 0 to 1, of the worst window. Each row stands alone; a null text counts as empty."""
+    """``docs`` with ``score``, from 0 to 1, of the worst of all windows of a text, however long.
+
+    Each row stands alone and keeps its other columns, so repeated rows score alike, ids may be null and an empty table
+    stays empty. A null text scores as an empty one.
+    """
     return docs.withColumn("score", over_texts(classifier.scores, "double"))
 
 

@@ -47,7 +47,8 @@ def write_archives(
 
     Of equal payloads of at least ``min_revisit_bytes``, the one with the largest id is a ``response`` and the
     others are ``revisit`` records that refer to it; rows that repeat that id are responses too. A null ``html`` is
-    an empty payload, a null ``url`` is ``about:blank``, and a null id ranks below all others.
+    an empty payload, a null ``url`` is ``about:blank``, and a null id ranks below all others. Other columns are
+    ignored, payloads of any size are stored whole, and an empty table leaves the folder empty.
     """
     target = Folder(pages.sparkSession, folder)
     if target.exists():

@@ -47,11 +47,18 @@ def test_one_of_identical_rows_is_the_earlier_and_rows_without_an_id_come_last(s
     rows = [(None, "a b"), (7, "a b"), (7, "a b"), (None, "c d"), (None, "c d"), (8, "")]
     docs = with_clashes(documents(spark, rows)).selectExpr("*", "'own' AS n_words")
     left = drop_repeats(docs, 2)
-    assert left.columns == docs.columns
+    assert (left.columns, left.count()) == (docs.columns, 3)
     assert values(left, "doc_id", "text", "n_words") == [(None, "c d", "own"), (7, "a b", "own"), (8, "", "own")]
     assert_clashes_survive(remove_repeats(docs, 2))
 
 
+def test_of_rows_that_share_an_id_the_same_one_is_the_earlier_for_any_blocks(spark):
+    docs = documents(spark, [(1, f"a b {number}") for number in range(40)])
+    few, many = (values(remove_repeats(docs, 2, size).where("n_removed = 0"), "text") for size in (10**6, 100))
+    assert few == many
+    assert len(few) == 1
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
 
