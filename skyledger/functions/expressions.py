@@ -96,7 +96,7 @@ def one_row_each(label: str, variants: Mapping[str | int, Mapping[str, Sql]]) ->
 def ids_after(highest_id: int) -> Sql:
     """Distinct ids above ``highest_id``, with gaps, assigned without any coordination between tasks.
 
-    Use it in the stage that writes the rows: a retried task then replaces all of its own ids.
+    Use it on sorted rows, which a retried task numbers alike, or in the stage that writes them.
     """
     return f"monotonically_increasing_id() + {literal(highest_id + 1)}"
 

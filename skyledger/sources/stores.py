@@ -59,7 +59,8 @@ def insert_first_writes(warehouse: Warehouse, readings: DataFrame, tie_order: Se
     stored = stored_hours(audit, dates)
     missing = outside(keep_first(readings, HOUR_KEY, ["ingested_at", *tie_order]), never_broadcast(stored))
     decimals = {column: to_decimal(column, kind) for column, kind in AUDIT_DECIMALS.items()}
-    numbered = missing.withColumns(as_columns(id=ids_after(highest_id), source_id=tie_order[0], **decimals))
+    added = as_columns(id=ids_after(highest_id), source_id=tie_order[0], **decimals)
+    numbered = missing.sortWithinPartitions(*HOUR_KEY).withColumns(added)
     months = sorted({day.replace(day=1).isoformat() for day in dates})
     audit.notes.write_note(_ID_NOTE, {"highest_id": highest_id, "months": months})
     audit.append(numbered, load_id)
