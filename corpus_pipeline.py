@@ -1,7 +1,7 @@
 """From raw documents to a training mix in five stages, each of which works on all that the one before kept.
 
 A stage is a function of a Spark session, the documents so far and the data folder. All but the last return the
-columns that they were given, whatever these are; the operators' docstrings say how odd rows are treated.
+columns that they were given, whatever these are. All read whole texts and return an empty table for an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,28 +18,40 @@ from skyledger.session import materialize
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages that the documents are marked with; drop texts that are null, letterless or in none."""
+    """Learn the languages that the documents are marked with; drop texts that are null, letterless or in none.
+
+    Rows that are repeated, or lack an id or a language, are judged by their text like any other.
+    """
     return keep_identified(docs, learn_languages(docs))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of documents whose five-word shingles are at least 80% alike, keep the one with the least id."""
+    """Of each group of documents whose five-word shingles are at least 80% alike, keep the one with the least id.
+
+    Of rows that share an id one stays. Rows without an id or without words are copies of nothing.
+    """
     return drop_near_duplicates(docs, Similarity(shingle_words=5, percent=80))
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out passages of 20 words and more that came earlier, and drop the documents that consist of nothing else."""
+    """Cut out passages of 20 words and more that came earlier, and drop the documents that consist of nothing else.
+
+    ``n_chars`` follows the new text. Null and empty texts stay, and rows without an id count as the latest.
+    """
     cut = drop_repeats(docs, window=20)
     return cut.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cut
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain an item of the folder's ``benchmark``."""
+    """Drop the documents that contain an item of the folder's ``benchmark``. Null and empty texts stay."""
     return drop_contaminated(docs, as_completions(read_table(spark, sf_dir, "benchmark")))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A row for each copy in a mix of as many words as are left, with sources weighted 5, 2 and 1 in turn."""
+    """A row for each copy in a mix of as many words as are left, with sources weighted 5, 2 and 1 in turn.
+
+    Null is the last source. Texts without words are never taken, and repeated rows are taken or left together.
+    """
     return mix_documents(docs, F.array("source"), source_weights, share=1.0, max_repeats=3)
 
 
