@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.arrays import as_lists, elements, list_lengths, offsets_of, owners, positions_in, ranges, sorted_set
 from skyledger.llm.bm25 import BlockMaxIndex
-from skyledger.llm.frames import doc_id, key_list, text, text_slices
+from skyledger.llm.frames import doc_id, key_list, small_frame, text, text_slices
 from skyledger.llm.words import WORD, plain_words, window_hashes
 from skyledger.operators.combine import union_all
 from skyledger.session import materialize
@@ -80,7 +80,7 @@ def find_leaks(
         "count(*)", "sum(size(words))", f"sum(ceil(size(words) / {ENTRY_WORDS}))"
     ).first()
     if not n_items:
-        return docs.sparkSession.createDataFrame([], _LEAKS)
+        return small_frame(docs.sparkSession, [], _LEAKS)
     shards = math.ceil(n_words / index_words)
     items = items.withColumn("shard", F.pmod(F.xxhash64("item_id", "words"), F.lit(shards)))
     terms = items.select("shard", F.explode(F.array_distinct("words")).alias("term")).groupBy("term")

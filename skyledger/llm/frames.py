@@ -1,13 +1,15 @@
 """DataFrame helpers of the corpus operators: text functions in bounded memory, bounded samples and small joins."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from skyledger.llm.arrays import run_heads
 from skyledger.operators.combine import union_all
@@ -64,6 +66,12 @@ def bounded_sample(rows: DataFrame, limit: int, *key: str) -> DataFrame:
     return rows.where(share < (2 * limit + 100) / max(rows.count(), 1)).orderBy(share, *key).limit(limit)
 
 
+def small_frame(spark: SparkSession, rows: Sequence[tuple], columns: str) -> DataFrame:
+    """A few rows as part of the plan. Given as a list, they would start Python workers of their own on executors."""
+    schema = StructType.fromDDL(columns)
+    return spark.createDataFrame(pa.Table.from_struct_array(pa.array(rows, pa.struct(to_arrow_schema(schema)))), schema)
+
+
 def key_list(keys: DataFrame, label: str) -> DataFrame:
     """Narrow rows to join texts against: broadcast if a count shows them to be few, otherwise left to a shuffle."""
     keys = materialize(keys, label)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.arrays import factorize, reduce_lists
-from skyledger.llm.frames import over_texts, seeded_share, text, text_slices
+from skyledger.llm.frames import over_texts, seeded_share, small_frame, text, text_slices
 from skyledger.llm.words import plain_words
 from skyledger.session import materialize
 
@@ -86,7 +86,7 @@ def learn_languages(examples: DataFrame, max_documents: int = 10_000) -> Languag
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"The examples have more than {MAX_LANGUAGES} languages.")
     rates = [(name, number, max_documents / size) for number, (name, size) in enumerate(sizes)]
-    rates = examples.sparkSession.createDataFrame(rates, "lang string, language int, rate double")
+    rates = small_frame(examples.sparkSession, rates, "lang string, language int, rate double")
     sample = examples.join(F.broadcast(rates), "lang").where(seeded_share(0, "doc_id", "text") < F.col("rate"))
 
     counts = sample.select("language", "text").mapInArrow(_count_ngrams, "language int, ngram long, count double")

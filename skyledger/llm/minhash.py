@@ -92,8 +92,8 @@ class CirculantMinHash:
 
     @cached_property
     def permutations(self) -> tuple[np.ndarray, np.ndarray]:
-        random = np.random.default_rng(self.seed)
-        return random.permutation(UNIVERSE).astype(np.int32), random.permutation(UNIVERSE).astype(np.int32)
+        random, positions = np.random.default_rng(self.seed), np.arange(UNIVERSE, dtype=np.int32)
+        return random.permutation(positions), random.permutation(positions)
 
     @cached_property
     def _shifts(self) -> np.ndarray:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.llm.flow import Source, capped_shares, cheapest_flow
-from skyledger.llm.frames import doc_id, text
+from skyledger.llm.frames import doc_id, small_frame, text
 from skyledger.llm.words import WORD
 from skyledger.session import materialize
 
@@ -106,9 +106,9 @@ def plan_mix(sized: DataFrame, weights: Weights, share: float = 1.0, max_repeats
         for turn, (source, end) in enumerate(zip(given, accumulate(given.values())))
         if given[source]
     ]
-    ends = spark.createDataFrame(ends, "pattern array<string>, slots long, turn int, source string, lap long, at long")
+    ends = small_frame(spark, ends, "pattern array<string>, slots long, turn int, source string, lap long, at long")
     summary = [(name, source_sizes[name], float(targets[name])) for name in names]
-    summary = spark.createDataFrame(summary, "source string, source_size long, target double")
+    summary = small_frame(spark, summary, "source string, source_size long, target double")
     return Mix(summary, materialize(_place_ends(rows, ends), "stretches"), max_repeats, seed)
 
 

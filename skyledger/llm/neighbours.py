@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.llm.arrays import lists_by_key, mix, offsets_of, ranges, run_heads
-from skyledger.llm.frames import bounded_sample
+from skyledger.llm.frames import bounded_sample, small_frame
 from skyledger.llm.multi_index import Codebooks, as_matrix
 from skyledger.session import expected_cores, materialize
 
@@ -88,7 +88,7 @@ class VectorIndex:
         to within sampling error on the rest. A query must not be longer than the longest indexed vector.
         """
         if self.directory is None:
-            return _best(queries.sparkSession.createDataFrame([], _SCORED), k).drop("cell")
+            return _best(small_frame(queries.sparkSession, [], _SCORED), k).drop("cell")
         queries, directory = materialize(_usable(queries), "queries"), self.directory
         budget = self.budget_for(bounded_sample(queries, sample_queries, "id").toArrow(), k, recall)
 
