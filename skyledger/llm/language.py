@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.arrays import factorize, reduce_lists
 from skyledger.llm.frames import over_texts, seeded_share, small_frame, text, text_slices
-from skyledger.llm.words import plain_words
+from skyledger.llm.words import Words, plain_words
 from skyledger.session import materialize
 
 UNDETERMINED = "und"
@@ -49,7 +49,7 @@ class LanguageFilters:
 
     def coverage(self, texts: pa.Array) -> np.ndarray:
         """Per text and language, the share of the text's n-grams that the language contains."""
-        words = plain_words(texts)
+        words = _prose_words(texts)
         spellings = words.spellings(NGRAM_BYTES)
         cells = _cells(spellings.ngrams)
 
@@ -128,6 +128,11 @@ def _prediction(filters: LanguageFilters) -> Column:
     return over_texts(filters.predict, "struct<lang: string, score: double>")
 
 
+def _prose_words(texts: pa.Array) -> Words:
+    """Numbers, hashes and other codes with digits belong to no language and would only lower the scores."""
+    return plain_words(pc.replace_substring_regex(texts, "[A-Za-z]*[0-9][A-Za-z0-9]*", " "))
+
+
 def _cells(ngrams: np.ndarray) -> np.ndarray:
     return (ngrams.view(np.int64) >> CELL_BITS * np.arange(PROBES)[:, None]) & (2**CELL_BITS - 1)
 
@@ -137,7 +142,7 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         for language in batch["language"].unique():
             texts = batch["text"].filter(pc.equal(batch["language"], language))
             for part in text_slices(texts):
-                spellings = plain_words(texts[part]).spellings(NGRAM_BYTES)
+                spellings = _prose_words(texts[part]).spellings(NGRAM_BYTES)
                 codes, ngrams = factorize(spellings.ngrams.view(np.int64))
                 uses = np.repeat(np.bincount(spellings.codes), np.diff(spellings.ngram_offsets))
                 counts = np.bincount(codes, uses).astype(np.float64)

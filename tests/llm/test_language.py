@@ -29,6 +29,11 @@ def test_texts_without_a_letter_are_undetermined(spark, filters):
     assert values(with_language(docs, filters), "lang_pred", "score") == [("und", 0.0)] * 5
 
 
+def test_numbers_and_codes_do_not_lower_a_score(filters):
+    plain, with_codes = filters.predict(pa.array([prose(1, 4), f"12345678 {prose(1, 4)} ab12cd34ef56ab78"]))
+    assert plain == with_codes
+
+
 def test_a_tie_goes_to_the_language_with_most_examples_but_is_not_kept(spark, filters):
     docs = documents(spark, enumerate(["漢字", None, prose(1, 9)]))
     assert values(with_language(docs, filters), "doc_id", "lang_pred", "score")[0] == (0, "north", 0.0)

@@ -41,6 +41,13 @@ def test_runs_in_which_merges_overlap_are_counted_right(counter, encoded_length,
     assert counter.prefix_counts(text).tolist() == [encoded_length(text[:end]) for end in range(len(text) + 1)]
 
 
+def test_every_token_of_the_vocabulary_is_counted_right_alone_and_beside_another(counter, encoded_length, vocabulary):
+    tokenizer = Tokenizer.from_file(vocabulary)
+    tokens = tokenizer.decode_batch([[number] for number in range(tokenizer.get_vocab_size())])
+    texts = tokens + [one + other.strip() for one, other in zip(tokens, reversed(tokens))]
+    assert [text for text in texts if counter.prefix_counts(text)[-1] != encoded_length(text)] == []
+
+
 def test_characters_from_all_of_unicode_are_split_as_the_library_splits_them(counter, encoded_length):
     characters = [chr(code) for code in range(0x34000) if not 0xD800 <= code < 0xE000]
     texts = [f"{character}'s" for character in characters]
