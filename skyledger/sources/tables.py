@@ -177,9 +177,14 @@ class Table:
             self.replace(outside(self.read(dates), scope).unionByName(self.layout.conform(rows)), dates)
 
     def repack(self, dates: Dates = None) -> None:
-        """Rewrite all or some partitions into as few files as their size needs. Rows keep their load ids."""
+        """Rewrite all or some partitions into few files, each with a range of keys that readers can skip.
+
+        Rows keep their load ids.
+        """
         if folders := self._partitions(dates):
-            self._swap_in(self._writer(self._load(folders)), folders)
+            order = (*self.layout.partitioning, *self.layout.order_by)
+            rows = self._load(folders).repartitionByRange(*order).sortWithinPartitions(*order)
+            self._swap_in(rows.write.partitionBy(*self.layout.partitioning), folders)
 
     def repack_small_files(self) -> None:
         """Repack the partitions that many small loads have left in pieces."""
