@@ -24,6 +24,9 @@ from skyledger.session import materialize
 # What a text counts for in a block beside its shingles, which also bounds the number of texts in a tile.
 _TEXT_WEIGHT = 100
 
+# Tiles below this share of a block are merged. Larger ones are quicker to compare among themselves.
+_SMALL_TILE = 1 / 8
+
 _OWN_PART = "pmod(xxhash64(id), parts) AS part"
 
 
@@ -55,11 +58,12 @@ def near_duplicate_groups(
     texts = materialize(texts.distinct(), "member-texts")
 
     seats = members.select(F.col("block").alias("tile"), F.explode(F.array_append("pivots", F.col("id"))).alias("id"))
-    links = _link_tiles(seats, texts, similarity)
+    seats = seats.distinct().join(members.select("id", "weight"), "id")
+    links = _link_tiles(_packed(seats, block_shingles), texts, similarity)
     unsettled = _unsettled_members(members, links)
     if not unsettled.isEmpty():
         seats = _seats_by_rare_shingles(unsettled, texts, similarity, block_shingles)
-        links = links.union(_link_tiles(seats, texts, similarity))
+        links = links.union(_link_tiles(_packed(seats, block_shingles), texts, similarity))
 
     roots = originals.join(least_reachable(links), "id", "left").selectExpr("digest", "coalesce(root, id) AS root")
     component = "if(id IS NULL, NULL, coalesce(root, id))"
@@ -106,9 +110,19 @@ def _in_blocks(members: DataFrame, block_shingles: int) -> DataFrame:
     return members.join(_parts(members, block_shingles, "family"), "family").withColumn("block", block)
 
 
+def _packed(seats: DataFrame, block_shingles: int) -> DataFrame:
+    """Number the tiles of ``seats`` (``tile``, ``id``, ``weight``) and merge the small ones, so that tasks are even."""
+    seats = materialize(seats.withColumn("tile", F.xxhash64("tile")), "seats")
+    small = seats.groupBy("tile").agg(F.sum("weight").alias("load")).where(F.col("load") < block_shingles * _SMALL_TILE)
+    small = materialize(small, "small-tiles")
+    packs = 1 + (small.agg(F.sum("load")).first()[0] or 0) // block_shingles
+    tile = f"if(load IS NULL, tile, pmod(tile, {packs})) AS tile"
+    return seats.join(small, "tile", "left").selectExpr(tile, "id").distinct()
+
+
 def _link_tiles(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Compare the texts that ``seats`` (``tile``, ``id``) bring together; returns ``id`` and ``label``."""
-    tiles = seats.select(F.xxhash64("tile").alias("tile"), "id").distinct().join(texts, "id").groupBy("tile")
+    tiles = seats.join(texts, "id").groupBy("tile")
     return materialize(tiles.applyInArrow(lambda tile: similarity.link(tile), "id long, label long"), "links")
 
 
@@ -154,7 +168,8 @@ def _seats_by_rare_shingles(
     return (
         meetings.join(materialize(of_both, "parts-of-pairs"), ["circle", "other"])
         .withColumn("part", F.expr("explode(sequence(0, other_parts - 1))"))
-        .selectExpr(f"sort_array(array(struct(circle, {_OWN_PART}), struct(other AS circle, part))) AS tile", "id")
+        .withColumn("tile", F.expr(f"sort_array(array(struct(circle, {_OWN_PART}), struct(other AS circle, part)))"))
+        .select("tile", "id", "weight")
     )
 
 
