@@ -19,11 +19,14 @@ from skyledger.llm.components import least_reachable
 from skyledger.llm.frames import doc_id, key_list, over_texts, text
 from skyledger.llm.minhash import SKETCH_TYPE, CirculantMinHash, Similarity
 from skyledger.llm.words import WORD
-from skyledger.session import materialize
+from skyledger.session import expected_cores, materialize
 
 # What a text counts for in a block beside its shingles, which also bounds the number of texts in a tile.
 _TEXT_WEIGHT = 100
 
+# In smaller blocks, the pivots would outweigh the members.
+_LEAST_USEFUL_BLOCK = 30_000
+
 # Tiles below this share of a block are merged. Larger ones are quicker to compare among themselves.
 _SMALL_TILE = 1 / 8
 
@@ -40,7 +43,7 @@ def near_duplicate_groups(
     without an id is linked with nothing and kept, with a null component. Other columns are ignored, and an empty table
     gives no rows.
 
-    A block holds about ``block_shingles``, or a few texts if they are longer. That bounds a task's memory however
+    A block holds up to ``block_shingles``, or a few texts if they are longer. That bounds a task's memory however
     large a group is, and does not affect the result.
     """
     docs = docs.select(doc_id().alias("id"), text().alias("text"))
@@ -53,7 +56,9 @@ def near_duplicate_groups(
     )
     originals = materialize(originals, "originals")
 
-    members = materialize(_in_blocks(_bucket_members(originals), block_shingles), "members")
+    members = _bucket_members(originals)
+    block_shingles = min(block_shingles, _block_for_all_cores(members))
+    members = materialize(_in_blocks(members, block_shingles), "members")
     texts = docs.join(key_list(members.select("id"), "member-ids"), "id", "left_semi").where(text().rlike(WORD))
     texts = materialize(texts.distinct(), "member-texts")
 
@@ -100,6 +105,12 @@ def _bucket_members(originals: DataFrame) -> DataFrame:
     return materialize(members, "bucket-members")
 
 
+def _block_for_all_cores(members: DataFrame) -> int:
+    """The size of block that gives every core two, so that few members are still spread over the cluster."""
+    weight = members.agg(F.sum("weight")).first()[0] or 0
+    return max(weight // (2 * expected_cores(members.sparkSession)), _LEAST_USEFUL_BLOCK)
+
+
 def _parts(rows: DataFrame, block_shingles: int, *group: str) -> DataFrame:
     """Into how many ``parts`` each group must be cut to fit blocks."""
     return materialize(rows.groupBy(*group).agg(F.ceil(F.sum("weight") / block_shingles).alias("parts")), "parts")
