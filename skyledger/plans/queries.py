@@ -32,7 +32,7 @@ from skyledger.schemas import AUDIT_READINGS, DAY_KEY, PLACE, RAW_READINGS
 from skyledger.session import cached, materialize
 from skyledger.sources.inputs import import_stores, raw_location, read_audit, read_cities, read_raw, read_responses
 from skyledger.sources.responses import accepted_readings, check_responses
-from skyledger.sources.stores import AUDIT, RAW, WAS_LOADED, import_audit, import_raw
+from skyledger.sources.stores import AUDIT, RAW, WAS_LOADED, first_writes, import_audit, import_raw
 from skyledger.sources.tables import MONTH, Layout, Warehouse
 
 LOAD = "landed"
@@ -80,13 +80,14 @@ def response_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_insert_ignore(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offer the landed readings to the audit trail, which takes only hours that it has never seen.
 
-    Returns the whole trail; ``inserted`` marks the new rows.
+    Returns the first write of every city and hour; ``inserted`` marks the new ones. Further rows that the trail
+    already had for an hour stay stored.
     """
     warehouse = Warehouse.in_scratch(spark)
     import_audit(warehouse, read_audit(spark, data_dir))
     with cached(check_responses(*_landed(spark, data_dir))) as checked:
         ingest.insert_into_audit(warehouse, accepted_readings(checked), LOAD)
-    return warehouse[AUDIT].scan().selectExpr(*AUDIT_READINGS.names, f"{WAS_LOADED} AS inserted")
+    return first_writes(warehouse[AUDIT].scan()).selectExpr(*AUDIT_READINGS.names, f"{WAS_LOADED} AS inserted")
 
 
 def raw_versioned_append(spark: SparkSession, data_dir: str) -> DataFrame:

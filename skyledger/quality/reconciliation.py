@@ -10,8 +10,8 @@ from skyledger.functions.expressions import named, one_row_each, struct
 from skyledger.functions.times import hours_between, observed_utc, year_month
 from skyledger.marts.extreme import FLAGS, score_days
 from skyledger.operators.combine import never_broadcast
-from skyledger.operators.ranking import keep_first
 from skyledger.schemas import DAY_KEY, HOUR_KEY, METRICS
+from skyledger.sources.stores import first_writes
 
 _MEASURED = struct(**{metric: f"double({metric})" for metric in METRICS}, weather_code="weather_code")
 
@@ -21,7 +21,6 @@ def reconcile_stores(audit: DataFrame, staged: DataFrame) -> DataFrame:
 
     Should an imported trail repeat an hour, its earliest row counts.
     """
-    first_writes = keep_first(audit, HOUR_KEY, ["ingested_at NULLS LAST", "id"])
     counts = named(
         only_audit="count_if(latest IS NULL)",
         only_raw="count_if(earliest IS NULL)",
@@ -30,7 +29,8 @@ def reconcile_stores(audit: DataFrame, staged: DataFrame) -> DataFrame:
         max_temp_change_c=f"max(abs({exact_difference('earliest.temperature_c', 'latest.temperature_c')}))",
     )
     return (
-        first_writes.selectExpr(*HOUR_KEY, f"{_MEASURED} AS earliest")
+        first_writes(audit)
+        .selectExpr(*HOUR_KEY, f"{_MEASURED} AS earliest")
         .join(staged.selectExpr(*HOUR_KEY, f"{_MEASURED} AS latest"), list(HOUR_KEY), "full")
         .groupBy("city", *named(record_yyyymm=year_month("recorded_at")))
         .agg(*counts)

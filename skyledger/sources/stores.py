@@ -66,6 +66,11 @@ def insert_first_writes(warehouse: Warehouse, readings: DataFrame, tie_order: Se
     audit.append(numbered, load_id)
 
 
+def first_writes(audit: DataFrame) -> DataFrame:
+    """One row per city and hour. If an imported trail repeats one, the earliest load counts, then the least id."""
+    return keep_first(audit, HOUR_KEY, ["ingested_at NULLS LAST", "id"])
+
+
 def stored_hours(store: Table, dates: Sequence[date]) -> DataFrame:
     """A store's keys from the first to the last of ``dates`` in each month; no other month is opened."""
     in_ranges = any_of(on_dates("recorded_at", month[0], month[-1]) for month in by_month(dates))

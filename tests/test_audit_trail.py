@@ -5,10 +5,26 @@ import pytest
 
 from skyledger.plans.ingest import insert_into_audit
 from skyledger.plans.queries import audit_insert_ignore
+from skyledger.schemas import HOUR_KEY
 from skyledger.sources.responses import accepted_readings, check_responses
 from skyledger.sources.stores import AUDIT, import_audit
 from skyledger.sql_definitions import standalone_sql
-from tests.support import assert_same_rows, bag, frame, payload, response, run_sql, values
+from tests.support import CITIES, assert_same_rows, at, bag, frame, payload, response, run_sql, values, write_inputs
+
+HOURS = ["2025-02-01T00:00", "2025-02-01T01:00", "2025-02-01T02:00"]
+
+# An imported trail that holds its first hour four times and its second twice.
+REPEATING_TRAIL = [
+    {"id": row_id, "city": "Alba", "country": "North", "recorded_at": at(hour), "ingested_at": at(loaded_at)}
+    for row_id, hour, loaded_at in [
+        (1, HOURS[0], None),
+        (2, HOURS[0], "2025-02-03"),
+        (4, HOURS[0], "2025-02-02"),
+        (3, HOURS[0], "2025-02-02"),
+        (9, HOURS[1], None),
+        (8, HOURS[1], None),
+    ]
+]
 
 
 def test_stored_rows_stay_and_each_new_hour_gets_its_earliest_reading_and_a_higher_id(spark, odd_dir):
@@ -39,3 +55,21 @@ def test_later_loads_change_no_row_and_never_reuse_an_id(spark, warehouse, citie
 
     with pytest.raises(ValueError, match="has taken loads"):
         import_audit(warehouse, frame(spark, "audit_weather", []))
+
+
+def test_a_repeated_hour_is_returned_once_by_its_earliest_load_and_then_its_least_id(spark, tmp_path):
+    landed = [response(1, payload(HOURS))]
+    data_dir = write_inputs(tmp_path, cities=CITIES, audit_weather=REPEATING_TRAIL, api_responses=landed)
+
+    *stored, (new_id, inserted) = values(audit_insert_ignore(spark, data_dir), "id", "inserted")
+
+    assert stored == [(3, False), (8, False)]
+    assert inserted and new_id > 9
+
+
+def test_all_rows_of_a_repeated_hour_stay_stored(spark, warehouse, cities):
+    import_audit(warehouse, frame(spark, "audit_weather", REPEATING_TRAIL))
+    responses = frame(spark, "api_responses", [response(1, payload(HOURS))])
+    insert_into_audit(warehouse, accepted_readings(check_responses(responses, cities)), "landed")
+
+    assert values(warehouse[AUDIT].read().groupBy(*HOUR_KEY).count(), "count") == [1, 2, 4]
