@@ -10,6 +10,8 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -123,13 +125,14 @@ class _Benchmark:
         """The number of the text and of the item, and the two overlaps."""
         words, rule = plain_words(texts), self.rule
         hashes = words.hashes()
-        for row, item in self._retrieve(hashes, words.offsets):
-            document = hashes[words.offsets[row] : words.offsets[row + 1]]
-            parts = np.split(self.words[self.offsets[item] : self.offsets[item + 1]], [self.asked[item]])
-            question, answer = (_overlap(part, document, rule.run_words) for part in parts)
-            alone = question >= rule.min_question_alone and self.asked[item] >= rule.min_words
-            if alone or min(question, answer) >= rule.min_overlap:
-                yield row, item, question, answer
+        for row, retrieved in groupby(self._retrieve(hashes, words.offsets), itemgetter(0)):
+            document = _Document(hashes[words.offsets[row] : words.offsets[row + 1]], rule.run_words)
+            for _, item in retrieved:
+                parts = np.split(self.words[self.offsets[item] : self.offsets[item + 1]], [self.asked[item]])
+                question, answer = map(document.overlap, parts)
+                alone = question >= rule.min_question_alone and self.asked[item] >= rule.min_words
+                if alone or min(question, answer) >= rule.min_overlap:
+                    yield row, item, question, answer
 
     def _retrieve(self, hashes: np.ndarray, offsets: np.ndarray) -> list[tuple[int, int]]:
         """The pairs of a text and an item that any of its passages retrieves."""
@@ -147,6 +150,25 @@ class _Benchmark:
         return sorted(set(zip(row[passage].tolist(), self.item_of_entry[entry].tolist())))
 
 
+class _Document:
+    """A document's runs of words, which are sorted once however many items are verified against it."""
+
+    def __init__(self, words: np.ndarray, run_words: int):
+        self._words, self._run_words = words, run_words
+        self._runs_by_width: dict[int, np.ndarray] = {}
+
+    def overlap(self, part: np.ndarray) -> float:
+        """The share of a question's or an answer's words that lie in runs which the document has too."""
+        if not len(part):
+            return 0.0
+        width = min(self._run_words, len(part))
+        if width not in self._runs_by_width:
+            self._runs_by_width[width] = np.sort(window_hashes(self._words, width))
+        runs, wanted = self._runs_by_width[width], window_hashes(part, width)
+        shared = np.searchsorted(runs, wanted, "right") > np.searchsorted(runs, wanted, "left")
+        return float(np.mean(np.convolve(shared, np.ones(width)) > 0))
+
+
 def _scan(benchmark: _Benchmark, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in text_slices(batch["text"]):
@@ -160,12 +182,3 @@ def _scan(benchmark: _Benchmark, batches: Iterator[pa.RecordBatch]) -> Iterator[
 def _word_hashes(texts: pa.Array) -> pa.Array:
     words = plain_words(texts)
     return as_lists(words.hashes().view(np.int64), words.offsets)
-
-
-def _overlap(part: np.ndarray, document: np.ndarray, run_words: int) -> float:
-    if not len(part):
-        return 0.0
-    width = min(run_words, len(part))
-    runs = window_hashes(document, width)
-    shared = positions_in(window_hashes(part, width), runs) < len(runs)
-    return float(np.mean(np.convolve(shared, np.ones(width)) > 0))

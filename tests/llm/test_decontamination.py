@@ -51,6 +51,15 @@ def test_items_are_found_anywhere_in_any_spelling_and_clean_documents_are_left_a
     ]
 
 
+def test_a_document_that_copies_the_whole_benchmark_leaks_every_item(spark):
+    items = [(number, prose(number, 30), prose(1000 + number, 1 + number % 10)) for number in range(300)]
+    copy = "\n".join(f"{question}? {answer}" for _, question, answer in items)
+
+    leaks = find_leaks(documents(spark, [(1, copy)]), documents(spark, items, ITEMS))
+
+    assert values(leaks, "item_id", "question_overlap", "answer_overlap") == [(item[0], 1.0, 1.0) for item in items]
+
+
 def test_rows_are_dropped_by_their_own_text_whatever_their_id(spark):
     item = prose(1, 20)
     items = as_completions(documents(spark, [(None, item), (2, None), (3, "")], "item_id long, text string"))
