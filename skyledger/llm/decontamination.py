@@ -28,6 +28,9 @@ from skyledger.session import materialize
 ENTRY_WORDS = 64
 PASSAGE_STRIDE = 64
 
+# A question that makes up less of its item than this could not retrieve it alone, so it also has entries of its own.
+QUESTION_SHARE = 0.75
+
 _LEAKS = "doc_id long, text_hash long, item_id long, question_overlap double, answer_overlap double"
 
 
@@ -115,10 +118,15 @@ class _Benchmark:
         self.words, self.offsets = elements(items["words"]).view(np.uint64), offsets_of(lengths)
         self.vocabulary = terms["term"].to_numpy().view(np.uint64)
 
-        pieces = -(-lengths // ENTRY_WORDS)
-        self.item_of_entry = owners(pieces)
-        entry_lengths = (lengths[self.item_of_entry] + ranges(0, pieces)) // pieces[self.item_of_entry]
-        numbered = positions_in(self.words, self.vocabulary)
+        # A span is a whole item or its question, and is cut into entries of even length.
+        questions = np.flatnonzero((self.asked >= rule.min_words) & (self.asked < QUESTION_SHARE * lengths))
+        item_of_span = np.append(np.arange(len(lengths)), questions)
+        span_lengths = np.append(lengths, self.asked[questions])
+        pieces = -(-span_lengths // ENTRY_WORDS)
+        span = owners(pieces)
+        self.item_of_entry = item_of_span[span]
+        entry_lengths = (span_lengths[span] + ranges(0, pieces)) // pieces[span]
+        numbered = positions_in(self.words[ranges(self.offsets[item_of_span], span_lengths)], self.vocabulary)
         self.index = BlockMaxIndex(numbered, entry_lengths, terms["idf"].to_numpy(), mean_entry_words)
 
     def leaks(self, texts: pa.Array) -> Iterator[tuple[int, int, float, float]]:

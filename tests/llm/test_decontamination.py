@@ -60,6 +60,15 @@ def test_a_document_that_copies_the_whole_benchmark_leaks_every_item(spark):
     assert values(leaks, "item_id", "question_overlap", "answer_overlap") == [(item[0], 1.0, 1.0) for item in items]
 
 
+def test_a_question_is_found_without_its_long_answer_but_not_the_answer_without_its_question(spark):
+    items = [(1, prose(1, 15), prose(2, 45)), (2, prose(3, 8), prose(4, 400)), (3, prose(5, 3), prose(6, 40))]
+    texts = [f"{prose(7, 70)} {part} {prose(8, 70)}" for item in items for part in item[1:]]
+
+    leaks = find_leaks(documents(spark, enumerate(texts)), documents(spark, items, ITEMS))
+
+    assert values(leaks, "doc_id", "item_id", "question_overlap") == [(0, 1, 1.0), (2, 2, 1.0)]
+
+
 def test_rows_are_dropped_by_their_own_text_whatever_their_id(spark):
     item = prose(1, 20)
     items = as_completions(documents(spark, [(None, item), (2, None), (3, "")], "item_id long, text string"))
