@@ -72,6 +72,7 @@ def find_leaks(
 
     An index is sent to the tasks, and no document is shuffled. It holds about ``index_words`` words; a larger
     benchmark is split into several indexes with common statistics, each of which costs a scan of the documents.
+    What one finds is stored before the next is built, so that no plan and no task holds more than one.
     """
     words = F.arrow_udf(_word_hashes, "array<long>")
     items = items.selectExpr("bigint(item_id) AS item_id", "string(question) AS question", "string(answer) AS answer")
@@ -98,7 +99,7 @@ def find_leaks(
         if len(own_items):
             own_terms = terms.where(F.array_contains("shards", shard)).drop("shards").toArrow()
             benchmark = _Benchmark(own_items, own_terms, n_words / n_entries, rule)
-            leaks.append(passages.mapInArrow(partial(_scan, benchmark), _LEAKS))
+            leaks.append(materialize(passages.mapInArrow(partial(_scan, benchmark), _LEAKS), "leaks"))
     return union_all(leaks)
 
 
