@@ -4,6 +4,9 @@ Neighbouring cells are packed into shards of bounded size, and a crowded cell is
 the cells from the nearest until they hold its budget of entries, and is sent to their shards. A task keeps one shard
 in memory, streams its queries past it and ranks the entries of the visited cells by exact cosine.
 
+Equal vectors are one entry, and equal queries are asked once. Their ids are put back into the few results at the end,
+so the work for a group of copies grows with its size and not with the square of it.
+
 How far a query must walk depends on how clustered the vectors are, so the budget is measured, not set: a sample of the
 queries is answered by brute force, and the budget is the least with which the index finds enough of those answers.
 """
@@ -20,8 +23,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.llm.arrays import lists_by_key, mix, offsets_of, ranges, run_heads
-from skyledger.llm.frames import bounded_sample, small_frame
+from skyledger.llm.frames import bounded_sample, key_list, small_frame
 from skyledger.llm.multi_index import Codebooks, as_matrix
+from skyledger.operators.ranking import keep_first
 from skyledger.session import expected_cores, materialize
 
 ENTRIES_PER_CELL = 16
@@ -75,9 +79,14 @@ class _Directory:
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """``entries`` has the ``id``, ``vector`` and ``cell`` of every usable vector. An empty index has no directory."""
+    """Every usable row is among the ``entries`` or among their ``copies``. An empty index has no directory.
+
+    An entry is a distinct ``vector`` with its least ``id`` and its ``cell``. A copy has its own ``id`` and that of its
+    entry, the ``original``.
+    """
 
     entries: DataFrame
+    copies: DataFrame
     directory: _Directory | None
 
     def search(self, queries: DataFrame, k: int, recall: float = 0.97, sample_queries: int = 300) -> DataFrame:
@@ -89,9 +98,28 @@ class VectorIndex:
         """
         if self.directory is None:
             return _best(small_frame(queries.sparkSession, [], _SCORED), k).drop("cell")
-        queries, directory = materialize(_usable(queries), "queries"), self.directory
+        queries, equal_queries = _split_off_copies(materialize(_usable(queries), "queries"))
         budget = self.budget_for(bounded_sample(queries, sample_queries, "id").toArrow(), k, recall)
 
+        # One result may be the query itself. Since ties go to the smaller id, later copies can never be among them.
+        found = self._nearest_entries(queries, k + 1, budget)
+        found = _best(_repeated_for(keep_first(self.copies, ["original"], ["id"], k), found, "vec_id"), k + 1)
+        return _best_others(_repeated_for(equal_queries, found, "query_id"), k).drop("cell")
+
+    def budget_for(self, queries: pa.Table, k: int, recall: float) -> int:
+        """The fewest entries that queries must visit to find the share ``recall`` of their true neighbours."""
+        dimension = self.directory.codebooks.dimension
+        scored = self.entries.mapInArrow(partial(_compare_with_all, queries, dimension, k + 1), _SCORED)
+        wanted = dict(_best_others(scored, k).groupBy("query_id").agg(F.collect_list("cell")).collect())
+
+        needs = []
+        for query_id, vector in zip(queries["id"].to_pylist(), as_matrix(queries["vector"], dimension)):
+            needs.extend(self.directory.budgets_to_reach(vector, wanted.get(query_id, [])))
+        return max(int(np.quantile(needs or [0], recall, method="higher")), k + 1, MIN_BUDGET)
+
+    def _nearest_entries(self, queries: DataFrame, k: int, budget: int) -> DataFrame:
+        directory = self.directory
+
         def shards(cells: pa.Array, ids: pa.Array) -> pa.Array:
             return directory.shards(cells, ids)
 
@@ -102,18 +130,7 @@ class VectorIndex:
         visits = queries.mapInArrow(partial(directory.route, budget), routed)
         meeting = entries.unionByName(visits, allowMissingColumns=True).repartition("shard")
         meeting = meeting.sortWithinPartitions("shard", F.asc_nulls_last("cell"))
-        return _best(meeting.mapInArrow(partial(_rerank, directory.codebooks.dimension, k), _SCORED), k).drop("cell")
-
-    def budget_for(self, queries: pa.Table, k: int, recall: float) -> int:
-        """The fewest entries that queries must visit to find the share ``recall`` of their true neighbours."""
-        dimension = self.directory.codebooks.dimension
-        exact = _best(self.entries.mapInArrow(partial(_compare_with_all, queries, dimension, k), _SCORED), k)
-        wanted = dict(exact.groupBy("query_id").agg(F.collect_list("cell")).collect())
-
-        needs = []
-        for query_id, vector in zip(queries["id"].to_pylist(), as_matrix(queries["vector"], dimension)):
-            needs.extend(self.directory.budgets_to_reach(vector, wanted.get(query_id, [])))
-        return max(int(np.quantile(needs or [0], recall, method="higher")), k + 1, MIN_BUDGET)
+        return _best(meeting.mapInArrow(partial(_rerank, directory.codebooks.dimension, k), _SCORED), k)
 
 
 def build_index(vectors: DataFrame, sample_values: int = 4_000_000, shard_values: int = 2**19) -> VectorIndex:
@@ -126,21 +143,22 @@ def build_index(vectors: DataFrame, sample_values: int = 4_000_000, shard_values
     The codebooks are fitted on a sample of at most ``sample_values`` components; a shard has up to ``shard_values``.
     """
     usable = materialize(_usable(vectors), "vectors")
-    count, dimension = usable.selectExpr("count(*)", "greatest(max(size(vector)), 2)").first()
+    distinct, copies = _split_off_copies(usable)
+    count, dimension = distinct.count(), usable.selectExpr("greatest(max(size(vector)), 2)").first()[0]
     if not count:
-        return VectorIndex(usable, None)
-    sample = bounded_sample(usable, max(sample_values // dimension, 1), "id").toArrow().sort_by("id")
+        return VectorIndex(distinct, copies, None)
+    sample = bounded_sample(distinct, max(sample_values // dimension, 1), "id").toArrow().sort_by("id")
     size = min(math.ceil(math.sqrt(count / ENTRIES_PER_CELL)), MAX_CENTROIDS)
     codebooks = Codebooks.fit(as_matrix(sample["vector"], dimension), size)
 
     def cells(batch: pa.Array) -> pa.Array:
         return pa.array(codebooks.cells(as_matrix(batch, dimension)))
 
-    entries = materialize(usable.withColumn("cell", F.arrow_udf(cells, "long")("vector")), "index-entries")
+    entries = materialize(distinct.withColumn("cell", F.arrow_udf(cells, "long")("vector")), "index-entries")
     counts, sizes = entries.groupBy("cell").count().toArrow(), np.zeros(codebooks.size**2, np.int64)
     sizes[counts["cell"].to_numpy()] = counts["count"].to_numpy()
     shards = max(math.ceil(count * dimension / shard_values), vectors.sparkSession.sparkContext.defaultParallelism)
-    return VectorIndex(entries, _Directory(codebooks, offsets_of(sizes), math.ceil(count / shards)))
+    return VectorIndex(entries, copies, _Directory(codebooks, offsets_of(sizes), math.ceil(count / shards)))
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -151,6 +169,26 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return rows.groupBy("id").agg(F.min("vector").alias("vector"))
 
 
+def _split_off_copies(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The row with the least id of each vector, by 128-bit fingerprint, and ``id`` and ``original`` of all others."""
+    keyed = rows.selectExpr("id", "xxhash64(1, vector) AS high", "xxhash64(2, vector) AS low")
+    repeated = keyed.groupBy("high", "low").agg(F.min("id").alias("original"), F.count("*").alias("rows"))
+    copies = keyed.join(materialize(repeated.where("rows > 1"), "repeated-vectors"), ["high", "low"])
+    copies = key_list(copies.where("id != original").select("id", "original"), "copies")
+    return rows.join(copies, "id", "left_anti"), copies
+
+
+def _repeated_for(copies: DataFrame, found: DataFrame, column: str) -> DataFrame:
+    """``found``, and each of its rows again for every copy of the id in ``column``."""
+    found = materialize(found, "neighbours")
+    again = found.join(copies, F.col(column) == F.col("original")).withColumn(column, F.col("id"))
+    return found.union(again.select(found.columns))
+
+
+def _best_others(scored: DataFrame, k: int) -> DataFrame:
+    return _best(scored.where("query_id != vec_id"), k)
+
+
 def _best(scored: DataFrame, k: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return scored.select("query_id", rank.alias("rank"), "vec_id", "score", "cell").where(F.col("rank") <= k)
@@ -171,8 +209,7 @@ class _Entries:
     def nearest(self, queries: pa.Table | pa.RecordBatch, candidates: Iterator[np.ndarray], k: int) -> pa.RecordBatch:
         """The best ``k`` of each query's candidates, which are numbers of entries."""
         ids, found, scores = queries["id"].to_numpy(), [], []
-        for query_id, vector, rows in zip(ids, as_matrix(queries["vector"], self.vectors.shape[1]), candidates):
-            rows = rows[self.ids[rows] != query_id]
+        for vector, rows in zip(as_matrix(queries["vector"], self.vectors.shape[1]), candidates):
             # Unlike a matrix product, this sums every row in the same order, so equal vectors tie exactly.
             cosines = np.einsum("ij,j->i", self.vectors[rows], vector) / (self.norms[rows] * np.linalg.norm(vector))
             close = np.flatnonzero(cosines >= (np.partition(cosines, -k)[-k] if len(rows) > k else -np.inf))

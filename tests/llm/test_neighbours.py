@@ -41,6 +41,23 @@ def test_recall_against_brute_force_holds_for_clustered_and_for_even_vectors(spa
     assert index.budget_for(index.entries.where("id % 30 = 0").toArrow(), 5, 0.9) < most_visited * 4000
 
 
+def test_copies_share_one_entry_and_still_get_and_give_every_result(spark):
+    random = np.random.default_rng(2)
+    group_sizes = [1, 1, 2, 3, 4, 5, 300]
+    units, group = random.normal(size=(7, 6)), random.permutation(np.repeat(np.arange(7), group_sizes))
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    vectors = documents(spark, enumerate(units[group].tolist()), VECTORS)
+    index = build_index(vectors)
+
+    found = values(index.search(vectors.where("vec_id > 0"), k=3), "query_id", "rank", "vec_id")
+
+    cosines = (units @ units.T)[group][:, group]
+    np.fill_diagonal(cosines, -2)
+    truth = np.argsort(-cosines, axis=1, kind="stable")
+    assert found == [(query, rank, truth[query, rank - 1]) for query in range(1, len(group)) for rank in (1, 2, 3)]
+    assert (index.entries.count(), index.copies.count()) == (7, len(group) - 7)
+
+
 def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     usable = [(1, [2.0**900, 0.0]), *[(2, [2.0**-900])] * 2, (3, [-3.0, 4.0, 0.0])]
     unusable = [(None, [1.0]), *enumerate([None, [], [0.0, -0.0], [1.0, None], [1.0, NAN], [1.0, -INFINITY]], start=4)]
