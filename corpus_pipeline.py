@@ -7,6 +7,7 @@ columns that they were given, whatever these are. All read whole texts and retur
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.llm.cli import main
 from skyledger.llm.decontamination import as_completions, drop_contaminated
 from skyledger.llm.language import keep_identified, learn_languages
 from skyledger.llm.minhash import Similarity
@@ -70,3 +71,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    main(jobs=[run])
