@@ -1,11 +1,15 @@
 """A BM25 inverted index that finds everything above a score by block-max WAND (Ding and Suel, 2011).
 
 Many queries are run side by side: each is a row of cursors, and one step of the algorithm moves all rows at once.
+
+A passage holds most common words, so their long lists would stop the cursors at nearly every entry while adding little
+to any score. Each entry's commonest terms are therefore left out of the lists and assumed to match. That can only
+overrate an entry, and the few that are found are then scored on all their terms.
 """
 
 import numpy as np
 
-from skyledger.llm.arrays import offsets_of, owners, ranges, run_heads
+from skyledger.llm.arrays import offsets_of, owners, positions_in, ranges, run_heads
 
 # The customary BM25 parameters for term saturation and length normalisation.
 K1 = 1.2
@@ -22,22 +26,34 @@ class BlockMaxIndex:
     The postings lie end to end by term and entry. Each term's list is closed by a posting beyond the last entry.
     """
 
-    def __init__(self, terms: np.ndarray, lengths: np.ndarray, idf: np.ndarray, mean_length: float):
-        """``terms`` numbers the words of all entries, end to end, and ``idf`` has a value for every term number."""
-        self.entries = len(lengths)
-        self._stride = self.entries + 1
-        closing = np.arange(len(idf)) * self._stride + self.entries
-        occurrences = terms * self._stride + owners(lengths)
-        self._keys, frequency = np.unique(np.append(occurrences, closing), return_counts=True)
-        term, entry = np.divmod(self._keys, self._stride)
-        is_open = entry < self.entries
+    def __init__(self, terms: np.ndarray, lengths: np.ndarray, idf: np.ndarray, mean_length: float, assumed: float = 0):
+        """``terms`` numbers the words of all entries, end to end, and ``idf`` has a value for every term number.
 
-        saturation = K1 * (1 - B + B * np.append(lengths, 0)[entry] / mean_length)
+        Up to the share ``assumed`` of each entry's score stays out of the lists. Searches must ask for more than that.
+        """
+        self.entries, self._assumed = len(lengths), assumed
+        pairs, frequency = np.unique(owners(lengths) << 32 | terms, return_counts=True)
+        entry, term = pairs >> 32, pairs & 0xFFFFFFFF
+        saturation = K1 * (1 - B + B * lengths[entry] / mean_length)
         impact = idf[term] * frequency * (K1 + 1) / (frequency + saturation)
-        self._impact = impact / np.bincount(entry, impact)[entry] * is_open
+        impact /= np.bincount(entry, impact)[entry]
+        self._own_terms, self._own_impacts, self._own_offsets = term, impact, offsets_of(np.bincount(entry))
+
+        # Every entry's impacts add up to 1, so a running sum has reached an entry's number where the entry begins.
+        commonest_first = np.lexsort((idf[term], entry))
+        listed = commonest_first[np.cumsum(impact[commonest_first]) - entry > assumed]
+        self._build_lists(term[listed], entry[listed], impact[listed], len(idf))
+
+    def _build_lists(self, term: np.ndarray, entry: np.ndarray, impact: np.ndarray, n_terms: int) -> None:
+        stride = self.entries + 1
+        keys = np.append(term * stride + entry, np.arange(n_terms) * stride + self.entries)
+        order = np.argsort(keys)
+        self._keys, self._impact = keys[order], np.append(impact, np.zeros(n_terms))[order]
+        term, entry = np.divmod(self._keys, stride)
+        is_open = entry < self.entries
 
         self._first = np.flatnonzero(run_heads(term))
-        self._list_key = term * self._stride
+        self._list_key = term * stride
         self._list_max = np.maximum.reduceat(self._impact, self._first)[term] * is_open
         begins_block = ((np.arange(len(term)) - self._first[term]) % POSTINGS_PER_BLOCK == 0) | ~is_open
         heads, block = np.flatnonzero(begins_block), np.cumsum(begins_block) - 1
@@ -48,6 +64,17 @@ class BlockMaxIndex:
 
     def search(self, terms: np.ndarray, lengths: np.ndarray, min_score: float) -> tuple[np.ndarray, np.ndarray]:
         """All pairs of a query and an entry that score ``min_score``; ``terms`` has each query's distinct terms."""
+        if min_score <= self._assumed:
+            raise ValueError(f"This index only finds scores above {self._assumed}.")
+        queries, entries = self._candidates(terms, lengths, min_score - self._assumed)
+        counts = np.diff(self._own_offsets)[entries]
+        own, asked = ranges(self._own_offsets[entries], counts), owners(lengths) << 32 | terms
+        matches = positions_in(np.repeat(queries, counts) << 32 | self._own_terms[own], asked) < len(asked)
+        enough = np.bincount(owners(counts), self._own_impacts[own] * matches, len(entries)) >= min_score
+        return queries[enough], entries[enough]
+
+    def _candidates(self, terms: np.ndarray, lengths: np.ndarray, min_score: float) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs that score ``min_score`` on the listed terms alone."""
         offsets, found = offsets_of(lengths), [np.empty((2, 0), np.int64)]
         by_length = np.argsort(lengths)
         for start in range(0, len(lengths), _QUERIES_AT_ONCE):

@@ -128,7 +128,8 @@ class _Benchmark:
         self.item_of_entry = item_of_span[span]
         entry_lengths = (span_lengths[span] + ranges(0, pieces)) // pieces[span]
         numbered = positions_in(self.words[ranges(self.offsets[item_of_span], span_lengths)], self.vocabulary)
-        self.index = BlockMaxIndex(numbered, entry_lengths, terms["idf"].to_numpy(), mean_entry_words)
+        idf = terms["idf"].to_numpy()
+        self.index = BlockMaxIndex(numbered, entry_lengths, idf, mean_entry_words, assumed=rule.min_score / 2)
 
     def leaks(self, texts: pa.Array) -> Iterator[tuple[int, int, float, float]]:
         """The number of the text and of the item, and the two overlaps."""

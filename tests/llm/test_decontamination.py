@@ -10,7 +10,8 @@ ITEMS = "item_id long, question string, answer string"
 
 
 @pytest.mark.parametrize("min_score", [0.15, 0.4, 0.7])
-def test_the_search_finds_exactly_what_scoring_every_pair_finds(min_score):
+@pytest.mark.parametrize("assumed_share", [0, 0.5, 0.9])
+def test_the_search_finds_exactly_what_scoring_every_pair_finds(min_score, assumed_share):
     random = np.random.default_rng(0)
     entries = [random.zipf(1.3, random.integers(1, 30)) % 400 for _ in range(600)]
     queries = [np.unique(random.zipf(1.3, random.integers(0, 80)) % 400) for _ in range(1200)]
@@ -20,7 +21,7 @@ def test_the_search_finds_exactly_what_scoring_every_pair_finds(min_score):
     impacts = idf * counts * (K1 + 1) / (counts + K1 * (1 - B + B * lengths[:, None] / lengths.mean()))
     scores = np.array([impacts[:, query].sum(axis=1) for query in queries]) / impacts.sum(axis=1)
 
-    index = BlockMaxIndex(np.concatenate(entries), lengths, idf, lengths.mean())
+    index = BlockMaxIndex(np.concatenate(entries), lengths, idf, lengths.mean(), assumed_share * min_score)
     found = index.search(np.concatenate(queries), np.array([len(query) for query in queries]), min_score)
     assert sorted(zip(*found)) == list(zip(*np.nonzero(scores >= min_score)))
     assert len(found[0]) > 100
