@@ -2,14 +2,14 @@
 
 Many queries are run side by side: each is a row of cursors, and one step of the algorithm moves all rows at once.
 
-A passage holds most common words, so their long lists would stop the cursors at nearly every entry while adding little
+The long lists of terms that many entries share would stop the cursors at nearly every entry while adding little
 to any score. Each entry's commonest terms are therefore left out of the lists and assumed to match. That can only
 overrate an entry, and the few that are found are then scored on all their terms.
 """
 
 import numpy as np
 
-from skyledger.llm.arrays import offsets_of, owners, positions_in, ranges, run_heads
+from skyledger.llm.arrays import offsets_of, owners, positions_in, ranges, run_heads, sorted_set
 
 # The customary BM25 parameters for term saturation and length normalisation.
 K1 = 1.2
@@ -18,30 +18,50 @@ B = 0.75
 POSTINGS_PER_BLOCK = 16
 
 _QUERIES_AT_ONCE = 1024
+_CURSORS_PER_ROW = 128
+
+
+def score_shares(terms: np.ndarray, lengths: np.ndarray, idf: np.ndarray, mean_length: float) -> np.ndarray:
+    """What each of ``terms`` has of its entry's greatest score. Repeats within an entry split their share evenly."""
+    entry = owners(lengths)
+    _, pair, frequency = np.unique(entry << 32 | terms, return_inverse=True, return_counts=True)
+    saturation = K1 * (1 - B + B * lengths[entry] / mean_length)
+    impact = idf[terms] * (K1 + 1) / (frequency[pair] + saturation)
+    return impact / np.bincount(entry, impact)[entry]
 
 
 class BlockMaxIndex:
-    """An index of short entries. Each entry's scores are scaled so that a query with all of its terms scores 1.
+    """An index of entries. By default, each one's scores are scaled so that a query with all of its terms scores 1.
 
     The postings lie end to end by term and entry. Each term's list is closed by a posting beyond the last entry.
     """
 
-    def __init__(self, terms: np.ndarray, lengths: np.ndarray, idf: np.ndarray, mean_length: float, assumed: float = 0):
-        """``terms`` numbers the words of all entries, end to end, and ``idf`` has a value for every term number.
-
-        Up to the share ``assumed`` of each entry's score stays out of the lists. Searches must ask for more than that.
+    def __init__(
+        self,
+        terms: np.ndarray,
+        lengths: np.ndarray,
+        idf: np.ndarray,
+        mean_length: float,
+        assumed: float = 0,
+        units: np.ndarray | float = 1.0,
+    ):
+        """``terms`` numbers the terms of all entries, end to end, and ``idf`` has a value for every term number.
+
+        ``units`` is the share of each entry's greatest score that counts as 1, which gives it a threshold of its own.
+        Up to ``assumed`` of each entry's score stays out of the lists. Searches must ask for more than that.
         """
-        self.entries, self._assumed = len(lengths), assumed
-        pairs, frequency = np.unique(owners(lengths) << 32 | terms, return_counts=True)
+        self.entries = len(lengths)
+        pairs, pair = np.unique(owners(lengths) << 32 | terms, return_inverse=True)
         entry, term = pairs >> 32, pairs & 0xFFFFFFFF
-        saturation = K1 * (1 - B + B * lengths[entry] / mean_length)
-        impact = idf[term] * frequency * (K1 + 1) / (frequency + saturation)
-        impact /= np.bincount(entry, impact)[entry]
+        share = np.bincount(pair, score_shares(terms, lengths, idf, mean_length))
+        unit = np.broadcast_to(units, self.entries)[entry]
+        impact = share / unit
         self._own_terms, self._own_impacts, self._own_offsets = term, impact, offsets_of(np.bincount(entry))
 
-        # Every entry's impacts add up to 1, so a running sum has reached an entry's number where the entry begins.
-        commonest_first = np.lexsort((idf[term], entry))
-        listed = commonest_first[np.cumsum(impact[commonest_first]) - entry > assumed]
+        # Every entry's shares add up to 1, so a running sum has reached an entry's number where the entry begins.
+        commonest_first, listed = np.lexsort((idf[term], entry)), np.empty(len(entry), bool)
+        listed[commonest_first] = np.cumsum(share[commonest_first]) - entry > assumed * unit
+        self._assumed = max(assumed, np.bincount(entry, impact * ~listed).max())
         self._build_lists(term[listed], entry[listed], impact[listed], len(idf))
 
     def _build_lists(self, term: np.ndarray, entry: np.ndarray, impact: np.ndarray, n_terms: int) -> None:
@@ -74,26 +94,33 @@ class BlockMaxIndex:
         return queries[enough], entries[enough]
 
     def _candidates(self, terms: np.ndarray, lengths: np.ndarray, min_score: float) -> tuple[np.ndarray, np.ndarray]:
-        """The pairs that score ``min_score`` on the listed terms alone."""
+        """The pairs that may score ``min_score`` on the listed terms alone.
+
+        A long query is spread over several rows, of which at least one must then reach an even part of that score.
+        """
+        pieces = -(-lengths // _CURSORS_PER_ROW)
+        query = owners(pieces)
+        lengths, min_scores = (lengths[query] + ranges(0, pieces)) // pieces[query], min_score / pieces[query]
         offsets, found = offsets_of(lengths), [np.empty((2, 0), np.int64)]
         by_length = np.argsort(lengths)
         for start in range(0, len(lengths), _QUERIES_AT_ONCE):
-            queries = by_length[start : start + _QUERIES_AT_ONCE]
-            counts = lengths[queries]
+            rows = by_length[start : start + _QUERIES_AT_ONCE]
+            counts = lengths[rows]
             # Rows are filled up with finished cursors, of which each has at least one.
-            cursors = np.full((len(queries), counts[-1] + 1), self._cursor[-1])
+            cursors = np.full((len(rows), counts[-1] + 1), self._cursor[-1])
             own = np.arange(counts[-1] + 1) < counts[:, None]
-            cursors[own] = self._cursor[self._first[terms[ranges(offsets[queries], counts)]]]
-            found.extend(self._traverse(queries, cursors, min_score))
-        queries, entries = np.concatenate(found, axis=1)
-        return queries, entries
+            cursors[own] = self._cursor[self._first[terms[ranges(offsets[rows], counts)]]]
+            found.extend(self._traverse(rows, cursors, min_scores))
+        rows, entries = np.concatenate(found, axis=1)
+        pairs = sorted_set(query[rows] << 32 | entries)
+        return pairs >> 32, pairs & 0xFFFFFFFF
 
-    def _traverse(self, queries: np.ndarray, cursors: np.ndarray, min_score: float) -> list[np.ndarray]:
+    def _traverse(self, queries: np.ndarray, cursors: np.ndarray, min_scores: np.ndarray) -> list[np.ndarray]:
         found, floor = [], np.zeros(len(queries), np.int64)
         while True:
             # The pivot is the first entry for which the lists that have come so far could score enough.
             cursors.sort(axis=1)
-            enough = self._list_max[cursors & 0xFFFFFFFF].cumsum(axis=1) >= min_score
+            enough = self._list_max[cursors & 0xFFFFFFFF].cumsum(axis=1) >= min_scores[queries, None]
             alive = np.flatnonzero(enough[:, -1] & (floor < self.entries))
             if not len(alive):
                 return found
@@ -109,10 +136,10 @@ class BlockMaxIndex:
             on_pivot = self._keys[postings] == wanted
 
             # The maxima of the blocks around the pivot are a tighter bound, and it holds until one of them ends.
-            promising = np.add.reduceat(self._block_max[postings], heads) >= min_score
+            promising = np.add.reduceat(self._block_max[postings], heads) >= min_scores[queries]
             scored = np.flatnonzero(on_pivot & np.repeat(promising, counts))
             scores = np.bincount(np.repeat(rows, counts)[scored], self._impact[postings[scored]], len(rows))
-            found.append(np.stack([queries, pivot])[:, scores >= min_score])
+            found.append(np.stack([queries, pivot])[:, scores >= min_scores[queries]])
             bound_ends = np.minimum(np.minimum.reduceat(self._block_end[postings], heads), cursors[rows, counts] >> 32)
             floor = np.where(promising, pivot + 1, bound_ends)
             cursors[behind] = self._cursor[postings + on_pivot]

@@ -1,16 +1,16 @@
 """Finding the training documents that contain test items of a benchmark.
 
-The items are cut into entries of a BM25 index. Every document is cut into passages that overlap by the length of an
-entry, and every passage is a query. An item that a passage retrieves is then verified against the document: how much
-of its question and of its answer is there, word for word. Words are runs of letters and digits in lower case, so
-changes of case, spacing and punctuation hide nothing.
+Every item and every question is an entry of a BM25 index whose terms are runs of words, and every document is a query.
+An item that a document retrieves is then verified against it: how much of its question and of its answer is there,
+word for word. No leak can score less than its entry's threshold, so the result is that of verifying every pair.
+Words are runs of letters and digits in lower case, so changes of case, spacing and punctuation hide nothing.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -18,18 +18,25 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.arrays import as_lists, elements, list_lengths, offsets_of, owners, positions_in, ranges, sorted_set
-from skyledger.llm.bm25 import BlockMaxIndex
+from skyledger.llm.arrays import (
+    as_lists,
+    elements,
+    factorize,
+    list_lengths,
+    offsets_of,
+    owners,
+    positions_in,
+    ranges,
+    sorted_set,
+)
+from skyledger.llm.bm25 import BlockMaxIndex, score_shares
 from skyledger.llm.frames import doc_id, key_list, small_frame, text, text_slices
 from skyledger.llm.words import WORD, plain_words, window_hashes
 from skyledger.operators.combine import union_all
 from skyledger.session import materialize
 
-ENTRY_WORDS = 64
-PASSAGE_STRIDE = 64
-
-# A question that makes up less of its item than this could not retrieve it alone, so it also has entries of its own.
-QUESTION_SHARE = 0.75
+# Thresholds are lowered by this share, so that rounding cannot lose a leak that just reaches one.
+_ROUNDING = 1e-6
 
 _LEAKS = "doc_id long, text_hash long, item_id long, question_overlap double, answer_overlap double"
 
@@ -38,19 +45,21 @@ _LEAKS = "doc_id long, text_hash long, item_id long, question_overlap double, an
 class LeakRule:
     """When a document counts as containing an item.
 
-    A passage retrieves the items of which an entry reaches ``min_score`` of its greatest possible BM25 score.
     The overlap of a question or an answer is the share of its words that lie in ``run_words`` consecutive ones which
     the document has too; a shorter one must be there whole. An item has leaked if both overlaps reach
     ``min_overlap``, or if that of its question alone reaches ``min_question_alone``. Questions under
     ``min_words`` words occur by chance and never count alone, and items that short in all are not looked for.
     """
 
-    min_score: float = 0.6
     run_words: int = 4
     min_overlap: float = 0.5
     min_question_alone: float = 0.7
     min_words: int = 6
 
+    def __post_init__(self):
+        if min(self.run_words, self.min_overlap, self.min_question_alone) <= 0:
+            raise ValueError("Run length and overlaps must be positive, or every document would contain every item.")
+
 
 def as_completions(items: DataFrame, answer_share: float = 0.25) -> DataFrame:
     """Items that are one ``text`` each, as a ``question`` and the ``answer`` that continues it."""
@@ -68,10 +77,10 @@ def find_leaks(
 
     ``items`` has ``item_id``, ``question`` and ``answer``. Null texts count as empty; an empty answer has an overlap
     of 0. Repeated items count once, repeated documents each have their rows, and ids may be null. Other columns are
-    ignored, all passages of a text are searched however long it is, and if either table is empty nothing leaks.
+    ignored, all of a text is searched however long it is, and if either table is empty nothing leaks.
 
     An index is sent to the tasks, and no document is shuffled. It holds about ``index_words`` words; a larger
-    benchmark is split into several indexes with common statistics, each of which costs a scan of the documents.
+    benchmark is split into several indexes, each of which costs a scan of the documents.
     What one finds is stored before the next is built, so that no plan and no task holds more than one.
     """
     words = F.arrow_udf(_word_hashes, "array<long>")
@@ -82,24 +91,18 @@ def find_leaks(
     )
     items = items.where(F.size("words") >= max(rule.min_words, 1))
 
-    n_items, n_words, n_entries = items.selectExpr(
-        "count(*)", "sum(size(words))", f"sum(ceil(size(words) / {ENTRY_WORDS}))"
-    ).first()
+    n_items, n_words = items.selectExpr("count(*)", "sum(size(words))").first()
     if not n_items:
         return small_frame(docs.sparkSession, [], _LEAKS)
     shards = math.ceil(n_words / index_words)
     items = items.withColumn("shard", F.pmod(F.xxhash64("item_id", "words"), F.lit(shards)))
-    terms = items.select("shard", F.explode(F.array_distinct("words")).alias("term")).groupBy("term")
-    idf = F.expr(f"ln(1 + ({n_items} - count(*) + 5e-1) / (count(*) + 5e-1)) AS idf")
-    terms = materialize(terms.agg(idf, F.collect_set("shard").alias("shards")), "test-terms")
 
-    passages, leaks = docs.select(doc_id().alias("doc_id"), F.xxhash64(text()), text().alias("text")), []
+    texts, leaks = docs.select(doc_id().alias("doc_id"), F.xxhash64(text()), text().alias("text")), []
     for shard in range(shards):
         own_items = items.where(F.col("shard") == shard).toArrow()
         if len(own_items):
-            own_terms = terms.where(F.array_contains("shards", shard)).drop("shards").toArrow()
-            benchmark = _Benchmark(own_items, own_terms, n_words / n_entries, rule)
-            leaks.append(materialize(passages.mapInArrow(partial(_scan, benchmark), _LEAKS), "leaks"))
+            benchmark = _Benchmark(own_items, rule)
+            leaks.append(materialize(texts.mapInArrow(partial(_scan, benchmark), _LEAKS), "leaks"))
     return union_all(leaks)
 
 
@@ -113,23 +116,20 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRu
 class _Benchmark:
     """Test items with their index, as a task holds them."""
 
-    def __init__(self, items: pa.Table, terms: pa.Table, mean_entry_words: float, rule: LeakRule):
+    def __init__(self, items: pa.Table, rule: LeakRule):
         self.rule, self.item_ids, self.asked = rule, items["item_id"].combine_chunks(), items["asked"].to_numpy()
         lengths = list_lengths(items["words"])
         self.words, self.offsets = elements(items["words"]).view(np.uint64), offsets_of(lengths)
-        self.vocabulary = terms["term"].to_numpy().view(np.uint64)
-
-        # A span is a whole item or its question, and is cut into entries of even length.
-        questions = np.flatnonzero((self.asked >= rule.min_words) & (self.asked < QUESTION_SHARE * lengths))
-        item_of_span = np.append(np.arange(len(lengths)), questions)
-        span_lengths = np.append(lengths, self.asked[questions])
-        pieces = -(-span_lengths // ENTRY_WORDS)
-        span = owners(pieces)
-        self.item_of_entry = item_of_span[span]
-        entry_lengths = (span_lengths[span] + ranges(0, pieces)) // pieces[span]
-        numbered = positions_in(self.words[ranges(self.offsets[item_of_span], span_lengths)], self.vocabulary)
-        idf = terms["idf"].to_numpy()
-        self.index = BlockMaxIndex(numbered, entry_lengths, idf, mean_entry_words, assumed=rule.min_score / 2)
+
+        parts = _Parts.of(self.offsets, self.asked, rule)
+        self.widths = np.unique(parts.width).tolist()
+        terms, self.vocabulary = factorize(parts.run_hashes(self.words))
+        self.item_of_entry = parts.item[np.unique(parts.entry, return_index=True)[1]]
+        holders = np.bincount(sorted_set(terms << 32 | np.repeat(parts.item, parts.runs)) >> 32)
+        idf = np.log1p((len(lengths) - holders + 0.5) / (holders + 0.5))
+        entry_lengths = np.bincount(np.repeat(parts.entry, parts.runs))
+        entries = terms, entry_lengths, idf, entry_lengths.mean()
+        self.index = BlockMaxIndex(*entries, assumed=0.5, units=parts.least_scores(score_shares(*entries)))
 
     def leaks(self, texts: pa.Array) -> Iterator[tuple[int, int, float, float]]:
         """The number of the text and of the item, and the two overlaps."""
@@ -145,19 +145,72 @@ class _Benchmark:
                     yield row, item, question, answer
 
     def _retrieve(self, hashes: np.ndarray, offsets: np.ndarray) -> list[tuple[int, int]]:
-        """The pairs of a text and an item that any of its passages retrieves."""
-        counts = np.maximum(-(-(np.diff(offsets) - ENTRY_WORDS) // PASSAGE_STRIDE), 1)
-        row = owners(counts)
-        starts = offsets[row] + ranges(0, counts) * PASSAGE_STRIDE
-        ends = np.minimum(starts + PASSAGE_STRIDE + ENTRY_WORDS, offsets[row + 1])
-
-        terms = positions_in(hashes, self.vocabulary)
-        indexed = np.flatnonzero(terms < len(self.vocabulary))
-        first, last = np.searchsorted(indexed, [starts, ends])
-        pairs = sorted_set(owners(last - first) << 32 | terms[indexed][ranges(first, last - first)])
-        lengths = np.bincount(pairs >> 32, minlength=len(row))
-        passage, entry = self.index.search(pairs & 0xFFFFFFFF, lengths, self.rule.min_score)
-        return sorted(set(zip(row[passage].tolist(), self.item_of_entry[entry].tolist())))
+        """The pairs of a text and an item that it retrieves, however far apart the shared runs lie."""
+        pairs = []
+        for width in self.widths:
+            terms = positions_in(window_hashes(hashes, width), self.vocabulary)
+            starts = np.flatnonzero(terms < len(self.vocabulary))
+            row = np.searchsorted(offsets, starts, "right") - 1
+            pairs.append((row << 32 | terms[starts])[starts + width <= offsets[row + 1]])
+        pairs = sorted_set(np.concatenate(pairs))
+        row, entry = self.index.search(pairs & 0xFFFFFFFF, np.bincount(pairs >> 32), 1 - _ROUNDING)
+        return sorted(set(zip(row.tolist(), self.item_of_entry[entry].tolist())))
+
+
+@dataclass(frozen=True)
+class _Parts:
+    """The spans of words that entries consist of, ordered by entry.
+
+    A leak has the ``overlap`` of every part of some entry, in runs of that part's ``width``.
+    """
+
+    entry: np.ndarray
+    item: np.ndarray
+    start: np.ndarray
+    length: np.ndarray
+    width: np.ndarray
+    overlap: np.ndarray
+
+    @classmethod
+    def of(cls, offsets: np.ndarray, asked: np.ndarray, rule: LeakRule) -> "_Parts":
+        """An entry for each way in which an item can leak."""
+
+        def part(start: int, end: int, overlap: float) -> list[tuple]:
+            return [(start, end - start, min(rule.run_words, end - start), overlap)] if start < end else []
+
+        entries = []
+        for item, (start, end) in enumerate(pairwise(offsets.tolist())):
+            middle = start + int(asked[item])
+            entries.append((item, part(start, middle, rule.min_overlap) + part(middle, end, rule.min_overlap)))
+            if middle - start >= max(rule.min_words, 1):
+                entries.append((item, part(start, middle, rule.min_question_alone)))
+        rows = [(entry, item, *span) for entry, (item, spans) in enumerate(entries) for span in spans]
+        return cls(*map(np.array, zip(*rows)))
+
+    @property
+    def runs(self) -> np.ndarray:
+        return self.length - self.width + 1
+
+    def run_hashes(self, words: np.ndarray) -> np.ndarray:
+        """The runs of all parts, end to end."""
+        starts, widths = ranges(self.start, self.runs), np.repeat(self.width, self.runs)
+        hashes = np.empty(len(starts), np.uint64)
+        for width in np.unique(self.width):
+            hashes[widths == width] = window_hashes(words, width)[starts[widths == width]]
+        return hashes
+
+    def least_scores(self, run_scores: np.ndarray) -> np.ndarray:
+        """Per entry, a score that every leak reaches.
+
+        A run pays its score in equal shares for its words, so a word costs at least the lowest share of any run over
+        it. No leak pays less than the cheapest words cost that make up the overlap of each part.
+        """
+        starts, widths = ranges(offsets_of(self.length)[:-1], self.runs), np.repeat(self.width, self.runs)
+        part = owners(self.length)
+        costs = np.full(len(part), np.inf)
+        np.minimum.at(costs, ranges(starts, widths), np.repeat(run_scores / widths, widths))
+        needed = ranges(0, self.length) / self.length[part] < self.overlap[part]
+        return np.bincount(self.entry[part], costs[np.lexsort((costs, part))] * needed)
 
 
 class _Document:

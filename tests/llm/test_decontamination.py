@@ -1,8 +1,10 @@
+import math
+
 import numpy as np
 import pytest
 
 from skyledger.llm.bm25 import B, K1, BlockMaxIndex
-from skyledger.llm.decontamination import as_completions, drop_contaminated, find_leaks
+from skyledger.llm.decontamination import LeakRule, as_completions, drop_contaminated, find_leaks
 from tests.llm.corpus import ODD_TEXTS, assert_clashes_survive, documents, edited, prose, with_clashes
 from tests.support import values
 
@@ -70,6 +72,46 @@ def test_a_question_is_found_without_its_long_answer_but_not_the_answer_without_
     assert values(leaks, "doc_id", "item_id", "question_overlap") == [(0, 1, 1.0), (2, 2, 1.0)]
 
 
+def overlap(part: str, text: str, run_words: int) -> float:
+    words, covered = part.split(), set()
+    width = min(run_words, len(words))
+    for start in range(len(words) - width + 1):
+        if f" {' '.join(words[start : start + width])} " in f" {text} ":
+            covered.update(range(start, start + width))
+    return len(covered) / max(len(words), 1)
+
+
+@pytest.mark.parametrize("rule", [LeakRule(), LeakRule(run_words=2, min_overlap=0.6, min_question_alone=0.3)])
+def test_cut_off_and_scattered_quotes_are_found_as_by_verifying_every_pair(spark, rule):
+    # Made-up items, and quotes of them that are cut off or torn apart for the test.
+    items = [(number, prose(number, 6 + 2 * number), prose(100 + number, number % 13)) for number in range(20)]
+    items += [(20, prose(20, 400), prose(120, 90)), (21, prose(21, 2), prose(121, 16))]
+    items += [(22, f"{'ka ki ' * 10}{prose(22, 8)}", "ka ki"), (23, f"{items[9][1]} {prose(23, 9)}", "no")]
+    texts = []
+    for number, question, answer in items:
+        question, answer = question.split(), answer.split()
+        for of_question, of_answer in [(0.6, 0), (0.7, 0), (0.75, 0), (0.5, 0.5), (0.4, 1)]:
+            asked, answered = math.ceil(of_question * len(question)), math.ceil(of_answer * len(answer))
+            for quote in (question[:asked] + answer[:answered], question[-asked:] + answer[:answered]):
+                texts.append(" ".join([prose(number, 50, "south"), *quote, prose(number, 50, "east")]))
+        pieces = [" ".join(question[start : start + 4]) for start in range(0, len(question), 4)]
+        texts.append(f" {prose(number, 130, 'south')} ".join(pieces))
+
+    expected = []
+    for row, text in enumerate(texts):
+        for number, question, answer in items:
+            overlaps = [overlap(part, text, rule.run_words) for part in (question, answer)]
+            alone = overlaps[0] >= rule.min_question_alone and len(question.split()) >= rule.min_words
+            if alone or min(overlaps) >= rule.min_overlap:
+                expected.append((row, number, *overlaps))
+
+    leaks = find_leaks(documents(spark, enumerate(texts)), documents(spark, items, ITEMS), rule)
+
+    found = values(leaks, "doc_id", "item_id", "question_overlap", "answer_overlap")
+    assert len(found) == len(expected) > 100
+    assert found == expected
+
+
 def test_rows_are_dropped_by_their_own_text_whatever_their_id(spark):
     item = prose(1, 20)
     items = as_completions(documents(spark, [(None, item), (2, None), (3, "")], "item_id long, text string"))
