@@ -48,7 +48,8 @@ class LeakRule:
     The overlap of a question or an answer is the share of its words that lie in ``run_words`` consecutive ones which
     the document has too; a shorter one must be there whole. An item has leaked if both overlaps reach
     ``min_overlap``, or if that of its question alone reaches ``min_question_alone``. Questions under
-    ``min_words`` words occur by chance and never count alone, and items that short in all are not looked for.
+    ``min_words`` words occur by chance and never count alone. An item that short in all has leaked only if its
+    question and answer are there whole and in one piece, so one that is a common phrase marks every text that has it.
     """
 
     run_words: int = 4
@@ -78,6 +79,7 @@ def find_leaks(
     ``items`` has ``item_id``, ``question`` and ``answer``. Null texts count as empty; an empty answer has an overlap
     of 0. Repeated items count once, repeated documents each have their rows, and ids may be null. Other columns are
     ignored, all of a text is searched however long it is, and if either table is empty nothing leaks.
+    An item without any words is in no document.
 
     An index is sent to the tasks, and no document is shuffled. It holds about ``index_words`` words; a larger
     benchmark is split into several indexes, each of which costs a scan of the documents.
@@ -89,7 +91,7 @@ def find_leaks(
     items = materialize(items, "test-items").selectExpr(
         "item_id", "size(question) AS asked", "concat(question, answer) AS words"
     )
-    items = items.where(F.size("words") >= max(rule.min_words, 1))
+    items = items.where(F.size("words") > 0)
 
     n_items, n_words = items.selectExpr("count(*)", "sum(size(words))").first()
     if not n_items:
@@ -138,10 +140,11 @@ class _Benchmark:
         for row, retrieved in groupby(self._retrieve(hashes, words.offsets), itemgetter(0)):
             document = _Document(hashes[words.offsets[row] : words.offsets[row + 1]], rule.run_words)
             for _, item in retrieved:
-                parts = np.split(self.words[self.offsets[item] : self.offsets[item + 1]], [self.asked[item]])
-                question, answer = map(document.overlap, parts)
+                whole = self.words[self.offsets[item] : self.offsets[item + 1]]
+                question, answer = map(document.overlap, np.split(whole, [self.asked[item]]))
                 alone = question >= rule.min_question_alone and self.asked[item] >= rule.min_words
-                if alone or min(question, answer) >= rule.min_overlap:
+                quoted = alone or min(question, answer) >= rule.min_overlap
+                if quoted if len(whole) >= rule.min_words else document.has_runs(whole, len(whole)).all():
                     yield row, item, question, answer
 
     def _retrieve(self, hashes: np.ndarray, offsets: np.ndarray) -> list[tuple[int, int]]:
@@ -180,6 +183,9 @@ class _Parts:
 
         entries = []
         for item, (start, end) in enumerate(pairwise(offsets.tolist())):
+            if end - start < rule.min_words:
+                entries.append((item, [(start, end - start, end - start, 1.0)]))
+                continue
             middle = start + int(asked[item])
             entries.append((item, part(start, middle, rule.min_overlap) + part(middle, end, rule.min_overlap)))
             if middle - start >= max(rule.min_words, 1):
@@ -225,11 +231,14 @@ class _Document:
         if not len(part):
             return 0.0
         width = min(self._run_words, len(part))
+        return float(np.mean(np.convolve(self.has_runs(part, width), np.ones(width)) > 0))
+
+    def has_runs(self, part: np.ndarray, width: int) -> np.ndarray:
+        """For every run of ``width`` words in ``part``, whether the document has it too."""
         if width not in self._runs_by_width:
             self._runs_by_width[width] = np.sort(window_hashes(self._words, width))
         runs, wanted = self._runs_by_width[width], window_hashes(part, width)
-        shared = np.searchsorted(runs, wanted, "right") > np.searchsorted(runs, wanted, "left")
-        return float(np.mean(np.convolve(shared, np.ones(width)) > 0))
+        return np.searchsorted(runs, wanted, "right") > np.searchsorted(runs, wanted, "left")
 
 
 def _scan(benchmark: _Benchmark, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

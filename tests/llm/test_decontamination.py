@@ -50,6 +50,7 @@ def test_items_are_found_anywhere_in_any_spelling_and_clean_documents_are_left_a
         (5, 6, 1.0, 1.0),
         (5, 10, 1.0, 1.0),
         (6, 11, 1.0, 0.0),
+        (11, 13, 1.0, 0.0),
         *[(100 + skip, 0, 1.0, 1.0) for skip in range(140)],
     ]
 
@@ -112,6 +113,17 @@ def test_cut_off_and_scattered_quotes_are_found_as_by_verifying_every_pair(spark
     assert found == expected
 
 
+def test_a_short_item_is_found_only_whole_and_in_one_piece(spark):
+    # Items and texts are made up for the test.
+    items = [(1, "Capital of the moon?", "Luna"), (2, "two words", None), (3, "?", None)]
+    texts = ["capital of the moon luna", f"{prose(1, 200)} CAPITAL of the\nmoon: Luna! {prose(2, 9)}", "two words"]
+    texts += ["capital of the moon is luna", "luna capital of the moon", "luna", "words two", "words ?"]
+
+    leaks = find_leaks(documents(spark, enumerate(texts)), documents(spark, items, ITEMS))
+
+    assert values(leaks, "doc_id", "item_id") == [(0, 1), (1, 1), (2, 2)]
+
+
 def test_rows_are_dropped_by_their_own_text_whatever_their_id(spark):
     item = prose(1, 20)
     items = as_completions(documents(spark, [(None, item), (2, None), (3, "")], "item_id long, text string"))
