@@ -3,25 +3,27 @@
 Documents are summed by *pattern*, the set of sources that they belong to, and a min-cost flow decides how many words
 each pattern gives to each source. A pattern's documents stand in a seeded order that is gone through lap after lap,
 and its sources take one stretch of that sequence each. The place of a document is a hash of its own values, so once
-the ends of the stretches are known, choosing is an expression on each row: no text is shuffled, and reruns agree.
+the ends of the stretches are known, choosing is an expression on each row, and reruns agree. No text is shuffled as
+long as the plan is small enough to broadcast.
 """
 
-from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.llm.components import least_reachable
 from skyledger.llm.flow import Source, capped_shares, cheapest_flow
 from skyledger.llm.frames import doc_id, small_frame, text
 from skyledger.llm.words import WORD
 from skyledger.session import materialize
 
-# The flow is solved in one process, and its result is broadcast.
-MAX_PATTERNS = 100_000
+# A plan with up to so many pairs of a pattern and a source is broadcast; a larger one is left to a shuffle.
+MAX_BROADCAST_ARCS = 100_000
 
 # The order is by slot and then within slots, so only the slots in which a stretch ends are ever sorted.
 DOCUMENTS_PER_SLOT = 500
@@ -30,6 +32,8 @@ MAX_SLOTS = 2**16
 # So many seeded orders within slots are tried; the one whose stretches can end closest to their targets is used.
 ORDERS_TRIED = 16
 
+_ARC = ["pattern", "size", "slots", "turn", "source"]
+
 Weights = Mapping[Source, float] | Callable[[Sequence[Source]], Mapping[Source, float]]
 
 
@@ -48,7 +52,7 @@ class Mix:
         place = "struct(lap, pmod(key, slots) AS slot, xxhash64(key, order) AS position)"
         laps = f"transform(sequence(0L, {self.max_repeats - 1}L), lap -> filter(ends, end -> {place} < end.place))"
         taken = f"transform(filter({laps}, ahead -> has_words AND size(ahead) > 0), ahead -> ahead[0].source)"
-        rows = rows.join(F.broadcast(self.stretches), "pattern", "left").selectExpr("row", f"{taken} AS taken_for")
+        rows = rows.join(self.stretches, "pattern", "left").selectExpr("row", f"{taken} AS taken_for")
         return rows.select(F.col("row").withField("taken_for", F.col("taken_for")).alias("row")).select("row.*")
 
 
@@ -82,34 +86,62 @@ def plan_mix(sized: DataFrame, weights: Weights, share: float = 1.0, max_repeats
     Null is a source like any other. A document without words, or without a source that has a weight, is never taken.
     Rows with the same id and sources, also those without an id, are taken or left together. An empty table gives an
     empty mix. ``sized`` is read three times, so store it first.
+
+    There may be any number of patterns. The calling process holds a few numbers per source, as it does the weights,
+    and each group of sources that overlaps connect is solved in a task of its own.
     """
-    spark = sized.sparkSession
     rows = sized.select(_pattern(F.col("sources")), _key(seed), F.coalesce("size", F.lit(0)).alias("size"))
-    totals = rows.groupBy("pattern").agg(F.sum("size"), F.count("*")).orderBy("pattern").take(MAX_PATTERNS + 1)
-    if len(totals) > MAX_PATTERNS:
-        raise ValueError(f"The documents belong to more than {MAX_PATTERNS} combinations of sources.")
-    sizes = {tuple(pattern): size for pattern, size, _ in totals}
-    slots = {tuple(pattern): min(1 + count // DOCUMENTS_PER_SLOT, MAX_SLOTS) for pattern, _, count in totals}
-
-    source_sizes = Counter()
-    for pattern, size in sizes.items():
-        source_sizes.update(dict.fromkeys(pattern, size))
-    names = sorted(source_sizes, key=lambda name: (name is None, name))
-    caps = {name: max_repeats * source_sizes[name] for name in names}
+    slots = F.expr(f"least(1 + count(*) div {DOCUMENTS_PER_SLOT}, {MAX_SLOTS}) AS slots")
+    patterns = materialize(rows.groupBy("pattern").agg(F.sum("size").alias("size"), slots), "patterns")
+    words = patterns.selectExpr("sum(size)").first()[0] or 0
+    arcs = patterns.select("*", F.posexplode("pattern").alias("turn", "source"))
+
+    totals = arcs.groupBy("source").agg(F.sum("size"), F.max(F.size("pattern") > 1), F.count("*")).toArrow()
+    names, sizes, overlaps, arc_counts = (column.to_pylist() for column in totals.sort_by("source").columns)
+    caps = {name: max_repeats * size for name, size in zip(names, sizes)}
     weights = weights(names) if callable(weights) else weights
-    targets = capped_shares(Fraction(share) * sum(sizes.values()), weights, caps)
-    flow = cheapest_flow(sizes, {name: round(target) for name, target in targets.items()}, max_repeats)
-
-    ends = [
-        (list(pattern), slots[pattern], turn, source, *divmod(end, sizes[pattern]))
-        for pattern, given in flow.items()
-        for turn, (source, end) in enumerate(zip(given, accumulate(given.values())))
-        if given[source]
-    ]
-    ends = small_frame(spark, ends, "pattern array<string>, slots long, turn int, source string, lap long, at long")
-    summary = [(name, source_sizes[name], float(targets[name])) for name in names]
-    summary = small_frame(spark, summary, "source string, source_size long, target double")
-    return Mix(summary, materialize(_place_ends(rows, ends), "stretches"), max_repeats, seed)
+    targets = capped_shares(Fraction(share) * words, weights, caps).values()
+    quotas = small_frame(
+        sized.sparkSession,
+        list(zip(range(len(names)), names, sizes, overlaps, map(float, targets), map(round, targets))),
+        "id long, name string, source_size long, overlapping boolean, target double, quota long",
+    )
+    quotas = materialize(quotas, "quotas")
+
+    def joinable(plan: DataFrame) -> DataFrame:
+        return F.broadcast(plan) if sum(arc_counts) <= MAX_BROADCAST_ARCS else plan
+
+    arcs = arcs.join(joinable(quotas), F.expr("source <=> name"))
+    ends = arcs.where("NOT overlapping").select(*_ARC, F.col("quota").alias("reach"))
+    if any(overlaps):
+        ends = ends.union(_solve_groups(arcs.where("overlapping"), max_repeats))
+    ends = ends.where("reach > 0").selectExpr(*_ARC, "reach div size AS lap", "reach % size AS at").drop("size")
+    stretches = materialize(_place_ends(rows, ends, joinable), "stretches")
+    summary = quotas.selectExpr("name AS source", "source_size", "target")
+    return Mix(joinable(summary), joinable(stretches), max_repeats, seed)
+
+
+def _solve_groups(arcs: DataFrame, max_repeats: int) -> DataFrame:
+    """The arcs that carry words, and how many words into its pattern's sequence the stretch of each will ``reach``."""
+
+    def solve(group: pa.Table) -> pa.Table:
+        group = group.sort_by("id")
+        patterns = list(map(tuple, group["pattern"].to_pylist()))
+        sources, turns = group["source"].to_pylist(), group["turn"].to_pylist()
+        sizes = dict(zip(patterns, group["size"].to_pylist()))
+        # A fixed order settles which of several equally cheap flows is chosen.
+        ordered = sorted(sizes, key=lambda pattern: [(name is not None, name) for name in pattern])
+        quotas = dict(zip(sources, group["quota"].to_pylist()))
+        flow = cheapest_flow({pattern: sizes[pattern] for pattern in ordered}, quotas, max_repeats)
+        ends = {pattern: list(accumulate(given.values())) for pattern, given in flow.items()}
+        reach = pa.array([ends[pattern][turn] for pattern, turn in zip(patterns, turns)], pa.int64())
+        used = [flow[pattern][source] > 0 for pattern, source in zip(patterns, sources)]
+        return group.select(_ARC).append_column("reach", reach).filter(used)
+
+    roots = least_reachable(arcs.selectExpr("id", "min(id) OVER (PARTITION BY pattern)"))
+    groups = arcs.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id")).groupBy("root")
+    columns = "pattern array<string>, size long, slots long, turn int, source string, reach long"
+    return materialize(groups.applyInArrow(solve, columns), "flows")
 
 
 def _pattern(sources: Column) -> Column:
@@ -121,19 +153,19 @@ def _key(seed: int) -> Column:
     return F.xxhash64(F.lit(seed), doc_id()).alias("key")
 
 
-def _place_ends(rows: DataFrame, ends: DataFrame) -> DataFrame:
+def _place_ends(rows: DataFrame, ends: DataFrame, joinable: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Per pattern, the order to use and the places, between documents, that are nearest to the ends of stretches.
 
     A stretch should end ``at`` so many words into its last ``lap``.
     """
-    rows = rows.where("size > 0").join(F.broadcast(ends.select("pattern", "slots").distinct()), "pattern")
+    rows = rows.where("size > 0").join(joinable(ends.select("pattern", "slots").distinct()), "pattern")
     rows = rows.selectExpr("pattern", "pmod(key, slots) AS slot", "key", "size")
     slots = rows.groupBy("pattern", "slot").agg(F.sum("size").alias("words"))
     slots = slots.selectExpr("*", "sum(words) OVER (PARTITION BY pattern ORDER BY slot) - words AS before")
-    ends = slots.join(F.broadcast(ends), "pattern").where("at >= before AND at < before + words")
+    ends = slots.join(joinable(ends), "pattern").where("at >= before AND at < before + words")
 
     orders = (
-        rows.join(F.broadcast(ends), ["pattern", "slot"])
+        rows.join(joinable(ends), ["pattern", "slot"])
         .groupBy("pattern", "slots", "turn", "source", "lap", "slot", F.expr("at - before AS wanted"), "key")
         .agg(F.sum("size").alias("size"))
         .withColumn("order", F.explode(F.sequence(F.lit(1), F.lit(ORDERS_TRIED))))

@@ -71,7 +71,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     sized = materialize(docs.select("doc_id", sources.alias("sources"), word_count().alias("size")), "sizes")
     mix = plan_mix(sized, source_weights, share=1.0, max_repeats=3)
     assigned = mix.assign(sized, F.col("sources"), F.col("size") > 0)
-    return assigned.join(F.broadcast(mix.sources), F.expr("sources[0] <=> source")).selectExpr(
+    return assigned.join(mix.sources, F.expr("sources[0] <=> source")).selectExpr(
         "doc_id", "size", "source_size", "target", "size * size(taken_for) AS taken", "source"
     )
 

@@ -73,6 +73,18 @@ def test_one_pattern_is_shared_between_its_sources(spark):
     assert values(mix, "doc_id", "copy") == list(product(range(30), (1, 2)))
 
 
+def test_very_many_sources_are_mixed_whether_they_overlap_or_not(spark):
+    alone = spark.range(100_001).selectExpr("id AS doc_id", "'a b' AS text", "array(string(id)) AS origins")
+    shared = [["x", "y"], ["y", "z"], ["z"], ["p", None], ["p"]]
+    docs = alone.union(documents(spark, [(-1 - number, "a b", names) for number, names in enumerate(shared)], SOURCED))
+
+    mix = mix_documents(docs, F.col("origins"), lambda names: dict.fromkeys(names, 1))
+
+    taken = mix.select("doc_id", "origins", "quota_source").collect()
+    assert len(taken) == len({row.doc_id for row in taken}) == len({row.quota_source for row in taken}) == 100_006
+    assert all(row.quota_source in row.origins for row in taken)
+
+
 def test_odd_rows_are_taken_only_if_they_have_words_and_a_weighted_source(spark):
     rows = [(1, None, ["x"]), (2, " ", ["x"]), (3, "a", None), (4, "a", []), (5, "a", ["unweighted"])]
     rows += [(None, "a", ["x"]), (6, "a", ["x"]), (6, "a", ["x"]), (7, "a " * 50_000, ["x"])]
