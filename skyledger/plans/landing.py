@@ -15,15 +15,20 @@ from skyledger.sources.service import WeatherService, fetch
 
 
 def land_responses(requests: DataFrame, service: WeatherService, data_dir: str) -> DataFrame:
-    """Append one response per request to ``api_responses`` in ``data_dir`` and return them as landed.
+    """Append one response per request to ``api_responses`` in ``data_dir`` and return them as landed."""
+    return land_answers(fetch(requests, service), data_dir)
+
+
+def land_answers(answers: DataFrame, data_dir: str) -> DataFrame:
+    """Give ``answers`` new ids, append them to ``api_responses`` in ``data_dir`` and return them as landed.
 
     The answers are saved in scratch space first, so a failure while landing them does not ask the service again.
     """
-    spark, landing = requests.sparkSession, input_path(data_dir, "api_responses")
+    spark, landing = answers.sparkSession, input_path(data_dir, "api_responses")
     highest_id = 0
     if Folder(spark, landing).matching("*"):
         highest_id = read_responses(spark, data_dir).selectExpr("max(response_id)").first()[0] or 0
-    answers = fetch(requests, service).withColumns(as_columns(response_id=ids_after(highest_id)))
+    answers = answers.withColumns(as_columns(response_id=ids_after(highest_id)))
     responses = materialize(answers.select(*RESPONSES.names), "responses")
     responses.write.mode("append").parquet(landing)
     return responses
