@@ -1,7 +1,8 @@
 """Following each key through its versions, which are rows with an ``ingested_at`` and a ``measured`` struct.
 
 A key has at most one version per ``ingested_at``. It may have any number of them, so the operators work minute by
-minute and look across a whole key at only one row per minute.
+minute and look across a whole key at only one row per minute. That takes several shuffles. Keys that are known not to
+be ``crowded`` are followed in one window, which takes none if their versions lie together already.
 """
 
 from collections.abc import Sequence
@@ -15,8 +16,10 @@ from skyledger.operators.combine import union_all
 _ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 
-def with_previous(versions: DataFrame, key: Sequence[str]) -> DataFrame:
+def with_previous(versions: DataFrame, key: Sequence[str], crowded: bool = True) -> DataFrame:
     """Add what the ``previous`` version measured, which is null for a key's first version."""
+    if not crowded:
+        return _with_lag(versions, key)
     in_minute = (*key, "load_minute")
     closing = f"last(measured) OVER {window(in_minute, 'ingested_at', _ALL_ROWS)}"
     linked = _with_lag(_with_minute(versions), in_minute).withColumns(as_columns(closing=closing))
@@ -25,12 +28,16 @@ def with_previous(versions: DataFrame, key: Sequence[str]) -> DataFrame:
     return linked.where("previous IS NOT NULL").unionByName(openers).drop("load_minute", "closing")
 
 
-def validity_periods(versions: DataFrame, key: Sequence[str]) -> DataFrame:
+def validity_periods(versions: DataFrame, key: Sequence[str], crowded: bool = True) -> DataFrame:
     """One row per key and maximal run of successive versions that measured the same.
 
     The runs are numbered as ``revision`` and have a ``valid_from``, a ``valid_to`` (null for the last) and
     the ``load_count`` of their versions.
     """
+    if not crowded:
+        load_count = "coalesce(following.number, versions + 1) - number"
+        period = named(revision="piece", valid_from="ingested_at", valid_to="following.at", load_count=load_count)
+        return _runs(versions, key).select(*key, "measured", *period)
     in_minute = (*key, "load_minute")
     pieces = _runs(_with_minute(versions), in_minute)
     firsts = _across_minutes(pieces.where("piece = 1"), key)

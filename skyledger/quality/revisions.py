@@ -1,19 +1,26 @@
 """What overlapping loads do to each hour: its history of values, and what each load date contributed."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from skyledger.functions.exact import round_float
 from skyledger.functions.expressions import struct
 from skyledger.functions.times import FETCH_WINDOW_DAYS
 from skyledger.operators import history
-from skyledger.operators.combine import side_by_side
+from skyledger.operators.combine import outside, side_by_side, union_all, within
+from skyledger.operators.days import CITY_DAY
 from skyledger.operators.versions import HAS_HOUR_KEY, latest_versions
 from skyledger.schemas import HOUR_KEY, METRICS
 
+# A city's day with more rows than this is too much for one task.
+CROWDED_DAY_ROWS = 1_000_000
+
 
 def value_history(raw: DataFrame) -> DataFrame:
     """One row per city, hour and period in which the hour's values stood unchanged."""
-    periods = history.validity_periods(_one_version_per_load(raw), HOUR_KEY)
+    periods = _follow_hours(raw, history.validity_periods)
     return periods.selectExpr(*HOUR_KEY, "revision", "valid_from", "valid_to", "load_count", "measured.*")
 
 
@@ -38,6 +45,18 @@ def changes_by_load_date(raw: DataFrame) -> DataFrame:
     return counts.fillna(0).selectExpr("load_date", *of_rows, surplus, *of_versions)
 
 
-def _one_version_per_load(raw: DataFrame) -> DataFrame:
+def _follow_hours(raw: DataFrame, follow: Callable[..., DataFrame]) -> DataFrame:
+    """Apply an operator of :mod:`history` to every hour, in a single shuffle for all but the crowded days."""
+    rows = raw.where(HAS_HOUR_KEY).selectExpr("*", "date(recorded_at) AS record_date")
+    crowded_days = F.broadcast(rows.groupBy(*CITY_DAY).count().where(f"count > {CROWDED_DAY_ROWS}").drop("count"))
+    parts = {False: outside(rows, crowded_days).repartition(*CITY_DAY), True: within(rows, crowded_days)}
+    return union_all(
+        follow(_one_version_per_load(part, "record_date"), (*HOUR_KEY, "record_date"), crowded=crowded)
+        for crowded, part in parts.items()
+    )
+
+
+def _one_version_per_load(raw: DataFrame, *per: str) -> DataFrame:
     measured = struct(**{metric: round_float(metric, 3) for metric in METRICS}, weather_code="weather_code")
-    return latest_versions(raw, per=["ingested_at"]).selectExpr(*HOUR_KEY, "ingested_at", f"{measured} AS measured")
+    versions = latest_versions(raw, per=[*per, "ingested_at"])
+    return versions.selectExpr(*HOUR_KEY, *per, "ingested_at", f"{measured} AS measured")

@@ -1,5 +1,6 @@
 """Spark session set-up, shared scratch space and helpers for jobs that run several actions."""
 
+import re
 import sys
 import tempfile
 import uuid
@@ -29,6 +30,9 @@ DEFAULT_SETTINGS = {
 # A cluster that grows on demand may have hardly any executors at the moment of asking.
 MIN_CLUSTER_CORES = 200
 
+# So many stored bytes hold about a million hourly readings, which a task can sort without spilling.
+READING_BYTES_PER_TASK = 2**22
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session tuned for these jobs. Results do not depend on it: any Spark 4 session will do."""
@@ -42,6 +46,22 @@ def expected_cores(spark: SparkSession) -> int:
     return cores if _is_local(spark) else max(cores, MIN_CLUSTER_CORES)
 
 
+def fit_tasks_to_readings(spark: SparkSession, stored_bytes: int) -> None:
+    """Make the session's tasks small enough for a table of hourly readings; finer settings stay as they are.
+
+    Spark sizes tasks by stored bytes, but a reading takes some forty times as much room in a sort as in Parquet.
+    """
+    if stored_bytes <= READING_BYTES_PER_TASK:
+        return
+    limits = {"maxPartitionBytes": READING_BYTES_PER_TASK, "openCostInBytes": READING_BYTES_PER_TASK // 8}
+    for name, limit in limits.items():
+        if _as_bytes(spark.conf.get(f"spark.sql.files.{name}")) > limit:
+            spark.conf.set(f"spark.sql.files.{name}", limit)
+    partitions = stored_bytes // (2 * READING_BYTES_PER_TASK)
+    if partitions > int(spark.conf.get("spark.sql.shuffle.partitions")):
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unused path in the shared folder named by ``spark.checkpoint.dir``."""
     context = spark.sparkContext
@@ -102,5 +122,10 @@ def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
         return [future.result() for future in futures]
 
 
+def _as_bytes(size: str) -> int:
+    number, unit = re.fullmatch(r"(\d+)([kmgtp]?)b?", size.strip().lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or "b")
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger import schemas
 from skyledger.operators.versions import narrowed
-from skyledger.session import concurrently
+from skyledger.session import concurrently, fit_tasks_to_readings
 from skyledger.sources.files import Folder
 from skyledger.sources.stores import AUDIT, RAW, import_audit, import_raw
 from skyledger.sources.tables import MONTH, Table, Warehouse
@@ -30,10 +30,18 @@ def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     Where the data folder is also a warehouse, its two stores take the place of the files of their names.
     """
     if table in _STORES and (store := Table(spark, data_dir, _STORES[table])).exists():
+        fit_tasks(spark, table, store.path)
         return store.scan().select(*INPUT_SCHEMAS[table].names, MONTH)
+    fit_tasks(spark, table, input_path(data_dir, table))
     return spark.read.schema(INPUT_SCHEMAS[table]).parquet(input_path(data_dir, table))
 
 
+def fit_tasks(spark: SparkSession, table: str, path: str) -> None:
+    """Size the session's tasks for the input table at ``path``, if it is one of those that hold hourly series."""
+    if table in (*_STORES, "api_responses") and (folder := Folder(spark, path)).exists():
+        fit_tasks_to_readings(spark, stored_bytes=folder.usage()[1])
+
+
 def import_stores(warehouse: Warehouse, data_dir: str) -> None:
     """Start both stores of the warehouse from month-split copies of those in a data folder."""
     concurrently(

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.analytics.geography import rain_systems
+from skyledger.catalog import QUERIES
 from skyledger.marts.daily import daily_from_raw
+from skyledger.quality import revisions
 from skyledger.quality.findings import identity_conflicts
 from skyledger.quality.queries import forecast_error_by_lead
 from skyledger.sources.inputs import read_raw
@@ -45,6 +47,13 @@ def test_results_are_whole_with_a_crowded_city(results, skewed_dir, name):
     assert_same_rows(results[name, skewed_dir].result(), by_definition(name, skewed_dir))
 
 
+@pytest.mark.parametrize("name", ["revision_history"])
+@pytest.mark.parametrize("limit", [0, 100])
+def test_crowded_days_are_followed_by_the_minute_to_the_same_result(spark, skewed_dir, monkeypatch, name, limit):
+    monkeypatch.setattr(revisions, "CROWDED_DAY_ROWS", limit)
+    assert_same_rows(QUERIES[name](spark, skewed_dir).toArrow(), by_definition(name, skewed_dir))
+
+
 def test_losing_versions_are_dropped_before_any_shuffle(spark, skewed_dir):
     plan = plan_of(daily_from_raw(read_raw(spark, skewed_dir)))
     assert "row_number(), 1, Partial" in plan.rpartition("Exchange")[2]
