@@ -66,6 +66,10 @@ def clock_second(moment: Sql) -> Sql:
     return f"({moment} - INTERVAL '0.000001' SECOND * pmod({epoch_micros(moment)}, {MICROS_PER_SECOND}))"
 
 
+def micros_past_hour(moment: Sql) -> Sql:
+    return f"pmod({epoch_micros(moment)}, {MICROS_PER_HOUR})"
+
+
 def observed_utc(recorded_at: Sql) -> Sql:
     """An observation time on the UTC clock that load times use."""
     return add_hours(recorded_at, -OBSERVATION_UTC_OFFSET_HOURS)

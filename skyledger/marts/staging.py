@@ -36,14 +36,14 @@ _STAGING_COLUMNS = (
 )
 
 
-def stage(raw: DataFrame) -> DataFrame:
+def stage(raw: DataFrame, by_day: bool = True) -> DataFrame:
     """Clean hourly readings from the raw store.
 
     Versions are resolved on every read, so the marts are right whether or not the store was compacted.
-    Each task drops the versions that lose within it, and the rest are spread by city and hour, so a much-polled
-    city overloads no task.
+    Each task drops the versions that lose within it, and the rest are spread by city and day, or by city and hour
+    without ``by_day``, so a much-polled city overloads no task.
     """
-    return describe_readings(latest_versions(raw))
+    return describe_readings(latest_versions(raw, by_day=by_day))
 
 
 def describe_readings(readings: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

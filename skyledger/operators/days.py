@@ -5,14 +5,15 @@ from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.expressions import listed, literal
-from skyledger.functions.times import by_month, on_dates
-from skyledger.operators.combine import never_broadcast, outside, union_all, within
+from skyledger.functions.expressions import Sql, listed, literal, named
+from skyledger.functions.times import by_month, micros_past_hour, on_dates
+from skyledger.operators.combine import never_broadcast, union_all, within
 from skyledger.operators.versions import HAS_HOUR_KEY
 from skyledger.session import cached
 from skyledger.sources.tables import MONTH, in_months_of
@@ -20,8 +21,14 @@ from skyledger.sources.tables import MONTH, in_months_of
 CITY_DAY = ["city", "record_date"]
 MAX_BROADCAST_DAYS = 500_000
 
+IS_ON_THE_HOUR = f"({micros_past_hour('recorded_at')} = 0)"
+
 _RECORD_DATE = "date(recorded_at) AS record_date"
 
+# A span holds this many dates of a city as the bits of one number. Its row is a quarter wider than a single day's.
+_SPAN_DAYS = 64
+_SPAN_WIDTH = 1.25
+
 
 class Cities(NamedTuple):
     """At most ``number`` cities, with names from ``first`` to ``last``."""
@@ -59,8 +66,7 @@ class TouchedDays:
     @property
     def scope(self) -> DataFrame:
         """The rows, for use in a join: broadcast if they are few enough, else shuffled."""
-        is_small = sum(cities.number for cities in self.cities.values()) <= MAX_BROADCAST_DAYS
-        return F.broadcast(self.rows) if is_small else never_broadcast(self.rows)
+        return F.broadcast(self.rows) if self._are_few else never_broadcast(self.rows)
 
     def widened(self, before: int, after: int) -> "TouchedDays":
         """These days together with the given numbers of dates before and after each."""
@@ -86,9 +92,39 @@ class TouchedDays:
             parts = [readings.where(self._bounds(self.dates))]
         return within(union_all(parts).selectExpr("*", _RECORD_DATE), self.scope).drop("record_date")
 
-    def other_readings(self, readings: DataFrame) -> DataFrame:
-        """The readings that :meth:`readings_of` leaves out."""
-        return outside(readings.selectExpr("*", _RECORD_DATE), self.scope).drop("record_date")
+    def other_readings(self, readings: DataFrame, only: Sql = "true") -> DataFrame:
+        """Leave out the readings that lie on these days, or ``only`` those of them that meet a condition."""
+        return self._matched(readings, "left_anti", only)
+
+    @property
+    def _are_few(self) -> bool:
+        return sum(cities.number for cities in self.cities.values()) <= MAX_BROADCAST_DAYS
+
+    @cached_property
+    def _lookup(self) -> tuple[DataFrame, Sql]:
+        """A join side that holds these days, and the condition under which it has the date of a reading.
+
+        Days that are too many to broadcast one by one mostly fit as spans, and then no reading needs a shuffle.
+        The busiest date lies in the middle of a span, so the window of a load takes one row per city.
+        """
+        if not self._are_few:
+            busiest = literal(max(self.dates, key=lambda day: self.cities[day].number))
+
+            def span_and_bit(day: Sql) -> tuple[Sql, Sql]:
+                position = f"(datediff({day}, {busiest}) + {_SPAN_DAYS // 2})"
+                return f"floor({position} / {_SPAN_DAYS})", f"pmod({position}, {_SPAN_DAYS})"
+
+            span, bit = span_and_bit("record_date")
+            of_span = self.rows.groupBy(*named(day_city="city", span=span))
+            spans = of_span.agg(*named(day_bits=f"bit_or(shiftleft(1L, {bit}))"))
+            if spans.count() * _SPAN_WIDTH <= MAX_BROADCAST_DAYS:
+                span, bit = span_and_bit("date(recorded_at)")
+                return F.broadcast(spans), f"span = {span} AND getbit(day_bits, {bit}) = 1"
+        return self.scope.select(*named(day_city="city", day_date="record_date")), "day_date = date(recorded_at)"
+
+    def _matched(self, readings: DataFrame, how: str, only: Sql = "true") -> DataFrame:
+        days, has_date = self._lookup
+        return readings.join(days, F.expr(f"city = day_city AND {has_date} AND ({only})"), how)
 
     def _bounds(self, dates: list[date]) -> Column:
         if not dates:
@@ -107,3 +143,12 @@ def touched_days(load: DataFrame) -> Iterator[TouchedDays]:
     """The days of a load, cached inside the block."""
     with cached(city_days(load), shuffled=True) as rows:
         yield TouchedDays.counted(rows)
+
+
+@contextmanager
+def complete_days(readings: DataFrame) -> Iterator[TouchedDays]:
+    """The days that have a reading on each of their 24 full hours, cached inside the block."""
+    days = readings.where(f"{HAS_HOUR_KEY} AND {IS_ON_THE_HOUR}").groupBy("city", F.expr(_RECORD_DATE))
+    hours = days.agg(*named(hour_bits="bit_or(shiftleft(1, hour(recorded_at)))"))
+    with cached(hours.where(f"hour_bits = {2**24 - 1}").drop("hour_bits"), shuffled=True) as rows:
+        yield TouchedDays.counted(rows)

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from skyledger.functions.expressions import Sql, as_columns, listed, named, only_if, window
+from skyledger.operators.hours import first_of_each_hour
 from skyledger.operators.ranking import keep_first
 from skyledger.schemas import HOUR_KEY, METRICS, RAW_READINGS, READING_VALUES
 
@@ -34,9 +35,15 @@ def narrowed(raw: DataFrame, *needed: str) -> DataFrame:
     return raw.withColumns(as_columns(**nulls))
 
 
-def latest_versions(raw: DataFrame, per: Sequence[str] = ()) -> DataFrame:
-    """The winning version of each city and hour, whole; separately for each value of the ``per`` columns."""
+def latest_versions(raw: DataFrame, per: Sequence[str] = (), by_day: bool = True) -> DataFrame:
+    """The winning version of each city and hour, whole; separately for each value of the ``per`` columns.
+
+    With ``by_day`` the hours of a city's day end up in one task. Without it they are partitioned by city and time,
+    which saves a shuffle if a join or window on these follows.
+    """
     order = [f"{column} DESC" for column in VERSION_PRECEDENCE if column not in per]
+    if by_day:
+        return first_of_each_hour(usable_versions(raw), order, per)
     return keep_first(usable_versions(raw), (*HOUR_KEY, *per), order)
 
 

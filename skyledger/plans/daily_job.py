@@ -5,6 +5,7 @@ import time
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
+from functools import cache
 
 from pyspark.sql import DataFrame
 
@@ -14,17 +15,18 @@ from skyledger.marts.catalog import stored_marts
 from skyledger.marts.daily import DAILY
 from skyledger.marts.extreme import EXTREME
 from skyledger.marts.profile import PROFILE
+from skyledger.marts.staging import STAGING_VIEW, publish_staging
 from skyledger.marts.weekly import WEEKLY
 from skyledger.operators.combine import side_by_side, union_all
 from skyledger.plans.ingest import QUARANTINE, append_to_raw, insert_into_audit, quarantine_rejected
 from skyledger.plans.rebuild import transform
 from skyledger.quality.suite import record_results
 from skyledger.schemas import DATE, LONG, PLACE, schema
-from skyledger.session import cached
+from skyledger.session import cached, materialize
 from skyledger.sources.inputs import read_cities, read_responses
 from skyledger.sources.responses import accepted_readings, check_responses
 from skyledger.sources.stores import AUDIT, RAW
-from skyledger.sources.tables import Layout, Warehouse
+from skyledger.sources.tables import COMPRESSION, Layout, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -81,20 +83,30 @@ class DailyRun:
         if not due:
             return
 
-        with cached(check_responses(responses, read_cities(warehouse.spark, self.data_dir))) as checked:
-            readings = accepted_readings(checked)
-            actions = {
-                "quarantine": lambda: quarantine_rejected(warehouse, checked, self.run_id),
-                "audit": lambda: insert_into_audit(warehouse, readings, self.run_id),
-                "raw": lambda: append_to_raw(warehouse, readings, self.run_id),
-                "transform": lambda: transform(warehouse, incremental=self.incremental),
-                "test": lambda: record_results(warehouse, warehouse[RAW].read(), stored_marts(warehouse)).failed_tests,
-            }
-            for step in due:
+        def run(**actions: Callable[[], int | None]) -> None:
+            for step in (step for step in due if step in actions):
                 progress[step] = self._with_retries(step, actions[step])
                 warehouse.notes.write_note(self.run_id, progress)
                 log.info("%s: finished step %s", self.run_id, step)
 
+        @cache
+        def staged() -> DataFrame:
+            """A rebuild and the tests both read the whole view, and storing it costs less than computing it again."""
+            view, is_read_twice = publish_staging(warehouse[RAW].read()), {"transform", "test"} <= set(due)
+            return materialize(view, STAGING_VIEW, COMPRESSION) if is_read_twice and not self.incremental else view
+
+        def test() -> int:
+            return record_results(warehouse, warehouse[RAW].read(), stored_marts(warehouse), staged()).failed_tests
+
+        with cached(check_responses(responses, read_cities(warehouse.spark, self.data_dir))) as checked:
+            readings = accepted_readings(checked)
+            run(
+                quarantine=lambda: quarantine_rejected(warehouse, checked, self.run_id),
+                audit=lambda: insert_into_audit(warehouse, readings, self.run_id),
+                raw=lambda: append_to_raw(warehouse, readings, self.run_id),
+            )
+        run(transform=lambda: transform(warehouse, incremental=self.incremental, staged=staged()), test=test)
+
     def has_finished(self, step: str, landed: int) -> bool:
         """Whether ``step`` is done for as many responses as have ``landed`` for this run."""
         progress = self._progress()

@@ -29,7 +29,7 @@ def insert_into_audit(warehouse: Warehouse, readings: DataFrame, load_id: str) -
 
 
 def append_to_raw(warehouse: Warehouse, readings: DataFrame, load_id: str) -> None:
-    warehouse[RAW].append_once(readings, load_id)
+    warehouse[RAW].append_once(readings, load_id, bulk=True)
 
 
 def ingest(warehouse: Warehouse, responses: DataFrame, cities: DataFrame, load_id: str, only: Sql = "true") -> None:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from skyledger.functions.expressions import literal, named
 from skyledger.marts.catalog import DERIVED_MARTS
-from skyledger.marts.daily import DAILY, daily_from_raw
+from skyledger.marts.daily import DAILY, daily_from_raw, summarise_days
 from skyledger.marts.extreme import EXTREME
 from skyledger.marts.profile import PROFILE
 from skyledger.marts.staging import STAGING_VIEW, publish_staging
@@ -35,12 +35,17 @@ _COVERAGE = {
 
 
 def transform(
-    warehouse: Warehouse, raw: DataFrame | None = None, layers: Sequence[str] = LAYERS, incremental: bool = False
+    warehouse: Warehouse,
+    raw: DataFrame | None = None,
+    layers: Sequence[str] = LAYERS,
+    incremental: bool = False,
+    staged: DataFrame | None = None,
 ) -> None:
     """Run staging, the marts or both, over ``raw`` or else the warehouse's own raw store.
 
     With ``incremental``, marts of the own store are updated for the days loaded since they were last built,
-    provided that the store has only grown since then. In every other case they are rebuilt whole.
+    provided that the store has only grown since then. In every other case they are rebuilt whole, from the
+    ``staged`` readings if the caller has them already.
     """
     if not set(layers) <= set(LAYERS):
         raise ValueError(f"Layers must be among {LAYERS}, not {layers!r}.")
@@ -59,13 +64,18 @@ def transform(
             refresh_marts(warehouse, days)
     else:
         warehouse.notes.write_note(_BUILT_FROM, {})
-        rebuild_marts(warehouse, raw)
+        rebuild_marts(warehouse, raw, tuple(DERIVED_MARTS), staged)
     warehouse.notes.write_note(_BUILT_FROM, {"writes": writes})
 
 
-def rebuild_marts(warehouse: Warehouse, raw: DataFrame, derived: Sequence[Layout] = tuple(DERIVED_MARTS)) -> None:
+def rebuild_marts(
+    warehouse: Warehouse,
+    raw: DataFrame,
+    derived: Sequence[Layout] = tuple(DERIVED_MARTS),
+    staged: DataFrame | None = None,
+) -> None:
     """Replace the daily mart, then the ``derived`` marts from the stored days, so hours are read only once."""
-    daily = warehouse.publish(DAILY, daily_from_raw(raw))
+    daily = warehouse.publish(DAILY, daily_from_raw(raw) if staged is None else summarise_days(staged))
 
     def rebuild(mart: Layout) -> None:
         warehouse[mart].replace(DERIVED_MARTS[mart](daily))

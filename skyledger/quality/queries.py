@@ -113,7 +113,7 @@ def store_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Per city and month, the hours that only one has, that agree, and that were revised after their first write.
     """
-    return reconciliation.reconcile_stores(read_audit(spark, data_dir), stage(read_raw(spark, data_dir)))
+    return reconciliation.reconcile_stores(read_audit(spark, data_dir), stage(read_raw(spark, data_dir), by_day=False))
 
 
 def forecast_error_by_lead(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,7 +121,7 @@ def forecast_error_by_lead(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Bias, mean absolute error and root mean squared error against the final value, per metric and hour of lead.
     """
-    return reconciliation.forecast_errors(read_audit(spark, data_dir), stage(read_raw(spark, data_dir)))
+    return reconciliation.forecast_errors(read_audit(spark, data_dir), stage(read_raw(spark, data_dir), by_day=False))
 
 
 def alert_verification(spark: SparkSession, data_dir: str) -> DataFrame:

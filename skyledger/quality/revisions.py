@@ -58,5 +58,5 @@ def _follow_hours(raw: DataFrame, follow: Callable[..., DataFrame]) -> DataFrame
 
 def _one_version_per_load(raw: DataFrame, *per: str) -> DataFrame:
     measured = struct(**{metric: round_float(metric, 3) for metric in METRICS}, weather_code="weather_code")
-    versions = latest_versions(raw, per=[*per, "ingested_at"])
+    versions = latest_versions(raw, per=[*per, "ingested_at"], by_day=False)
     return versions.selectExpr(*HOUR_KEY, *per, "ingested_at", f"{measured} AS measured")

@@ -122,9 +122,15 @@ def run_suite(models: Mapping[str, DataFrame], suite: Mapping[str, Sequence[Chec
     )
 
 
-def record_results(warehouse: Warehouse, raw: DataFrame, marts: Mapping[str, DataFrame]) -> SuiteOutcome:
-    """Test the staging view over ``raw`` and the marts, store the results, and log each one and the verdict."""
-    results = warehouse.publish(RESULTS, run_suite({STAGING_VIEW: publish_staging(raw), **marts}))
+def record_results(
+    warehouse: Warehouse, raw: DataFrame, marts: Mapping[str, DataFrame], staged: DataFrame | None = None
+) -> SuiteOutcome:
+    """Test the staging view over ``raw`` and the marts, store the results, and log each one and the verdict.
+
+    A caller that has computed the view's rows already passes them as ``staged``.
+    """
+    staged = publish_staging(raw) if staged is None else staged
+    results = warehouse.publish(RESULTS, run_suite({STAGING_VIEW: staged, **marts}))
     tests = results.collect()
     for model, test, columns, failures, status in tests:
         level = logging.WARNING if failures else logging.INFO

@@ -13,6 +13,7 @@ from skyledger.functions.exact import to_decimal
 from skyledger.functions.expressions import any_of, as_columns, ids_after, literal
 from skyledger.functions.times import by_month, on_dates
 from skyledger.operators.combine import never_broadcast, outside
+from skyledger.operators.days import IS_ON_THE_HOUR, complete_days
 from skyledger.operators.ranking import keep_first
 from skyledger.schemas import AUDIT_READINGS, HOUR_KEY, LONG, METRICS, RAW_READINGS, STRING, schema, types_of
 from skyledger.session import concurrently
@@ -36,34 +37,36 @@ _ID_NOTE = "ids"
 
 def import_raw(warehouse: Warehouse, rows: DataFrame) -> None:
     """Start the raw store from a copy of an existing table, split by month and otherwise as it is."""
-    warehouse[RAW].append_once(rows, IMPORT_LOAD)
+    warehouse[RAW].append_once(rows, IMPORT_LOAD, bulk=True)
 
 
 def import_audit(warehouse: Warehouse, rows: DataFrame) -> None:
     """Start the audit trail from a copy of an existing one, ids included."""
     if warehouse[AUDIT].notes.read_note(_ID_NOTE):
         raise ValueError("The audit trail has taken loads already; an import now could repeat its hours and ids.")
-    warehouse[AUDIT].append_once(rows.withColumns(as_columns(source_id="NULL")), IMPORT_LOAD)
+    warehouse[AUDIT].append_once(rows.withColumns(as_columns(source_id="NULL")), IMPORT_LOAD, bulk=True)
 
 
 def insert_first_writes(warehouse: Warehouse, readings: DataFrame, tie_order: Sequence[str], load_id: str) -> None:
     """Add the hours that the audit trail lacks, each from its earliest reading.
 
     ``tie_order`` settles equal load times and starts with the id of the source. Only the dates that the
-    readings touch are compared, and a repeated or resumed insert adds just what is still missing.
+    readings touch are compared, and a repeated or resumed insert adds just what is still missing. Loads overlap, so
+    most readings fall on days that the trail has in full; these are dropped before the hours are shuffled.
     """
     audit = warehouse[AUDIT].prepare()
     dates, highest_id = concurrently(warehouse.spark, lambda: audit.dates_of(readings), lambda: _highest_id(audit))
     if not dates:
         return
     stored = stored_hours(audit, dates)
-    missing = outside(keep_first(readings, HOUR_KEY, ["ingested_at", *tie_order]), never_broadcast(stored))
     decimals = {column: to_decimal(column, kind) for column, kind in AUDIT_DECIMALS.items()}
     added = as_columns(id=ids_after(highest_id), source_id=tie_order[0], **decimals)
-    numbered = missing.sortWithinPartitions(*HOUR_KEY).withColumns(added)
     months = sorted({day.replace(day=1).isoformat() for day in dates})
-    audit.notes.write_note(_ID_NOTE, {"highest_id": highest_id, "months": months})
-    audit.append(numbered, load_id)
+    with complete_days(stored) as days:
+        offered, known = (days.other_readings(rows, only=IS_ON_THE_HOUR) for rows in (readings, stored))
+        missing = outside(keep_first(offered, HOUR_KEY, ["ingested_at", *tie_order]), never_broadcast(known))
+        audit.notes.write_note(_ID_NOTE, {"highest_id": highest_id, "months": months})
+        audit.append(missing.sortWithinPartitions(*HOUR_KEY).withColumns(added), load_id)
 
 
 def first_writes(audit: DataFrame) -> DataFrame:

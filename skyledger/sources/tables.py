@@ -34,6 +34,11 @@ REWRITE_LOAD = "rewrite"
 MANY_FILES = 50
 SMALL_FILE_BYTES = 2**23
 
+# A bulk write needs no shuffle if its files get this many rows on average without one.
+BULK_FILE_ROWS = 10_000
+
+COMPRESSION = "zstd"
+
 # In a table that is split by day, the day number of a partition that still holds a whole month.
 _ALL_DAYS = 0
 
@@ -135,18 +140,20 @@ class Table:
         """The distinct dates by which the table would split ``rows``; the calendar bounds their number."""
         return [day for (day,) in rows.selectExpr(f"date({self.layout.split_on})").distinct().collect()]
 
-    def append(self, rows: DataFrame, load_id: str) -> None:
+    def append(self, rows: DataFrame, load_id: str, bulk: bool = False) -> None:
+        """Add ``rows``. Pass ``bulk`` if they may be many and are cheap to read twice, which can save a shuffle."""
         self.prepare()._mark(load_id)
         rows = self.layout.conform(rows, f"{literal(load_id)} AS {LOAD_ID}")
-        self._writer(rows).mode("append").parquet(self.path)
+        self._writer(rows, bulk).mode("append").parquet(self.path, compression=COMPRESSION)
 
-    def append_once(self, rows: DataFrame, load_id: str) -> None:
+    def append_once(self, rows: DataFrame, load_id: str, bulk: bool = False) -> None:
         """Append a load exactly once: repeating it adds only rows that the table does not have from that load."""
         if self.notes.exists(load_id):
-            rows = self.layout.conform(rows).exceptAll(self.prepare().read_loads(load_id))
-        self.append(rows, load_id)
+            self.append(self.layout.conform(rows).exceptAll(self.prepare().read_loads(load_id)), load_id)
+        else:
+            self.append(rows, load_id, bulk)
 
-    def replace(self, rows: DataFrame, dates: Dates = None) -> None:
+    def replace(self, rows: DataFrame, dates: Dates = None, bulk: bool = False) -> None:
         """Make ``rows``, which may be derived from this table, the content of all or some of its partitions."""
         if self.layout.appended:
             self._mark(REWRITE_LOAD)
@@ -157,7 +164,7 @@ class Table:
         folders = self._partitions(dates)
         if whole_months := [name for name in folders if name.endswith(f"/{DAY}={_ALL_DAYS}")]:
             rows = rows.union(self._load(whole_months).where(f"NOT {self._on_days(dates)}").select(rows.columns))
-        self._swap_in(self._writer(rows), folders)
+        self._swap_in(self._writer(rows, bulk), folders)
 
     def replace_by_month(self, rows: DataFrame) -> None:
         """Replace a table that is split by day, but leave each month in one partition until a day of it changes.
@@ -228,17 +235,22 @@ class Table:
         reader = self.spark.read.schema(stored).option("basePath", self.path)
         return reader.parquet(*[f"{self._root.path}/{name}" for name in folders])
 
-    def _writer(self, rows: DataFrame, **fixed_partitions: Sql) -> DataFrameWriter:
-        """Rows are shuffled by partition first, so the number of files follows their size and not that of the job."""
+    def _writer(self, rows: DataFrame, bulk: bool = False, **fixed_partitions: Sql) -> DataFrameWriter:
+        """Rows are shuffled by partition first, so the number of files follows their size and not that of the job.
+
+        Those of a ``bulk`` write are counted, and stay in their tasks if they fill their files as they lie.
+        """
         partitioning = self.layout.partitioning | fixed_partitions
-        rows = rebalanced(rows.withColumns(as_columns(**partitioning)), *partitioning)
+        rows = rows.withColumns(as_columns(**partitioning))
+        if not bulk or _rows_per_file(rows, partitioning) < BULK_FILE_ROWS:
+            rows = rebalanced(rows, *partitioning)
         return rows.sortWithinPartitions(*partitioning, *self.layout.order_by).write.partitionBy(*partitioning)
 
     def _swap_in(self, writer: DataFrameWriter, replaced: list[str]) -> None:
         name = self.layout.name
         work = f"_replaced/{datetime.now(UTC):%Y%m%dT%H%M%S}-{secrets.token_hex(4)}"
         written = self._root.subfolder(f"{work}/new")
-        writer.parquet(f"{written.path}/{name}")
+        writer.parquet(f"{written.path}/{name}", compression=COMPRESSION)
         if replaced == [name] or not self._root.exists(name):
             added = [name]
         else:
@@ -286,3 +298,9 @@ class Warehouse:
         table = self[layout]
         table.replace(rows)
         return table.read()
+
+
+def _rows_per_file(rows: DataFrame, partition_columns: Collection[str]) -> float:
+    """The mean size of the files if every task wrote its own rows."""
+    files = rows.selectExpr("spark_partition_id() AS task", *partition_columns).groupBy("task", *partition_columns)
+    return files.count().selectExpr("avg(count)").first()[0] or 0

@@ -9,8 +9,21 @@ import pytest
 
 from skyledger import session
 from skyledger.catalog import QUERIES
+from skyledger.marts.staging import stage
 from skyledger.sources.inputs import read_raw
-from tests.support import at, payload, response, version, write_inputs
+from skyledger.sources.stores import AUDIT, RAW, import_raw, insert_first_writes
+from tests.support import (
+    assert_files_ordered,
+    at,
+    bag,
+    data_files,
+    frame,
+    payload,
+    response,
+    values,
+    version,
+    write_inputs,
+)
 
 NAMES = [f"Town {number}" for number in range(20)]
 STORED_HOURS = 28 * 24
@@ -18,6 +31,7 @@ STORED_HOURS = 28 * 24
 # How many rows each query may shuffle in all, per stored hour.
 SHUFFLE_BUDGETS = {
     "revision_history": 1.2,
+    "daily_run_restart": 4,
 }
 
 
@@ -100,3 +114,40 @@ def test_reading_a_large_table_makes_tasks_smaller_but_never_larger(spark, odd_d
     own.conf.set(partitions, 100_000)
     read_raw(own, odd_dir)
     assert (own.conf.get(split), own.conf.get(partitions)) == ("256b", "100000")
+
+
+def test_staging_keeps_a_day_in_one_task_and_every_time_as_it_is(spark):
+    own = spark.newSession()
+    own.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    day = [at("2025-03-09", hour) for hour in range(24)]
+    odd = [at(time) for time in ("0001-01-01", "1969-12-31 23:59:59.999999", "2025-03-10 02:30", "9999-12-31 23:59:59")]
+
+    staged = stage(frame(own, "raw_weather", [version(time) for time in (day + odd) * 2]))
+
+    assert values(staged, "recorded_at") == sorted(day + odd)
+    placed = values(staged.selectExpr("*", "spark_partition_id() AS task"), "recorded_at", "task")
+    assert len({task for time, task in placed if time in day}) == 1
+
+
+@pytest.mark.parametrize(("enough_rows", "files"), [(10, 2), (1000, 1)])
+def test_an_import_is_shuffled_only_if_its_files_would_be_small(spark, warehouse, monkeypatch, enough_rows, files):
+    monkeypatch.setattr("skyledger.sources.tables.BULK_FILE_ROWS", enough_rows)
+    half = frame(spark, "raw_weather", [version(at("2025-01-20", -hour)) for hour in range(100)]).coalesce(1)
+    rows = half.union(half.selectExpr("'Brem' AS city", *half.columns[1:])).repartitionByRange(2, "city")
+
+    import_raw(warehouse, rows)
+
+    assert bag(warehouse[RAW].read()) == bag(rows)
+    assert len(data_files(warehouse[RAW].path)) == files
+    assert_files_ordered(warehouse[RAW])
+
+
+def test_the_audit_trail_takes_missing_hours_and_times_between_those_of_a_complete_day(spark, warehouse):
+    hours = [at("2025-01-01", hour) for hour in range(48)]
+    stored, new = [*hours[:-1], at("2025-01-01 05:30"), at("2025-01-02 23:30")], [at("2025-01-01 06:30"), hours[-1]]
+
+    for load_id, times in {"first": stored, "second": stored + new}.items():
+        readings = frame(spark, "raw_weather", [version(time) for time in times]).selectExpr("*", "1L AS sender")
+        insert_first_writes(warehouse, readings, ["sender"], load_id)
+
+    assert values(warehouse[AUDIT].read_loads("second"), "recorded_at") == new
