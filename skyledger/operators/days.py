@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.expressions import Sql, listed, literal, named
 from skyledger.functions.times import by_month, micros_past_hour, on_dates
-from skyledger.operators.combine import never_broadcast, union_all, within
+from skyledger.operators.combine import never_broadcast, union_all
 from skyledger.operators.versions import HAS_HOUR_KEY
 from skyledger.session import cached
 from skyledger.sources.tables import MONTH, in_months_of
@@ -90,7 +90,7 @@ class TouchedDays:
             parts = [in_months_of(readings, dates).where(self._bounds(dates)) for dates in by_month(self.dates)]
         else:
             parts = [readings.where(self._bounds(self.dates))]
-        return within(union_all(parts).selectExpr("*", _RECORD_DATE), self.scope).drop("record_date")
+        return self._matched(union_all(parts), "left_semi")
 
     def other_readings(self, readings: DataFrame, only: Sql = "true") -> DataFrame:
         """Leave out the readings that lie on these days, or ``only`` those of them that meet a condition."""

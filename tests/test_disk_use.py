@@ -10,6 +10,7 @@ import pytest
 from skyledger import session
 from skyledger.catalog import QUERIES
 from skyledger.marts.staging import stage
+from skyledger.operators.days import touched_days
 from skyledger.sources.inputs import read_raw
 from skyledger.sources.stores import AUDIT, RAW, import_raw, insert_first_writes
 from tests.support import (
@@ -19,6 +20,7 @@ from tests.support import (
     data_files,
     frame,
     payload,
+    plan_of,
     response,
     values,
     version,
@@ -32,6 +34,7 @@ STORED_HOURS = 28 * 24
 SHUFFLE_BUDGETS = {
     "revision_history": 1.2,
     "daily_run_restart": 4,
+    "daily_run_incremental": 7.5,
 }
 
 
@@ -151,3 +154,15 @@ def test_the_audit_trail_takes_missing_hours_and_times_between_those_of_a_comple
         insert_first_writes(warehouse, readings, ["sender"], load_id)
 
     assert values(warehouse[AUDIT].read_loads("second"), "recorded_at") == new
+
+
+def test_many_touched_days_of_few_cities_are_picked_without_shuffling_the_readings(spark, monkeypatch):
+    monkeypatch.setattr("skyledger.operators.days.MAX_BROADCAST_DAYS", 20)
+    rows = [version(at("1969-10-01", 24 * day), city=city) for day in range(200) for city in "AB"]
+    touched = [row for number, row in enumerate(rows) if number % 3 == 0 or number == 200]
+    stored, load = frame(spark, "raw_weather", rows), frame(spark, "raw_weather", touched)
+
+    with touched_days(load) as days:
+        assert bag(days.readings_of(stored)) == bag(load)
+        assert bag(days.other_readings(stored)) == bag(stored) - bag(load)
+        assert "SortMergeJoin" not in plan_of(days.readings_of(stored))
