@@ -18,6 +18,11 @@ def attach_city(rows: DataFrame, cities: DataFrame) -> DataFrame:
     return rows.join(_details(cities), "city", "left")
 
 
+def attach_city_to_payloads(rows: DataFrame, cities: DataFrame) -> DataFrame:
+    """:func:`attach_city` for rows that are costly to shuffle: the list is counted, and broadcast if it is short."""
+    return attach_city(rows, F.broadcast(cities) if cities.count() <= MAX_BROADCAST_CITIES else cities)
+
+
 def attach_city_to_stream(rows: DataFrame, cities: DataFrame, row_id: str) -> DataFrame:
     """:func:`attach_city` for stateful streams, which run without adaptive execution.
 

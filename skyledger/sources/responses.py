@@ -17,7 +17,7 @@ from skyledger.functions.expressions import (
 from skyledger.functions.payloads import are_iso_minutes, is_invalid_code, overflows_audit_type, parse_object
 from skyledger.schemas import METRICS, PLACE, RESPONSES
 from skyledger.session import expected_cores
-from skyledger.sources.cities import attach_city
+from skyledger.sources.cities import attach_city_to_payloads
 
 # The service's name for the hourly series behind each column.
 SERIES = {
@@ -64,7 +64,7 @@ def check_responses(responses: DataFrame, cities: DataFrame) -> DataFrame:
     )
     arrays = {column: f"hourly.{name}" for column, name in SERIES.items()}
     return (
-        attach_city(_spread_over_idle_cores(responses.selectExpr(*RESPONSES.names)), cities)
+        attach_city_to_payloads(_spread_over_idle_cores(responses.selectExpr(*RESPONSES.names)), cities)
         .withColumns(as_columns(hourly=computed_once(_parse_hourly("DOUBLE"))))
         .withColumns(as_columns(times=computed_once(_parse_times("hourly"))))
         .withColumns(as_columns(reason=computed_once(reason)))

@@ -11,7 +11,8 @@ from skyledger import session
 from skyledger.catalog import QUERIES
 from skyledger.marts.staging import stage
 from skyledger.operators.days import touched_days
-from skyledger.sources.inputs import read_raw
+from skyledger.sources.inputs import read_cities, read_raw, read_responses
+from skyledger.sources.responses import check_responses
 from skyledger.sources.stores import AUDIT, RAW, import_raw, insert_first_writes
 from tests.support import (
     assert_files_ordered,
@@ -35,6 +36,7 @@ SHUFFLE_BUDGETS = {
     "revision_history": 1.2,
     "daily_run_restart": 4,
     "daily_run_incremental": 7.5,
+    "daily_run": 4,
 }
 
 
@@ -166,3 +168,9 @@ def test_many_touched_days_of_few_cities_are_picked_without_shuffling_the_readin
         assert bag(days.readings_of(stored)) == bag(load)
         assert bag(days.other_readings(stored)) == bag(stored) - bag(load)
         assert "SortMergeJoin" not in plan_of(days.readings_of(stored))
+
+
+def test_payloads_are_not_shuffled_to_meet_a_short_list_of_cities(spark, odd_dir):
+    own = spark.newSession()
+    own.conf.set("spark.sql.autoBroadcastJoinThreshold", 1)
+    assert "SortMergeJoin" not in plan_of(check_responses(read_responses(own, odd_dir), read_cities(own, odd_dir)))
