@@ -34,7 +34,7 @@ def start_daily_summary(
     """
 
     def update(batch: DataFrame, load_id: str) -> None:
-        warehouse[RAW].append_once(batch, load_id)
+        warehouse[RAW].append_once(batch, load_id, bulk=True)
         with touched_days(batch) as days:
             refresh_marts(warehouse, days)
 

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.session import expected_cores, scratch_path
 from skyledger.sources.files import Folder
-from skyledger.sources.inputs import INPUT_SCHEMAS, input_path, read_input
+from skyledger.sources.inputs import INPUT_SCHEMAS, fit_tasks, input_path, read_input
 from skyledger.sources.tables import Layout, Warehouse
 
 Trigger = Mapping[str, object]
@@ -37,6 +37,7 @@ def stream_input(spark: SparkSession, data_dir: str, table: str, batch_bytes: in
     Files that land together have no order among themselves, so a job that depends on the order of arrival passes
     None and takes everything that has landed.
     """
+    fit_tasks(spark, table, input_path(data_dir, table))
     # Partition folders, if the table has any, are read through without becoming columns.
     reader = spark.readStream.schema(INPUT_SCHEMAS[table]).option("recursiveFileLookup", True)
     if batch_bytes:

@@ -37,6 +37,7 @@ SHUFFLE_BUDGETS = {
     "daily_run_restart": 4,
     "daily_run_incremental": 7.5,
     "daily_run": 4,
+    "stream_daily_summary": 1.3,
 }
 
 
