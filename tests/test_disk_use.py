@@ -38,6 +38,7 @@ SHUFFLE_BUDGETS = {
     "daily_run_incremental": 7.5,
     "daily_run": 4,
     "stream_daily_summary": 1.3,
+    "history_backfill": 5,
 }
 
 
