@@ -29,7 +29,7 @@ def changes_by_load_date(raw: DataFrame) -> DataFrame:
 
     A version is late if its date had already left the fetch window.
     """
-    versions = history.with_previous(_one_version_per_load(raw), HOUR_KEY)
+    versions = _follow_hours(raw, history.with_previous)
     load_date = "date(ingested_at) AS load_date"
     of_rows = {"total_rows": "count(*)", "unusable_rows": f"count_if(NOT {HAS_HOUR_KEY})"}
     of_versions = {
@@ -51,12 +51,12 @@ def _follow_hours(raw: DataFrame, follow: Callable[..., DataFrame]) -> DataFrame
     crowded_days = F.broadcast(rows.groupBy(*CITY_DAY).count().where(f"count > {CROWDED_DAY_ROWS}").drop("count"))
     parts = {False: outside(rows, crowded_days).repartition(*CITY_DAY), True: within(rows, crowded_days)}
     return union_all(
-        follow(_one_version_per_load(part, "record_date"), (*HOUR_KEY, "record_date"), crowded=crowded)
+        follow(_one_version_per_load(part), (*HOUR_KEY, "record_date"), crowded=crowded)
         for crowded, part in parts.items()
     )
 
 
-def _one_version_per_load(raw: DataFrame, *per: str) -> DataFrame:
+def _one_version_per_load(raw: DataFrame) -> DataFrame:
     measured = struct(**{metric: round_float(metric, 3) for metric in METRICS}, weather_code="weather_code")
-    versions = latest_versions(raw, per=[*per, "ingested_at"], by_day=False)
-    return versions.selectExpr(*HOUR_KEY, *per, "ingested_at", f"{measured} AS measured")
+    versions = latest_versions(raw, per=["record_date", "ingested_at"], by_day=False)
+    return versions.selectExpr(*HOUR_KEY, "record_date", "ingested_at", f"{measured} AS measured")

@@ -39,6 +39,7 @@ SHUFFLE_BUDGETS = {
     "daily_run": 4,
     "stream_daily_summary": 1.3,
     "history_backfill": 5,
+    "load_change_counts": 1.2,
 }
 
 

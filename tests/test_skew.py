@@ -47,7 +47,7 @@ def test_results_are_whole_with_a_crowded_city(results, skewed_dir, name):
     assert_same_rows(results[name, skewed_dir].result(), by_definition(name, skewed_dir))
 
 
-@pytest.mark.parametrize("name", ["revision_history"])
+@pytest.mark.parametrize("name", ["revision_history", "load_change_counts"])
 @pytest.mark.parametrize("limit", [0, 100])
 def test_crowded_days_are_followed_by_the_minute_to_the_same_result(spark, skewed_dir, monkeypatch, name, limit):
     monkeypatch.setattr(revisions, "CROWDED_DAY_ROWS", limit)
