@@ -40,6 +40,7 @@ SHUFFLE_BUDGETS = {
     "stream_daily_summary": 1.3,
     "history_backfill": 5,
     "load_change_counts": 1.2,
+    "alert_verification": 2.3,
 }
 
 
