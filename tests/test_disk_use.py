@@ -41,6 +41,7 @@ SHUFFLE_BUDGETS = {
     "history_backfill": 5,
     "load_change_counts": 1.2,
     "alert_verification": 2.3,
+    "catalog_publish": 2.3,
 }
 
 
