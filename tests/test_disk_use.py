@@ -42,6 +42,7 @@ SHUFFLE_BUDGETS = {
     "load_change_counts": 1.2,
     "alert_verification": 2.3,
     "catalog_publish": 2.3,
+    "daily_summary_incremental": 1.3,
 }
 
 
