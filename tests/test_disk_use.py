@@ -43,6 +43,7 @@ SHUFFLE_BUDGETS = {
     "alert_verification": 2.3,
     "catalog_publish": 2.3,
     "daily_summary_incremental": 1.3,
+    "quality_tests": 2.4,
 }
 
 
