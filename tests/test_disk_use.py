@@ -44,6 +44,7 @@ SHUFFLE_BUDGETS = {
     "catalog_publish": 2.3,
     "daily_summary_incremental": 1.3,
     "quality_tests": 2.4,
+    "weekly_trends_incremental": 1.3,
 }
 
 
