@@ -45,6 +45,7 @@ SHUFFLE_BUDGETS = {
     "daily_summary_incremental": 1.3,
     "quality_tests": 2.4,
     "weekly_trends_incremental": 1.3,
+    "city_profile_incremental": 1.3,
 }
 
 
