@@ -46,6 +46,7 @@ SHUFFLE_BUDGETS = {
     "quality_tests": 2.4,
     "weekly_trends_incremental": 1.3,
     "city_profile_incremental": 1.3,
+    "marts_rebuild": 2.3,
 }
 
 
