@@ -14,6 +14,7 @@ from skyledger.functions.expressions import any_of, as_columns, ids_after, liter
 from skyledger.functions.times import by_month, on_dates
 from skyledger.operators.combine import never_broadcast, outside
 from skyledger.operators.days import IS_ON_THE_HOUR, complete_days
+from skyledger.operators.hours import first_of_each_hour
 from skyledger.operators.ranking import keep_first
 from skyledger.schemas import AUDIT_READINGS, HOUR_KEY, LONG, METRICS, RAW_READINGS, STRING, schema, types_of
 from skyledger.session import concurrently
@@ -71,7 +72,7 @@ def insert_first_writes(warehouse: Warehouse, readings: DataFrame, tie_order: Se
 
 def first_writes(audit: DataFrame) -> DataFrame:
     """One row per city and hour. If an imported trail repeats one, the earliest load counts, then the least id."""
-    return keep_first(audit, HOUR_KEY, ["ingested_at NULLS LAST", "id"])
+    return first_of_each_hour(audit, ["ingested_at NULLS LAST", "id"])
 
 
 def stored_hours(store: Table, dates: Sequence[date]) -> DataFrame:

@@ -47,6 +47,7 @@ SHUFFLE_BUDGETS = {
     "weekly_trends_incremental": 1.3,
     "city_profile_incremental": 1.3,
     "marts_rebuild": 2.3,
+    "audit_insert_ignore": 1.3,
 }
 
 
