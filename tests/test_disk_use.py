@@ -48,6 +48,7 @@ SHUFFLE_BUDGETS = {
     "city_profile_incremental": 1.3,
     "marts_rebuild": 2.3,
     "audit_insert_ignore": 1.3,
+    "extreme_days_incremental": 1.2,
 }
 
 
