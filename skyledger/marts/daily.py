@@ -94,13 +94,15 @@ def summarise_days_as_of(raw: DataFrame, moments: Sequence[datetime]) -> DataFra
     """The daily mart as the versions stored by each UTC moment had it, all moments in one pass.
 
     Versions compete once, among those that the same moment is the first to see. Each winner then stands for
-    all moments up to the next winner's.
+    all moments up to the next winner's. A day's winners stay in one task, so no moment shuffles its hours again.
     """
     moments = [literal(moment) for moment in sorted(set(moments))]
     first_seen = as_columns(first_seen=sum_of(f"int(ingested_at > {moment})" for moment in moments))
-    replaced = as_columns(replaced=f"lead(first_seen, 1, {len(moments)}) OVER {window(HOUR_KEY, 'first_seen')}")
+    of_hour = window([*HOUR_KEY, "record_date"], "first_seen")
+    replaced = as_columns(replaced=f"lead(first_seen, 1, {len(moments)}) OVER {of_hour}")
     as_of = as_columns(as_of=f"explode(slice(array({listed(moments)}), first_seen + 1, replaced - first_seen))")
 
     versions = raw.where(f"ingested_at <= {moments[-1]}").withColumns(first_seen)
-    standing = latest_versions(versions, per=["first_seen"]).withColumns(replaced).withColumns(as_of)
+    winners = latest_versions(versions, per=["first_seen"]).withColumns(as_columns(record_date="date(recorded_at)"))
+    standing = winners.repartition("city", "record_date").withColumns(replaced).withColumns(as_of)
     return summarise_days(describe_readings(standing, keep=["as_of"]), per=["as_of"])

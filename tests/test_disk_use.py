@@ -49,6 +49,7 @@ SHUFFLE_BUDGETS = {
     "marts_rebuild": 2.3,
     "audit_insert_ignore": 1.3,
     "extreme_days_incremental": 1.2,
+    "daily_summary_as_of": 2.3,
 }
 
 
