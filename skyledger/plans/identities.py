@@ -1,6 +1,7 @@
 """Reuniting cities whose readings are stored under several spellings, countries or positions."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from skyledger.functions.expressions import any_of, as_columns, named
 from skyledger.functions.names import name_key
@@ -11,6 +12,8 @@ from skyledger.session import materialize
 from skyledger.sources.stores import RAW
 from skyledger.sources.tables import Warehouse
 
+MAX_BROADCAST_NAMES = 500_000
+
 _IDENTITY = ("city", "country", "latitude", "longitude")
 
 
@@ -19,14 +22,16 @@ def merge_identities(warehouse: Warehouse, raw: DataFrame, cities: DataFrame) ->
 
     Returns the daily mart with ``repaired_rows``, the number of changed raw rows of each city and date.
     """
-    matched = raw.join(_targets(raw, cities), "city", "left")
+    targets = _targets(raw, cities)
+    are_few = targets.count() <= MAX_BROADCAST_NAMES
+    matched = raw.join(F.broadcast(targets) if are_few else targets, "city", "left")
     is_changed = any_of(f"{column} != target.{column}" for column in _IDENTITY)
     as_listed = {column: f"coalesce(target.{column}, {column})" for column in _IDENTITY}
     repaired = matched.withColumns(as_columns(is_changed=is_changed, **as_listed))
     changes = repaired.where("is_changed").groupBy("city", *named(record_date="date(recorded_at)"))
     changes = materialize(changes.agg(*named(repaired_rows="count(*)")), "repaired-days")
 
-    warehouse[RAW].replace(repaired)
+    warehouse[RAW].replace(repaired, bulk=are_few)
     transform(warehouse)
     daily = warehouse[DAILY].read().join(changes, CITY_DAY, "left")
     return daily.selectExpr(*DAILY.schema.names, "coalesce(repaired_rows, 0) AS repaired_rows")

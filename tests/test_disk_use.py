@@ -50,6 +50,7 @@ SHUFFLE_BUDGETS = {
     "audit_insert_ignore": 1.3,
     "extreme_days_incremental": 1.2,
     "daily_summary_as_of": 2.3,
+    "city_identity_merge": 1.3,
 }
 
 
