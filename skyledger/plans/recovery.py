@@ -21,7 +21,7 @@ def rebuild_from_audit(warehouse: Warehouse, audit: DataFrame, run_time: datetim
 
     The values are the first ones written; later revisions are lost with the raw store.
     """
-    warehouse[RAW].replace(audit_as_raw(audit, run_time))
+    warehouse[RAW].replace(audit_as_raw(audit, run_time), bulk=True)
     transform(warehouse)
 
 

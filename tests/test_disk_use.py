@@ -51,6 +51,7 @@ SHUFFLE_BUDGETS = {
     "extreme_days_incremental": 1.2,
     "daily_summary_as_of": 2.3,
     "city_identity_merge": 1.3,
+    "audit_reprocess": 1.3,
 }
 
 
