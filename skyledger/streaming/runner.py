@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from skyledger.session import expected_cores, scratch_path
 from skyledger.sources.files import Folder
 from skyledger.sources.inputs import INPUT_SCHEMAS, fit_tasks, input_path, read_input
-from skyledger.sources.tables import Layout, Warehouse
+from skyledger.sources.tables import COMPRESSION, Layout, Warehouse
 
 Trigger = Mapping[str, object]
 
@@ -108,7 +108,7 @@ def replay_in_order(
     batches, files_per_batch = 1 + size // batch_bytes, expected_cores(spark)
     archive, landing = read_input(spark, data_dir, table), Folder(spark, scratch_path(spark, "landing"))
     in_order = archive.repartitionByRange(batches * files_per_batch, *_ARRIVAL_ORDER[table])
-    in_order.write.parquet(f"{landing.path}/waiting")
+    in_order.write.parquet(f"{landing.path}/waiting", compression=COMPRESSION)
 
     files = sorted(landing.matching("waiting/part-*"), key=lambda name: int(name.split("-")[1]))
     for batch in batched(files, files_per_batch):

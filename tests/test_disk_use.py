@@ -4,7 +4,9 @@ import json
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from skyledger import session
@@ -14,6 +16,7 @@ from skyledger.operators.days import touched_days
 from skyledger.sources.inputs import read_cities, read_raw, read_responses
 from skyledger.sources.responses import check_responses
 from skyledger.sources.stores import AUDIT, RAW, import_raw, insert_first_writes
+from skyledger.streaming.runner import replay_in_order
 from tests.support import (
     assert_files_ordered,
     at,
@@ -189,3 +192,10 @@ def test_payloads_are_not_shuffled_to_meet_a_short_list_of_cities(spark, odd_dir
     own = spark.newSession()
     own.conf.set("spark.sql.autoBroadcastJoinThreshold", 1)
     assert "SortMergeJoin" not in plan_of(check_responses(read_responses(own, odd_dir), read_cities(own, odd_dir)))
+
+
+def test_a_replay_keeps_its_sorted_copy_tightly_compressed(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("skyledger.streaming.runner.scratch_path", lambda *_arguments: str(tmp_path))
+    replay_in_order(spark, odd_dir, "api_responses", lambda _stream: SimpleNamespace(awaitTermination=lambda: None))
+    files = [pq.read_metadata(path) for path in data_files(tmp_path)]
+    assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}
