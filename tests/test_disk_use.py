@@ -55,6 +55,7 @@ SHUFFLE_BUDGETS = {
     "daily_summary_as_of": 2.3,
     "city_identity_merge": 1.3,
     "audit_reprocess": 1.3,
+    "ingest_run": 1.3,
 }
 
 
