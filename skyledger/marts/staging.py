@@ -36,14 +36,15 @@ _STAGING_COLUMNS = (
 )
 
 
-def stage(raw: DataFrame, by_day: bool = True) -> DataFrame:
+def stage(raw: DataFrame, by_day: bool = True, bulk: bool = False) -> DataFrame:
     """Clean hourly readings from the raw store.
 
     Versions are resolved on every read, so the marts are right whether or not the store was compacted.
     Each task drops the versions that lose within it, and the rest are spread by city and day, or by city and hour
-    without ``by_day``, so a much-polled city overloads no task.
+    without ``by_day``, so a much-polled city overloads no task. With ``bulk``, the rows are read three times so that
+    days which repeat no hour need not be spread at all.
     """
-    return describe_readings(latest_versions(raw, by_day=by_day))
+    return describe_readings(latest_versions(raw, by_day=by_day, bulk=bulk))
 
 
 def describe_readings(readings: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -56,9 +57,9 @@ def staging_sql(raw_table: str) -> Sql:
     return f"SELECT {listed(_STAGING_COLUMNS)} FROM ({latest_versions_sql(raw_table)})"
 
 
-def publish_staging(raw: DataFrame) -> DataFrame:
-    """Register staging as a view of the session, for use from SQL, and return it."""
-    staged = stage(raw)
+def publish_staging(raw: DataFrame, **options: bool) -> DataFrame:
+    """Register staging as a view of the session, for use from SQL, and return it. See :func:`stage` for ``options``."""
+    staged = stage(raw, **options)
     staged.createOrReplaceTempView(STAGING_VIEW)
     return staged
 

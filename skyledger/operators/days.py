@@ -4,7 +4,7 @@ from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime
 from functools import cached_property
 from typing import NamedTuple
 
@@ -15,7 +15,7 @@ from skyledger.functions.expressions import Sql, listed, literal, named
 from skyledger.functions.times import by_month, micros_past_hour, on_dates
 from skyledger.operators.combine import never_broadcast, union_all
 from skyledger.operators.versions import HAS_HOUR_KEY
-from skyledger.session import cached
+from skyledger.session import cached, materialize
 from skyledger.sources.tables import MONTH, in_months_of
 
 CITY_DAY = ["city", "record_date"]
@@ -68,6 +68,11 @@ class TouchedDays:
         """The rows, for use in a join: broadcast if they are few enough, else shuffled."""
         return F.broadcast(self.rows) if self._are_few else never_broadcast(self.rows)
 
+    @property
+    def fit_a_broadcast(self) -> bool:
+        """Whether readings can be matched with these days without being shuffled."""
+        return self._are_few or self._spans is not None
+
     def widened(self, before: int, after: int) -> "TouchedDays":
         """These days together with the given numbers of dates before and after each."""
         nearby = defaultdict(list)
@@ -100,27 +105,32 @@ class TouchedDays:
     def _are_few(self) -> bool:
         return sum(cities.number for cities in self.cities.values()) <= MAX_BROADCAST_DAYS
 
-    @cached_property
+    @property
     def _lookup(self) -> tuple[DataFrame, Sql]:
-        """A join side that holds these days, and the condition under which it has the date of a reading.
+        """A join side that holds these days, and the condition under which it has the date of a reading."""
+        if not self._are_few and self._spans is not None:
+            return self._spans
+        return self.scope.select(*named(day_city="city", day_date="record_date")), "day_date = date(recorded_at)"
+
+    @cached_property
+    def _spans(self) -> tuple[DataFrame, Sql] | None:
+        """Days that are too many to broadcast one by one mostly fit as spans, and then no reading needs a shuffle.
 
-        Days that are too many to broadcast one by one mostly fit as spans, and then no reading needs a shuffle.
         The busiest date lies in the middle of a span, so the window of a load takes one row per city.
         """
-        if not self._are_few:
-            busiest = literal(max(self.dates, key=lambda day: self.cities[day].number))
-
-            def span_and_bit(day: Sql) -> tuple[Sql, Sql]:
-                position = f"(datediff({day}, {busiest}) + {_SPAN_DAYS // 2})"
-                return f"floor({position} / {_SPAN_DAYS})", f"pmod({position}, {_SPAN_DAYS})"
-
-            span, bit = span_and_bit("record_date")
-            of_span = self.rows.groupBy(*named(day_city="city", span=span))
-            spans = of_span.agg(*named(day_bits=f"bit_or(shiftleft(1L, {bit}))"))
-            if spans.count() * _SPAN_WIDTH <= MAX_BROADCAST_DAYS:
-                span, bit = span_and_bit("date(recorded_at)")
-                return F.broadcast(spans), f"span = {span} AND getbit(day_bits, {bit}) = 1"
-        return self.scope.select(*named(day_city="city", day_date="record_date")), "day_date = date(recorded_at)"
+        busiest = literal(max(self.dates, key=lambda day: self.cities[day].number))
+
+        def span_and_bit(day: Sql) -> tuple[Sql, Sql]:
+            position = f"(datediff({day}, {busiest}) + {_SPAN_DAYS // 2})"
+            return f"floor({position} / {_SPAN_DAYS})", f"pmod({position}, {_SPAN_DAYS})"
+
+        span, bit = span_and_bit("record_date")
+        of_span = self.rows.groupBy(*named(day_city="city", span=span))
+        spans = of_span.agg(*named(day_bits=f"bit_or(shiftleft(1L, {bit}))"))
+        if spans.count() * _SPAN_WIDTH > MAX_BROADCAST_DAYS:
+            return None
+        span, bit = span_and_bit("date(recorded_at)")
+        return F.broadcast(spans), f"span = {span} AND getbit(day_bits, {bit}) = 1"
 
     def _matched(self, readings: DataFrame, how: str, only: Sql = "true") -> DataFrame:
         days, has_date = self._lookup
@@ -148,7 +158,24 @@ def touched_days(load: DataFrame) -> Iterator[TouchedDays]:
 @contextmanager
 def complete_days(readings: DataFrame) -> Iterator[TouchedDays]:
     """The days that have a reading on each of their 24 full hours, cached inside the block."""
+    with cached(_complete_city_days(readings), shuffled=True) as rows:
+        yield TouchedDays.counted(rows)
+
+
+def without_superseded(raw: DataFrame, since: datetime) -> DataFrame:
+    """``raw`` with the same latest versions, but fewer of those that would be shuffled only to lose.
+
+    Where all 24 full hours of a day were loaded again ``since`` then, their earlier versions are left out. If such
+    days are too many to broadcast, matching them would itself take a shuffle, so every version stays.
+    """
+    reloaded = _complete_city_days(raw.where(f"ingested_at >= {literal(since)}"))
+    days = TouchedDays.counted(materialize(reloaded, "reloaded-days"))
+    if not days.fit_a_broadcast:
+        return raw
+    return days.other_readings(raw, only=f"{IS_ON_THE_HOUR} AND ingested_at < {literal(since)}")
+
+
+def _complete_city_days(readings: DataFrame) -> DataFrame:
     days = readings.where(f"{HAS_HOUR_KEY} AND {IS_ON_THE_HOUR}").groupBy("city", F.expr(_RECORD_DATE))
     hours = days.agg(*named(hour_bits="bit_or(shiftleft(1, hour(recorded_at)))"))
-    with cached(hours.where(f"hour_bits = {2**24 - 1}").drop("hour_bits"), shuffled=True) as rows:
-        yield TouchedDays.counted(rows)
+    return hours.where(f"hour_bits = {2**24 - 1}").drop("hour_bits")

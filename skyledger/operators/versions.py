@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from skyledger.functions.expressions import Sql, as_columns, listed, named, only_if, window
 from skyledger.operators.hours import first_of_each_hour
 from skyledger.operators.ranking import keep_first
+from skyledger.operators.repeats import split_by_repeats
 from skyledger.schemas import HOUR_KEY, METRICS, RAW_READINGS, READING_VALUES
 
 HAS_HOUR_KEY = "(city IS NOT NULL AND recorded_at IS NOT NULL)"
@@ -35,16 +36,24 @@ def narrowed(raw: DataFrame, *needed: str) -> DataFrame:
     return raw.withColumns(as_columns(**nulls))
 
 
-def latest_versions(raw: DataFrame, per: Sequence[str] = (), by_day: bool = True) -> DataFrame:
+def latest_versions(raw: DataFrame, per: Sequence[str] = (), by_day: bool = True, bulk: bool = False) -> DataFrame:
     """The winning version of each city and hour, whole; separately for each value of the ``per`` columns.
 
     With ``by_day`` the hours of a city's day end up in one task. Without it they are partitioned by city and time,
     which saves a shuffle if a join or window on these follows.
+
+    Pass ``bulk`` if the rows may be many and are cheap to read again. Days that repeat no hour then stay in the tasks
+    that read them, as each of their readings wins unopposed.
     """
     order = [f"{column} DESC" for column in VERSION_PRECEDENCE if column not in per]
-    if by_day:
-        return first_of_each_hour(usable_versions(raw), order, per)
-    return keep_first(usable_versions(raw), (*HOUR_KEY, *per), order)
+
+    def winners(versions: DataFrame) -> DataFrame:
+        return first_of_each_hour(versions, order, per) if by_day else keep_first(versions, (*HOUR_KEY, *per), order)
+
+    if not bulk:
+        return winners(usable_versions(raw))
+    unopposed, others = split_by_repeats(usable_versions(raw))
+    return unopposed.unionByName(winners(others))
 
 
 def latest_versions_sql(raw_table: str) -> Sql:

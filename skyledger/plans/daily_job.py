@@ -4,7 +4,7 @@ import logging
 import time
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime
 from functools import cache
 
 from pyspark.sql import DataFrame
@@ -18,6 +18,7 @@ from skyledger.marts.profile import PROFILE
 from skyledger.marts.staging import STAGING_VIEW, publish_staging
 from skyledger.marts.weekly import WEEKLY
 from skyledger.operators.combine import side_by_side, union_all
+from skyledger.operators.days import without_superseded
 from skyledger.plans.ingest import QUARANTINE, append_to_raw, insert_into_audit, quarantine_rejected
 from skyledger.plans.rebuild import transform
 from skyledger.quality.suite import record_results
@@ -92,7 +93,7 @@ class DailyRun:
         @cache
         def staged() -> DataFrame:
             """A rebuild and the tests both read the whole view, and storing it costs less than computing it again."""
-            view, is_read_twice = publish_staging(warehouse[RAW].read()), {"transform", "test"} <= set(due)
+            view, is_read_twice = self._publish_staging(), {"transform", "test"} <= set(due)
             return materialize(view, STAGING_VIEW, COMPRESSION) if is_read_twice and not self.incremental else view
 
         def test() -> int:
@@ -155,6 +156,13 @@ class DailyRun:
             return responses
         return responses.where(on_dates("fetched_at", self.run_date, self.run_date))
 
+    def _publish_staging(self) -> DataFrame:
+        """Staging over the whole raw store. A fetch repeats a month of hours, so most rivals lose to the last one."""
+        raw = self.warehouse[RAW].read()
+        if last_fetch := self.run_date or self._responses().selectExpr("max(date(fetched_at))").first()[0]:
+            raw = without_superseded(raw, since=datetime.combine(last_fetch, datetime.min.time()))
+        return publish_staging(raw, bulk=True)
+
     def _progress(self) -> dict:
         """The number of responses that the run saw, and the result of each step that it has finished."""
         return self.warehouse.notes.read_note(self.run_id)

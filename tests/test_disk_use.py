@@ -12,7 +12,8 @@ import pytest
 from skyledger import session
 from skyledger.catalog import QUERIES
 from skyledger.marts.staging import stage
-from skyledger.operators.days import touched_days
+from skyledger.operators.days import touched_days, without_superseded
+from skyledger.operators.repeats import MARK_SLOTS, split_by_repeats
 from skyledger.sources.inputs import read_cities, read_raw, read_responses
 from skyledger.sources.responses import check_responses
 from skyledger.sources.stores import AUDIT, RAW, import_raw, insert_first_writes
@@ -37,9 +38,9 @@ STORED_HOURS = 28 * 24
 # How many rows each query may shuffle in all, per stored hour.
 SHUFFLE_BUDGETS = {
     "revision_history": 1.2,
-    "daily_run_restart": 4,
+    "daily_run_restart": 2.2,
     "daily_run_incremental": 7.5,
-    "daily_run": 4,
+    "daily_run": 2.2,
     "stream_daily_summary": 1.3,
     "history_backfill": 5,
     "load_change_counts": 1.2,
@@ -153,6 +154,38 @@ def test_staging_keeps_a_day_in_one_task_and_every_time_as_it_is(spark):
     assert len({task for time, task in placed if time in day}) == 1
 
 
+def test_only_days_that_repeat_an_hour_are_set_apart_for_a_shuffle(spark):
+    rows = [version(at("1969-12-30", hour), city=city) for hour in range(72) for city in "AB"]
+    raw = frame(spark, "raw_weather", [*rows, version("1969-12-31 05:00", city="B")])
+    repeated = bag(raw.where("city = 'B' AND date(recorded_at) = DATE '1969-12-31'"))
+
+    assert list(map(bag, split_by_repeats(raw))) == [bag(raw) - repeated, repeated]
+
+
+@pytest.mark.parametrize("slots", [1, MARK_SLOTS])
+def test_bulk_staging_gives_the_same_rows_even_if_days_share_their_marks(spark, odd_dir, monkeypatch, slots):
+    monkeypatch.setattr("skyledger.operators.repeats.MARK_SLOTS", slots)
+    raw = read_raw(spark, odd_dir)
+    assert bag(stage(raw, bulk=True)) == bag(stage(raw))
+
+
+@pytest.mark.parametrize(("broadcast_days", "dropped"), [(100, 72), (2, 72), (0, 0)])
+def test_versions_are_dropped_early_only_where_a_whole_day_was_loaded_again(
+    spark, monkeypatch, broadcast_days, dropped
+):
+    monkeypatch.setattr("skyledger.operators.days.MAX_BROADCAST_DAYS", broadcast_days)
+    hours, since = [at("2025-01-01", hour) for hour in range(96)], at("2025-03-01")
+    old = [version(time, "2025-02-01", city=city) for time in [*hours, at("2025-01-01 05:30"), None] for city in "AB"]
+    new = [version(time, since, city="A", temperature_c=-5.0) for time in [*hours[:-1], at("2025-01-04 23:30")]]
+    raw = frame(spark, "raw_weather", old + new)
+
+    fewer = without_superseded(raw, since)
+
+    assert raw.count() - fewer.count() == dropped
+    assert bag(stage(fewer, bulk=True)) == bag(stage(raw))
+    assert "SortMergeJoin" not in plan_of(fewer)
+
+
 @pytest.mark.parametrize(("enough_rows", "files"), [(10, 2), (1000, 1)])
 def test_an_import_is_shuffled_only_if_its_files_would_be_small(spark, warehouse, monkeypatch, enough_rows, files):
     monkeypatch.setattr("skyledger.sources.tables.BULK_FILE_ROWS", enough_rows)
