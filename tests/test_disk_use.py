@@ -39,7 +39,7 @@ STORED_HOURS = 28 * 24
 SHUFFLE_BUDGETS = {
     "revision_history": 1.2,
     "daily_run_restart": 2.2,
-    "daily_run_incremental": 7.5,
+    "daily_run_incremental": 4.6,
     "daily_run": 2.2,
     "stream_daily_summary": 1.3,
     "history_backfill": 5,
