@@ -231,5 +231,5 @@ def test_payloads_are_not_shuffled_to_meet_a_short_list_of_cities(spark, odd_dir
 def test_a_replay_keeps_its_sorted_copy_tightly_compressed(spark, odd_dir, tmp_path, monkeypatch):
     monkeypatch.setattr("skyledger.streaming.runner.scratch_path", lambda *_arguments: str(tmp_path))
     replay_in_order(spark, odd_dir, "api_responses", lambda _stream: SimpleNamespace(awaitTermination=lambda: None))
-    files = [pq.read_metadata(path) for path in data_files(tmp_path)]
+    files = [pq.read_metadata(path) for path in data_files(tmp_path) if path.is_file()]
     assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}
