@@ -76,8 +76,9 @@ def summarise_days(staged: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     return staged.groupBy(*per, *DAY_KEY).agg(*figures).withColumns(derived).selectExpr(*per, *DAILY.schema.names)
 
 
-def daily_from_raw(raw: DataFrame) -> DataFrame:
-    return summarise_days(stage(raw))
+def daily_from_raw(raw: DataFrame, bulk: bool = False) -> DataFrame:
+    """The days of raw rows. Pass ``bulk`` for a stored history: only days that repeat an hour are then shuffled."""
+    return summarise_days(stage(raw, bulk=bulk))
 
 
 def read_daily(spark: SparkSession, data_dir: str, *needed: str) -> DataFrame:

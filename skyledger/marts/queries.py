@@ -43,7 +43,7 @@ def daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
     It holds means, extremes, the rain total, the most frequent weather and how warm the day felt.
     """
-    return Warehouse.in_scratch(spark).publish(DAILY, daily_from_raw(read_raw(spark, data_dir)))
+    return Warehouse.in_scratch(spark).publish(DAILY, daily_from_raw(read_raw(spark, data_dir), bulk=True))
 
 
 def daily_summary_as_of(

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from skyledger.functions.expressions import Sql, named
 
 # Days are marked in at most this many numbers of 64 bits, however many there are. It must be a power of two.
-MARK_SLOTS = 2**18
+# Only the numbers in use are broadcast; with too few, the days of some 100,000 cities would often share a mark.
+MARK_SLOTS = 2**21
 
 
 def split_by_repeats(readings: DataFrame) -> tuple[DataFrame, DataFrame]:

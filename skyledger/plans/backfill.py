@@ -30,9 +30,10 @@ def backfill(
     load_id, in_range = f"backfill-{start_date}-{end_date}", on_dates("recorded_at", start_date, end_date)
     ingest(warehouse, concerning(responses, start_date, end_date), cities, load_id, only=in_range)
 
-    with touched_days(warehouse[RAW].read_loads(load_id)) as days:
+    load = warehouse[RAW].read_loads(load_id)
+    with touched_days(load) as days:
         if warehouse[DAILY].exists():
-            refresh_marts(warehouse, days)
+            refresh_marts(warehouse, days, since=load.selectExpr("min(ingested_at)").first()[0])
         else:
             transform(warehouse)
 

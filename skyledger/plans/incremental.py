@@ -4,6 +4,8 @@ Each touched day is recomputed from all its versions rather than adjusted. That
 maxima and labels, handles rows of any age, and makes an update safe to repeat after a stop.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 
 from skyledger.functions.expressions import as_columns, first_match, window
@@ -13,7 +15,7 @@ from skyledger.marts.extreme import EXTREME, find_extreme_days
 from skyledger.marts.profile import PROFILE, profile_cities
 from skyledger.marts.weekly import ROLLING_WEEKS, WEEKLY, add_trends, summarise_weeks
 from skyledger.operators.combine import outside, union_all, within
-from skyledger.operators.days import TouchedDays
+from skyledger.operators.days import TouchedDays, without_superseded
 from skyledger.schemas import DAY_KEY
 from skyledger.session import cached, concurrently
 from skyledger.sources.stores import RAW
@@ -22,16 +24,22 @@ from skyledger.sources.tables import Warehouse
 _CITY_WEEK = ("city", "week_start_date")
 
 
-def refresh_marts(warehouse: Warehouse, days: TouchedDays, raw: DataFrame | None = None) -> None:
+def refresh_marts(
+    warehouse: Warehouse, days: TouchedDays, raw: DataFrame | None = None, since: datetime | None = None
+) -> None:
     """Update every mart that the warehouse has for the touched ``days``.
 
     ``raw``, by default the warehouse's raw store, must hold the load already. The daily mart goes first, as
-    the others are updated from its stored rows.
+    the others are updated from its stored rows. If the load is known to have come ``since`` some time, the versions
+    that it replaced in full are dropped first, and days that are then left without rivals need no shuffle.
     """
     if not days.dates:
         return
     raw = warehouse[RAW].scan(days.dates) if raw is None else raw
-    fresh_days = daily_from_raw(days.readings_of(raw))
+    if since is not None and days.fit_a_broadcast:
+        fresh_days = daily_from_raw(days.readings_of(without_superseded(raw, since)), bulk=True)
+    else:
+        fresh_days = daily_from_raw(days.readings_of(raw))
     daily = warehouse[DAILY]
     if daily.exists():
         daily.merge(fresh_days, days.scope, days.dates)

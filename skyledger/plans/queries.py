@@ -195,7 +195,7 @@ def history_backfill(
     Returns the daily rows that were refreshed; ``is_new_day`` marks those that had no reading before.
     """
     warehouse = _warehouse_with_stores(spark, data_dir)
-    warehouse[DAILY].replace(daily_from_raw(read_raw(spark, data_dir)))
+    warehouse[DAILY].replace(daily_from_raw(read_raw(spark, data_dir), bulk=True))
     return backfill(warehouse, *_landed(spark, data_dir), start_date, end_date)
 
 

@@ -42,7 +42,7 @@ SHUFFLE_BUDGETS = {
     "daily_run_incremental": 4.6,
     "daily_run": 2.2,
     "stream_daily_summary": 1.3,
-    "history_backfill": 5,
+    "history_backfill": 2,
     "load_change_counts": 1.2,
     "alert_verification": 2.3,
     "catalog_publish": 2.3,
