@@ -84,11 +84,12 @@ def daily_from_raw(raw: DataFrame, bulk: bool = False) -> DataFrame:
 def read_daily(spark: SparkSession, data_dir: str, *needed: str) -> DataFrame:
     """The stored daily mart if ``data_dir`` is a warehouse that has one, else the days of its raw table.
 
-    If raw columns are named as ``needed``, figures from any others may be left empty to save reading them.
+    If raw columns are named as ``needed``, figures from any others may be left empty to save reading them. Such
+    narrow rows are read once and shuffled; whole ones are shuffled only on days that repeat an hour.
     """
     if (stored := Warehouse(spark, data_dir)[DAILY]).exists():
         return stored.read()
-    return daily_from_raw(read_raw(spark, data_dir, *needed))
+    return daily_from_raw(read_raw(spark, data_dir, *needed), bulk=not needed)
 
 
 def summarise_days_as_of(raw: DataFrame, moments: Sequence[datetime]) -> DataFrame:

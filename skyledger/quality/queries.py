@@ -129,8 +129,8 @@ def alert_verification(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Per country and threshold, the hits, misses and false alarms against the current values.
     """
-    first_days = daily_from_raw(audit_as_raw(read_audit(spark, data_dir), datetime.combine(NEXT_RUN, time.min)))
-    return reconciliation.verify_alerts(first_days, read_daily(spark, data_dir))
+    first_written = audit_as_raw(read_audit(spark, data_dir), datetime.combine(NEXT_RUN, time.min))
+    return reconciliation.verify_alerts(daily_from_raw(first_written, bulk=True), read_daily(spark, data_dir))
 
 
 def revision_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,7 +44,7 @@ SHUFFLE_BUDGETS = {
     "stream_daily_summary": 1.3,
     "history_backfill": 2,
     "load_change_counts": 1.2,
-    "alert_verification": 2.3,
+    "alert_verification": 0.5,
     "catalog_publish": 2.3,
     "daily_summary_incremental": 1.3,
     "quality_tests": 2.4,
