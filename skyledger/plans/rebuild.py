@@ -10,7 +10,7 @@ from skyledger.marts.catalog import DERIVED_MARTS
 from skyledger.marts.daily import DAILY, daily_from_raw, summarise_days
 from skyledger.marts.extreme import EXTREME
 from skyledger.marts.profile import PROFILE
-from skyledger.marts.staging import STAGING_VIEW, publish_staging, stage
+from skyledger.marts.staging import STAGING_VIEW, publish_staging
 from skyledger.marts.weekly import WEEKLY
 from skyledger.operators.combine import union_all
 from skyledger.operators.days import touched_days
@@ -64,7 +64,7 @@ def transform(
             refresh_marts(warehouse, days)
     else:
         warehouse.notes.write_note(_BUILT_FROM, {})
-        rebuild_marts(warehouse, raw, tuple(DERIVED_MARTS), stage(raw, bulk=True) if staged is None else staged)
+        rebuild_marts(warehouse, raw, tuple(DERIVED_MARTS), staged)
     warehouse.notes.write_note(_BUILT_FROM, {"writes": writes})
 
 
@@ -74,8 +74,8 @@ def rebuild_marts(
     derived: Sequence[Layout] = tuple(DERIVED_MARTS),
     staged: DataFrame | None = None,
 ) -> None:
-    """Replace the daily mart, then the ``derived`` marts from the stored days, so hours are read only once."""
-    daily = warehouse.publish(DAILY, daily_from_raw(raw) if staged is None else summarise_days(staged))
+    """Replace the daily mart, then the ``derived`` marts from the stored days, so hours are staged only once."""
+    daily = warehouse.publish(DAILY, daily_from_raw(raw, bulk=True) if staged is None else summarise_days(staged))
 
     def rebuild(mart: Layout) -> None:
         warehouse[mart].replace(DERIVED_MARTS[mart](daily))

@@ -45,7 +45,7 @@ SHUFFLE_BUDGETS = {
     "history_backfill": 2,
     "load_change_counts": 1.2,
     "alert_verification": 0.5,
-    "catalog_publish": 2.3,
+    "catalog_publish": 1.4,
     "daily_summary_incremental": 1.3,
     "quality_tests": 2.4,
     "weekly_trends_incremental": 1.3,
