@@ -287,7 +287,7 @@ def _old_and_new(spark: SparkSession, data_dir: str, cutoff: datetime, mart: Lay
         rebuild_marts(warehouse, raw.where(is_old), derived=[] if mart == DAILY else [mart])
     before = materialize(warehouse[mart].read(), "before-update")
     with touched_days(raw.where(f"NOT {is_old}")) as days:
-        refresh_marts(warehouse, days, raw)
+        refresh_marts(warehouse, days, raw, since=cutoff)
     return before, warehouse[mart].read()
 
 

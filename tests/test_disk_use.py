@@ -11,9 +11,12 @@ import pytest
 
 from skyledger import session
 from skyledger.catalog import QUERIES
+from skyledger.marts.daily import DAILY, daily_from_raw
 from skyledger.marts.staging import stage
 from skyledger.operators.days import touched_days, without_superseded
 from skyledger.operators.repeats import MARK_SLOTS, split_by_repeats
+from skyledger.plans.incremental import refresh_marts
+from skyledger.plans.rebuild import rebuild_marts
 from skyledger.sources.inputs import read_cities, read_raw, read_responses
 from skyledger.sources.responses import check_responses
 from skyledger.sources.stores import AUDIT, RAW, import_raw, insert_first_writes
@@ -46,7 +49,7 @@ SHUFFLE_BUDGETS = {
     "load_change_counts": 1.2,
     "alert_verification": 0.5,
     "catalog_publish": 1.4,
-    "daily_summary_incremental": 1.3,
+    "daily_summary_incremental": 0.4,
     "quality_tests": 2.4,
     "weekly_trends_incremental": 1.3,
     "city_profile_incremental": 1.3,
@@ -93,6 +96,14 @@ def event_log(spark, folder):
         listener.stop()
 
 
+def rows_shuffled_by(spark, folder, action) -> int:
+    with event_log(spark, folder):
+        action()
+    with (folder / "events").open() as lines:
+        tasks = [event["Task Metrics"] for event in map(json.loads, lines) if "Task Metrics" in event]
+    return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+
+
 @pytest.fixture(scope="module")
 def shuffled_rows(spark, tmp_path_factory) -> Counter:
     tables, log = hourly_tables(), tmp_path_factory.mktemp("log")
@@ -233,3 +244,17 @@ def test_a_replay_keeps_its_sorted_copy_tightly_compressed(spark, odd_dir, tmp_p
     replay_in_order(spark, odd_dir, "api_responses", lambda _stream: SimpleNamespace(awaitTermination=lambda: None))
     files = [pq.read_metadata(path) for path in data_files(tmp_path) if path.is_file()]
     assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}
+
+
+def test_a_refresh_does_not_shuffle_the_hours_of_days_that_were_loaded_again_in_full(spark, warehouse, tmp_path):
+    hours, since = [at("2025-01-01", hour) for hour in range(60 * 24)], at("2025-03-05")
+    old = [version(time, "2025-03-04") for time in [*hours, at("2025-01-01 05:30")]]
+    new = [version(time, since, temperature_c=-5.0) for time in hours[:-1]]
+    raw = frame(spark, "raw_weather", old + new)
+    rebuild_marts(warehouse, frame(spark, "raw_weather", old), derived=[])
+
+    with touched_days(frame(spark, "raw_weather", new)) as days:
+        shuffled = rows_shuffled_by(spark, tmp_path, lambda: refresh_marts(warehouse, days, raw, since))
+
+    assert bag(warehouse[DAILY].read()) == bag(daily_from_raw(raw))
+    assert 0 < shuffled < len(hours) / 2
