@@ -129,7 +129,7 @@ def record_results(
 
     A caller that has computed the view's rows already passes them as ``staged``.
     """
-    staged = publish_staging(raw) if staged is None else staged
+    staged = publish_staging(raw, bulk=True) if staged is None else staged
     results = warehouse.publish(RESULTS, run_suite({STAGING_VIEW: staged, **marts}))
     tests = results.collect()
     for model, test, columns, failures, status in tests:

@@ -50,7 +50,7 @@ SHUFFLE_BUDGETS = {
     "alert_verification": 0.5,
     "catalog_publish": 1.4,
     "daily_summary_incremental": 0.4,
-    "quality_tests": 2.4,
+    "quality_tests": 0.5,
     "weekly_trends_incremental": 1.3,
     "city_profile_incremental": 1.3,
     "marts_rebuild": 2.3,

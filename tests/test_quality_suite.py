@@ -47,7 +47,9 @@ def test_freshness_limits_are_exceeded_only_after_the_full_hours(spark):
 def test_a_broken_staging_view_fails_its_test_and_shows_in_the_counts(spark, tmp_path, monkeypatch):
     data_dir, stage = write_inputs(tmp_path, raw_weather=series("2025-01-01", weather_code=[0, 1, 2])), staging.stage
     mislabelled = {"weather_description": F.lit("Sunny")}
-    monkeypatch.setattr(staging, "stage", lambda raw: stage(raw).where("record_hour > 0").withColumns(mislabelled))
+    monkeypatch.setattr(
+        staging, "stage", lambda raw, **options: stage(raw, **options).where("record_hour > 0").withColumns(mislabelled)
+    )
 
     failed = quality_tests(spark, data_dir).where("status = 'fail'")
 
