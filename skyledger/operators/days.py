@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.expressions import Sql, listed, literal, named
+from skyledger.functions.expressions import Sql, as_columns, listed, literal, named
 from skyledger.functions.times import by_month, micros_past_hour, on_dates
 from skyledger.operators.combine import never_broadcast, union_all
 from skyledger.operators.versions import HAS_HOUR_KEY
@@ -101,6 +101,10 @@ class TouchedDays:
         """Leave out the readings that lie on these days, or ``only`` those of them that meet a condition."""
         return self._matched(readings, "left_anti", only)
 
+    def rows_of(self, mart: DataFrame, day: Sql) -> DataFrame:
+        """The rows of a mart whose ``city`` and ``day`` are among these days."""
+        return self._matched(mart.withColumns(as_columns(recorded_at=day)), "left_semi").drop("recorded_at")
+
     @property
     def _are_few(self) -> bool:
         return sum(cities.number for cities in self.cities.values()) <= MAX_BROADCAST_DAYS

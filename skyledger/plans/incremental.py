@@ -8,7 +8,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from skyledger.functions.expressions import as_columns, first_match, window
+from skyledger.functions.expressions import as_columns, first_match, named, window
 from skyledger.functions.times import week_start
 from skyledger.marts.daily import DAILY, daily_from_raw
 from skyledger.marts.extreme import EXTREME, find_extreme_days
@@ -17,7 +17,7 @@ from skyledger.marts.weekly import ROLLING_WEEKS, WEEKLY, add_trends, summarise_
 from skyledger.operators.combine import outside, union_all, within
 from skyledger.operators.days import TouchedDays, without_superseded
 from skyledger.schemas import DAY_KEY
-from skyledger.session import cached, concurrently
+from skyledger.session import cached, concurrently, materialize
 from skyledger.sources.stores import RAW
 from skyledger.sources.tables import Warehouse
 
@@ -70,10 +70,11 @@ def _update_weeks(warehouse: Warehouse, days: TouchedDays) -> None:
 
     Trends step over missing weeks, so those later weeks are found by position in the city's weekly rows.
     """
-    weekly, monday = warehouse[WEEKLY], as_columns(week_start_date=week_start("record_date"))
-    touched = days.rows.withColumns(monday).select(*_CITY_WEEK).distinct()
+    weekly, monday = warehouse[WEEKLY], week_start("record_date")
+    touched = materialize(days.rows.select("city", *named(week_start_date=monday)).distinct(), "touched-weeks")
+    mondays = TouchedDays.counted(touched.withColumnRenamed("week_start_date", "record_date"))
     nearby_days = warehouse[DAILY].read(days.widened(6, 6).dates)
-    fresh = summarise_weeks(within(nearby_days.withColumns(monday), touched))
+    fresh = summarise_weeks(mondays.rows_of(nearby_days, monday))
     others = outside(within(weekly.read(), days.rows.select("city").distinct()), touched).selectExpr(*fresh.columns)
     affected = (
         add_trends(union_all([others, fresh.selectExpr("*", "true AS is_fresh")]))

@@ -11,6 +11,7 @@ import pytest
 
 from skyledger import session
 from skyledger.catalog import QUERIES
+from skyledger.functions.times import week_start
 from skyledger.marts.daily import DAILY, daily_from_raw
 from skyledger.marts.staging import stage
 from skyledger.operators.days import touched_days, without_superseded
@@ -51,7 +52,7 @@ SHUFFLE_BUDGETS = {
     "catalog_publish": 1.4,
     "daily_summary_incremental": 0.4,
     "quality_tests": 0.5,
-    "weekly_trends_incremental": 1.3,
+    "weekly_trends_incremental": 0.4,
     "city_profile_incremental": 1.3,
     "marts_rebuild": 2.3,
     "audit_insert_ignore": 1.3,
@@ -258,3 +259,19 @@ def test_a_refresh_does_not_shuffle_the_hours_of_days_that_were_loaded_again_in_
 
     assert bag(warehouse[DAILY].read()) == bag(daily_from_raw(raw))
     assert 0 < shuffled < len(hours) / 2
+
+
+@pytest.mark.parametrize("broadcast_days", [100, 2])
+def test_the_days_of_touched_weeks_are_picked_without_shuffling_the_mart(spark, monkeypatch, broadcast_days):
+    monkeypatch.setattr("skyledger.operators.days.MAX_BROADCAST_DAYS", broadcast_days)
+    own = spark.newSession()
+    own.conf.set("spark.sql.autoBroadcastJoinThreshold", 1)
+    rows = [version(at("2025-01-06", 24 * day), city=city) for city in "AB" for day in range(28)]
+
+    def as_days(versions):
+        return frame(own, "raw_weather", versions).selectExpr("city", "date(recorded_at) AS record_date")
+
+    with touched_days(frame(own, "raw_weather", [rows[0], rows[14], rows[21]])) as mondays:
+        picked = mondays.rows_of(as_days(rows), week_start("record_date"))
+        assert "SortMergeJoin" not in plan_of(picked)
+        assert bag(picked) == bag(as_days(rows[:7] + rows[14:28]))
