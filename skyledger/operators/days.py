@@ -68,6 +68,12 @@ class TouchedDays:
         """The rows, for use in a join: broadcast if they are few enough, else shuffled."""
         return F.broadcast(self.rows) if self._are_few else never_broadcast(self.rows)
 
+    @cached_property
+    def city_scope(self) -> DataFrame:
+        """The distinct cities, for use in a join: broadcast if they are few enough, else shuffled."""
+        names = self.rows.select("city").distinct()
+        return F.broadcast(names) if self._are_few or names.count() <= MAX_BROADCAST_DAYS else never_broadcast(names)
+
     @property
     def fit_a_broadcast(self) -> bool:
         """Whether readings can be matched with these days without being shuffled."""

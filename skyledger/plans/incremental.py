@@ -75,7 +75,7 @@ def _update_weeks(warehouse: Warehouse, days: TouchedDays) -> None:
     mondays = TouchedDays.counted(touched.withColumnRenamed("week_start_date", "record_date"))
     nearby_days = warehouse[DAILY].read(days.widened(6, 6).dates)
     fresh = summarise_weeks(mondays.rows_of(nearby_days, monday))
-    others = outside(within(weekly.read(), days.rows.select("city").distinct()), touched).selectExpr(*fresh.columns)
+    others = outside(within(weekly.read(), days.city_scope), touched).selectExpr(*fresh.columns)
     affected = (
         add_trends(union_all([others, fresh.selectExpr("*", "true AS is_fresh")]))
         .withColumns(as_columns(follows_fresh=f"bool_or(is_fresh) OVER {ROLLING_WEEKS}"))
@@ -88,5 +88,5 @@ def _update_weeks(warehouse: Warehouse, days: TouchedDays) -> None:
 
 def _update_profiles(warehouse: Warehouse, days: TouchedDays) -> None:
     """A revision can take back an all-time record, so touched cities are profiled again from their daily rows."""
-    cities = days.rows.select("city").distinct()
+    cities = days.city_scope
     warehouse[PROFILE].merge(profile_cities(within(warehouse[DAILY].read(), cities)), cities)

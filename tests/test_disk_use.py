@@ -14,6 +14,7 @@ from skyledger.catalog import QUERIES
 from skyledger.functions.times import week_start
 from skyledger.marts.daily import DAILY, daily_from_raw
 from skyledger.marts.staging import stage
+from skyledger.operators.combine import within
 from skyledger.operators.days import touched_days, without_superseded
 from skyledger.operators.repeats import MARK_SLOTS, split_by_repeats
 from skyledger.plans.incremental import refresh_marts
@@ -53,7 +54,7 @@ SHUFFLE_BUDGETS = {
     "daily_summary_incremental": 0.4,
     "quality_tests": 0.5,
     "weekly_trends_incremental": 0.4,
-    "city_profile_incremental": 1.3,
+    "city_profile_incremental": 0.4,
     "marts_rebuild": 2.3,
     "audit_insert_ignore": 1.3,
     "extreme_days_incremental": 1.2,
@@ -275,3 +276,17 @@ def test_the_days_of_touched_weeks_are_picked_without_shuffling_the_mart(spark,
         picked = mondays.rows_of(as_days(rows), week_start("record_date"))
         assert "SortMergeJoin" not in plan_of(picked)
         assert bag(picked) == bag(as_days(rows[:7] + rows[14:28]))
+
+
+@pytest.mark.parametrize("limit", [2, 1])
+def test_touched_cities_are_broadcast_by_their_own_number_not_that_of_their_days(spark, monkeypatch, limit):
+    monkeypatch.setattr("skyledger.operators.days.MAX_BROADCAST_DAYS", limit)
+    own = spark.newSession()
+    own.conf.set("spark.sql.autoBroadcastJoinThreshold", 1)
+    stored = frame(own, "raw_weather", [version(f"2025-01-0{day}", city=city) for day in (1, 2, 3) for city in "ABC"])
+    load = stored.where("city != 'B'")
+
+    with touched_days(load) as days:
+        picked = within(stored, days.city_scope)
+        assert ("SortMergeJoin" in plan_of(picked)) == (limit == 1)
+        assert bag(picked) == bag(load)
