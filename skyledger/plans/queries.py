@@ -130,7 +130,7 @@ def marts_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns each model's number of rows and range of dates per city.
     """
     warehouse, raw = Warehouse.in_scratch(spark), read_raw(spark, data_dir)
-    staged = publish_staging(raw)
+    staged = publish_staging(raw, bulk=True)
     transform(warehouse, raw, layers=["marts"])
     return model_coverage({STAGING_VIEW: staged, **stored_marts(warehouse)})
 

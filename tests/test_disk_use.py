@@ -55,7 +55,7 @@ SHUFFLE_BUDGETS = {
     "quality_tests": 0.5,
     "weekly_trends_incremental": 0.4,
     "city_profile_incremental": 0.4,
-    "marts_rebuild": 2.3,
+    "marts_rebuild": 0.4,
     "audit_insert_ignore": 1.3,
     "extreme_days_incremental": 1.2,
     "daily_summary_as_of": 2.3,
