@@ -282,7 +282,7 @@ def _old_and_new(spark: SparkSession, data_dir: str, cutoff: datetime, mart: Lay
     """The stored mart as built from the versions loaded before ``cutoff``, and as updated with the others."""
     warehouse, raw, is_old = Warehouse.in_scratch(spark), read_raw(spark, data_dir), f"ingested_at < {literal(cutoff)}"
     if mart == EXTREME:
-        warehouse[EXTREME].replace(find_extreme_days(daily_from_raw(raw.where(is_old))))
+        warehouse[EXTREME].replace(find_extreme_days(daily_from_raw(raw.where(is_old), bulk=True)))
     else:
         rebuild_marts(warehouse, raw.where(is_old), derived=[] if mart == DAILY else [mart])
     before = materialize(warehouse[mart].read(), "before-update")

@@ -57,7 +57,7 @@ SHUFFLE_BUDGETS = {
     "city_profile_incremental": 0.4,
     "marts_rebuild": 0.4,
     "audit_insert_ignore": 1.3,
-    "extreme_days_incremental": 1.2,
+    "extreme_days_incremental": 0.3,
     "daily_summary_as_of": 2.3,
     "city_identity_merge": 1.3,
     "audit_reprocess": 1.3,
