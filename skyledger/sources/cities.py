@@ -8,6 +8,12 @@ from skyledger.operators.combine import never_broadcast
 MAX_BROADCAST_CITIES = 200_000
 SALTS = 32
 
+# A city's payloads take some thousand times the room of its entry, so for them a longer list is worth broadcasting.
+MAX_BROADCAST_LIST_BYTES = 2**26
+
+# What an entry of the list takes in memory besides its two names.
+_ENTRY_BYTES = 64
+
 
 def attach_city(rows: DataFrame, cities: DataFrame) -> DataFrame:
     """Add ``country``, ``latitude`` and ``longitude``; they are null unless the name is listed exactly.
@@ -19,8 +25,14 @@ def attach_city(rows: DataFrame, cities: DataFrame) -> DataFrame:
 
 
 def attach_city_to_payloads(rows: DataFrame, cities: DataFrame) -> DataFrame:
-    """:func:`attach_city` for rows that are costly to shuffle: the list is counted, and broadcast if it is short."""
-    return attach_city(rows, F.broadcast(cities) if cities.count() <= MAX_BROADCAST_CITIES else cities)
+    """:func:`attach_city` for responses, which are costly to shuffle: the list is weighed, and broadcast if it fits.
+
+    Beyond that, each city's responses are spread by their id, as the task that gets a payload also sorts its readings.
+    """
+    size = cities.selectExpr(f"sum(octet_length(concat_ws('', city, country)) + {_ENTRY_BYTES})").first()[0] or 0
+    if size <= MAX_BROADCAST_LIST_BYTES:
+        return attach_city(rows, F.broadcast(cities))
+    return _join_copies(rows, _details(cities), "response_id")
 
 
 def attach_city_to_stream(rows: DataFrame, cities: DataFrame, row_id: str) -> DataFrame:
@@ -32,6 +44,10 @@ def attach_city_to_stream(rows: DataFrame, cities: DataFrame, row_id: str) -> Da
     details = _details(cities)
     if details.count() <= MAX_BROADCAST_CITIES:
         return rows.join(F.broadcast(details), "city", "left")
+    return _join_copies(rows, details, row_id)
+
+
+def _join_copies(rows: DataFrame, details: DataFrame, row_id: str) -> DataFrame:
     copies = details.selectExpr("*", f"explode(sequence(0, {SALTS - 1})) AS salt")
     salted = rows.selectExpr("*", f"pmod(hash({row_id}), {SALTS}) AS salt")
     return salted.join(never_broadcast(copies), ["city", "salt"], "left").drop("salt")

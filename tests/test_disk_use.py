@@ -19,11 +19,13 @@ from skyledger.operators.days import touched_days, without_superseded
 from skyledger.operators.repeats import MARK_SLOTS, split_by_repeats
 from skyledger.plans.incremental import refresh_marts
 from skyledger.plans.rebuild import rebuild_marts
+from skyledger.sources.cities import attach_city_to_payloads
 from skyledger.sources.inputs import read_cities, read_raw, read_responses
 from skyledger.sources.responses import check_responses
 from skyledger.sources.stores import AUDIT, RAW, import_raw, insert_first_writes
 from skyledger.streaming.runner import replay_in_order
 from tests.support import (
+    CITIES,
     assert_files_ordered,
     at,
     bag,
@@ -290,3 +292,25 @@ def test_touched_cities_are_broadcast_by_their_own_number_not_that_of_their_days
         picked = within(stored, days.city_scope)
         assert ("SortMergeJoin" in plan_of(picked)) == (limit == 1)
         assert bag(picked) == bag(load)
+
+
+def test_payloads_are_not_shuffled_to_meet_a_quarter_of_a_million_cities(spark, odd_dir):
+    own = spark.newSession()
+    own.conf.set("spark.sql.autoBroadcastJoinThreshold", 1)
+    cities = own.range(250_000).selectExpr("concat('Town ', id) AS city", "'North' AS country", "1D lat", "30D lon")
+    assert "SortMergeJoin" not in plan_of(check_responses(read_responses(own, odd_dir), cities))
+
+
+def test_the_payloads_of_one_city_are_spread_if_the_list_is_too_large_to_broadcast(spark, monkeypatch):
+    own = spark.newSession()
+    own.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    rows = [response(number, "{}", city=city) for number, city in enumerate(["Alba"] * 40 + ["Unlisted", None])]
+    responses, cities = frame(own, "api_responses", rows), frame(own, "cities", CITIES)
+    broadcast = bag(attach_city_to_payloads(responses, cities))
+    monkeypatch.setattr("skyledger.sources.cities.MAX_BROADCAST_LIST_BYTES", 0)
+
+    spread = attach_city_to_payloads(responses, cities)
+
+    assert bag(spread) == broadcast
+    placed = values(spread.selectExpr("city", "spark_partition_id() AS task"), "city", "task")
+    assert len({task for city, task in placed if city == "Alba"}) > 4
